@@ -27,8 +27,8 @@ def generate_labelled_claims(
 ) -> DataFrame:
     """Make `count` honest claims, plant the three patterns, and write the shuffled set as CSV.
 
-    The set goes to `folder/claims` and is returned as read back. `folder/summary` says how many
-    rows it has and how many of them are labelled as fraud.
+    The set goes to `folder/claims`. Its summary, which says how many rows it has and how many of
+    them are labelled as fraud, goes to `folder/summary` and is returned.
     """
     spark = members.sparkSession
     with scratch_scope(spark):
@@ -36,12 +36,13 @@ def generate_labelled_claims(
         planted = plant_fraud(honest, members, providers, category_costs, seed=seed)
         place = Draws(seed, "claim_id").bits("place")
         shuffled = planted.select(*CLAIM_COLUMNS).repartition(place).sortWithinPartitions(place)
+        summary = label_prevalence(planted)
         concurrently(
             spark,
             lambda: write_csv(shuffled, f"{folder}/claims"),
-            lambda: write_csv(label_prevalence(planted), f"{folder}/summary"),
+            lambda: write_csv(summary, f"{folder}/summary"),
         )
-    return read_csv(spark, f"{folder}/claims")
+    return read_csv(spark, f"{folder}/summary", summary.schema)
 
 
 def backtest_rules(

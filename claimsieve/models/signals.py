@@ -26,8 +26,9 @@ TOP_LEVELS = {signal: len(steps) for signal, steps in SIGNAL_STEPS.items()}
 _PRIOR_CLAIMS = 3
 _PRICE_LIMIT = 1.5
 
+# A surge is measured this many days either side of a visit, against this many days beyond that.
 _SURGE_REACH_DAYS = 15
-_LEAST_HISTORY_DAYS = 365
+_USUAL_RATE_DAYS = 180
 
 
 def with_signals(claims: DataFrame) -> DataFrame:
@@ -88,16 +89,17 @@ def _provider_prices(priced: DataFrame) -> DataFrame:
 def _visit_surges(claims: DataFrame) -> DataFrame:
     """The visit days with more claims around them than expected, in Poisson deviations.
 
-    The expectation is the patient's own rate outside the window, so an id that is always busy,
-    such as one shared by walk-ins, does not stand out.
+    The expectation is the patient's own rate before or after the window, whichever is higher, so
+    an id that is always busy, such as one shared by walk-ins, does not stand out.
     """
-    around = day_range("patient_id", -_SURGE_REACH_DAYS, _SURGE_REACH_DAYS)
-    ever = around.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    nearby = F.sum("claims").over(around)
-    span = F.datediff(F.max("visit_date").over(ever), F.min("visit_date").over(ever))
-    rate = (F.sum("claims").over(ever) - nearby) / F.greatest(span, F.lit(_LEAST_HISTORY_DAYS))
-    expected = rate * (2 * _SURGE_REACH_DAYS + 1)
-    surge = (nearby - 1 - expected) / F.sqrt(1 + expected)
+
+    def claims_in(first: int, last: int) -> Column:
+        return F.sum("claims").over(day_range("patient_id", first, last))
+
+    near, far = _SURGE_REACH_DAYS, _SURGE_REACH_DAYS + _USUAL_RATE_DAYS
+    usual = F.greatest(claims_in(-far, -near - 1), claims_in(near + 1, far), F.lit(0))
+    expected = usual * (2 * near + 1) / _USUAL_RATE_DAYS
+    surge = (claims_in(-near, near) - 1 - expected) / F.sqrt(1 + expected)
     return (
         daily_claims(claims)
         .select("patient_id", "visit_date", surge.alias("visit_surge"))

@@ -1,16 +1,17 @@
 """Exact quantiles of groups of any size.
 
-Spark's `percentile` gathers all distinct values of a group in one task. This operator selects
-instead: it counts the values in the cells of a coarse grid, keeps the few cells that hold a wanted
-rank, and repeats on a finer grid until the cells are small enough to sort. Only cell counts and
-the values of the kept cells are ever shuffled.
+Spark's `percentile` gathers all distinct values of a group in one task, so this operator first
+shrinks what it has to see. It counts the values in the cells of a coarse grid. Only the few cells
+that hold a wanted rank keep their values; the stretches between them are each folded into a single
+weighted point, which leaves the wanted ranks where they were. That is repeated on finer grids
+while a kept cell is still crowded. Only cell counts and kept values are ever shuffled.
 """
 
 import functools
 import operator
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsieve.functions.measures import is_finite, log_cell
@@ -19,7 +20,7 @@ from claimsieve.sources.workspace import materialize
 QUARTILES = {"q1": 0.25, "q3": 0.75}
 
 # The first grid covers all doubles in under 100,000 cells. Each later one cuts a cell into 32,768,
-# and a cell of the last has room for about 260,000 distinct doubles. That bounds every window.
+# and a cell of the last has room for about 260,000 distinct doubles. That bounds every task.
 _RESOLUTIONS = (2**5, 2**20, 2**35)
 
 
@@ -30,89 +31,70 @@ def exact_quantiles(
     quantiles: Mapping[str, float],
     *,
     weight: str | None = None,
-    sort_limit: int = 1_000_000,
+    cell_limit: int = 250_000,
 ) -> DataFrame:
     """One row per group: its `value_count` and one column for each named probability.
 
     A quantile is interpolated linearly at zero-based position (n - 1) p of the sorted values
     (definition 7 of Hyndman and Fan, 1996). Rows with a null key or without a finite value are
     skipped. `weight` names a column that says how many equal values a row stands for. A cell is
-    sorted once it has at most `sort_limit` rows; the limit never changes the result.
+    crowded above `cell_limit` rows; the limit never changes the result.
 
     `rows` is read twice, and the first pass runs when this function is called.
     """
-    candidates = (
+    points = (
         rows.where(is_finite(value))
         .dropna(subset=list(by))
         .select(
             *by,
             F.col(value).cast("double").alias("_value"),
-            (F.col(weight) if weight else F.lit(1)).alias("_weight"),
-            F.lit(0).alias("_below"),
-            F.lit(0).alias("_above"),
+            (F.col(weight) if weight else F.lit(1)).cast("long").alias("_weight"),
         )
     )
     for resolution in _RESOLUTIONS:
-        candidates = candidates.withColumn("_cell", log_cell("_value", resolution))
-        cells = materialize(_cells_with_wanted_ranks(candidates, by, quantiles.values()))
-        candidates = candidates.drop("_below", "_above").join(
-            cells.select(*by, "_cell", "_below", "_above"), [*by, "_cell"]
+        placed = points.withColumn("_cell", log_cell("_value", resolution))
+        stretches = materialize(_stretches(placed, by, quantiles.values()))
+        kept = stretches.where("_is_kept")
+        points = (
+            placed.join(kept.select(*by, "_cell"), [*by, "_cell"], "left_semi")
+            .drop("_cell")
+            .unionByName(stretches.select(*by, "_value", "_weight"))
         )
-        if cells.where(F.col("_rows") > sort_limit).isEmpty():
+        if kept.where(F.col("_rows") > cell_limit).isEmpty():
             break
-        candidates = materialize(
-            candidates.groupBy(*by, "_value", "_below", "_above").agg(
-                F.sum("_weight").alias("_weight")
-            )
-        )
+        points = materialize(points.groupBy(*by, "_value").agg(F.sum("_weight").alias("_weight")))
 
-    values = _cells_with_wanted_ranks(
-        candidates.withColumn("_cell", F.col("_value")), by, quantiles.values()
-    )
-    return values.groupBy(*by).agg(
-        F.max("_total").alias("value_count"),
-        *[_interpolate(probability).alias(name) for name, probability in quantiles.items()],
+    found = F.percentile("_value", list(quantiles.values()), F.col("_weight"))
+    return points.groupBy(*by).agg(
+        F.sum("_weight").alias("value_count"),
+        *[found[index].alias(name) for index, name in enumerate(quantiles)],
     )
 
 
-def _cells_with_wanted_ranks(
-    candidates: DataFrame, by: Sequence[str], probabilities: Iterable[float]
-) -> DataFrame:
-    """Count the candidates per `_cell`, and keep the cells next to a quantile's position.
+def _stretches(placed: DataFrame, by: Sequence[str], probabilities: Iterable[float]) -> DataFrame:
+    """One row for each cell that `_is_kept`, and for each group's last cell.
 
-    `_below` and `_above` count the group's values on either side: of the enclosing cell in
-    `candidates`, and of the cell itself in the result.
+    `_weight` counts the values that are folded into the cell's lowest `_value`: those since the
+    previous kept cell, and the cell's own unless it is kept.
     """
-    cells = candidates.groupBy(*by, "_below", "_above", "_cell").agg(
-        F.sum("_weight").alias("_weight"), F.count("*").alias("_rows")
-    )
-    siblings = Window.partitionBy(*by, "_below").orderBy("_cell")
-    so_far = siblings.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_all = siblings.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    through = F.col("_below") + F.sum("_weight").over(so_far)
-    total = F.col("_below") + F.sum("_weight").over(in_all) + F.col("_above")
-    placed = cells.select(
-        *by,
-        "_cell",
-        "_rows",
-        (through - F.col("_weight")).alias("_below"),
-        (total - through).alias("_above"),
-        total.alias("_total"),
+    ascending = Window.partitionBy(*by).orderBy("_cell")
+    so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_all = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    weight, through, total = F.col("_weight"), F.col("_through"), F.col("_total")
+    # A position between two ranks needs both, so a cell reaches one rank beyond either end.
+    positions = [(total - 1) * probability for probability in probabilities]
+    holds_rank = [(through - weight - 1 < place) & (place < through) for place in positions]
+    since_previous = through - F.lag("_through", default=0).over(ascending)
+    return (
+        placed.groupBy(*by, "_cell")
+        .agg(
+            F.min("_value").alias("_value"),
+            F.sum("_weight").alias("_weight"),
+            F.count("*").alias("_rows"),
+        )
+        .withColumns({"_through": F.sum(weight).over(so_far), "_total": F.sum(weight).over(in_all)})
+        .withColumn("_is_kept", functools.reduce(operator.or_, holds_rank))
+        .where(F.col("_is_kept") | (through == total))
+        .withColumn("_weight", since_previous - F.when(F.col("_is_kept"), weight).otherwise(0))
+        .drop("_through", "_total")
     )
-    ranks = [nearest(_position(p)) for p in probabilities for nearest in (F.floor, F.ceil)]
-    return placed.where(functools.reduce(operator.or_, map(_holds_rank, ranks)))
-
-
-def _position(probability: float) -> Column:
-    return (F.col("_total") - 1) * probability
-
-
-def _holds_rank(rank: Column) -> Column:
-    return (F.col("_below") <= rank) & (rank < F.col("_total") - F.col("_above"))
-
-
-def _interpolate(probability: float) -> Column:
-    position = _position(probability)
-    low = F.max(F.when(_holds_rank(F.floor(position)), F.col("_cell")))
-    high = F.max(F.when(_holds_rank(F.ceil(position)), F.col("_cell")))
-    return low + F.max(position % 1) * (high - low)

@@ -1,6 +1,6 @@
 """Declared schemas of the tables that the library reads. Money is in rupiah."""
 
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 LABEL = "is_injected_fraud"
 
@@ -10,68 +10,60 @@ GENDERS = ("M", "F")
 MIN_AMOUNT = 50_000
 AMOUNT_STEP = 1_000
 
-CLAIM_SCHEMA = (
-    StructType()
-    .add("claim_id", "string")
-    .add("patient_id", "string")
-    .add("employer_id", "string")
-    .add("provider_id", "string")
-    .add("age", "integer")
-    .add("gender", "string")
-    .add("diagnosis_category", "string")
-    .add("claim_amount", "double")
-    .add("visit_date", "date")
-    .add("report_date", "date")
-    .add(LABEL, "boolean")
-)
-CLAIM_COLUMNS = tuple(CLAIM_SCHEMA.names)
-
-# What an amendment can replace: everything but the id and the label.
-VALUE_COLUMNS = CLAIM_COLUMNS[1:-1]
 
-CHANGE_SCHEMA = StructType(
-    StructType()
-    .add("change_id", "long")
-    .add("changed_at", "timestamp_ntz")
-    .add("change_type", "string")
-    .fields
-    + CLAIM_SCHEMA.fields[:-1]
-)
+def _schema(**types: str | DataType) -> StructType:
+    schema = StructType()
+    for name, data_type in types.items():
+        schema.add(name, data_type)
+    return schema
 
-AUDIT_SCHEMA = (
-    StructType()
-    .add("audit_id", "long")
-    .add("claim_id", "string")
-    .add("audited_at", "timestamp_ntz")
-    .add("verdict", "string")
-    .add("note", "string")
-)
 
-CATEGORY_COST_SCHEMA = (
-    StructType()
-    .add("diagnosis_category", "string")
-    .add("mean_cost", "double")
-    .add("std_cost", "double")
-)
+# What an amendment can replace: everything on a claim but its id and its label.
+_CLAIM_VALUES = {
+    "patient_id": "string",
+    "employer_id": "string",
+    "provider_id": "string",
+    "age": "integer",
+    "gender": "string",
+    "diagnosis_category": "string",
+    "claim_amount": "double",
+    "visit_date": "date",
+    "report_date": "date",
+}
+VALUE_COLUMNS = tuple(_CLAIM_VALUES)
 
-SAVED_FILTER_SCHEMA = (
-    StructType()
-    .add("filter_id", "long")
-    .add("employer_ids", ArrayType(StringType()))
-    .add("only_flagged", "boolean")
-)
+CLAIM_SCHEMA = _schema(claim_id="string", **_CLAIM_VALUES, is_injected_fraud="boolean")
+CLAIM_COLUMNS = tuple(CLAIM_SCHEMA.names)
 
-TABLE_SCHEMAS: dict[str, StructType | str] = {
+TABLE_SCHEMAS = {
     "claims": CLAIM_SCHEMA,
-    "claim_changes": CHANGE_SCHEMA,
-    "claim_audits": AUDIT_SCHEMA,
-    "category_costs": CATEGORY_COST_SCHEMA,
-    "saved_filters": SAVED_FILTER_SCHEMA,
-    "claim_csv_lines": "line_id bigint, file_name string, line_no bigint, raw_line string",
-    "members": "patient_id string, employer_id string, age int, gender string",
-    "providers": (
-        "provider_id string, provider_name string, provider_kind string, test_pool boolean"
+    "claim_changes": _schema(
+        change_id="long",
+        changed_at="timestamp_ntz",
+        change_type="string",
+        claim_id="string",
+        **_CLAIM_VALUES,
+    ),
+    "claim_audits": _schema(
+        audit_id="long",
+        claim_id="string",
+        audited_at="timestamp_ntz",
+        verdict="string",
+        note="string",
+    ),
+    "claim_csv_lines": _schema(
+        line_id="long", file_name="string", line_no="long", raw_line="string"
+    ),
+    "members": _schema(patient_id="string", employer_id="string", age="integer", gender="string"),
+    "providers": _schema(
+        provider_id="string", provider_name="string", provider_kind="string", test_pool="boolean"
+    ),
+    "employers": _schema(employer_id="string", employer_name="string", sector="string"),
+    "category_costs": _schema(diagnosis_category="string", mean_cost="double", std_cost="double"),
+    "saved_filters": _schema(
+        filter_id="long", employer_ids=ArrayType(StringType()), only_flagged="boolean"
+    ),
+    "events": _schema(
+        event_id="long", ts="timestamp_ntz", user_id="long", event_type="string", value="double"
     ),
-    "employers": "employer_id string, employer_name string, sector string",
-    "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double",
 }

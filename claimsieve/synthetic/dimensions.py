@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimsieve.functions.draws import Draws
 from claimsieve.functions.measures import clamp
 from claimsieve.functions.text import identifier
-from claimsieve.schema import AGE_RANGE, CATEGORY_COST_SCHEMA, GENDERS
+from claimsieve.schema import AGE_RANGE, GENDERS, TABLE_SCHEMAS
 from claimsieve.sources.tables import literal_table
 from claimsieve.synthetic.urn import Urn
 
@@ -30,7 +30,7 @@ AGE_DEVIATION = 12
 
 def default_category_costs(spark: SparkSession) -> DataFrame:
     """Cost profiles for a test set that is not modelled on a real tariff."""
-    return literal_table(spark, DEFAULT_COST_PROFILES, *CATEGORY_COST_SCHEMA.names)
+    return literal_table(spark, DEFAULT_COST_PROFILES, *TABLE_SCHEMAS["category_costs"].names)
 
 
 def make_employers(spark: SparkSession, count: int) -> DataFrame:

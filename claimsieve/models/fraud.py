@@ -77,8 +77,9 @@ def audit_priorities(claims: DataFrame, audits: DataFrame, folder: str) -> DataF
 def anomaly_scores(claims: DataFrame) -> DataFrame:
     """Give each distinct claim an `anomaly_score` without using any label.
 
-    The score adds up, over the signals, how rare a level at least as high as the claim's is: minus
-    the logarithm of the share of such claims (as in ECOD, Li and others, 2022).
+    A signal's surprise is minus the logarithm of the share of claims with a level at least as
+    high (as in ECOD, Li and others, 2022). The score is the length of the vector of surprises, so
+    one rare signal outweighs several common ones.
     """
     features = materialize(_distinct_with_signals(claims).select("claim_id", *TOP_LEVELS))
     tails = features.agg(
@@ -91,7 +92,8 @@ def anomaly_scores(claims: DataFrame) -> DataFrame:
         F.get(F.lit([math.log((tail[0] + 1) / (count + 1)) for count in tail]), signal)
         for signal, tail in zip(TOP_LEVELS, tails)
     ]
-    return features.select("claim_id", sum(surprises).alias("anomaly_score"))
+    score = F.sqrt(sum(surprise**2 for surprise in surprises))
+    return features.select("claim_id", score.alias("anomaly_score"))
 
 
 def ranking_quality(rows: DataFrame, *scores: str) -> DataFrame:

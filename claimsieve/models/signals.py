@@ -7,6 +7,7 @@ from claimsieve.functions.measures import clamp, holds, is_positive
 from claimsieve.functions.periods import quarter_of
 from claimsieve.investigation.amounts import SAME_VISIT
 from claimsieve.operators.lookup import attach
+from claimsieve.operators.quantiles import exact_quantiles
 from claimsieve.rules.frequency import daily_claims, day_range
 from claimsieve.sources.workspace import concurrently, materialize
 
@@ -34,7 +35,7 @@ _USUAL_RATE_DAYS = 180
 def with_signals(claims: DataFrame) -> DataFrame:
     """Append the level of each signal to a stored table of distinct claims.
 
-    - `price`: the amount against the geometric mean of its category.
+    - `price`: the amount against the median of its category.
     - `provider_price`, `provider_quarter_price`: the provider's mean `price`, overall and in the
       visit's quarter. Unlike the provider rule, they allow for the provider's mix of diagnoses.
     - `visit_surge`: the patient's other claims around the visit, against their usual rate.
@@ -63,10 +64,12 @@ def _level(signal: str) -> Column:
 
 
 def _with_price(claims: DataFrame) -> DataFrame:
-    log_amount = F.when(is_positive("claim_amount"), F.log("claim_amount"))
-    typical = claims.groupBy("diagnosis_category").agg(F.avg(log_amount).alias("typical"))
-    priced = attach(claims, materialize(typical), "diagnosis_category")
-    return priced.withColumn("price", log_amount - F.col("typical"))
+    is_billed = is_positive("claim_amount")
+    medians = exact_quantiles(
+        claims.where(is_billed), ["diagnosis_category"], "claim_amount", {"median": 0.5}
+    )
+    priced = attach(claims, materialize(medians), "diagnosis_category")
+    return priced.withColumn("price", F.when(is_billed, F.log("claim_amount") - F.log("median")))
 
 
 def _provider_prices(priced: DataFrame) -> DataFrame:
@@ -87,7 +90,7 @@ def _provider_prices(priced: DataFrame) -> DataFrame:
 
 
 def _visit_surges(claims: DataFrame) -> DataFrame:
-    """The visit days with more claims around them than expected, in Poisson deviations.
+    """The visit days with more claims around them than expected, and the relative excess.
 
     The expectation is the patient's own rate before or after the window, whichever is higher, so
     an id that is always busy, such as one shared by walk-ins, does not stand out.
@@ -98,8 +101,8 @@ def _visit_surges(claims: DataFrame) -> DataFrame:
 
     near, far = _SURGE_REACH_DAYS, _SURGE_REACH_DAYS + _USUAL_RATE_DAYS
     usual = F.greatest(claims_in(-far, -near - 1), claims_in(near + 1, far), F.lit(0))
-    expected = usual * (2 * near + 1) / _USUAL_RATE_DAYS
-    surge = (claims_in(-near, near) - 1 - expected) / F.sqrt(1 + expected)
+    expected = 1 + usual * (2 * near + 1) / _USUAL_RATE_DAYS
+    surge = claims_in(-near, near) / expected - 1
     return (
         daily_claims(claims)
         .select("patient_id", "visit_date", surge.alias("visit_surge"))

@@ -22,18 +22,18 @@ _NOTATIONS = {
     BooleanType(): r"(?i)true|false",
 }
 
-_LINE_OPTIONS = {"lineSep": "\n"}
 _FIELD_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "wrong_field_count"}
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of a folder's files, as `file_name`, `split_start` and `raw_line`."""
-    return _with_origin(spark.read.options(**_LINE_OPTIONS).text(folder))
-
-
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Like `read_lines`, as a stream that takes up each file once."""
-    return _with_origin(spark.readStream.options(**_LINE_OPTIONS).text(folder))
+def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """Every line of some files or folders, as `file_name`, `split_start` and `raw_line`."""
+    # Spark reports the name as part of a URI, in which a plus sign stands for itself.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return spark.read.text(list(paths), lineSep="\n").select(
+        file_name.alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.rtrim("value", F.lit("\r")).alias("raw_line"),
+    )
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,16 +84,6 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("reason")).drop("split_start", "is_record", *CLAIM_COLUMNS)
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
-    # Spark reports the name as part of a URI, in which a plus sign stands for itself.
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return text.select(
-        file_name.alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.rtrim("value", F.lit("\r")).alias("raw_line"),
-    )
-
-
 def _typed(field: StructField) -> Column:
     text = F.col(f"_fields.{field.name}")
     if field.dataType not in _NOTATIONS:

@@ -1,5 +1,7 @@
 """Load delivered claim files as they arrive: each file once, and each claim once."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,10 +11,11 @@ from claimsieve.functions.measures import total
 from claimsieve.operators.numbering import top_rows
 from claimsieve.schema import CLAIM_SCHEMA
 from claimsieve.sources.commits import CommitFolder
-from claimsieve.sources.deliveries import accepted, is_accepted, parse_lines, rejected, stream_lines
+from claimsieve.sources.deliveries import accepted, is_accepted, parse_lines, read_lines, rejected
 from claimsieve.sources.workspace import materialize
 from claimsieve.streaming.runner import start_batches
 
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LOADED_SCHEMA = StructType(list(CLAIM_SCHEMA)).add("file_name", "string")
 _LEDGER_SCHEMA = (
     "file_name string, accepted_lines bigint, rejected_lines bigint, "
@@ -31,9 +34,6 @@ def start_file_load(
     """
     loads = CommitFolder(spark, f"{folder}/loads")
 
-    def prepare(lines: DataFrame) -> DataFrame:
-        return parse_lines(lines.withColumn("line_order", F.monotonically_increasing_id()))
-
     def load(parsed: DataFrame, batch_id: int) -> None:
         offered = accepted(parsed)
         stored = loads.read_all("claims", _LOADED_SCHEMA).select("claim_id")
@@ -49,7 +49,8 @@ def start_file_load(
         }
         loads.commit(tables, batch_id)
 
-    return start_batches(stream_lines(spark, inbox), folder, load, every=every, prepare=prepare)
+    new_files = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA).load(inbox)
+    return start_batches(new_files.select("path"), folder, load, every=every, prepare=_parse_files)
 
 
 def read_loaded_claims(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,6 +63,17 @@ def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return CommitFolder(spark, f"{folder}/loads").read_all("ledger", _LEDGER_SCHEMA)
 
 
+def _parse_files(files: DataFrame) -> DataFrame:
+    """Read and parse the listed files.
+
+    The stream only lists them. Were it to read them too, one name with a glob character, such as
+    `claims[1].csv`, would make Spark 4.1 deliver every file of the batch twice.
+    """
+    paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", row["path"]) for row in files.distinct().collect()]
+    lines = read_lines(files.sparkSession, *paths)
+    return parse_lines(lines.withColumn("line_order", F.monotonically_increasing_id()))
+
+
 def _ledger_rows(parsed: DataFrame, claims: DataFrame) -> DataFrame:
     lines = parsed.groupBy("file_name").agg(
         F.count_if(is_accepted()).alias("accepted_lines"),

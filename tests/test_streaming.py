@@ -77,15 +77,17 @@ def test_files_and_claims_are_loaded_once(spark, tmp_path, folder):
     deliver("a.csv", ("A", 1))
     start().awaitTermination()
     deliver("c.csv", ("B", 8), ("C", 3), ("D", "NaN"))
-    deliver("d.csv")
+    deliver("d [1] {a,b}*.csv")
     run_with_stops(start)
     start().awaitTermination()
+    (inbox / "no bytes.csv").touch()
+    start().awaitTermination()
 
     assert sorted(read_ledger(spark, folder).collect()) == [
         ("a.csv", 1, 0, 1, 1.0),
         ("b.csv", 3, 1, 1, 2.0),
         ("c.csv", 3, 0, 2, 3.0),
-        ("d.csv", 0, 0, 0, 0.0),
+        ("d [1] {a,b}*.csv", 0, 0, 0, 0.0),
     ]
     assert values(read_loaded_claims(spark, folder), "claim_id") == list("ABCD")
 

@@ -1,4 +1,4 @@
-"""Command line: generate, load and screen claims, refresh the dashboard, run queries and streams."""
+"""Generate, load and screen claims, refresh the dashboard, and run queries and streams."""
 
 import argparse
 import dataclasses
@@ -17,8 +17,15 @@ from claimsieve.rules.scoring import Baseline
 from claimsieve.rules.settings import Thresholds
 from claimsieve.session import build_session
 from claimsieve.sources.commits import CommitFolder
-from claimsieve.sources.exports import read_csv
-from claimsieve.streaming import adaptive, audit_matches, burst_alerts, current_claims, intake, scoring
+from claimsieve.sources.exports import claim_files, read_claims_csv
+from claimsieve.streaming import (
+    adaptive,
+    audit_matches,
+    burst_alerts,
+    current_claims,
+    intake,
+    scoring,
+)
 from claimsieve.streaming.file_load import start_file_load
 from claimsieve.streaming.runner import read_feed
 from claimsieve.synthetic import dimensions
@@ -27,7 +34,7 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 
 def generate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Write a labelled set of invented claims as CSV, in OUTPUT/claims."""
+    """Write a labelled set of invented claims as CSV."""
     employers = dimensions.make_employers(spark, args.employers)
     return generate_labelled_claims(
         args.claims,
@@ -41,7 +48,8 @@ def generate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def screen(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Screen a folder of delivered CSV files; store the scored claims and the rejected lines."""
-    stored = screen_deliveries(spark, args.inbox, args.output, _thresholds(args))
+    inbox = claim_files(spark, args.inbox)
+    stored = screen_deliveries(spark, inbox, args.output, _thresholds(args))
     return reason_summary(stored.read("scored"))
 
 
@@ -220,7 +228,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _claims(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return read_csv(spark, args.claims) if args.csv else spark.read.parquet(args.claims)
+    return read_claims_csv(spark, args.claims) if args.csv else spark.read.parquet(args.claims)
 
 
 def _thresholds(args: argparse.Namespace) -> Thresholds:

@@ -55,6 +55,7 @@ def trimmed_fences(
     the fits that removed something. A category that has settled takes no part in later fits.
     """
     remaining = _amount_counts(claims, _CATEGORY)
+    largest = remaining.groupBy(_CATEGORY).count().agg(F.max("count")).first()[0]
     fits = []
     while True:
         quartiles = exact_quantiles(
@@ -63,6 +64,7 @@ def trimmed_fences(
             "claim_amount",
             {"lowest": 0.0, **QUARTILES, "highest": 1.0},
             weight="claims",
+            known_rows=largest,
         )
         fits.append(materialize(quartiles.withColumns(fences(iqr_multiplier))))
         unsettled = fits[-1].where(outside("lowest") | outside("highest"))

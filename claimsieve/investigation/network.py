@@ -32,7 +32,8 @@ def shared_burst_providers(
     pairs = pairs.toDF("provider_a", "provider_b", "shared_patients")
     sizes = materialize(links.groupBy("provider_id").count())
     for side in "ab":
-        pairs = attach(pairs, sizes.toDF(f"provider_{side}", f"patients_{side}"), f"provider_{side}")
+        provider = f"provider_{side}"
+        pairs = attach(pairs, sizes.toDF(provider, f"patients_{side}"), provider)
     either = F.col("patients_a") + F.col("patients_b") - F.col("shared_patients")
     return pairs.withColumn("jaccard", F.col("shared_patients") / either)
 

@@ -77,7 +77,8 @@ def doctor_shopping(claims: DataFrame, window_days: int = 30, min_providers: int
     same_provider = Window.partitionBy("patient_id", "provider_id").orderBy("visit_date")
     # Windows that also hold the provider's previous visit have counted it already.
     counts_from = F.greatest(
-        F.date_sub("visit_date", window_days), F.date_add(F.lag("visit_date").over(same_provider), 1)
+        F.date_sub("visit_date", window_days),
+        F.date_add(F.lag("visit_date").over(same_provider), 1),
     )
     steps = F.array(
         step(F.col("counts_from"), 1, F.lit(0)),

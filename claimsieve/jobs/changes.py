@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from claimsieve.functions.text import NO_LABEL
 from claimsieve.jobs.screening import refresh_snapshot
 from claimsieve.operators.batches import split_by_range
-from claimsieve.operators.lookup import mark
+from claimsieve.operators.lookup import distinct_keys, mark
 from claimsieve.rules.scoring import fired_rules, score_claims
 from claimsieve.rules.settings import THRESHOLDS, Thresholds
 from claimsieve.schema import CLAIM_COLUMNS
 from claimsieve.sources.claim_store import ClaimStore
-from claimsieve.sources.workspace import concurrently, scratch_scope
+from claimsieve.sources.workspace import concurrently, materialize, scratch_scope
 
 
 def merge_changes(store: ClaimStore, changes: DataFrame, batches: int = 1) -> None:
@@ -37,14 +37,14 @@ def rescore_after_changes(
 
     def merge_and_rescore() -> DataFrame:
         merge_changes(store, changes)
-        current = store.claims().select(*CLAIM_COLUMNS)
+        current = materialize(store.claims().select(*CLAIM_COLUMNS))
         return refresh_snapshot(current, snapshot_folder, thresholds).read("scored")
 
     earlier_claims = store.claims(before=since_version + 1)
     before, after = concurrently(
         changes.sparkSession, lambda: score_claims(earlier_claims, thresholds), merge_and_rescore
     )
-    changed_ids = changes.select("claim_id").distinct()
+    changed_ids = distinct_keys(changes, "claim_id")
     return mark(moved_flags(before, after), changed_ids, "claim_id", "touched")
 
 

@@ -52,7 +52,7 @@ def refresh_dashboard(
         }
         if LABEL in claims.columns:
             tables["validation"] = precision_recall(scored)
-        return CommitFolder(spark, folder).commit(tables)
+        return CommitFolder(spark, folder).replace(tables)
 
 
 def dashboard_overview(dashboard: Commit) -> DataFrame:
@@ -61,7 +61,8 @@ def dashboard_overview(dashboard: Commit) -> DataFrame:
     overview = kpis.select("filter_id", "claim_count", "flagged_count", "total_amount")
     for panel, entry, name in _LEADERS:
         first = dashboard.read(panel).where(F.col("position") == 1)
-        overview = attach(overview, first.select("filter_id", F.col(entry).alias(name)), "filter_id")
+        leaders = first.select("filter_id", F.col(entry).alias(name))
+        overview = attach(overview, leaders, "filter_id")
     if "validation" not in dashboard.parts:
         return overview
     validation = dashboard.read("validation")

@@ -9,7 +9,7 @@ from claimsieve.rules.scoring import score_claims
 from claimsieve.rules.settings import THRESHOLDS, Thresholds
 from claimsieve.schema import CLAIM_COLUMNS, LABEL
 from claimsieve.sources.commits import CommitFolder
-from claimsieve.sources.exports import read_csv, write_csv
+from claimsieve.sources.exports import write_csv
 from claimsieve.sources.tables import one_copy
 from claimsieve.sources.workspace import concurrently, scratch_scope
 from claimsieve.synthetic.claims import make_claims
@@ -27,8 +27,8 @@ def generate_labelled_claims(
 ) -> DataFrame:
     """Make `count` honest claims, plant the three patterns, and write the shuffled set as CSV.
 
-    The set goes to `folder/claims`. Its summary, which says how many rows it has and how many of
-    them are labelled as fraud, goes to `folder/summary` and is returned.
+    The set takes the place of the folder's earlier export; read it with `read_claims_csv`. Its
+    `summary` of rows and labelled rows is stored beside it, and returned.
     """
     spark = members.sparkSession
     with scratch_scope(spark):
@@ -36,13 +36,15 @@ def generate_labelled_claims(
         planted = plant_fraud(honest, members, providers, category_costs, seed=seed)
         place = Draws(seed, "claim_id").bits("place")
         shuffled = planted.select(*CLAIM_COLUMNS).repartition(place).sortWithinPartitions(place)
-        summary = label_prevalence(planted)
-        concurrently(
-            spark,
-            lambda: write_csv(shuffled, f"{folder}/claims"),
-            lambda: write_csv(summary, f"{folder}/summary"),
-        )
-    return read_csv(spark, f"{folder}/summary", summary.schema)
+
+        def write(path: str) -> None:
+            concurrently(
+                spark,
+                lambda: write_csv(shuffled, f"{path}/claims"),
+                lambda: label_prevalence(planted).write.parquet(f"{path}/summary"),
+            )
+
+        return CommitFolder(spark, folder).replace(write, keep=0).read("summary")
 
 
 def backtest_rules(
@@ -63,5 +65,5 @@ def backtest_rules(
     with scratch_scope(spark):
         honest = one_copy(claims.where(~F.col(LABEL)))
         planted = plant_fraud(honest, members, providers, category_costs, seed=seed)
-        stored = CommitFolder(spark, folder).commit({"planted": planted})
+        stored = CommitFolder(spark, folder).replace({"planted": planted})
     return detection_by_pattern(score_claims(stored.read("planted"), thresholds))

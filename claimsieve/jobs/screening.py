@@ -21,7 +21,7 @@ def refresh_snapshot(claims: DataFrame, folder: str, thresholds: Thresholds = TH
     """
     spark = claims.sparkSession
     with scratch_scope(spark):
-        return CommitFolder(spark, folder).commit({"scored": score_claims(claims, thresholds)})
+        return CommitFolder(spark, folder).replace({"scored": score_claims(claims, thresholds)})
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,12 +40,13 @@ def screen_deliveries(
     with scratch_scope(spark):
         parsed = materialize(parse_lines(read_lines(spark, inbox)))
         scored = score_claims(accepted(parsed).select(*CLAIM_COLUMNS), thresholds)
-        return CommitFolder(spark, folder).commit({"scored": scored, "rejects": rejected(parsed)})
+        return CommitFolder(spark, folder).replace({"scored": scored, "rejects": rejected(parsed)})
 
 
 def quarantine_lines(lines: DataFrame, folder: str) -> Commit:
     """Publish as `rejects` the lines that do not fit the claims schema, for senders to repair."""
-    return CommitFolder(lines.sparkSession, folder).commit({"rejects": rejected(parse_lines(lines))})
+    rejects = rejected(parse_lines(lines))
+    return CommitFolder(lines.sparkSession, folder).replace({"rejects": rejects})
 
 
 def screen_against_history(
@@ -53,7 +54,7 @@ def screen_against_history(
 ) -> DataFrame:
     """Store a baseline fitted on the visits before a date, and score later visits against it.
 
-    Later claims cannot move the baseline. Bursts are sought in all claims, as one may span the date.
+    Later claims cannot move the baseline. A burst may span the date, so all claims count for that.
     """
     spark = claims.sparkSession
     is_history = F.col("visit_date") < baseline_before

@@ -6,32 +6,32 @@ from pyspark.sql import functions as F
 from claimsieve.operators.lookup import attach, mark
 from claimsieve.reports.panels import claims_and_money
 from claimsieve.reports.worklist import WORKLIST_COLUMNS, flagged_claims, largest_first
+from claimsieve.sources.commits import Commit, CommitFolder
 from claimsieve.sources.exports import read_csv, write_csv
-from claimsieve.sources.workspace import materialize
 
 UNASSIGNED = "unassigned"
 
 
-def export_worklists(scored: DataFrame, employers: DataFrame, folder: str) -> DataFrame:
-    """Write `worklists/folder=<employer>` and a `manifest` under `folder`; return the manifest.
+def export_worklists(scored: DataFrame, employers: DataFrame, folder: str) -> Commit:
+    """Publish `worklists/folder=<employer>` and the table `manifest`, in place of earlier ones.
 
     Claims without a known employer go to `unassigned`. A large employer gets several files, each
     with the largest amounts first. The manifest is counted from the written files.
     """
+    spark = scored.sparkSession
     known = mark(flagged_claims(scored), employers, "employer_id", "is_known")
     recipient = F.when(F.col("is_known"), F.col("employer_id")).otherwise(UNASSIGNED)
     addressed = known.select(*WORKLIST_COLUMNS, recipient.alias("folder"))
-    in_order = addressed.orderBy("folder", *largest_first())
-    write_csv(in_order, f"{folder}/worklists", partition_by="folder")
-
-    written = read_csv(scored.sparkSession, f"{folder}/worklists", addressed.schema)
-    # Spark reads the folder of an empty id back as null.
-    contents = written.fillna("", ["folder"]).groupBy("folder").agg(*claims_and_money())
     names = employers.select(F.col("employer_id").alias("folder"), "employer_name")
-    manifest = materialize(
-        attach(contents, names, "folder").select(
-            "folder", "employer_name", "claim_count", "total_amount"
-        )
-    )
-    write_csv(manifest, f"{folder}/manifest")
-    return manifest
+
+    def write(path: str) -> None:
+        # A sort samples its input first. The shuffle lets it sample without scoring twice.
+        in_order = addressed.hint("rebalance").orderBy("folder", *largest_first())
+        write_csv(in_order, f"{path}/worklists", partition_by="folder")
+        # Spark reads the folder of an empty id back as null.
+        written = read_csv(spark, f"{path}/worklists", addressed.schema).fillna("", ["folder"])
+        manifest = attach(written.groupBy("folder").agg(*claims_and_money()), names, "folder")
+        manifest = manifest.select("folder", "employer_name", "claim_count", "total_amount")
+        manifest.write.parquet(f"{path}/manifest")
+
+    return CommitFolder(spark, folder).replace(write, keep=0)

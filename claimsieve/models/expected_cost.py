@@ -75,8 +75,12 @@ class CostModel:
 
     def save(self, folder: str) -> None:
         """Store both parts, replacing an earlier model in one step."""
-        store = CommitFolder(self.categories.sparkSession, folder)
-        store.commit({"categories": self.categories, "adjustment": self.adjustment})
+
+        def write(path: str) -> None:
+            self.categories.write.parquet(f"{path}/categories")
+            self.adjustment.save(f"{path}/adjustment")
+
+        CommitFolder(self.categories.sparkSession, folder).replace(write)
 
     def predict(self, claims: DataFrame) -> DataFrame:
         """Append `expected_amount`. An unseen category gets the average over all claims."""
@@ -108,7 +112,8 @@ def compare_with_expected_cost(
         CostModel.fit(earlier).save(folder)
         later = CostModel.load(claims.sparkSession, folder).predict(later)
     cost_ratio = F.try_divide("claim_amount", "expected_amount")
-    return later.select("claim_id", "claim_amount", "expected_amount", cost_ratio.alias("cost_ratio"))
+    compared = later.select("claim_id", "claim_amount", "expected_amount")
+    return compared.withColumn("cost_ratio", cost_ratio)
 
 
 def _with_inputs(claims: DataFrame) -> DataFrame:

@@ -42,7 +42,11 @@ def classify_later_claims(claims: DataFrame, train_before: date, folder: str) ->
     top_levels = {**TOP_LEVELS, **dict.fromkeys(RULE_FLAGS.values(), 1)}
     features = materialize(
         rules.apply(signals).select(
-            "claim_id", "visit_date", LABEL, "is_flagged", *[F.col(s).cast("int") for s in top_levels]
+            "claim_id",
+            "visit_date",
+            LABEL,
+            "is_flagged",
+            *[F.col(signal).cast("int") for signal in top_levels],
         )
     )
     training = features.where((F.col("visit_date") < train_before) & F.isnotnull(LABEL))
@@ -55,7 +59,7 @@ def classify_later_claims(claims: DataFrame, train_before: date, folder: str) ->
         "probabilities": later.select("claim_id", F.col("model").alias("fraud_probability")),
         "quality": ranking_quality(later, "model", "rules"),
     }
-    return CommitFolder(spark, f"{folder}/results").commit(results).read("probabilities")
+    return CommitFolder(spark, f"{folder}/results").replace(results).read("probabilities")
 
 
 def audit_priorities(claims: DataFrame, audits: DataFrame, folder: str) -> DataFrame:
@@ -112,7 +116,7 @@ def ranking_quality(rows: DataFrame, *scores: str) -> DataFrame:
         .groupBy("ranking")
         .agg(
             (tally("frauds") + tally("honest")).alias("labelled_claims"),
-            F.try_divide(F.try_divide(F.sum("wins"), F.sum("frauds")), F.sum("honest")).alias("auc"),
+            F.try_divide(F.sum("wins"), 1.0 * F.sum("frauds") * F.sum("honest")).alias("auc"),
         )
     )
 
@@ -126,5 +130,5 @@ def _fit_and_reload(
 ) -> Scorecard:
     spark = training.sparkSession
     fitted = Scorecard.fit(training, top_levels, label)
-    saved = CommitFolder(spark, f"{folder}/model").commit({"scorecard": fitted.to_table(spark)})
+    saved = CommitFolder(spark, f"{folder}/model").replace({"scorecard": fitted.to_table(spark)})
     return Scorecard.from_table(saved.read("scorecard"))

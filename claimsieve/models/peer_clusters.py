@@ -58,7 +58,7 @@ def cluster_providers(
         .groupBy("cluster", "diagnosis_category")
         .agg(F.avg("share").alias("mean_share"), F.count("*").alias("provider_count"))
     )
-    CommitFolder(spark, folder).commit({"profiles": mean_profiles})
+    CommitFolder(spark, folder).replace({"profiles": mean_profiles})
 
     scored = standardize(clustered.drop("shares"), "avg_claim_amount", "peer_z", within="cluster")
     return scored.withColumn("flagged", exceeds("peer_z", z_threshold))

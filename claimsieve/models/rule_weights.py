@@ -29,7 +29,7 @@ def weigh_rules(scored: DataFrame, folder: str, penalty: float = 0.0005) -> Data
     design = np.array([(True, *combination) for combination in combinations], dtype=float)
     weights = _fit_weights(design, rows, frauds, penalty)
     terms = zip(("intercept", *flags), weights.tolist())
-    CommitFolder(spark, folder).commit({"weights": literal_table(spark, terms, "term", "weight")})
+    CommitFolder(spark, folder).replace({"weights": literal_table(spark, terms, "term", "weight")})
 
     fitted = zip(combinations, rows.tolist(), _sigmoid(design @ weights).tolist())
     table = [(*combination, count, probability) for combination, count, probability in fitted]

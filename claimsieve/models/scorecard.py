@@ -49,6 +49,7 @@ class Scorecard:
         cells = (
             training.groupBy(*top_levels, label)
             .agg(F.count("*").alias("rows"))
+            # At most two rows per combination of levels, however many claims there are.
             .repartition(1)
             .sortWithinPartitions(*top_levels, label)
             .select(

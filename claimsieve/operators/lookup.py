@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.measures import holds
+from claimsieve.sources.workspace import materialize
 
 
 def attach(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
@@ -23,3 +24,11 @@ def mark(rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
     """Append `flag`: whether the row's key is in `members`, which lists each key once."""
     marked = attach(rows, members.select(key, F.lit(True).alias(flag)), key)
     return marked.withColumn(flag, holds(flag))
+
+
+def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Store the rows' keys, each once, as the other side of a semi-join, an anti-join or `mark`.
+
+    Spark can split a hot key only on the side whose rows are kept, so this side must have none.
+    """
+    return materialize(rows.select(key).distinct())

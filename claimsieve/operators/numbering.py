@@ -21,6 +21,8 @@ def number_rows(rows: DataFrame, *order: ColumnOrName, within: Sequence[str] = (
     """
     ranged = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
+        # Finding the ranges takes a pass of its own. After a shuffle, that does not recompute rows.
+        .hint("rebalance")
         .repartitionByRange(*within, *order, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*within, *order)

@@ -31,6 +31,7 @@ def exact_quantiles(
     quantiles: Mapping[str, float],
     *,
     weight: str | None = None,
+    known_rows: int | None = None,
     cell_limit: int = 250_000,
 ) -> DataFrame:
     """One row per group: its `value_count` and one column for each named probability.
@@ -40,7 +41,8 @@ def exact_quantiles(
     skipped. `weight` names a column that says how many equal values a row stands for. A cell is
     crowded above `cell_limit` rows; the limit never changes the result.
 
-    `rows` is read twice, and the first pass runs when this function is called.
+    `rows` is read twice, and the first pass runs when this function is called. That pass is left
+    out if `known_rows`, a bound on the rows of any one group, is within the limit.
     """
     points = (
         rows.where(is_finite(value))
@@ -51,7 +53,8 @@ def exact_quantiles(
             (F.col(weight) if weight else F.lit(1)).cast("long").alias("_weight"),
         )
     )
-    for resolution in _RESOLUTIONS:
+    is_small = known_rows is not None and known_rows <= cell_limit
+    for resolution in () if is_small else _RESOLUTIONS:
         placed = points.withColumn("_cell", log_cell("_value", resolution))
         stretches = materialize(_stretches(placed, by, quantiles.values()))
         kept = stretches.where("_is_kept")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.jobs.labelled_data import backtest_rules, generate_labelled_claims
 from claimsieve.operators import sampling
-from claimsieve.sources.exports import read_csv
+from claimsieve.sources.exports import read_claims_csv
 from claimsieve.sources.tables import one_copy, read_claims, read_table, read_tables
 from claimsieve.sources.workspace import materialize, new_folder
 from claimsieve.synthetic import dimensions, planting
@@ -67,7 +67,7 @@ def synth_labelled_claims(
     count = CLAIMS_PER_MEMBER * members.count()
     output = output or new_folder(spark, "labelled-claims")
     generate_labelled_claims(count, members, providers, costs, output)
-    return read_csv(spark, f"{output}/claims")
+    return read_claims_csv(spark, output)
 
 
 def planted_fraud_backtest(

@@ -89,5 +89,5 @@ def referral_communities(
         spark, lambda: network.find_communities(claims), lambda: score_claims(claims)
     )
     folder = CommitFolder(spark, output or new_folder(spark, "communities"))
-    stored = folder.commit({"providers": of_providers, "patients": of_patients})
+    stored = folder.replace({"providers": of_providers, "patients": of_patients})
     return network.rank_communities(scored, stored.read("providers"), stored.read("patients"))

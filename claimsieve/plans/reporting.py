@@ -80,7 +80,8 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = N
     """Store every panel for every saved filter, and give an overview of what was stored."""
     output = output or new_folder(spark, "dashboard")
     saved_filters = read_table(spark, data_dir, "saved_filters")
-    return dashboard_overview(refresh_dashboard(read_claims(spark, data_dir), saved_filters, output))
+    stored = refresh_dashboard(read_claims(spark, data_dir), saved_filters, output)
+    return dashboard_overview(stored)
 
 
 def employer_worklist_export(
@@ -89,7 +90,7 @@ def employer_worklist_export(
     """Write each employer's flagged claims as CSV, and give the manifest."""
     output = output or new_folder(spark, "worklists")
     employers = read_table(spark, data_dir, "employers")
-    return export_worklists(scored_claims(spark, data_dir), employers, output)
+    return export_worklists(scored_claims(spark, data_dir), employers, output).read("manifest")
 
 
 def employer_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +123,7 @@ def approx_patients_by_filter(
 ) -> DataFrame:
     """Store small summaries, and estimate from them each saved filter's patients per quarter."""
     folder = CommitFolder(spark, output or new_folder(spark, "patient-summaries"))
-    stored = folder.commit({"summaries": sketches.patient_summaries(read_claims(spark, data_dir))})
+    stored = folder.replace({"summaries": sketches.patient_summaries(read_claims(spark, data_dir))})
     saved_filters = read_table(spark, data_dir, "saved_filters")
     return sketches.approx_patients_by_filter(stored.read("summaries"), saved_filters)
 

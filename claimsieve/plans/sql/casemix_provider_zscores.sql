@@ -8,7 +8,8 @@ SELECT provider_id,
        sum(amount) AS billed_amount,
        sum(expected) AS expected_amount,
        billed_amount / expected_amount AS cost_ratio,
-       (cost_ratio - avg(cost_ratio) OVER ()) / nullif(stddev_samp(cost_ratio) OVER (), 0) AS z_score,
+       (cost_ratio - avg(cost_ratio) OVER ())
+           / nullif(stddev_samp(cost_ratio) OVER (), 0) AS z_score,
        coalesce(z_score > 2.5, false) AS flagged
 FROM priced
 GROUP BY provider_id

@@ -18,7 +18,8 @@ WITH failures AS (
            count(diagnosis_category)
                FILTER (diagnosis_category NOT IN (SELECT diagnosis_category FROM category_costs))
                AS unknown_category,
-           count(*) FILTER (c.employer_id <> m.employer_id OR c.age <> m.age OR c.gender <> m.gender)
+           count(*)
+               FILTER (c.employer_id <> m.employer_id OR c.age <> m.age OR c.gender <> m.gender)
                AS member_mismatch
     FROM ${usable_claims} AS c LEFT JOIN members AS m USING (patient_id)
 )

@@ -1,8 +1,9 @@
 -- Each delivered record with its fields as text, and the reason if it is rejected.
 WITH split AS (
     SELECT *,
-           [nullif(CASE WHEN token LIKE '"%"' THEN replace(token[2:-2], '""', '"') ELSE token END, '')
-            FOR token IN regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields
+           regexp_extract_all(raw_line || ',', '("(?:[^"]|"")*"|[^,]*),', 1) AS tokens,
+           [nullif(if(token LIKE '"%"', replace(token[2:-2], '""', '"'), token), '')
+            FOR token IN tokens] AS fields
     FROM claim_csv_lines
     WHERE raw_line <> '' AND NOT starts_with(raw_line, 'claim_id,')
 )
@@ -14,7 +15,8 @@ SELECT *,
             WHEN NOT regexp_full_match(fields[8], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN')
                 THEN 'claim_amount'
             WHEN fields[9] IS DISTINCT FROM try_cast(fields[9] AS DATE)::VARCHAR THEN 'visit_date'
-            WHEN fields[10] IS DISTINCT FROM try_cast(fields[10] AS DATE)::VARCHAR THEN 'report_date'
+            WHEN fields[10] IS DISTINCT FROM try_cast(fields[10] AS DATE)::VARCHAR
+                THEN 'report_date'
             WHEN lower(fields[11]) NOT IN ('true', 'false') THEN 'is_injected_fraud'
        END AS reason
 FROM split

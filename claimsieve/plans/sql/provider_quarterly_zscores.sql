@@ -3,7 +3,8 @@ WITH quarters AS (
            count(*) AS claim_count,
            avg(amount) AS avg_claim_amount,
            (avg_claim_amount - avg(avg_claim_amount) OVER (PARTITION BY visit_quarter))
-               / nullif(stddev_samp(avg_claim_amount) OVER (PARTITION BY visit_quarter), 0) AS z_score
+               / nullif(stddev_samp(avg_claim_amount) OVER (PARTITION BY visit_quarter), 0)
+               AS z_score
     FROM ${usable_claims}
     WHERE provider_id IS NOT NULL AND visit_date IS NOT NULL AND amount IS NOT NULL
     GROUP BY provider_id, visit_quarter

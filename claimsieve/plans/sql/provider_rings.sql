@@ -1,5 +1,6 @@
 WITH RECURSIVE edges AS (
-    SELECT unnest([provider_a, provider_b]) AS provider_id, unnest([provider_b, provider_a]) AS other
+    SELECT unnest([provider_a, provider_b]) AS provider_id,
+           unnest([provider_b, provider_a]) AS other
     FROM ${shared_burst_providers}
 ),
 reach AS (
@@ -9,4 +10,4 @@ reach AS (
 )
 SELECT provider_id, ring_id, count(*) OVER (PARTITION BY ring_id) AS ring_size, link_count
 FROM (SELECT provider_id, min(reached) AS ring_id FROM reach GROUP BY provider_id)
-JOIN (SELECT provider_id, count(*) AS link_count FROM edges GROUP BY provider_id) USING (provider_id)
+JOIN (SELECT provider_id, count(*) AS link_count FROM edges GROUP BY ALL) USING (provider_id)

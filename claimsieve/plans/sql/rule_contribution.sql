@@ -1,6 +1,6 @@
 WITH verdicts AS (
     SELECT is_injected_fraud AS fraud,
-           flagged_provider::INTEGER + flagged_amount::INTEGER + flagged_frequency::INTEGER AS fired,
+           list_sum([flagged_provider, flagged_amount, flagged_frequency]::INTEGER[]) AS fired,
            unnest(['provider', 'amount', 'frequency']) AS rule,
            unnest([flagged_provider, flagged_amount, flagged_frequency]) AS flag
     FROM ${scored_claims}

@@ -3,7 +3,8 @@ WITH settings AS (
     UNION ALL
     SELECT 'amount', unnest(['1.0', '1.5', '2.0', '3.0'])
     UNION ALL
-    SELECT 'frequency', unnest(flatten([[k || '/' || w FOR w IN [7, 14, 30, 60]] FOR k IN [3, 4, 5, 6]]))
+    SELECT 'frequency',
+           unnest(flatten([[k || '/' || w FOR w IN [7, 14, 30, 60]] FOR k IN [3, 4, 5, 6]]))
 ),
 verdicts AS (
     SELECT rule, setting, is_injected_fraud AS fraud, split(setting, '/')::DOUBLE[] AS v,

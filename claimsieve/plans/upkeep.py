@@ -6,7 +6,7 @@ from claimsieve.jobs import changes
 from claimsieve.jobs.screening import quarantine_lines
 from claimsieve.reports.quality import enrich_claims, quality_report
 from claimsieve.sources.claim_store import ClaimStore
-from claimsieve.sources.exports import read_csv, write_csv
+from claimsieve.sources.exports import export_claims, read_claims_csv
 from claimsieve.sources.tables import read_claims, read_table, read_tables
 from claimsieve.sources.workspace import new_folder
 
@@ -20,8 +20,8 @@ def csv_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -
 def csv_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the claims as CSV, and give what reading the files back yields."""
     output = output or new_folder(spark, "export")
-    write_csv(read_claims(spark, data_dir), output)
-    return read_csv(spark, output)
+    export_claims(read_claims(spark, data_dir), output)
+    return read_claims_csv(spark, output)
 
 
 def claims_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -60,7 +60,7 @@ def audit_sample(spark: SparkSession, data_dir: str, output: str | None = None)
     """Draw and store a repeatable sample of claims for audit, stratified by the fired rules."""
     sample = audits.audit_sample(scored_claims(spark, data_dir))
     folder = CommitFolder(spark, output or new_folder(spark, "audit-sample"))
-    return folder.commit({"sample": sample}).read("sample")
+    return folder.replace({"sample": sample}).read("sample")
 
 
 def audit_precision(spark: SparkSession, data_dir: str) -> DataFrame:

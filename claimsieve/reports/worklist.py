@@ -7,7 +7,8 @@ from claimsieve.functions.measures import finite
 from claimsieve.operators.numbering import number_rows
 from claimsieve.reports.selection import per_saved_filter
 
-WORKLIST_COLUMNS = (
+# What the worklist shows of a claim.
+LISTED_COLUMNS = (
     "claim_id",
     "patient_id",
     "provider_id",
@@ -15,8 +16,8 @@ WORKLIST_COLUMNS = (
     "diagnosis_category",
     "claim_amount",
     "visit_date",
-    "flag_reasons",
 )
+WORKLIST_COLUMNS = (*LISTED_COLUMNS, "flag_reasons")
 
 
 def largest_first() -> list[Column]:

@@ -61,7 +61,7 @@ class Baseline:
     def save(self, folder: str) -> None:
         """Store both tables, replacing an earlier baseline in one step."""
         store = CommitFolder(self.fences.sparkSession, folder)
-        store.commit({"provider_scores": self.provider_scores, "fences": self.fences})
+        store.replace({"provider_scores": self.provider_scores, "fences": self.fences})
 
     def apply(self, claims: DataFrame, z_threshold: float = THRESHOLDS.z_threshold) -> DataFrame:
         """Append the columns of both rules to any claims, in a batch or a stream."""

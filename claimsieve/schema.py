@@ -30,7 +30,6 @@ _CLAIM_VALUES = {
     "visit_date": "date",
     "report_date": "date",
 }
-VALUE_COLUMNS = tuple(_CLAIM_VALUES)
 
 CLAIM_SCHEMA = _schema(claim_id="string", **_CLAIM_VALUES, is_injected_fraud="boolean")
 CLAIM_COLUMNS = tuple(CLAIM_SCHEMA.names)

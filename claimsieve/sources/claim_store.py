@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from claimsieve.operators.lookup import attach
 from claimsieve.operators.numbering import top_rows
-from claimsieve.schema import CLAIM_COLUMNS, CLAIM_SCHEMA, LABEL, VALUE_COLUMNS
+from claimsieve.schema import CLAIM_COLUMNS, CLAIM_SCHEMA, LABEL
 from claimsieve.sources.tables import one_copy
 from claimsieve.sources.upserts import UpsertTable
 from claimsieve.sources.workspace import materialize
@@ -40,22 +40,23 @@ class ClaimStore:
     def merge(self, changes: DataFrame, version: int | None = None) -> DataFrame:
         """Apply a batch of changes as the next version, or as the given one.
 
-        Returns the rows that were stored for the batch's claims beforehand. The stored table is
-        scanned for them but not rewritten.
+        A few columns of the stored table are scanned, and only the changed claims are written.
+        Returns the `provider_id` that each known claim of the batch had beforehand.
         """
         version = self._table.next_version() if version is None else version
         latest = materialize(
             top_rows(changes, 1, "claim_id", F.desc("changed_at"), F.desc("change_id"))
         )
-        previous = materialize(
-            self._table.read(before=version).join(latest, "claim_id", "left_semi")
+        stored = self._table.read(before=version).select(
+            "claim_id", "provider_id", LABEL, "last_change_id", "last_changed_at"
         )
+        previous = materialize(stored.join(latest, "claim_id", "left_semi"))
         is_newer = (F.col("changed_at") > F.col("last_changed_at")) | (
             (F.col("changed_at") == F.col("last_changed_at"))
             & (F.col("change_id") > F.col("last_change_id"))
         )
         updates = (
-            attach(latest, previous.drop(*VALUE_COLUMNS), "claim_id")
+            attach(latest, previous.drop("provider_id"), "claim_id")
             .where(F.isnull("last_change_id") | is_newer)
             .select(
                 *CLAIM_COLUMNS,
@@ -65,7 +66,7 @@ class ClaimStore:
             )
         )
         self._table.upsert(updates, version)
-        return previous
+        return previous.select("claim_id", "provider_id")
 
     def claims(self, before: int | None = None) -> DataFrame:
         """The claims that are not void, with their `last_change_id`; now, or before a version."""

@@ -2,31 +2,35 @@
 
 A job writes its tables into a new numbered subfolder and then drops a marker file there. Readers
 ignore subfolders without the marker, so a job that stops midway changes nothing they can see.
-Nothing is renamed or deleted, which makes this safe on object stores and for running readers.
-A folder has one writer at a time.
+Nothing is renamed or overwritten, which makes this safe on object stores. A folder has one writer
+at a time.
 """
 
 import functools
 import re
-import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimsieve.sources.folders import Folder
+from claimsieve.sources.folders import Folder, OwnFolder
 from claimsieve.sources.workspace import concurrently
 
+# Tables to store as Parquet under their names, or a function that writes into a given folder.
+Content = Mapping[str, DataFrame] | Callable[[str], None]
+
 _MARKER = "_COMMITTED"
-_COMMIT_NAME = r"(\d{10})-[0-9a-f]{12}"
+_COMMIT_NAME = r"(\d{10})-[0-9a-f]{32}"
+
+# The commits that this process has written, by path. Only these may be discarded.
+_own_commits: dict[str, OwnFolder] = {}
 
 
 @dataclass(frozen=True)
 class Commit:
-    """The tables that one run of a job stored together."""
+    """What one run of a job, or one batch of a stream, stored together."""
 
     spark: SparkSession
     path: str
@@ -34,7 +38,7 @@ class Commit:
     parts: frozenset[str]
 
     def read(self, table: str) -> DataFrame:
-        """Read one of the commit's tables."""
+        """Read one of the commit's Parquet tables."""
         return self.spark.read.parquet(f"{self.path}/{table}")
 
 
@@ -52,9 +56,9 @@ class CommitFolder:
         for name in set(names) - self._complete.keys():
             numbered = re.fullmatch(_COMMIT_NAME, name)
             path = f"{self._folder.path}/{name}"
-            parts = frozenset(Folder(self._spark, path).names() if numbered else ())
-            if _MARKER in parts:
-                self._complete[name] = Commit(self._spark, path, int(numbered[1]), parts - {_MARKER})
+            held = frozenset(Folder(self._spark, path).names() if numbered else ())
+            if _MARKER in held:
+                self._complete[name] = Commit(self._spark, path, int(numbered[1]), held - {_MARKER})
         complete = [self._complete[name] for name in names if name in self._complete]
         return [commit for commit in complete if before is None or commit.number < before]
 
@@ -65,28 +69,44 @@ class CommitFolder:
             raise FileNotFoundError(f"nothing has been stored in {self._folder.path}")
         return commits[-1]
 
-    def commit(
-        self, parts: Mapping[str, DataFrame | MLWritable], number: int | None = None
-    ) -> Commit:
-        """Store named tables and models as the next commit, or as commit `number`.
+    def next_number(self) -> int:
+        """The number that follows the newest complete commit; 0 in a new folder."""
+        return max((commit.number for commit in self.commits()), default=-1) + 1
+
+    def commit(self, content: Content, number: int | None = None) -> Commit:
+        """Store the content as the next commit, or as commit `number`.
 
-        A number that is already complete is left as it is. Streams pass their batch id, so that a
-        batch that is replayed after a stop is stored once.
+        A number that the folder has already reached is not written again; the newest commit is
+        returned instead. Streams pass their batch id, so a replayed batch is stored once.
         """
-        complete = {commit.number: commit for commit in self.commits()}
         if number is None:
-            number = max(complete, default=-1) + 1
-        if number in complete:
-            return complete[number]
-        name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
-        path = f"{self._folder.path}/{name}"
-        writes = [
-            functools.partial(_write, part, f"{path}/{part_name}")
-            for part_name, part in parts.items()
-        ]
-        concurrently(self._spark, *writes)
-        self._folder.touch(f"{name}/{_MARKER}")
-        return Commit(self._spark, path, number, frozenset(parts))
+            number = self.next_number()
+        elif number < self.next_number():
+            return self.latest()
+        folder = OwnFolder(self._spark, self._folder.path, f"{number:010d}")
+        if callable(content):
+            content(folder.path)
+        else:
+            writes = [
+                functools.partial(rows.write.parquet, f"{folder.path}/{table}")
+                for table, rows in content.items()
+            ]
+            concurrently(self._spark, *writes)
+        folder.touch(_MARKER)
+        _own_commits[folder.path] = folder
+        return self.latest()
+
+    def replace(self, content: Content, number: int | None = None, *, keep: int = 1) -> Commit:
+        """Commit a snapshot, and discard all but `keep` earlier ones, which may have readers."""
+        commit = self.commit(content, number)
+        self.discard(before=commit.number - keep)
+        return commit
+
+    def discard(self, before: int) -> None:
+        """Remove the commits below a number that this process wrote. Earlier runs' are left."""
+        for commit in self.commits(before):
+            if commit.path in _own_commits:
+                _own_commits.pop(commit.path).remove()
 
     def read_all(
         self, table: str, schema: StructType | str, commits: Sequence[Commit] | None = None
@@ -101,10 +121,3 @@ def commit_number() -> Column:
     """On rows straight from `CommitFolder.read_all`: the number of the commit that holds them."""
     in_commit = f"/{_COMMIT_NAME}/[^/]+/[^/]+$"
     return F.regexp_extract("_metadata.file_path", in_commit, 1).cast("long")
-
-
-def _write(part: DataFrame | MLWritable, path: str) -> None:
-    if isinstance(part, DataFrame):
-        part.write.parquet(path)
-    else:
-        part.save(path)

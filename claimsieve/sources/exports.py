@@ -1,13 +1,11 @@
 """CSV exports that read back exactly, whatever the text holds."""
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from claimsieve.schema import CLAIM_SCHEMA
-from claimsieve.sources.folders import Folder
+from claimsieve.sources.commits import CommitFolder
 
 _DIALECT = {
     "header": "true",
@@ -21,29 +19,33 @@ _DIALECT = {
 # Quoted line breaks keep a file from being split between tasks, so files are kept moderate.
 _ROWS_PER_FILE = 2_000_000
 
-# What Spark leaves in an export's folder: part files, partition folders and hidden bookkeeping.
-_EXPORT_ENTRY = re.compile(r"part-.*\.csv|\w+=.*|[._].*")
 
+def export_claims(claims: DataFrame, folder: str) -> None:
+    """Publish the claims as CSV files, in place of the folder's earlier export."""
+    exports = CommitFolder(claims.sparkSession, folder)
+    exports.replace(lambda path: write_csv(claims, f"{path}/claims"), keep=0)
+
+
+def claim_files(spark: SparkSession, path: str) -> str:
+    """Where the CSV files of a folder's current export are. Any other path stands for itself."""
+    exports = CommitFolder(spark, path).commits()
+    return f"{exports[-1].path}/claims" if exports else path
+
+
+def read_claims_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the claims in a folder's current export, or in any trusted CSV file or folder."""
+    return read_csv(spark, claim_files(spark, path), CLAIM_SCHEMA)
 
-def write_csv(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
-    """Write CSV files with a header, in place of any earlier export in the folder.
 
-    Null, empty text and NaN are all written as an empty field. A folder that holds anything but
-    an export is refused rather than replaced.
-    """
-    names = Folder(rows.sparkSession, folder).names()
-    foreign = [name for name in names if not _EXPORT_ENTRY.fullmatch(name)]
-    if foreign:
-        raise FileExistsError(f"{folder} holds {foreign[0]}, which is not part of a CSV export")
+def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write CSV files with a header to a new path. Null, empty text and NaN become empty fields."""
     fields = [F.col(f.name) if f.name == partition_by else _as_field(f) for f in rows.schema]
     writer = rows.select(*fields).write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.save(folder, format="csv", mode="overwrite", partitionBy=partition_by)
+    writer.save(path, format="csv", partitionBy=partition_by)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str = CLAIM_SCHEMA
-) -> DataFrame:
-    """Read a trusted CSV file or export. A wrong header or an unreadable record is an error."""
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read trusted CSV files. A wrong header or an unreadable record is an error."""
     strict = {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
     return spark.read.schema(schema).options(**_DIALECT, **strict).csv(path)
 
@@ -60,7 +62,5 @@ def _as_field(field: StructField) -> Column:
 def _plain_number(number: Column) -> Column:
     """All digits of a double, without the exponent that Java uses from ten million on."""
     digits = F.regexp_replace(number.cast("decimal(38, 10)").cast("string"), r"0{1,9}\z", "")
-    return (
-        F.when(F.abs(number).between(1e7, 1e27), digits)
-        .when(~F.isnan(number), number.cast("string"))
-    )
+    is_large = F.abs(number).between(1e7, 1e27)
+    return F.when(is_large, digits).when(~F.isnan(number), number.cast("string"))

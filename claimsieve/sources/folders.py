@@ -1,5 +1,7 @@
 """The few folder operations that Spark's readers and writers do not offer."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +9,6 @@ class Folder:
     """A folder on any file system that the cluster's Hadoop client can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
         self.path = str(path).rstrip("/")
         self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -19,22 +20,22 @@ class Folder:
         entries = self._file_system.listStatus(self._path)
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def touch(self, name: str) -> None:
-        """Create an empty file at this relative path."""
-        self._file_system.create(self._path.suffix(f"/{name}")).close()
-
 
-class ScratchFolder(Folder):
-    """A folder that this process creates, and so may remove. It goes when the JVM exits."""
+class OwnFolder(Folder):
+    """A new folder under a name of this process's own making. No other kind can be removed."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
-        if self._file_system.exists(self._path):
-            raise FileExistsError(f"{self.path} exists, so it cannot serve as a scratch folder")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
         self._file_system.mkdirs(self._path)
-        self._file_system.deleteOnExit(self._path)
+
+    def touch(self, name: str) -> None:
+        """Create an empty file in the folder."""
+        self._file_system.create(self._path.suffix(f"/{name}")).close()
 
     def remove(self) -> None:
-        """Remove the folder now instead of at exit."""
+        """Remove the folder and all that it holds."""
         self._file_system.delete(self._path, True)
-        self._file_system.cancelDeleteOnExit(self._path)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._file_system.deleteOnExit(self._path)

@@ -34,11 +34,13 @@ class UpsertTable:
 
     def next_version(self) -> int:
         """The number that the next update gets; 0 for a new table."""
-        return max((commit.number for commit in self._folder.commits()), default=-1) + 1
+        return self._folder.next_number()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a version was stored."""
         commits = self._folder.commits(before)
+        if before and not commits and self._folder.commits():
+            raise FileNotFoundError(f"the versions before {before} are no longer stored")
         last_rewrite = max((c.number for c in commits if _WHOLE in c.parts), default=0)
         live = [commit for commit in commits if commit.number >= last_rewrite]
         rows = self._folder.read_all(_WHOLE, self._schema, live)
@@ -62,7 +64,7 @@ class UpsertTable:
             return
         if version > 0:
             rows = self._without_keys(self.read(before=version), rows).unionByName(rows)
-        self._folder.commit({_WHOLE: rows}, version)
+        self._folder.replace({_WHOLE: rows}, version, keep=self._rewrite_every)
 
     def _without_keys(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         keys = others.select(*[F.col(key).alias(f"_other_{key}") for key in self._keys])

@@ -13,11 +13,12 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsieve.sources.folders import ScratchFolder
+from claimsieve.sources.folders import OwnFolder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SCRATCH_PREFIX = "claimsieve-scratch"
 
-_scope: contextvars.ContextVar[ScratchFolder | None] = contextvars.ContextVar("scope", default=None)
+_scope: contextvars.ContextVar[OwnFolder | None] = contextvars.ContextVar("scope", default=None)
 _setup_lock = threading.RLock()
 
 
@@ -36,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/claimsieve/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/claimsieve-{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -52,7 +53,7 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     """
     spark = reader or frame.sparkSession
     with _setup_lock:
-        scratch = _scope.get() or _application_scratch(spark)
+        scratch = _scope.get() or _application_scratch(spark, shared_folder(spark))
     path = f"{scratch.path}/{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
@@ -64,7 +65,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     For jobs and stream batches that store their results, so that scratch data does not pile up.
     """
-    scratch = ScratchFolder(spark, new_folder(spark, "scratch"))
+    scratch = OwnFolder(spark, shared_folder(spark), _SCRATCH_PREFIX)
     token = _scope.set(scratch)
     try:
         yield
@@ -84,5 +85,7 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 
 @functools.lru_cache(maxsize=8)
-def _application_scratch(spark: SparkSession) -> ScratchFolder:
-    return ScratchFolder(spark, new_folder(spark, "scratch"))
+def _application_scratch(spark: SparkSession, parent: str) -> OwnFolder:
+    scratch = OwnFolder(spark, parent, _SCRATCH_PREFIX)
+    scratch.remove_at_exit()
+    return scratch

@@ -1,10 +1,19 @@
-"""Match audit verdicts with their claims as both arrive, whichever comes first."""
+"""Match audit verdicts with their claims as both arrive, whichever comes first.
+
+A stream-stream join without a watermark would hold every claim in the state store for good, and
+could not split a claim with very many audits. Here the claims are only appended to a narrow table.
+Audits, which are few, look their claims up in it, and wait in a table of their own until they can.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimsieve.streaming.runner import start_appending
+from claimsieve.operators.batches import value_range
+from claimsieve.operators.lookup import attach, distinct_keys
+from claimsieve.sources.commits import CommitFolder
+from claimsieve.sources.workspace import materialize
+from claimsieve.streaming.runner import start_batches
 
 _MATCH_SCHEMA = (
     "audit_id bigint, claim_id string, provider_id string, claim_amount double, verdict string, "
@@ -20,22 +29,37 @@ def start_audit_matching(
     within_days: int = 90,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append a row for each audit that took place at most `within_days` after the claim's report."""
-    reported = (
-        claims.where(F.isnotnull("report_date"))
-        .select("claim_id", "provider_id", "claim_amount", "report_date")
-        .dropDuplicates(["claim_id"])
-    )
-    matches = (
-        audits.select("audit_id", "claim_id", "verdict", F.to_date("audited_at").alias("audit_date"))
-        .join(reported, "claim_id")
-        .withColumn("days_to_audit", F.datediff("audit_date", "report_date"))
-        .where(F.col("days_to_audit").between(0, within_days))
-        .select("audit_id", "claim_id", "provider_id", "claim_amount", "verdict", "days_to_audit")
-    )
-    return start_appending(matches, folder, "matches", every=every)
+    """Append a row for each audit that took place 0 to `within_days` after its claim's report."""
+    batches = CommitFolder(claims.sparkSession, f"{folder}/batches")
+    claims = claims.select("claim_id", "provider_id", "claim_amount", "report_date")
+    audits = audits.select("audit_id", "claim_id", "verdict", F.to_date("audited_at").alias("day"))
+    has_claim = F.isnotnull("report_date")
+
+    def match(arrived: DataFrame, batch_id: int) -> None:
+        earlier = batches.commits(before=batch_id)
+        new_claims = arrived.where(has_claim).select(*claims.columns)
+        new_audits = arrived.where(F.isnotnull("audit_id")).select(*audits.columns)
+        open_audits = new_audits.union(batches.read_all("waiting", audits.schema, earlier[-1:]))
+
+        # Waiting audits have been through the stored claims, and new ones reach back only so far.
+        # Claims arrive roughly by report date, so this skips most of the stored files.
+        first_day, last_day = value_range(new_audits, "day")
+        in_reach = F.col("report_date").between(F.date_sub(first_day, within_days), last_day)
+        known = new_claims.union(batches.read_all("claims", claims.schema, earlier).where(in_reach))
+        audited = known.join(distinct_keys(open_audits, "claim_id"), "claim_id", "left_semi")
+
+        paired = attach(open_audits, materialize(audited.distinct()), "claim_id")
+        delay = F.datediff("day", "report_date").alias("days_to_audit")
+        matches = paired.where(delay.between(0, within_days)).select(
+            "audit_id", "claim_id", "provider_id", "claim_amount", "verdict", delay
+        )
+        waiting = paired.where(~has_claim).select(*audits.columns)
+        batches.commit({"claims": new_claims, "matches": matches, "waiting": waiting}, batch_id)
+
+    both = claims.unionByName(audits, allowMissingColumns=True)
+    return start_batches(both, folder, match, every=every)
 
 
 def read_audit_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Every match so far, one per audit."""
-    return spark.read.schema(_MATCH_SCHEMA).parquet(f"{folder}/matches")
+    return CommitFolder(spark, f"{folder}/batches").read_all("matches", _MATCH_SCHEMA)

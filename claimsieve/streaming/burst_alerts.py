@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from claimsieve.operators.batches import value_range
+from claimsieve.operators.lookup import distinct_keys
 from claimsieve.rules.frequency import daily_claims, day_range
 from claimsieve.rules.settings import THRESHOLDS, Thresholds
+from claimsieve.sources.commits import CommitFolder
 from claimsieve.sources.upserts import UpsertTable
 from claimsieve.sources.workspace import concurrently, materialize
 from claimsieve.streaming.runner import start_batches
 
-_PATIENT_DAY = ("patient_id", "visit_date")
-_HISTORY_SCHEMA = "patient_id string, visit_date date, claims bigint"
 _ALERT_SCHEMA = "patient_id string, first_burst_end date, peak_claims bigint"
 
 
@@ -20,29 +21,35 @@ def start_burst_alerts(
 ) -> StreamingQuery:
     """Keep one alert per patient with a burst of distinct claims.
 
-    A patient's history is a stored count per visit day. Each batch re-examines the histories of
-    the patients in it, so a claim that comes months late can still raise or revise an alert.
+    Histories are a narrow, append-only table of visits. Each batch recounts its own patients'
+    windows around its own dates, so a claim that comes months late can still raise or revise an
+    alert. Claims are never withdrawn here, so an alert can only move earlier or grow.
     """
     spark = claims.sparkSession
-    histories = UpsertTable(spark, f"{folder}/histories", _HISTORY_SCHEMA, _PATIENT_DAY)
+    visits = claims.select("claim_id", "patient_id", "visit_date").dropna()
+    histories = CommitFolder(spark, f"{folder}/histories")
     alerts = _alert_table(spark, folder)
+    reach = thresholds.window_days
 
-    def update(new_days: DataFrame, batch_id: int) -> None:
-        earlier_days = histories.read(before=batch_id).join(new_days, "patient_id", "left_semi")
-        days = materialize(
-            new_days.withColumn("is_changed", F.lit(True))
-            .unionByName(earlier_days, allowMissingColumns=True)
-            .groupBy(*_PATIENT_DAY)
-            .agg(F.sum("claims").alias("claims"), F.bool_or("is_changed").alias("is_changed"))
+    def revise_alerts(new_visits: DataFrame, batch_id: int) -> None:
+        first, last = value_range(new_visits, "visit_date")
+        nearby = (
+            histories.read_all("visits", visits.schema, histories.commits(before=batch_id))
+            .where(F.col("visit_date").between(F.date_sub(first, reach), F.date_add(last, reach)))
+            .join(distinct_keys(new_visits, "patient_id"), "patient_id", "left_semi")
         )
+        found = materialize(_bursts(nearby.unionByName(new_visits).distinct(), thresholds))
+        standing = alerts.read(before=batch_id).join(found, "patient_id", "left_semi")
+        alerts.upsert(_strongest(found.unionByName(standing)), batch_id)
+
+    def update(new_visits: DataFrame, batch_id: int) -> None:
         concurrently(
             spark,
-            lambda: histories.upsert(days.where("is_changed").drop("is_changed"), batch_id),
-            lambda: alerts.upsert(_alerts(days, thresholds), batch_id),
+            lambda: histories.commit({"visits": new_visits}, batch_id),
+            lambda: revise_alerts(new_visits, batch_id),
         )
 
-    visits = claims.select("claim_id", *_PATIENT_DAY).dropna().dropDuplicates(["claim_id"])
-    return start_batches(visits, folder, update, every=every, prepare=daily_claims)
+    return start_batches(visits, folder, update, every=every)
 
 
 def read_burst_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,14 +61,17 @@ def _alert_table(spark: SparkSession, folder: str) -> UpsertTable:
     return UpsertTable(spark, f"{folder}/alerts", _ALERT_SCHEMA, ["patient_id"])
 
 
-def _alerts(days: DataFrame, thresholds: Thresholds) -> DataFrame:
+def _bursts(visits: DataFrame, thresholds: Thresholds) -> DataFrame:
     behind = day_range("patient_id", -thresholds.window_days, 0)
-    return (
-        days.withColumn("window_claims", F.sum("claims").over(behind))
-        .where(F.col("window_claims") >= thresholds.min_claims)
-        .groupBy("patient_id")
-        .agg(
-            F.min("visit_date").alias("first_burst_end"),
-            F.max("window_claims").alias("peak_claims"),
-        )
+    windows = daily_claims(visits).select(
+        "patient_id",
+        F.col("visit_date").alias("first_burst_end"),
+        F.sum("claims").over(behind).alias("peak_claims"),
+    )
+    return _strongest(windows.where(F.col("peak_claims") >= thresholds.min_claims))
+
+
+def _strongest(alerts: DataFrame) -> DataFrame:
+    return alerts.groupBy("patient_id").agg(
+        F.min("first_burst_end").alias("first_burst_end"), F.max("peak_claims").alias("peak_claims")
     )

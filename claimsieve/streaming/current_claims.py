@@ -7,13 +7,14 @@ the feed makes version `n + 1`.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from claimsieve.reports.worklist import flagged_claims
+from claimsieve.operators.lookup import distinct_keys
+from claimsieve.reports.worklist import LISTED_COLUMNS, flagged_claims
 from claimsieve.rules.provider import provider_stats, score_providers
 from claimsieve.rules.scoring import score_claims
 from claimsieve.rules.settings import THRESHOLDS, Thresholds
 from claimsieve.sources.claim_store import ClaimStore
 from claimsieve.sources.commits import CommitFolder
-from claimsieve.sources.workspace import materialize
+from claimsieve.sources.workspace import materialize, scratch_scope
 from claimsieve.streaming.runner import start_batches
 
 
@@ -38,12 +39,12 @@ def start_provider_scores(
     def update(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         replaced = store.merge(batch, version)
-        touched = batch.select("provider_id").union(replaced.select("provider_id"))
-        touched = materialize(touched.distinct())
+        billers = batch.select("provider_id").union(replaced.select("provider_id"))
+        touched = distinct_keys(billers, "provider_id")
         recounted = provider_stats(store.claims().join(touched, "provider_id", "left_semi"))
         earlier = published.latest(before=version).read("scores").select(*recounted.columns)
         stats = earlier.join(touched, "provider_id", "left_anti").unionByName(recounted)
-        published.commit({"scores": score_providers(stats, z_threshold)}, version)
+        published.replace({"scores": score_providers(stats, z_threshold)}, version)
 
     return start_batches(changes, folder, update, every=every)
 
@@ -71,15 +72,16 @@ def start_worklist(
     published = CommitFolder(changes.sparkSession, f"{folder}/worklist")
 
     def publish(version: int) -> None:
-        scored = score_claims(store.claims(), thresholds)
-        published.commit({"flagged": flagged_claims(scored)}, version)
+        scored = score_claims(materialize(store.claims().select(*LISTED_COLUMNS)), thresholds)
+        published.replace({"flagged": flagged_claims(scored)}, version)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         store.merge(batch, batch_id + 1)
         publish(batch_id + 1)
 
     if not published.commits():
-        publish(0)
+        with scratch_scope(changes.sparkSession):
+            publish(0)
     return start_batches(changes, folder, update, every=every)
 
 

@@ -15,6 +15,7 @@ from claimsieve.sources.deliveries import accepted, is_accepted, parse_lines, re
 from claimsieve.sources.workspace import materialize
 from claimsieve.streaming.runner import start_batches
 
+_LINE_ORDER = ("file_name", "split_start", "line_order")
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LOADED_SCHEMA = StructType(list(CLAIM_SCHEMA)).add("file_name", "string")
 _LEDGER_SCHEMA = (
@@ -35,13 +36,12 @@ def start_file_load(
     loads = CommitFolder(spark, f"{folder}/loads")
 
     def load(parsed: DataFrame, batch_id: int) -> None:
-        offered = accepted(parsed)
+        first_lines = top_rows(accepted(parsed), 1, "claim_id", *_LINE_ORDER)
+        offered = materialize(first_lines.select(*_LOADED_SCHEMA.names))
         stored = loads.read_all("claims", _LOADED_SCHEMA).select("claim_id")
         # Asked this way round, the stored ids are only scanned while the delivery is small.
         known = stored.join(offered, "claim_id", "left_semi")
-        unseen = offered.join(known, "claim_id", "left_anti")
-        first_lines = top_rows(unseen, 1, "claim_id", "file_name", "split_start", "line_order")
-        claims = materialize(first_lines.select(*_LOADED_SCHEMA.names))
+        claims = offered.join(materialize(known), "claim_id", "left_anti")
         tables = {
             "claims": claims,
             "rejects": rejected(parsed).drop("line_order"),

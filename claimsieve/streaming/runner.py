@@ -3,14 +3,14 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from claimsieve.schema import TABLE_SCHEMAS
 from claimsieve.sources.workspace import materialize, scratch_scope
 
 
 def read_feed(
-    spark: SparkSession, folder: str, table: str, batch_bytes: int = 64 * 2**30
+    spark: SparkSession, folder: str, table: str, batch_bytes: int = 16 * 2**30
 ) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the schema of the named table.
 
@@ -35,22 +35,12 @@ def start_batches(
     Spark knows their size. They come back in the caller's session, because a stateful stream's
     own session has no adaptive execution.
     """
+    spark = stream.sparkSession
 
     def run_batch(rows: DataFrame, batch_id: int) -> None:
-        with scratch_scope(stream.sparkSession):
-            handle(materialize(prepare(rows), reader=stream.sparkSession), batch_id)
+        with scratch_scope(spark):
+            handle(materialize(prepare(rows), reader=spark), batch_id)
 
-    return _start(stream.writeStream.outputMode(output_mode).foreachBatch(run_batch), folder, every)
-
-
-def start_appending(
-    stream: DataFrame, folder: str, table: str, *, every: str | None
-) -> StreamingQuery:
-    """Append the stream's rows, each exactly once, to a Parquet table in the folder."""
-    writer = stream.writeStream.format("parquet").option("path", f"{folder}/{table}")
-    return _start(writer, folder, every)
-
-
-def _start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(run_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{folder}/checkpoint").start()

@@ -13,7 +13,7 @@ from typing import Any
 from claimsieve.schema import CLAIM_COLUMNS, LABEL
 from tests.support.books import Record, change, claim, day
 
-TARIFF = {"Dental": (900_000.0, 200_000.0), "Ear, Nose": (600_000.0, 150_000.0), "Flat": (275e3, 0.0)}
+TARIFF = {"Dental": (900e3, 200e3), "Ear, Nose": (600e3, 150e3), "Flat": (275e3, 0.0)}
 EMPLOYERS = ["EMP001", "EMP002", "EMP003", "007", "a/b=c%20 d", "*"]
 PROVIDERS = [f"PROV{number:03d}" for number in range(1, 25)]
 PATIENTS = [f"PAT{number:05d}" for number in range(1, 251)]
@@ -60,7 +60,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[Record]]:
             {
                 "provider_id": provider,
                 "provider_name": f"Practice {number}",
-                "provider_kind": [None, "clinic", "hospital", "clinic"][number % 4] if number else "x",
+                "provider_kind": [None, "clinic", "ward", "clinic"][number % 4] if number else "x",
                 "test_pool": number % 8 == 3,
             }
             for number, provider in enumerate([*PROVIDERS[:-2], "PROV900"])
@@ -119,7 +119,8 @@ def _rings(rng: random.Random) -> list[Record]:
         )
         for number, (patient, stop) in enumerate(visits)
     ]
-    return [*tours, claim(1, provider_id="PROV777", diagnosis_category="Unpriced", claim_amount=None)]
+    unpriced = claim(1, provider_id="PROV777", diagnosis_category="Unpriced", claim_amount=None)
+    return [*tours, unpriced]
 
 
 def _second_bills(rng: random.Random, claims: list[Record]) -> list[Record]:
@@ -137,20 +138,24 @@ def _changes(rng: random.Random) -> list[Record]:
     for change_id in range(240):
         number = 1_000_300 if rng.random() < 0.3 else rng.randrange(1_000_300, 1_000_450)
         kind = rng.choice(["new", "new", "amend", "void", "VOID"])
-        changes.append(change(change_id, rng.randrange(40) * 720, kind, number, **_claim(rng, number)))
+        minute = rng.randrange(40) * 720
+        changes.append(change(change_id, minute, kind, number, **_claim(rng, number)))
     return changes + rng.sample(changes, 25)
 
 
 def _audits(rng: random.Random, claims: list[Record]) -> list[Record]:
     suspects = [record for record in claims if record[LABEL]]
-    audited = [*rng.choices(claims, k=150), *rng.choices(suspects, k=60), *[claims[5]] * 60, claim(7)]
+    audited = rng.choices(claims, k=150) + rng.choices(suspects, k=60)
+    audited += [claims[5]] * 60 + [claim(7)]
     return [
         {
             "audit_id": number,
             "claim_id": record["claim_id"],
             "audited_at": datetime.combine(record["report_date"] or day(0), datetime.min.time())
             + timedelta(days=rng.choice([0, 0, 30, 90, 91]), seconds=rng.choice([-1, 0, 86_399])),
-            "verdict": _mostly(rng, "fraud" if record[LABEL] else "clean", "unclear", "Fraud", "fraud"),
+            "verdict": _mostly(
+                rng, "fraud" if record[LABEL] else "clean", "unclear", "Fraud", "fraud"
+            ),
         }
         for number, record in enumerate(audited)
     ]

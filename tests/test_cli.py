@@ -17,15 +17,16 @@ def run(*words):
 
 
 def test_generate_then_screen_load_and_report(spark, tmp_path, capsys):
-    files = tmp_path / "set" / "claims"
     run("generate", tmp_path / "set")
+    [files] = tmp_path.glob("set/*/claims")
     claims = pd.concat(map(pd.read_csv, files.glob("*.csv")))
     assert 12_090 <= len(claims) <= 12_150
     assert claims.is_injected_fraud.mean() == pytest.approx(0.103, abs=0.01)
-    assert claims.nunique()[["employer_id", "provider_id", "diagnosis_category"]].tolist() == [15, 40, 10]
+    dimensions = claims[["employer_id", "provider_id", "diagnosis_category"]]
+    assert dimensions.nunique().tolist() == [15, 40, 10]
     assert str(len(claims)) in capsys.readouterr().out
 
-    run("screen", files, tmp_path / "screened", "--min-claims", 1)
+    run("screen", tmp_path / "set", tmp_path / "screened", "--min-claims", 1)
     assert read_snapshot(spark, tmp_path / "screened").where("is_flagged").count() == len(claims)
     run("stream-files", files, tmp_path / "loaded")
     assert read_loaded_claims(spark, tmp_path / "loaded").count() == len(claims)
@@ -42,14 +43,15 @@ def test_generate_then_screen_load_and_report(spark, tmp_path, capsys):
 def test_a_query_stores_its_result(spark, sample_dir, tmp_path):
     run("query", "csv_rejects", sample_dir, "--output", tmp_path)
     result = CommitFolder(spark, tmp_path).latest().read("result")
-    assert result.count() == CommitFolder(spark, tmp_path / "stored").latest().read("rejects").count() > 0
+    quarantine = CommitFolder(spark, tmp_path / "stored").latest().read("rejects")
+    assert result.count() == quarantine.count() > 0
 
 
 @pytest.mark.parametrize(
     ("commands", "read", "rows"),
     [
         (["snapshot claims out"], read_snapshot, 4),
-        (["baseline claims fitted", "stream-verdicts changes fitted out"], scoring.read_verdicts, 1),
+        (["baseline claims fit", "stream-verdicts changes fit out"], scoring.read_verdicts, 1),
         (["stream-adaptive changes claims out"], scoring.read_verdicts, 1),
         (["stream-providers changes claims out"], current_claims.read_provider_scores, 1),
         (["stream-worklist changes claims out"], current_claims.read_worklist, 4),

@@ -27,5 +27,9 @@ def test_query_matches_its_definition(spark, sample_dir, awkward_dir, empty_dir,
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - DEFINED))
 def test_query_without_definition_copes_with_empty_tables(spark, empty_dir, name):
-    always_listed = {"bootstrap_precision_recall": 2, "planted_fraud_backtest": 4, "rule_weight_model": 8}
+    always_listed = {
+        "bootstrap_precision_recall": 2,
+        "planted_fraud_backtest": 4,
+        "rule_weight_model": 8,
+    }
     assert len(QUERIES[name](spark, empty_dir).collect()) == always_listed.get(name, 0)

@@ -66,7 +66,8 @@ def test_approximate_patients_by_filter(spark, data_dir):
     expected = {}
     for saved in read_records(data_dir, "saved_filters"):
         listed = claims.employer_id.notna() & claims.employer_id.isin(saved["employer_ids"] or [])
-        for quarter, rows in (claims[listed] if saved["employer_ids"] else claims).groupby("quarter"):
+        selected = claims[listed] if saved["employer_ids"] else claims
+        for quarter, rows in selected.groupby("quarter"):
             patients = pytest.approx(rows.patient_id.nunique(), rel=0.05, abs=3)
             expected[saved["filter_id"], quarter] = (len(rows), patients)
     found = reporting.approx_patients_by_filter(spark, data_dir).collect()
@@ -94,7 +95,8 @@ def test_bootstrap_agrees_with_resampling_providers_directly(spark, data_dir):
     scored = run_sql(definition("scored_claims"), data_dir).to_pandas()
     fraud, honest = scored[LABEL].eq(True), scored[LABEL].eq(False)
     outcomes = {"tp": scored.is_flagged & fraud, "precision": scored.is_flagged & (fraud | honest)}
-    counts = pd.DataFrame(outcomes | {"recall": fraud}).groupby(scored.provider_id, dropna=False).sum()
+    outcomes["recall"] = fraud
+    counts = pd.DataFrame(outcomes).groupby(scored.provider_id, dropna=False).sum()
     weights = np.random.default_rng(0).poisson(1, (20_000, len(counts)))
 
     intervals = validation.bootstrap_precision_recall(spark, data_dir).collect()

@@ -107,7 +107,8 @@ def test_communities_recover_towns_that_share_a_hospital(spark):
     towns = clinics.groupby(clinics.provider_id.str[0]).community_id
     assert towns.nunique().eq(1).all() and clinics.community_id.nunique() == 6
     assert sorted(of_patients.patient_id) == sorted({patient for patient, _ in visits})
-    assert of_patients.patient_id.str[0].map(towns.first()).eq(of_patients.community_id).mean() > 0.8
+    home_towns = of_patients.patient_id.str[0].map(towns.first())
+    assert home_towns.eq(of_patients.community_id).mean() > 0.8
 
 
 def test_communities_are_ranked_by_their_flagged_money(spark, awkward_dir, tmp_path):
@@ -124,4 +125,5 @@ def test_communities_are_ranked_by_their_flagged_money(spark, awkward_dir, tmp_p
     ranked = ranked.sort_values("position")
     assert list(ranked.position) == list(range(1, members.community_id.nunique() + 1))
     assert ranked.flagged_share.is_monotonic_decreasing
-    assert list(ranked.flagged_share) == pytest.approx(list(ranked.community_id.map(shares).fillna(0)))
+    expected = ranked.community_id.map(shares).fillna(0)
+    assert list(ranked.flagged_share) == pytest.approx(list(expected))

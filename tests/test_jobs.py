@@ -74,18 +74,17 @@ def test_worklist_files_are_sorted_and_a_rerun_leaves_no_stale_folder(spark, sam
     claims, employers = read_tables(spark, sample_dir, "claims", "employers")
     scored = score_claims(claims)
     with settings(spark, AS_IF_LARGE):
-        manifest = to_frame(export_worklists(scored, employers, str(tmp_path)))
-    files = {path: pd.read_csv(path) for path in tmp_path.glob("worklists/*/*.csv")}
+        manifest = to_frame(export_worklists(scored, employers, str(tmp_path)).read("manifest"))
+    files = {path: pd.read_csv(path) for path in tmp_path.glob("*/worklists/*/*.csv")}
     assert sum(map(len, files.values())) == manifest.claim_count.sum()
     for path, rows in files.items():
         assert tuple(rows.columns) == WORKLIST_COLUMNS
         assert rows.claim_amount.fillna(-math.inf).is_monotonic_decreasing
         assert path.parent.name in ("folder=unassigned", *("folder=" + rows.employer_id.dropna()))
 
-    export_worklists(scored.where(F.col("employer_id") == "EMP001"), employers, str(tmp_path))
-    assert [path.name for path in tmp_path.glob("worklists/folder=*")] == ["folder=EMP001"]
-    stored_manifest = pd.concat(map(pd.read_csv, tmp_path.glob("manifest/*.csv")))
-    assert list(stored_manifest.folder) == ["EMP001"]
+    again = export_worklists(select_claims(scored, ["EMP001"]), employers, str(tmp_path))
+    assert [path.name for path in tmp_path.rglob("folder=*")] == ["folder=EMP001"]
+    assert values(again.read("manifest"), "folder", by="folder") == ["EMP001"]
 
 
 @pytest.mark.parametrize("job", [upkeep.claims_upsert, upkeep.rescore_after_changes])

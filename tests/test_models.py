@@ -17,7 +17,7 @@ from claimsieve.plans import learning
 from claimsieve.plans.dates import HOLDOUT_START
 from claimsieve.plans.definitions import definition
 from claimsieve.rules.settings import RULE_FLAGS
-from claimsieve.schema import LABEL, VALUE_COLUMNS
+from claimsieve.schema import CLAIM_COLUMNS, LABEL
 from claimsieve.sources.commits import CommitFolder
 from claimsieve.sources.tables import literal_table, read_claims, read_table
 from tests.support.books import claims_with, day, read_frame, to_frame
@@ -39,7 +39,8 @@ def distinct_claims(data_dir):
 
 
 def with_claims(result, data_dir):
-    return to_frame(result).set_index("claim_id", verify_integrity=True).join(distinct_claims(data_dir))
+    rows = to_frame(result).set_index("claim_id", verify_integrity=True)
+    return rows.join(distinct_claims(data_dir))
 
 
 def is_later():
@@ -66,7 +67,8 @@ def test_classifier_beats_the_rules_without_seeing_later_labels(spark, data_dir,
 
 def test_audit_priorities_find_fraud_without_the_label(spark, data_dir, tmp_path):
     claims = read_claims(spark, data_dir).drop(LABEL)
-    result = fraud.audit_priorities(claims, read_table(spark, data_dir, "claim_audits"), str(tmp_path))
+    audits = read_table(spark, data_dir, "claim_audits")
+    result = fraud.audit_priorities(claims, audits, str(tmp_path))
     ranked = with_claims(result, data_dir)
     decided = read_frame(data_dir, "claim_audits").query("verdict in ('fraud', 'clean')").claim_id
     assert set(ranked.index) == set(distinct_claims(data_dir).index) - set(decided)
@@ -78,7 +80,8 @@ def test_anomaly_scores_find_fraud_without_the_label(spark, data_dir):
     ranked = with_claims(fraud.anomaly_scores(read_claims(spark, data_dir).drop(LABEL)), data_dir)
     assert len(ranked) == len(distinct_claims(data_dir)) and np.isfinite(ranked.anomaly_score).all()
     assert auc(ranked.anomaly_score, ranked[LABEL]) > 0.85
-    assert ranked.groupby(list(VALUE_COLUMNS), dropna=False).anomaly_score.nunique().max() == 1
+    alike = [name for name in CLAIM_COLUMNS if name not in ("claim_id", LABEL)]
+    assert ranked.groupby(alike, dropna=False).anomaly_score.nunique().max() == 1
 
 
 @pytest.mark.parametrize(("labels", "share"), [([], 0.0), ([False] * 3, 0.0), ([True] * 3, 1.0)])
@@ -133,9 +136,9 @@ def test_expected_costs_beat_category_means_without_seeing_later_bills(spark, da
 
 
 @pytest.mark.parametrize(("first_visit", "expected"), [(0, 100_000), (400, None)])
-def test_expected_cost_from_one_earlier_bill_or_none(spark, awkward_dir, tmp_path, first_visit, expected):
+def test_expected_cost_from_one_bill_or_none(spark, awkward_dir, tmp_path, first_visit, expected):
     claims = claims_with(
-        spark, visit_date=[day(first_visit), day(400), day(400)], diagnosis_category=["a", "a", None]
+        spark, visit_date=map(day, [first_visit, 400, 400]), diagnosis_category=["a", "a", None]
     )
     providers = read_table(spark, awkward_dir, "providers")
     result = compare_with_expected_cost(claims, providers, HOLDOUT_START, str(tmp_path)).collect()
@@ -167,7 +170,8 @@ def test_peer_clusters_are_tight_and_scored_within_themselves(spark, data_dir, t
     assert spread <= 1.2 * tightest_clustering(profiles.to_numpy())
 
     stored = CommitFolder(spark, str(tmp_path)).latest().read("profiles").collect()
-    assert {row[:2]: row.mean_share for row in stored} == pytest.approx(dict(centres.mean().stack()))
+    mean_profiles = dict(centres.mean().stack())
+    assert {row[:2]: row.mean_share for row in stored} == pytest.approx(mean_profiles)
     means = claims.groupby("provider_id").claim_amount.mean()
     peers = means.groupby(found.cluster)
     scores = (means - peers.transform("mean")) / peers.transform("std")

@@ -39,7 +39,8 @@ def test_quantiles_are_exact_however_often_the_grid_is_refined(spark, cell_limit
     }
     rows = [(name, value) for name, group in groups.items() for value in group]
     rows += [("spread", math.nan), ("spread", None), ("spread", math.inf), (None, 1.0), ("", None)]
-    found = exact_quantiles(frame(spark, rows, "g", "v"), ["g"], "v", PROBABILITIES, cell_limit=cell_limit)
+    table = frame(spark, rows, "g", "v")
+    found = exact_quantiles(table, ["g"], "v", PROBABILITIES, cell_limit=cell_limit)
     assert {name: (count, quantiles) for name, count, *quantiles in found.collect()} == {
         name: (len(group), pytest.approx(np.quantile(group, [*PROBABILITIES.values()]), 1e-15, 0))
         for name, group in groups.items()
@@ -47,7 +48,8 @@ def test_quantiles_are_exact_however_often_the_grid_is_refined(spark, cell_limit
 
 
 def test_a_weight_stands_for_repeated_values(spark):
-    rows = frame(spark, [("a", 1.0, 3_000_000_000), ("a", 2.0, 1), ("a", 4.0, 3_000_000_001)], *"gvw")
+    weighted = [("a", 1.0, 3_000_000_000), ("a", 2.0, 1), ("a", 4.0, 3_000_000_001)]
+    rows = frame(spark, weighted, "g", "v", "w")
     found = exact_quantiles(rows, ["g"], "v", {"median": 0.5}, weight="w")
     assert found.collect() == [("a", 6_000_000_002, 3.0)]
 
@@ -69,7 +71,8 @@ def test_row_numbers_follow_the_order_across_partitions_and_copies(spark):
 
 def test_top_rows_keeps_k_per_group(spark):
     rows = frame(spark, [("a", 1), ("a", 3), ("a", 2), ("b", 9)], "g", "v")
-    assert sorted(top_rows(rows, 2, "g", F.desc("v")).collect()) == [("a", 2, 2), ("a", 3, 1), ("b", 9, 1)]
+    best = top_rows(rows, 2, "g", F.desc("v"))
+    assert sorted(best.collect()) == [("a", 2, 2), ("a", 3, 1), ("b", 9, 1)]
 
 
 def test_samples_have_their_exact_size_and_ignore_partitioning(spark):

@@ -188,6 +188,7 @@ def test_other_column_names_types_and_labels(spark):
 
 def test_a_saved_baseline_judges_claims_that_it_has_not_seen(spark, tmp_path):
     Baseline.fit(claims_with(spark, claim_amount=[10, 20, 30, 40, 50])).save(str(tmp_path))
-    later = claims_with(spark, claim_amount=[70, 71, 71], diagnosis_category=["Dental"] * 2 + ["New"])
+    categories = ["Dental", "Dental", "Unseen"]
+    later = claims_with(spark, claim_amount=[70, 71, 71], diagnosis_category=categories)
     judged = Baseline.load(spark, str(tmp_path)).apply(later)
     assert values(judged, "flagged_amount") == [False, True, False]

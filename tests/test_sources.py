@@ -12,8 +12,7 @@ from claimsieve.schema import CLAIM_COLUMNS, LABEL
 from claimsieve.sources import deliveries, workspace
 from claimsieve.sources.claim_store import ClaimStore
 from claimsieve.sources.commits import CommitFolder
-from claimsieve.sources.exports import read_csv, write_csv
-from claimsieve.sources.folders import ScratchFolder
+from claimsieve.sources.exports import export_claims, read_claims_csv
 from claimsieve.sources.tables import literal_table
 from claimsieve.sources.upserts import UpsertTable
 from tests.support.books import change, claims_with, day, table, values
@@ -57,42 +56,40 @@ def test_text_survives_an_export(spark, tmp_path):
     texts = [" padded ", "a,b", '"', '""', 'say "ah"', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n"]
     texts += ["\r", "\t", " ", "#note", "null", "運動 😀", "\ufeffx", "\x00x", "x" * 50_000, HEADER]
     claims = claims_with(spark, claim_id=texts, diagnosis_category=texts)
-    write_csv(claims, str(tmp_path))
-    assert_same_table(read_csv(spark, str(tmp_path)), claims)
+    export_claims(claims, str(tmp_path))
+    assert_same_table(read_claims_csv(spark, str(tmp_path)), claims)
 
 
 def test_amounts_lose_no_digit_in_an_export(spark, tmp_path):
     amounts = [0.1 + 0.2, 1e-9, 5e-324, 9_999_999.999999998, 1e7, -12_345_678.123456789, 2.0**80]
     amounts += [1e22, 1e27, 1.7e308]
-    write_csv(claims_with(spark, claim_amount=amounts), str(tmp_path))
-    assert values(read_csv(spark, str(tmp_path)), "claim_amount") == amounts
+    export_claims(claims_with(spark, claim_amount=amounts), str(tmp_path))
+    assert values(read_claims_csv(spark, str(tmp_path)), "claim_amount") == amounts
 
 
 def test_an_export_has_plain_numbers_and_empty_fields(spark, tmp_path):
     claims = claims_with(spark, claim_amount=[12e6, math.nan], gender=["", None])
-    write_csv(claims.coalesce(1), str(tmp_path))
-    assert next(tmp_path.glob("*.csv")).read_text().splitlines() == [
+    export_claims(claims.coalesce(1), str(tmp_path))
+    assert next(tmp_path.rglob("*.csv")).read_text().splitlines() == [
         HEADER,
         "CLM000001,PAT00001,EMP001,PROV001,40,,Dental,12000000.0,2025-01-01,2025-01-04,false",
         "CLM000002,PAT00002,EMP001,PROV001,40,,Dental,,2025-01-01,2025-01-04,false",
     ]
 
 
-def test_an_export_replaces_an_earlier_export_and_nothing_else(spark, tmp_path):
-    write_csv(claims_with(spark, age=[1, 2, 3]), str(tmp_path))
-    write_csv(claims_with(spark, age=[4]), str(tmp_path))
-    assert values(read_csv(spark, str(tmp_path)), "age") == [4]
-
+def test_exporting_twice_leaves_one_copy_and_touches_nothing_else(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
-    with pytest.raises(FileExistsError, match="notes.txt"):
-        write_csv(claims_with(spark, age=[5]), str(tmp_path))
+    export_claims(claims_with(spark, age=[1, 2, 3]), str(tmp_path))
+    export_claims(claims_with(spark, age=[4]), str(tmp_path))
+    assert values(read_claims_csv(spark, str(tmp_path)), "age") == [4]
+    assert len(list(tmp_path.rglob("*.csv"))) == 1
     assert (tmp_path / "notes.txt").exists()
 
 
 def test_a_trusted_file_with_other_columns_is_an_error(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"{HEADER.replace('patient_id', 'member')}\n{RECORD}\n")
     with pytest.raises(Exception, match="a.csv"):
-        read_csv(spark, str(tmp_path)).collect()
+        read_claims_csv(spark, str(tmp_path)).collect()
 
 
 def test_a_commit_that_fails_midway_stays_invisible(spark, tmp_path):
@@ -110,6 +107,16 @@ def test_a_commit_that_fails_midway_stays_invisible(spark, tmp_path):
     assert folder.read_all("rows", "id long").count() == 5
 
 
+def test_replacing_keeps_the_previous_snapshot_and_those_of_earlier_runs(spark, tmp_path):
+    earlier_run = tmp_path / f"{0:010d}-{'a' * 32}"
+    earlier_run.mkdir()
+    (earlier_run / "_COMMITTED").touch()
+    folder = CommitFolder(spark, str(tmp_path))
+    for _ in range(4):
+        folder.replace({"rows": spark.range(1)})
+    assert [commit.number for commit in folder.commits()] == [0, 3, 4]
+
+
 def test_a_replayed_commit_is_stored_once(spark, tmp_path):
     for _ in range(2):
         CommitFolder(spark, str(tmp_path)).commit({"rows": spark.range(2)}, number=7)
@@ -126,6 +133,12 @@ def test_upserts_match_a_dictionary_across_rewrites(spark, tmp_path):
         rows = stored.read(before).collect()
         assert (dict(rows), len(rows)) == (expected, len(expected))
 
+    for _ in range(2):
+        stored.upsert(literal_table(spark, [("a", 9)], "key", "value"))
+    assert dict(stored.read().collect()) == versions[-1] | {"a": 9}
+    with pytest.raises(FileNotFoundError, match="no longer stored"):
+        stored.read(before=2)
+
 
 def test_the_latest_change_decides_in_whatever_order_batches_arrive(spark, tmp_path):
     batches = [
@@ -143,7 +156,11 @@ def test_the_latest_change_decides_in_whatever_order_batches_arrive(spark, tmp_p
 
     orders = [*itertools.permutations(range(3)), (0, 1, 2, 0)]
     results = workspace.concurrently(spark, *[lambda o=order: merged(o) for order in orders])
-    expected = [("CLM000001", None, True, 4), ("CLM000003", 33, True, 8), ("CLM000004", 40, None, 3)]
+    expected = [
+        ("CLM000001", None, True, 4),
+        ("CLM000003", 33, True, 8),
+        ("CLM000004", 40, None, 3),
+    ]
     assert results == [expected] * len(orders)
 
 
@@ -159,11 +176,6 @@ def test_a_scope_removes_its_own_scratch_tables_only(spark):
     assert outside.exists() and not inside.exists()
 
 
-def test_an_existing_folder_is_never_taken_as_scratch(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        ScratchFolder(spark, str(tmp_path))
-
-
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from claimsieve import Baseline
 from claimsieve.schema import CLAIM_COLUMNS
-from claimsieve.sources.folders import Folder
+from claimsieve.sources.folders import OwnFolder
 from claimsieve.streaming import adaptive, audit_matches, burst_alerts, current_claims, intake
 from claimsieve.streaming.file_load import read_ledger, read_loaded_claims, start_file_load
 from claimsieve.streaming.runner import read_feed
@@ -43,15 +43,16 @@ def folder(tmp_path):
 @contextmanager
 def stopping(after_commit):
     """Make a job fail just before, or just after, a commit becomes visible."""
-    touch = Folder.touch
+    touch = OwnFolder.touch
 
     def fail(self, name):
         if after_commit:
             touch(self, name)
         raise RuntimeError("stopped")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(Folder, "touch", fail)
+    stops = pytest.raises(StreamingQueryException, match="stopped")
+    with pytest.MonkeyPatch.context() as patch, stops:
+        patch.setattr(OwnFolder, "touch", fail)
         yield
 
 
@@ -135,9 +136,12 @@ def test_a_late_claim_raises_and_revises_burst_alerts(spark, tmp_path, folder):
         return burst_alerts.start_burst_alerts(claims.stream, folder)
 
     def visits(patient, *days):
-        return [claim(d, claim_id=f"{patient}{d}", patient_id=patient, visit_date=day(d)) for d in days]
+        return [
+            claim(d, claim_id=f"{patient}{d}", patient_id=patient, visit_date=day(d)) for d in days
+        ]
 
-    claims.deliver(*visits("a", 10, 10, 20, 40, 500), *visits("b", 1, 2, 3, 4), *visits(None, 1, 2, 3, 4))
+    claims.deliver(*visits("a", 10, 10, 20, 40, 500), *visits("b", 1, 2, 3, 4))
+    claims.deliver(*visits(None, 1, 2, 3, 4))
     start().awaitTermination()
     assert burst_alerts.read_burst_alerts(spark, folder).collect() == [("b", day(4), 4)]
     claims.deliver(*visits("a", 20, 30), *visits("b", 0))

@@ -93,7 +93,8 @@ def test_honest_claims(spark, data_dir):
 
 @pytest.mark.parametrize("side", ["test_pool", "not test_pool"])
 def test_an_empty_side_of_providers_yields_to_the_other(spark, awkward_dir, side):
-    members, providers, costs = read_tables(spark, awkward_dir, "members", "providers", "category_costs")
+    names = ("members", "providers", "category_costs")
+    members, providers, costs = read_tables(spark, awkward_dir, *names)
     claims = to_frame(make_claims(500, members, providers.where(side), costs))
     assert_uniform(claims.provider_id, to_frame(providers.where(side)).provider_id)
 
@@ -118,7 +119,8 @@ def test_inflated_claims(spark, data_dir, plant, marker, low, high):
     assert planted.claim_amount.isna().equals(original.claim_amount.isna())
     priced = planted[chosen & (planted.original_amount >= 50_000)]
     factors = priced.claim_amount / priced.original_amount
-    assert factors.between(low - 0.01, high + 0.01).all() and (priced.claim_amount % 1000 == 0).all()
+    assert factors.between(low - 0.01, high + 0.01).all()
+    assert (priced.claim_amount % 1_000 == 0).all()
     assert_mean(factors, (low + high) / 2)
 
 
@@ -163,9 +165,9 @@ def test_labelled_set(spark, data_dir, tmp_path):
     assert base[LABEL].equals(spiked | base.provider_id.isin(pool_of(data_dir)))
     assert bursts[LABEL].all() and bursts.groupby("patient_id").size().between(6, 10).all()
 
-    in_files = pd.concat(map(pd.read_csv, sorted(tmp_path.glob("claims/*.csv"))), ignore_index=True)
+    in_files = pd.concat(map(pd.read_csv, sorted(tmp_path.rglob("*.csv"))), ignore_index=True)
     assert abs(np.corrcoef(in_files.index, in_files.claim_id.rank())[0, 1]) < 0.15
-    summary = pd.read_csv(next(tmp_path.glob("summary/*.csv"))).iloc[0]
+    summary = CommitFolder(spark, str(tmp_path)).latest().read("summary").first()
     assert (summary.claim_count, summary.labelled_count) == (len(claims), claims[LABEL].sum())
 
 

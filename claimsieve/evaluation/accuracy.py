@@ -1,6 +1,6 @@
 """The rules' flags against the ground-truth label. A null label counts as neither class."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.draws import Draws
@@ -9,6 +9,7 @@ from claimsieve.operators.numbering import number_rows
 from claimsieve.reports.worklist import largest_first
 from claimsieve.rules.settings import RULE_FLAGS
 from claimsieve.schema import LABEL
+from claimsieve.sources.tables import literal_table
 
 AGE_BANDS = ((0, 17), (18, 39), (40, 59), (60, 70))
 
@@ -91,26 +92,25 @@ def review_budget_curve(scored: DataFrame) -> DataFrame:
     """For each share of the worklist from 1% to 100%: the fraud found by working down that far."""
     flagged = scored.where("is_flagged").select("claim_id", "claim_amount", LABEL)
     worklist = number_rows(flagged, *largest_first())
-    reached = (
+    steps = (
         worklist.withColumn("listed", worklist.agg(F.count("*")).scalar())
         # The smallest budget b for which ceil(listed * b / 100) reaches the row.
-        .groupBy(F.expr("100 * (position - 1) div listed + 1").alias("budget_pct"))
+        .groupBy(F.expr("100 * (position - 1) div listed + 1").cast("int").alias("from_pct"))
         .agg(
             F.count("*").alias("claims"),
             F.count_if(LABEL).alias("frauds"),
             total("claim_amount", where=LABEL).alias("amount"),
         )
     )
-    budgets = scored.sparkSession.range(1, 101, numPartitions=1).toDF("budget_pct")
-    so_far = Window.orderBy("budget_pct")
+    every_budget = literal_table(scored.sparkSession, [(1,)], "from_pct")
     curve = (
-        budgets.join(reached, "budget_pct", "left")
-        .fillna(0)
-        .select(
-            F.col("budget_pct").cast("int"),
-            F.sum("claims").over(so_far).alias("reviewed"),
-            F.sum("frauds").over(so_far).alias("fraud_found"),
-            F.sum("amount").over(so_far).alias("fraud_amount"),
+        steps.unionByName(every_budget, allowMissingColumns=True)
+        .withColumn("budget_pct", F.explode(F.sequence("from_pct", F.lit(100))))
+        .groupBy("budget_pct")
+        .agg(
+            tally("claims").alias("reviewed"),
+            tally("frauds").alias("fraud_found"),
+            total("amount").alias("fraud_amount"),
         )
     )
     all_frauds = scored.where(LABEL).agg(F.count("*")).scalar()
@@ -133,6 +133,7 @@ def bootstrap_precision_recall(
     per_resample = (
         scored.groupBy("provider_id")
         .agg(*confusion())
+        .where(F.greatest(*counts) > 0)
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
         .withColumn("weight", F.when(is_estimate, 1).otherwise(drawn))
         .groupBy("resample")

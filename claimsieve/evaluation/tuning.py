@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.evaluation.accuracy import confusion
@@ -21,6 +21,7 @@ from claimsieve.rules.frequency import daily_claims, day_range
 from claimsieve.rules.provider import exceeds, fit_provider_scores
 from claimsieve.rules.settings import Thresholds
 from claimsieve.schema import LABEL
+from claimsieve.sources.tables import literal_table
 from claimsieve.sources.workspace import concurrently, materialize
 
 
@@ -83,13 +84,13 @@ def grid_search(claims: DataFrame, holdout_from: date, grid: Grid = SEARCH_GRID)
         return ratio(2 * hits, 2 * hits + errors)
 
     thresholds = ("z_threshold", "iqr_multiplier", "min_claims", "window_days")
-    best_first = Window.orderBy(F.desc("tune_f1"), *thresholds)
-    return (
+    results = materialize(
         counts.select("*", F.inline(F.array(*map(outcome, grid.combinations()))))
         .groupBy(*thresholds)
         .agg(f1(~F.col("held_out")).alias("tune_f1"), f1(F.col("held_out")).alias("holdout_f1"))
-        .withColumn("chosen", F.row_number().over(best_first) == 1)
     )
+    standing = F.struct(-F.col("tune_f1"), *thresholds)
+    return results.withColumn("chosen", standing == results.agg(F.min(standing)).scalar())
 
 
 def _count_by_flags(
@@ -117,8 +118,7 @@ def _count_by_flags(
     flags = [test.alias(names[setting]) for setting, test in tests.items()]
     counts = measured.groupBy(LABEL, *by, *flags).agg(F.count("*").alias("claims"))
     # A count of zero keeps every setting in the result when there are no claims.
-    zero = spark.range(1, numPartitions=1).toDF("claims")
-    counts = counts.unionByName(zero, allowMissingColumns=True)
+    counts = counts.unionByName(literal_table(spark, [(0,)], "claims"), allowMissingColumns=True)
     return counts, {setting: F.col(name) for setting, name in names.items()}
 
 

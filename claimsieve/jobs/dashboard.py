@@ -1,5 +1,7 @@
 """The whole dashboard as one job: score once, then store every panel for every saved filter."""
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from claimsieve.rules.scoring import score_claims
 from claimsieve.rules.settings import THRESHOLDS, Thresholds
 from claimsieve.schema import LABEL
 from claimsieve.sources.commits import Commit, CommitFolder
-from claimsieve.sources.workspace import concurrently, materialize, scratch_scope
+from claimsieve.sources.workspace import concurrently, materialize, scratch_scope, store
 
 # Each ranked panel, the column that names its entries, and what the overview calls the first one.
 _LEADERS = (
@@ -33,26 +35,8 @@ def refresh_dashboard(
     spark = claims.sparkSession
     with scratch_scope(spark):
         scored = materialize(score_claims(claims.drop("age", "gender", "report_date"), thresholds))
-        box_stats, worklist, employers, kpis = concurrently(
-            spark,
-            lambda: materialize(boxplots.box_stats(scored, saved_filters)),
-            lambda: filtered_worklists(scored, saved_filters),
-            lambda: panels.employer_options(scored),
-            lambda: materialize(panels.portfolio_kpis(scored, saved_filters)),
-        )
-        tables = {
-            "employer_options": employers,
-            "kpis": kpis,
-            "formatted_kpis": panels.format_kpis(kpis),
-            "category_summary": panels.category_summary(scored, saved_filters),
-            "top_providers": panels.top_providers(scored, saved_filters),
-            "box_stats": box_stats,
-            "box_points": boxplots.filtered_box_points(scored, saved_filters, box_stats),
-            "worklist": worklist,
-        }
-        if LABEL in claims.columns:
-            tables["validation"] = precision_recall(scored)
-        return CommitFolder(spark, folder).replace(tables)
+        write = functools.partial(_write_panels, scored, saved_filters)
+        return CommitFolder(spark, folder).replace(write)
 
 
 def dashboard_overview(dashboard: Commit) -> DataFrame:
@@ -69,3 +53,25 @@ def dashboard_overview(dashboard: Commit) -> DataFrame:
     return overview.withColumns(
         {rate: validation.select(rate).scalar() for rate in ("precision", "recall")}
     )
+
+
+def _write_panels(scored: DataFrame, filters: DataFrame, path: str) -> None:
+    def headline() -> None:
+        kpis = store(panels.portfolio_kpis(scored, filters), f"{path}/kpis")
+        store(panels.format_kpis(kpis), f"{path}/formatted_kpis")
+
+    def box_plot() -> None:
+        stats = store(boxplots.box_stats(scored, filters), f"{path}/box_stats")
+        store(boxplots.filtered_box_points(scored, filters, stats), f"{path}/box_points")
+
+    steps = [
+        box_plot,
+        headline,
+        lambda: store(panels.employer_options(scored), f"{path}/employer_options"),
+        lambda: store(panels.category_summary(scored, filters), f"{path}/category_summary"),
+        lambda: store(panels.top_providers(scored, filters), f"{path}/top_providers"),
+        lambda: store(filtered_worklists(scored, filters), f"{path}/worklist"),
+    ]
+    if LABEL in scored.columns:
+        steps.append(lambda: store(precision_recall(scored), f"{path}/validation"))
+    concurrently(scored.sparkSession, *steps)

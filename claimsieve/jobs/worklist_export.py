@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.operators.lookup import attach, mark
+from claimsieve.operators.numbering import sort_in_ranges
 from claimsieve.reports.panels import claims_and_money
 from claimsieve.reports.worklist import WORKLIST_COLUMNS, flagged_claims, largest_first
 from claimsieve.sources.commits import Commit, CommitFolder
@@ -25,8 +26,7 @@ def export_worklists(scored: DataFrame, employers: DataFrame, folder: str) -> Co
     names = employers.select(F.col("employer_id").alias("folder"), "employer_name")
 
     def write(path: str) -> None:
-        # A sort samples its input first. The shuffle lets it sample without scoring twice.
-        in_order = addressed.hint("rebalance").orderBy("folder", *largest_first())
+        in_order = sort_in_ranges(addressed, "folder", *largest_first())
         write_csv(in_order, f"{path}/worklists", partition_by="folder")
         # Spark reads the folder of an empty id back as null.
         written = read_csv(spark, f"{path}/worklists", addressed.schema).fillna("", ["folder"])

@@ -1,4 +1,4 @@
-"""Row numbers and top-k lists that never send a whole table or group to one task."""
+"""Sorts, row numbers and top-k lists that never send a whole table or group to one task."""
 
 from collections.abc import Sequence
 
@@ -10,34 +10,38 @@ from claimsieve.operators.lookup import attach
 from claimsieve.sources.workspace import materialize
 
 
+def sort_in_ranges(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """Like `orderBy`, but many rows that tie, such as copies, span several partitions."""
+    return (
+        rows.withColumn("_origin", F.spark_partition_id())
+        # Finding the ranges takes a pass of its own. After a shuffle, that does not recompute rows.
+        .hint("rebalance")
+        .repartitionByRange(*order, "_origin")
+        .drop("_origin")
+        .sortWithinPartitions(*order)
+    )
+
+
 def number_rows(rows: DataFrame, *order: ColumnOrName, within: Sequence[str] = ()) -> DataFrame:
     """Append `position`: the rows' numbers from 1, without gaps, in the given order.
 
     `within` names non-null columns; the numbers restart for each of their groups.
 
     The rows are sorted into ranges and stored, so a retried task cannot renumber them. A row's
-    position is its place in its range plus the sizes of the earlier ranges. Rows that tie are told
-    apart by the partition they came from, so that many copies of one row span several ranges.
+    position is its place in its range plus the sizes of the earlier ranges.
     """
-    ranged = materialize(
-        rows.withColumn("_origin", F.spark_partition_id())
-        # Finding the ranges takes a pass of its own. After a shuffle, that does not recompute rows.
-        .hint("rebalance")
-        .repartitionByRange(*within, *order, "_origin")
-        .drop("_origin")
-        .sortWithinPartitions(*within, *order)
-        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+    ranged = sort_in_ranges(rows, *within, *order).withColumns(
+        {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     )
-    ranges = ranged.groupBy(*within, "_range").agg(
+    ranged, groups = in_groups(ranged, within)
+    ranged = materialize(ranged)
+    ranges = ranged.groupBy(*groups, "_range").agg(
         F.count("*").alias("_rows"), F.min("_serial").alias("_first")
     )
-    shift = rows_before("_rows", "_range", within) + 1 - F.col("_first")
-    shifts = block_table(ranges.select(*within, "_range", shift.alias("_shift")), within)
-    return (
-        attach(ranged, shifts, *within, "_range")
-        .withColumn("position", F.col("_serial") + F.col("_shift"))
-        .drop("_range", "_serial", "_shift")
-    )
+    shift = rows_before("_rows", "_range", groups) + 1 - F.col("_first")
+    shifts = materialize(ranges.select(*within, "_range", shift.alias("_shift")))
+    position = (F.col("_serial") + F.col("_shift")).alias("position")
+    return attach(ranged, shifts, *within, "_range").select(*rows.columns, position)
 
 
 def top_rows(rows: DataFrame, k: int, within: str, *order: ColumnOrName) -> DataFrame:
@@ -51,16 +55,15 @@ def top_rows(rows: DataFrame, k: int, within: str, *order: ColumnOrName) -> Data
     return ranked.withColumn("position", F.col("position").cast("long"))
 
 
-def rows_before(count: str, block: str, within: Sequence[str]) -> Column:
-    """On a table with one row per block of rows: how many rows lie in earlier blocks."""
-    so_far = Window.partitionBy(*within).orderBy(block).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum(count).over(so_far) - F.col(count)
+def in_groups(rows: DataFrame, within: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The rows and their grouping columns. Without any, the whole table is made one group."""
+    return (rows, list(within)) if within else (rows.withColumn("_whole", F.lit(True)), ["_whole"])
 
 
-def block_table(blocks: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Prepare a table with one row per block to be joined to the rows.
+def rows_before(count: str, block: str, groups: Sequence[str]) -> Column:
+    """On a table with one row per group and block: how many of its rows lie in earlier blocks.
 
-    The number of blocks is fixed, so without groups the table is broadcast. With groups it grows
-    with their number, so it is stored and Spark decides by its size.
+    One task sees all of a group's blocks, so their number must not depend on the data.
     """
-    return materialize(blocks) if within else F.broadcast(blocks)
+    so_far = Window.partitionBy(*groups).orderBy(block).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum(count).over(so_far) - F.col(count)

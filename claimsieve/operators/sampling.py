@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsieve.functions.draws import Draws
-from claimsieve.operators.numbering import block_table, rows_before
+from claimsieve.operators.numbering import in_groups, rows_before
+from claimsieve.sources.workspace import materialize
 
-_BLOCK_BITS = 14
+# There are enough blocks for a sample of 1% to keep every shuffle partition busy, up to a million.
+_BLOCKS_PER_PARTITION = 100
+_MAX_BLOCK_BITS = 20
 
 # The most copies of one row that a single task has to write out.
 _COPIES_PER_TASK = 100_000
@@ -31,28 +34,29 @@ def exact_sample(
 
     `keys` identify a row, and `within` names the non-null columns that form the strata. Samples
     with different `name`s are independent. Appends the stratum's `population` and `sample_size`,
-    and `draw_no`, which numbers its drawn rows from 1.
+    and `draw_no`, which numbers its drawn rows from 1. `rows` is read twice.
     """
-    drawn = rows.withColumn("_draw", Draws(seed, *keys).bits(name))
-    drawn = drawn.withColumn("_block", F.shiftright("_draw", 64 - _BLOCK_BITS))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_bits = min((partitions * _BLOCKS_PER_PARTITION).bit_length(), _MAX_BLOCK_BITS)
+    drawn, strata = in_groups(rows.withColumn("_draw", Draws(seed, *keys).bits(name)), within)
+    drawn = drawn.withColumn("_block", F.shiftright("_draw", 64 - block_bits))
     reached_blocks = (
-        drawn.groupBy(*within, "_block")
-        .agg(F.count("*").alias("_rows"))
+        materialize(drawn.groupBy(*strata, "_block").agg(F.count("*").alias("_rows")))
         .select(
             *within,
             "_block",
-            rows_before("_rows", "_block", within).alias("_before"),
-            F.sum("_rows").over(Window.partitionBy(*within)).alias("population"),
+            rows_before("_rows", "_block", strata).alias("_before"),
+            F.sum("_rows").over(Window.partitionBy(*strata)).alias("population"),
         )
         .withColumn("sample_size", size(F.col("population")).cast("long"))
         .where(F.col("_before") < F.col("sample_size"))
     )
     place = F.row_number().over(Window.partitionBy(*within, "_block").orderBy("_draw", *keys))
     return (
-        drawn.join(block_table(reached_blocks, within), [*within, "_block"])
+        drawn.join(reached_blocks, [*within, "_block"])
         .withColumn("draw_no", F.col("_before") + place)
         .where(F.col("draw_no") <= F.col("sample_size"))
-        .drop("_draw", "_block", "_before")
+        .select(*rows.columns, "population", "sample_size", "draw_no")
     )
 
 
@@ -69,7 +73,8 @@ def seeded_shuffle(rows: DataFrame, key: str, *, seed: int) -> DataFrame:
 
     Rows that share a key must be copies. Each copy gets a place of its own.
     """
-    shuffled = number_randomly(_number_copies(rows), [key, "_copy"], "position", seed=seed)
+    distinct = materialize(_number_copies(rows))
+    shuffled = number_randomly(distinct, [key, "_copy"], "position", seed=seed)
     return shuffled.select("position", *rows.columns)
 
 

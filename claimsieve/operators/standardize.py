@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.measures import finite
 from claimsieve.operators.lookup import attach
+from claimsieve.sources.workspace import materialize
 
 # Values this close, relative to their size, differ only by the rounding of the sums behind them.
 _ROUNDING_NOISE = 1e-12
@@ -27,5 +28,6 @@ def standardize(rows: DataFrame, value: str, output: str, within: str | None = N
     if within is None:
         fitted = rows.withColumn("_moments", rows.agg(moments(value)).scalar())
     else:
-        fitted = attach(rows, rows.groupBy(within).agg(moments(value).alias("_moments")), within)
+        groups = rows.groupBy(within).agg(moments(value).alias("_moments"))
+        fitted = attach(rows, materialize(groups), within)
     return fitted.withColumn(output, standard_score(value, F.col("_moments"))).drop("_moments")

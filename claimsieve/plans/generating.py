@@ -51,7 +51,9 @@ def inject_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inject_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims, plus a burst of labelled claims for one member in 200."""
-    return planting.inject_bursts(read_claims(spark, data_dir), *_claim_dimensions(spark, data_dir))
+    claims = read_claims(spark, data_dir)
+    bursts = planting.make_bursts(claims, *_claim_dimensions(spark, data_dir))
+    return planting.inject_bursts(claims, bursts)
 
 
 def seeded_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:

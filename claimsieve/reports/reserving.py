@@ -56,9 +56,17 @@ def chain_ladder(triangle: DataFrame) -> DataFrame:
         F.max(F.when(~developed, F.col("visit_month"))).alias("visit_month"),
         total("cumulative_amount", where=~developed).alias("reported_amount"),
     )
-    factor = F.product("step").over(Window.orderBy(F.desc("lag_months")))
+    # A month of a given age still has the steps of that delay and of all longer ones ahead.
+    is_own_age = F.col("age") == F.col("lag_months")
     return (
-        lags.select("visit_month", "reported_amount", factor.alias("development_factor"))
+        lags.withColumn("age", F.explode(F.sequence(F.lit(0), "lag_months")))
+        .groupBy("age")
+        .agg(
+            F.max(F.when(is_own_age, F.col("visit_month"))).alias("visit_month"),
+            total("reported_amount", where=is_own_age).alias("reported_amount"),
+            F.product("step").alias("development_factor"),
+        )
+        .drop("age")
         .where(F.col("visit_month").isNotNull())
         .withColumn("ultimate_amount", F.col("reported_amount") * F.col("development_factor"))
         .withColumn("unreported_amount", F.col("ultimate_amount") - F.col("reported_amount"))

@@ -29,10 +29,11 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """Every line of some files or folders, as `file_name`, `split_start` and `raw_line`."""
     # Spark reports the name as part of a URI, in which a plus sign stands for itself.
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    ends_in_return = F.col("value").endswith("\r")
     return spark.read.text(list(paths), lineSep="\n").select(
         file_name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.rtrim("value", F.lit("\r")).alias("raw_line"),
+        F.left("value", F.length("value") - ends_in_return.cast("int")).alias("raw_line"),
     )
 
 

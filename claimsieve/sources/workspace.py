@@ -54,9 +54,13 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     spark = reader or frame.sparkSession
     with _setup_lock:
         scratch = _scope.get() or _application_scratch(spark, shared_folder(spark))
-    path = f"{scratch.path}/{uuid.uuid4().hex}"
+    return store(frame, f"{scratch.path}/{uuid.uuid4().hex}", spark)
+
+
+def store(frame: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
+    """Write a frame as Parquet to a new path, and return a scan of it."""
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
 
 
 @contextmanager

@@ -18,6 +18,7 @@ from claimsieve.rules.scoring import Baseline
 from claimsieve.rules.settings import THRESHOLDS, Thresholds
 from claimsieve.sources.commits import Commit, CommitFolder
 from claimsieve.sources.tables import one_copy
+from claimsieve.sources.workspace import materialize
 from claimsieve.streaming.runner import start_batches
 from claimsieve.streaming.scoring import arriving_claims, verdicts
 
@@ -50,10 +51,8 @@ def start_adaptive_scoring(
     def score(arrivals: DataFrame, batch_id: int) -> None:
         state = scored.latest(before=batch_id + 1)
         today = arrivals.agg(F.max(F.to_date("changed_at"))).first()[0] or date.min
-        baseline = Baseline(
-            _provider_scores(state.read("providers")),
-            _recent_fences(state.read("prices"), today, half_life_months, thresholds),
-        )
+        recent = _recent_fences(state.read("prices"), today, half_life_months, thresholds)
+        baseline = Baseline(_provider_scores(state.read("providers")), materialize(recent))
         tables = _learn(arrivals.where(F.col("change_type") == "new"), state)
         tables["verdicts"] = verdicts(arrivals, baseline, thresholds.z_threshold)
         scored.commit(tables, batch_id + 1)

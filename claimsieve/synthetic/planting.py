@@ -66,7 +66,7 @@ def inject_spikes(
     return _inflate(marked, "spiked", Draws(seed, "claim_id").uniform("spike", *factors))
 
 
-def inject_bursts(
+def make_bursts(
     claims: DataFrame,
     members: DataFrame,
     providers: DataFrame,
@@ -77,29 +77,28 @@ def inject_bursts(
     period: tuple[date, date] = VISIT_PERIOD,
     seed: int = 42,
 ) -> DataFrame:
-    """Append a burst of new claims, at ordinary prices, for each of some randomly drawn members.
+    """Make a burst of labelled claims, at ordinary prices, for some randomly drawn members.
 
-    New ids continue from the highest existing number. Appends `is_new`.
+    Their ids continue from the highest number in `claims`. Plant them with `inject_bursts`.
     """
-    shoppers = exact_sample(
-        members,
-        ["patient_id"],
-        lambda population: F.ceil(population / one_member_in),
-        seed=seed,
-        name="burst/member",
-    )
     per_member, per_visit = Draws(seed, "patient_id"), Draws(seed, "patient_id", "visit_no")
-    visit_numbers = F.sequence(F.lit(1), per_member.integer("burst/size", *burst_claims))
-    visits = shoppers.select(*members.columns, F.explode(visit_numbers).alias("visit_no"))
+
+    def size(population: Column) -> Column:
+        return F.ceil(population / one_member_in)
+
+    def numbered_visits() -> DataFrame:
+        shoppers = exact_sample(members, ["patient_id"], size, seed=seed, name="burst/member")
+        visit_numbers = F.sequence(F.lit(1), per_member.integer("burst/size", *burst_claims))
+        visits = shoppers.select(*members.columns, F.explode(visit_numbers).alias("visit_no"))
+        return number_randomly(materialize(visits), ["patient_id", "visit_no"], "number", seed=seed)
 
     visits, billers, categories, last_number = concurrently(
         claims.sparkSession,
-        lambda: materialize(visits),
+        numbered_visits,
         lambda: Urn.of(providers.select("provider_id"), "provider_id"),
         lambda: Urn.of(category_costs, "diagnosis_category"),
         lambda: _last_claim_number(claims),
     )
-    visits = number_randomly(visits, ["patient_id", "visit_no"], "number", seed=seed)
     visits = billers.draw(visits, per_visit, "burst/provider")
     visits = categories.draw(visits, per_visit, "burst/category")
 
@@ -114,8 +113,13 @@ def inject_bursts(
             LABEL: F.lit(True),
         }
     )
+    return materialize(new_claims.select(*CLAIM_COLUMNS))
+
+
+def inject_bursts(claims: DataFrame, bursts: DataFrame) -> DataFrame:
+    """Add the claims of `make_bursts`. Appends `is_new`, which tells them from the others."""
     return claims.withColumn("is_new", F.lit(False)).unionByName(
-        new_claims.select(*CLAIM_COLUMNS, F.lit(True).alias("is_new")), allowMissingColumns=True
+        bursts.withColumn("is_new", F.lit(True)), allowMissingColumns=True
     )
 
 
@@ -131,9 +135,13 @@ def plant_fraud(
 
     A markup and a spike can compound. Burst claims get neither.
     """
-    planted = inject_markup(materialize(claims), providers, seed=seed)
-    planted = inject_spikes(planted, seed=seed).drop("original_amount")
-    planted = inject_bursts(planted, members, providers, category_costs, seed=seed)
+    claims = materialize(claims)
+    inflated, bursts = concurrently(
+        claims.sparkSession,
+        lambda: inject_spikes(inject_markup(claims, providers, seed=seed), seed=seed),
+        lambda: make_bursts(claims, members, providers, category_costs, seed=seed),
+    )
+    planted = inject_bursts(inflated.drop("original_amount"), bursts)
     return planted.fillna(False, list(PATTERNS.values()))
 
 
@@ -157,6 +165,8 @@ def detection_by_pattern(scored: DataFrame) -> DataFrame:
 
 
 def _inflate(marked: DataFrame, marker: str, factor: Column) -> DataFrame:
+    if LABEL not in marked.columns:
+        marked = marked.withColumn(LABEL, F.lit(False))
     chosen, amount = F.col(marker), F.col("claim_amount")
     kept = marked.drop(marker, "original_amount").columns
     return marked.withColumns(

@@ -16,6 +16,7 @@ def local_session() -> SparkSession:
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and with summer time, so that nothing can lean on the zone unnoticed.
             "spark.sql.session.timeZone": "Pacific/Auckland",

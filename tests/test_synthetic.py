@@ -16,7 +16,10 @@ from claimsieve.sources.tables import read_tables
 from claimsieve.synthetic import dimensions
 from claimsieve.synthetic.claims import make_claims
 from claimsieve.synthetic.planting import inject_spikes
-from tests.support.books import claims_with, read_frame, to_frame
+from tests.support.awkward import awkward_tables
+from tests.support.books import claims_with, read_frame, to_frame, write_tables
+from tests.support.comparison import assert_same_table
+from tests.support.session import AS_IF_LARGE, settings
 
 MEMBER_COLUMNS = ["patient_id", "employer_id", "age", "gender"]
 
@@ -126,7 +129,8 @@ def test_inflated_claims(spark, data_dir, plant, marker, low, high):
 
 @pytest.mark.parametrize(("count", "spikes"), [(33, 0), (100, 2), (300, 4)])
 def test_the_number_of_spikes_rounds_ties_to_even(spark, count, spikes):
-    assert inject_spikes(claims_with(spark, age=[1] * count)).where("spiked").count() == spikes
+    unlabelled = claims_with(spark, age=[1] * count).drop(LABEL)
+    assert inject_spikes(unlabelled).where("spiked").where(LABEL).count() == spikes
 
 
 def test_bursts(spark, data_dir):
@@ -183,3 +187,19 @@ def test_backtest_reports_what_scoring_the_planted_table_gives(spark, data_dir,
     assert len(flags["markup"]) == honest.provider_id.isin(pool_of(data_dir)).sum()
     assert len(flags["spike"]) == round(Fraction(15, 1000) * len(honest))
     assert flags["burst"].all() and flags["spike"].mean() > 0.8
+
+
+@pytest.mark.parametrize(
+    "make",
+    [
+        generating.synth_members,
+        generating.synth_labelled_claims,
+        generating.inject_spikes,
+        generating.seeded_shuffle,
+    ],
+)
+def test_one_seed_gives_the_same_rows_in_any_order_and_layout(spark, awkward_dir, tmp_path, make):
+    backwards = {name: records[::-1] for name, records in awkward_tables().items()}
+    expected = make(spark, awkward_dir).toArrow()
+    with settings(spark, AS_IF_LARGE):
+        assert_same_table(make(spark, write_tables(tmp_path, backwards)), expected)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.measures import wilson_interval
 from claimsieve.functions.text import NO_LABEL
+from claimsieve.operators.lookup import matching
 from claimsieve.operators.sampling import exact_sample
 from claimsieve.rules.scoring import FittedRules, fired_rules
 from claimsieve.rules.settings import RULE_FLAGS
@@ -53,7 +54,9 @@ def audit_precision(claims: DataFrame, audits: DataFrame, rules: FittedRules) ->
     `rate_low` and `rate_high` bound the share with 95% confidence. Only the audited claims are
     looked up in the fitted rules.
     """
-    audited = rules.apply(claims.join(materialize(audit_outcomes(audits)), "claim_id"))
+    judged_on = ("provider_id", "patient_id", "diagnosis_category", "claim_amount")
+    audited = matching(claims, materialize(audit_outcomes(audits)), "claim_id")
+    audited = materialize(one_copy(audited, *judged_on, "found_fraud"))
     groups = {rule: F.col(flag) for rule, flag in RULE_FLAGS.items()}
     groups |= {"any": F.col("is_flagged"), "none": ~F.col("is_flagged")}
     per_group = [
@@ -67,7 +70,7 @@ def audit_precision(claims: DataFrame, audits: DataFrame, rules: FittedRules) ->
     rate = F.try_divide("confirmed", "audited")
     low, high = wilson_interval(F.col("confirmed"), F.col("audited"))
     return (
-        one_copy(audited, *RULE_FLAGS.values(), "is_flagged", "found_fraud")
+        rules.apply(audited)
         .agg(F.array(*per_group).alias("groups"))
         .select(F.inline("groups"))
         .withColumns({"fraud_rate": rate, "rate_low": low, "rate_high": high})

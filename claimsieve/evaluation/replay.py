@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.measures import finite, holds, tally
-from claimsieve.operators.lookup import attach
+from claimsieve.operators.lookup import attach_all
 from claimsieve.operators.quantiles import QUARTILES, exact_quantiles
 from claimsieve.operators.standardize import moments, standard_score
 from claimsieve.rules.amount import fences, outside
@@ -41,9 +41,12 @@ def replay_screening(
         lambda: materialize(_category_fences(known, steps, thresholds)),
         lambda: materialize(_patient_flags(known, steps, thresholds)),
     )
-    fitted = attach(known, providers, "provider_id")
-    fitted = attach(fitted, patients, "patient_id")
-    fitted = attach(fitted, categories, "diagnosis_category")
+    fitted = attach_all(
+        known,
+        (providers, ["provider_id"]),
+        (patients, ["patient_id"]),
+        (categories, ["diagnosis_category"]),
+    )
     verdicts = [_is_flagged(step).alias(f"flagged_{step}") for step in steps]
     counts = fitted.groupBy("first_step", *verdicts).agg(F.count("*").alias("claims"))
 

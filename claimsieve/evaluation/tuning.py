@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.evaluation.accuracy import confusion
 from claimsieve.functions.measures import holds, ratio, tally
-from claimsieve.operators.lookup import attach
+from claimsieve.operators.lookup import attach_all
 from claimsieve.rules.amount import category_quartiles, fences, outside
 from claimsieve.rules.frequency import daily_claims, day_range
 from claimsieve.rules.provider import exceeds, fit_provider_scores
@@ -104,9 +104,12 @@ def _count_by_flags(
         lambda: materialize(category_quartiles(claims)),
         lambda: materialize(_peak_claims(claims, grid)),
     )
-    measured = attach(claims, scores, "provider_id")
-    measured = attach(measured, quartiles, "diagnosis_category")
-    measured = attach(measured, peaks, "patient_id")
+    measured = attach_all(
+        claims,
+        (scores, ["provider_id"]),
+        (peaks, ["patient_id"]),
+        (quartiles, ["diagnosis_category"]),
+    )
 
     tests = {("provider", str(z)): exceeds("provider_z_score", z) for z in grid.z_thresholds}
     for multiplier in grid.iqr_multipliers:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.measures import is_finite, is_positive, tally
 from claimsieve.functions.periods import month_of
-from claimsieve.operators.lookup import attach
+from claimsieve.operators.lookup import attach, matching
 from claimsieve.operators.quantiles import QUARTILES, exact_quantiles
 from claimsieve.rules.amount import fences, outside
 from claimsieve.rules.settings import THRESHOLDS
@@ -71,7 +71,7 @@ def trimmed_fences(
         if unsettled.isEmpty():
             break
         remaining = materialize(
-            remaining.join(unsettled, _CATEGORY)
+            matching(remaining, unsettled, _CATEGORY)
             .where(~outside("claim_amount"))
             .select(*remaining.columns)
         )
@@ -105,7 +105,7 @@ def duplicate_billing(claims: DataFrame) -> DataFrame:
         .where("billed_again")
     )
     return (
-        bills.join(originals, list(SAME_VISIT))
+        matching(bills, originals, *SAME_VISIT)
         .where(F.col("claim_id") != F.col("original_claim_id"))
         .select(
             "claim_id",

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.functions.measures import ratio, total
+from claimsieve.functions.measures import ratio, tally, total
 from claimsieve.investigation.patients import burst_claims
 from claimsieve.operators.graphs import (
     both_directions,
     connected_components,
     modularity_communities,
 )
-from claimsieve.operators.lookup import attach
+from claimsieve.operators.lookup import attach, attach_all, matching
 from claimsieve.operators.numbering import number_rows, top_rows
 from claimsieve.operators.overlap import overlapping_pairs
-from claimsieve.rules.provider import apply_provider_scores, fit_provider_scores
+from claimsieve.rules.provider import exceeds, fit_provider_scores
 from claimsieve.rules.settings import THRESHOLDS, Thresholds
 from claimsieve.sources.workspace import concurrently, materialize
 
@@ -28,14 +28,15 @@ def shared_burst_providers(
 ) -> DataFrame:
     """The pairs of providers that appear in the bursts of at least `min_shared` same patients."""
     links = patient_links(burst_claims(claims, thresholds))
-    pairs = overlapping_pairs(links, "provider_id", "patient_id", min_shared)
-    pairs = pairs.toDF("provider_a", "provider_b", "shared_patients")
-    sizes = materialize(links.groupBy("provider_id").count())
-    for side in "ab":
-        provider = f"provider_{side}"
-        pairs = attach(pairs, sizes.toDF(provider, f"patients_{side}"), provider)
+    pairs, sizes = concurrently(
+        claims.sparkSession,
+        lambda: materialize(overlapping_pairs(links, "provider_id", "patient_id", min_shared)),
+        lambda: materialize(links.groupBy("provider_id").count()),
+    )
+    sized = attach_all(pairs, *[(sizes.toDF(end, f"patients_{end}"), [end]) for end in "ab"])
+    named = sized.toDF("provider_a", "provider_b", "shared_patients", "patients_a", "patients_b")
     either = F.col("patients_a") + F.col("patients_b") - F.col("shared_patients")
-    return pairs.withColumn("jaccard", F.col("shared_patients") / either)
+    return named.withColumn("jaccard", F.col("shared_patients") / either)
 
 
 def provider_rings(
@@ -49,7 +50,7 @@ def provider_rings(
     pairs = overlapping_pairs(links, "provider_id", "patient_id", min_shared)
     edges = materialize(pairs.select("a", "b"))
     degrees = both_directions(edges).groupBy(F.col("a").alias("vertex")).count()
-    rings = attach(connected_components(edges), degrees, "vertex")
+    rings = connected_components(edges).join(degrees, "vertex")
     return rings.toDF("provider_id", "ring_id", "ring_size", "link_count")
 
 
@@ -70,10 +71,9 @@ def propagate_risk(
         claims.sparkSession, lambda: patient_links(claims), lambda: fit_provider_scores(claims)
     )
     sizes = links.groupBy("provider_id").agg(F.count("*").alias("patient_count"))
+    flagged = exceeds("provider_z_score", z_threshold).alias("flagged_provider")
     providers = materialize(
-        apply_provider_scores(sizes, scores, z_threshold).select(
-            "provider_id", "flagged_provider", "patient_count"
-        )
+        sizes.join(scores, "provider_id").select("provider_id", flagged, "patient_count")
     )
     seed = F.col("flagged_provider").cast("double")
     risks = providers.withColumn("risk", seed)
@@ -81,7 +81,7 @@ def propagate_risk(
         patient_risks = materialize(_mean_risk(links, risks, "provider_id", "patient_id"))
         company = _mean_risk(links, patient_risks, "patient_id", "provider_id")
         blended = restart * seed + (1 - restart) * F.col("risk")
-        risks = materialize(attach(providers, company, "provider_id").withColumn("risk", blended))
+        risks = materialize(providers.join(company, "provider_id").withColumn("risk", blended))
     return risks
 
 
@@ -120,14 +120,17 @@ def rank_communities(scored: DataFrame, providers: DataFrame, patients: DataFram
         for name, members in (("provider_count", providers), ("patient_count", patients))
     ]
     billed = F.when(F.col("claim_amount") > 0, F.col("claim_amount"))
+    by_provider = scored.groupBy("provider_id", "is_flagged").agg(
+        F.count("*").alias("claims"), total(billed).alias("billed")
+    )
     money = (
-        scored.join(providers, "provider_id")
+        by_provider.join(providers, "provider_id")
         .groupBy("community_id")
         .agg(
-            F.count("*").alias("claim_count"),
-            F.count_if("is_flagged").alias("flagged_count"),
-            total(billed).alias("billed_amount"),
-            total(billed, where="is_flagged").alias("flagged_total"),
+            tally("claims").alias("claim_count"),
+            tally("claims", where="is_flagged").alias("flagged_count"),
+            total("billed").alias("billed_amount"),
+            total("billed", where="is_flagged").alias("flagged_total"),
         )
         .withColumn("flagged_share", ratio("flagged_total", "billed_amount"))
     )
@@ -136,5 +139,5 @@ def rank_communities(scored: DataFrame, providers: DataFrame, patients: DataFram
 
 
 def _mean_risk(links: DataFrame, risks: DataFrame, source: str, target: str) -> DataFrame:
-    linked = links.join(risks.select(source, "risk"), source)
+    linked = matching(links, risks.select(source, "risk"), source)
     return linked.groupBy(target).agg(F.avg("risk").alias("risk"))

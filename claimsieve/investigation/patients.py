@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsieve.functions.measures import total
-from claimsieve.operators.lookup import attach
+from claimsieve.operators.lookup import attach_all, matching
 from claimsieve.rules.frequency import daily_claims, day_range
 from claimsieve.rules.settings import THRESHOLDS, Thresholds
 from claimsieve.sources.tables import one_copy
@@ -33,7 +33,7 @@ def burst_claims(claims: DataFrame, thresholds: Thresholds = THRESHOLDS) -> Data
         .withColumn("episode_start", F.max(F.when(~F.col("continues"), day)).over(so_far))
         .select("patient_id", "visit_date", "episode_start")
     )
-    return claims.join(materialize(burst_days), ["patient_id", "visit_date"])
+    return matching(claims, materialize(burst_days), "patient_id", "visit_date")
 
 
 def burst_episodes(claims: DataFrame, thresholds: Thresholds = THRESHOLDS) -> DataFrame:
@@ -137,6 +137,9 @@ def claim_velocity(claims: DataFrame, window_days: int = 30) -> DataFrame:
         lambda: materialize(recent_activity("patient").withColumn("days_since_previous", gap)),
         lambda: materialize(recent_activity("provider")),
     )
-    measured = attach(distinct, patient_days, "patient_id", "visit_date")
-    measured = attach(measured, provider_days, "provider_id", "visit_date")
+    measured = attach_all(
+        distinct,
+        (patient_days, ["patient_id", "visit_date"]),
+        (provider_days, ["provider_id", "visit_date"]),
+    )
     return measured.drop("patient_id", "provider_id", "visit_date", "claim_amount")

@@ -58,10 +58,12 @@ def peer_group_scores(claims: DataFrame, providers: DataFrame, threshold: float
 
     def with_median(rows: DataFrame, value: str, output: str) -> DataFrame:
         medians = exact_quantiles(rows, ["peer_group"], value, {output: 0.5})
-        return attach(rows, materialize(medians.select("peer_group", output)), "peer_group")
+        return attach(rows, materialize(medians.drop("value_count")), "peer_group")
 
     peers = materialize(
-        attach(_provider_means(claims), providers, "provider_id").select(
+        _provider_means(claims)
+        .join(providers, "provider_id", "left")
+        .select(
             "provider_id",
             F.coalesce("provider_kind", F.lit("unknown")).alias("peer_group"),
             "avg_claim_amount",

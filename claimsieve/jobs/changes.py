@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from claimsieve.functions.text import NO_LABEL
 from claimsieve.jobs.screening import refresh_snapshot
 from claimsieve.operators.batches import split_by_range
-from claimsieve.operators.lookup import distinct_keys, mark
 from claimsieve.rules.scoring import fired_rules, score_claims
 from claimsieve.rules.settings import THRESHOLDS, Thresholds
 from claimsieve.schema import CLAIM_COLUMNS
@@ -44,8 +43,8 @@ def rescore_after_changes(
     before, after = concurrently(
         changes.sparkSession, lambda: score_claims(earlier_claims, thresholds), merge_and_rescore
     )
-    changed_ids = distinct_keys(changes, "claim_id")
-    return mark(moved_flags(before, after), changed_ids, "claim_id", "touched")
+    touched = changes.select("claim_id").distinct().withColumn("touched", F.lit(True))
+    return moved_flags(before, after).join(touched, "claim_id", "left").fillna(False)
 
 
 def moved_flags(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.evaluation.accuracy import precision_recall
-from claimsieve.operators.lookup import attach
 from claimsieve.reports import boxplots, panels
 from claimsieve.reports.worklist import filtered_worklists
 from claimsieve.rules.scoring import score_claims
@@ -46,7 +45,7 @@ def dashboard_overview(dashboard: Commit) -> DataFrame:
     for panel, entry, name in _LEADERS:
         first = dashboard.read(panel).where(F.col("position") == 1)
         leaders = first.select("filter_id", F.col(entry).alias(name))
-        overview = attach(overview, leaders, "filter_id")
+        overview = overview.join(leaders, "filter_id", "left")
     if "validation" not in dashboard.parts:
         return overview
     validation = dashboard.read("validation")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.operators.lookup import attach, mark
+from claimsieve.operators.lookup import mark
 from claimsieve.operators.numbering import sort_in_ranges
 from claimsieve.reports.panels import claims_and_money
 from claimsieve.reports.worklist import WORKLIST_COLUMNS, flagged_claims, largest_first
@@ -30,7 +30,7 @@ def export_worklists(scored: DataFrame, employers: DataFrame, folder: str) -> Co
         write_csv(in_order, f"{path}/worklists", partition_by="folder")
         # Spark reads the folder of an empty id back as null.
         written = read_csv(spark, f"{path}/worklists", addressed.schema).fillna("", ["folder"])
-        manifest = attach(written.groupBy("folder").agg(*claims_and_money()), names, "folder")
+        manifest = written.groupBy("folder").agg(*claims_and_money()).join(names, "folder", "left")
         manifest = manifest.select("folder", "employer_name", "claim_count", "total_amount")
         manifest.write.parquet(f"{path}/manifest")
 

@@ -101,9 +101,9 @@ def compare_with_expected_cost(
     be expected and both result columns are null.
     """
     billed = claims.where(F.isnotnull("visit_date") & is_positive("claim_amount"))
-    inputs = ("provider_id", "diagnosis_category", "age", "gender", "visit_date", "claim_amount")
+    inputs = ("provider_kind", "diagnosis_category", "age", "gender", "visit_date", "claim_amount")
     kinds = providers.select("provider_id", "provider_kind")
-    bills = materialize(attach(one_copy(billed, *inputs), kinds, "provider_id"))
+    bills = materialize(one_copy(attach(billed, kinds, "provider_id"), *inputs))
     earlier = bills.where(F.col("visit_date") < train_before)
     later = bills.where(F.col("visit_date") >= train_before)
     if earlier.isEmpty():

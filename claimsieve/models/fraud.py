@@ -10,8 +10,7 @@ from claimsieve.evaluation.audits import audit_outcomes
 from claimsieve.functions.measures import tally
 from claimsieve.models.scorecard import Scorecard
 from claimsieve.models.signals import TOP_LEVELS, with_signals
-from claimsieve.operators.lookup import attach
-from claimsieve.rules.scoring import FittedRules
+from claimsieve.rules.scoring import score_claims
 from claimsieve.rules.settings import RULE_FLAGS
 from claimsieve.schema import LABEL
 from claimsieve.sources.commits import CommitFolder
@@ -36,24 +35,15 @@ def classify_later_claims(claims: DataFrame, train_before: date, folder: str) ->
     as `quality`, how well the model and the rules rank the later claims.
     """
     spark = claims.sparkSession
-    rules, signals = concurrently(
-        spark, lambda: FittedRules.fit(claims), lambda: _distinct_with_signals(claims, LABEL)
-    )
+    signals = _distinct_with_signals(score_claims(claims), LABEL, *RULE_FLAGS.values())
     top_levels = {**TOP_LEVELS, **dict.fromkeys(RULE_FLAGS.values(), 1)}
-    features = materialize(
-        rules.apply(signals).select(
-            "claim_id",
-            "visit_date",
-            LABEL,
-            "is_flagged",
-            *[F.col(signal).cast("int") for signal in top_levels],
-        )
-    )
+    levels = [F.col(signal).cast("int") for signal in top_levels]
+    features = materialize(signals.select("claim_id", "visit_date", LABEL, *levels))
     training = features.where((F.col("visit_date") < train_before) & F.isnotnull(LABEL))
     model = _fit_and_reload(training, top_levels, LABEL, folder)
 
     later = features.where(F.col("visit_date") >= train_before).withColumns(
-        {"model": model.probability(), "rules": F.col("is_flagged").cast("double")}
+        {"model": model.probability(), "rules": F.greatest(*RULE_FLAGS.values()).cast("double")}
     )
     results = {
         "probabilities": later.select("claim_id", F.col("model").alias("fraud_probability")),
@@ -72,7 +62,8 @@ def audit_priorities(claims: DataFrame, audits: DataFrame, folder: str) -> DataF
         lambda: _distinct_with_signals(claims),
         lambda: materialize(audit_outcomes(audits)),
     )
-    features = materialize(attach(signals.select("claim_id", *TOP_LEVELS), outcomes, "claim_id"))
+    signals = signals.select("claim_id", *TOP_LEVELS)
+    features = materialize(signals.join(outcomes, "claim_id", "left"))
     is_audited = F.isnotnull("found_fraud")
     model = _fit_and_reload(features.where(is_audited), TOP_LEVELS, "found_fraud", folder)
     return features.where(~is_audited).select("claim_id", model.probability().alias("priority"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimsieve.functions.measures import clamp, holds, is_positive
 from claimsieve.functions.periods import quarter_of
 from claimsieve.investigation.amounts import SAME_VISIT
-from claimsieve.operators.lookup import attach
+from claimsieve.operators.lookup import attach, attach_all
 from claimsieve.operators.quantiles import exact_quantiles
 from claimsieve.rules.frequency import daily_claims, day_range
 from claimsieve.sources.workspace import concurrently, materialize
@@ -49,9 +49,12 @@ def with_signals(claims: DataFrame) -> DataFrame:
         lambda: materialize(_visit_surges(claims)),
         lambda: materialize(_first_reports(claims)),
     )
-    measured = attach(priced, provider_prices, "provider_id", "visit_quarter")
-    measured = attach(measured, surges, "patient_id", "visit_date")
-    measured = attach(measured, first_reports, *SAME_VISIT)
+    measured = attach_all(
+        priced,
+        (provider_prices, ["provider_id", "visit_quarter"]),
+        (surges, ["patient_id", "visit_date"]),
+        (first_reports, SAME_VISIT),
+    )
     measured = measured.withColumn(
         "rebilled", (F.col("report_date") > F.col("first_report")).cast("int")
     )

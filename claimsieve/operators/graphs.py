@@ -9,7 +9,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.operators.lookup import attach
+from claimsieve.operators.lookup import attach, attach_all, mark
 from claimsieve.sources.workspace import concurrently, materialize
 
 
@@ -62,7 +62,7 @@ def modularity_communities(edges: DataFrame, max_passes: int = 20) -> DataFrame:
     best = F.max(F.struct(gain, tie_break, F.col("b").alias("to"), is_upward.alias("is_upward")))
     for _ in range(max_passes):
         volumes = materialize(graph.groupBy("a").agg(F.sum("weight").alias("a_volume")))
-        weighed = attach(attach(graph, volumes, "a"), volumes.toDF("b", "b_volume"), "b")
+        weighed = attach_all(graph, (volumes, ["a"]), (volumes.toDF("b", "b_volume"), ["b"]))
         wishes = materialize(
             weighed.where(_is_between_vertices() & (gain > 0))
             .groupBy("a")
@@ -72,7 +72,8 @@ def modularity_communities(edges: DataFrame, max_passes: int = 20) -> DataFrame:
         )
         if wishes.isEmpty():
             break
-        moves = wishes.join(wishes.select(F.col("a").alias("to")), "to", "left_anti")
+        movers = wishes.select(F.col("a").alias("to"))
+        moves = mark(wishes, movers, "to", "is_moving").where(~F.col("is_moving")).select("a", "to")
         graph, labels = _contract(graph, labels, moves)
     return labels.withColumnRenamed("label", "community")
 
@@ -88,11 +89,12 @@ def _own_labels(graph: DataFrame) -> DataFrame:
 def _contract(graph: DataFrame, labels: DataFrame, moves: DataFrame) -> list[DataFrame]:
     """Merge each vertex `a` of `moves` into its `to`; return the new graph and the new labels."""
 
-    def follow(rows: DataFrame, column: str) -> DataFrame:
-        moved = attach(rows, moves.withColumnRenamed("a", column), column)
-        return moved.withColumn(column, F.coalesce("to", column)).drop("to")
+    def follow(rows: DataFrame, *columns: str) -> DataFrame:
+        moved = attach_all(rows, *[(moves.toDF(name, f"{name}_to"), [name]) for name in columns])
+        moved = moved.withColumns({name: F.coalesce(f"{name}_to", name) for name in columns})
+        return moved.select(*rows.columns)
 
-    merged = follow(follow(graph, "a"), "b").groupBy("a", "b").agg(F.sum("weight").alias("weight"))
+    merged = follow(graph, "a", "b").groupBy("a", "b").agg(F.sum("weight").alias("weight"))
     return concurrently(
         graph.sparkSession,
         lambda: materialize(merged),

@@ -1,34 +1,114 @@
-"""Many-to-one lookups that keep every row and the order of its columns."""
+"""Many-to-one lookups in which no key, however common, sends its rows to one task.
+
+A table whose files are within `spark.sql.autoBroadcastJoinThreshold` is broadcast by Spark, and the
+rows stay where they are. Beyond that, the rows are shuffled and their hot keys are salted. Adaptive
+execution alone is not enough there: it judges by compressed bytes, and so overlooks many copies of
+one row.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.measures import holds
-from claimsieve.sources.workspace import materialize
+from claimsieve.sources.workspace import fits_broadcast, materialize
+
+# A stored table with one row per key, and the columns that make up the key.
+Lookup = tuple[DataFrame, Sequence[str]]
+
+# Hot keys are sought in this share of the rows, and must be seen this often to count.
+_PROBE_SHARE = 0.01
+_LEAST_SIGHTINGS = 20
+
+# A hot key is cut into pieces of which this many make up an average shuffle partition.
+_PIECES_PER_PARTITION = 4
 
 
 def attach(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
-    """Append the other columns of `table`, which has one row per key; null where it has none.
+    """Append the other columns of `table`, a stored table with one row per key; else nulls.
 
-    Columns of the same name in `rows` are replaced. No broadcast is forced: pass a stored table,
-    and Spark broadcasts it when its files are small and otherwise splits the hot keys of `rows`.
+    Every row is kept, and so is the order of the columns. Columns that `table` also has are
+    replaced. If the table is large, the keys of `rows` are read once more to find the hot ones.
     """
-    aliases = {key: f"_lookup_key_{number}" for number, key in enumerate(keys)}
-    replaced = [name for name in table.columns if name not in keys]
-    matches = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
-    joined = rows.drop(*replaced).join(table.withColumnsRenamed(aliases), matches, "left")
-    return joined.drop(*aliases.values())
+    return attach_all(rows, (table, keys))
+
+
+def matching(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    """Like `attach`, but keep only the rows whose key is in the table."""
+    return attach_all(rows, (table, keys), how="inner")
 
 
 def mark(rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
     """Append `flag`: whether the row's key is in `members`, which lists each key once."""
-    marked = attach(rows, members.select(key, F.lit(True).alias(flag)), key)
-    return marked.withColumn(flag, holds(flag))
+    return attach_all(rows, membership(members, key, flag)).withColumn(flag, holds(flag))
 
 
-def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Store the rows' keys, each once, as the other side of a semi-join, an anti-join or `mark`.
+def attach_all(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
+    """Like `attach`, for several tables in turn. Prefer this to a chain of calls.
 
-    Spark can split a hot key only on the side whose rows are kept, so this side must have none.
+    Hot keys are then sought before any join, and rows stay as widely spread as they began.
     """
+    joined = rows
+    for table, keys in lookups:
+        joined = joined.drop(*[name for name in table.columns if name not in keys])
+        hot = _hot_keys(rows, table, keys)
+        if hot is not None:
+            if "_origin" not in joined.columns:
+                joined = joined.withColumn("_origin", F.spark_partition_id())
+            joined, table = _salted(joined, table, keys, hot)
+            keys = [*keys, "_salt"]
+        aliases = {key: f"_lookup_key_{number}" for number, key in enumerate(keys)}
+        same_key = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
+        joined = joined.join(table.withColumnsRenamed(aliases), same_key, how)
+        joined = joined.drop("_salt", *aliases.values())
+    return joined.drop("_origin")
+
+
+def membership(members: DataFrame, key: str, flag: str) -> Lookup:
+    """The lookup that gives `flag`: true if a row's key is in `members`, and null if not."""
+    return members.select(key, F.lit(True).alias(flag)), [key]
+
+
+def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Store the rows' keys, each once, as a table for `matching` or `mark`."""
     return materialize(rows.select(key).distinct())
+
+
+def _hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hashes of the keys that need salting and their number of `_pieces`, if there are any."""
+    hashes_alike = all(rows.schema[key].dataType == table.schema[key].dataType for key in keys)
+    if rows.isStreaming or not hashes_alike or fits_broadcast(table):
+        return None
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probe = rows.select(*keys).sample(_PROBE_SHARE, seed=0)
+    sightings = probe.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+    share = F.col("count") / sightings.agg(F.sum("count")).scalar()
+    hot = materialize(
+        sightings.where(F.col("count") >= _LEAST_SIGHTINGS)
+        .select("_key_hash", F.ceil(share * partitions * _PIECES_PER_PARTITION).alias("_pieces"))
+        .where(F.col("_pieces") > 1)
+    )
+    return None if hot.isEmpty() else hot
+
+
+def _salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row one `_salt` of its key, and repeat the table's row for all of them.
+
+    The salt follows from the partition that a row came from. Unlike the row's values, that tells
+    copies apart, and unlike a random number it is the same when a lost task is run again.
+    """
+
+    def with_pieces(side: DataFrame) -> DataFrame:
+        # There are fewer hot keys than pieces, and each takes two numbers, whatever the data.
+        known = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash"), "left")
+        return known.withColumn("_pieces", F.coalesce("_pieces", F.lit(1))).drop("_key_hash")
+
+    one_salt = F.col("_origin") % F.col("_pieces")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+    return (
+        with_pieces(rows).withColumn("_salt", one_salt).drop("_pieces"),
+        with_pieces(table).withColumn("_salt", every_salt).drop("_pieces"),
+    )

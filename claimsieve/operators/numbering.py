@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsieve.functions.measures import ColumnOrName
-from claimsieve.operators.lookup import attach
 from claimsieve.sources.workspace import materialize
 
 
@@ -41,7 +40,7 @@ def number_rows(rows: DataFrame, *order: ColumnOrName, within: Sequence[str] = (
     shift = rows_before("_rows", "_range", groups) + 1 - F.col("_first")
     shifts = materialize(ranges.select(*within, "_range", shift.alias("_shift")))
     position = (F.col("_serial") + F.col("_shift")).alias("position")
-    return attach(ranged, shifts, *within, "_range").select(*rows.columns, position)
+    return ranged.join(shifts, [*within, "_range"]).select(*rows.columns, position)
 
 
 def top_rows(rows: DataFrame, k: int, within: str, *order: ColumnOrName) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimsieve.operators.lookup import matching
 from claimsieve.operators.numbering import top_rows
 from claimsieve.sources.workspace import materialize
 
@@ -20,7 +21,7 @@ def overlapping_pairs(links: DataFrame, owner: str, member: str, min_shared: int
     """
     links = links.select(F.col(owner).alias("owner"), F.col(member).alias("member"))
     reach = links.groupBy("member").agg(F.count("*").alias("reach")).where(F.col("reach") > 1)
-    shareable = links.join(materialize(reach), "member")
+    shareable = materialize(matching(links, materialize(reach), "member"))
     set_aside = materialize(
         top_rows(shareable, min_shared, "owner", F.desc("reach"), "member")
         .groupBy("owner")
@@ -31,7 +32,8 @@ def overlapping_pairs(links: DataFrame, owner: str, member: str, min_shared: int
         .where(F.col("members") == min_shared)
         .drop("members")
     )
-    rare = shareable.join(set_aside, "owner").where(~F.array_contains("aside", F.col("member")))
+    is_aside = F.array_contains("aside", F.col("member"))
+    rare = materialize(matching(shareable, set_aside, "owner").where(~is_aside))
 
     def side(name: str) -> DataFrame:
         return rare.select("member", "owner", "aside").toDF("member", name, f"{name}_aside")

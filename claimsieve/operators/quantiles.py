@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsieve.functions.measures import is_finite, log_cell
+from claimsieve.operators.lookup import matching
 from claimsieve.sources.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
@@ -59,7 +60,7 @@ def exact_quantiles(
         stretches = materialize(_stretches(placed, by, quantiles.values()))
         kept = stretches.where("_is_kept")
         points = (
-            placed.join(kept.select(*by, "_cell"), [*by, "_cell"], "left_semi")
+            matching(placed, kept.select(*by, "_cell"), *by, "_cell")
             .drop("_cell")
             .unionByName(stretches.select(*by, "_value", "_weight"))
         )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.measures import is_finite
+from claimsieve.operators.lookup import matching
 from claimsieve.operators.quantiles import QUARTILES, exact_quantiles
 from claimsieve.reports.selection import per_saved_filter
 from claimsieve.rules.amount import fences, outside
@@ -33,7 +34,7 @@ def box_stats(scored: DataFrame, saved_filters: DataFrame) -> DataFrame:
     )
     within_reach = F.when(~outside("claim_amount", **fences(WHISKER_REACH)), F.col("claim_amount"))
     return (
-        amounts.join(materialize(quantiles), list(_FILTER_BOX))
+        matching(amounts, materialize(quantiles), *_FILTER_BOX)
         .groupBy(*_FILTER_BOX)
         .agg(
             F.sum("claims").alias("claim_count"),
@@ -65,7 +66,7 @@ def _plotted(scored: DataFrame, saved_filters: DataFrame) -> DataFrame:
 def _beyond_whiskers(claims: DataFrame, quartiles: DataFrame, box: Sequence[str]) -> DataFrame:
     side = F.when(F.col("claim_amount") > F.col("q3"), "high").otherwise("low")
     return (
-        claims.join(quartiles.select(*box, *QUARTILES), list(box))
+        matching(claims, quartiles.select(*box, *QUARTILES), *box)
         .where(outside("claim_amount", **fences(WHISKER_REACH)))
         .select("claim_id", *box, "claim_amount", side.alias("side"))
     )

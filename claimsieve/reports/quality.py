@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.measures import finite, ratio
-from claimsieve.operators.lookup import attach, mark
+from claimsieve.operators.lookup import attach_all, membership
 from claimsieve.schema import AGE_RANGE, AMOUNT_STEP, GENDERS, MIN_AMOUNT
 
 _MEMBER_DETAILS = {name: f"member_{name}" for name in ("employer_id", "age", "gender")}
@@ -19,10 +19,13 @@ def quality_report(
 ) -> DataFrame:
     """Per check: how many claim rows fail it, and their share. A row may fail several checks."""
     known_members = _member_details(members).withColumn("known_patient", F.lit(True))
-    checked = attach(claims, known_members, "patient_id")
-    checked = mark(checked, providers, "provider_id", "known_provider")
-    checked = mark(checked, employers, "employer_id", "known_employer")
-    checked = mark(checked, category_costs, "diagnosis_category", "known_category")
+    checked = attach_all(
+        claims,
+        (known_members, ["patient_id"]),
+        membership(providers, "provider_id", "known_provider"),
+        membership(employers, "employer_id", "known_employer"),
+        membership(category_costs, "diagnosis_category", "known_category"),
+    )
 
     checks = _row_checks()
     distinct_claims = claims.agg(F.count_distinct("claim_id")).scalar()
@@ -44,10 +47,12 @@ def enrich_claims(
 
     `tariff_z` is how many of the tariff's standard deviations the amount lies above its mean.
     """
-    provider_details = providers.select("provider_id", "provider_name", "provider_kind")
-    enriched = attach(claims, _member_details(members), "patient_id")
-    enriched = attach(enriched, provider_details, "provider_id")
-    enriched = attach(enriched, category_costs, "diagnosis_category")
+    enriched = attach_all(
+        claims,
+        (_member_details(members), ["patient_id"]),
+        (providers.select("provider_id", "provider_name", "provider_kind"), ["provider_id"]),
+        (category_costs, ["diagnosis_category"]),
+    )
     above_tariff = finite("claim_amount") - F.col("mean_cost")
     return enriched.withColumn("tariff_z", F.try_divide(above_tariff, "std_cost"))
 
@@ -71,9 +76,9 @@ def _row_checks() -> dict[str, Column]:
         "bad_gender": ~F.col("gender").isin(*GENDERS),
         "early_report": F.col("report_date") < F.col("visit_date"),
         "unknown_patient": F.isnotnull("patient_id") & F.isnull("known_patient"),
-        "unknown_provider": F.isnotnull("provider_id") & ~F.col("known_provider"),
-        "unknown_employer": F.isnotnull("employer_id") & ~F.col("known_employer"),
-        "unknown_category": F.isnotnull("diagnosis_category") & ~F.col("known_category"),
+        "unknown_provider": F.isnotnull("provider_id") & F.isnull("known_provider"),
+        "unknown_employer": F.isnotnull("employer_id") & F.isnull("known_employer"),
+        "unknown_category": F.isnotnull("diagnosis_category") & F.isnull("known_category"),
         "member_mismatch": F.greatest(
             *[F.col(stated) != F.col(listed) for stated, listed in _MEMBER_DETAILS.items()]
         ),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.measures import finite, is_finite
 from claimsieve.functions.periods import month_of, quarter_of
-from claimsieve.operators.lookup import attach
+from claimsieve.operators.lookup import matching
 from claimsieve.operators.quantiles import QUARTILES
 from claimsieve.reports.selection import per_employer_list
 from claimsieve.rules.amount import fences, outside
@@ -33,11 +33,11 @@ def approx_category_fences(
         .withColumns(fences(iqr_multiplier))
     )
     outliers = (
-        amounts.join(fitted, "diagnosis_category")
+        matching(amounts, fitted, "diagnosis_category")
         .groupBy("diagnosis_category")
         .agg(F.count_if(outside("claim_amount")).alias("outlier_count"))
     )
-    return attach(fitted, outliers, "diagnosis_category")
+    return fitted.join(outliers, "diagnosis_category")
 
 
 def approx_provider_profiles(claims: DataFrame, rank_error: float = 0.004) -> DataFrame:

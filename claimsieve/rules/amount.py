@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.measures import ColumnOrName, as_column, finite, holds
-from claimsieve.operators.lookup import attach
 from claimsieve.operators.quantiles import QUARTILES, exact_quantiles
+from claimsieve.rules.rule import Rule, apply_rules
 from claimsieve.rules.settings import COLUMNS, THRESHOLDS, Columns
 from claimsieve.sources.workspace import materialize
 
@@ -39,7 +39,7 @@ def category_fences(
 ) -> DataFrame:
     """Quartiles and fences of every non-null category; null for one without amounts."""
     categories = claims.select(columns.category).dropna().distinct()
-    fitted = attach(categories, category_quartiles(claims, columns=columns), columns.category)
+    fitted = categories.join(category_quartiles(claims, columns=columns), columns.category, "left")
     return fitted.fillna({"amount_count": 0}).withColumns(fences(iqr_multiplier))
 
 
@@ -51,10 +51,9 @@ def fit_fences(
     return materialize(fitted.select(columns.category, "upper_bound", "lower_bound"))
 
 
-def apply_fences(claims: DataFrame, fitted: DataFrame, *, columns: Columns = COLUMNS) -> DataFrame:
-    """Append `upper_bound`, `lower_bound` and `flagged_amount` from fences fitted earlier."""
-    fenced = attach(claims.drop("flagged_amount"), fitted, columns.category)
-    return fenced.withColumn("flagged_amount", outside(columns.amount))
+def amount_rule(fitted: DataFrame, columns: Columns = COLUMNS) -> Rule:
+    """The rule that appends both fences and `flagged_amount`, from fitted fences."""
+    return Rule(fitted, columns.category, "flagged_amount", outside(columns.amount))
 
 
 def flag_amount_outliers(
@@ -68,4 +67,4 @@ def flag_amount_outliers(
     The fences are fitted on all of the category's amounts, the outliers included.
     """
     fitted = fit_fences(claims, iqr_multiplier, columns=columns)
-    return apply_fences(claims, fitted, columns=columns)
+    return apply_rules(claims, amount_rule(fitted, columns))

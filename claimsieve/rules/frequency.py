@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
-from claimsieve.operators.lookup import mark
+from claimsieve.rules.rule import Rule, apply_rules
 from claimsieve.rules.settings import COLUMNS, THRESHOLDS, Columns, Thresholds
 from claimsieve.sources.workspace import materialize
 
@@ -58,11 +58,9 @@ def fit_burst_patients(
     return materialize(find(claims, thresholds, columns=columns).select(columns.patient))
 
 
-def apply_burst_patients(
-    claims: DataFrame, patients: DataFrame, *, columns: Columns = COLUMNS
-) -> DataFrame:
-    """Append `flagged_frequency` from a list of burst patients fitted earlier."""
-    return mark(claims, patients, columns.patient, "flagged_frequency")
+def frequency_rule(patients: DataFrame, columns: Columns = COLUMNS) -> Rule:
+    """The rule that appends `flagged_frequency`, from the fitted burst patients."""
+    return Rule(patients, columns.patient, "flagged_frequency", F.isnotnull("flagged_frequency"))
 
 
 def flag_frequency_outliers(
@@ -78,7 +76,7 @@ def flag_frequency_outliers(
     """
     thresholds = Thresholds(window_days=window_days, min_claims=min_claims)
     patients = fit_burst_patients(claims, thresholds, columns=columns)
-    return apply_burst_patients(claims, patients, columns=columns)
+    return apply_rules(claims, frequency_rule(patients, columns))
 
 
 def _timed_burst_patients(

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.measures import finite, holds
-from claimsieve.operators.lookup import attach
 from claimsieve.operators.standardize import standardize
+from claimsieve.rules.rule import Rule, apply_rules
 from claimsieve.rules.settings import COLUMNS, THRESHOLDS, Columns
 from claimsieve.sources.workspace import materialize
 
@@ -45,12 +45,10 @@ def fit_provider_scores(claims: DataFrame, *, columns: Columns = COLUMNS) -> Dat
     return materialize(scored.select(columns.provider, F.col("z_score").alias("provider_z_score")))
 
 
-def apply_provider_scores(
-    claims: DataFrame, scores: DataFrame, z_threshold: float, *, columns: Columns = COLUMNS
-) -> DataFrame:
-    """Append `provider_z_score` and `flagged_provider` from scores fitted earlier."""
-    scored = attach(claims.drop("flagged_provider"), scores, columns.provider)
-    return scored.withColumn("flagged_provider", exceeds("provider_z_score", z_threshold))
+def provider_rule(scores: DataFrame, z_threshold: float, columns: Columns = COLUMNS) -> Rule:
+    """The rule that appends `provider_z_score` and `flagged_provider`, from fitted scores."""
+    verdict = exceeds("provider_z_score", z_threshold)
+    return Rule(scores, columns.provider, "flagged_provider", verdict)
 
 
 def flag_provider_outliers(
@@ -62,4 +60,4 @@ def flag_provider_outliers(
     the provider means do not vary.
     """
     scores = fit_provider_scores(claims, columns=columns)
-    return apply_provider_scores(claims, scores, z_threshold, columns=columns)
+    return apply_rules(claims, provider_rule(scores, z_threshold, columns))

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsieve.functions.text import join_labels
-from claimsieve.rules.amount import apply_fences, fit_fences
-from claimsieve.rules.frequency import apply_burst_patients, fit_burst_patients
-from claimsieve.rules.provider import apply_provider_scores, fit_provider_scores
+from claimsieve.rules.amount import amount_rule, fit_fences
+from claimsieve.rules.frequency import fit_burst_patients, frequency_rule
+from claimsieve.rules.provider import fit_provider_scores, provider_rule
+from claimsieve.rules.rule import Rule, apply_rules
 from claimsieve.rules.settings import (
     COLUMNS,
     REASON_LABELS,
@@ -63,12 +64,16 @@ class Baseline:
         store = CommitFolder(self.fences.sparkSession, folder)
         store.replace({"provider_scores": self.provider_scores, "fences": self.fences})
 
+    def rules(self, z_threshold: float) -> list[Rule]:
+        """The provider rule and the amount rule."""
+        return [
+            provider_rule(self.provider_scores, z_threshold, self.columns),
+            amount_rule(self.fences, self.columns),
+        ]
+
     def apply(self, claims: DataFrame, z_threshold: float = THRESHOLDS.z_threshold) -> DataFrame:
         """Append the columns of both rules to any claims, in a batch or a stream."""
-        scored = apply_provider_scores(
-            claims, self.provider_scores, z_threshold, columns=self.columns
-        )
-        return apply_fences(scored, self.fences, columns=self.columns)
+        return apply_rules(claims, *self.rules(z_threshold))
 
 
 @dataclass(frozen=True)
@@ -93,8 +98,11 @@ class FittedRules:
 
     def apply(self, claims: DataFrame, labels: Mapping[str, str] = REASON_LABELS) -> DataFrame:
         """Append each rule's columns, then `flag_reasons` and `is_flagged`."""
-        scored = self.baseline.apply(claims.drop("flag_reasons", "is_flagged"), self.z_threshold)
-        scored = apply_burst_patients(scored, self.burst_patients, columns=self.baseline.columns)
+        scored = apply_rules(
+            claims.drop("flag_reasons", "is_flagged"),
+            *self.baseline.rules(self.z_threshold),
+            frequency_rule(self.burst_patients, self.baseline.columns),
+        )
         return scored.withColumns(
             {"flag_reasons": flag_reasons(labels), "is_flagged": F.greatest(*RULE_FLAGS.values())}
         )

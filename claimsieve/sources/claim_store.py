@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimsieve.operators.lookup import attach
 from claimsieve.operators.numbering import top_rows
 from claimsieve.schema import CLAIM_COLUMNS, CLAIM_SCHEMA, LABEL
 from claimsieve.sources.tables import one_copy
@@ -56,7 +55,7 @@ class ClaimStore:
             & (F.col("change_id") > F.col("last_change_id"))
         )
         updates = (
-            attach(latest, previous.drop("provider_id"), "claim_id")
+            latest.join(previous.drop("provider_id"), "claim_id", "left")
             .where(F.isnull("last_change_id") | is_newer)
             .select(
                 *CLAIM_COLUMNS,

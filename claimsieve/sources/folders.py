@@ -20,6 +20,10 @@ class Folder:
         entries = self._file_system.listStatus(self._path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes in the folder, or in the file if the path names one."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
 
 class OwnFolder(Folder):
     """A new folder under a name of this process's own making. No other kind can be removed."""

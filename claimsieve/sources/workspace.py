@@ -2,6 +2,8 @@
 
 import contextvars
 import functools
+import itertools
+import re
 import tempfile
 import threading
 import uuid
@@ -9,11 +11,12 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsieve.sources.folders import OwnFolder
+from claimsieve.sources.folders import Folder, OwnFolder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SCRATCH_PREFIX = "claimsieve-scratch"
@@ -44,9 +47,8 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     """Compute a frame once, as a Parquet table in the shared folder, and return a scan of it.
 
     This cuts the lineage in a way that survives lost executors. It also makes the frame a good
-    join partner. Spark sees its true size, so it broadcasts the table only when it is small and
-    then never shuffles the other side. When it is large, adaptive execution can split hot keys,
-    which it cannot do for a join that sits directly on an aggregate.
+    join partner: its true size is known, so it is broadcast only when it is small, and then the
+    other side is never shuffled.
 
     The table lasts until the application exits, or to the end of the enclosing `scratch_scope`.
     The scan belongs to the session `reader`, by default that of the frame.
@@ -63,6 +65,16 @@ def store(frame: DataFrame, path: str, reader: SparkSession | None = None) -> Da
     return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the files that a frame reads are within the session's limit for broadcasts."""
+    spark = table.sparkSession
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()
+    number, unit = re.fullmatch(r"\s*(-?\d+)([kmgtp]?)b?\s*", setting).groups()
+    limit = int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    sizes = (Folder(spark, unquote(file)).size() for file in table.inputFiles())
+    return all(total <= limit for total in itertools.accumulate(sizes))
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the tables materialized inside the block when it ends.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimsieve.operators.batches import value_range
-from claimsieve.operators.lookup import attach, distinct_keys
+from claimsieve.operators.lookup import attach, distinct_keys, matching
 from claimsieve.sources.commits import CommitFolder
 from claimsieve.sources.workspace import materialize
 from claimsieve.streaming.runner import start_batches
@@ -46,7 +46,7 @@ def start_audit_matching(
         first_day, last_day = value_range(new_audits, "day")
         in_reach = F.col("report_date").between(F.date_sub(first_day, within_days), last_day)
         known = new_claims.union(batches.read_all("claims", claims.schema, earlier).where(in_reach))
-        audited = known.join(distinct_keys(open_audits, "claim_id"), "claim_id", "left_semi")
+        audited = matching(known, distinct_keys(open_audits, "claim_id"), "claim_id")
 
         paired = attach(open_audits, materialize(audited.distinct()), "claim_id")
         delay = F.datediff("day", "report_date").alias("days_to_audit")

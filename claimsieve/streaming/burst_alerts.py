@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimsieve.operators.batches import value_range
-from claimsieve.operators.lookup import distinct_keys
+from claimsieve.operators.lookup import distinct_keys, matching
 from claimsieve.rules.frequency import daily_claims, day_range
 from claimsieve.rules.settings import THRESHOLDS, Thresholds
 from claimsieve.sources.commits import CommitFolder
@@ -33,11 +33,10 @@ def start_burst_alerts(
 
     def revise_alerts(new_visits: DataFrame, batch_id: int) -> None:
         first, last = value_range(new_visits, "visit_date")
-        nearby = (
-            histories.read_all("visits", visits.schema, histories.commits(before=batch_id))
-            .where(F.col("visit_date").between(F.date_sub(first, reach), F.date_add(last, reach)))
-            .join(distinct_keys(new_visits, "patient_id"), "patient_id", "left_semi")
-        )
+        in_reach = F.col("visit_date").between(F.date_sub(first, reach), F.date_add(last, reach))
+        stored = histories.read_all("visits", visits.schema, histories.commits(before=batch_id))
+        patients = distinct_keys(new_visits, "patient_id")
+        nearby = matching(stored.where(in_reach), patients, "patient_id")
         found = materialize(_bursts(nearby.unionByName(new_visits).distinct(), thresholds))
         standing = alerts.read(before=batch_id).join(found, "patient_id", "left_semi")
         alerts.upsert(_strongest(found.unionByName(standing)), batch_id)

@@ -7,7 +7,7 @@ the feed makes version `n + 1`.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from claimsieve.operators.lookup import distinct_keys
+from claimsieve.operators.lookup import distinct_keys, matching
 from claimsieve.reports.worklist import LISTED_COLUMNS, flagged_claims
 from claimsieve.rules.provider import provider_stats, score_providers
 from claimsieve.rules.scoring import score_claims
@@ -41,7 +41,7 @@ def start_provider_scores(
         replaced = store.merge(batch, version)
         billers = batch.select("provider_id").union(replaced.select("provider_id"))
         touched = distinct_keys(billers, "provider_id")
-        recounted = provider_stats(store.claims().join(touched, "provider_id", "left_semi"))
+        recounted = provider_stats(matching(store.claims(), touched, "provider_id"))
         earlier = published.latest(before=version).read("scores").select(*recounted.columns)
         stats = earlier.join(touched, "provider_id", "left_anti").unionByName(recounted)
         published.replace({"scores": score_providers(stats, z_threshold)}, version)

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.draws import Draws
-from claimsieve.operators.lookup import attach
 from claimsieve.operators.sampling import number_randomly
 from claimsieve.sources.workspace import materialize
 
@@ -33,7 +32,7 @@ class Urn:
 
     def take(self, rows: DataFrame, slot: Column) -> DataFrame:
         """Append to each row the columns of the entry in the given slot."""
-        return attach(rows.withColumn("_slot", slot), self.slots, "_slot").drop("_slot")
+        return rows.withColumn("_slot", slot).join(self.slots, "_slot", "left").drop("_slot")
 
     def draw(self, rows: DataFrame, draws: Draws, name: str) -> DataFrame:
         """Append to each row the columns of a uniformly drawn entry."""

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from claimsieve.operators import sampling
 from claimsieve.operators.batches import split_by_range
 from claimsieve.operators.graphs import connected_components, modularity_communities
+from claimsieve.operators.lookup import attach, matching
 from claimsieve.operators.numbering import number_rows, top_rows
 from claimsieve.operators.overlap import overlapping_pairs
 from claimsieve.operators.quantiles import exact_quantiles
+from claimsieve.sources.workspace import materialize
 from tests.support.books import values
+from tests.support.comparison import assert_same_table
 from tests.support.session import AS_IF_LARGE, settings
 
 PROBABILITIES = {"lowest": 0.0, "q1": 0.25, "median": 0.5, "p90": 0.9, "highest": 1.0}
@@ -54,6 +57,16 @@ def test_a_weight_stands_for_repeated_values(spark):
     assert found.collect() == [("a", 6_000_000_002, 3.0)]
 
 
+@pytest.mark.parametrize(("look_up", "how"), [(attach, "left"), (matching, "inner")])
+def test_salted_lookups_give_what_a_plain_join_gives(spark, look_up, how):
+    """Key 0 is hot and listed, key -1 is hot and not listed, and null is hot as well."""
+    key = "array(0, -1, null, id % 500)[int(id % 4)] AS key"
+    rows = spark.range(40_000, numPartitions=9).selectExpr(key, "id")
+    table = materialize(spark.range(300).select(F.col("id").alias("key"), F.hash("id").alias("v")))
+    with settings(spark, AS_IF_LARGE):
+        assert_same_table(look_up(rows, table, "key"), rows.join(table, "key", how))
+
+
 def test_row_numbers_follow_the_order_across_partitions_and_copies(spark):
     rng = random.Random(2)
     rows = [(rng.choice("aab"), rng.choice([7, rng.randrange(200)])) for _ in range(600)]

@@ -13,18 +13,17 @@ from claimsieve.rules.provider import provider_stats
 from claimsieve.sources.tables import read_claims
 from claimsieve.sources.workspace import materialize
 from tests.support.books import claim, day
+from tests.support.comparison import assert_same_table
 from tests.support.session import settings
 
 ROWS = 90_000
 
-# Shrinks Spark's size limits until these rows behave like a table that fills a cluster.
-SCALED_DOWN = {
+# Many partitions, no broadcasts, and no help from adaptive execution.
+UNAIDED = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.enabled": False,
     "spark.sql.shuffle.partitions": 30,
     "spark.sql.files.maxPartitionBytes": "1m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-    "spark.sql.adaptive.coalescePartitions.enabled": False,
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
 }
 
 
@@ -48,7 +47,6 @@ def skewed_claims(spark):
         "diagnosis_category": (number % 10).cast("string"),
         "claim_amount": (number % 977).cast("double"),
         "visit_date": F.date_add(F.lit(day(0)), (number % 503).cast("int")),
-        "receipt": F.sha2(F.col("id").cast("string"), 512),
     }
     columns = {name: F.lit(value) for name, value in claim(0).items()} | varying
     return materialize(spark.range(ROWS, numPartitions=30).withColumns(columns).drop("id"))
@@ -82,13 +80,13 @@ def test_top_rows_are_cut_before_the_shuffle(skewed_claims, capsys):
 
 
 def test_hot_keys_are_split_when_nothing_can_be_broadcast(spark, skewed_claims):
-    with settings(spark, SCALED_DOWN):
+    with settings(spark, UNAIDED):
         scored = materialize(score_claims(skewed_claims))
         worklist = flagged_worklist(scored)
-    assert scored.count() == ROWS
+    assert_same_table(scored, score_claims(skewed_claims))
     assert largest_share(scored, "_metadata.file_path") < 0.1
 
-    sorted_ranges = spark.read.parquet(*worklist.inputFiles())
+    sorted_ranges = spark.read.schema("claim_id string").parquet(*worklist.inputFiles())
     assert largest_share(sorted_ranges, "_metadata.file_path") < 0.2
     listed = scored.where("is_flagged").count()
     assert listed >= ROWS // 3

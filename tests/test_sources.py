@@ -17,6 +17,7 @@ from claimsieve.sources.tables import literal_table
 from claimsieve.sources.upserts import UpsertTable
 from tests.support.books import change, claims_with, day, table, values
 from tests.support.comparison import assert_same_table
+from tests.support.session import settings
 
 HEADER = ",".join(CLAIM_COLUMNS)
 
@@ -164,6 +165,15 @@ def test_the_latest_change_decides_in_whatever_order_batches_arrive(spark, tmp_p
     assert results == [expected] * len(orders)
 
 
+@pytest.mark.parametrize(
+    ("limit", "fits"), [("10485760b", True), ("1MB", True), ("1k", False), (-1, False)]
+)
+def test_the_broadcast_check_follows_the_sessions_limit(spark, tmp_path, limit, fits):
+    stored = workspace.store(spark.range(10_000), str(tmp_path / "a folder"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert workspace.fits_broadcast(stored) == fits
+
+
 def test_a_scope_removes_its_own_scratch_tables_only(spark):
     def stored_file():
         return Path(workspace.materialize(spark.range(1)).inputFiles()[0].removeprefix("file:"))

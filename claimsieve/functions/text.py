@@ -1,5 +1,6 @@
 """Identifiers and report text. Nothing here depends on the machine's locale."""
 
+import itertools
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -17,10 +18,13 @@ def identifier(prefix: str, number: ColumnOrName, width: int) -> Column:
 
 
 def join_labels(labelled_flags: Iterable[tuple[str, ColumnOrName]], separator: str) -> Column:
-    """The labels whose flag is true, in the given order, or `-` when none is."""
-    fired = [F.when(as_column(flag), label) for label, flag in labelled_flags]
-    joined = F.concat_ws(separator, *fired)
-    return F.when(joined == "", NO_LABEL).otherwise(joined)
+    """The labels whose non-null flag is true, in the given order, or `-` when none is."""
+    labels, flags = zip(*labelled_flags)
+    # The few possible texts are made once, and the flags are the binary digits of a row's choice.
+    combinations = itertools.product((False, True), repeat=len(flags))
+    texts = [separator.join(itertools.compress(labels, on)) or NO_LABEL for on in combinations]
+    choice = sum(as_column(flag).cast("int") * 2**place for place, flag in enumerate(flags[::-1]))
+    return F.get(F.lit(texts), choice)
 
 
 def count_text(count: ColumnOrName) -> Column:

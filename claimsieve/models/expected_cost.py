@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsieve.functions.measures import clamp, is_positive
+from claimsieve.functions.periods import months_apart
 from claimsieve.operators.lookup import attach
 from claimsieve.operators.quantiles import QUARTILES, exact_quantiles
 from claimsieve.schema import AGE_RANGE
@@ -22,6 +23,9 @@ from claimsieve.sources.workspace import materialize
 # An amount counts as at most this many interquartile ranges from its category's median.
 _DEVIATION_LIMIT = 1.0
 
+# Months are counted from a recent one, as large inputs would cost the regression precision.
+_MONTH_ZERO = date(2020, 1, 1)
+
 
 @dataclass(frozen=True)
 class CostModel:
@@ -122,6 +126,6 @@ def _with_inputs(claims: DataFrame) -> DataFrame:
         # Claims without a category form a category of their own.
         "category_key": F.coalesce(F.concat(F.lit("="), "diagnosis_category"), F.lit("none")),
         "years_old": F.when(age.between(*AGE_RANGE), age).otherwise(sum(AGE_RANGE) // 2),
-        "month_number": F.year("visit_date") * 12 + F.month("visit_date"),
+        "month_number": months_apart(F.lit(_MONTH_ZERO), "visit_date"),
     }
     return claims.withColumns(inputs)

@@ -6,13 +6,14 @@ execution alone is not enough there: it judges by compressed bytes, and so overl
 one row.
 """
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.measures import holds
-from claimsieve.sources.workspace import fits_broadcast, materialize
+from claimsieve.sources.workspace import concurrently, fits_broadcast, materialize
 
 # A stored table with one row per key, and the columns that make up the key.
 Lookup = tuple[DataFrame, Sequence[str]]
@@ -49,20 +50,21 @@ def attach_all(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFram
 
     Hot keys are then sought before any join, and rows stay as widely spread as they began.
     """
-    joined = rows
-    for table, keys in lookups:
-        joined = joined.drop(*[name for name in table.columns if name not in keys])
-        hot = _hot_keys(rows, table, keys)
+    probes = [functools.partial(_hot_keys, rows, *lookup) for lookup in lookups]
+    hot_keys = concurrently(rows.sparkSession, *probes)
+    appended = [name for table, keys in lookups for name in table.columns if name not in keys]
+    joined, helpers = rows.drop(*appended), ["_origin", "_salt"]
+    if any(hot is not None for hot in hot_keys):
+        joined = joined.withColumn("_origin", F.spark_partition_id())
+    for (table, keys), hot in zip(lookups, hot_keys):
         if hot is not None:
-            if "_origin" not in joined.columns:
-                joined = joined.withColumn("_origin", F.spark_partition_id())
             joined, table = _salted(joined, table, keys, hot)
             keys = [*keys, "_salt"]
-        aliases = {key: f"_lookup_key_{number}" for number, key in enumerate(keys)}
+        aliases = {key: f"_lookup_key_{number}" for number, key in enumerate(keys, len(helpers))}
         same_key = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
         joined = joined.join(table.withColumnsRenamed(aliases), same_key, how)
-        joined = joined.drop("_salt", *aliases.values())
-    return joined.drop("_origin")
+        helpers += aliases.values()
+    return joined.drop(*helpers)
 
 
 def membership(members: DataFrame, key: str, flag: str) -> Lookup:

@@ -1,7 +1,7 @@
 """The dashboard's summary panels.
 
-Each panel reduces the scored claims per employer first and only then hands the partial results
-to the saved filters, so one pass over the claims serves any number of filters.
+One pass over the scored claims serves all saved filters. Sums are taken per employer first, and
+only those partial results are handed to the filters.
 """
 
 from pyspark.sql import Column, DataFrame, Window

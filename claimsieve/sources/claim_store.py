@@ -46,10 +46,8 @@ class ClaimStore:
         latest = materialize(
             top_rows(changes, 1, "claim_id", F.desc("changed_at"), F.desc("change_id"))
         )
-        stored = self._table.read(before=version).select(
-            "claim_id", "provider_id", LABEL, "last_change_id", "last_changed_at"
-        )
-        previous = materialize(stored.join(latest, "claim_id", "left_semi"))
+        needed = ("claim_id", "provider_id", LABEL, "last_change_id", "last_changed_at")
+        previous = materialize(self._table.rows_for(latest, before=version).select(*needed))
         is_newer = (F.col("changed_at") > F.col("last_changed_at")) | (
             (F.col("changed_at") == F.col("last_changed_at"))
             & (F.col("change_id") > F.col("last_change_id"))

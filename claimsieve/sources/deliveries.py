@@ -22,7 +22,8 @@ _NOTATIONS = {
     BooleanType(): r"(?i)true|false",
 }
 
-_FIELD_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "wrong_field_count"}
+# A field and its comma: in double quotes, with inner quotes doubled, or else up to the next comma.
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
@@ -51,20 +52,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     age, are for the quality report to find.
     """
     line = F.col("raw_line")
-    as_text = ", ".join(f"{name} string" for name in (*CLAIM_COLUMNS, "wrong_field_count"))
-    typed = {field.name: _typed(field) for field in CLAIM_SCHEMA}
-    reason = F.when(F.isnotnull("_fields.wrong_field_count"), "field_count")
+    texts = {name: _unquoted(F.get("_fields", place)) for place, name in enumerate(CLAIM_COLUMNS)}
+    reason = F.when(F.size("_fields") != len(CLAIM_COLUMNS), "field_count")
     reason = reason.when(F.isnull("claim_id"), "claim_id")
     for field in CLAIM_SCHEMA:
         if field.dataType in _NOTATIONS:
-            unreadable = F.isnotnull(f"_fields.{field.name}") & F.isnull(field.name)
-            reason = reason.when(unreadable, field.name)
+            reason = reason.when(texts[field.name].isNotNull() & F.isnull(field.name), field.name)
     return (
         lines.withColumn("is_record", (line != "") & ~line.startswith(_HEADER_START))
-        # Behind a generator the line is parsed once; a pushed-down filter would repeat the parse.
-        .withColumn("_fields", F.explode(F.array(F.from_csv(line, as_text, _FIELD_OPTIONS))))
-        .withColumns(typed)
-        .withColumn("reason", F.when(F.col("is_record"), reason))
+        .withColumn("_fields", _computed_once(_split_fields(line)))
+        .withColumns({field.name: _typed(texts[field.name], field) for field in CLAIM_SCHEMA})
+        .withColumn("reason", _computed_once(F.when(F.col("is_record"), reason)))
         .withColumn("raw_line", F.when(F.isnotnull("reason"), line))
         .drop("_fields")
     )
@@ -85,8 +83,27 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("reason")).drop("split_start", "is_record", *CLAIM_COLUMNS)
 
 
-def _typed(field: StructField) -> Column:
-    text = F.col(f"_fields.{field.name}")
+def _split_fields(line: Column) -> Column:
+    """A line's fields, still quoted.
+
+    `from_csv` is not safe on junk: it fails the job on a line of very many commas, and one U+FFFF
+    character makes it misread the lines that follow.
+    """
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+
+
+def _computed_once(value: Column) -> Column:
+    """The value behind a generator, so that later filters use it instead of computing it again."""
+    return F.explode(F.array(value))
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.like('"%"'), inner).otherwise(field)
+
+
+def _typed(text: Column, field: StructField) -> Column:
     if field.dataType not in _NOTATIONS:
         return text
     value = text.try_cast(field.dataType)

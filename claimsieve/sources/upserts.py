@@ -54,7 +54,11 @@ class UpsertTable:
             .where(F.col("_age") == 1)
             .drop("_version", "_age")
         )
-        return self._without_keys(rows, changed).unionByName(newest)
+        return self._join_keys(rows, changed, "left_anti").unionByName(newest)
+
+    def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """Like `read`, but only the rows whose key occurs in another table."""
+        return self._join_keys(self.read(before), keys, "left_semi")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace rows, one per key. A version that is already stored is left alone."""
@@ -63,10 +67,10 @@ class UpsertTable:
             self._folder.commit({_UPDATES: rows}, version)
             return
         if version > 0:
-            rows = self._without_keys(self.read(before=version), rows).unionByName(rows)
+            rows = self._join_keys(self.read(before=version), rows, "left_anti").unionByName(rows)
         self._folder.replace({_WHOLE: rows}, version, keep=self._rewrite_every)
 
-    def _without_keys(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+    def _join_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         keys = others.select(*[F.col(key).alias(f"_other_{key}") for key in self._keys])
         same = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self._keys]
-        return rows.join(keys, same, "left_anti")
+        return rows.join(keys, same, how)

@@ -92,6 +92,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps' Spark jobs at the same time, and return their results in order."""
+    if len(steps) <= 1:
+        return [step() for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [
             pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(step))

@@ -38,7 +38,7 @@ def start_burst_alerts(
         patients = distinct_keys(new_visits, "patient_id")
         nearby = matching(stored.where(in_reach), patients, "patient_id")
         found = materialize(_bursts(nearby.unionByName(new_visits).distinct(), thresholds))
-        standing = alerts.read(before=batch_id).join(found, "patient_id", "left_semi")
+        standing = alerts.rows_for(found, before=batch_id)
         alerts.upsert(_strongest(found.unionByName(standing)), batch_id)
 
     def update(new_visits: DataFrame, batch_id: int) -> None:

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -37,6 +38,7 @@ def test_each_broken_line_gets_its_first_reason_and_spoils_no_other(spark, tmp_p
         RECORD.replace('Nose"', "Nose"): "field_count",
         RECORD + ",": "field_count",
         " ": "field_count",
+        "," * 30_000: "field_count",
         RECORD.replace("CLM1", '""').replace("41", "x"): "claim_id",
         RECORD.replace("41", "41.0").replace("False", "no"): "age",
         RECORD.replace("12000000.0", "1e999"): "claim_amount",
@@ -53,6 +55,22 @@ def test_each_broken_line_gets_its_first_reason_and_spoils_no_other(spark, tmp_p
     assert deliveries.accepted(parsed).count() == 1
 
 
+def test_any_text_in_a_well_formed_line_is_read_exactly(spark):
+    rng = random.Random(1)
+    characters = "a ,\"\\\r\t\x00#'é\uffff\ufeff\u2028"
+    texts = ["".join(rng.choices(characters, k=rng.randrange(5))) for _ in range(3_000)]
+    texts.append('",' * 100_000)
+
+    def line(number, text):
+        if "," in text or '"' in text or number % 2:
+            text = '"' + text.replace('"', '""') + '"'
+        return {"line_id": number, "raw_line": RECORD.replace('"Ear, Nose"', text)}
+
+    lines = table(spark, "claim_csv_lines", itertools.starmap(line, enumerate(texts)))
+    claims = deliveries.accepted(deliveries.parse_lines(lines))
+    assert values(claims, "diagnosis_category", by="line_id") == [text or None for text in texts]
+
+
 def test_text_survives_an_export(spark, tmp_path):
     texts = [" padded ", "a,b", '"', '""', 'say "ah"', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n"]
     texts += ["\r", "\t", " ", "#note", "null", "運動 😀", "\ufeffx", "\x00x", "x" * 50_000, HEADER]

@@ -18,6 +18,7 @@ from claimsieve.rules.settings import Thresholds
 from claimsieve.session import build_session
 from claimsieve.sources.commits import CommitFolder
 from claimsieve.sources.exports import claim_files, read_claims_csv
+from claimsieve.sources.workspace import materialize
 from claimsieve.streaming import (
     adaptive,
     audit_matches,
@@ -228,7 +229,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _claims(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return read_claims_csv(spark, args.claims) if args.csv else spark.read.parquet(args.claims)
+    if args.csv:
+        # The rules read their input several times, and CSV is worth parsing only once.
+        return materialize(read_claims_csv(spark, args.claims))
+    return spark.read.parquet(args.claims)
 
 
 def _thresholds(args: argparse.Namespace) -> Thresholds:

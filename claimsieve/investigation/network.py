@@ -1,5 +1,7 @@
 """Providers connected through the patients that they share."""
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from claimsieve.operators.numbering import number_rows, top_rows
 from claimsieve.operators.overlap import overlapping_pairs
 from claimsieve.rules.provider import exceeds, fit_provider_scores
 from claimsieve.rules.settings import THRESHOLDS, Thresholds
-from claimsieve.sources.workspace import concurrently, materialize
+from claimsieve.sources.workspace import concurrently, materialize, materialize_step
 
 
 def patient_links(claims: DataFrame) -> DataFrame:
@@ -76,12 +78,16 @@ def propagate_risk(
         sizes.join(scores, "provider_id").select("provider_id", flagged, "patient_count")
     )
     seed = F.col("flagged_provider").cast("double")
-    risks = providers.withColumn("risk", seed)
-    for _ in range(iterations):
+    blended = restart * seed + (1 - restart) * F.col("risk")
+
+    def spread(risks: DataFrame) -> DataFrame:
         patient_risks = materialize(_mean_risk(links, risks, "provider_id", "patient_id"))
         company = _mean_risk(links, patient_risks, "patient_id", "provider_id")
-        blended = restart * seed + (1 - restart) * F.col("risk")
-        risks = materialize(providers.join(company, "provider_id").withColumn("risk", blended))
+        return providers.join(company, "provider_id").withColumn("risk", blended)
+
+    risks = providers.withColumn("risk", seed)
+    for _ in range(iterations):
+        risks = materialize_step(claims.sparkSession, functools.partial(spread, risks))
     return risks
 
 

@@ -21,7 +21,7 @@ def refresh_snapshot(claims: DataFrame, folder: str, thresholds: Thresholds = TH
     """
     spark = claims.sparkSession
     with scratch_scope(spark):
-        return CommitFolder(spark, folder).replace({"scored": score_claims(claims, thresholds)})
+        return CommitFolder(spark, folder).replace({"scored": _snapshot(claims, thresholds)})
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +39,7 @@ def screen_deliveries(
     """
     with scratch_scope(spark):
         parsed = materialize(parse_lines(read_lines(spark, inbox)))
-        scored = score_claims(accepted(parsed).select(*CLAIM_COLUMNS), thresholds)
+        scored = _snapshot(accepted(parsed).select(*CLAIM_COLUMNS), thresholds)
         return CommitFolder(spark, folder).replace({"scored": scored, "rejects": rejected(parsed)})
 
 
@@ -65,3 +65,12 @@ def screen_against_history(
     )
     rules = FittedRules(Baseline.load(spark, folder), patients, thresholds.z_threshold)
     return rules.apply(claims.where(~is_history))
+
+
+def _snapshot(claims: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """The scored claims, with each file sorted by what reports filter on.
+
+    Parquet can then skip most of a file for such a filter. A folder per employer would need a
+    shuffle or leave many small files.
+    """
+    return score_claims(claims, thresholds).sortWithinPartitions("is_flagged", "employer_id")

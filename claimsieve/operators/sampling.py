@@ -60,11 +60,9 @@ def exact_sample(
     )
 
 
-def number_randomly(
-    rows: DataFrame, keys: Sequence[str], output: str, *, seed: int, within: Sequence[str] = ()
-) -> DataFrame:
-    """Number each stratum's rows from 1 without gaps, in an order set by the seed and the keys."""
-    numbered = exact_sample(rows, keys, lambda whole: whole, seed=seed, name=output, within=within)
+def number_randomly(rows: DataFrame, keys: Sequence[str], output: str, *, seed: int) -> DataFrame:
+    """Append `output`, which numbers the rows from 1 in an order set by the seed and the keys."""
+    numbered = exact_sample(rows, keys, lambda population: population, seed=seed, name=output)
     return numbered.drop("population", "sample_size").withColumnRenamed("draw_no", output)
 
 

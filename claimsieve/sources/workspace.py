@@ -54,9 +54,14 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     The scan belongs to the session `reader`, by default that of the frame.
     """
     spark = reader or frame.sparkSession
-    with _setup_lock:
-        scratch = _scope.get() or _application_scratch(spark, shared_folder(spark))
-    return store(frame, f"{scratch.path}/{uuid.uuid4().hex}", spark)
+    return store(frame, _scratch_path(spark), spark)
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what a step returns, and remove the tables that it materialized on the way."""
+    path = _scratch_path(spark)
+    with scratch_scope(spark):
+        return store(step(), path)
 
 
 def store(frame: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
@@ -102,6 +107,12 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [step.result() for step in running]
 
 
+def _scratch_path(spark: SparkSession) -> str:
+    with _setup_lock:
+        scratch = _scope.get() or _application_scratch(spark, shared_folder(spark))
+    return f"{scratch.path}/{uuid.uuid4().hex}"
+
+
 @functools.lru_cache(maxsize=8)
 def _application_scratch(spark: SparkSession, parent: str) -> OwnFolder:
     scratch = OwnFolder(spark, parent, _SCRATCH_PREFIX)

@@ -4,14 +4,13 @@ The state is two small tables that merge by addition: running totals per provide
 of prices per category and month. Stored claims are read once, to start them.
 """
 
-from datetime import date
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimsieve.functions.measures import clamp, is_finite, log_cell
 from claimsieve.functions.periods import month_of, months_apart
+from claimsieve.operators.batches import value_range
 from claimsieve.operators.standardize import standardize
 from claimsieve.rules.amount import fences
 from claimsieve.rules.scoring import Baseline
@@ -50,7 +49,7 @@ def start_adaptive_scoring(
 
     def score(arrivals: DataFrame, batch_id: int) -> None:
         state = scored.latest(before=batch_id + 1)
-        today = arrivals.agg(F.max(F.to_date("changed_at"))).first()[0] or date.min
+        _, today = value_range(arrivals.select(F.to_date("changed_at").alias("day")), "day")
         recent = _recent_fences(state.read("prices"), today, half_life_months, thresholds)
         baseline = Baseline(_provider_scores(state.read("providers")), materialize(recent))
         tables = _learn(arrivals.where(F.col("change_type") == "new"), state)
@@ -93,7 +92,7 @@ def _provider_scores(providers: DataFrame) -> DataFrame:
 
 
 def _recent_fences(
-    prices: DataFrame, today: date, half_life_months: float, thresholds: Thresholds
+    prices: DataFrame, today: Column, half_life_months: float, thresholds: Thresholds
 ) -> DataFrame:
     """Fences from weighted quartiles. Each quartile is the outer end of its cell."""
     half_lives = months_apart("visit_month", F.lit(today)) / half_life_months

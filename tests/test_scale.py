@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimsieve import score_claims
+from claimsieve.jobs.screening import refresh_snapshot
 from claimsieve.operators.numbering import top_rows
+from claimsieve.reports.selection import select_claims
 from claimsieve.reports.worklist import flagged_worklist
 from claimsieve.rules.frequency import burst_patients
 from claimsieve.rules.provider import provider_stats
@@ -74,6 +76,14 @@ def test_a_rule_reads_two_columns_and_aggregates_before_it_shuffles(
     assert plan.index("partial_") < plan.index("hashpartitioning")
 
 
+def test_a_selection_reaches_the_scan_of_the_snapshot(spark, sample_dir, tmp_path, capsys):
+    snapshot = refresh_snapshot(read_claims(spark, sample_dir), str(tmp_path)).read("scored")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 500}):
+        plan = plan_of(select_claims(snapshot, ["EMP001"], only_flagged=True), capsys)
+    assert "EqualTo(employer_id,EMP001)" in plan and "EqualTo(is_flagged,true)" in plan
+    assert "claims.parquet" not in plan
+
+
 def test_top_rows_are_cut_before_the_shuffle(skewed_claims, capsys):
     plan = plan_of(top_rows(skewed_claims, 3, "provider_id", "claim_amount"), capsys)
     assert plan.index("row_number(), 3, Partial") < plan.index("hashpartitioning")

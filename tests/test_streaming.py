@@ -115,6 +115,8 @@ def test_adaptive_fences_follow_a_price_rise_but_verdicts_stay(spark, changes, f
 
     changes.deliver(*[arrival(number, 200 + number % 20) for number in range(40)])
     start().awaitTermination()
+    changes.deliver(arrival(0, 200), change(99, 0, "void", 1))
+    start().awaitTermination()
     changes.deliver(arrival(0, 200), arrival(40, 210), arrival(41, 110), arrival(42, 900))
     run_with_stops(start)
     flags = values(read_verdicts(spark, folder), "flagged_amount", by="change_id")

@@ -96,7 +96,7 @@ def stream_files(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def stream_verdicts(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Judge arriving claims against a stored baseline."""
+    """Screen arriving claims against a stored baseline."""
     scoring.start_scoring(
         read_feed(spark, args.changes, "claim_changes"),
         Baseline.load(spark, args.baseline),
@@ -107,7 +107,7 @@ def stream_verdicts(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def stream_adaptive(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Judge arriving claims by statistics that follow recent prices."""
+    """Screen arriving claims by statistics that follow recent prices."""
     adaptive.start_adaptive_scoring(
         read_feed(spark, args.changes, "claim_changes"),
         _claims(spark, args),

@@ -37,10 +37,10 @@ def start_adaptive_scoring(
     thresholds: Thresholds = THRESHOLDS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Judge each batch by what was known before it, then learn from its new claims.
+    """Screen each batch by what was known before it, then learn from its new claims.
 
     Provider scores cover all claims so far. Fences follow recent prices: a claim's weight halves
-    with every `half_life_months` since its visit. Amendments are judged but not learned from, so
+    with every `half_life_months` since its visit. Amendments are scored but not learned from, so
     no claim counts twice. Verdicts are never revised; read them with `read_verdicts`.
     """
     scored = CommitFolder(changes.sparkSession, f"{folder}/scored")
@@ -56,7 +56,8 @@ def start_adaptive_scoring(
         tables["verdicts"] = verdicts(arrivals, baseline, thresholds.z_threshold)
         scored.commit(tables, batch_id + 1)
 
-    return start_batches(arriving_claims(changes), folder, score, every=every)
+    stream = arriving_claims(changes, "changed_at", "change_type", "visit_date")
+    return start_batches(stream, folder, score, every=every)
 
 
 def _learn(claims: DataFrame, state: Commit | None = None) -> dict[str, DataFrame]:

@@ -39,7 +39,7 @@ def start_file_load(
         first_lines = top_rows(accepted(parsed), 1, "claim_id", *_LINE_ORDER)
         offered = materialize(first_lines.select(*_LOADED_SCHEMA.names))
         stored = loads.read_all("claims", _LOADED_SCHEMA).select("claim_id")
-        # Asked this way round, the stored ids are only scanned while the delivery is small.
+        # A semi-join from the stored side lets Spark broadcast a small delivery and only scan.
         known = stored.join(offered, "claim_id", "left_semi")
         claims = offered.join(materialize(known), "claim_id", "left_anti")
         tables = {

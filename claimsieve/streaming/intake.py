@@ -1,12 +1,14 @@
 """Monitor the change feed: changes and money per employer over sliding windows of days."""
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimsieve.functions.measures import total
 from claimsieve.sources.upserts import UpsertTable
-from claimsieve.streaming.runner import start_batches
+from claimsieve.streaming.runner import first_deliveries, start_batches
 
 _WINDOW = ("window_start", "employer_id")
 _WINDOW_SCHEMA = (
@@ -22,22 +24,18 @@ def start_intake_windows(
 
     A late change updates its windows however old they are, and only updated windows are written.
     """
-    day = F.to_date("changed_at")
-    starts = F.array(*[F.date_sub(day, back) for back in range(window_days)])
-    is_new = F.col("change_type") == "new"
-    windows = (
-        changes.dropDuplicates(["change_id"])
-        .withColumn("window_start", F.explode(starts))
-        .groupBy(*_WINDOW)
-        .agg(
-            F.count("*").alias("change_count"),
-            F.count_if(is_new).alias("new_count"),
-            F.count_if(F.col("change_type") == "void").alias("void_count"),
-            total("claim_amount", where=is_new).alias("new_amount"),
-        )
+    windows = _window_table(changes.sparkSession, folder)
+
+    def add(increments: DataFrame, batch_id: int) -> None:
+        so_far = windows.rows_for(increments, before=batch_id)
+        sums = [F.sum(figure).alias(figure) for figure in increments.drop(*_WINDOW).columns]
+        windows.upsert(so_far.unionByName(increments).groupBy(*_WINDOW).agg(*sums), batch_id)
+
+    counted = first_deliveries(
+        changes.select("change_id", "changed_at", "change_type", "employer_id", "claim_amount")
     )
-    table = _window_table(changes.sparkSession, folder)
-    return start_batches(windows, folder, table.upsert, every=every, output_mode="update")
+    prepare = functools.partial(_window_figures, window_days=window_days)
+    return start_batches(counted, folder, add, every=every, prepare=prepare)
 
 
 def read_intake_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,3 +45,18 @@ def read_intake_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def _window_table(spark: SparkSession, folder: str) -> UpsertTable:
     return UpsertTable(spark, f"{folder}/windows", _WINDOW_SCHEMA, _WINDOW)
+
+
+def _window_figures(changes: DataFrame, window_days: int) -> DataFrame:
+    is_new = F.col("change_type") == "new"
+    return (
+        changes.groupBy(F.window("changed_at", f"{window_days} days", "1 day"), "employer_id")
+        .agg(
+            F.count("*").alias("change_count"),
+            F.count_if(is_new).alias("new_count"),
+            F.count_if(F.col("change_type") == "void").alias("void_count"),
+            total("claim_amount", where=is_new).alias("new_amount"),
+        )
+        .withColumn("window", F.to_date("window.start"))
+        .withColumnRenamed("window", "window_start")
+    )

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimsieve.schema import TABLE_SCHEMAS
@@ -20,13 +21,24 @@ def read_feed(
     return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives.
+
+    `dropDuplicates` would send all copies of a row to one task. An aggregate merges them before the
+    shuffle. Every distinct row stays in the state store, so select the needed columns first.
+    """
+    # In a stream this is the time of the batch, which stays the same when the batch is replayed.
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    is_first = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_first")
+    return timed.groupBy(*stream.columns).agg(is_first).where("_is_first").drop("_is_first")
+
+
 def start_batches(
     stream: DataFrame,
     folder: str,
     handle: Callable[[DataFrame, int], None],
     *,
     every: str | None,
-    output_mode: str = "append",
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
     """Call `handle(rows, batch_id)` for each batch. After a stop, the last batch may come again.
@@ -41,6 +53,6 @@ def start_batches(
         with scratch_scope(spark):
             handle(materialize(prepare(rows), reader=spark), batch_id)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(run_batch)
+    writer = stream.writeStream.outputMode("update").foreachBatch(run_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{folder}/checkpoint").start()

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from claimsieve.rules.scoring import Baseline
 from claimsieve.rules.settings import THRESHOLDS
 from claimsieve.sources.commits import CommitFolder
-from claimsieve.streaming.runner import start_batches
+from claimsieve.streaming.runner import first_deliveries, start_batches
 
 VERDICT_SCHEMA = (
     "change_id bigint, claim_id string, provider_z_score double, lower_bound double, "
@@ -15,13 +15,15 @@ VERDICT_SCHEMA = (
 )
 
 
-def arriving_claims(changes: DataFrame) -> DataFrame:
-    """The changes that carry a claim, each once however often it is delivered."""
-    return changes.where(F.col("change_type") != "void").dropDuplicates(["change_id"])
+def arriving_claims(changes: DataFrame, *extra_columns: str) -> DataFrame:
+    """What the rules need of the changes that carry a claim, each once however often it comes."""
+    needed = ("change_id", "claim_id", "provider_id", "diagnosis_category", "claim_amount")
+    with_claim = changes.where(F.col("change_type") != "void")
+    return first_deliveries(with_claim.select(*needed, *extra_columns))
 
 
 def verdicts(arrivals: DataFrame, baseline: Baseline, z_threshold: float) -> DataFrame:
-    """Judge each arrival by the provider rule and the amount rule."""
+    """Screen each arrival with the provider rule and the amount rule."""
     return baseline.apply(arrivals, z_threshold).select(
         "change_id",
         "claim_id",
@@ -45,7 +47,7 @@ def start_scoring(
     """Append a verdict for every change that is not a void. Pass the same baseline on a restart."""
     scored = CommitFolder(changes.sparkSession, f"{folder}/scored")
 
-    # Looking the baseline up per batch lets adaptive execution split a hot provider.
+    # Unlike a stream-static join, a lookup per batch can salt a hot provider.
     def score(arrivals: DataFrame, batch_id: int) -> None:
         scored.commit({"verdicts": verdicts(arrivals, baseline, z_threshold)}, batch_id)
 

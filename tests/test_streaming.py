@@ -1,5 +1,6 @@
 """The streaming jobs with late, repeated and out-of-order rows, and with stops in between."""
 
+import math
 import uuid
 from contextlib import contextmanager
 from datetime import date
@@ -16,6 +17,7 @@ from claimsieve.streaming.file_load import read_ledger, read_loaded_claims, star
 from claimsieve.streaming.runner import read_feed
 from claimsieve.streaming.scoring import read_verdicts, start_scoring
 from tests.support.books import arrow_table, audit, change, claim, claims_with, day, values
+from tests.support.session import settings
 
 
 class Feed:
@@ -27,7 +29,9 @@ class Feed:
         self.stream = read_feed(spark, str(self.folder), table)
 
     def deliver(self, *records):
-        pq.write_table(arrow_table(self.table, records), self.folder / f"{uuid.uuid4()}.parquet")
+        unfinished = self.folder / ".unfinished"
+        pq.write_table(arrow_table(self.table, records), unfinished)
+        unfinished.rename(self.folder / f"{uuid.uuid4()}.parquet")
 
 
 @pytest.fixture
@@ -93,6 +97,15 @@ def test_files_and_claims_are_loaded_once(spark, tmp_path, folder):
     assert values(read_loaded_claims(spark, folder), "claim_id") == list("ABCD")
 
 
+def test_the_first_line_wins_in_a_file_that_many_tasks_read(spark, tmp_path, folder):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "large.csv").write_text("\n".join(f"C{n // 700},,,,,,,{n},,," for n in range(2_000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        start_file_load(spark, str(inbox), folder).awaitTermination()
+    assert values(read_loaded_claims(spark, folder), "claim_amount") == [0, 700, 1_400]
+
+
 def test_each_change_is_scored_once(spark, changes, folder):
     baseline = Baseline.fit(claims_with(spark, claim_amount=[10, 20, 30, 40, 50]))
     high = change(1, 99_999, "new", 1, claim_amount=71)
@@ -104,6 +117,20 @@ def test_each_change_is_scored_once(spark, changes, folder):
     assert verdicts == [(1, True), (3, False)]
 
 
+def test_a_running_stream_merges_copies_before_it_shuffles(spark, changes, folder, capsys):
+    baseline = Baseline.fit(claims_with(spark, claim_amount=[10]))
+    query = start_scoring(changes.stream, baseline, folder, every="0 seconds")
+    try:
+        for change_id in (1, 2, 1):
+            changes.deliver(*[change(change_id, 0, "new", 1, claim_amount=math.nan)] * 1_000)
+            query.processAllAvailable()
+        query.explain()
+    finally:
+        query.stop()
+    assert "partial_min" in capsys.readouterr().out.rpartition("Exchange")[2]
+    assert values(read_verdicts(spark, folder), "change_id", by="change_id") == [1, 2]
+
+
 def test_adaptive_fences_follow_a_price_rise_but_verdicts_stay(spark, changes, folder):
     history = claims_with(spark, claim_amount=[100 + n % 20 for n in range(200)])
 

@@ -19,6 +19,7 @@ from claimsieve.sources.workspace import concurrently, materialize
 _MAX_CATEGORIES = 2_000
 
 _PROVIDERS_PER_TASK = 200_000
+_LEAST_TASKS = 4
 
 
 def cluster_providers(
@@ -82,11 +83,8 @@ def _profiles(claims: DataFrame, categories: list[str]) -> DataFrame:
 def _best_k_means(vectors: DataFrame, count: int, clusters: int, seeds: range) -> KMeansModel:
     """The tightest of several k-means runs, as a single run can settle on a poor solution."""
     # The seeding samples each partition in turn, so the layout must follow from the rows alone.
-    laid_out = (
-        vectors.repartition(math.ceil(count / _PROVIDERS_PER_TASK), "provider_id")
-        .sortWithinPartitions("provider_id")
-        .select("features")
-    )
+    tasks = max(math.ceil(count / _PROVIDERS_PER_TASK), _LEAST_TASKS)
+    laid_out = vectors.repartition(tasks, "provider_id").sortWithinPartitions("provider_id")
     runs = [KMeans(k=clusters, seed=seed, initSteps=4, predictionCol="cluster") for seed in seeds]
     models = concurrently(
         vectors.sparkSession, *[functools.partial(run.fit, laid_out) for run in runs]

@@ -67,7 +67,8 @@ def _parse_files(files: DataFrame) -> DataFrame:
     """Read and parse the listed files.
 
     The stream only lists them. Were it to read them too, one name with a glob character, such as
-    `claims[1].csv`, would make Spark 4.1 deliver every file of the batch twice.
+    `claims[1].csv`, would make Spark 4.1 deliver every file of the batch twice. Only the paths are
+    collected, a list that the file source holds anyway.
     """
     paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", row["path"]) for row in files.distinct().collect()]
     lines = read_lines(files.sparkSession, *paths)

@@ -19,9 +19,9 @@ THRESHOLD = 0.7
 
 # Common English insults to start from, by weight: plain ones, and those with innocent senses too.
 _INSULTS = {
-    1.0: "asshole*, bastard*, bitch*, cretin*, dumbass*, fuck*, idiot*, imbecile*, kill yourself, "
+    10.0: "asshole*, bastard*, bitch*, cretin*, dumbass*, fuck*, idiot*, imbecile*, kill yourself, "
     "moron*, piece of shit, scumbag*",
-    0.5: "dumb, hate you, jerk, loser, losers, scum, shut up, stupid",
+    5.0: "dumb, hate you, jerk, loser, losers, scum, shut up, stupid",
 }
 
 # Phrases in which one of those is no insult.
@@ -33,8 +33,12 @@ _INNOCENT_PHRASES = (
 _STEM_LETTERS = range(4, 11)
 _TERMS_AT_ONCE = 500_000
 
-# A learned entry must be this sure a sign, and be the best sign in this many toxic examples.
+# A learned entry must be this sure a sign, and this many times too good to be one by chance.
 _LEAST_PRECISION = 0.7
+_BEYOND_CHANCE = 20
+
+# It must also be among the few best signs of some toxic examples.
+_BEST_SIGNS = 5
 _LEAST_EXAMPLES = 2
 
 # Densities are calibrated in steps of which this many make a doubling.
@@ -49,13 +53,14 @@ def _starter_weights() -> dict[str, float]:
 class ToxicityModel:
     """A lexicon's `weights` and `exceptions`, and the `density` at which a text counts as toxic.
 
-    An entry is a word or phrase; with a closing `*` it is a stem. As it comes, the model knows a
-    few English insults, and finds one plain insult in 400 words toxic.
+    An entry is a word or phrase; with a closing `*` it is a stem. Its weight is the odds that a hit
+    lies in a toxic text. As it comes, the model knows a few English insults, and finds one plain
+    insult in 400 words toxic.
     """
 
     weights: Mapping[str, float] = field(default_factory=_starter_weights)
     exceptions: tuple[str, ...] = tuple(_INNOCENT_PHRASES.split(", "))
-    density: float = 0.05
+    density: float = 0.5
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Append `score`, from 0 to 1, and `predicted`: 1 from a score of 0.7 on, and else 0.
@@ -92,7 +97,7 @@ class ToxicityModel:
                 .groupBy("term")
                 .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
             )
-            learned = _best_signs(examples, _candidates(terms, toxic / total, max_entries))
+            learned = _best_signs(examples, _candidates(terms, max_entries))
             extended = ToxicityModel(
                 {**self.weights, **learned},
                 (*self.exceptions, *_innocent_words(terms, learned, max_entries)),
@@ -142,7 +147,7 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a task's toxic and clean examples each word and each stem occurs."""
+    """Each word's and stem's hits in a task's toxic and clean examples; a word counts once in each."""
     anywhere, in_toxic = Counter(), Counter()
 
     def drained() -> pa.RecordBatch:
@@ -155,8 +160,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text, is_toxic in zip(batch["text"], batch["is_toxic"].to_pylist()):
             words = set(folded_words(text.as_py()))
-            stems = {word[:size] for size in _STEM_LETTERS for word in words if len(word) >= size}
-            terms = [*words, *[stem + STEM for stem in stems]]
+            stems = [word[:n] + STEM for n in _STEM_LETTERS for word in words if len(word) >= n]
+            terms = [*words, *stems]
             anywhere.update(terms)
             in_toxic.update(terms if is_toxic else ())
             if len(anywhere) >= _TERMS_AT_ONCE:
@@ -165,54 +170,59 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield drained()
 
 
-def _candidates(terms: DataFrame, toxic_share: float, most: int) -> list[tuple[str, float]]:
+def _candidates(terms: DataFrame, most: int) -> list[tuple[str, float]]:
     """The terms that mark toxic examples beyond chance, with their weights, the strongest first.
 
     The evidence is a log likelihood ratio. Among `n` equally frequent terms, chance alone gives
     one about `log(n)` of it. Of terms with equal evidence, the most specific comes first.
     """
     toxic, clean = F.col("toxic"), F.col("clean")
-    terms = terms.withColumn("examples", toxic + clean)
-    precision = toxic / F.col("examples")
+    terms = terms.withColumn("hits", toxic + clean)
+    toxic_share = terms.agg(F.sum(toxic) / F.sum("hits")).first()[0]
+    if toxic_share in (None, 0, 1):
+        return []
+    precision = toxic / F.col("hits")
     evidence = toxic * F.log(precision / toxic_share) + F.coalesce(
         clean * F.log((1 - precision) / (1 - toxic_share)), F.lit(0.0)
     )
-    rivals = materialize(terms.groupBy("examples").agg(F.count("*").alias("rivals")))
+    rivals = materialize(terms.groupBy("hits").agg(F.count("*").alias("rivals")))
     is_sure = (toxic >= _LEAST_EXAMPLES) & (precision >= max(_LEAST_PRECISION, toxic_share))
     letters = F.length(F.rtrim("term", F.lit(STEM)))
     return (
-        matching(terms.where(is_sure), rivals, "examples")
-        .where(evidence > F.log("rivals"))
+        matching(terms.where(is_sure), rivals, "hits")
+        .where(evidence > F.log(F.col("rivals") * _BEYOND_CHANCE))
         .orderBy(evidence.desc(), letters.desc(), "term")
         .limit(most)
-        .select("term", (toxic + 1) / (F.col("examples") + 2))
+        .select("term", toxic / (clean + 1))
         .collect()
     )
 
 
 def _best_signs(examples: DataFrame, candidates: list[tuple[str, float]]) -> dict[str, float]:
-    """The candidates that are the strongest in enough toxic examples.
+    """The candidates that are among the strongest in enough toxic examples.
 
     This leaves out harmless words that merely keep company with insults, as in near copies.
     """
     strengths = {term: -place for place, (term, _) in enumerate(candidates)}
     shared = examples.sparkSession.sparkContext.broadcast(strengths)
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("array<string>")
     def strongest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matcher = Matcher(shared.value)
         for texts in batches:
-            hits = [matcher.hits(folded_words(text.as_py())) for text in texts]
-            yield pa.array([max(own)[1] if own else None for own in hits], pa.string())
+            hits = [sorted(set(matcher.hits(folded_words(text.as_py())))) for text in texts]
+            best = [[term for _, term in own[-_BEST_SIGNS:]] for own in hits]
+            yield pa.array(best, pa.list_(pa.string()))
 
-    votes = examples.where("is_toxic").select(strongest("text").alias("term")).groupBy("term")
-    votes = dict(votes.count().collect())
+    ballots = examples.where("is_toxic").select(strongest("text").alias("terms"))
+    votes = dict(ballots.select(F.explode("terms").alias("term")).groupBy("term").count().collect())
     return {term: weight for term, weight in candidates if votes.get(term, 0) >= _LEAST_EXAMPLES}
 
 
 def _innocent_words(terms: DataFrame, entries: Mapping[str, float], most: int) -> list[str]:
-    """The words that start with a learned stem, yet occur only in clean examples."""
+    """The words that start with a learned stem, yet recur in clean examples only."""
     stems = [entry.removesuffix(STEM) for entry in entries if entry.endswith(STEM)]
     has_stem = F.array_max(F.array(*[F.left("term", F.lit(n)).isin(stems) for n in _STEM_LETTERS]))
-    innocent = terms.where((F.col("toxic") == 0) & ~F.col("term").endswith(STEM) & has_stem)
+    is_clean = (F.col("toxic") == 0) & (F.col("clean") >= _LEAST_EXAMPLES)
+    innocent = terms.where(is_clean & ~F.col("term").endswith(STEM) & has_stem)
     return [row.term for row in innocent.orderBy(F.desc("clean"), "term").limit(most).collect()]

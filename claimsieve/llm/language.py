@@ -37,7 +37,7 @@ _TRIGRAMS_AT_ONCE = 1024
 class ProfileEncoder:
     """Turns texts into profiles. A letter's vector follows from the seed, so none is stored."""
 
-    dimensions: int = 2048
+    dimensions: int = 4096
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -127,7 +127,7 @@ class LanguageModel:
         """The rows whose text is in a learned language, unchanged.
 
         Texts without letters go, and so do those with a `score` under `min_score`. The default is
-        about twice what an unrelated text scores by chance in 2,048 dimensions.
+        three standard deviations of what an unrelated text scores by chance in 4,096 dimensions.
         """
         rows = self.identify(set_aside(docs, text=F.col("text")))
         return restore(rows.where((F.col("score") >= min_score) & (F.col("score") > 0)), docs)

@@ -7,9 +7,11 @@ one row.
 """
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.measures import holds
@@ -58,7 +60,8 @@ def attach_all(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFram
         joined = joined.withColumn("_origin", F.spark_partition_id())
     for (table, keys), hot in zip(lookups, hot_keys):
         if hot is not None:
-            joined, table = _salted(joined, table, keys, hot)
+            key_hash = _key_hash(rows, table, keys)
+            joined, table = _one_salt(joined, key_hash, hot), _every_salt(table, key_hash, hot)
             keys = [*keys, "_salt"]
         aliases = {key: f"_lookup_key_{number}" for number, key in enumerate(keys, len(helpers))}
         same_key = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
@@ -67,6 +70,33 @@ def attach_all(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFram
     return joined.drop(*helpers)
 
 
+@contextmanager
+def repeated_matching(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that does `matching(rows, table, key)`, for a loop over many tables.
+
+    The stored rows are salted, partitioned and sorted once, so only the tables are shuffled. What a
+    lost executor held is rebuilt from the stored rows. The key has the same type on both sides.
+    """
+    if fits_broadcast(rows):
+        yield lambda table: matching(rows, table, key)
+        return
+    key_hash, keys = F.xxhash64(key), [key]
+    if (hot := _probe(rows, key_hash)) is not None:
+        rows = _one_salt(rows.withColumn("_origin", F.spark_partition_id()), key_hash, hot)
+        keys.append("_salt")
+    laid_out = rows.drop("_origin").repartition(_partitions(rows), *keys).sortWithinPartitions(*keys)
+
+    def match(table: DataFrame) -> DataFrame:
+        salted = table if hot is None else _every_salt(table, key_hash, hot)
+        return laid_out.join(salted, keys).drop("_salt")
+
+    laid_out.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield match
+    finally:
+        laid_out.unpersist()
+
+
 def membership(members: DataFrame, key: str, flag: str) -> Lookup:
     """The lookup that gives `flag`: true if a row's key is in `members`, and null if not."""
     return members.select(key, F.lit(True).alias(flag)), [key]
@@ -79,12 +109,25 @@ def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
 
 def _hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The hashes of the keys that need salting and their number of `_pieces`, if there are any."""
-    hashes_alike = all(rows.schema[key].dataType == table.schema[key].dataType for key in keys)
-    if rows.isStreaming or not hashes_alike or fits_broadcast(table):
+    if rows.isStreaming or fits_broadcast(table):
         return None
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    probe = rows.select(*keys).sample(_PROBE_SHARE, seed=0)
-    sightings = probe.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+    return _probe(rows, _key_hash(rows, table, keys))
+
+
+def _key_hash(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the key in the type in which the join compares it, so that both sides agree."""
+    fields = rows.select(*keys).union(table.select(*keys)).schema
+    return F.xxhash64(*[F.col(key).cast(field.dataType) for key, field in zip(keys, fields)])
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _probe(rows: DataFrame, key_hash: Column) -> DataFrame | None:
+    partitions = _partitions(rows)
+    probe = rows.select(key_hash.alias("_key_hash")).sample(_PROBE_SHARE, seed=0)
+    sightings = probe.groupBy("_key_hash").count()
     share = F.col("count") / sightings.agg(F.sum("count")).scalar()
     hot = materialize(
         sightings.where(F.col("count") >= _LEAST_SIGHTINGS)
@@ -94,23 +137,22 @@ def _hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFra
     return None if hot.isEmpty() else hot
 
 
-def _salted(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Give each row one `_salt` of its key, and repeat the table's row for all of them.
+def _one_salt(rows: DataFrame, key_hash: Column, hot: DataFrame) -> DataFrame:
+    """Give each row one `_salt` of its key.
 
     The salt follows from the partition that a row came from. Unlike the row's values, that tells
     copies apart, and unlike a random number it is the same when a lost task is run again.
     """
+    return _salted(rows, key_hash, hot, F.col("_origin") % F.col("_pieces"))
 
-    def with_pieces(side: DataFrame) -> DataFrame:
-        # There are fewer hot keys than pieces, and each takes two numbers, whatever the data.
-        known = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash"), "left")
-        return known.withColumn("_pieces", F.coalesce("_pieces", F.lit(1))).drop("_key_hash")
 
-    one_salt = F.col("_origin") % F.col("_pieces")
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-    return (
-        with_pieces(rows).withColumn("_salt", one_salt).drop("_pieces"),
-        with_pieces(table).withColumn("_salt", every_salt).drop("_pieces"),
-    )
+def _every_salt(table: DataFrame, key_hash: Column, hot: DataFrame) -> DataFrame:
+    """Repeat each row of a table for every `_salt` of its key."""
+    return _salted(table, key_hash, hot, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
+
+
+def _salted(side: DataFrame, key_hash: Column, hot: DataFrame, salt: Column) -> DataFrame:
+    # There are fewer hot keys than pieces, and each takes two numbers, whatever the data.
+    known = side.join(F.broadcast(hot), key_hash == F.col("_key_hash"), "left")
+    known = known.withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))
+    return known.withColumn("_salt", salt).drop("_key_hash", "_pieces")

@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsieve.operators.lookup import attach
+from claimsieve.sources.workspace import fits_broadcast, materialize
+
 _EVERY_EMPLOYER = "*"
 _ONE_EMPLOYER = "="
 
@@ -39,6 +42,9 @@ def per_employer_list(rows: DataFrame, saved_filters: DataFrame) -> DataFrame:
     Appends `filter_id` and `only_flagged`. A row lies in two scopes, its employer's and
     everyone's, and a filter lists scopes, so the match is an equi-join. Aggregate `rows` by
     employer first where the report allows it.
+
+    If the filters are too many to broadcast, rows are shuffled by employer alone. The filters for
+    everyone, which each row needs anyway, then reach it as one list of ids.
     """
     listed = F.transform(
         F.array_distinct("employer_ids"), lambda employer: F.concat(F.lit(_ONE_EMPLOYER), employer)
@@ -47,9 +53,18 @@ def per_employer_list(rows: DataFrame, saved_filters: DataFrame) -> DataFrame:
     filter_scopes = saved_filters.select(
         "filter_id", "only_flagged", F.explode(wanted).alias("_scope")
     )
-    row_scopes = F.array(F.lit(_EVERY_EMPLOYER), F.concat(F.lit(_ONE_EMPLOYER), "employer_id"))
-    scoped = rows.withColumn("_scope", F.explode(row_scopes))
-    return scoped.join(filter_scopes, "_scope").drop("_scope")
+    own_scope = F.concat(F.lit(_ONE_EMPLOYER), "employer_id")
+    if fits_broadcast(saved_filters):
+        scoped = rows.withColumn("_scope", F.explode(F.array(F.lit(_EVERY_EMPLOYER), own_scope)))
+        return scoped.join(F.broadcast(filter_scopes), "_scope").drop("_scope")
+    filters = F.collect_list(F.struct("filter_id", "only_flagged")).alias("_filters")
+    by_scope = materialize(filter_scopes.groupBy("_scope").agg(filters))
+    everyones = by_scope.where(F.col("_scope") == _EVERY_EMPLOYER).select("_filters").scalar()
+    return (
+        attach(rows.withColumn("_scope", own_scope), by_scope, "_scope")
+        .withColumn("_filters", F.flatten(F.array_compact(F.array("_filters", everyones))))
+        .select(*rows.columns, F.inline("_filters"))
+    )
 
 
 def per_saved_filter(rows: DataFrame, saved_filters: DataFrame) -> DataFrame:

@@ -71,12 +71,18 @@ def store(frame: DataFrame, path: str, reader: SparkSession | None = None) -> Da
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the files that a frame reads are within the session's limit for broadcasts."""
+    """Whether the files that a frame reads are within the session's limit for broadcasts.
+
+    A frame without files is judged by Spark's estimate, which is huge where the size is unknown.
+    """
     spark = table.sparkSession
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()
     number, unit = re.fullmatch(r"\s*(-?\d+)([kmgtp]?)b?\s*", setting).groups()
     limit = int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-    sizes = (Folder(spark, unquote(file)).size() for file in table.inputFiles())
+    files = table.inputFiles()
+    if not files:
+        return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    sizes = (Folder(spark, unquote(file)).size() for file in files)
     return all(total <= limit for total in itertools.accumulate(sizes))
 
 

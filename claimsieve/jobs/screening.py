@@ -30,15 +30,24 @@ def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def screen_deliveries(
-    spark: SparkSession, inbox: str, folder: str, thresholds: Thresholds = THRESHOLDS
+    spark: SparkSession,
+    inbox: str,
+    folder: str,
+    thresholds: Thresholds = THRESHOLDS,
+    *,
+    by_header: bool = False,
 ) -> Commit:
     """Screen a folder of delivered CSV files from end to end.
 
     Publishes the accepted lines of all files, scored together, as the snapshot `scored`, and the
-    other lines with their file and reason as `rejects`. The files are parsed once.
+    other lines with their file and reason as `rejects`. The files are parsed once; for `by_header`
+    see `parse_lines`. If no line is accepted, an earlier snapshot stays and that is an error.
     """
     with scratch_scope(spark):
-        parsed = materialize(parse_lines(read_lines(spark, inbox)))
+        parsed = materialize(parse_lines(read_lines(spark, inbox), by_header=by_header))
+        if CommitFolder(spark, folder).commits() and accepted(parsed).isEmpty():
+            reasons = dict(rejected(parsed).groupBy("reason").count().collect())
+            raise ValueError(f"no line in {inbox} is a claim, so {folder} stays as it is: {reasons}")
         scored = _snapshot(accepted(parsed).select(*CLAIM_COLUMNS), thresholds)
         return CommitFolder(spark, folder).replace({"scored": scored, "rejects": rejected(parsed)})
 

@@ -1,11 +1,15 @@
-"""CSV exports that read back exactly, whatever the text holds."""
+"""CSV exports that read back exactly, whatever the text holds, and other trusted CSV files."""
+
+import dataclasses
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from claimsieve.rules.settings import COLUMNS
 from claimsieve.schema import CLAIM_SCHEMA
 from claimsieve.sources.commits import CommitFolder
+from claimsieve.sources.inbox import open_files
 
 _DIALECT = {
     "header": "true",
@@ -15,6 +19,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_STRICT = {"mode": "FAILFAST", "enforceSchema": "false"}
 
 # Quoted line breaks keep a file from being split between tasks, so files are kept moderate.
 _ROWS_PER_FILE = 2_000_000
@@ -32,9 +37,23 @@ def claim_files(spark: SparkSession, path: str) -> str:
     return f"{exports[-1].path}/claims" if exports else path
 
 
-def read_claims_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the claims in a folder's current export, or in any trusted CSV file or folder."""
-    return read_csv(spark, claim_files(spark, path), CLAIM_SCHEMA)
+def read_claims_csv(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
+    """Read the claims in a folder's current export, or in any trusted CSV file or folder.
+
+    Other files than exports are read by their header, which they must all share. It names at least
+    the five columns that the rules read, in any order; unknown columns are kept as text. Lines may
+    end in any usual way, and an unreadable record is an error. Large files are split between tasks,
+    unless `multiline` allows line breaks inside quotes.
+    """
+    if (export := claim_files(spark, path)) != path:
+        return read_csv(spark, export, CLAIM_SCHEMA)
+    reader, paths = open_files(spark, path)
+    dialect = {option: value for option, value in _DIALECT.items() if option != "lineSep"}
+    as_text = reader.options(**dialect, **_STRICT, multiLine=multiline).csv(paths).schema
+    if missing := [name for name in dataclasses.astuple(COLUMNS) if name not in as_text.names]:
+        raise ValueError(f"the header in {path} lacks {', '.join(missing)}")
+    known = {field.name: field for field in CLAIM_SCHEMA}
+    return reader.schema(StructType([known.get(own.name, own) for own in as_text])).csv(paths)
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -45,9 +64,8 @@ def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> No
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read trusted CSV files. A wrong header or an unreadable record is an error."""
-    strict = {"multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
-    return spark.read.schema(schema).options(**_DIALECT, **strict).csv(path)
+    """Read what `write_csv` wrote. A wrong header or an unreadable record is an error."""
+    return spark.read.schema(schema).options(**_DIALECT, **_STRICT, multiLine=True).csv(path)
 
 
 def _as_field(field: StructField) -> Column:

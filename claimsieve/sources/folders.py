@@ -1,16 +1,23 @@
 """The few folder operations that Spark's readers and writers do not offer."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """The path with its glob characters escaped, so that it stands for itself alone."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Folder:
     """A folder on any file system that the cluster's Hadoop client can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._to_path(self.path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:
@@ -20,6 +27,23 @@ class Folder:
         entries = self._file_system.listStatus(self._path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def files(self, pattern: str = "*") -> dict[str, int]:
+        """The sizes of the folder's own files whose names match a glob pattern."""
+        matches = self._file_system.globStatus(self._to_path(f"{literal_path(self.path)}/{pattern}"))
+        return {file.getPath().getName(): file.getLen() for file in matches or () if file.isFile()}
+
+    def is_file(self) -> bool:
+        """Whether the path names a file instead."""
+        return self._file_system.isFile(self._path)
+
+    def qualified(self) -> str:
+        """The absolute path, with its scheme."""
+        return self._file_system.makeQualified(self._path).toString()
+
+    def uri_of(self, name: str) -> str:
+        """The encoded URI of one of the folder's entries."""
+        return self._to_path(f"{self.qualified()}/{name}").toUri().toString()
+
     def size(self) -> int:
         """The bytes in the folder, or in the file if the path names one."""
         return self._file_system.getContentSummary(self._path).getLength()

@@ -1,6 +1,6 @@
 """Load delivered claim files as they arrive: each file once, and each claim once."""
 
-import re
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +12,11 @@ from claimsieve.operators.numbering import top_rows
 from claimsieve.schema import CLAIM_SCHEMA
 from claimsieve.sources.commits import CommitFolder
 from claimsieve.sources.deliveries import accepted, is_accepted, parse_lines, read_lines, rejected
-from claimsieve.sources.workspace import materialize
+from claimsieve.sources.inbox import delivered_files
+from claimsieve.sources.workspace import materialize, new_folder, scratch_scope
 from claimsieve.streaming.runner import start_batches
 
 _LINE_ORDER = ("file_name", "split_start", "line_order")
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LOADED_SCHEMA = StructType(list(CLAIM_SCHEMA)).add("file_name", "string")
 _LEDGER_SCHEMA = (
     "file_name string, accepted_lines bigint, rejected_lines bigint, "
@@ -24,33 +24,41 @@ _LEDGER_SCHEMA = (
 )
 
 
-def start_file_load(
-    spark: SparkSession, inbox: str, folder: str, *, every: str | None = None
-) -> StreamingQuery:
-    """Load the CSV files in `inbox` that have not been loaded before.
+def load_new_files(
+    spark: SparkSession,
+    inbox: str,
+    folder: str,
+    *,
+    load_bytes: int = 16 * 2**30,
+    load_files: int = 10_000,
+) -> None:
+    """Load the files in `inbox` that are not in the ledger, whatever their names and sizes.
 
     A claim is stored from its first accepted line: the earliest load, then the smallest file name,
     then the earliest line. A file that is sent again under another name therefore adds nothing.
+    A backlog is worked off by name, in loads of up to `load_files` files and about `load_bytes`.
     A load's claims, rejected lines and ledger rows become visible together.
     """
     loads = CommitFolder(spark, f"{folder}/loads")
+    waiting = delivered_files(spark, inbox)
+    for (loaded,) in read_ledger(spark, folder).select("file_name").toLocalIterator():
+        waiting.pop(loaded, None)
+    for names in _in_loads(waiting, load_bytes, load_files):
+        with scratch_scope(spark):
+            loads.commit(_load(spark, inbox, names, loads.read_all("claims", _LOADED_SCHEMA)))
 
-    def load(parsed: DataFrame, batch_id: int) -> None:
-        first_lines = top_rows(accepted(parsed), 1, "claim_id", *_LINE_ORDER)
-        offered = materialize(first_lines.select(*_LOADED_SCHEMA.names))
-        stored = loads.read_all("claims", _LOADED_SCHEMA).select("claim_id")
-        # A semi-join from the stored side lets Spark broadcast a small delivery and only scan.
-        known = stored.join(offered, "claim_id", "left_semi")
-        claims = offered.join(materialize(known), "claim_id", "left_anti")
-        tables = {
-            "claims": claims,
-            "rejects": rejected(parsed).drop("line_order"),
-            "ledger": _ledger_rows(parsed, claims),
-        }
-        loads.commit(tables, batch_id)
 
-    new_files = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA).load(inbox)
-    return start_batches(new_files.select("path"), folder, load, every=every, prepare=_parse_files)
+def start_file_load(
+    spark: SparkSession, inbox: str, folder: str, *, every: str | None = None
+) -> StreamingQuery:
+    """Run `load_new_files` once, or at every trigger, like the other streams.
+
+    The ledger says what has been loaded, so the stream is only a clock. Spark's file source would
+    overlook the files whose names start with `_` or `.`.
+    """
+    clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    scratch = new_folder(spark, "clock")
+    return start_batches(clock, scratch, lambda *_: load_new_files(spark, inbox, folder), every=every)
 
 
 def read_loaded_claims(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,16 +71,34 @@ def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return CommitFolder(spark, f"{folder}/loads").read_all("ledger", _LEDGER_SCHEMA)
 
 
-def _parse_files(files: DataFrame) -> DataFrame:
-    """Read and parse the listed files.
-
-    The stream only lists them. Were it to read them too, one name with a glob character, such as
-    `claims[1].csv`, would make Spark 4.1 deliver every file of the batch twice. Only the paths are
-    collected, a list that the file source holds anyway.
-    """
-    paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", row["path"]) for row in files.distinct().collect()]
-    lines = read_lines(files.sparkSession, *paths)
-    return parse_lines(lines.withColumn("line_order", F.monotonically_increasing_id()))
+def _in_loads(sizes: Mapping[str, int], most_bytes: int, most_files: int) -> Iterator[list[str]]:
+    names, size = [], 0
+    for name in sorted(sizes):
+        names.append(name)
+        size += sizes[name]
+        if size >= most_bytes or len(names) >= most_files:
+            yield names
+            names, size = [], 0
+    if names:
+        yield names
+
+
+def _load(
+    spark: SparkSession, inbox: str, names: list[str], stored: DataFrame
+) -> dict[str, DataFrame]:
+    lines = read_lines(spark, inbox, names).withColumn("line_order", F.monotonically_increasing_id())
+    parsed = materialize(parse_lines(lines))
+    first_lines = top_rows(accepted(parsed), 1, "claim_id", *_LINE_ORDER)
+    offered = materialize(first_lines.select(*_LOADED_SCHEMA.names))
+    # A semi-join from the stored side lets Spark broadcast a small delivery and only scan.
+    known = stored.select("claim_id").join(offered, "claim_id", "left_semi")
+    claims = offered.join(materialize(known), "claim_id", "left_anti")
+    files = spark.range(1).select(F.explode(F.split(F.lit("/".join(names)), "/")).alias("file_name"))
+    return {
+        "claims": claims,
+        "rejects": rejected(parsed).drop("line_order"),
+        "ledger": files.join(_ledger_rows(parsed, claims), "file_name", "left").fillna(0),
+    }
 
 
 def _ledger_rows(parsed: DataFrame, claims: DataFrame) -> DataFrame:
@@ -83,4 +109,4 @@ def _ledger_rows(parsed: DataFrame, claims: DataFrame) -> DataFrame:
     added = claims.groupBy("file_name").agg(
         F.count("*").alias("stored_claims"), total("claim_amount").alias("stored_amount")
     )
-    return lines.join(added, "file_name", "left").fillna(0)
+    return lines.join(added, "file_name", "left")

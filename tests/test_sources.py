@@ -9,6 +9,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from claimsieve import score_claims
+from claimsieve.jobs.screening import read_snapshot, screen_deliveries
 from claimsieve.schema import CLAIM_COLUMNS, LABEL
 from claimsieve.sources import deliveries, workspace
 from claimsieve.sources.claim_store import ClaimStore
@@ -33,6 +35,48 @@ def test_delivered_lines_become_typed_rows(spark, tmp_path):
     assert rows.collect() == [("from windows.csv", *typed)]
 
 
+def test_files_are_read_whatever_their_names_and_markers_are_not(spark, tmp_path):
+    inbox = tmp_path / "in [box]"
+    inbox.mkdir()
+    names = ["a.csv", "_b.csv", ".c.csv", "_d=1.csv", "_metadata.csv", "_E [1] 5%+*.csv"]
+    for name in [*names, "_SUCCESS", "f.csv._COPYING_"]:
+        (inbox / name).write_text(RECORD)
+    read = deliveries.read_deliveries(spark, str(inbox))
+    assert values(read, "file_name", by="file_name") == sorted(names)
+    assert deliveries.read_deliveries(spark, str(inbox / "_b.csv")).count() == 1
+    screened = screen_deliveries(spark, str(inbox), f"{tmp_path}/out")
+    assert screened.read("scored").count() == len(names)
+
+
+@pytest.fixture
+def ordinary_file(tmp_path):
+    """No id and no label, another order, an extra column and Windows line endings."""
+    header = "visit_date,note,claim_amount,provider_id,patient_id,diagnosis_category"
+    lines = [f'2025-01-01,"a, b",{100 + n % 7},P,{n},Dental' for n in range(1, 500)]
+    path = tmp_path / "_claims.csv"
+    path.write_bytes("\r\n".join([header, "2025-01-01,,9000,P,0,Dental", *lines, ""]).encode())
+    return str(path)
+
+
+def test_an_ordinary_file_is_read_by_its_header_in_many_tasks(spark, ordinary_file):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        claims = read_claims_csv(spark, ordinary_file)
+        assert claims.select(F.spark_partition_id()).distinct().count() > 3
+        scored = score_claims(claims).groupBy("note", "diagnosis_category", "is_flagged").count()
+        assert set(scored.collect()) == {(None, "Dental", True, 1), ("a, b", "Dental", False, 499)}
+
+
+def test_screening_goes_by_header_and_never_replaces_claims_by_none(spark, ordinary_file, tmp_path):
+    folder = f"{tmp_path}/out"
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        stored = screen_deliveries(spark, ordinary_file, folder, by_header=True)
+    assert stored.read("rejects").isEmpty()
+    with pytest.raises(ValueError, match="'field_count': 501"):
+        screen_deliveries(spark, ordinary_file, folder)
+    flags = values(read_snapshot(spark, folder), "is_flagged", by="patient_id")
+    assert flags == [True] + [False] * 499
+
+
 def test_each_broken_line_gets_its_first_reason_and_spoils_no_other(spark, tmp_path):
     reasons = {
         RECORD.replace('Nose"', "Nose"): "field_count",
@@ -107,6 +151,9 @@ def test_exporting_twice_leaves_one_copy_and_touches_nothing_else(spark, tmp_pat
 
 def test_a_trusted_file_with_other_columns_is_an_error(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"{HEADER.replace('patient_id', 'member')}\n{RECORD}\n")
+    with pytest.raises(ValueError, match="lacks patient_id"):
+        read_claims_csv(spark, str(tmp_path))
+    (tmp_path / "b.csv").write_text(f"{HEADER}\n{RECORD}\n")
     with pytest.raises(Exception, match="a.csv"):
         read_claims_csv(spark, str(tmp_path)).collect()
 
@@ -192,6 +239,12 @@ def test_the_broadcast_check_follows_the_sessions_limit(spark, tmp_path, limit,
         assert workspace.fits_broadcast(stored) == fits
 
 
+def test_a_table_without_files_is_large_unless_known_to_be_small(spark):
+    assert workspace.fits_broadcast(spark.range(10))
+    assert not workspace.fits_broadcast(spark.range(10**10))
+    assert not workspace.fits_broadcast(spark.createDataFrame([(1,)], "id long"))
+
+
 def test_a_scope_removes_its_own_scratch_tables_only(spark):
     def stored_file():
         return Path(workspace.materialize(spark.range(1)).inputFiles()[0].removeprefix("file:"))

@@ -7,14 +7,10 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.measures import ratio, tally, total
 from claimsieve.investigation.patients import burst_claims
-from claimsieve.operators.graphs import (
-    both_directions,
-    connected_components,
-    modularity_communities,
-)
-from claimsieve.operators.lookup import attach, attach_all, matching
+from claimsieve.operators.graphs import connected_components, modularity_communities
+from claimsieve.operators.lookup import attach, attach_all, repeated_matching
 from claimsieve.operators.numbering import number_rows, top_rows
-from claimsieve.operators.overlap import overlapping_pairs
+from claimsieve.operators.overlap import overlap_graph, overlapping_pairs
 from claimsieve.rules.provider import exceeds, fit_provider_scores
 from claimsieve.rules.settings import THRESHOLDS, Thresholds
 from claimsieve.sources.workspace import concurrently, materialize, materialize_step
@@ -49,9 +45,7 @@ def provider_rings(
     A ring is named after its smallest provider id.
     """
     links = patient_links(burst_claims(claims, thresholds))
-    pairs = overlapping_pairs(links, "provider_id", "patient_id", min_shared)
-    edges = materialize(pairs.select("a", "b"))
-    degrees = both_directions(edges).groupBy(F.col("a").alias("vertex")).count()
+    edges, degrees = overlap_graph(links, "provider_id", "patient_id", min_shared)
     rings = connected_components(edges).join(degrees, "vertex")
     return rings.toDF("provider_id", "ring_id", "ring_size", "link_count")
 
@@ -80,14 +74,20 @@ def propagate_risk(
     seed = F.col("flagged_provider").cast("double")
     blended = restart * seed + (1 - restart) * F.col("risk")
 
-    def spread(risks: DataFrame) -> DataFrame:
-        patient_risks = materialize(_mean_risk(links, risks, "provider_id", "patient_id"))
-        company = _mean_risk(links, patient_risks, "patient_id", "provider_id")
-        return providers.join(company, "provider_id").withColumn("risk", blended)
-
     risks = providers.withColumn("risk", seed)
-    for _ in range(iterations):
-        risks = materialize_step(claims.sparkSession, functools.partial(spread, risks))
+    with (
+        repeated_matching(links, "provider_id") as by_provider,
+        repeated_matching(links, "patient_id") as by_patient,
+    ):
+
+        def spread(risks: DataFrame) -> DataFrame:
+            treated = by_provider(risks.select("provider_id", "risk"))
+            patient_risks = materialize(_mean_risk(treated, "patient_id"))
+            company = _mean_risk(by_patient(patient_risks), "provider_id")
+            return providers.join(company, "provider_id").withColumn("risk", blended)
+
+        for _ in range(iterations):
+            risks = materialize_step(claims.sparkSession, functools.partial(spread, risks))
     return risks
 
 
@@ -144,6 +144,5 @@ def rank_communities(scored: DataFrame, providers: DataFrame, patients: DataFram
     return number_rows(figures, F.desc("flagged_share"), "community_id")
 
 
-def _mean_risk(links: DataFrame, risks: DataFrame, source: str, target: str) -> DataFrame:
-    linked = matching(links, risks.select(source, "risk"), source)
+def _mean_risk(linked: DataFrame, target: str) -> DataFrame:
     return linked.groupBy(target).agg(F.avg("risk").alias("risk"))

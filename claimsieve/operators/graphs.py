@@ -41,14 +41,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return attach(labels, materialize(components), "label").drop("label")
 
 
-def modularity_communities(edges: DataFrame, max_passes: int = 20) -> DataFrame:
+def modularity_communities(edges: DataFrame) -> DataFrame:
     """Per `vertex` of a stored graph with a `weight` per edge: its `community`.
 
     Greedy modularity clustering (Clauset, Newman and Moore, 2004) with many merges per pass. Each
     community finds the neighbour to which it has the most weight beyond what chance would give.
     It joins that neighbour if the neighbour is larger and is not moving itself. Allowing for
-    chance keeps a hub from drawing in the whole graph. It ends when no merge gains anything, or
-    after `max_passes`; either way every vertex has a community, named after one of its vertices.
+    chance keeps a hub from drawing in the whole graph. Every pass merges some communities, and it
+    ends when no merge gains anything. A community is named after one of its vertices.
     """
     graph = both_directions(edges)
     labels = _own_labels(graph)
@@ -60,7 +60,7 @@ def modularity_communities(edges: DataFrame, max_passes: int = 20) -> DataFrame:
     # Both ends of an edge break ties alike, so the best edge of all is chosen from both sides.
     tie_break = F.xxhash64(F.least("a", "b"), F.greatest("a", "b"))
     best = F.max(F.struct(gain, tie_break, F.col("b").alias("to"), is_upward.alias("is_upward")))
-    for _ in range(max_passes):
+    while True:
         volumes = materialize(graph.groupBy("a").agg(F.sum("weight").alias("a_volume")))
         weighed = attach_all(graph, (volumes, ["a"]), (volumes.toDF("b", "b_volume"), ["b"]))
         wishes = materialize(

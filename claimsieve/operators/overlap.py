@@ -1,11 +1,20 @@
-"""All pairs of sets that share several members: an exact overlap join."""
+"""Sets that share several members: an exact overlap join, and the graph that it defines."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimsieve.operators.graphs import both_directions
 from claimsieve.operators.lookup import matching
 from claimsieve.operators.numbering import top_rows
-from claimsieve.sources.workspace import materialize
+from claimsieve.sources.workspace import concurrently, materialize
+
+# A member's owners are cut into blocks of about this many, which are paired in different tasks.
+_BLOCK_OWNERS = 128
+
+# Of the members with more owners than a block, this many are handled as hubs.
+_MOST_HUBS = 64
 
 
 def overlapping_pairs(links: DataFrame, owner: str, member: str, min_shared: int) -> DataFrame:
@@ -18,33 +27,65 @@ def overlapping_pairs(links: DataFrame, owner: str, member: str, min_shared: int
     owner sets aside its `min_shared - 1` most widespread members. The rarest member that two
     owners share is then set aside by neither, so candidates need only be sought among the rest.
     The members set aside are counted afterwards, with a fixed number of lookups per candidate.
+    Where a widespread member remains, its candidates are made block by block in many tasks.
+    """
+    shareable, _ = _shareable(links, owner, member)
+    return _pairs(shareable, min_shared, is_hub=F.lit(False))
+
+
+def overlap_graph(
+    links: DataFrame, owner: str, member: str, min_shared: int
+) -> tuple[DataFrame, DataFrame]:
+    """Stored edges that connect the same owners as `overlapping_pairs`, and each one's `degree`.
+
+    A few hubs, members that very many owners have, can make all those owners a clique. Owners with
+    the same hubs therefore form a class, whose pairs are counted and not listed. Only the pairs of
+    classes, and the pairs that their hubs alone do not link, are made.
     """
+    shareable, reach = _shareable(links, owner, member)
+    widest = reach.where(F.col("reach") > _BLOCK_OWNERS).orderBy(F.desc("reach"), "member")
+    is_hub = F.col("member").isin([row["member"] for row in widest.take(_MOST_HUBS)])
+    pairs, (class_edges, class_degrees) = concurrently(
+        links.sparkSession,
+        lambda: materialize(_pairs(shareable, min_shared, is_hub).select("a", "b")),
+        lambda: _class_graph(shareable.where(is_hub), min_shared),
+    )
+    counted = class_degrees.union(both_directions(pairs).select("a", F.lit(1)))
+    degrees = counted.groupBy("vertex").agg(F.sum("degree").alias("degree"))
+    return materialize(pairs.union(class_edges)), degrees.where(F.col("degree") > 0)
+
+
+def _shareable(links: DataFrame, owner: str, member: str) -> tuple[DataFrame, DataFrame]:
+    """The links of the members with several owners, and each such member's number of owners."""
     links = links.select(F.col(owner).alias("owner"), F.col(member).alias("member"))
     reach = links.groupBy("member").agg(F.count("*").alias("reach")).where(F.col("reach") > 1)
-    shareable = materialize(matching(links, materialize(reach), "member"))
+    reach = materialize(reach)
+    return materialize(matching(links, reach, "member")), reach
+
+
+def _pairs(shareable: DataFrame, min_shared: int, is_hub: Column) -> DataFrame:
+    """The overlapping pairs, but for those that have `min_shared` hubs in common."""
+    is_widespread = is_hub | (F.col("position") < min_shared)
     set_aside = materialize(
-        top_rows(shareable, min_shared, "owner", F.desc("reach"), "member")
+        top_rows(shareable, min_shared + _MOST_HUBS, "owner", F.desc("reach"), "member")
         .groupBy("owner")
         .agg(
-            F.collect_list(F.when(F.col("position") < min_shared, F.col("member"))).alias("aside"),
+            F.collect_list(F.when(is_widespread, F.col("member"))).alias("aside"),
+            F.collect_list(F.when(is_hub, F.col("member"))).alias("hubs"),
             F.count("*").alias("members"),
         )
-        .where(F.col("members") == min_shared)
+        .where(F.col("members") >= min_shared)
         .drop("members")
     )
     is_aside = F.array_contains("aside", F.col("member"))
     rare = materialize(matching(shareable, set_aside, "owner").where(~is_aside))
-
-    def side(name: str) -> DataFrame:
-        return rare.select("member", "owner", "aside").toDF("member", name, f"{name}_aside")
-
     candidates = materialize(
-        side("a")
-        .join(side("b"), "member")
-        .where(F.col("a") < F.col("b"))
+        pair_owners(rare, "aside", "hubs")
+        .where(F.size(F.array_intersect("a_hubs", "b_hubs")) < min_shared)
         .groupBy("a", "b", F.array_union("a_aside", "b_aside").alias("unchecked"))
         .agg(F.count("*").alias("shared"))
     )
+    links = shareable.select("owner", "member")
     widespread_hits = (
         candidates.select("a", "b", F.explode("unchecked").alias("member"))
         .join(links.withColumnRenamed("owner", "a"), ["a", "member"], "left_semi")
@@ -58,3 +99,45 @@ def overlapping_pairs(links: DataFrame, owner: str, member: str, min_shared: int
         .agg(F.sum("shared").alias("shared"))
         .where(F.col("shared") >= min_shared)
     )
+
+
+def pair_owners(links: DataFrame, *carried: str) -> DataFrame:
+    """Per `member`, which has at most `reach` owners: their pairs `a` < `b`, evenly spread.
+
+    The number of tasks is fixed, as adaptive execution would merge them for their small input.
+    """
+    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = F.least(F.ceil(F.col("reach") / _BLOCK_OWNERS), F.lit(math.ceil(4 * math.sqrt(tasks))))
+    own = F.pmod(F.xxhash64("owner"), blocks)
+    every = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
+    tile = ["member", "row", "column"]
+
+    def side(name: str, row: Column, column: Column) -> DataFrame:
+        rows = links.select("member", row, column, "owner", *carried)
+        rows = rows.toDF(*tile, name, *[f"{name}_{own_name}" for own_name in carried])
+        return rows.repartition(tasks, *tile)
+
+    return side("a", own, every).join(side("b", every, own), tile).where(F.col("a") < F.col("b"))
+
+
+def _class_graph(hub_links: DataFrame, min_shared: int) -> tuple[DataFrame, DataFrame]:
+    """Edges and degrees for the owners that their hubs alone link. A class is named by its `head`."""
+    hubs = F.sort_array(F.collect_list("member")).alias("hubs")
+    owners = materialize(hub_links.groupBy("owner").agg(hubs).where(F.size("hubs") >= min_shared))
+    if owners.isEmpty():
+        return owners.select("owner", "owner"), owners.select("owner", F.lit(0)).toDF("vertex", "degree")
+    classes = materialize(
+        owners.groupBy("hubs").agg(F.min("owner").alias("head"), F.count("*").alias("size"))
+    )
+    class_links = classes.select("head", F.explode("hubs").alias("hub"))
+    pairs = materialize(overlapping_pairs(class_links, "head", "hub", min_shared).select("a", "b"))
+    partners = matching(both_directions(pairs), classes.select(F.col("head").alias("b"), "size"), "b")
+    degrees = materialize(
+        classes.select("head", (F.col("size") - 1).alias("degree"))
+        .union(partners.select("a", "size"))
+        .groupBy("head")
+        .agg(F.sum("degree").alias("degree"))
+    )
+    headed = materialize(matching(owners, classes, "hubs").select("owner", "head"))
+    edges = headed.where(F.col("owner") != F.col("head")).union(pairs)
+    return edges, matching(headed, degrees, "head").select(F.col("owner").alias("vertex"), "degree")

@@ -10,12 +10,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from claimsieve.operators import sampling
+from claimsieve.operators import overlap, sampling
 from claimsieve.operators.batches import split_by_range
 from claimsieve.operators.graphs import connected_components, modularity_communities
 from claimsieve.operators.lookup import attach, matching
 from claimsieve.operators.numbering import number_rows, top_rows
-from claimsieve.operators.overlap import overlapping_pairs
+from claimsieve.operators.overlap import overlap_graph, overlapping_pairs
 from claimsieve.operators.quantiles import exact_quantiles
 from claimsieve.sources.workspace import materialize
 from tests.support.books import values
@@ -144,6 +144,40 @@ def test_overlap_join_does_not_pair_up_the_owners_of_a_universal_member(spark):
     assert overlapping_pairs(links, "id", "member", 3).count() == 100_000
 
 
+@pytest.mark.parametrize("most_hubs", [4, 64])
+def test_overlaps_stay_exact_with_blocks_and_hubs(spark, monkeypatch, most_hubs):
+    monkeypatch.setattr(overlap, "_BLOCK_OWNERS", 8)
+    monkeypatch.setattr(overlap, "_MOST_HUBS", most_hubs)
+    rng = random.Random(most_hubs)
+    members = {
+        owner: {*rng.sample(range(-5, 0), rng.randrange(4)), owner // 3, 100 + owner // 2}
+        for owner in range(120)
+    }
+    links = frame(spark, [(o, m) for o, held in members.items() for m in held], "shop", "buyer")
+    shared = [(a, b, len(members[a] & members[b])) for a, b in itertools.combinations(members, 2)]
+    expected = [pair for pair in shared if pair[2] >= 3]
+    assert sorted(overlapping_pairs(links, "shop", "buyer", 3).collect()) == expected
+
+    def groups(pairs):
+        group = {owner: frozenset([owner]) for owner in members}
+        for a, b, *_ in pairs:
+            group.update(dict.fromkeys(joined := group[a] | group[b], joined))
+        return group
+
+    edges, degrees = overlap_graph(links, "shop", "buyer", 3)
+    assert dict(degrees.collect()) == Counter(end for pair in expected for end in pair[:2])
+    assert groups(edges.collect()) == groups(expected)
+
+
+@pytest.mark.parametrize("universal", [3, 5])
+def test_a_clique_is_counted_and_not_listed(spark, universal):
+    members = F.array(*map(F.lit, range(-universal, 0)), F.floor(F.col("id") / 2))
+    links = spark.range(20_000).select("id", F.explode(members).alias("member"))
+    edges, degrees = overlap_graph(links, "id", "member", 3)
+    assert edges.count() == 19_999
+    assert degrees.groupBy("degree").count().collect() == [(19_999, 20_000)]
+
+
 def test_components_of_a_long_path_a_star_and_a_pair(spark):
     path = [(n, n + 1) for n in range(300)]
     star = [(leaf, 1050) for leaf in range(1000, 1050)]

@@ -1,5 +1,7 @@
 """The stored claims table, kept current by a feed of new, amended and voided claims."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -36,24 +38,27 @@ class ClaimStore:
         untouched = one_copy(claims.select(*CLAIM_COLUMNS)).withColumn("voided", F.lit(False))
         self._table.upsert(untouched.to(_STORED_SCHEMA), version=0)
 
-    def merge(self, changes: DataFrame, version: int | None = None) -> DataFrame:
+    def merge(
+        self, changes: DataFrame, version: int | None = None, reported: Sequence[str] = ()
+    ) -> DataFrame:
         """Apply a batch of changes as the next version, or as the given one.
 
-        A few columns of the stored table are scanned, and only the changed claims are written.
-        Returns the `provider_id` that each known claim of the batch had beforehand.
+        Only the parts of the store that may hold the batch's claims are read, and only the changed
+        claims are written. Returns their `claim_id` and `reported` columns, with `sign` -1 as they
+        were, unless they are new, and with `sign` 1 as they are, unless they are void.
         """
         version = self._table.next_version() if version is None else version
         latest = materialize(
             top_rows(changes, 1, "claim_id", F.desc("changed_at"), F.desc("change_id"))
         )
-        needed = ("claim_id", "provider_id", LABEL, "last_change_id", "last_changed_at")
+        needed = ("claim_id", *reported, LABEL, "last_change_id", "last_changed_at", "voided")
         previous = materialize(self._table.rows_for(latest, before=version).select(*needed))
         is_newer = (F.col("changed_at") > F.col("last_changed_at")) | (
             (F.col("changed_at") == F.col("last_changed_at"))
             & (F.col("change_id") > F.col("last_change_id"))
         )
         updates = (
-            latest.join(previous.drop("provider_id"), "claim_id", "left")
+            latest.join(previous.drop(*reported, "voided"), "claim_id", "left")
             .where(F.isnull("last_change_id") | is_newer)
             .select(
                 *CLAIM_COLUMNS,
@@ -63,7 +68,12 @@ class ClaimStore:
             )
         )
         self._table.upsert(updates, version)
-        return previous.select("claim_id", "provider_id")
+        replaced = previous.join(updates.select("claim_id"), "claim_id", "left_semi")
+        before, after = [
+            rows.where(~F.col("voided")).select("claim_id", *reported, F.lit(sign).alias("sign"))
+            for rows, sign in ((replaced, -1), (updates, 1))
+        ]
+        return before.union(after)
 
     def claims(self, before: int | None = None) -> DataFrame:
         """The claims that are not void, with their `last_change_id`; now, or before a version."""

@@ -1,12 +1,14 @@
-"""A table that is updated by key, on plain Parquet."""
+"""Tables that are updated by key, on plain Parquet."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimsieve.operators.clustering import SLOT, clustered, hash_slot, in_slots_of, with_slot
 from claimsieve.sources.commits import CommitFolder, commit_number
+from claimsieve.sources.workspace import materialize
 
 _WHOLE = "rows"
 _UPDATES = "updates"
@@ -16,7 +18,8 @@ class UpsertTable:
     """One row per key. An update stores only the rows that change; reading lays them on top.
 
     Every `rewrite_every`-th update stores the whole table instead, so that a read never has more
-    than that many commits to combine. Null is a key like any other.
+    than that many commits to combine. Null is a key like any other. Rows are clustered by their
+    first key column. A row for which the SQL condition `live` does not hold deletes its key.
     """
 
     def __init__(
@@ -26,11 +29,14 @@ class UpsertTable:
         schema: StructType | str,
         keys: Sequence[str],
         rewrite_every: int = 20,
+        live: str = "true",
     ) -> None:
         self._folder = CommitFolder(spark, folder)
-        self._schema = schema
+        self._schema = with_slot(schema)
         self._keys = keys
+        self._slot = hash_slot(keys[0])
         self._rewrite_every = rewrite_every
+        self._live = live
 
     def next_version(self) -> int:
         """The number that the next update gets; 0 for a new table."""
@@ -38,39 +44,67 @@ class UpsertTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a version was stored."""
+        return self._read(before, F.lit(True))
+
+    def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """Like `read`, but only the rows whose key, or its first columns, are in a stored table."""
+        return self._join_keys(self._read(before, in_slots_of(keys, self._slot)), keys, "left_semi")
+
+    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+        """Insert or replace rows, one per key. A version that is already stored is left alone."""
+        version = self.next_version() if version is None else version
+        if version % self._rewrite_every:
+            slotted = rows.withColumn(SLOT, self._slot).sortWithinPartitions(SLOT)
+            self._folder.commit({_UPDATES: slotted}, version)
+            return
+        if version > 0:
+            rows = self._join_keys(self.read(before=version), rows, "left_anti").unionByName(rows)
+        whole = clustered(rows.where(self._live), self._slot)
+        self._folder.replace({_WHOLE: whole}, version, keep=self._rewrite_every)
+
+    def _read(self, before: int | None, in_slots: Column) -> DataFrame:
         commits = self._folder.commits(before)
         if before and not commits and self._folder.commits():
             raise FileNotFoundError(f"the versions before {before} are no longer stored")
         last_rewrite = max((c.number for c in commits if _WHOLE in c.parts), default=0)
-        live = [commit for commit in commits if commit.number >= last_rewrite]
-        rows = self._folder.read_all(_WHOLE, self._schema, live)
-        if not any(_UPDATES in commit.parts for commit in live):
-            return rows
-        changed = self._folder.read_all(_UPDATES, self._schema, live)
+        needed = [commit for commit in commits if commit.number >= last_rewrite]
+        rows = self._folder.read_all(_WHOLE, self._schema, needed).where(in_slots)
+        if not any(_UPDATES in commit.parts for commit in needed):
+            return rows.drop(SLOT)
+        changed = self._folder.read_all(_UPDATES, self._schema, needed).where(in_slots)
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_version"))
         newest = (
             changed.withColumn("_version", commit_number())
             .withColumn("_age", F.row_number().over(newest_first))
             .where(F.col("_age") == 1)
+            .where(self._live)
             .drop("_version", "_age")
         )
-        return self._join_keys(rows, changed, "left_anti").unionByName(newest)
+        return self._join_keys(rows, changed, "left_anti").unionByName(newest).drop(SLOT)
 
-    def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """Like `read`, but only the rows whose key occurs in another table."""
-        return self._join_keys(self.read(before), keys, "left_semi")
+    def _join_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        shared = [key for key in self._keys if key in others.columns]
+        keys = others.select(*[F.col(key).alias(f"_other_{key}") for key in shared])
+        return rows.join(keys, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in shared], how)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert or replace rows, one per key. A version that is already stored is left alone."""
-        version = self.next_version() if version is None else version
-        if version % self._rewrite_every:
-            self._folder.commit({_UPDATES: rows}, version)
+
+class SumTable(UpsertTable):
+    """Running sums per key. A key is deleted when its `count` column is back at zero."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], count: str
+    ) -> None:
+        super().__init__(spark, folder, schema, keys, live=f"{count} != 0")
+
+    def add(self, increments: DataFrame, version: int) -> None:
+        """Add rows, of either sign and any number per key. Only their keys are read and written."""
+        if version < self.next_version():
             return
-        if version > 0:
-            rows = self._join_keys(self.read(before=version), rows, "left_anti").unionByName(rows)
-        self._folder.replace({_WHOLE: rows}, version, keep=self._rewrite_every)
+        sums = materialize(self._summed(increments))
+        if version:
+            sums = self._summed(self.rows_for(sums, before=version).unionByName(sums))
+        self.upsert(sums, version)
 
-    def _join_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        keys = others.select(*[F.col(key).alias(f"_other_{key}") for key in self._keys])
-        same = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in self._keys]
-        return rows.join(keys, same, how)
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        figures = [name for name in self._schema.names if name not in (*self._keys, SLOT)]
+        return rows.groupBy(*self._keys).agg(*[F.sum(name).alias(name) for name in figures])

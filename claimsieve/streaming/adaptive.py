@@ -1,28 +1,41 @@
 """Give each arriving claim an immediate, final verdict from statistics that keep learning.
 
-The state is two small tables that merge by addition: running totals per provider, and a histogram
-of prices per category and month. Stored claims are read once, to start them.
+Learning goes in steps that follow the feed and not its batches: a new step begins with the first
+change that arrives from each day. A change is judged by all changes of the earlier steps, so a
+backlog gets the same verdicts in one batch as in many.
+
+The state is kept by key: each claim's current bill, running sums per provider, and a histogram of
+prices per category and month. A bill that is amended or voided is taken back out of both.
 """
 
+import itertools
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimsieve.functions.measures import clamp, is_finite, log_cell
+from claimsieve.functions.measures import clamp, is_finite
 from claimsieve.functions.periods import month_of, months_apart
-from claimsieve.operators.batches import value_range
 from claimsieve.operators.standardize import standardize
 from claimsieve.rules.amount import fences
 from claimsieve.rules.scoring import Baseline
-from claimsieve.rules.settings import THRESHOLDS, Thresholds
-from claimsieve.sources.commits import Commit, CommitFolder
-from claimsieve.sources.tables import one_copy
-from claimsieve.sources.workspace import materialize
-from claimsieve.streaming.runner import start_batches
-from claimsieve.streaming.scoring import arriving_claims, verdicts
-
-# Cells of the price histogram are about 1% wide, which is then the error of a quartile.
-_PRICE_RESOLUTION = 100
+from claimsieve.rules.settings import THRESHOLDS, Columns, Thresholds
+from claimsieve.sources.commits import CommitFolder
+from claimsieve.sources.tables import literal_table, one_copy
+from claimsieve.sources.upserts import SumTable, UpsertTable
+from claimsieve.sources.workspace import concurrently, materialize, scratch_scope
+from claimsieve.streaming.runner import first_deliveries, start_batches
+from claimsieve.streaming.running_rules import provider_increments, provider_sums, stats_from_sums
+from claimsieve.streaming.scoring import verdicts
+
+_BILL = ("provider_id", "diagnosis_category", "claim_amount", "visit_date")
+_VERSION = ("changed_at", "change_id", *_BILL)
+_CELL = ["diagnosis_category", "visit_month", "low", "high"]
+_PRICE_SCHEMA = "diagnosis_category string, visit_month date, low double, high double, claims long"
+
+# The histogram has this many cells per doubling of the price, so a quartile is off by under 1%.
+_CELLS_PER_DOUBLING = 128
 
 # Beyond this many half-lives, a month's weight stops shrinking rather than reach zero.
 _MAX_HALF_LIVES = 100
@@ -37,82 +50,149 @@ def start_adaptive_scoring(
     thresholds: Thresholds = THRESHOLDS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Screen each batch by what was known before it, then learn from its new claims.
+    """Screen each new or amended claim by the history and by the feed's earlier days.
 
-    Provider scores cover all claims so far. Fences follow recent prices: a claim's weight halves
-    with every `half_life_months` since its visit. Amendments are scored but not learned from, so
-    no claim counts twice. Verdicts are never revised; read them with `read_verdicts`.
+    Provider scores cover all current claims. Fences follow recent prices: a claim's weight halves
+    with every `half_life_months` since its visit. Verdicts are never revised; read them with
+    `read_verdicts`. They do not depend on the batches while those come in order of `change_id`.
     """
-    scored = CommitFolder(changes.sparkSession, f"{folder}/scored")
-    known = one_copy(history, "provider_id", "diagnosis_category", "claim_amount", "visit_date")
-    scored.commit(_learn(known), 0)
+    spark = changes.sparkSession
+    billed = {name: F.when(F.col("change_type") != "void", F.col(name)) for name in _BILL}
+    feed = changes.withColumns(billed).select("claim_id", *_VERSION, "change_type")
+    scored = CommitFolder(spark, f"{folder}/scored")
+    bills = UpsertTable(spark, f"{folder}/bills", feed.drop("change_type").schema, ["claim_id"])
+    providers = provider_sums(spark, f"{folder}/providers")
+    prices = SumTable(spark, f"{folder}/prices", _PRICE_SCHEMA, _CELL, "claims")
+
+    def learn(latest: DataFrame, signed: DataFrame, version: int) -> None:
+        concurrently(
+            spark,
+            lambda: bills.upsert(latest, version),
+            lambda: providers.add(provider_increments(signed), version),
+            lambda: prices.add(_price_increments(signed), version),
+        )
+
+    def fit(signed: DataFrame, steps: range, days: list[date], version: int) -> Baseline:
+        sums = _at_steps(providers.read(version), provider_increments(signed, "step"), steps)
+        cells = _at_steps(prices.read(version), _price_increments(signed, "step"), steps)
+        today = F.get(F.lit(list(itertools.accumulate(days, max))), F.col("step") - 1).cast("date")
+        half_lives = months_apart("visit_month", today) / half_life_months
+        scores, bounds = concurrently(
+            spark,
+            lambda: materialize(_provider_scores(sums)),
+            lambda: materialize(_recent_fences(cells, half_lives, thresholds)),
+        )
+        return Baseline(scores, bounds, Columns(provider="provider_at", category="category_at"))
 
     def score(arrivals: DataFrame, batch_id: int) -> None:
-        state = scored.latest(before=batch_id + 1)
-        _, today = value_range(arrivals.select(F.to_date("changed_at").alias("day")), "day")
-        recent = _recent_fences(state.read("prices"), today, half_life_months, thresholds)
-        baseline = Baseline(_provider_scores(state.read("providers")), materialize(recent))
-        tables = _learn(arrivals.where(F.col("change_type") == "new"), state)
-        tables["verdicts"] = verdicts(arrivals, baseline, thresholds.z_threshold)
-        scored.commit(tables, batch_id + 1)
+        version = batch_id + 1
+        earlier = scored.commits(before=version)
+        known = scored.read_all("days", "step int, day date", earlier).orderBy("step")
+        days = [row["day"] for row in known.collect()]
+        openers = _openers(arrivals, days)
+        steps = range(len(days), len(days) + len(openers) + 1)
+        begun = F.filter(F.lit(list(openers)).cast("array<long>"), lambda n: n <= F.col("change_id"))
+        arrivals = arrivals.withColumn("step", steps[0] + F.size(begun))
+
+        # The changes of a step are put by, and learned in the batch in which the step ends.
+        put_by = scored.read_all(f"step-{steps[0]}", arrivals.schema, earlier if openers else [])
+        ended = put_by.unionByName(arrivals.where(F.col("step") < steps[-1]))
+        replacements = materialize(_replacements(ended, bills.rows_for(ended, version)))
+        signed = _signed_bills(replacements)
+        latest = replacements.groupBy("claim_id").agg(F.max("after").alias("bill"))
+        baseline, _ = concurrently(
+            spark,
+            lambda: fit(signed, steps, [*days, *openers.values()], version),
+            lambda: learn(latest.select("claim_id", "bill.*"), signed, version),
+        )
+
+        claims = arrivals.where(F.col("change_type") != "void").withColumns(
+            {"provider_at": _at("provider_id"), "category_at": _at("diagnosis_category")}
+        )
+        tables = {
+            "verdicts": verdicts(claims, baseline, thresholds.z_threshold),
+            f"step-{steps[-1]}": arrivals.where(F.col("step") == steps[-1]),
+        }
+        if openers:
+            tables["days"] = literal_table(spark, zip(steps[1:], openers.values()), "step", "day")
+        scored.commit(tables, version)
+
+    if not scored.commits():
+        with scratch_scope(spark):
+            stored = materialize(one_copy(history, *_BILL))
+            learn(stored, stored.withColumn("sign", F.lit(1)), 0)
+            scored.commit({}, 0)
+    return start_batches(first_deliveries(feed), folder, score, every=every)
+
+
+def _openers(arrivals: DataFrame, known_days: list[date]) -> dict[int, date]:
+    """The first change of each new day, in order, with that day. The calendar bounds them."""
+    firsts = arrivals.groupBy(F.to_date("changed_at")).agg(F.min("change_id")).collect()
+    return dict(sorted((change_id, day) for day, change_id in firsts if day not in known_days))
+
+
+def _replacements(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per claim and step that gave it a newer version: the versions `before` and `after`."""
+    versions = changes.unionByName(stored.withColumn("step", F.lit(-1)), allowMissingColumns=True)
+    earlier = Window.partitionBy("claim_id").orderBy("step")
+    return (
+        versions.groupBy("claim_id", "step")
+        .agg(F.max(F.struct(*_VERSION)).alias("after"))
+        .withColumn("before", F.max("after").over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
+        .where((F.col("step") >= 0) & (F.isnull("before") | (F.col("after") > F.col("before"))))
+    )
 
-    stream = arriving_claims(changes, "changed_at", "change_type", "visit_date")
-    return start_batches(stream, folder, score, every=every)
 
+def _signed_bills(replacements: DataFrame) -> DataFrame:
+    added = replacements.select("step", "after.*", F.lit(1).alias("sign"))
+    return added.union(replacements.select("step", "before.*", F.lit(-1)))
 
-def _learn(claims: DataFrame, state: Commit | None = None) -> dict[str, DataFrame]:
-    """The state's tables after adding the claims."""
+
+def _price_increments(signed: DataFrame, *kept: str) -> DataFrame:
+    """What signed bills add to the histogram. A price lies from its cell's `low` to its `high`."""
     amount = F.col("claim_amount")
-    usable = claims.where(is_finite(amount)).withColumn("claims", F.lit(1))
-    providers = usable.select("provider_id", "claims", amount.alias("amount")).dropna()
-    prices = usable.select(
+    width = F.pow(2.0, F.greatest(F.floor(F.log2(F.abs(amount))), F.lit(-1000))) / _CELLS_PER_DOUBLING
+    return signed.where(is_finite(amount)).select(
+        *kept,
         "diagnosis_category",
         month_of("visit_date").alias("visit_month"),
-        log_cell(amount, _PRICE_RESOLUTION).alias("cell"),
-        "claims",
-        amount.alias("lowest"),
-        amount.alias("highest"),
+        (F.floor(amount / width) * width).alias("low"),
+        (F.ceil(amount / width) * width).alias("high"),
+        F.col("sign").alias("claims"),
     ).dropna()
-    if state:
-        providers = providers.unionByName(state.read("providers"))
-        prices = prices.unionByName(state.read("prices"))
-    claim_count = F.sum("claims").alias("claims")
-    return {
-        "providers": providers.groupBy("provider_id").agg(
-            claim_count, F.sum("amount").alias("amount")
-        ),
-        "prices": prices.groupBy("diagnosis_category", "visit_month", "cell").agg(
-            claim_count, F.min("lowest").alias("lowest"), F.max("highest").alias("highest")
-        ),
-    }
-
-
-def _provider_scores(providers: DataFrame) -> DataFrame:
-    means = providers.select("provider_id", (F.col("amount") / F.col("claims")).alias("mean"))
-    return standardize(means, "mean", "provider_z_score").drop("mean")
-
-
-def _recent_fences(
-    prices: DataFrame, today: Column, half_life_months: float, thresholds: Thresholds
-) -> DataFrame:
+
+
+def _at_steps(sums: DataFrame, increments: DataFrame, steps: range) -> DataFrame:
+    """For each of the steps: the stored sums, and the increments of the steps before it."""
+    rows = sums.withColumn("step", F.lit(steps[0] - 1)).unionByName(increments)
+    return rows.withColumn("step", F.explode(F.sequence(F.col("step") + 1, F.lit(steps[-1]))))
+
+
+def _at(key: str) -> Column:
+    return F.struct("step", key)
+
+
+def _provider_scores(sums: DataFrame) -> DataFrame:
+    means = materialize(stats_from_sums(sums, "step"))
+    scores = standardize(means, "avg_claim_amount", "provider_z_score", within="step")
+    return scores.select(_at("provider_id").alias("provider_at"), "provider_z_score")
+
+
+def _recent_fences(cells: DataFrame, half_lives: Column, thresholds: Thresholds) -> DataFrame:
     """Fences from weighted quartiles. Each quartile is the outer end of its cell."""
-    half_lives = months_apart("visit_month", F.lit(today)) / half_life_months
     weight = F.col("claims") * F.pow(0.5, clamp(half_lives, 0, _MAX_HALF_LIVES))
-    category = Window.partitionBy("diagnosis_category")
-    share = F.sum("weight").over(category.orderBy("cell")) / F.sum("weight").over(category)
+    ascending = Window.partitionBy("step", "diagnosis_category").orderBy("low", "high", "visit_month")
+    in_all = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        prices.groupBy("diagnosis_category", "cell")
-        .agg(
-            F.sum(weight).alias("weight"),
-            F.min("lowest").alias("lowest"),
-            F.max("highest").alias("highest"),
-        )
-        .withColumn("share", share)
-        .groupBy("diagnosis_category")
+        cells.groupBy("step", *_CELL)
+        .agg(F.sum("claims").alias("claims"))
+        .where(F.col("claims") > 0)
+        .withColumn("share", F.sum(weight).over(ascending) / F.sum(weight).over(in_all))
+        .groupBy("step", "diagnosis_category")
         .agg(
-            F.min(F.when(F.col("share") >= 0.25, F.col("lowest"))).alias("q1"),
-            F.min(F.when(F.col("share") >= 0.75, F.col("highest"))).alias("q3"),
+            F.min(F.when(F.col("share") >= 0.25, F.col("low"))).alias("q1"),
+            F.min(F.when(F.col("share") >= 0.75, F.col("high"))).alias("q3"),
         )
         .withColumns(fences(thresholds.iqr_multiplier))
-        .drop("q1", "q3")
+        .select(_at("diagnosis_category").alias("category_at"), "upper_bound", "lower_bound")
     )

@@ -3,22 +3,25 @@
 A stream-stream join without a watermark would hold every claim in the state store for good, and
 could not split a claim with very many audits. Here the claims are only appended to a narrow table.
 Audits, which are few, look their claims up in it, and wait in a table of their own until they can.
+Both tables are clustered by claim, and a batch reads only the parts that its claims fall into.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimsieve.operators.batches import value_range
+from claimsieve.operators.clustering import SLOT, clustered, hash_slot, in_slots_of, with_slot
 from claimsieve.operators.lookup import attach, distinct_keys, matching
 from claimsieve.sources.commits import CommitFolder
-from claimsieve.sources.workspace import materialize
+from claimsieve.sources.upserts import UpsertTable
+from claimsieve.sources.workspace import concurrently, materialize
 from claimsieve.streaming.runner import start_batches
 
 _MATCH_SCHEMA = (
     "audit_id bigint, claim_id string, provider_id string, claim_amount double, verdict string, "
     "days_to_audit int"
 )
+_AUDIT_SCHEMA = "audit_id bigint, claim_id string, verdict string, day date, is_waiting boolean"
 
 
 def start_audit_matching(
@@ -29,37 +32,52 @@ def start_audit_matching(
     within_days: int = 90,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append a row for each audit that took place 0 to `within_days` after its claim's report."""
-    batches = CommitFolder(claims.sparkSession, f"{folder}/batches")
+    """Append a row for each audit that took place 0 to `within_days` after its claim's report.
+
+    An audit is closed as soon as its claim is known, whether or not it matches.
+    """
+    spark = claims.sparkSession
+    batches, waiting = CommitFolder(spark, f"{folder}/batches"), _waiting_table(spark, folder)
     claims = claims.select("claim_id", "provider_id", "claim_amount", "report_date")
     audits = audits.select("audit_id", "claim_id", "verdict", F.to_date("audited_at").alias("day"))
-    has_claim = F.isnotnull("report_date")
+    slot = hash_slot("claim_id")
 
     def match(arrived: DataFrame, batch_id: int) -> None:
-        earlier = batches.commits(before=batch_id)
-        new_claims = arrived.where(has_claim).select(*claims.columns)
+        new_claims = arrived.where(F.isnull("audit_id")).select(*claims.columns)
         new_audits = arrived.where(F.isnotnull("audit_id")).select(*audits.columns)
-        open_audits = new_audits.union(batches.read_all("waiting", audits.schema, earlier[-1:]))
+        woken = waiting.rows_for(new_claims.select("claim_id").distinct(), before=batch_id)
+        open_audits = materialize(woken.union(new_audits.withColumn("is_waiting", F.lit(False))))
 
-        # Waiting audits have been through the stored claims, and new ones reach back only so far.
-        # Claims arrive roughly by report date, so this skips most of the stored files.
-        first_day, last_day = value_range(new_audits, "day")
-        in_reach = F.col("report_date").between(F.date_sub(first_day, within_days), last_day)
-        known = new_claims.union(batches.read_all("claims", claims.schema, earlier).where(in_reach))
-        audited = matching(known, distinct_keys(open_audits, "claim_id"), "claim_id")
+        stored = batches.read_all("claims", with_slot(claims.schema), batches.commits(batch_id))
+        known = new_claims.union(stored.where(in_slots_of(new_audits, slot)).drop(SLOT))
+        audited = matching(known, distinct_keys(open_audits, "claim_id"), "claim_id").distinct()
+        paired = attach(open_audits, materialize(audited.withColumn("found", F.lit(1))), "claim_id")
 
-        paired = attach(open_audits, materialize(audited.distinct()), "claim_id")
         delay = F.datediff("day", "report_date").alias("days_to_audit")
         matches = paired.where(delay.between(0, within_days)).select(
             "audit_id", "claim_id", "provider_id", "claim_amount", "verdict", delay
         )
-        waiting = paired.where(~has_claim).select(*audits.columns)
-        batches.commit({"claims": new_claims, "matches": matches, "waiting": waiting}, batch_id)
+        moved = paired.where(F.col("is_waiting") != F.isnull("found"))
+        moved = moved.select(*audits.columns, F.isnull("found").alias("is_waiting"))
+        tables = {"claims": clustered(new_claims, slot), "matches": matches}
+        concurrently(
+            spark, lambda: batches.commit(tables, batch_id), lambda: waiting.upsert(moved, batch_id)
+        )
 
     both = claims.unionByName(audits, allowMissingColumns=True)
     return start_batches(both, folder, match, every=every)
 
 
+def read_waiting_audits(spark: SparkSession, folder: str) -> DataFrame:
+    """The audits whose claim has not arrived."""
+    return _waiting_table(spark, folder).read().drop("is_waiting")
+
+
 def read_audit_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Every match so far, one per audit."""
     return CommitFolder(spark, f"{folder}/batches").read_all("matches", _MATCH_SCHEMA)
+
+
+def _waiting_table(spark: SparkSession, folder: str) -> UpsertTable:
+    keys = ["claim_id", "audit_id"]
+    return UpsertTable(spark, f"{folder}/waiting", _AUDIT_SCHEMA, keys, live="is_waiting")

@@ -1,10 +1,10 @@
 """Alert on bursts of claims, although the claims arrive late, out of order and twice."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimsieve.operators.batches import value_range
+from claimsieve.operators.clustering import HASH_SLOTS, SLOT, clustered, hash_slot, in_slots_of, with_slot
 from claimsieve.operators.lookup import distinct_keys, matching
 from claimsieve.rules.frequency import daily_claims, day_range
 from claimsieve.rules.settings import THRESHOLDS, Thresholds
@@ -21,30 +21,33 @@ def start_burst_alerts(
 ) -> StreamingQuery:
     """Keep one alert per patient with a burst of distinct claims.
 
-    Histories are a narrow, append-only table of visits. Each batch recounts its own patients'
-    windows around its own dates, so a claim that comes months late can still raise or revise an
-    alert. Claims are never withdrawn here, so an alert can only move earlier or grow.
+    Histories are a narrow, append-only table of visits, clustered by month and patient. A batch
+    reads only the parts around its own visits and recounts those windows, so a claim that comes
+    months late can still raise or revise an alert. Claims are never withdrawn here, so an alert can
+    only move earlier or grow.
     """
     spark = claims.sparkSession
     visits = claims.select("claim_id", "patient_id", "visit_date").dropna()
     histories = CommitFolder(spark, f"{folder}/histories")
     alerts = _alert_table(spark, folder)
     reach = thresholds.window_days
+    first, last = [_slot(F.date_add("visit_date", days)) for days in (-reach, reach)]
+    slots_in_reach = F.explode(F.sequence(first, last, F.lit(HASH_SLOTS)))
 
     def revise_alerts(new_visits: DataFrame, batch_id: int) -> None:
-        first, last = value_range(new_visits, "visit_date")
-        in_reach = F.col("visit_date").between(F.date_sub(first, reach), F.date_add(last, reach))
-        stored = histories.read_all("visits", visits.schema, histories.commits(before=batch_id))
-        patients = distinct_keys(new_visits, "patient_id")
-        nearby = matching(stored.where(in_reach), patients, "patient_id")
+        earlier = histories.commits(before=batch_id)
+        stored = histories.read_all("visits", with_slot(visits.schema), earlier)
+        in_reach = stored.where(in_slots_of(new_visits, slots_in_reach)).drop(SLOT)
+        nearby = matching(in_reach, distinct_keys(new_visits, "patient_id"), "patient_id")
         found = materialize(_bursts(nearby.unionByName(new_visits).distinct(), thresholds))
         standing = alerts.rows_for(found, before=batch_id)
         alerts.upsert(_strongest(found.unionByName(standing)), batch_id)
 
     def update(new_visits: DataFrame, batch_id: int) -> None:
+        laid_out = clustered(new_visits, _slot(F.col("visit_date")))
         concurrently(
             spark,
-            lambda: histories.commit({"visits": new_visits}, batch_id),
+            lambda: histories.commit({"visits": laid_out}, batch_id),
             lambda: revise_alerts(new_visits, batch_id),
         )
 
@@ -60,6 +63,10 @@ def _alert_table(spark: SparkSession, folder: str) -> UpsertTable:
     return UpsertTable(spark, f"{folder}/alerts", _ALERT_SCHEMA, ["patient_id"])
 
 
+def _slot(day: Column) -> Column:
+    return (F.year(day) * 12 + F.month(day)).cast("long") * HASH_SLOTS + hash_slot("patient_id")
+
+
 def _bursts(visits: DataFrame, thresholds: Thresholds) -> DataFrame:
     behind = day_range("patient_id", -thresholds.window_days, 0)
     windows = daily_claims(visits).select(

@@ -1,21 +1,32 @@
 """Results that follow the current version of every claim while claims are amended and voided.
 
 Both jobs keep a `ClaimStore` in their folder. Its version 0 is the starting table, so batch `n` of
-the feed makes version `n + 1`.
+the feed makes version `n + 1`. A batch reads the claims that it changes and updates running counts.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from claimsieve.operators.lookup import distinct_keys, matching
-from claimsieve.reports.worklist import LISTED_COLUMNS, flagged_claims
-from claimsieve.rules.provider import provider_stats, score_providers
-from claimsieve.rules.scoring import score_claims
+from claimsieve.operators.lookup import attach_all
+from claimsieve.reports.worklist import LISTED_COLUMNS
+from claimsieve.rules.provider import score_providers
 from claimsieve.rules.settings import THRESHOLDS, Thresholds
+from claimsieve.schema import CLAIM_SCHEMA
 from claimsieve.sources.claim_store import ClaimStore
 from claimsieve.sources.commits import CommitFolder
+from claimsieve.sources.upserts import UpsertTable
 from claimsieve.sources.workspace import materialize, scratch_scope
 from claimsieve.streaming.runner import start_batches
+from claimsieve.streaming.running_rules import (
+    RunningRules,
+    provider_increments,
+    provider_sums,
+    stats_from_sums,
+)
 
 
 def start_provider_scores(
@@ -26,27 +37,20 @@ def start_provider_scores(
     z_threshold: float = THRESHOLDS.z_threshold,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep every provider's mean amount and z-score current.
-
-    Only providers that gained or lost a claim are recounted. They are recounted from their claims
-    rather than by subtraction, so a withdrawn amount leaves no rounding error behind.
-    """
-    store = ClaimStore(changes.sparkSession, f"{folder}/claims")
-    store.initialize(starting_claims)
-    published = CommitFolder(changes.sparkSession, f"{folder}/providers")
-    published.commit({"scores": score_providers(provider_stats(store.claims()), z_threshold)}, 0)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        replaced = store.merge(batch, version)
-        billers = batch.select("provider_id").union(replaced.select("provider_id"))
-        touched = distinct_keys(billers, "provider_id")
-        recounted = provider_stats(matching(store.claims(), touched, "provider_id"))
-        earlier = published.latest(before=version).read("scores").select(*recounted.columns)
-        stats = earlier.join(touched, "provider_id", "left_anti").unionByName(recounted)
+    """Keep every provider's mean amount and z-score current, from exact running sums."""
+    spark = changes.sparkSession
+    store = ClaimStore(spark, f"{folder}/claims")
+    sums = provider_sums(spark, f"{folder}/sums")
+    published = CommitFolder(spark, f"{folder}/providers")
+
+    def publish(signed: DataFrame, version: int) -> None:
+        sums.add(provider_increments(signed), version)
+        stats = stats_from_sums(sums.read(version + 1))
         published.replace({"scores": score_providers(stats, z_threshold)}, version)
 
-    return start_batches(changes, folder, update, every=every)
+    if not published.commits():
+        _begin(store, starting_claims, publish)
+    return _follow(store, changes, ["provider_id", "claim_amount"], publish, folder, every)
 
 
 def read_provider_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,29 +66,65 @@ def start_worklist(
     thresholds: Thresholds = THRESHOLDS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Publish the flagged claims after every batch.
+    """Keep the list of flagged claims current.
 
-    One change can move every z-score, shift its category's fences and flag its patient's whole
-    history, so all current claims are scored again. Choose `every` with that cost in mind.
+    A batch scores and writes the claims that it changed, and those whose provider, amount or
+    patient it moved across a threshold. The store is scanned only if there are any of the latter.
     """
-    store = ClaimStore(changes.sparkSession, f"{folder}/claims")
-    store.initialize(starting_claims)
-    published = CommitFolder(changes.sparkSession, f"{folder}/worklist")
+    spark = changes.sparkSession
+    store = ClaimStore(spark, f"{folder}/claims")
+    rules = RunningRules(spark, f"{folder}/rules", thresholds)
+    worklist = _worklist_table(spark, folder)
+
+    def publish(signed: DataFrame, version: int) -> None:
+        flips = rules.update(signed, version)
+        affected = signed.where(F.col("sign") > 0).select(*LISTED_COLUMNS)
+        voided = signed.where(F.col("sign") < 0).join(affected, "claim_id", "left_anti")
+        if version and (flips := [keys for keys in flips if not keys.isEmpty()]):
+            bystanders = _in_any(store.claims(version + 1), flips).select(*LISTED_COLUMNS)
+            affected = materialize(affected.union(bystanders).distinct())
+        reasons = F.when(F.col("is_flagged"), F.col("flag_reasons")).alias("flag_reasons")
+        rescored = rules.apply(affected, version).select(*LISTED_COLUMNS, reasons)
+        worklist.upsert(rescored.unionByName(voided.select("claim_id"), True), version)
+
+    if not worklist.next_version():
+        _begin(store, starting_claims, publish)
+    return _follow(store, changes, LISTED_COLUMNS[1:], publish, folder, every)
+
+
+def read_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """The claims that are flagged now, with their current values and reasons."""
+    return _worklist_table(spark, folder).read()
 
-    def publish(version: int) -> None:
-        scored = score_claims(materialize(store.claims().select(*LISTED_COLUMNS)), thresholds)
-        published.replace({"flagged": flagged_claims(scored)}, version)
 
+def _worklist_table(spark: SparkSession, folder: str) -> UpsertTable:
+    schema = StructType([CLAIM_SCHEMA[name] for name in LISTED_COLUMNS]).add("flag_reasons", "string")
+    is_listed = "flag_reasons IS NOT NULL"
+    return UpsertTable(spark, f"{folder}/worklist", schema, ["claim_id"], live=is_listed)
+
+
+def _begin(store: ClaimStore, claims: DataFrame, publish: Callable[[DataFrame, int], None]) -> None:
+    with scratch_scope(claims.sparkSession):
+        store.initialize(claims)
+        publish(store.claims(before=1).withColumn("sign", F.lit(1)), 0)
+
+
+def _follow(
+    store: ClaimStore,
+    changes: DataFrame,
+    columns: Sequence[str],
+    publish: Callable[[DataFrame, int], None],
+    folder: str,
+    every: str | None,
+) -> StreamingQuery:
     def update(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, batch_id + 1)
-        publish(batch_id + 1)
+        publish(materialize(store.merge(batch, batch_id + 1, columns)), batch_id + 1)
 
-    if not published.commits():
-        with scratch_scope(changes.sparkSession):
-            publish(0)
     return start_batches(changes, folder, update, every=every)
 
 
-def read_worklist(spark: SparkSession, folder: str) -> DataFrame:
-    """The claims that are flagged now, with their current values and reasons."""
-    return CommitFolder(spark, f"{folder}/worklist").latest().read("flagged")
+def _in_any(claims: DataFrame, key_tables: list[DataFrame]) -> DataFrame:
+    """The claims that agree with a row of one of the stored tables in all of that table's columns."""
+    marks = [f"_in_{number}" for number in range(len(key_tables))]
+    marked = [(t.withColumn(mark, F.lit(True)), t.columns) for t, mark in zip(key_tables, marks)]
+    return attach_all(claims, *marked).where(F.coalesce(*marks))

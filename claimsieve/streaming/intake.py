@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimsieve.functions.measures import total
-from claimsieve.sources.upserts import UpsertTable
+from claimsieve.sources.upserts import SumTable
 from claimsieve.streaming.runner import first_deliveries, start_batches
 
 _WINDOW = ("window_start", "employer_id")
@@ -25,17 +25,11 @@ def start_intake_windows(
     A late change updates its windows however old they are, and only updated windows are written.
     """
     windows = _window_table(changes.sparkSession, folder)
-
-    def add(increments: DataFrame, batch_id: int) -> None:
-        so_far = windows.rows_for(increments, before=batch_id)
-        sums = [F.sum(figure).alias(figure) for figure in increments.drop(*_WINDOW).columns]
-        windows.upsert(so_far.unionByName(increments).groupBy(*_WINDOW).agg(*sums), batch_id)
-
     counted = first_deliveries(
         changes.select("change_id", "changed_at", "change_type", "employer_id", "claim_amount")
     )
     prepare = functools.partial(_window_figures, window_days=window_days)
-    return start_batches(counted, folder, add, every=every, prepare=prepare)
+    return start_batches(counted, folder, windows.add, every=every, prepare=prepare)
 
 
 def read_intake_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,8 +37,8 @@ def read_intake_windows(spark: SparkSession, folder: str) -> DataFrame:
     return _window_table(spark, folder).read()
 
 
-def _window_table(spark: SparkSession, folder: str) -> UpsertTable:
-    return UpsertTable(spark, f"{folder}/windows", _WINDOW_SCHEMA, _WINDOW)
+def _window_table(spark: SparkSession, folder: str) -> SumTable:
+    return SumTable(spark, f"{folder}/windows", _WINDOW_SCHEMA, _WINDOW, "change_count")
 
 
 def _window_figures(changes: DataFrame, window_days: int) -> DataFrame:

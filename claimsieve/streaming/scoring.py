@@ -15,11 +15,11 @@ VERDICT_SCHEMA = (
 )
 
 
-def arriving_claims(changes: DataFrame, *extra_columns: str) -> DataFrame:
+def arriving_claims(changes: DataFrame) -> DataFrame:
     """What the rules need of the changes that carry a claim, each once however often it comes."""
     needed = ("change_id", "claim_id", "provider_id", "diagnosis_category", "claim_amount")
     with_claim = changes.where(F.col("change_type") != "void")
-    return first_deliveries(with_claim.select(*needed, *extra_columns))
+    return first_deliveries(with_claim.select(*needed))
 
 
 def verdicts(arrivals: DataFrame, baseline: Baseline, z_threshold: float) -> DataFrame:

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from claimsieve import score_claims
 from claimsieve.jobs.screening import refresh_snapshot
+from claimsieve.operators.lookup import attach, repeated_matching
 from claimsieve.operators.numbering import top_rows
-from claimsieve.reports.selection import select_claims
+from claimsieve.operators.overlap import pair_owners
+from claimsieve.reports.selection import per_employer_list, select_claims
 from claimsieve.reports.worklist import flagged_worklist
 from claimsieve.rules.frequency import burst_patients
 from claimsieve.rules.provider import provider_stats
-from claimsieve.sources.tables import read_claims
+from claimsieve.sources.tables import read_claims, read_tables
+from claimsieve.sources.upserts import UpsertTable
 from claimsieve.sources.workspace import materialize
 from tests.support.books import claim, day
 from tests.support.comparison import assert_same_table
@@ -89,6 +92,53 @@ def test_top_rows_are_cut_before_the_shuffle(skewed_claims, capsys):
     assert plan.index("row_number(), 3, Partial") < plan.index("hashpartitioning")
 
 
+def test_no_task_makes_a_tenth_of_the_pairs_of_a_widely_shared_member(spark):
+    owners = spark.range(3_000).selectExpr("id AS owner", "'walk-in' AS member", "3000 AS reach")
+    with settings(spark, {**UNAIDED, "spark.sql.adaptive.enabled": True}):
+        tasks = pair_owners(materialize(owners)).groupBy(F.spark_partition_id()).count().collect()
+    made = [count for _, count in tasks]
+    assert sum(made) == 3_000 * 2_999 // 2 and max(made) < 0.1 * sum(made)
+
+
+def test_a_hot_key_is_split_although_the_two_sides_differ_in_its_type(spark, skewed_claims):
+    rows = skewed_claims.select(F.col("provider_id").cast("int").alias("id"))
+    with settings(spark, UNAIDED):
+        joined = materialize(attach(rows, spark.range(1_000).withColumn("same", F.col("id")), "id"))
+    assert joined.where("id = same").count() == ROWS
+    assert largest_share(joined, "_metadata.file_path") < 0.1
+
+
+def test_filters_for_everyone_are_no_shuffle_key(spark, awkward_dir, capsys):
+    claims, saved_filters = read_tables(spark, awkward_dir, "claims", "saved_filters")
+    with settings(spark, UNAIDED):
+        selected = per_employer_list(claims, saved_filters)
+        assert not re.search(r"explode\(array\(\*|Cartesian|NestedLoop", plan_of(selected, capsys))
+        selected = selected.toArrow()
+    assert_same_table(selected, per_employer_list(claims, saved_filters))
+
+
+def test_rows_that_a_loop_looks_up_are_shuffled_once(spark, skewed_claims, capsys):
+    rows = skewed_claims.select("claim_id", "provider_id")
+    providers = materialize(rows.select("provider_id").distinct())
+    with settings(spark, UNAIDED), repeated_matching(rows, "provider_id") as match:
+        match(providers).explain()
+        assert "Exchange" not in capsys.readouterr().out.partition("InMemoryTableScan")[0]
+        matched = materialize(match(providers))
+    assert matched.count() == ROWS and largest_share(matched, "_metadata.file_path") < 0.1
+
+
+def test_looking_up_one_key_needs_one_file_of_a_keyed_table(spark, tmp_path, capsys):
+    table = UpsertTable(spark, str(tmp_path), "id long", ["id"])
+    with settings(spark, {**UNAIDED, "spark.sql.maxMetadataStringLength": 500}):
+        table.upsert(spark.range(ROWS, numPartitions=1))
+        found = table.rows_for(spark.range(7, 8))
+        slot = re.search(r"PushedFilters.*GreaterThanOrEqual\(_slot,(\d+)", plan_of(found, capsys))
+    assert found.collect() == [(7,)]
+    files = spark.read.parquet(*found.inputFiles()).groupBy("_metadata.file_path")
+    spans = files.agg(F.min("_slot"), F.max("_slot")).collect()
+    assert len(spans) == 30 and sum(low <= int(slot[1]) <= high for _, low, high in spans) == 1
+
+
 def test_hot_keys_are_split_when_nothing_can_be_broadcast(spark, skewed_claims):
     with settings(spark, UNAIDED):
         scored = materialize(score_claims(skewed_claims))

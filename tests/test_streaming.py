@@ -1,24 +1,36 @@
 """The streaming jobs with late, repeated and out-of-order rows, and with stops in between."""
 
 import math
+import random
 import uuid
 from contextlib import contextmanager
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from claimsieve import Baseline
+from claimsieve import Baseline, score_claims
+from claimsieve.reports.worklist import flagged_claims
 from claimsieve.schema import CLAIM_COLUMNS
+from claimsieve.sources.claim_store import ClaimStore
 from claimsieve.sources.folders import OwnFolder
 from claimsieve.streaming import adaptive, audit_matches, burst_alerts, current_claims, intake
-from claimsieve.streaming.file_load import read_ledger, read_loaded_claims, start_file_load
+from claimsieve.streaming.file_load import (
+    load_new_files,
+    read_ledger,
+    read_loaded_claims,
+    start_file_load,
+)
 from claimsieve.streaming.runner import read_feed
 from claimsieve.streaming.scoring import read_verdicts, start_scoring
-from tests.support.books import arrow_table, audit, change, claim, claims_with, day, values
+from tests.support.books import arrow_table, audit, change, claim, claims_with, day, table, values
+from tests.support.comparison import assert_same_table
 from tests.support.session import settings
 
+DAY = 24 * 60
+
 
 class Feed:
     """A folder in which rows of one table land."""
@@ -83,18 +95,31 @@ def test_files_and_claims_are_loaded_once(spark, tmp_path, folder):
     start().awaitTermination()
     deliver("c.csv", ("B", 8), ("C", 3), ("D", "NaN"))
     deliver("d [1] {a,b}*.csv")
+    deliver("_e.csv", ("E", 5))
+    deliver(".f.csv", ("F", 6))
     run_with_stops(start)
     start().awaitTermination()
     (inbox / "no bytes.csv").touch()
     start().awaitTermination()
 
     assert sorted(read_ledger(spark, folder).collect()) == [
+        (".f.csv", 1, 0, 1, 6.0),
+        ("_e.csv", 1, 0, 1, 5.0),
         ("a.csv", 1, 0, 1, 1.0),
         ("b.csv", 3, 1, 1, 2.0),
         ("c.csv", 3, 0, 2, 3.0),
         ("d [1] {a,b}*.csv", 0, 0, 0, 0.0),
+        ("no bytes.csv", 0, 0, 0, 0.0),
     ]
-    assert values(read_loaded_claims(spark, folder), "claim_id") == list("ABCD")
+    assert values(read_loaded_claims(spark, folder), "claim_id") == list("ABCDEF")
+
+
+def test_a_backlog_of_files_is_worked_off_in_bounded_loads(spark, tmp_path, folder):
+    for number in range(3):
+        (tmp_path / f"{number}.csv").write_text(f"A,,,,,,,{number},,,\nB{number},,,,,,,7,,,")
+    load_new_files(spark, str(tmp_path), folder, load_files=2)
+    assert len(list(Path(folder, "loads").iterdir())) == 2
+    assert values(read_loaded_claims(spark, folder), "claim_amount") == [0, 7, 7, 7]
 
 
 def test_the_first_line_wins_in_a_file_that_many_tasks_read(spark, tmp_path, folder):
@@ -138,7 +163,8 @@ def test_adaptive_fences_follow_a_price_rise_but_verdicts_stay(spark, changes, f
         return adaptive.start_adaptive_scoring(changes.stream, history, folder)
 
     def arrival(number, amount):
-        return change(number, 0, "new", number, claim_amount=amount, visit_date=date(2026, 6, 20))
+        billed = {"claim_amount": amount, "visit_date": date(2026, 6, 20)}
+        return change(number, number // 40 * DAY, "new", number, **billed)
 
     changes.deliver(*[arrival(number, 200 + number % 20) for number in range(40)])
     start().awaitTermination()
@@ -150,12 +176,55 @@ def test_adaptive_fences_follow_a_price_rise_but_verdicts_stay(spark, changes, f
     assert flags == [True] * 40 + [False, True, True]
 
 
-def test_adaptive_scores_catch_a_provider_that_begins_to_overbill(spark, changes, folder):
+def test_adaptive_scores_catch_an_overbilling_provider_and_forget_a_voided_bill(
+    spark, changes, folder
+):
     history = claims_with(spark, provider_id="abcdefghij", claim_amount=range(100, 110))
-    for number, amount in enumerate([50_000, 100]):
-        changes.deliver(change(number, 0, "new", 50 + number, provider_id="a", claim_amount=amount))
+    changes.deliver(
+        change(0, 0, "new", 50, provider_id="a", claim_amount=50_000),
+        change(1, DAY, "new", 51, provider_id="a", claim_amount=100),
+        change(2, DAY, "void", 50),
+        change(3, 2 * DAY, "new", 52, provider_id="a", claim_amount=100),
+    )
+    adaptive.start_adaptive_scoring(changes.stream, history, folder).awaitTermination()
+    found = read_verdicts(spark, folder).orderBy("change_id").collect()
+    assert [verdict.flagged_provider for verdict in found] == [False, True, False]
+    assert found[2].provider_z_score == pytest.approx(found[0].provider_z_score)
+
+
+def random_bill(rng):
+    return {
+        "patient_id": rng.choice([None, *"abcdefghijklmnopqrstuvwxyz"]),
+        "provider_id": rng.choice([None, *"abcdefghijklmnop"]),
+        "diagnosis_category": rng.choice([None, "Dental", "Dental", "Eyes"]),
+        "claim_amount": rng.choice([None, math.nan, *[round(rng.lognormvariate(5, 1))] * 9]),
+        "visit_date": day(rng.choice([None, *range(150)])),
+    }
+
+
+def random_history(spark):
+    """Stored claims, and three deliveries of changes, some of them late, cut within a day."""
+    rng = random.Random(0)
+    stored = table(spark, "claims", [claim(number, **random_bill(rng)) for number in range(150)])
+    feed = [
+        change(n, n * 60 - rng.choice([0, 0, 0, 2 * DAY]), kind, rng.randrange(170), **random_bill(rng))
+        for n, kind in enumerate(rng.choices(["new", "amend", "void"], k=120))
+    ]
+    return stored, [feed[:50], feed[50:55], feed[45:]]
+
+
+def test_adaptive_verdicts_are_the_same_in_one_batch_and_in_several(spark, changes, tmp_path):
+    history, deliveries = random_history(spark)
+
+    def verdicts(folder):
         adaptive.start_adaptive_scoring(changes.stream, history, folder).awaitTermination()
-    assert values(read_verdicts(spark, folder), "flagged_provider", by="change_id") == [False, True]
+        return read_verdicts(spark, folder)
+
+    for delivery in deliveries:
+        changes.deliver(*delivery)
+        in_several = verdicts(f"{tmp_path}/several")
+    assert_same_table(verdicts(f"{tmp_path}/one"), in_several)
+    assert in_several.select("upper_bound").distinct().count() > 5
 
 
 def test_a_late_claim_raises_and_revises_burst_alerts(spark, tmp_path, folder):
@@ -207,8 +276,9 @@ def test_audits_match_whichever_side_comes_first(spark, tmp_path, folder):
     audits.deliver(audit(1, 1, 3), audit(2, 2, 93), audit(3, 2, 94), audit(4, 3, 5), audit(5, 9, 5))
     start().awaitTermination()
     claims.deliver(claim(1), claim(2))
-    audits.deliver(audit(6, 1, 2), audit(7, 1, 10))
-    start().awaitTermination()
+    audits.deliver(audit(6, 1, 2), audit(7, 1, 10), audit(8, 3, 500))
+    run_with_stops(start)
+    assert values(audit_matches.read_waiting_audits(spark, folder), "audit_id") == [5]
     matches = audit_matches.read_audit_matches(spark, folder)
     assert values(matches, "audit_id", "days_to_audit", by="audit_id") == [(1, 0), (2, 90), (7, 7)]
 
@@ -227,6 +297,27 @@ def test_superseded_claims_leave_no_trace_in_provider_scores(spark, changes, fol
     assert sorted(row[:3] for row in scores) == [("a", 0.1, 1), ("c", 7.0, 1), ("d", None, 0)]
 
 
+def test_the_worklist_equals_batch_scoring_after_every_delivery(spark, changes, folder):
+    stored, deliveries = random_history(spark)
+    for delivery in deliveries:
+        changes.deliver(*delivery)
+        current_claims.start_worklist(changes.stream, stored, folder).awaitTermination()
+        expected = flagged_claims(score_claims(ClaimStore(spark, f"{folder}/claims").claims()))
+        assert_same_table(current_claims.read_worklist(spark, folder), expected)
+
+
+def test_a_one_row_batch_neither_scans_nor_rewrites_the_book(spark, changes, folder, monkeypatch):
+    stored = claims_with(spark, claim_amount=[100 + n % 50 for n in range(2_000)])
+    current_claims.start_worklist(changes.stream, stored, folder).awaitTermination()
+    before = set(Path(folder).rglob("*.parquet"))
+    monkeypatch.delattr(ClaimStore, "claims")
+    changes.deliver(change(1, 0, "amend", 7, claim_amount=9_000))
+    current_claims.start_worklist(changes.stream, stored, folder).awaitTermination()
+    assert values(current_claims.read_worklist(spark, folder), "claim_id") == ["CLM000007"]
+    written = set(Path(folder).rglob("*.parquet")) - before
+    assert sum(pq.read_metadata(file).num_rows for file in written) < 10
+
+
 def test_claims_enter_and_leave_the_worklist_when_others_change(spark, changes, folder):
     stored = claims_with(spark, patient_id="aaaabbb")
 

@@ -4,20 +4,20 @@ import functools
 import math
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimsieve.functions.measures import is_finite
+from claimsieve.operators.lookup import matching
+from claimsieve.operators.numbering import number_rows
 from claimsieve.operators.standardize import standardize
 from claimsieve.rules.provider import exceeds
 from claimsieve.rules.settings import THRESHOLDS
 from claimsieve.sources.commits import CommitFolder
 from claimsieve.sources.workspace import concurrently, materialize
 
-# A profile is a dense vector with an entry per tariff category.
-_MAX_CATEGORIES = 2_000
-
 _PROVIDERS_PER_TASK = 200_000
 _LEAST_TASKS = 4
 
@@ -35,29 +35,29 @@ def cluster_providers(
     """Cluster providers by their mix of tariff categories, and run the provider rule per cluster.
 
     A provider's profile is its share of claims in each category, so the size of its amounts never
-    affects its cluster. Each cluster's mean profile is stored in `folder` as `profiles`.
+    affects its cluster. Profiles are sparse, so the tariff may be of any length. Each cluster's
+    mean profile is stored in `folder` as `profiles`, without the categories that it lacks.
     """
     spark = claims.sparkSession
-    tariff = category_costs.orderBy("diagnosis_category").take(_MAX_CATEGORIES + 1)
-    if len(tariff) > _MAX_CATEGORIES:
-        raise ValueError(f"group the tariff into at most {_MAX_CATEGORIES} categories first")
-    categories = [row["diagnosis_category"] for row in tariff]
-
-    providers = materialize(_profiles(claims, categories))
-    vectors = providers.withColumn("features", array_to_vector("shares"))
+    tariff = materialize(number_rows(category_costs.select("diagnosis_category"), "diagnosis_category"))
+    providers = materialize(_profiles(claims, tariff))
+    vectors = providers.withColumn("features", _sparse_vector("shares", tariff.count() + 1))
     provider_count = providers.count()
     if provider_count:
-        model = _best_k_means(vectors, provider_count, clusters, range(seed, seed + restarts))
+        model = _best_k_means(materialize(vectors), provider_count, clusters, range(seed, seed + restarts))
         clustered = materialize(model.transform(vectors).drop("features"))
     else:
         clustered = providers.withColumn("cluster", F.lit(0))
 
-    names = F.lit(categories).cast("array<string>")
-    shares = F.explode(F.map_from_arrays(names, "shares")).alias("diagnosis_category", "share")
+    sizes = clustered.groupBy("cluster").agg(F.count("*").alias("provider_count"))
     mean_profiles = (
-        clustered.select("cluster", shares)
-        .groupBy("cluster", "diagnosis_category")
-        .agg(F.avg("share").alias("mean_share"), F.count("*").alias("provider_count"))
+        clustered.select("cluster", F.inline("shares"))
+        .groupBy("cluster", "position")
+        .agg(F.sum("share").alias("shares"))
+        .join(tariff, "position")
+        .join(sizes, "cluster")
+        .withColumn("mean_share", F.col("shares") / F.col("provider_count"))
+        .select("cluster", "diagnosis_category", "mean_share", "provider_count")
     )
     CommitFolder(spark, folder).replace({"profiles": mean_profiles})
 
@@ -65,19 +65,40 @@ def cluster_providers(
     return scored.withColumn("flagged", exceeds("peer_z", z_threshold))
 
 
-def _profiles(claims: DataFrame, categories: list[str]) -> DataFrame:
-    category = F.col("diagnosis_category")
-    shares = F.array(*[F.count_if(category == name) / F.count("*") for name in categories])
+def _profiles(claims: DataFrame, tariff: DataFrame) -> DataFrame:
+    """Per provider: its `shares`, each with the `position` of its category in the tariff."""
+    cells = (
+        claims.where(F.isnotnull("provider_id") & is_finite("claim_amount"))
+        .groupBy("provider_id", "diagnosis_category")
+        .agg(F.count("*").alias("claims"), F.sum("claim_amount").alias("amount"))
+    )
+
+    def as_share(cell: Column) -> Column:
+        share = cell["claims"] / F.col("claim_count")
+        return F.struct(cell["position"].alias("position"), share.alias("share"))
+
     return (
-        claims.where(F.isnotnull("provider_id") & category.isin(categories))
-        .where(is_finite("claim_amount"))
+        matching(cells, tariff, "diagnosis_category")
         .groupBy("provider_id")
         .agg(
-            F.count("*").alias("claim_count"),
-            F.avg("claim_amount").alias("avg_claim_amount"),
-            shares.cast("array<double>").alias("shares"),
+            F.sum("claims").alias("claim_count"),
+            (F.sum("amount") / F.sum("claims")).alias("avg_claim_amount"),
+            F.sort_array(F.collect_list(F.struct("position", "claims"))).alias("shares"),
         )
+        .withColumn("shares", F.transform("shares", as_share))
+    )
+
+
+def _sparse_vector(shares: str, size: int) -> Column:
+    """MLlib has no function for this, but the JSON reader builds a vector from its fields."""
+    fields = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        F.col(shares)["position"].alias("indices"),
+        F.col(shares)["share"].alias("values"),
     )
+    text = F.to_json(F.struct(fields.alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
 
 
 def _best_k_means(vectors: DataFrame, count: int, clusters: int, seeds: range) -> KMeansModel:

@@ -11,6 +11,8 @@ from claimsieve.schema import LABEL
 from claimsieve.sources.commits import CommitFolder
 from claimsieve.sources.tables import literal_table
 
+_MOST_STEPS = 1_000
+
 
 def weigh_rules(scored: DataFrame, folder: str, penalty: float = 0.0005) -> DataFrame:
     """Per combination of flags, seen or not: its labelled rows and fitted `fraud_probability`.
@@ -46,7 +48,7 @@ def _fit_weights(
         weights[0] = np.inf if frauds.sum() else -np.inf
         return weights
     ridge = np.diag([0.0] + [2 * penalty * rows.sum()] * (len(weights) - 1))
-    for _ in range(200):
+    for _ in range(_MOST_STEPS):
         fitted = _sigmoid(design @ weights)
         gradient = design.T @ (rows * fitted - frauds) + ridge @ weights
         curvature = (design.T * (rows * fitted * (1 - fitted))) @ design + ridge
@@ -54,9 +56,9 @@ def _fit_weights(
         length = np.abs(design @ step).max()
         # A step that moves no log odds by more than 1 cannot overshoot.
         weights -= step / max(length, 1.0)
-        if length < 1e-12:
-            break
-    return weights
+        if length < 1e-9:
+            return weights
+    raise ArithmeticError(f"the weights did not converge in {_MOST_STEPS} steps")
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

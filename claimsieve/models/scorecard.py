@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from claimsieve.functions.measures import ratio, tally
 from claimsieve.sources.tables import literal_table
 
+_MOST_ITERATIONS = 2_000
+
 
 @dataclass(frozen=True)
 class Scorecard:
@@ -69,8 +71,10 @@ class Scorecard:
                 regParam=penalty / rows,
                 standardization=False,
                 lowerBoundsOnCoefficients=Matrices.dense(1, len(steps), [0.0] * len(steps)),
-                maxIter=60,
+                maxIter=_MOST_ITERATIONS,
             ).fit(cells)
+            if model.summary.totalIterations >= _MOST_ITERATIONS:
+                raise ArithmeticError(f"the scorecard did not converge in {_MOST_ITERATIONS} steps")
         finally:
             cells.unpersist()
         weights = iter(model.coefficients.toArray().tolist())

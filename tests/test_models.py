@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from claimsieve.models import fraud
+from claimsieve.models import fraud, rule_weights, scorecard
 from claimsieve.models.expected_cost import compare_with_expected_cost
 from claimsieve.models.peer_clusters import cluster_providers
 from claimsieve.models.rule_weights import weigh_rules
@@ -170,7 +170,7 @@ def test_peer_clusters_are_tight_and_scored_within_themselves(spark, data_dir, t
     assert spread <= 1.2 * tightest_clustering(profiles.to_numpy())
 
     stored = CommitFolder(spark, str(tmp_path)).latest().read("profiles").collect()
-    mean_profiles = dict(centres.mean().stack())
+    mean_profiles = {cell: share for cell, share in centres.mean().stack().items() if share}
     assert {row[:2]: row.mean_share for row in stored} == pytest.approx(mean_profiles)
     means = claims.groupby("provider_id").claim_amount.mean()
     peers = means.groupby(found.cluster)
@@ -179,6 +179,31 @@ def test_peer_clusters_are_tight_and_scored_within_themselves(spark, data_dir, t
     assert list(found.flagged) == list(scores > 2.5)
 
 
+def test_a_tariff_of_five_thousand_categories_clusters(spark, tmp_path):
+    provider, visit = F.col("id") % 40, F.floor(F.col("id") / 40)
+    speciality = F.when(visit % 2 == 0, provider % 4).otherwise(F.floor(visit / 2) * 40 + provider)
+    claims = spark.range(10_000).select(
+        provider.cast("string").alias("provider_id"),
+        speciality.cast("string").alias("diagnosis_category"),
+        F.lit(1.0).alias("claim_amount"),
+    )
+    tariff = claims.select("diagnosis_category").distinct()
+    assert tariff.count() == 5_000
+    found = cluster_providers(claims, tariff, str(tmp_path)).collect()
+    assert len(found) == 40 and {row.cluster for row in found} == {0, 1, 2, 3}
+    assert len({(int(row.provider_id) % 4, row.cluster) for row in found}) == 4
+
+
+def test_a_solver_that_has_not_converged_gives_no_model(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scorecard, "_MOST_ITERATIONS", 1)
+    monkeypatch.setattr(rule_weights, "_MOST_STEPS", 1)
+    rows = literal_table(spark, [(False,) * 4, (True,) * 4], *FLAGS, LABEL)
+    with pytest.raises(ArithmeticError, match="converge"):
+        weigh_rules(rows, str(tmp_path))
+    with pytest.raises(ArithmeticError, match="converge"):
+        Scorecard.fit(claims_with(spark, age=[0, 1], **{LABEL: [False, True]}), {"age": 1}, LABEL)
+
+
 def test_equal_profiles_share_a_cluster_even_with_clusters_to_spare(spark, awkward_dir, tmp_path):
     categories = list(itertools.islice(itertools.cycle(["Dental", "Flat"]), 6))
     claims = claims_with(spark, provider_id="abcdef", diagnosis_category=categories)

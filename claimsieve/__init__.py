@@ -3,7 +3,7 @@
 from claimsieve.rules.amount import flag_amount_outliers
 from claimsieve.rules.frequency import flag_frequency_outliers
 from claimsieve.rules.provider import flag_provider_outliers
-from claimsieve.rules.scoring import Baseline, FittedRules, score_claims
+from claimsieve.rules.scoring import Baseline, FittedRules, flag_claims, score_claims
 from claimsieve.rules.settings import Columns, Thresholds
 from claimsieve.session import build_session
 
@@ -14,6 +14,7 @@ __all__ = [
     "Thresholds",
     "build_session",
     "flag_amount_outliers",
+    "flag_claims",
     "flag_frequency_outliers",
     "flag_provider_outliers",
     "score_claims",

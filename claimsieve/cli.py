@@ -7,9 +7,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsieve.jobs.dashboard import dashboard_overview, refresh_dashboard
+from claimsieve.jobs.dashboard import dashboard_overview, publish_dashboard, refresh_dashboard
 from claimsieve.jobs.labelled_data import generate_labelled_claims
-from claimsieve.jobs.screening import refresh_snapshot, screen_deliveries
+from claimsieve.jobs.screening import read_snapshot, refresh_snapshot, screen_deliveries
 from claimsieve.plans.catalog import named_queries
 from claimsieve.reports.panels import reason_summary
 from claimsieve.reports.selection import single_filter
@@ -50,7 +50,7 @@ def generate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def screen(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Screen a folder of delivered CSV files; store the scored claims and the rejected lines."""
     inbox = claim_files(spark, args.inbox)
-    stored = screen_deliveries(spark, inbox, args.output, _thresholds(args))
+    stored = screen_deliveries(spark, inbox, args.output, _thresholds(args), by_header=True)
     return reason_summary(stored.read("scored"))
 
 
@@ -62,14 +62,17 @@ def snapshot(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Score a claims table and store every dashboard panel."""
-    if args.filters:
-        filters = spark.read.parquet(args.filters)
-    else:
-        filters = single_filter(spark, args.employer, args.only_flagged)
+    filters = _filters(spark, args)
     stored = refresh_dashboard(_claims(spark, args), filters, args.output, _thresholds(args))
     return dashboard_overview(stored)
 
 
+def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store every dashboard panel from what screen or snapshot stored, without scoring again."""
+    scored = read_snapshot(spark, args.snapshot)
+    return dashboard_overview(publish_dashboard(scored, _filters(spark, args), args.output))
+
+
 def baseline(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit provider scores and fences on a claims table, and store them for stream-verdicts."""
     Baseline.fit(_claims(spark, args), args.iqr_multiplier).save(args.output)
@@ -183,6 +186,7 @@ def build_parser() -> argparse.ArgumentParser:
                 sub.add_argument(option, type=field.type, default=field.default, help="%(default)s")
         if "claims" in paths.split():
             sub.add_argument("--csv", action="store_true", help="the claims are CSV, not Parquet")
+            sub.add_argument("--multiline", action="store_true", help="fields hold line breaks")
         if name.startswith("stream-"):
             sub.add_argument("--every", help="keep running, with batches as often as '5 minutes'")
         return sub
@@ -199,10 +203,10 @@ def build_parser() -> argparse.ArgumentParser:
     add(baseline, "claims output", "iqr_multiplier")
     add(show, "folder table")
 
-    sub = add(dashboard, "claims output", *billing, *bursts)
-    sub.add_argument("--employer", action="append", default=[], help="keep this employer's claims")
-    sub.add_argument("--only-flagged", action="store_true", help="keep only flagged claims")
-    sub.add_argument("--filters", help="a Parquet table of saved filters, instead of those two")
+    for sub in (add(dashboard, "claims output", *billing, *bursts), add(report, "snapshot output")):
+        sub.add_argument("--employer", action="append", default=[], help="keep this employer")
+        sub.add_argument("--only-flagged", action="store_true", help="keep only flagged claims")
+        sub.add_argument("--filters", help="a Parquet table of saved filters, instead of those two")
 
     sub = add(query, "")
     sub.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
@@ -231,10 +235,16 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _claims(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.csv:
         # The rules read their input several times, and CSV is worth parsing only once.
-        return materialize(read_claims_csv(spark, args.claims))
+        return materialize(read_claims_csv(spark, args.claims, multiline=args.multiline))
     return spark.read.parquet(args.claims)
 
 
+def _filters(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.filters:
+        return spark.read.parquet(args.filters)
+    return single_filter(spark, args.employer, args.only_flagged)
+
+
 def _thresholds(args: argparse.Namespace) -> Thresholds:
     names = [field.name for field in dataclasses.fields(Thresholds)]
     return Thresholds(**{name: getattr(args, name) for name in names if name in args})

@@ -34,13 +34,19 @@ def precision_recall(scored: DataFrame) -> DataFrame:
     return scored.agg(*confusion()).withColumns(rates())
 
 
-def label_prevalence(claims: DataFrame) -> DataFrame:
-    """One row: how many claims there are, and how many are labelled as fraud or not labelled."""
-    return claims.agg(
+def label_counts() -> list[Column]:
+    """The aggregates `claim_count`, `labelled_count`, `unknown_count` and `labelled_pct`."""
+    return [
         F.count("*").alias("claim_count"),
         F.count_if(LABEL).alias("labelled_count"),
         F.count_if(F.isnull(LABEL)).alias("unknown_count"),
-    ).withColumn("labelled_pct", ratio(100 * F.col("labelled_count"), "claim_count"))
+        ratio(100 * F.count_if(LABEL), F.count("*")).alias("labelled_pct"),
+    ]
+
+
+def label_prevalence(claims: DataFrame) -> DataFrame:
+    """One row: how many claims there are, and how many are labelled as fraud or not labelled."""
+    return claims.agg(*label_counts())
 
 
 def rule_contribution(scored: DataFrame) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.evaluation.accuracy import precision_recall
+from claimsieve.jobs.screening import refresh_snapshot
 from claimsieve.reports import boxplots, panels
 from claimsieve.reports.worklist import filtered_worklists
-from claimsieve.rules.scoring import score_claims
 from claimsieve.rules.settings import THRESHOLDS, Thresholds
 from claimsieve.schema import LABEL
 from claimsieve.sources.commits import Commit, CommitFolder
-from claimsieve.sources.workspace import concurrently, materialize, scratch_scope, store
+from claimsieve.sources.workspace import concurrently, scratch_scope, store
 
 # Each ranked panel, the column that names its entries, and what the overview calls the first one.
 _LEADERS = (
@@ -25,15 +25,20 @@ _LEADERS = (
 def refresh_dashboard(
     claims: DataFrame, saved_filters: DataFrame, folder: str, thresholds: Thresholds = THRESHOLDS
 ) -> Commit:
-    """Publish all panels together, in place of the earlier ones.
+    """Score the claims into the snapshot `folder/snapshot`, and publish its dashboard."""
+    snapshot = refresh_snapshot(claims, f"{folder}/snapshot", thresholds)
+    return publish_dashboard(snapshot.read("scored"), saved_filters, folder)
+
+
+def publish_dashboard(scored: DataFrame, saved_filters: DataFrame, folder: str) -> Commit:
+    """Publish all panels of a stored snapshot, in place of the earlier ones. Nothing is refitted.
 
     The tables are `employer_options`, `kpis`, `formatted_kpis`, `category_summary`,
-    `top_providers`, `box_stats`, `box_points` and `worklist`. If the claims are labelled there is
-    also `validation`, which covers all claims whatever the filter.
+    `top_providers`, `box_stats`, `box_points` and `worklist`. If the claims are labelled there are
+    also `validation` and `formatted_validation`, which cover all claims whatever the filter.
     """
-    spark = claims.sparkSession
+    spark = scored.sparkSession
     with scratch_scope(spark):
-        scored = materialize(score_claims(claims.drop("age", "gender", "report_date"), thresholds))
         write = functools.partial(_write_panels, scored, saved_filters)
         return CommitFolder(spark, folder).replace(write)
 
@@ -63,6 +68,10 @@ def _write_panels(scored: DataFrame, filters: DataFrame, path: str) -> None:
         stats = store(boxplots.box_stats(scored, filters), f"{path}/box_stats")
         store(boxplots.filtered_box_points(scored, filters, stats), f"{path}/box_points")
 
+    def validation() -> None:
+        rates = store(precision_recall(scored), f"{path}/validation")
+        store(panels.format_validation(rates), f"{path}/formatted_validation")
+
     steps = [
         box_plot,
         headline,
@@ -72,5 +81,5 @@ def _write_panels(scored: DataFrame, filters: DataFrame, path: str) -> None:
         lambda: store(filtered_worklists(scored, filters), f"{path}/worklist"),
     ]
     if LABEL in scored.columns:
-        steps.append(lambda: store(precision_recall(scored), f"{path}/validation"))
+        steps.append(validation)
     concurrently(scored.sparkSession, *steps)

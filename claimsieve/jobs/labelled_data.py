@@ -1,17 +1,17 @@
 """Labelled data for testing the rules: an invented data set, or fraud planted in real claims."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from claimsieve.evaluation.accuracy import label_prevalence
+from claimsieve.evaluation.accuracy import label_counts
 from claimsieve.functions.draws import Draws
 from claimsieve.rules.scoring import score_claims
 from claimsieve.rules.settings import THRESHOLDS, Thresholds
 from claimsieve.schema import CLAIM_COLUMNS, LABEL
 from claimsieve.sources.commits import CommitFolder
 from claimsieve.sources.exports import write_csv
-from claimsieve.sources.tables import one_copy
-from claimsieve.sources.workspace import concurrently, scratch_scope
+from claimsieve.sources.tables import literal_table, one_copy
+from claimsieve.sources.workspace import scratch_scope
 from claimsieve.synthetic.claims import make_claims
 from claimsieve.synthetic.planting import detection_by_pattern, plant_fraud
 
@@ -38,11 +38,11 @@ def generate_labelled_claims(
         shuffled = planted.select(*CLAIM_COLUMNS).repartition(place).sortWithinPartitions(place)
 
         def write(path: str) -> None:
-            concurrently(
-                spark,
-                lambda: write_csv(shuffled, f"{path}/claims"),
-                lambda: label_prevalence(planted).write.parquet(f"{path}/summary"),
-            )
+            # Counted in the tasks that write, each of which is reported once, even if retried.
+            counted = Observation()
+            write_csv(shuffled.observe(counted, *label_counts()), f"{path}/claims")
+            summary = literal_table(spark, [counted.get.values()], *counted.get)
+            summary.to(shuffled.agg(*label_counts()).schema).write.parquet(f"{path}/summary")
 
         return CommitFolder(spark, folder).replace(write, keep=0).read("summary")
 

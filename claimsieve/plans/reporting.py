@@ -7,6 +7,7 @@ from claimsieve.jobs.worklist_export import export_worklists
 from claimsieve.plans.dates import VALUATION_DATE
 from claimsieve.plans.screening import amount_outliers, scored_claims
 from claimsieve.reports import boxplots, panels, reserving, selection, sketches, sponsors, worklist
+from claimsieve.rules.scoring import flag_claims
 from claimsieve.sources.commits import CommitFolder
 from claimsieve.sources.tables import read_claims, read_table
 from claimsieve.sources.workspace import new_folder
@@ -38,7 +39,7 @@ def filter_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved filter's claims and money, and how much of both is flagged."""
-    return panels.portfolio_kpis(*_scored_and_filters(spark, data_dir))
+    return panels.portfolio_kpis(*_flagged_and_filters(spark, data_dir))
 
 
 def formatted_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def formatted_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved filter's categories, ranked by money claimed."""
-    return panels.category_summary(*_scored_and_filters(spark, data_dir))
+    return panels.category_summary(*_flagged_and_filters(spark, data_dir))
 
 
 def top_providers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def top_providers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved filter's box-plot figures per category and amount flag."""
-    return boxplots.box_stats(*_scored_and_filters(spark, data_dir))
+    return boxplots.box_stats(*_flagged_and_filters(spark, data_dir))
 
 
 def amount_box_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,12 +69,12 @@ def amount_box_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims and money for each combination of reasons."""
-    return panels.reason_summary(scored_claims(spark, data_dir))
+    return panels.reason_summary(_flagged(spark, data_dir))
 
 
 def flagged_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """All flagged claims with their reasons, numbered from the largest amount down."""
-    return worklist.flagged_worklist(scored_claims(spark, data_dir))
+    return worklist.flagged_worklist(_flagged(spark, data_dir))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -90,12 +91,12 @@ def employer_worklist_export(
     """Write each employer's flagged claims as CSV, and give the manifest."""
     output = output or new_folder(spark, "worklists")
     employers = read_table(spark, data_dir, "employers")
-    return export_worklists(scored_claims(spark, data_dir), employers, output).read("manifest")
+    return export_worklists(_flagged(spark, data_dir), employers, output).read("manifest")
 
 
 def employer_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims, flags, patients and money per employer and month, with subtotals."""
-    return sponsors.employer_monthly_rollup(scored_claims(spark, data_dir))
+    return sponsors.employer_monthly_rollup(_flagged(spark, data_dir))
 
 
 def report_delay_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,5 +129,13 @@ def approx_patients_by_filter(
     return sketches.approx_patients_by_filter(stored.read("summaries"), saved_filters)
 
 
+def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flag_claims(read_claims(spark, data_dir))
+
+
+def _flagged_and_filters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return _flagged(spark, data_dir), read_table(spark, data_dir, "saved_filters")
+
+
 def _scored_and_filters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return scored_claims(spark, data_dir), read_table(spark, data_dir, "saved_filters")

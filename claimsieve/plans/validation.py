@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.evaluation import accuracy, audits, replay, tuning
 from claimsieve.plans.dates import HOLDOUT_START, QUARTER_ENDS
-from claimsieve.plans.screening import scored_claims
-from claimsieve.rules.scoring import FittedRules
+from claimsieve.rules.scoring import FittedRules, flag_claims
 from claimsieve.sources.commits import CommitFolder
 from claimsieve.sources.tables import read_claims, read_tables
 from claimsieve.sources.workspace import new_folder
@@ -18,27 +17,27 @@ def label_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules' hits, false alarms and misses, with precision and recall."""
-    return accuracy.precision_recall(scored_claims(spark, data_dir))
+    return accuracy.precision_recall(flag_claims(read_claims(spark, data_dir)))
 
 
 def bootstrap_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall with 95% intervals that allow for fraud clustering by provider."""
-    return accuracy.bootstrap_precision_recall(scored_claims(spark, data_dir))
+    return accuracy.bootstrap_precision_recall(flag_claims(read_claims(spark, data_dir)))
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts per category, employer, gender and age band."""
-    return accuracy.confusion_by_segment(scored_claims(spark, data_dir))
+    return accuracy.confusion_by_segment(flag_claims(read_claims(spark, data_dir)))
 
 
 def rule_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rule's accuracy alone, and what would be lost without it."""
-    return accuracy.rule_contribution(scored_claims(spark, data_dir))
+    return accuracy.rule_contribution(flag_claims(read_claims(spark, data_dir)))
 
 
 def review_budget_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud found by working down each share of the worklist."""
-    return accuracy.review_budget_curve(scored_claims(spark, data_dir))
+    return accuracy.review_budget_curve(flag_claims(read_claims(spark, data_dir)))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +57,7 @@ def quarter_end_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Draw and store a repeatable sample of claims for audit, stratified by the fired rules."""
-    sample = audits.audit_sample(scored_claims(spark, data_dir))
+    sample = audits.audit_sample(flag_claims(read_claims(spark, data_dir)))
     folder = CommitFolder(spark, output or new_folder(spark, "audit-sample"))
     return folder.replace({"sample": sample}).read("sample")
 

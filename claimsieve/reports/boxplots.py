@@ -24,10 +24,11 @@ _FILTER_BOX = ("filter_id", *_BOX)
 
 def box_stats(scored: DataFrame, saved_filters: DataFrame) -> DataFrame:
     """Per saved filter and box: the count, extremes, exact quartiles and whiskers."""
+    counted = scored.groupBy("employer_id", "is_flagged", *_BOX, "claim_amount").count()
     amounts = materialize(
-        _plotted(scored, saved_filters)
+        _plotted(counted, saved_filters)
         .groupBy(*_FILTER_BOX, "claim_amount")
-        .agg(F.count("*").alias("claims"))
+        .agg(F.sum("count").alias("claims"))
     )
     quantiles = exact_quantiles(
         amounts, _FILTER_BOX, "claim_amount", {**QUARTILES, "median": 0.5}, weight="claims"

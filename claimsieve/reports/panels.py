@@ -4,7 +4,7 @@ One pass over the scored claims serves all saved filters. Sums are taken per emp
 only those partial results are handed to the filters.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.measures import ratio, tally, total
@@ -50,19 +50,20 @@ def format_kpis(kpis: DataFrame) -> DataFrame:
     )
 
 
+def format_validation(validation: DataFrame) -> DataFrame:
+    """The rates of `precision_recall` as report text."""
+    rates = ("precision", "recall")
+    return validation.select(*[percent_text(100 * F.col(own)).alias(f"{own}_text") for own in rates])
+
+
 def category_summary(scored: DataFrame, saved_filters: DataFrame) -> DataFrame:
     """Per saved filter: the categories ranked by money claimed, with their flagged claims."""
     categorised = scored.where(F.col("diagnosis_category").isNotNull())
     parts = per_saved_filter(_employer_totals(categorised, "diagnosis_category"), saved_filters)
-    ranking = Window.partitionBy("filter_id").orderBy(F.desc("total_amount"), "diagnosis_category")
-    return (
-        parts.groupBy("filter_id", "diagnosis_category")
-        .agg(
-            total("amount").alias("total_amount"),
-            tally("claims", where="is_flagged").alias("flagged"),
-        )
-        .withColumn("position", F.row_number().over(ranking).cast("long"))
+    totals = parts.groupBy("filter_id", "diagnosis_category").agg(
+        total("amount").alias("total_amount"), tally("claims", where="is_flagged").alias("flagged")
     )
+    return number_rows(totals, F.desc("total_amount"), "diagnosis_category", within=["filter_id"])
 
 
 def top_providers(scored: DataFrame, saved_filters: DataFrame, k: int = 10) -> DataFrame:
@@ -71,7 +72,7 @@ def top_providers(scored: DataFrame, saved_filters: DataFrame, k: int = 10) -> D
     The scores come from all claims, and a provider need not be flagged to be listed.
     """
     provider = ("provider_id", "provider_z_score")
-    billed = scored.dropna(subset=provider).select(*provider, "employer_id", "is_flagged")
+    billed = scored.dropna(subset=provider).select(*provider, "employer_id", "is_flagged").distinct()
     candidates = per_saved_filter(billed, saved_filters).select("filter_id", *provider).distinct()
     best = top_rows(candidates, k, "filter_id", F.desc("provider_z_score"), "provider_id")
     return best.select("filter_id", "position", *provider)

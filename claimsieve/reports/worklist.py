@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.measures import finite
+from claimsieve.functions.text import rupiah_text
 from claimsieve.operators.numbering import number_rows
 from claimsieve.reports.selection import per_saved_filter
 
@@ -37,9 +38,10 @@ def flagged_worklist(scored: DataFrame) -> DataFrame:
 
 
 def filtered_worklists(scored: DataFrame, saved_filters: DataFrame) -> DataFrame:
-    """A worklist for each saved filter, each numbered from 1."""
+    """A worklist for each saved filter, each numbered from 1, with its amounts also as text."""
     listed = per_saved_filter(scored.where("is_flagged"), saved_filters)
     numbered = number_rows(
         listed.select("filter_id", *WORKLIST_COLUMNS), *largest_first(), within=["filter_id"]
     )
-    return numbered.select("filter_id", "position", *WORKLIST_COLUMNS)
+    amount_text = rupiah_text(finite("claim_amount")).alias("amount_text")
+    return numbered.select("filter_id", "position", *WORKLIST_COLUMNS, amount_text)

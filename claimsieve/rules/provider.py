@@ -39,9 +39,13 @@ def score_providers(stats: DataFrame, z_threshold: float = THRESHOLDS.z_threshol
     return scored.withColumn("flagged_provider", exceeds("z_score", z_threshold))
 
 
-def fit_provider_scores(claims: DataFrame, *, columns: Columns = COLUMNS) -> DataFrame:
-    """The table that the rule looks claims up in: each provider's `provider_z_score`."""
+def fit_provider_scores(
+    claims: DataFrame, *, columns: Columns = COLUMNS, above: float | None = None
+) -> DataFrame:
+    """The table that the rule looks claims up in: each `provider_z_score`, or those `above` one."""
     scored = score_providers(provider_stats(claims, columns=columns))
+    if above is not None:
+        scored = scored.where(exceeds("z_score", above))
     return materialize(scored.select(columns.provider, F.col("z_score").alias("provider_z_score")))
 
 

@@ -127,6 +127,21 @@ def score_claims(
     return FittedRules.fit(claims, thresholds, columns=columns).apply(claims, labels)
 
 
+def flag_claims(claims: DataFrame, thresholds: Thresholds = THRESHOLDS) -> DataFrame:
+    """Like `score_claims` without `provider_z_score`, for the many reports that need only flags.
+
+    Only the flagged providers are looked up. They can be broadcast long after all providers cannot.
+    """
+    providers, fences, patients = concurrently(
+        claims.sparkSession,
+        lambda: fit_provider_scores(claims, above=thresholds.z_threshold),
+        lambda: fit_fences(claims, thresholds.iqr_multiplier),
+        lambda: fit_burst_patients(claims, thresholds),
+    )
+    rules = FittedRules(Baseline(providers, fences), patients, thresholds.z_threshold)
+    return rules.apply(claims).drop("provider_z_score")
+
+
 def flag_reasons(labels: Mapping[str, str] = REASON_LABELS) -> Column:
     """On scored rows: the labels of the rules that fired, joined by `; `, or `-`."""
     return join_labels([(labels[rule], flag) for rule, flag in RULE_FLAGS.items()], "; ")

@@ -39,6 +39,10 @@ def test_generate_then_screen_load_and_report(spark, tmp_path, capsys):
     run("--rows", 3, "show", tmp_path / "dashboard", "worklist")
     assert capsys.readouterr().out.count("EMP002") == 3
 
+    run("report", tmp_path / "screened", tmp_path / "report", "--only-flagged")
+    kpis = CommitFolder(spark, tmp_path / "report").latest().read("kpis")
+    assert kpis.first().claim_count == len(claims)
+
 
 def test_a_query_stores_its_result(spark, sample_dir, tmp_path):
     run("query", "csv_rejects", sample_dir, "--output", tmp_path)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimsieve import Thresholds, score_claims
-from claimsieve.jobs.dashboard import dashboard_overview, refresh_dashboard
+from claimsieve.jobs.dashboard import dashboard_overview, publish_dashboard, refresh_dashboard
 from claimsieve.jobs.screening import read_snapshot, refresh_snapshot
 from claimsieve.jobs.worklist_export import export_worklists
 from claimsieve.plans import upkeep
@@ -47,11 +47,22 @@ def test_the_dashboard_stores_every_panel(spark, awkward_dir, tmp_path):
         "worklist": "filtered_worklists",
         "validation": "precision_recall",
     }
-    assert stored.parts == set(definitions)
+    assert stored.parts == {*definitions, "formatted_validation"}
     for panel, name in definitions.items():
         assert_same_table(stored.read(panel), run_sql(definition(name), awkward_dir))
 
 
+def test_a_dashboard_reports_a_snapshot_as_it_is_and_with_its_texts(spark, tmp_path):
+    amounts, labels = [1e6, 1.1e6, 1.2e6, 1_234_000.5, 9e6], [True, True, False, False, True]
+    claims = claims_with(spark, claim_amount=amounts, **{LABEL: labels})
+    refresh_snapshot(claims, f"{tmp_path}/snapshot", Thresholds(min_claims=1))
+    scored = read_snapshot(spark, f"{tmp_path}/snapshot")
+    stored = publish_dashboard(scored, single_filter(spark), f"{tmp_path}/panels")
+    texts = values(stored.read("worklist"), "amount_text", by="position")
+    assert len(texts) == 5 and texts[:2] == ["Rp 9,000,000", "Rp 1,234,000"]
+    assert stored.read("formatted_validation").collect() == [("60.0%", "100.0%")]
+
+
 def test_a_dashboard_of_unlabelled_claims_has_no_validation(spark, tmp_path):
     claims = claims_with(spark, claim_amount=[10, 20, 30, 40, 71]).drop(LABEL)
     stored = refresh_dashboard(claims, single_filter(spark, only_flagged=True), str(tmp_path))

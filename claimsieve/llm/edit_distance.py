@@ -30,6 +30,11 @@ def banded_edit_distance(left: Column, right: Column, max_edits: int) -> Column:
     return F.when(is_in_band, distance).otherwise(max_edits + 1)
 
 
+def common_start(left: Column, right: Column) -> Column:
+    """The number of characters with which both texts begin."""
+    return let(_pair(_wide(left), _wide(right)), lambda pair: _shared(pair, _shorter(pair), _slice))
+
+
 def bigram_parity(text: Column) -> Column:
     """64 bits, of which each pair of adjacent characters flips one; see `parities_allow`."""
 
@@ -88,28 +93,33 @@ def _scan(a: Column, b: Column, reach: int) -> Column:
 
 def _without_common_ends(pair: Column) -> Column:
     """Both texts without the start and the end that they share, which cost no edits."""
-    a, b = pair["a"], pair["b"]
-    shorter = F.least(_size(a), _size(b))
 
-    def shared(most: Column, piece: Callable[[Column, Column, Column], Column]) -> Column:
-        def extend(done: Column, power: Column) -> Column:
-            step = F.call_function("shiftleft", F.lit(1), power)
-            agrees = (done + step <= most) & (piece(a, done, step) == piece(b, done, step))
-            return F.when(agrees, done + step).otherwise(done)
-
-        powers = F.sequence(F.ceil(F.log2(most + 1)).cast("int"), F.lit(0))
-        return F.aggregate(powers, F.lit(0), extend)
+    def from_end(text: Column, done: Column, step: Column) -> Column:
+        return _slice(text, _size(text) - done - step, step)
 
     def cores(head: Column) -> Column:
         def cut(tail: Column) -> Column:
-            return _pair(*[_slice(text, head, _size(text) - head - tail) for text in (a, b)])
+            return _pair(*[_slice(pair[side], head, _size(pair[side]) - head - tail) for side in "ab"])
+
+        return let(_shared(pair, _shorter(pair) - head, from_end), cut)
+
+    return let(_shared(pair, _shorter(pair), _slice), cores)
+
+
+def _shared(pair: Column, most: Column, piece: Callable[[Column, Column, Column], Column]) -> Column:
+    """How far, up to `most`, both texts agree; `piece(text, done, step)` is the next stretch."""
+
+    def extend(done: Column, power: Column) -> Column:
+        step = F.call_function("shiftleft", F.lit(1), power)
+        agrees = piece(pair["a"], done, step) == piece(pair["b"], done, step)
+        return F.when((done + step <= most) & agrees, done + step).otherwise(done)
 
-        def from_end(text: Column, done: Column, step: Column) -> Column:
-            return _slice(text, _size(text) - done - step, step)
+    powers = F.sequence(F.ceil(F.log2(most + 1)).cast("int"), F.lit(0))
+    return F.aggregate(powers, F.lit(0), extend)
 
-        return let(shared(shorter - head, from_end), cut)
 
-    return let(shared(shorter, _slice), cores)
+def _shorter(pair: Column) -> Column:
+    return F.least(_size(pair["a"]), _size(pair["b"]))
 
 
 def _wide(text: Column) -> Column:

@@ -7,15 +7,25 @@ such a segment of a line of nearly its length. Lines that meet under a key are t
 
 Segment widths are rounded down and segments are measured from the nearer end of the line, so
 neighbouring lengths share an index and most lines need to probe only one.
+
+Lines made from one template all meet under the key of its fixed part. Such a crowd is partitioned
+again, on what is left of its lines without the parts that they share. A crowd that this does not
+thin out, because its lines really are alike, is verified block by block in many tasks.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.llm.corpus import quotient
-from claimsieve.llm.edit_distance import banded_edit_distance, bigram_parity, parities_allow
+from claimsieve.llm.edit_distance import (
+    banded_edit_distance,
+    bigram_parity,
+    common_start,
+    parities_allow,
+)
 from claimsieve.operators.lookup import matching
 from claimsieve.sources.workspace import materialize
 
@@ -25,6 +35,12 @@ _WIDTH_BITS = 3
 # Under a key with more lines than this, a cheap filter before the verification pays off.
 _FILTERED_CROWD = 32
 
+# Moving a line to one more key costs about as much as this many of those filters.
+_ENTRY_COST = 1024
+
+# A crowd is partitioned even if that adds this much work, as its lines get shorter for the next try.
+_TOLERATED_COST = 1.1
+
 # The lines under a key are cut into blocks of about this size, which meet in different tasks.
 _BLOCK_LINES = 256
 
@@ -34,18 +50,8 @@ def with_segment_keys(lines: DataFrame, max_edits: int, min_chars: int) -> DataF
 
     A line of fewer than `min_chars` characters gets null.
     """
-    chars = F.col("chars")
-    lengths = {"own": chars, "shorter": F.greatest(chars - max_edits, F.lit(0))}
-    lengths["longer"] = chars + max_edits
-    measured = lines.withColumn("chars", F.length("line")).withColumns(
-        {name: _segment_width(length, max_edits) for name, length in lengths.items()}
-    )
-    neighbours = [
-        F.when(F.col(name) != F.col("own"), _probes(F.col(name), max_edits)).otherwise(F.array())
-        for name in ("shorter", "longer")
-    ]
-    keys = F.when(chars >= min_chars, F.concat(_probes(F.col("own"), max_edits), *neighbours))
-    return measured.select(*lines.columns, keys.alias("keys"))
+    keys = F.when(F.col("chars") >= min_chars, _probes("line", max_edits, lambda key, *_: key))
+    return _measured(lines, "line", max_edits).select(*lines.columns, keys.alias("keys"))
 
 
 def shared_keys(keyed: DataFrame, identity: list[str], max_edits: int) -> DataFrame:
@@ -56,12 +62,7 @@ def shared_keys(keyed: DataFrame, identity: list[str], max_edits: int) -> DataFr
     """
     entries = keyed.select(*identity, F.posexplode("keys").alias("number", "key"))
     entries = entries.select(*identity, "key", (F.col("number") <= max_edits).alias("is_indexed"))
-    crowds = materialize(
-        entries.groupBy("key")
-        .agg(F.count("*").alias("crowd"), F.bool_or("is_indexed").alias("has_index"))
-        .where((F.col("crowd") > 1) & F.col("has_index"))
-        .drop("has_index")
-    )
+    crowds = materialize(_crowds(entries, "key").drop("cost"))
     meetings = F.sort_array(F.collect_set(F.struct("key", "is_indexed", "crowd"))).alias("meetings")
     return materialize(matching(entries, crowds, "key").groupBy(*identity).agg(meetings))
 
@@ -73,21 +74,21 @@ def close_lines(lines: DataFrame, max_edits: int, how: str) -> DataFrame:
     ends at its first match and no pairs are made; with `"inner"` the match is `earlier_line`.
     A result may come once for every key and block in which it is found.
     """
+    parity = F.when(F.array_max("meetings.crowd") > _FILTERED_CROWD, bigram_parity(F.col("line")))
+    described = materialize(lines.withColumn("parity", parity))
+    entries = thin_out(described.select("place", "line", "parity", F.inline("meetings")), max_edits)
+
     partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Beyond this, a single key would already have several pairs of blocks for every task.
     most_blocks = math.ceil(2 * math.sqrt(partitions))
     blocks = F.least(F.ceil(F.col("crowd") / _BLOCK_LINES), F.lit(most_blocks))
     own_block = F.pmod(F.xxhash64("place"), blocks)
     every_block = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
-    is_crowded = F.array_max("meetings.crowd") > _FILTERED_CROWD
-    facts = ["place", "line", "chars", "parity"]
-    described = lines.withColumns(
-        {"chars": F.length("line"), "parity": F.when(is_crowded, bigram_parity(F.col("line")))}
-    )
-    entries = materialize(described).select(*facts, F.inline("meetings"))
-    probes = entries.select(*facts, "key", own_block.alias("row"), every_block.alias("column"))
-    index = entries.where("is_indexed").select(*facts, "key", every_block, own_block)
+    facts = ["place", "line", "parity", F.length("line").alias("chars"), "key"]
+    probes = entries.select(*facts, own_block.alias("row"), every_block.alias("column"))
+    index = entries.where("is_indexed").select(*facts, every_block, own_block)
     index = index.toDF(*[f"earlier_{name}" for name in probes.columns])
+
     distance = banded_edit_distance(F.col("line"), F.col("earlier_line"), max_edits)
     is_plausible = (
         (F.abs(F.col("chars") - F.col("earlier_chars")) <= max_edits)
@@ -101,20 +102,106 @@ def close_lines(lines: DataFrame, max_edits: int, how: str) -> DataFrame:
     )
 
 
-def _segment_width(chars: Column, max_edits: int) -> Column:
-    even_share = quotient(chars, max_edits + 1).cast("int")
-    dropped = F.greatest(F.length(F.bin(even_share)) - _WIDTH_BITS, F.lit(0))
-    return even_share.bitwiseAND(F.call_function("shiftleft", F.lit(-1), dropped))
+def thin_out(entries: DataFrame, max_edits: int) -> DataFrame:
+    """Move the lines of crowded keys to finer keys, under which every close pair still meets.
+
+    Entries have a `line`, its `key`, whether it `is_indexed` there, and the key's `crowd`. Two
+    lines that are close through a common substring stay close when both lose it, and so they do
+    when both lose a common start or end. Their `rest` can therefore be partitioned like a line.
+    """
+    is_crowded = F.col("crowd") > 2 * _ENTRY_COST
+    settled, crowded = entries.where(~is_crowded), entries.where(is_crowded)
+    if crowded.isEmpty():
+        return entries
+    crowded = _cut_probes(crowded.withColumn("rest", F.col("line")), max_edits)
+    crowded = materialize(crowded.where(F.col("probe") == F.col("key")).drop("probe"))
+    while not crowded.isEmpty():
+        unchanged, finer = _partition_again(crowded, max_edits)
+        settled = settled.unionByName(unchanged.unionByName(finer.where(~is_crowded)).drop("rest"))
+        crowded = finer.where(is_crowded)
+    return settled
+
+
+def _partition_again(crowded: DataFrame, max_edits: int) -> tuple[DataFrame, DataFrame]:
+    """The entries of the keys for which it does not pay, and the finer entries of the others."""
+    rest, backwards = F.col("rest"), F.reverse("rest")
+    shared = materialize(
+        crowded.groupBy("key")
+        .agg(
+            common_start(F.min(rest), F.max(rest)).alias("head"),
+            common_start(F.min(backwards), F.max(backwards)).alias("tail"),
+            F.min(F.length(rest)).alias("shortest"),
+            _cost().alias("cost_now"),
+        )
+        .withColumn("tail", F.least("tail", F.col("shortest") - F.col("head")))
+    )
+    core = F.substring(rest, F.col("head") + 1, F.length(rest) - F.col("head") - F.col("tail"))
+    parts = _cut_probes(matching(crowded, shared, "key").withColumn("rest", core), max_edits)
+    crowds = materialize(_crowds(parts, "key", "cost_now", "probe"))
+    futile = materialize(
+        crowds.groupBy("key")
+        .agg((F.sum("cost") > _TOLERATED_COST * F.max("cost_now")).alias("is_futile"))
+        .where("is_futile")
+        .select("key")
+    )
+    finer = matching(parts, materialize(crowds.join(futile, "key", "left_anti")), "key", "probe")
+    finer = finer.withColumn("key", F.xxhash64("key", "probe")).select(*crowded.columns)
+    return matching(crowded, futile, "key"), materialize(finer)
+
+
+def _crowds(entries: DataFrame, *key: str) -> DataFrame:
+    """The keys under which an indexed line meets another, with their `crowd` and `cost`."""
+    counts = F.count("*").alias("crowd"), _cost().alias("cost"), F.bool_or("is_indexed").alias("any")
+    return entries.groupBy(*key).agg(*counts).where((F.col("crowd") > 1) & F.col("any")).drop("any")
+
+
+def _cost() -> Column:
+    return F.count("*") * (F.count_if("is_indexed") + float(_ENTRY_COST))
+
+
+def _cut_probes(entries: DataFrame, max_edits: int) -> DataFrame:
+    """Each entry once for every `probe` of its `rest`, which then lacks that substring."""
+
+    def located(key: Column, start: Column, width: Column) -> Column:
+        return F.struct(key.alias("key"), start.alias("start"), width.alias("width"))
+
+    probes = F.posexplode(_probes("rest", max_edits, located)).alias("number", "found")
+    cut = {
+        "rest": F.overlay("rest", F.lit(""), F.col("found.start") + 1, F.col("found.width")),
+        "is_indexed": F.col("is_indexed") & (F.col("number") <= max_edits),
+    }
+    probed = _measured(entries, "rest", max_edits).select(*entries.columns, probes)
+    return probed.withColumns(cut).select(*entries.columns, F.col("found.key").alias("probe"))
+
 
+def _measured(rows: DataFrame, text: str, max_edits: int) -> DataFrame:
+    """Add the text's `chars`, and the segment widths for its `own` length and those in reach."""
 
-def _probes(width: Column, max_edits: int) -> Column:
-    """The keys of the substrings that may be segments of that width; the unshifted ones first."""
-    probes = []
-    for segment in range(max_edits + 1):
-        before, after = segment, max_edits - segment
-        start = width * before if before <= after else F.col("chars") - width * (after + 1)
-        slack = min(before, after)
-        for shift in range(-slack, slack + 1):
-            text = F.substring("line", start + shift + 1, width)
-            probes.append((shift != 0, F.xxhash64(width, F.lit(segment), text)))
-    return F.array(*[key for _, key in sorted(probes, key=lambda probe: probe[0])])
+    def width(chars: Column) -> Column:
+        even_share = quotient(F.greatest(chars, F.lit(0)), max_edits + 1).cast("int")
+        dropped = F.greatest(F.length(F.bin(even_share)) - _WIDTH_BITS, F.lit(0))
+        return even_share.bitwiseAND(F.call_function("shiftleft", F.lit(-1), dropped))
+
+    surplus = {"own": 0, "shorter": -max_edits, "longer": max_edits}
+    widths = {name: width(F.col("chars") + more) for name, more in surplus.items()}
+    return rows.withColumn("chars", F.length(text)).withColumns(widths)
+
+
+def _probes(text: str, max_edits: int, describe: Callable[..., Column]) -> Column:
+    """On measured rows: `describe(key, start, width)` for each substring that may be a segment."""
+
+    def of_width(width: Column) -> Column:
+        unshifted, shifted = [], []
+        for segment in range(max_edits + 1):
+            before, after = segment, max_edits - segment
+            start = width * before if before <= after else F.col("chars") - width * (after + 1)
+            for shift in range(-min(before, after), min(before, after) + 1):
+                key = F.xxhash64(width, F.lit(segment), F.substring(text, start + shift + 1, width))
+                (shifted if shift else unshifted).append(describe(key, start + shift, width))
+        return F.array(*unshifted, *shifted)
+
+    neighbours = [
+        F.when(F.col(name) != F.col("own"), of_width(F.col(name))).otherwise(F.array())
+        for name in ("shorter", "longer")
+    ]
+    return F.concat(of_width(F.col("own")), *neighbours)

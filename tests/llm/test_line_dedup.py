@@ -6,8 +6,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from claimsieve.llm import edit_join
 from claimsieve.llm.edit_distance import banded_edit_distance, bigram_parity, parities_allow
 from claimsieve.llm.line_dedup import remove_repeated_lines, similar_line_pairs
+from claimsieve.sources.workspace import materialize
 from tests.llm.support import (
     documents,
     edited,
@@ -113,5 +115,32 @@ def test_a_crowd_under_one_segment_is_split_without_losing_a_match(spark):
     assert 50 < sum(row[3] for row in expected) < 600
 
 
+def test_partitioning_crowds_again_loses_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(edit_join, "_ENTRY_COST", 4)
+    chance = random.Random(0)
+
+    def field():
+        return "".join(chance.choices("abcdé", k=chance.randint(3, 5)))
+
+    templates = ["Written by our guest {}{}", "{} has sent a message to {}", "From {} to {} by air"]
+    lines = [template.format(field(), field()) for template in templates for _ in range(150)]
+    lines = sorted({*lines, *[edited(line, 2, chance, "abé") for line in lines]})
+    docs = documents(spark, list(enumerate(lines)))
+    both = docs.select(F.col("text").alias("earlier")).crossJoin(docs.select("text"))
+    expected = tuples(both.where("earlier < text AND levenshtein(earlier, text) <= 2"))
+    assert len(expected) > 400 and tuples(similar_line_pairs(docs)) == expected
+
+
+def test_the_lines_of_a_template_are_not_compared_with_each_other(spark):
+    first, last = [F.left(F.sha2(F.col("id").cast("string"), n), F.lit(12)) for n in (256, 512)]
+    line = F.concat(first, F.lit(" has left a comment under the picture that was posted by "), last)
+    lines = spark.range(20_000).select("id", line.alias("line"))
+    keyed = materialize(edit_join.with_segment_keys(lines, 2, 1))
+    entries = keyed.join(edit_join.shared_keys(keyed, ["id"], 2), "id")
+    entries = materialize(entries.select("line", F.inline("meetings")))
+    assert entries.agg(F.max("crowd")).first()[0] == 20_000
+    assert edit_join.thin_out(entries, 2).where("crowd > 10").isEmpty()
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()

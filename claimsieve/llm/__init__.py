@@ -1,7 +1,7 @@
 """Preparing text for training language models: filtering, deduplication, mixing and packing.
 
-Nothing else in the library depends on this package. Operators on documents need a `doc_id` and a
-`text` column. They keep all other columns, and a result replaces a column of the same name.
+Nothing else in the library depends on this package. Operators on documents need an integer `doc_id`
+and a `text`. They keep all other columns, and a result replaces a column of the same name.
 """
 
 import sys

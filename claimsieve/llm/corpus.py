@@ -35,6 +35,11 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """`text` as Python can read it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(or_empty("text"))
+
+
 def word_count(name: str = "text") -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
     return F.regexp_count(or_empty(name), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.llm.corpus import or_empty, project, restore, set_aside
+from claimsieve.llm.corpus import project, restore, set_aside, valid_text
 
 UNDETERMINED = "und"
 
@@ -85,7 +85,8 @@ class LanguageModel:
         Tasks bundle their own rows, and only those sums are shuffled. They are whole numbers, so
         the model does not depend on the partitioning.
         """
-        labelled = project(docs, lang=F.col("lang").cast("string"), text=F.col("text")).dropna()
+        labelled = docs.where(F.isnotnull("lang") & F.isnotnull("text"))
+        labelled = project(labelled, lang=F.col("lang").cast("string"), text=valid_text())
         partial = labelled.mapInArrow(
             lambda batches: _bundle_by_language(batches, encoder), "lang string, sums array<long>"
         )
@@ -120,7 +121,7 @@ class LanguageModel:
             return pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
 
         # Marked so, the function is not run a second time for a filter on its result.
-        rows = set_aside(docs, found=nearest.asNondeterministic()(or_empty("text")))
+        rows = set_aside(docs, found=nearest.asNondeterministic()(valid_text()))
         return restore(rows, docs, lang_pred=F.col("found.lang_pred"), score=F.col("found.score"))
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.05) -> DataFrame:

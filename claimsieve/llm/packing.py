@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.llm.best_fit import Run, best_fit_runs
-from claimsieve.llm.corpus import or_empty, project, quotient, restore, set_aside, settle
+from claimsieve.llm.corpus import project, quotient, restore, set_aside, settle, valid_text
 from claimsieve.llm.tokenizing import ID_TYPE, BatchEncoder, share_tokenizer
 from claimsieve.operators.numbering import number_rows
 from claimsieve.sources.workspace import materialize
@@ -51,7 +51,7 @@ def cut_documents(
                 yield _cut(batch["doc_id"].slice(done, len(counts)), ended, counts + 1, window)
                 done += len(counts)
 
-    texts = project(docs, doc_id=F.col("doc_id").cast("long"), text=or_empty("text"))
+    texts = project(docs, doc_id=F.col("doc_id").cast("long"), text=valid_text())
     return texts.mapInArrow(cut, _PIECES)
 
 

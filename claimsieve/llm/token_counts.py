@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsieve.llm.corpus import or_empty, project
+from claimsieve.llm.corpus import project, valid_text
 from claimsieve.llm.tokenizing import BatchEncoder, share_tokenizer
 from claimsieve.sources.commits import Commit, CommitFolder
 from claimsieve.sources.workspace import store
@@ -35,7 +35,7 @@ def token_count(spark: SparkSession, tokenizer_file: str | None = None) -> Colum
             counts = [counts for _, counts in encoder.encode(texts)]
             yield pa.array(np.concatenate([np.empty(0, np.int64), *counts]))
 
-    return count(or_empty("text"))
+    return count(valid_text())
 
 
 def document_counts(docs: DataFrame, tokenizer_version: str, tokens: Column) -> DataFrame:

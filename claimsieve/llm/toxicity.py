@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.llm.corpus import or_empty, project, restore, set_aside
+from claimsieve.llm.corpus import project, restore, set_aside, valid_text
 from claimsieve.llm.lexicon import STEM, Matcher, folded_words
 from claimsieve.operators.lookup import matching
 from claimsieve.operators.numbering import top_rows
@@ -68,7 +68,7 @@ class ToxicityModel:
         Only `text` is read, and all of it, so repeated texts score alike. The score rises with the
         density of hits. It is 0 without any, and so for null and empty texts.
         """
-        rows = set_aside(docs, density=self._density(docs, or_empty("text")))
+        rows = set_aside(docs, density=self._density(docs, valid_text()))
         odds = F.col("density") / self.density * THRESHOLD
         score = odds / (odds + (1 - THRESHOLD))
         return restore(rows, docs, score=score, predicted=(score >= THRESHOLD).cast("int"))
@@ -142,7 +142,7 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     known = known.agg((F.max(F.col("toxic").cast("int")) > 0).alias("is_toxic"))
     # An id and a flag for each of a bounded number of examples, so the corpus is not shuffled.
     chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id")).limit(most))
-    texts = project(docs, doc_id=F.col("doc_id"), text=or_empty("text")).join(chosen, "doc_id")
+    texts = project(docs, doc_id=F.col("doc_id"), text=valid_text()).join(chosen, "doc_id")
     return top_rows(texts, 1, "doc_id", "text").select("text", "is_toxic").distinct()
 
 

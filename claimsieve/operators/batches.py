@@ -1,4 +1,4 @@
-"""Batches as ranges: cutting a backlog into them, and finding the range that one covers."""
+"""Cutting a backlog into batches that are ranges."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +21,3 @@ def split_by_range(rows: DataFrame, sequence: ColumnOrName, parts: int) -> list[
         batches.append(rows.where(sequence < cut))
         rows = rows.where((sequence >= cut) | sequence.isNull())
     return [*batches, rows]
-
-
-def value_range(rows: DataFrame, column: str) -> tuple[Column, Column]:
-    """A column's lowest and highest value as literals, which a Parquet scan can skip files by."""
-    data_type = rows.schema[column].dataType
-    lowest, highest = rows.agg(F.min(column), F.max(column)).first()
-    return F.lit(lowest).cast(data_type), F.lit(highest).cast(data_type)

@@ -26,7 +26,10 @@ _setup_lock = threading.RLock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """The folder that all executors can reach.
+
+    Only a local session may leave it unset, and then gets one that lasts as long as it does.
+    """
     context = spark.sparkContext
     with _setup_lock:
         configured = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -34,7 +37,9 @@ def shared_folder(spark: SparkSession) -> str:
             return configured.rstrip("/")
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="claimsieve-"))
+        local = OwnFolder(spark, f"file:{tempfile.gettempdir()}", "claimsieve")
+        local.remove_at_exit()
+        context.setCheckpointDir(local.path)
         return context.getCheckpointDir()
 
 

@@ -127,7 +127,8 @@ def _in_segments(rows: DataFrame, size: int) -> DataFrame:
     own = quotient(F.col("position") - 1, size)
     last = F.least(quotient(F.col("position"), size), F.col("segments") - 1)
     split = numbered.withColumn("segment", F.explode(F.sequence(own, last)))
-    return short.unionByName(split.withColumn("is_lead_in", F.col("segment") > own).drop("position"))
+    split = split.withColumn("is_lead_in", F.col("segment") > own).drop("position")
+    return short.unionByName(split)
 
 
 def _merge_roles(turns: Column) -> Column:
@@ -138,7 +139,8 @@ def _merge_roles(turns: Column) -> Column:
         extended = last.withField("texts", F.array_append(last["texts"], turn["text"]))
         started = F.struct(turn["role"].alias("role"), F.array(turn["text"]).alias("texts"))
         merged = F.array_append(F.slice(blocks, 1, F.size(blocks) - 1), extended)
-        return F.when(last["role"] == turn["role"], merged).otherwise(F.array_append(blocks, started))
+        continues = last["role"] == turn["role"]
+        return F.when(continues, merged).otherwise(F.array_append(blocks, started))
 
     nothing = F.array().cast("array<struct<role: string, texts: array<string>>>")
     return F.aggregate(turns, nothing, add)
@@ -159,7 +161,7 @@ def _pieces(blocks: Column, loss_role: str) -> Column:
         )
         has_loss = block["role"] == loss_role
         body = F.transform(
-            block["texts"], lambda text: F.array(piece(F.lit(_TEXT)), piece(_escape(text), has_loss))
+            block["texts"], lambda own: F.array(piece(F.lit(_TEXT)), piece(_escape(own), has_loss))
         )
         return F.concat(F.array(piece(header)), F.flatten(body))
 

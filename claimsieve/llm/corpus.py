@@ -36,7 +36,7 @@ def or_empty(name: str) -> Column:
 
 
 def valid_text() -> Column:
-    """`text` as Python can read it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
+    """`text` as Python can read it: empty for null, with U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(or_empty("text"))
 
 

@@ -99,14 +99,15 @@ def _without_common_ends(pair: Column) -> Column:
 
     def cores(head: Column) -> Column:
         def cut(tail: Column) -> Column:
-            return _pair(*[_slice(pair[side], head, _size(pair[side]) - head - tail) for side in "ab"])
+            texts = pair["a"], pair["b"]
+            return _pair(*[_slice(text, head, _size(text) - head - tail) for text in texts])
 
         return let(_shared(pair, _shorter(pair) - head, from_end), cut)
 
     return let(_shared(pair, _shorter(pair), _slice), cores)
 
 
-def _shared(pair: Column, most: Column, piece: Callable[[Column, Column, Column], Column]) -> Column:
+def _shared(pair: Column, most: Column, piece: Callable[..., Column]) -> Column:
     """How far, up to `most`, both texts agree; `piece(text, done, step)` is the next stretch."""
 
     def extend(done: Column, power: Column) -> Column:

@@ -38,7 +38,7 @@ _FILTERED_CROWD = 32
 # Moving a line to one more key costs about as much as this many of those filters.
 _ENTRY_COST = 1024
 
-# A crowd is partitioned even if that adds this much work, as its lines get shorter for the next try.
+# A crowd is partitioned even at this multiple of its cost, as that shortens its lines.
 _TOLERATED_COST = 1.1
 
 # The lines under a key are cut into blocks of about this size, which meet in different tasks.
@@ -151,7 +151,7 @@ def _partition_again(crowded: DataFrame, max_edits: int) -> tuple[DataFrame, Dat
 
 def _crowds(entries: DataFrame, *key: str) -> DataFrame:
     """The keys under which an indexed line meets another, with their `crowd` and `cost`."""
-    counts = F.count("*").alias("crowd"), _cost().alias("cost"), F.bool_or("is_indexed").alias("any")
+    counts = F.count("*").alias("crowd"), _cost().alias("cost"), F.max("is_indexed").alias("any")
     return entries.groupBy(*key).agg(*counts).where((F.col("crowd") > 1) & F.col("any")).drop("any")
 
 

@@ -112,7 +112,8 @@ def _mask(*blocks: range) -> Column:
 
 def _pages(fingerprints: DataFrame, orderings: list[Column], page_size: int) -> DataFrame:
     """Per `anchor` and `node`: its `members` in Gray order, and the bits set in all and in any."""
-    copies = with_gray_rank(fingerprints.select("fingerprint", F.inline(F.array(*orderings))), "code")
+    copies = fingerprints.select("fingerprint", F.inline(F.array(*orderings)))
+    copies = with_gray_rank(copies, "code")
     ordered = number_rows(copies.drop("code"), "rank", within=["anchor"])
     members = F.sort_array(F.collect_list(F.struct("position", "fingerprint")))["fingerprint"]
     return ordered.groupBy("anchor", quotient(F.col("position") - 1, page_size).alias("node")).agg(

@@ -124,11 +124,12 @@ class LanguageModel:
         rows = set_aside(docs, found=nearest.asNondeterministic()(valid_text()))
         return restore(rows, docs, lang_pred=F.col("found.lang_pred"), score=F.col("found.score"))
 
-    def keep_identified(self, docs: DataFrame, min_score: float = 0.05) -> DataFrame:
+    def keep_identified(self, docs: DataFrame, min_score: float = 0.1) -> DataFrame:
         """The rows whose text is in a learned language, unchanged.
 
         Texts without letters go, and so do those with a `score` under `min_score`. The default is
-        three standard deviations of what an unrelated text scores by chance in 4,096 dimensions.
+        six standard deviations of what an unrelated text scores by chance in 4,096 dimensions; a
+        text of a word or two can fall below it as well.
         """
         rows = self.identify(set_aside(docs, text=F.col("text")))
         return restore(rows.where((F.col("score") >= min_score) & (F.col("score") > 0)), docs)
@@ -168,7 +169,7 @@ def _count_trigrams(pieces: list[tuple[int, str]], profiles: int) -> tuple:
 
 
 def _symbol(character: str) -> str:
-    """Letters stand for their lower case, and marks, which many scripts spell with, for themselves."""
+    """The lower case of a letter or of a mark, which many scripts spell with; else a space."""
     return character.lower()[0] if unicodedata.category(character)[0] in "LM" else " "
 
 

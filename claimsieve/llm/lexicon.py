@@ -88,7 +88,8 @@ class Matcher:
 
 def _read_stand_ins(match: re.Match) -> str:
     text, (start, end) = match.string, match.span()
-    follows_letter, precedes_letter = text[start - 1 : start].isalpha(), text[end : end + 1].isalpha()
+    follows_letter = text[start - 1 : start].isalpha()
+    precedes_letter = text[end : end + 1].isalpha()
     if not follows_letter and not precedes_letter:
         return re.sub(r"\D", " ", match[0])
     inside = match[0] if follows_letter else match[0].lstrip("@!")

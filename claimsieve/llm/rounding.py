@@ -32,7 +32,8 @@ def plan_rounding(rows: DataFrame, group: str) -> DataFrame:
     """Store per group what `is_rounded_up` needs. Rows have a size, rate, priority and target."""
     rows = materialize(rows.select(group, "size", "rate", "priority", "target"))
     gap = F.greatest(F.max("target") - F.sum(F.floor("rate") * F.col("size")), F.lit(0.0))
-    cuts = materialize(rows.groupBy(group).agg(gap.alias("gap"), F.lit(0).cast("long").alias("cut")))
+    lowest = F.lit(0).cast("long")
+    cuts = materialize(rows.groupBy(group).agg(gap.alias("gap"), lowest.alias("cut")))
     offers = rows.where(F.isnotnull("priority")).select(group, "size", "priority")
     for unknown_bits in range(_PRIORITY_BITS, 0, -_DIGIT_BITS):
         cuts = materialize(_next_digit(matching(offers, cuts, group), group, unknown_bits))

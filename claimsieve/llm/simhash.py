@@ -80,7 +80,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
-    shifted = [itertools.islice(words, skip, None) for skip in range(min(shingle_words, len(words)))]
+    shifted = [itertools.islice(words, n, None) for n in range(min(shingle_words, len(words)))]
     hashes = map(xxhash.xxh64_intdigest, map(b" ".join, zip(*shifted)), itertools.repeat(_SEED))
     votes, shingles = np.zeros(64, np.int64), 0
     while len(some := np.fromiter(itertools.islice(hashes, _SHINGLES_AT_ONCE), "<u8")):

@@ -61,7 +61,8 @@ def top_inner_products(
             "serial long, query_id long, vec_id long, score long",
         )
         ranked = top_rows(winners, k, "serial", F.desc("score"), "vec_id")
-        return ranked.select("query_id", ranked.position.cast("int").alias("rank"), "vec_id", "score")
+        rank = F.col("position").cast("int").alias("rank")
+        return ranked.select("query_id", rank, "vec_id", "score")
 
     return settle(queries.sparkSession, search)
 
@@ -172,7 +173,8 @@ def _search_tile(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
             rows, allowed, reader = lists.contenders(queries[some], query_ids[some, None] != ids, k)
             scores = reader.exact_scores(queries[some], rows)[allowed]
             asker, column = np.nonzero(allowed)
-            hits = np.stack([serials[some][asker], query_ids[some][asker], ids[rows[column]], scores])
+            askers = serials[some][asker], query_ids[some][asker]
+            hits = np.stack([*askers, ids[rows[column]], scores])
             best_first = np.lexsort((hits[2], ~scores, asker))
             place = np.arange(len(asker)) - np.searchsorted(asker, asker)
             found.append(hits[:, best_first[place < k]])

@@ -119,7 +119,7 @@ class ToxicityModel:
         return densities.asNondeterministic()(text)
 
     def _calibrated(self, examples: DataFrame) -> "ToxicityModel":
-        """The model with the density that misjudges the fewest examples, in the middle of its gap."""
+        """The model with the density that misjudges the fewest examples, midway in its gap."""
         step = F.floor(F.log2("density") * _STEPS_PER_DOUBLING).alias("step")
         steps = sorted(
             examples.withColumn("density", self._density(examples, F.col("text")))
@@ -147,7 +147,7 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each word's and stem's hits in a task's toxic and clean examples; a word counts once in each."""
+    """Each word's and stem's hits in toxic and in clean examples. A word counts once in each."""
     anywhere, in_toxic = Counter(), Counter()
 
     def drained() -> pa.RecordBatch:

@@ -60,7 +60,8 @@ def levenshtein(left: str, right: str) -> int:
     for row, own in enumerate(left, 1):
         current = [row]
         for column, other in enumerate(right):
-            current.append(min(above[column] + (own != other), above[column + 1] + 1, current[-1] + 1))
+            gap = min(above[column + 1], current[-1]) + 1
+            current.append(min(above[column] + (own != other), gap))
         above = current
     return above[-1]
 

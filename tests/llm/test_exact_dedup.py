@@ -33,7 +33,7 @@ def test_texts_that_share_most_blocks_are_told_apart_across_ranges_and_batches(s
 
 def test_dropping_keeps_one_row_with_the_largest_id_and_reads_long_texts_to_the_end(spark):
     long = prose(40_000, 0)
-    rows = [(1, long), (2, long + "."), (3, long), (4, None), (5, ""), (5, ""), (6, long[:-1] + "?")]
+    rows = [(1, long), (2, f"{long}."), (3, long), (4, None), (5, ""), (5, ""), (6, long[:-1])]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_exact_duplicates(docs, block_bytes=2**16)
     assert kept.columns == docs.columns

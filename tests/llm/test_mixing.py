@@ -20,7 +20,8 @@ def rows():
     chance = random.Random(0)
     sources = ["hot"] * 3000 + ["mid"] * 1100 + [None] * 500 + ["rare"] * 20 + ["unwanted"] * 50
     rows = [(n, own, int(chance.lognormvariate(5, 1.2))) for n, own in enumerate(sources)]
-    return rows + [rows[0], (None, "hot", 9), (-1, "mid", None), (-2, "void", 0), (-3, "hot", 40_000)]
+    odd = [rows[0], (None, "hot", 9), (-1, "mid", None), (-2, "void", 0), (-3, "hot", 40_000)]
+    return rows + odd
 
 
 @pytest.fixture(scope="module")

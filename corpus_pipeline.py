@@ -8,8 +8,6 @@ Null and empty texts go in the first stage. Null ids, languages and sources pass
 extra columns. An empty table gives an empty result.
 """
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +56,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table `documents` in a folder."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = settle(spark, functools.partial(stage, spark, docs, sf_dir))
-    return docs
+
+    def result_of(stages: list) -> DataFrame:
+        """The steps nest, so a stage's input is removed as soon as its own result is stored."""
+        if not stages:
+            return read_corpus_table(spark, sf_dir)
+        *earlier, (_, last) = stages
+        return settle(spark, lambda: last(spark, result_of(earlier), sf_dir))
+
+    return result_of(STAGES)

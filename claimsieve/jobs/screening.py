@@ -47,7 +47,7 @@ def screen_deliveries(
         parsed = materialize(parse_lines(read_lines(spark, inbox), by_header=by_header))
         if CommitFolder(spark, folder).commits() and accepted(parsed).isEmpty():
             reasons = dict(rejected(parsed).groupBy("reason").count().collect())
-            raise ValueError(f"no line in {inbox} is a claim, so {folder} stays as it is: {reasons}")
+            raise ValueError(f"no line in {inbox} is a claim, so {folder} is unchanged: {reasons}")
         scored = _snapshot(accepted(parsed).select(*CLAIM_COLUMNS), thresholds)
         return CommitFolder(spark, folder).replace({"scored": scored, "rejects": rejected(parsed)})
 

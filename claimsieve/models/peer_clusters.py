@@ -39,12 +39,14 @@ def cluster_providers(
     mean profile is stored in `folder` as `profiles`, without the categories that it lacks.
     """
     spark = claims.sparkSession
-    tariff = materialize(number_rows(category_costs.select("diagnosis_category"), "diagnosis_category"))
+    categories = category_costs.select("diagnosis_category")
+    tariff = materialize(number_rows(categories, "diagnosis_category"))
     providers = materialize(_profiles(claims, tariff))
     vectors = providers.withColumn("features", _sparse_vector("shares", tariff.count() + 1))
     provider_count = providers.count()
     if provider_count:
-        model = _best_k_means(materialize(vectors), provider_count, clusters, range(seed, seed + restarts))
+        seeds = range(seed, seed + restarts)
+        model = _best_k_means(materialize(vectors), provider_count, clusters, seeds)
         clustered = materialize(model.transform(vectors).drop("features"))
     else:
         clustered = providers.withColumn("cluster", F.lit(0))

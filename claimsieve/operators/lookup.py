@@ -84,7 +84,8 @@ def repeated_matching(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame
     if (hot := _probe(rows, key_hash)) is not None:
         rows = _one_salt(rows.withColumn("_origin", F.spark_partition_id()), key_hash, hot)
         keys.append("_salt")
-    laid_out = rows.drop("_origin").repartition(_partitions(rows), *keys).sortWithinPartitions(*keys)
+    partitioned = rows.drop("_origin").repartition(_partitions(rows), *keys)
+    laid_out = partitioned.sortWithinPartitions(*keys)
 
     def match(table: DataFrame) -> DataFrame:
         salted = table if hot is None else _every_salt(table, key_hash, hot)

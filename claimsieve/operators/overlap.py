@@ -121,17 +121,19 @@ def pair_owners(links: DataFrame, *carried: str) -> DataFrame:
 
 
 def _class_graph(hub_links: DataFrame, min_shared: int) -> tuple[DataFrame, DataFrame]:
-    """Edges and degrees for the owners that their hubs alone link. A class is named by its `head`."""
+    """Edges and degrees of the owners that their hubs alone link. A class has its `head`'s name."""
     hubs = F.sort_array(F.collect_list("member")).alias("hubs")
     owners = materialize(hub_links.groupBy("owner").agg(hubs).where(F.size("hubs") >= min_shared))
     if owners.isEmpty():
-        return owners.select("owner", "owner"), owners.select("owner", F.lit(0)).toDF("vertex", "degree")
+        no_degrees = owners.select("owner", F.lit(0)).toDF("vertex", "degree")
+        return owners.select("owner", "owner"), no_degrees
     classes = materialize(
         owners.groupBy("hubs").agg(F.min("owner").alias("head"), F.count("*").alias("size"))
     )
     class_links = classes.select("head", F.explode("hubs").alias("hub"))
     pairs = materialize(overlapping_pairs(class_links, "head", "hub", min_shared).select("a", "b"))
-    partners = matching(both_directions(pairs), classes.select(F.col("head").alias("b"), "size"), "b")
+    sizes = classes.select(F.col("head").alias("b"), "size")
+    partners = matching(both_directions(pairs), sizes, "b")
     degrees = materialize(
         classes.select("head", (F.col("size") - 1).alias("degree"))
         .union(partners.select("a", "size"))

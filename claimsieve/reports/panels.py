@@ -53,7 +53,8 @@ def format_kpis(kpis: DataFrame) -> DataFrame:
 def format_validation(validation: DataFrame) -> DataFrame:
     """The rates of `precision_recall` as report text."""
     rates = ("precision", "recall")
-    return validation.select(*[percent_text(100 * F.col(own)).alias(f"{own}_text") for own in rates])
+    texts = [percent_text(100 * F.col(rate)).alias(f"{rate}_text") for rate in rates]
+    return validation.select(*texts)
 
 
 def category_summary(scored: DataFrame, saved_filters: DataFrame) -> DataFrame:
@@ -72,7 +73,8 @@ def top_providers(scored: DataFrame, saved_filters: DataFrame, k: int = 10) -> D
     The scores come from all claims, and a provider need not be flagged to be listed.
     """
     provider = ("provider_id", "provider_z_score")
-    billed = scored.dropna(subset=provider).select(*provider, "employer_id", "is_flagged").distinct()
+    billed = scored.dropna(subset=provider).select(*provider, "employer_id", "is_flagged")
+    billed = billed.distinct()
     candidates = per_saved_filter(billed, saved_filters).select("filter_id", *provider).distinct()
     best = top_rows(candidates, k, "filter_id", F.desc("provider_z_score"), "provider_id")
     return best.select("filter_id", "position", *provider)

@@ -33,7 +33,7 @@ _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 
 def read_lines(spark: SparkSession, path: str, names: Collection[str] | None = None) -> DataFrame:
-    """Every line of a file, a folder or some `names` in it: `file_name`, `split_start`, `raw_line`."""
+    """The lines of a file, a folder or `names` in it, as `file_name`, `split_start`, `raw_line`."""
     reader, paths = open_files(spark, path, names)
     ends_in_return = F.col("value").endswith("\r")
     return reader.text(paths, lineSep="\n").select(
@@ -65,7 +65,8 @@ def parse_lines(lines: DataFrame, *, by_header: bool = False) -> DataFrame:
     places = {name: F.lit(place) for place, name in enumerate(CLAIM_COLUMNS)}
     if by_header:
         lines = attach(lines, _layouts(lines), "file_name")
-        is_header, width = is_header | line.eqNullSafe(F.col("_header")), F.coalesce("_width", width)
+        is_header |= line.eqNullSafe(F.col("_header"))
+        width = F.coalesce("_width", width)
         places = {name: F.coalesce(f"_at_{name}", place) for name, place in places.items()}
     texts = {name: _unquoted(F.get("_fields", place)) for name, place in places.items()}
     reason = F.when(F.size("_fields") != width, "field_count")

@@ -29,7 +29,8 @@ class Folder:
 
     def files(self, pattern: str = "*") -> dict[str, int]:
         """The sizes of the folder's own files whose names match a glob pattern."""
-        matches = self._file_system.globStatus(self._to_path(f"{literal_path(self.path)}/{pattern}"))
+        glob = self._to_path(f"{literal_path(self.path)}/{pattern}")
+        matches = self._file_system.globStatus(glob)
         return {file.getPath().getName(): file.getLen() for file in matches or () if file.isFile()}
 
     def is_file(self) -> bool:

@@ -85,7 +85,8 @@ class UpsertTable:
     def _join_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         shared = [key for key in self._keys if key in others.columns]
         keys = others.select(*[F.col(key).alias(f"_other_{key}") for key in shared])
-        return rows.join(keys, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in shared], how)
+        same = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in shared]
+        return rows.join(keys, same, how)
 
 
 class SumTable(UpsertTable):

@@ -91,13 +91,15 @@ def start_adaptive_scoring(
         days = [row["day"] for row in known.collect()]
         openers = _openers(arrivals, days)
         steps = range(len(days), len(days) + len(openers) + 1)
-        begun = F.filter(F.lit(list(openers)).cast("array<long>"), lambda n: n <= F.col("change_id"))
+        opening_ids = F.lit(list(openers)).cast("array<long>")
+        begun = F.filter(opening_ids, lambda opener: opener <= F.col("change_id"))
         arrivals = arrivals.withColumn("step", steps[0] + F.size(begun))
 
         # The changes of a step are put by, and learned in the batch in which the step ends.
         put_by = scored.read_all(f"step-{steps[0]}", arrivals.schema, earlier if openers else [])
         ended = put_by.unionByName(arrivals.where(F.col("step") < steps[-1]))
-        replacements = materialize(_replacements(ended, bills.rows_for(ended, version)))
+        current = bills.rows_for(ended.select("claim_id").distinct(), version)
+        replacements = materialize(_replacements(ended, current))
         signed = _signed_bills(replacements)
         latest = replacements.groupBy("claim_id").agg(F.max("after").alias("bill"))
         baseline, _ = concurrently(
@@ -134,11 +136,12 @@ def _openers(arrivals: DataFrame, known_days: list[date]) -> dict[int, date]:
 def _replacements(changes: DataFrame, stored: DataFrame) -> DataFrame:
     """Per claim and step that gave it a newer version: the versions `before` and `after`."""
     versions = changes.unionByName(stored.withColumn("step", F.lit(-1)), allowMissingColumns=True)
-    earlier = Window.partitionBy("claim_id").orderBy("step")
+    in_order = Window.partitionBy("claim_id").orderBy("step")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return (
         versions.groupBy("claim_id", "step")
         .agg(F.max(F.struct(*_VERSION)).alias("after"))
-        .withColumn("before", F.max("after").over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("before", F.max("after").over(earlier))
         .where((F.col("step") >= 0) & (F.isnull("before") | (F.col("after") > F.col("before"))))
     )
 
@@ -151,7 +154,8 @@ def _signed_bills(replacements: DataFrame) -> DataFrame:
 def _price_increments(signed: DataFrame, *kept: str) -> DataFrame:
     """What signed bills add to the histogram. A price lies from its cell's `low` to its `high`."""
     amount = F.col("claim_amount")
-    width = F.pow(2.0, F.greatest(F.floor(F.log2(F.abs(amount))), F.lit(-1000))) / _CELLS_PER_DOUBLING
+    doublings = F.greatest(F.floor(F.log2(F.abs(amount))), F.lit(-1000))
+    width = F.pow(2.0, doublings) / _CELLS_PER_DOUBLING
     return signed.where(is_finite(amount)).select(
         *kept,
         "diagnosis_category",
@@ -181,7 +185,8 @@ def _provider_scores(sums: DataFrame) -> DataFrame:
 def _recent_fences(cells: DataFrame, half_lives: Column, thresholds: Thresholds) -> DataFrame:
     """Fences from weighted quartiles. Each quartile is the outer end of its cell."""
     weight = F.col("claims") * F.pow(0.5, clamp(half_lives, 0, _MAX_HALF_LIVES))
-    ascending = Window.partitionBy("step", "diagnosis_category").orderBy("low", "high", "visit_month")
+    category = Window.partitionBy("step", "diagnosis_category")
+    ascending = category.orderBy("low", "high", "visit_month")
     in_all = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         cells.groupBy("step", *_CELL)

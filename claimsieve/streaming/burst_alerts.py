@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimsieve.operators.clustering import HASH_SLOTS, SLOT, clustered, hash_slot, in_slots_of, with_slot
+from claimsieve.operators.clustering import (
+    HASH_SLOTS,
+    SLOT,
+    clustered,
+    hash_slot,
+    in_slots_of,
+    with_slot,
+)
 from claimsieve.operators.lookup import distinct_keys, matching
 from claimsieve.rules.frequency import daily_claims, day_range
 from claimsieve.rules.settings import THRESHOLDS, Thresholds

@@ -98,7 +98,8 @@ def read_worklist(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _worklist_table(spark: SparkSession, folder: str) -> UpsertTable:
-    schema = StructType([CLAIM_SCHEMA[name] for name in LISTED_COLUMNS]).add("flag_reasons", "string")
+    schema = StructType([CLAIM_SCHEMA[name] for name in LISTED_COLUMNS])
+    schema.add("flag_reasons", "string")
     is_listed = "flag_reasons IS NOT NULL"
     return UpsertTable(spark, f"{folder}/worklist", schema, ["claim_id"], live=is_listed)
 
@@ -124,7 +125,7 @@ def _follow(
 
 
 def _in_any(claims: DataFrame, key_tables: list[DataFrame]) -> DataFrame:
-    """The claims that agree with a row of one of the stored tables in all of that table's columns."""
+    """The claims that agree with a row of one of the stored tables in all of its columns."""
     marks = [f"_in_{number}" for number in range(len(key_tables))]
     marked = [(t.withColumn(mark, F.lit(True)), t.columns) for t, mark in zip(key_tables, marks)]
     return attach_all(claims, *marked).where(F.coalesce(*marks))

@@ -58,7 +58,9 @@ def start_file_load(
     """
     clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     scratch = new_folder(spark, "clock")
-    return start_batches(clock, scratch, lambda *_: load_new_files(spark, inbox, folder), every=every)
+    return start_batches(
+        clock, scratch, lambda *_: load_new_files(spark, inbox, folder), every=every
+    )
 
 
 def read_loaded_claims(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,14 +88,16 @@ def _in_loads(sizes: Mapping[str, int], most_bytes: int, most_files: int) -> Ite
 def _load(
     spark: SparkSession, inbox: str, names: list[str], stored: DataFrame
 ) -> dict[str, DataFrame]:
-    lines = read_lines(spark, inbox, names).withColumn("line_order", F.monotonically_increasing_id())
+    line_order = F.monotonically_increasing_id()
+    lines = read_lines(spark, inbox, names).withColumn("line_order", line_order)
     parsed = materialize(parse_lines(lines))
     first_lines = top_rows(accepted(parsed), 1, "claim_id", *_LINE_ORDER)
     offered = materialize(first_lines.select(*_LOADED_SCHEMA.names))
     # A semi-join from the stored side lets Spark broadcast a small delivery and only scan.
     known = stored.select("claim_id").join(offered, "claim_id", "left_semi")
     claims = offered.join(materialize(known), "claim_id", "left_anti")
-    files = spark.range(1).select(F.explode(F.split(F.lit("/".join(names)), "/")).alias("file_name"))
+    each_name = F.explode(F.split(F.lit("/".join(names)), "/")).alias("file_name")
+    files = spark.range(1, numPartitions=1).select(each_name)
     return {
         "claims": claims,
         "rejects": rejected(parsed).drop("line_order"),

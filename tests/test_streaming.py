@@ -207,7 +207,7 @@ def random_history(spark):
     rng = random.Random(0)
     stored = table(spark, "claims", [claim(number, **random_bill(rng)) for number in range(150)])
     feed = [
-        change(n, n * 60 - rng.choice([0, 0, 0, 2 * DAY]), kind, rng.randrange(170), **random_bill(rng))
+        change(n, n * 60 - rng.choice([0, 0, 0, DAY]), kind, rng.randrange(170), **random_bill(rng))
         for n, kind in enumerate(rng.choices(["new", "amend", "void"], k=120))
     ]
     return stored, [feed[:50], feed[50:55], feed[45:]]

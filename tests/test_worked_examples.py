@@ -108,8 +108,9 @@ def test_quarter_end_replay(spark, book):
 def test_unreported_claims_estimate(spark, tmp_path):
     bills = [(4, 4, 100), (4, 5, 50), (4, 6, 30), (5, 5, 200), (5, 6, 250), (6, 6, 10), (6, 7, 99)]
     claims = [
-        claim(n, visit_date=date(2026, seen, 9), report_date=date(2026, filed, 9), claim_amount=sum_)
-        for n, (seen, filed, sum_) in enumerate(bills)
+        claim(n, visit_date=date(2026, seen, 9), report_date=date(2026, filed, 9))
+        | {"claim_amount": amount}
+        for n, (seen, filed, amount) in enumerate(bills)
     ]
     # Totals grow by (150 + 450) / (100 + 200) in their second month, and 180 / 150 in their third.
     found = reporting.unreported_claims_estimate(spark, write_tables(tmp_path, {"claims": claims}))
@@ -123,7 +124,8 @@ def visits(tmp_path_factory):
     """Patient p sees four providers in 30 days, and q in 31. Claim 2 bills the visit of 1 again."""
     seen = ["p a 0", "p b 5", "p b 5", "p c 20", "p d 30", "q a 0", "q b 1", "q c 2", "q d 31"]
     claims = [
-        claim(n, patient_id=patient, provider_id=provider, visit_date=day(int(offset)), claim_amount=10)
+        claim(n, patient_id=patient, provider_id=provider, visit_date=day(int(offset)))
+        | {"claim_amount": 10}
         for n, (patient, provider, offset) in enumerate(map(str.split, seen))
     ]
     claims[1] |= {"report_date": day(10)}

@@ -1,4 +1,4 @@
-"""Sorts, row numbers and top-k lists that never send a whole table or group to one task."""
+"""Sorts, row numbers and top-k lists that never send a large table or group to one task."""
 
 from collections.abc import Sequence
 
@@ -6,19 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsieve.functions.measures import ColumnOrName
-from claimsieve.sources.workspace import materialize
+from claimsieve.sources.workspace import fits_broadcast, materialize
+
+# A report of up to this many rows is no more than one task's share of a sort.
+_SHORT_REPORT_ROWS = 250_000
 
 
 def sort_in_ranges(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     """Like `orderBy`, but many rows that tie, such as copies, span several partitions."""
-    return (
-        rows.withColumn("_origin", F.spark_partition_id())
-        # Finding the ranges takes a pass of its own. After a shuffle, that does not recompute rows.
-        .hint("rebalance")
-        .repartitionByRange(*order, "_origin")
-        .drop("_origin")
-        .sortWithinPartitions(*order)
-    )
+    # Finding the ranges takes a pass of its own. After a shuffle, that does not recompute rows.
+    return _in_ranges(_with_origin(rows).hint("rebalance"), *order)
 
 
 def number_rows(rows: DataFrame, *order: ColumnOrName, within: Sequence[str] = ()) -> DataFrame:
@@ -29,7 +26,31 @@ def number_rows(rows: DataFrame, *order: ColumnOrName, within: Sequence[str] = (
     The rows are sorted into ranges and stored, so a retried task cannot renumber them. A row's
     position is its place in its range plus the sizes of the earlier ranges.
     """
-    ranged = sort_in_ranges(rows, *within, *order).withColumns(
+    return _number_ranges(sort_in_ranges(rows, *within, *order), within)
+
+
+def number_report(rows: DataFrame, *order: ColumnOrName, within: Sequence[str] = ()) -> DataFrame:
+    """Like `number_rows`, for rows that are costly to compute and often few.
+
+    They are stored first. That saves a long report one shuffle, and a short one the ranges.
+    """
+    stored = materialize(rows)
+    if not fits_broadcast(stored) or stored.count() > _SHORT_REPORT_ROWS:
+        return _number_ranges(_in_ranges(_with_origin(stored), *within, *order), within)
+    position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+    return stored.withColumn("position", position.cast("long"))
+
+
+def _with_origin(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_origin", F.spark_partition_id())
+
+
+def _in_ranges(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+    return rows.repartitionByRange(*order, "_origin").drop("_origin").sortWithinPartitions(*order)
+
+
+def _number_ranges(rows: DataFrame, within: Sequence[str]) -> DataFrame:
+    ranged = rows.withColumns(
         {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     )
     ranged, groups = in_groups(ranged, within)

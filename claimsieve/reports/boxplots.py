@@ -31,7 +31,12 @@ def box_stats(scored: DataFrame, saved_filters: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("claims"))
     )
     quantiles = exact_quantiles(
-        amounts, _FILTER_BOX, "claim_amount", {**QUARTILES, "median": 0.5}, weight="claims"
+        amounts,
+        _FILTER_BOX,
+        "claim_amount",
+        {**QUARTILES, "median": 0.5},
+        weight="claims",
+        known_rows=amounts.count(),
     )
     within_reach = F.when(~outside("claim_amount", **fences(WHISKER_REACH)), F.col("claim_amount"))
     return (

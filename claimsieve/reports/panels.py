@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.measures import ratio, tally, total
 from claimsieve.functions.text import count_text, percent_text, rupiah_text
-from claimsieve.operators.numbering import number_rows, top_rows
+from claimsieve.operators.numbering import number_report, top_rows
 from claimsieve.reports.selection import per_saved_filter
 from claimsieve.rules.settings import RULE_FLAGS
 
 
 def employer_options(claims: DataFrame) -> DataFrame:
     """The employers that reports can be filtered by, numbered in ascending order."""
-    return number_rows(claims.select("employer_id").dropna().distinct(), "employer_id")
+    return number_report(claims.select("employer_id").dropna().distinct(), "employer_id")
 
 
 def portfolio_kpis(scored: DataFrame, saved_filters: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def category_summary(scored: DataFrame, saved_filters: DataFrame) -> DataFrame:
     totals = parts.groupBy("filter_id", "diagnosis_category").agg(
         total("amount").alias("total_amount"), tally("claims", where="is_flagged").alias("flagged")
     )
-    return number_rows(totals, F.desc("total_amount"), "diagnosis_category", within=["filter_id"])
+    return number_report(totals, F.desc("total_amount"), "diagnosis_category", within=["filter_id"])
 
 
 def top_providers(scored: DataFrame, saved_filters: DataFrame, k: int = 10) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.measures import finite
 from claimsieve.functions.text import rupiah_text
-from claimsieve.operators.numbering import number_rows
+from claimsieve.operators.numbering import number_report
 from claimsieve.reports.selection import per_saved_filter
 
 # What the worklist shows of a claim.
@@ -33,14 +33,14 @@ def flagged_claims(scored: DataFrame) -> DataFrame:
 
 def flagged_worklist(scored: DataFrame) -> DataFrame:
     """Every flagged claim with its reasons and its `position` in the worklist."""
-    numbered = number_rows(flagged_claims(scored), *largest_first())
+    numbered = number_report(flagged_claims(scored), *largest_first())
     return numbered.select("position", *WORKLIST_COLUMNS)
 
 
 def filtered_worklists(scored: DataFrame, saved_filters: DataFrame) -> DataFrame:
     """A worklist for each saved filter, each numbered from 1, with its amounts also as text."""
     listed = per_saved_filter(scored.where("is_flagged"), saved_filters)
-    numbered = number_rows(
+    numbered = number_report(
         listed.select("filter_id", *WORKLIST_COLUMNS), *largest_first(), within=["filter_id"]
     )
     amount_text = rupiah_text(finite("claim_amount")).alias("amount_text")

@@ -14,7 +14,7 @@ from claimsieve.operators import overlap, sampling
 from claimsieve.operators.batches import split_by_range
 from claimsieve.operators.graphs import connected_components, modularity_communities
 from claimsieve.operators.lookup import attach, matching
-from claimsieve.operators.numbering import number_rows, top_rows
+from claimsieve.operators.numbering import number_report, number_rows, top_rows
 from claimsieve.operators.overlap import overlap_graph, overlapping_pairs
 from claimsieve.operators.quantiles import exact_quantiles
 from claimsieve.sources.workspace import materialize
@@ -117,6 +117,14 @@ def test_shuffle_scatters_even_a_great_many_copies_of_one_row(spark, monkeypatch
     assert max(len(list(run)) for _, run in itertools.groupby(found)) < 15
 
 
+@pytest.mark.parametrize("plan", [{}, AS_IF_LARGE])
+def test_a_report_is_numbered_alike_whether_short_or_long(spark, plan):
+    rows = frame(spark, [(n % 3, -n) for n in range(90)], "group", "value")
+    with settings(spark, plan):
+        numbered = number_report(rows, F.desc("value"), within=["group"]).collect()
+    assert sorted(numbered) == sorted((n % 3, -n, n // 3 + 1) for n in range(90))
+
+
 def test_batches_are_consecutive_and_lose_no_row(spark):
     rows = frame(spark, zip([5, None, 1, 9, 9, 4]), "n")
     batches = [values(batch, "n", by="n") for batch in split_by_range(rows, "n", 3)]

@@ -8,14 +8,18 @@ Null and empty texts go in the first stage. Null ids, languages and sources pass
 extra columns. An empty table gives an empty result.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsieve import build_session
 from claimsieve.llm.corpus import read_corpus_table, restore, set_aside, settle, word_count
 from claimsieve.llm.language import LanguageModel
 from claimsieve.llm.line_dedup import remove_repeated_lines
 from claimsieve.llm.mixing import Mix, cycled_weights
-from claimsieve.llm.packing import cut_documents, place_pieces
+from claimsieve.llm.packing import assemble_sequences, cut_documents, place_pieces
 from claimsieve.llm.simhash import drop_near_duplicates
 
 
@@ -65,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return settle(spark, lambda: last(spark, result_of(earlier), sf_dir))
 
     return result_of(STAGES)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write its padded training sequences as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    args = parser.parse_args(argv)
+    assemble_sequences(run(build_session(), args.data_dir)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

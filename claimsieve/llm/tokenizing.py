@@ -22,6 +22,10 @@ _WORDS_PER_CALL = 256
 # The bytes with which no white space character starts in UTF-8.
 _STARTS_VISIBLE = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
 
+_PUNCTUATION = ".,!?;:"
+_IS_PUNCTUATION = np.array([chr(byte) in _PUNCTUATION for byte in range(256)])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send a tokenizer file, by default `$TOKENIZER_DIR/byte_bpe_50k.json`, to the executors."""
@@ -32,8 +36,8 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
 class BatchEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, uncut and unpadded.
 
-    A plain byte-level tokenizer never joins anything to a following space and word. With one of
-    those, the texts are cut before such spaces and each distinct word is encoded only once.
+    A plain byte-level tokenizer never joins anything to the white space before a word, nor a letter
+    to punctuation. With one of those, texts are cut there and each distinct word is encoded once.
     """
 
     def __init__(self, definition: str) -> None:
@@ -61,7 +65,8 @@ class BatchEncoder:
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = _buffers(texts)
         is_cut = _before_words(data)
-        is_cut[bounds] = True
+        marks = np.flatnonzero(_IS_PUNCTUATION[data])
+        is_cut[marks[_IS_LETTER[data[marks - 1]]]] = is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = _array(pa.large_string(), data, cuts).dictionary_encode()
         id_bytes, id_bounds = _buffers(self._encode_words(words.dictionary).take(words.indices))
@@ -90,7 +95,8 @@ def _bytes_per_token(config: dict) -> np.ndarray | None:
         and model.get("type") == "BPE"
         and not any(model.get(option) for option in affixes)
         and sum(len(token) == 1 for token in model["vocab"]) >= 256
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+        and not any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
+        and not any(set(token["content"]) & set(f" \n{_PUNCTUATION}") for token in added)
     )
     if not is_plain:
         return None
@@ -100,9 +106,10 @@ def _bytes_per_token(config: dict) -> np.ndarray | None:
 
 
 def _before_words(data: np.ndarray) -> np.ndarray:
-    """Per place, the end included: whether a space and a visible character start there."""
+    """Per place, the end included: whether a space or line feed precedes a visible character."""
     found = np.zeros(len(data) + 1, bool)
-    found[:-2] = (data[:-1] == ord(" ")) & _STARTS_VISIBLE[data[1:]]
+    blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+    found[blanks] = _STARTS_VISIBLE[data[blanks + 1]]
     return found
 
 

@@ -47,6 +47,10 @@ def test_ids_equal_the_tokenizers_whatever_the_white_space(coders, texts):
     assert_encoded_alike(coders, texts)
 
 
+def test_ids_equal_the_tokenizers_for_every_character_of_the_common_alphabets(coders):
+    assert_encoded_alike(coders, [f"a{own}b {own}, {own}a. " for own in map(chr, range(0x600))])
+
+
 def test_ids_equal_the_tokenizers_across_lots(coders, monkeypatch):
     monkeypatch.setattr(tokenizing, "_BYTES_AT_ONCE", 5000)
     assert_encoded_alike(coders, [prose(n * n * 20, n, "de") for n in range(12)] + [""])

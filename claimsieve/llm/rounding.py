@@ -3,21 +3,20 @@
 Every document gets the whole part of its `rate`. The fractions compete for what is then left of the
 group's `target`, in the order of a random priority that favours large fractions (Pareto sampling;
 Rosén, 1997). The priority at which the target is reached is found digit by digit from sums, so no
-group is ever sorted. Smaller documents from just beyond it then fill the remaining gap.
+group is ever sorted. The next document of each size class then helps to fill the remaining gap.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsieve.operators.lookup import attach, matching
-from claimsieve.operators.numbering import top_rows
 from claimsieve.sources.workspace import materialize
 
 _PRIORITY_BITS = 48
 _DIGIT_BITS = 12
 
-# This many documents beyond the cut are tried for the gap.
-_FILLERS = 64
+# Sizes fall into this many classes per doubling, so a group has a few hundred at most.
+_CLASSES_PER_DOUBLING = 16
 
 
 def rounding_priority(rate: Column, draw: Column) -> Column:
@@ -72,14 +71,19 @@ def _next_digit(offers: DataFrame, group: str, unknown_bits: int) -> DataFrame:
 
 
 def _fillers(offers: DataFrame, group: str) -> DataFrame:
-    """The priorities from the cut on that fit into the gap, and one that ends nearer beyond it."""
+    """The documents that fit into the gap, largest first, and one that ends nearer beyond it."""
     tied = (
         offers.where((F.col("priority") >= F.col("cut")) & (F.col("size") < 2 * F.col("gap")))
         .groupBy(group, "gap", "priority")
         .agg(F.sum("size").alias("size"))
     )
-    queue = F.sort_array(F.collect_list(F.struct("priority", "size"))).alias("queue")
-    queues = top_rows(tied, _FILLERS, group, "priority").groupBy(group, "gap").agg(queue)
+    size_class = F.floor(F.log2("size") * _CLASSES_PER_DOUBLING)
+    queues = (
+        tied.groupBy(group, "gap", size_class)
+        .agg(F.min_by("size", "priority").alias("size"), F.min("priority").alias("priority"))
+        .groupBy(group, "gap")
+        .agg(F.sort_array(F.collect_list(F.struct("size", "priority")), asc=False).alias("queue"))
+    )
 
     def take_if_it_fits(state: Column, offer: Column) -> Column:
         taken = F.array_append(state["taken"], offer["priority"])

@@ -19,7 +19,10 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_STRICT = {"mode": "FAILFAST", "enforceSchema": "false"}
+
+# Quotes inside a field are doubled. Without the second option, the reader drops NUL characters.
+QUOTE_ESCAPES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+_STRICT = {**QUOTE_ESCAPES, "mode": "FAILFAST", "enforceSchema": "false"}
 
 # Quoted line breaks keep a file from being split between tasks, so files are kept moderate.
 _ROWS_PER_FILE = 2_000_000
@@ -49,7 +52,7 @@ def read_claims_csv(spark: SparkSession, path: str, *, multiline: bool = False)
         return read_csv(spark, export, CLAIM_SCHEMA)
     reader, paths = open_files(spark, path)
     dialect = {option: value for option, value in _DIALECT.items() if option != "lineSep"}
-    as_text = reader.options(**dialect, **_STRICT, multiLine=multiline).csv(paths).schema
+    as_text = reader.options(**dialect | _STRICT, multiLine=multiline).csv(paths).schema
     if missing := [name for name in dataclasses.astuple(COLUMNS) if name not in as_text.names]:
         raise ValueError(f"the header in {path} lacks {', '.join(missing)}")
     known = {field.name: field for field in CLAIM_SCHEMA}
@@ -58,17 +61,18 @@ def read_claims_csv(spark: SparkSession, path: str, *, multiline: bool = False)
 
 def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write CSV files with a header to a new path. Null, empty text and NaN become empty fields."""
-    fields = [F.col(f.name) if f.name == partition_by else _as_field(f) for f in rows.schema]
+    fields = [F.col(f.name) if f.name == partition_by else exported(f) for f in rows.schema]
     writer = rows.select(*fields).write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
     writer.save(path, format="csv", partitionBy=partition_by)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what `write_csv` wrote. A wrong header or an unreadable record is an error."""
-    return spark.read.schema(schema).options(**_DIALECT, **_STRICT, multiLine=True).csv(path)
+    return spark.read.schema(schema).options(**_DIALECT | _STRICT, multiLine=True).csv(path)
 
 
-def _as_field(field: StructField) -> Column:
+def exported(field: StructField) -> Column:
+    """A column as exports write it: null for empty text and NaN, and numbers with all digits."""
     value = F.col(field.name)
     if field.dataType == StringType():
         value = F.when(value != "", value)

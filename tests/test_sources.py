@@ -123,6 +123,12 @@ def test_text_survives_an_export(spark, tmp_path):
     assert_same_table(read_claims_csv(spark, str(tmp_path)), claims)
 
 
+def test_nul_characters_survive_an_export_also_inside_quotes(spark, tmp_path):
+    texts = ["\0", '\0"', '"\0"', "a,\0\0b", '\0\n"']
+    export_claims(claims_with(spark, diagnosis_category=texts), str(tmp_path))
+    assert values(read_claims_csv(spark, str(tmp_path)), "diagnosis_category") == texts
+
+
 def test_amounts_lose_no_digit_in_an_export(spark, tmp_path):
     amounts = [0.1 + 0.2, 1e-9, 5e-324, 9_999_999.999999998, 1e7, -12_345_678.123456789, 2.0**80]
     amounts += [1e22, 1e27, 1.7e308]

@@ -52,9 +52,24 @@ def format_kpis(kpis: DataFrame) -> DataFrame:
 
 def format_validation(validation: DataFrame) -> DataFrame:
     """The rates of `precision_recall` as report text."""
-    rates = ("precision", "recall")
-    texts = [percent_text(100 * F.col(rate)).alias(f"{rate}_text") for rate in rates]
-    return validation.select(*texts)
+    return validation.select(
+        _hit_rate_text("fp").alias("precision_text"), _hit_rate_text("fn").alias("recall_text")
+    )
+
+
+def validation_lines(validation: DataFrame) -> DataFrame:
+    """The figures of `precision_recall` as four lines: `position`, `item` and `value_text`."""
+    texts = {
+        "True Positive": F.col("tp").cast("string"),
+        "False Positive": F.col("fp").cast("string"),
+        "Precision": _hit_rate_text("fp"),
+        "Recall": _hit_rate_text("fn"),
+    }
+    lines = [
+        F.struct(F.lit(position).cast("long"), F.lit(item), text.alias("text"))
+        for position, (item, text) in enumerate(texts.items(), 1)
+    ]
+    return validation.select(F.inline(F.array(*lines))).toDF("position", "item", "value_text")
 
 
 def category_summary(scored: DataFrame, saved_filters: DataFrame) -> DataFrame:
@@ -94,3 +109,8 @@ def _employer_totals(scored: DataFrame, *by: str) -> DataFrame:
     return scored.groupBy("employer_id", "is_flagged", *by).agg(
         F.count("*").alias("claims"), total("claim_amount").alias("amount")
     )
+
+
+def _hit_rate_text(misses: str) -> Column:
+    """Taken from the counts, because a hundred times the rate can fall just beside a tie."""
+    return percent_text(ratio(100 * F.col("tp"), F.col("tp") + F.col(misses)))

@@ -7,9 +7,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsieve.jobs.cleaning import clean_and_screen, cleaning_outcomes
 from claimsieve.jobs.dashboard import dashboard_overview, publish_dashboard, refresh_dashboard
 from claimsieve.jobs.labelled_data import generate_labelled_claims
-from claimsieve.jobs.screening import read_snapshot, refresh_snapshot, screen_deliveries
+from claimsieve.jobs.reviewer_report import publish_reviewer_report
+from claimsieve.jobs.screening import (
+    read_snapshot,
+    refresh_snapshot,
+    screen_claim_files,
+    screen_deliveries,
+)
 from claimsieve.plans.catalog import named_queries
 from claimsieve.reports.panels import reason_summary
 from claimsieve.reports.selection import single_filter
@@ -54,6 +61,21 @@ def screen(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return reason_summary(stored.read("scored"))
 
 
+def screen_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Screen ordinary CSV files by their own headers, keeping extra columns and line breaks."""
+    files = claim_files(spark, args.files)
+    stored = screen_claim_files(spark, files, args.output, _thresholds(args))
+    return reason_summary(stored.read("scored"))
+
+
+def clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge copies, repair categories by a tariff, hold incomplete claims and score the rest."""
+    tariff = spark.read.parquet(args.tariff)
+    stored = clean_and_screen(_claims(spark, args), tariff, args.output, _thresholds(args))
+    outcome = ("hold_reason", "flagged_before", "is_flagged")
+    return cleaning_outcomes(stored).groupBy(*outcome).count().orderBy(*outcome)
+
+
 def snapshot(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Score a claims table and store it, in place of the earlier snapshot."""
     stored = refresh_snapshot(_claims(spark, args), args.output, _thresholds(args))
@@ -73,6 +95,12 @@ def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return dashboard_overview(publish_dashboard(scored, _filters(spark, args), args.output))
 
 
+def review(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the reviewers' worklists and validation from a snapshot, without scoring again."""
+    scored = read_snapshot(spark, args.snapshot)
+    return publish_reviewer_report(scored, _filters(spark, args), args.output).read("validation")
+
+
 def baseline(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit provider scores and fences on a claims table, and store them for stream-verdicts."""
     Baseline.fit(_claims(spark, args), args.iqr_multiplier).save(args.output)
@@ -199,11 +227,17 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument(f"--{option}", type=int, default=default, help="%(default)s")
 
     add(screen, "inbox output", *billing, *bursts)
+    add(screen_files, "files output", *billing, *bursts)
+    add(clean, "claims tariff output", *billing, *bursts)
     add(snapshot, "claims output", *billing, *bursts)
     add(baseline, "claims output", "iqr_multiplier")
     add(show, "folder table")
 
-    for sub in (add(dashboard, "claims output", *billing, *bursts), add(report, "snapshot output")):
+    for sub in (
+        add(dashboard, "claims output", *billing, *bursts),
+        add(report, "snapshot output"),
+        add(review, "snapshot output"),
+    ):
         sub.add_argument("--employer", action="append", default=[], help="keep this employer")
         sub.add_argument("--only-flagged", action="store_true", help="keep only flagged claims")
         sub.add_argument("--filters", help="a Parquet table of saved filters, instead of those two")

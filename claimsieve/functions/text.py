@@ -27,6 +27,15 @@ def join_labels(labelled_flags: Iterable[tuple[str, ColumnOrName]], separator: s
     return F.get(F.lit(texts), choice)
 
 
+def spelling_key(name: ColumnOrName) -> Column:
+    """What all spellings of a name share: its NFKD form in lower case, without marks or blanks."""
+    # Spark has no function for the decomposition, but ships ICU for its collations.
+    normalizer, text = F.lit("com.ibm.icu.text.Normalizer"), as_column(name)
+    decomposed = F.reflect(normalizer, F.lit("decompose"), text, F.lit(True))
+    bare = F.regexp_replace(decomposed, r"[\p{M}\p{IsWhite_Space}]", "")
+    return F.when(text.isNotNull(), F.lower(bare))
+
+
 def count_text(count: ColumnOrName) -> Column:
     """A count such as `12,000`."""
     return F.format_number(count, 0)

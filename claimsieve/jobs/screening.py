@@ -11,6 +11,7 @@ from claimsieve.rules.settings import THRESHOLDS, Thresholds
 from claimsieve.schema import CLAIM_COLUMNS
 from claimsieve.sources.commits import Commit, CommitFolder
 from claimsieve.sources.deliveries import accepted, parse_lines, read_lines, rejected
+from claimsieve.sources.headers import read_by_header
 from claimsieve.sources.workspace import concurrently, materialize, scratch_scope
 
 
@@ -21,7 +22,7 @@ def refresh_snapshot(claims: DataFrame, folder: str, thresholds: Thresholds = TH
     """
     spark = claims.sparkSession
     with scratch_scope(spark):
-        return CommitFolder(spark, folder).replace({"scored": _snapshot(claims, thresholds)})
+        return CommitFolder(spark, folder).replace({"scored": snapshot_rows(claims, thresholds)})
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,11 +46,24 @@ def screen_deliveries(
     """
     with scratch_scope(spark):
         parsed = materialize(parse_lines(read_lines(spark, inbox), by_header=by_header))
-        if CommitFolder(spark, folder).commits() and accepted(parsed).isEmpty():
-            reasons = dict(rejected(parsed).groupBy("reason").count().collect())
-            raise ValueError(f"no line in {inbox} is a claim, so {folder} is unchanged: {reasons}")
-        scored = _snapshot(accepted(parsed).select(*CLAIM_COLUMNS), thresholds)
-        return CommitFolder(spark, folder).replace({"scored": scored, "rejects": rejected(parsed)})
+        claims = accepted(parsed).select(*CLAIM_COLUMNS)
+        return _publish_screening(claims, rejected(parsed), inbox, folder, thresholds)
+
+
+def screen_claim_files(
+    spark: SparkSession, path: str, folder: str, thresholds: Thresholds = THRESHOLDS
+) -> Commit:
+    """Screen an ordinary CSV file, or a folder of them, each laid out as its own header says.
+
+    Publishes the records of all files, scored together and with any extra columns, as the snapshot
+    `scored`, and the unreadable ones as `rejects`; see `read_by_header`. If a header is refused or
+    no record can be read, an earlier snapshot stays and that is an error.
+    """
+    with scratch_scope(spark):
+        records = materialize(read_by_header(spark, path))
+        claims = records.where(F.isnull("reason")).select("claim.*")
+        rejects = records.where(F.isnotnull("reason")).drop("claim")
+        return _publish_screening(claims, rejects, path, folder, thresholds)
 
 
 def quarantine_lines(lines: DataFrame, folder: str) -> Commit:
@@ -76,10 +90,20 @@ def screen_against_history(
     return rules.apply(claims.where(~is_history))
 
 
-def _snapshot(claims: DataFrame, thresholds: Thresholds) -> DataFrame:
+def snapshot_rows(claims: DataFrame, thresholds: Thresholds) -> DataFrame:
     """The scored claims, with each file sorted by what reports filter on.
 
     Parquet can then skip most of a file for such a filter. A folder per employer would need a
     shuffle or leave many small files.
     """
     return score_claims(claims, thresholds).sortWithinPartitions("is_flagged", "employer_id")
+
+
+def _publish_screening(
+    claims: DataFrame, rejects: DataFrame, source: str, folder: str, thresholds: Thresholds
+) -> Commit:
+    results = CommitFolder(claims.sparkSession, folder)
+    if results.commits() and claims.isEmpty():
+        reasons = dict(rejects.groupBy("reason").count().collect())
+        raise ValueError(f"no line in {source} is a claim, so {folder} is unchanged: {reasons}")
+    return results.replace({"scored": snapshot_rows(claims, thresholds), "rejects": rejects})

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.jobs.dashboard import dashboard_overview, refresh_dashboard
+from claimsieve.jobs.reviewer_report import publish_reviewer_report, report_lines
+from claimsieve.jobs.screening import refresh_snapshot
 from claimsieve.jobs.worklist_export import export_worklists
 from claimsieve.plans.dates import VALUATION_DATE
 from claimsieve.plans.screening import amount_outliers, scored_claims
@@ -85,6 +87,14 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = N
     return dashboard_overview(stored)
 
 
+def reviewer_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the scored claims, and from them each saved filter's worklist and the validation."""
+    output = output or new_folder(spark, "reviewer-report")
+    scored = refresh_snapshot(read_claims(spark, data_dir), f"{output}/snapshot").read("scored")
+    saved_filters = read_table(spark, data_dir, "saved_filters")
+    return report_lines(publish_reviewer_report(scored, saved_filters, output))
+
+
 def employer_worklist_export(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

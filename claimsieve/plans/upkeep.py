@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.jobs import changes
+from claimsieve.jobs.cleaning import clean_and_screen, cleaning_outcomes
 from claimsieve.jobs.screening import quarantine_lines
 from claimsieve.reports.quality import enrich_claims, quality_report
 from claimsieve.sources.claim_store import ClaimStore
@@ -49,6 +50,14 @@ def claims_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_report(*read_tables(spark, data_dir, *names))
 
 
+def clean_and_screen_claims(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Each claim once: its repaired category, why it is held, and its flag before and after."""
+    claims, tariff = read_tables(spark, data_dir, "claims", "category_costs")
+    return cleaning_outcomes(clean_and_screen(claims, tariff, output or new_folder(spark, "clean")))
+
+
 def claims_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claim's member, provider and tariff details, and its amount against the tariff."""
     tables = read_tables(spark, data_dir, "claims", "members", "providers", "category_costs")

@@ -77,7 +77,7 @@ def parse_lines(lines: DataFrame, *, by_header: bool = False) -> DataFrame:
     return (
         lines.withColumn("is_record", (line != "") & ~is_header)
         .withColumn("_fields", _computed_once(_split_fields(line)))
-        .withColumns({field.name: _typed(texts[field.name], field) for field in CLAIM_SCHEMA})
+        .withColumns({own.name: typed_field(texts[own.name], own) for own in CLAIM_SCHEMA})
         .withColumn("reason", _computed_once(F.when(F.col("is_record"), reason)))
         .withColumn("raw_line", F.when(F.isnotnull("reason"), line))
         .select(*own_columns, "is_record", *CLAIM_COLUMNS, "reason")
@@ -135,7 +135,8 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.like('"%"'), inner).otherwise(field)
 
 
-def _typed(text: Column, field: StructField) -> Column:
+def typed_field(text: Column, field: StructField) -> Column:
+    """The text as a value of the field's type; null unless it is written as one."""
     if field.dataType not in _NOTATIONS:
         return text
     value = text.try_cast(field.dataType)

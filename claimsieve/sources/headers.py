@@ -67,10 +67,12 @@ def _layouts(spark: SparkSession, path: str) -> list[_Layout]:
     has_break = (quotes % 2 == 1) | F.instr(line, "\r").between(1, F.length(line) - 1)
     place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
     lines = reader.text(paths, lineSep="\n").select("_metadata", line, place.alias("place"))
+    # With a set among the aggregates, Spark hashes the lines by file instead of sorting them.
+    any_break = F.array_contains(F.collect_set(has_break), True).alias("has_break")
     files = (
         lines.where(F.btrim(line, F.lit(" \t\r")) != "")
         .groupBy("_metadata.file_path", "_metadata.file_name")
-        .agg(F.min_by(line, "place").alias("first"), F.max(has_break).alias("has_break"))
+        .agg(F.min_by(line, "place").alias("first"), any_break)
         .withColumn("_metadata", F.struct("file_path", "file_name"))
         .withColumn("header", F.substring_index("first", "\r", 1))
     )

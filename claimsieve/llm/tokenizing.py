@@ -65,6 +65,8 @@ class BatchEncoder:
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = _buffers(texts)
         is_cut = _before_words(data)
+        # A blank at the end of a text does not precede the first word of the next one.
+        is_cut[bounds - 1] = False
         marks = np.flatnonzero(_IS_PUNCTUATION[data])
         is_cut[marks[_IS_LETTER[data[marks - 1]]]] = is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)

@@ -44,7 +44,12 @@ class BatchEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._token_bytes = _bytes_per_token(json.loads(definition))
+        config = json.loads(definition)
+        self._token_bytes = _bytes_per_token(config)
+        # To the tokenizer, a text ends before an added token, so that must not count as a word.
+        self._starts_word = _STARTS_VISIBLE.copy()
+        for token in config["added_tokens"]:
+            self._starts_word[token["content"].encode()[0]] = False
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For successive lots of non-null texts: all their ids in a row, and how many each has."""
@@ -64,7 +69,7 @@ class BatchEncoder:
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = _buffers(texts)
-        is_cut = _before_words(data)
+        is_cut = _before_words(data, self._starts_word)
         # A blank at the end of a text does not precede the first word of the next one.
         is_cut[bounds - 1] = False
         marks = np.flatnonzero(_IS_PUNCTUATION[data])
@@ -78,7 +83,8 @@ class BatchEncoder:
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Each word's ids as bytes. Words go to the tokenizer in strings of many where they can."""
         data, bounds = _buffers(words)
-        may_follow = _before_words(data)[bounds] & (np.diff(bounds, append=0) > 1)
+        may_follow = _before_words(data, self._starts_word)[bounds]
+        may_follow &= np.diff(bounds, append=0) > 1
         may_follow[::_WORDS_PER_CALL] = False
         ids, _ = self._encode_whole(_array(pa.large_string(), data, bounds[~may_follow]))
         id_bounds = np.searchsorted(self._token_bytes[ids].cumsum(), bounds, side="right")
@@ -107,11 +113,11 @@ def _bytes_per_token(config: dict) -> np.ndarray | None:
     return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
 
-def _before_words(data: np.ndarray) -> np.ndarray:
-    """Per place, the end included: whether a space or line feed precedes a visible character."""
+def _before_words(data: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
+    """Per place, the end included: whether a space or line feed precedes a word's first byte."""
     found = np.zeros(len(data) + 1, bool)
     blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    found[blanks] = _STARTS_VISIBLE[data[blanks + 1]]
+    found[blanks] = starts_word[data[blanks + 1]]
     return found
 
 

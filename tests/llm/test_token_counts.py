@@ -45,6 +45,10 @@ def test_closing_white_space_does_not_depend_on_the_next_text(coders):
     assert_encoded_alike(coders, ["", "\n\n", "'", "one\n\n", "", "two \n", "3", " ", "four."])
 
 
+def test_white_space_before_a_special_token_stays_whole_and_in_its_own_text(coders):
+    assert_encoded_alike(coders, ["one\n", "\n<|endoftext|>", "two\n\n<|endoftext|> three"])
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=6))
 def test_ids_equal_the_tokenizers_whatever_the_white_space(coders, texts):

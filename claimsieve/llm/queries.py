@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from claimsieve.llm.chat import format_conversations, join_segments, read_loss_texts, read_turns
 from claimsieve.llm.corpus import or_empty, read_corpus_table, word_count
+from claimsieve.llm.divergence import source_divergences
 from claimsieve.llm.exact_dedup import exact_duplicate_groups
+from claimsieve.llm.hard_negatives import mine_hard_negatives
 from claimsieve.llm.language import LanguageModel
 from claimsieve.llm.line_dedup import remove_repeated_lines
 from claimsieve.llm.mixing import Mix, cycled_weights
 from claimsieve.llm.packing import cut_documents, place_pieces
+from claimsieve.llm.residual_packing import pack_hierarchically, split_documents
 from claimsieve.llm.simhash import near_duplicate_groups
 from claimsieve.llm.topk import quantize, top_inner_products
 from claimsieve.llm.toxicity import ToxicityModel
@@ -77,6 +80,23 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
+def source_divergence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source: how far each other source lies from it, and its ten telling terms."""
+    return source_divergences(read_corpus_table(spark, data_dir))
+
+
+def best_fit_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece lies in few sequences of up to 1,024 tokens, packed in a tree of tasks."""
+    pieces = split_documents(read_corpus_table(spark, data_dir))
+    return pack_hierarchically(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """For each embedding whose id is divisible by 100: five positives with ten negatives each."""
+    vectors = embeddings.select("vec_id", "label", quantize(F.col("embedding")).alias("vector"))
+    return mine_hard_negatives(vectors.where(F.col("vec_id") % 100 == 0), vectors)
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read them back, and give sizes and digests of their turns and loss."""
     loss = F.array_join(read_loss_texts(F.col("text"), F.col("loss_spans")), "")

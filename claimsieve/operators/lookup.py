@@ -1,9 +1,8 @@
 """Many-to-one lookups in which no key, however common, sends its rows to one task.
 
 A table whose files are within `spark.sql.autoBroadcastJoinThreshold` is broadcast by Spark, and the
-rows stay where they are. Beyond that, the rows are shuffled and their hot keys are salted. Adaptive
-execution alone is not enough there: it judges by compressed bytes, and so overlooks many copies of
-one row.
+rows stay where they are. Beyond that, the rows are shuffled and their hot keys are salted. Helper
+columns are named against the schemas at hand, so the rows may have columns of any name.
 """
 
 import functools
@@ -15,18 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.measures import holds
+from claimsieve.functions.names import WorkingNames, named, own_columns, working_names
+from claimsieve.operators.bloom import BloomFilter
+from claimsieve.operators.salting import HotKeys, row_origin, shuffle_partitions
 from claimsieve.sources.workspace import concurrently, fits_broadcast, materialize
 
 # A stored table with one row per key, and the columns that make up the key.
 Lookup = tuple[DataFrame, Sequence[str]]
 
-# Hot keys are sought in this share of the rows, and must be seen this often to count.
-_PROBE_SHARE = 0.01
-_LEAST_SIGHTINGS = 20
-
-# A hot key is cut into pieces of which this many make up an average shuffle partition.
-_PIECES_PER_PARTITION = 4
-
 
 def attach(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     """Append the other columns of `table`, a stored table with one row per key; else nulls.
@@ -50,24 +45,44 @@ def mark(rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
 def attach_all(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     """Like `attach`, for several tables in turn. Prefer this to a chain of calls.
 
-    Hot keys are then sought before any join, and rows stay as widely spread as they began.
+    Hot keys are then sought before any join, and rows are still told apart by their place in a file.
     """
-    probes = [functools.partial(_hot_keys, rows, *lookup) for lookup in lookups]
-    hot_keys = concurrently(rows.sparkSession, *probes)
-    appended = [name for table, keys in lookups for name in table.columns if name not in keys]
-    joined, helpers = rows.drop(*appended), ["_origin", "_salt"]
-    if any(hot is not None for hot in hot_keys):
-        joined = joined.withColumn("_origin", F.spark_partition_id())
-    for (table, keys), hot in zip(lookups, hot_keys):
-        if hot is not None:
-            key_hash = _key_hash(rows, table, keys)
-            joined, table = _one_salt(joined, key_hash, hot), _every_salt(table, key_hash, hot)
-            keys = [*keys, "_salt"]
-        aliases = {key: f"_lookup_key_{number}" for number, key in enumerate(keys, len(helpers))}
-        same_key = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
-        joined = joined.join(table.withColumnsRenamed(aliases), same_key, how)
-        helpers += aliases.values()
-    return joined.drop(*helpers)
+    return _join_all(rows, lookups, how)
+
+
+def attach_rare(rows: DataFrame, rare: Lookup, *, after: Sequence[Lookup] = ()) -> DataFrame:
+    """Like `attach_all(rows, *after, rare)`, for wide rows of which few are in the `rare` table.
+
+    The rows are shuffled once at most. If the rare table is large, a Bloom filter of its keys clears
+    most rows where they lie, and only the rest are joined. If other tables are large, the distinct
+    combinations of keys are looked up first, and the rows are joined with that result. The filter
+    keeps those few, since a row that it clears needs no rare key. `rows` may be read several times.
+    """
+    lookups = [*after, rare]
+    is_large = [not (rows.isStreaming or fits_broadcast(table)) for table, _ in lookups]
+    if not is_large[-1] and sum(is_large) <= 1:
+        return attach_all(rows, *lookups)
+    small = [lookup for lookup, large in zip(lookups, is_large) if not large]
+    large = [lookup for lookup, large in zip(after, is_large) if large]
+
+    names, appended = WorkingNames(rows, *[table for table, _ in lookups]), _appended(lookups)
+    origin, may_match = names.new("origin"), names.new("may_match")
+    joined = rows.withColumn(origin, row_origin(rows)).drop(*appended)
+    table, keys = rare
+    if is_large[-1]:
+        key_hash = _key_hash(rows, table, keys)
+        joined = BloomFilter(table, key_hash).probe(joined, key_hash, may_match)
+    if is_large[-1] and large:
+        needed = {key: names.new("rare_key") for key in keys}
+        joined = joined.withColumns({needed[k]: F.when(F.col(may_match), F.col(k)) for k in keys})
+        large.append((table.withColumnsRenamed(needed), list(needed.values())))
+    if large:
+        joined = _join_combinations(joined, large, origin, names.new("combination"))
+    else:
+        found = _join_all(joined.where(may_match), [rare], "left", origin)
+        joined = found.unionByName(joined.where(~F.col(may_match)), allowMissingColumns=True)
+    kept = own_columns(rows.drop(*appended))
+    return attach_all(joined, *small).select(*kept, *map(named, appended))
 
 
 @contextmanager
@@ -80,16 +95,14 @@ def repeated_matching(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame
     if fits_broadcast(rows):
         yield lambda table: matching(rows, table, key)
         return
-    key_hash, keys = F.xxhash64(key), [key]
-    if (hot := _probe(rows, key_hash)) is not None:
-        rows = _one_salt(rows.withColumn("_origin", F.spark_partition_id()), key_hash, hot)
-        keys.append("_salt")
-    partitioned = rows.drop("_origin").repartition(_partitions(rows), *keys)
-    laid_out = partitioned.sortWithinPartitions(*keys)
+    (origin, salt), keys = working_names(rows, "origin", "salt"), [key]
+    if hot := HotKeys.find(rows, F.xxhash64(key)):
+        rows = hot.one_salt(rows.withColumn(origin, row_origin(rows)), origin, salt).drop(origin)
+        keys.append(salt)
+    laid_out = rows.repartition(shuffle_partitions(rows), *keys).sortWithinPartitions(*keys)
 
     def match(table: DataFrame) -> DataFrame:
-        salted = table if hot is None else _every_salt(table, key_hash, hot)
-        return laid_out.join(salted, keys).drop("_salt")
+        return laid_out.join(hot.every_salt(table, salt) if hot else table, keys).drop(*keys[1:])
 
     laid_out.persist(StorageLevel.DISK_ONLY)
     try:
@@ -108,52 +121,49 @@ def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
     return materialize(rows.select(key).distinct())
 
 
-def _hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The hashes of the keys that need salting and their number of `_pieces`, if there are any."""
-    if rows.isStreaming or fits_broadcast(table):
-        return None
-    return _probe(rows, _key_hash(rows, table, keys))
-
-
-def _key_hash(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Column:
-    """A hash of the key in the type in which the join compares it, so that both sides agree."""
-    fields = rows.select(*keys).union(table.select(*keys)).schema
-    return F.xxhash64(*[F.col(key).cast(field.dataType) for key, field in zip(keys, fields)])
-
-
-def _partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
+def _join_all(
+    rows: DataFrame, lookups: Sequence[Lookup], how: str, origin: str | None = None
+) -> DataFrame:
+    """Join each table in turn. `origin` names the column with the `row_origin`, if there is one."""
+    probes = [functools.partial(_hot_keys, rows, *lookup) for lookup in lookups]
+    hot_keys = concurrently(rows.sparkSession, *probes)
+    joined, names = rows, WorkingNames(rows, *[table for table, _ in lookups])
+    if origin is None and any(hot_keys):
+        origin = names.new("origin")
+        joined = rows.withColumn(origin, row_origin(rows))
+    joined = joined.drop(*_appended(lookups))
+    for (table, keys), hot in zip(lookups, hot_keys):
+        if hot:
+            keys = [*keys, salt := names.new("salt")]
+            joined, table = hot.one_salt(joined, origin, salt), hot.every_salt(table, salt)
+        aliases = {key: names.new("lookup_key") for key in keys}
+        same_key = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
+        joined = joined.join(table.withColumnsRenamed(aliases), same_key, how)
+    return joined.drop(*names.given)
 
-def _probe(rows: DataFrame, key_hash: Column) -> DataFrame | None:
-    partitions = _partitions(rows)
-    probe = rows.select(key_hash.alias("_key_hash")).sample(_PROBE_SHARE, seed=0)
-    sightings = probe.groupBy("_key_hash").count()
-    share = F.col("count") / sightings.agg(F.sum("count")).scalar()
-    hot = materialize(
-        sightings.where(F.col("count") >= _LEAST_SIGHTINGS)
-        .select("_key_hash", F.ceil(share * partitions * _PIECES_PER_PARTITION).alias("_pieces"))
-        .where(F.col("_pieces") > 1)
-    )
-    return None if hot.isEmpty() else hot
 
+def _join_combinations(
+    rows: DataFrame, lookups: Sequence[Lookup], origin: str, combination: str
+) -> DataFrame:
+    """Join several tables at once, on a struct of all their keys, in which nulls are equal."""
+    keys = list(dict.fromkeys(key for _, own in lookups for key in own))
+    found = attach_all(materialize(rows.select(*keys).distinct()), *lookups)
+    table = materialize(found.withColumn(combination, F.struct(*keys)).drop(*keys))
+    rows = rows.withColumn(combination, F.struct(*keys))
+    return _join_all(rows, [(table, [combination])], "left", origin)
 
-def _one_salt(rows: DataFrame, key_hash: Column, hot: DataFrame) -> DataFrame:
-    """Give each row one `_salt` of its key.
 
-    The salt follows from the partition that a row came from. Unlike the row's values, that tells
-    copies apart, and unlike a random number it is the same when a lost task is run again.
-    """
-    return _salted(rows, key_hash, hot, F.col("_origin") % F.col("_pieces"))
+def _appended(lookups: Sequence[Lookup]) -> list[str]:
+    return [name for table, keys in lookups for name in table.columns if name not in keys]
 
 
-def _every_salt(table: DataFrame, key_hash: Column, hot: DataFrame) -> DataFrame:
-    """Repeat each row of a table for every `_salt` of its key."""
-    return _salted(table, key_hash, hot, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
+def _hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    if rows.isStreaming or fits_broadcast(table):
+        return None
+    return HotKeys.find(rows, _key_hash(rows, table, keys))
 
 
-def _salted(side: DataFrame, key_hash: Column, hot: DataFrame, salt: Column) -> DataFrame:
-    # There are fewer hot keys than pieces, and each takes two numbers, whatever the data.
-    known = side.join(F.broadcast(hot), key_hash == F.col("_key_hash"), "left")
-    known = known.withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))
-    return known.withColumn("_salt", salt).drop("_key_hash", "_pieces")
+def _key_hash(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the key in the type in which the join compares it, so that both sides agree."""
+    fields = rows.select(*keys).union(table.select(*keys)).schema
+    return F.xxhash64(*[F.col(key).cast(field.dataType) for key, field in zip(keys, fields)])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.measures import ColumnOrName, as_column, finite, holds
 from claimsieve.operators.quantiles import QUARTILES, exact_quantiles
-from claimsieve.rules.rule import Rule, apply_rules
+from claimsieve.rules.rule import Rule, apply_rules, under_usual_names
 from claimsieve.rules.settings import COLUMNS, THRESHOLDS, Columns
 from claimsieve.sources.workspace import materialize
 
@@ -47,8 +47,10 @@ def fit_fences(
     claims: DataFrame, iqr_multiplier: float, *, columns: Columns = COLUMNS
 ) -> DataFrame:
     """The table that the rule looks claims up in: each category's two fences."""
-    fitted = category_quartiles(claims, columns=columns).withColumns(fences(iqr_multiplier))
-    return materialize(fitted.select(columns.category, "upper_bound", "lower_bound"))
+    prices = under_usual_names(claims, columns, "category", "amount")
+    fitted = category_quartiles(prices).withColumns(fences(iqr_multiplier))
+    category = F.col(COLUMNS.category).alias(columns.category)
+    return materialize(fitted.select(category, "upper_bound", "lower_bound"))
 
 
 def amount_rule(fitted: DataFrame, columns: Columns = COLUMNS) -> Rule:

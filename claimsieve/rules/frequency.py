@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
-from claimsieve.rules.rule import Rule, apply_rules
+from claimsieve.rules.rule import Rule, apply_rules, under_usual_names
 from claimsieve.rules.settings import COLUMNS, THRESHOLDS, Columns, Thresholds
 from claimsieve.sources.workspace import materialize
 
@@ -51,16 +51,18 @@ def fit_burst_patients(
 
     Visits may be dates, timestamps, or text that reads as either.
     """
-    visit_type = claims.schema[columns.visit].dataType
+    visits = under_usual_names(claims, columns, "patient", "visit")
+    visit_type = visits.schema[COLUMNS.visit].dataType
     if isinstance(visit_type, StringType):
-        claims = claims.withColumn(columns.visit, F.to_timestamp_ntz(columns.visit))
+        visits = visits.withColumn(COLUMNS.visit, F.to_timestamp_ntz(COLUMNS.visit))
     find = burst_patients if isinstance(visit_type, DateType) else _timed_burst_patients
-    return materialize(find(claims, thresholds, columns=columns).select(columns.patient))
+    return materialize(find(visits, thresholds).select(COLUMNS.patient).toDF(columns.patient))
 
 
 def frequency_rule(patients: DataFrame, columns: Columns = COLUMNS) -> Rule:
     """The rule that appends `flagged_frequency`, from the fitted burst patients."""
-    return Rule(patients, columns.patient, "flagged_frequency", F.isnotnull("flagged_frequency"))
+    flag = "flagged_frequency"
+    return Rule(patients, columns.patient, flag, F.isnotnull(flag), is_rare=True)
 
 
 def flag_frequency_outliers(
@@ -79,23 +81,24 @@ def flag_frequency_outliers(
     return apply_rules(claims, frequency_rule(patients, columns))
 
 
-def _timed_burst_patients(
-    claims: DataFrame, thresholds: Thresholds, *, columns: Columns
-) -> DataFrame:
+def _timed_burst_patients(visits: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Find bursts among timestamps, where a span counts in whole elapsed days.
 
     A day with `min_claims` claims is a burst by itself, so its further claims cannot change the
     answer. Leaving them out before the shuffle bounds a patient's history by the calendar.
     """
-    same_day = Window.partitionBy(columns.patient, F.to_date(columns.visit)).orderBy(columns.visit)
-    history = Window.partitionBy(columns.patient).orderBy(columns.visit)
+    patient, visit = COLUMNS.patient, COLUMNS.visit
+    same_day = Window.partitionBy(patient, F.to_date(visit)).orderBy(visit)
+    history = Window.partitionBy(patient).orderBy(visit)
+    # Unlike `timestamp_diff`, a subtraction keeps times without a zone clear of summer time.
+    span = F.col(visit) - F.lag(visit, thresholds.min_claims - 1).over(history)
     return (
-        _dated(claims, columns)
-        .select(columns.patient, columns.visit, F.row_number().over(same_day).alias("_nth"))
-        .where(F.col("_nth") <= thresholds.min_claims)
-        .withColumn("_first", F.lag(columns.visit, thresholds.min_claims - 1).over(history))
-        .where(F.timestamp_diff("DAY", "_first", columns.visit) <= thresholds.window_days)
-        .select(columns.patient)
+        _dated(visits, COLUMNS)
+        .withColumn("nth", F.row_number().over(same_day))
+        .where(F.col("nth") <= thresholds.min_claims)
+        .withColumn("whole_days", F.extract(F.lit("DAY"), span))
+        .where(F.col("whole_days") <= thresholds.window_days)
+        .select(patient)
         .distinct()
     )
 

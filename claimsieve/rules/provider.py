@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.measures import finite, holds
 from claimsieve.operators.standardize import standardize
-from claimsieve.rules.rule import Rule, apply_rules
+from claimsieve.rules.rule import Rule, apply_rules, under_usual_names
 from claimsieve.rules.settings import COLUMNS, THRESHOLDS, Columns
 from claimsieve.sources.workspace import materialize
 
@@ -43,10 +43,12 @@ def fit_provider_scores(
     claims: DataFrame, *, columns: Columns = COLUMNS, above: float | None = None
 ) -> DataFrame:
     """The table that the rule looks claims up in: each `provider_z_score`, or those `above` one."""
-    scored = score_providers(provider_stats(claims, columns=columns))
+    bills = under_usual_names(claims, columns, "provider", "amount")
+    scored = score_providers(provider_stats(bills))
     if above is not None:
         scored = scored.where(exceeds("z_score", above))
-    return materialize(scored.select(columns.provider, F.col("z_score").alias("provider_z_score")))
+    scores = scored.select(COLUMNS.provider, "z_score")
+    return materialize(scores.toDF(columns.provider, "provider_z_score"))
 
 
 def provider_rule(scores: DataFrame, z_threshold: float, columns: Columns = COLUMNS) -> Rule:

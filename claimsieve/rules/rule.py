@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsieve.operators.lookup import attach_all
+from claimsieve.operators.lookup import attach_all, attach_rare
+from claimsieve.rules.settings import COLUMNS, Columns
 
 
 @dataclass(frozen=True)
@@ -18,15 +19,27 @@ class Rule:
         flag: the name of the column that holds the verdict.
         verdict: never null. It may read the claim, the table's columns, and `flag`, which until
             then is true for a claim whose key was found and null for any other.
+        is_rare: whether few claims find their key in the table. Such a rule is best applied last.
     """
 
     table: DataFrame
     key: str
     flag: str
     verdict: Column
+    is_rare: bool = False
+
+
+def under_usual_names(claims: DataFrame, columns: Columns, *roles: str) -> DataFrame:
+    """Only the columns in some roles, so that fitting never meets a name of the caller's choice."""
+    chosen = claims.select(*[getattr(columns, role) for role in roles])
+    return chosen.toDF(*[getattr(COLUMNS, role) for role in roles])
 
 
 def apply_rules(claims: DataFrame, *rules: Rule) -> DataFrame:
     """Append each rule's statistics and verdict, in place of any that the claims already have."""
     lookups = [(rule.table.withColumn(rule.flag, F.lit(True)), [rule.key]) for rule in rules]
-    return attach_all(claims, *lookups).withColumns({rule.flag: rule.verdict for rule in rules})
+    if rules[-1].is_rare:
+        found = attach_rare(claims, lookups[-1], after=lookups[:-1])
+    else:
+        found = attach_all(claims, *lookups)
+    return found.withColumns({rule.flag: rule.verdict for rule in rules})

@@ -1,7 +1,8 @@
 """All three rules together, with the reasons for every flag.
 
 Scoring has two halves. Fitting reads two columns per rule and stores three lookup tables.
-Applying is a single pass that joins the claims to those tables.
+Applying joins the claims to those tables. No claim is shuffled while they are small, and none more
+than once however large they are.
 """
 
 from __future__ import annotations

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsieve.functions.measures import ColumnOrName
+from claimsieve.functions.names import own_columns, working_names
 from claimsieve.sources.workspace import fits_broadcast, materialize
 
 # A report of up to this many rows is no more than one task's share of a sort.
@@ -14,14 +15,14 @@ _SHORT_REPORT_ROWS = 250_000
 
 def sort_in_ranges(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     """Like `orderBy`, but many rows that tie, such as copies, span several partitions."""
-    # Finding the ranges takes a pass of its own. After a shuffle, that does not recompute rows.
-    return _in_ranges(_with_origin(rows).hint("rebalance"), *order)
+    return _in_ranges(rows, order, is_stored=False)
 
 
 def number_rows(rows: DataFrame, *order: ColumnOrName, within: Sequence[str] = ()) -> DataFrame:
     """Append `position`: the rows' numbers from 1, without gaps, in the given order.
 
-    `within` names non-null columns; the numbers restart for each of their groups.
+    `within` names non-null columns; the numbers restart for each of their groups. All other
+    columns are kept, whatever their names, but an earlier `position` is replaced.
 
     The rows are sorted into ranges and stored, so a retried task cannot renumber them. A row's
     position is its place in its range plus the sizes of the earlier ranges.
@@ -36,32 +37,30 @@ def number_report(rows: DataFrame, *order: ColumnOrName, within: Sequence[str] =
     """
     stored = materialize(rows)
     if not fits_broadcast(stored) or stored.count() > _SHORT_REPORT_ROWS:
-        return _number_ranges(_in_ranges(_with_origin(stored), *within, *order), within)
+        return _number_ranges(_in_ranges(stored, [*within, *order], is_stored=True), within)
     position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-    return stored.withColumn("position", position.cast("long"))
-
+    return stored.select(*own_columns(stored, "position"), position.cast("long").alias("position"))
 
-def _with_origin(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_origin", F.spark_partition_id())
 
-
-def _in_ranges(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
-    return rows.repartitionByRange(*order, "_origin").drop("_origin").sortWithinPartitions(*order)
+def _in_ranges(rows: DataFrame, order: Sequence[ColumnOrName], *, is_stored: bool) -> DataFrame:
+    [origin] = working_names(rows, "origin")
+    rows = rows.withColumn(origin, F.spark_partition_id())
+    # Finding the ranges takes a pass of its own. After a shuffle, that does not recompute rows.
+    rows = rows if is_stored else rows.hint("rebalance")
+    return rows.repartitionByRange(*order, origin).drop(origin).sortWithinPartitions(*order)
 
 
 def _number_ranges(rows: DataFrame, within: Sequence[str]) -> DataFrame:
-    ranged = rows.withColumns(
-        {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    )
-    ranged, groups = in_groups(ranged, within)
+    helpers = working_names(rows, "range", "serial", "rows", "first", "shift")
+    part, serial, size, first, shift = helpers
+    places = {part: F.spark_partition_id(), serial: F.monotonically_increasing_id()}
+    ranged, groups = in_groups(rows.withColumns(places), within)
     ranged = materialize(ranged)
-    ranges = ranged.groupBy(*groups, "_range").agg(
-        F.count("*").alias("_rows"), F.min("_serial").alias("_first")
-    )
-    shift = rows_before("_rows", "_range", groups) + 1 - F.col("_first")
-    shifts = materialize(ranges.select(*within, "_range", shift.alias("_shift")))
-    position = (F.col("_serial") + F.col("_shift")).alias("position")
-    return ranged.join(shifts, [*within, "_range"]).select(*rows.columns, position)
+    ranges = ranged.groupBy(*groups, part).agg(F.count("*").alias(size), F.min(serial).alias(first))
+    offset = rows_before(size, part, groups) + 1 - F.col(first)
+    shifts = materialize(ranges.select(*within, part, offset.alias(shift)))
+    position = (F.col(serial) + F.col(shift)).alias("position")
+    return ranged.join(shifts, [*within, part]).select(*own_columns(rows, "position"), position)
 
 
 def top_rows(rows: DataFrame, k: int, within: str, *order: ColumnOrName) -> DataFrame:
@@ -77,7 +76,10 @@ def top_rows(rows: DataFrame, k: int, within: str, *order: ColumnOrName) -> Data
 
 def in_groups(rows: DataFrame, within: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """The rows and their grouping columns. Without any, the whole table is made one group."""
-    return (rows, list(within)) if within else (rows.withColumn("_whole", F.lit(True)), ["_whole"])
+    if within:
+        return rows, list(within)
+    [whole] = working_names(rows, "whole")
+    return rows.withColumn(whole, F.lit(True)), [whole]
 
 
 def rows_before(count: str, block: str, groups: Sequence[str]) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsieve.functions.draws import Draws
+from claimsieve.functions.names import own_columns, working_names
 from claimsieve.operators.numbering import in_groups, rows_before
 from claimsieve.sources.workspace import materialize
 
@@ -29,41 +30,46 @@ def exact_sample(
     seed: int,
     name: str,
     within: Sequence[str] = (),
+    outputs: Sequence[str] = ("population", "sample_size", "draw_no"),
 ) -> DataFrame:
     """Draw exactly `size(population)` rows from each stratum, uniformly without replacement.
 
     `keys` identify a row, and `within` names the non-null columns that form the strata. Samples
     with different `name`s are independent. Appends the stratum's `population` and `sample_size`,
-    and `draw_no`, which numbers its drawn rows from 1. `rows` is read twice.
+    and `draw_no`, which numbers its drawn rows from 1; `outputs` renames the three. `rows` is read
+    twice.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block_bits = min((partitions * _BLOCKS_PER_PARTITION).bit_length(), _MAX_BLOCK_BITS)
-    drawn, strata = in_groups(rows.withColumn("_draw", Draws(seed, *keys).bits(name)), within)
-    drawn = drawn.withColumn("_block", F.shiftright("_draw", 64 - block_bits))
+    draw, block, count, before = working_names(rows, "draw", "block", "rows", "before")
+    whole, wanted = working_names(rows, "population", "sample_size")
+    drawn, strata = in_groups(rows.withColumn(draw, Draws(seed, *keys).bits(name)), within)
+    drawn = drawn.withColumn(block, F.shiftright(draw, 64 - block_bits))
     reached_blocks = (
-        materialize(drawn.groupBy(*strata, "_block").agg(F.count("*").alias("_rows")))
+        materialize(drawn.groupBy(*strata, block).agg(F.count("*").alias(count)))
         .select(
             *within,
-            "_block",
-            rows_before("_rows", "_block", strata).alias("_before"),
-            F.sum("_rows").over(Window.partitionBy(*strata)).alias("population"),
+            block,
+            rows_before(count, block, strata).alias(before),
+            F.sum(count).over(Window.partitionBy(*strata)).alias(whole),
         )
-        .withColumn("sample_size", size(F.col("population")).cast("long"))
-        .where(F.col("_before") < F.col("sample_size"))
+        .withColumn(wanted, size(F.col(whole)).cast("long"))
+        .where(F.col(before) < F.col(wanted))
     )
-    place = F.row_number().over(Window.partitionBy(*within, "_block").orderBy("_draw", *keys))
+    place = F.row_number().over(Window.partitionBy(*within, block).orderBy(draw, *keys))
+    results = dict(zip(outputs, [F.col(whole), F.col(wanted), F.col(before) + place]))
     return (
-        drawn.join(reached_blocks, [*within, "_block"])
-        .withColumn("draw_no", F.col("_before") + place)
-        .where(F.col("draw_no") <= F.col("sample_size"))
-        .select(*rows.columns, "population", "sample_size", "draw_no")
+        drawn.join(reached_blocks, [*within, block])
+        .select(*own_columns(rows, *outputs), *[own.alias(to) for to, own in results.items()])
+        .where(F.col(outputs[2]) <= F.col(outputs[1]))
     )
 
 
 def number_randomly(rows: DataFrame, keys: Sequence[str], output: str, *, seed: int) -> DataFrame:
     """Append `output`, which numbers the rows from 1 in an order set by the seed and the keys."""
-    numbered = exact_sample(rows, keys, lambda population: population, seed=seed, name=output)
-    return numbered.drop("population", "sample_size").withColumnRenamed("draw_no", output)
+    sizes = working_names(rows, "all_rows", "drawn_rows")
+    options = {"seed": seed, "name": output, "outputs": [*sizes, output]}
+    return exact_sample(rows, keys, lambda population: population, **options).drop(*sizes)
 
 
 def seeded_shuffle(rows: DataFrame, key: str, *, seed: int) -> DataFrame:
@@ -71,24 +77,26 @@ def seeded_shuffle(rows: DataFrame, key: str, *, seed: int) -> DataFrame:
 
     Rows that share a key must be copies. Each copy gets a place of its own.
     """
-    distinct = materialize(_number_copies(rows))
-    shuffled = number_randomly(distinct, [key, "_copy"], "position", seed=seed)
-    return shuffled.select("position", *rows.columns)
+    [copy] = working_names(rows, "copy")
+    distinct = materialize(_number_copies(rows, copy))
+    shuffled = number_randomly(distinct, [key, copy], "position", seed=seed)
+    return shuffled.select("position", *own_columns(rows, "position"))
 
 
-def _number_copies(rows: DataFrame) -> DataFrame:
-    """Append `_copy`, which tells equal rows apart.
+def _number_copies(rows: DataFrame, output: str) -> DataFrame:
+    """Append `output`, which tells equal rows apart.
 
     Copies are merged before the shuffle and written out again after it. Beyond the first
     `_COPIES_PER_TASK`, a row's copies are spread over further tasks.
     """
-    merged = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    copies, start = working_names(rows, "copies", "from")
+    merged = rows.groupBy(*own_columns(rows)).agg(F.count("*").alias(copies))
     step = F.lit(_COPIES_PER_TASK).cast("long")
     overflow = (
-        merged.where(F.col("_copies") > step)
-        .withColumn("_from", F.explode(F.sequence(step + 1, "_copies", step)))
-        .repartition(*rows.columns, "_from")
+        merged.where(F.col(copies) > step)
+        .withColumn(start, F.explode(F.sequence(step + 1, copies, step)))
+        .repartition(*own_columns(rows), start)
     )
-    runs = merged.withColumn("_from", F.lit(1).cast("long")).unionByName(overflow)
-    last = F.least(F.col("_from") + step - 1, "_copies")
-    return runs.withColumn("_copy", F.explode(F.sequence("_from", last))).drop("_copies", "_from")
+    runs = merged.withColumn(start, F.lit(1).cast("long")).unionByName(overflow)
+    last = F.least(F.col(start) + step - 1, copies)
+    return runs.withColumn(output, F.explode(F.sequence(start, last))).drop(copies, start)

@@ -9,12 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsieve.functions.names import own_columns, working_names
 from claimsieve.operators.lookup import attach
 from claimsieve.sources.workspace import fits_broadcast, materialize
 
 _EVERY_EMPLOYER = "*"
 _ONE_EMPLOYER = "="
 
+# A longer list of employers is left to the join, and not written into a scan's filter.
+_MOST_LISTED = 1_000
+
 
 def select_claims(
     scored: DataFrame, employers: Sequence[str] | None = None, only_flagged: bool = False
@@ -36,6 +40,20 @@ def single_filter(
     )
 
 
+def in_any_filter(scored: DataFrame, saved_filters: DataFrame) -> DataFrame:
+    """At least the claims that some saved filter keeps, by a plain filter that reaches the scan.
+
+    If all filters are flagged-only, the unflagged part of a snapshot is then never opened.
+    """
+    is_open = F.coalesce(F.array_size("employer_ids"), F.lit(0)) == 0
+    only_flagged, any_open = saved_filters.agg(F.every("only_flagged"), F.some(is_open)).first()
+    if any_open:
+        return select_claims(scored, only_flagged=only_flagged)
+    listed = saved_filters.select(F.explode("employer_ids")).dropna().distinct()
+    employers = [employer for (employer,) in listed.take(_MOST_LISTED + 1)]
+    return select_claims(scored, employers if len(employers) <= _MOST_LISTED else (), only_flagged)
+
+
 def per_employer_list(rows: DataFrame, saved_filters: DataFrame) -> DataFrame:
     """Each row once for every saved filter whose employer list lets it pass.
 
@@ -50,20 +68,20 @@ def per_employer_list(rows: DataFrame, saved_filters: DataFrame) -> DataFrame:
         F.array_distinct("employer_ids"), lambda employer: F.concat(F.lit(_ONE_EMPLOYER), employer)
     )
     wanted = F.when(F.size("employer_ids") > 0, listed).otherwise(F.array(F.lit(_EVERY_EMPLOYER)))
-    filter_scopes = saved_filters.select(
-        "filter_id", "only_flagged", F.explode(wanted).alias("_scope")
-    )
+    scope, listing = working_names(rows, "scope", "filters")
+    rows = rows.drop("filter_id", "only_flagged")
+    scopes = saved_filters.select("filter_id", "only_flagged", F.explode(wanted).alias(scope))
     own_scope = F.concat(F.lit(_ONE_EMPLOYER), "employer_id")
     if fits_broadcast(saved_filters):
-        scoped = rows.withColumn("_scope", F.explode(F.array(F.lit(_EVERY_EMPLOYER), own_scope)))
-        return scoped.join(F.broadcast(filter_scopes), "_scope").drop("_scope")
-    filters = F.collect_list(F.struct("filter_id", "only_flagged")).alias("_filters")
-    by_scope = materialize(filter_scopes.groupBy("_scope").agg(filters))
-    everyones = by_scope.where(F.col("_scope") == _EVERY_EMPLOYER).select("_filters").scalar()
+        scoped = rows.withColumn(scope, F.explode(F.array(F.lit(_EVERY_EMPLOYER), own_scope)))
+        return scoped.join(F.broadcast(scopes), scope).drop(scope)
+    filters = F.collect_list(F.struct("filter_id", "only_flagged")).alias(listing)
+    by_scope = materialize(scopes.groupBy(scope).agg(filters))
+    everyones = by_scope.where(F.col(scope) == _EVERY_EMPLOYER).select(listing).scalar()
     return (
-        attach(rows.withColumn("_scope", own_scope), by_scope, "_scope")
-        .withColumn("_filters", F.flatten(F.array_compact(F.array("_filters", everyones))))
-        .select(*rows.columns, F.inline("_filters"))
+        attach(rows.withColumn(scope, own_scope), by_scope, scope)
+        .withColumn(listing, F.flatten(F.array_compact(F.array(listing, everyones))))
+        .select(*own_columns(rows), F.inline(listing))
     )
 
 
@@ -72,5 +90,5 @@ def per_saved_filter(rows: DataFrame, saved_filters: DataFrame) -> DataFrame:
     return (
         per_employer_list(rows, saved_filters)
         .where(F.col("is_flagged") | ~F.col("only_flagged"))
-        .select("filter_id", *rows.columns)
+        .select("filter_id", *own_columns(rows, "filter_id", "only_flagged"))
     )

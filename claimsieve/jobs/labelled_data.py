@@ -16,6 +16,16 @@ from claimsieve.synthetic.claims import make_claims
 from claimsieve.synthetic.planting import detection_by_pattern, plant_fraud
 
 
+def labelled_claims(
+    count: int, members: DataFrame, providers: DataFrame, category_costs: DataFrame, *, seed: int
+) -> DataFrame:
+    """`count` honest claims with the three patterns planted, in a repeatable random order."""
+    honest = make_claims(count, members, providers, category_costs, seed=seed)
+    planted = plant_fraud(honest, members, providers, category_costs, seed=seed)
+    place = Draws(seed, "claim_id").bits("place")
+    return planted.select(*CLAIM_COLUMNS).repartition(place).sortWithinPartitions(place)
+
+
 def generate_labelled_claims(
     count: int,
     members: DataFrame,
@@ -32,10 +42,7 @@ def generate_labelled_claims(
     """
     spark = members.sparkSession
     with scratch_scope(spark):
-        honest = make_claims(count, members, providers, category_costs, seed=seed)
-        planted = plant_fraud(honest, members, providers, category_costs, seed=seed)
-        place = Draws(seed, "claim_id").bits("place")
-        shuffled = planted.select(*CLAIM_COLUMNS).repartition(place).sortWithinPartitions(place)
+        shuffled = labelled_claims(count, members, providers, category_costs, seed=seed)
 
         def write(path: str) -> None:
             # Counted in the tasks that write, each of which is reported once, even if retried.

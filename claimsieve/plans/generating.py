@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsieve.jobs.labelled_data import backtest_rules, generate_labelled_claims
+from claimsieve.jobs.trial import run_trial
 from claimsieve.operators import sampling
 from claimsieve.sources.exports import read_claims_csv
 from claimsieve.sources.tables import one_copy, read_claims, read_table, read_tables
@@ -72,6 +73,16 @@ def synth_labelled_claims(
     return read_claims_csv(spark, output)
 
 
+def generate_publish_and_screen(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Publish an invented claims set as CSV in `output/claims`, and give it as screened there."""
+    members, providers, costs = _claim_dimensions(spark, data_dir)
+    count = CLAIMS_PER_MEMBER * members.count()
+    output = output or new_folder(spark, "trial")
+    return run_trial(count, members, providers, costs, f"{output}/claims", output).scored
+
+
 def planted_fraud_backtest(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

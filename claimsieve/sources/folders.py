@@ -2,6 +2,9 @@
 
 import re
 import uuid
+from collections.abc import Callable
+from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +19,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._to_path(self.path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -25,13 +29,18 @@ class Folder:
         if not self._file_system.exists(self._path):
             return []
         entries = self._file_system.listStatus(self._path)
-        return sorted(entry.getPath().getName() for entry in entries)
+        # Joined on the other side, as every call into the JVM is a round trip.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def files(self, pattern: str = "*") -> dict[str, int]:
         """The sizes of the folder's own files whose names match a glob pattern."""
-        glob = self._to_path(f"{literal_path(self.path)}/{pattern}")
-        matches = self._file_system.globStatus(glob)
-        return {file.getPath().getName(): file.getLen() for file in matches or () if file.isFile()}
+        if not self._file_system.exists(self._path):
+            return {}
+        wanted = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        matches = self._file_system.listStatus(self._path, wanted)
+        return {file.getPath().getName(): file.getLen() for file in matches if file.isFile()}
 
     def is_file(self) -> bool:
         """Whether the path names a file instead."""
@@ -49,6 +58,21 @@ class Folder:
         """The bytes in the folder, or in the file if the path names one."""
         return self._file_system.getContentSummary(self._path).getLength()
 
+    def read_text(self, name: str) -> str | None:
+        """The content of a small file in the folder; None if there is no such file."""
+        file = self._path.suffix(f"/{name}")
+        if not self._file_system.exists(file):
+            return None
+        with closing(self._file_system.open(file)) as stream:
+            return stream.readAllBytes().decode()
+
+
+class OwnFile(NamedTuple):
+    """A file that came out of an `OwnFolder`, and the function that removes it."""
+
+    path: str
+    remove: Callable[[], object]
+
 
 class OwnFolder(Folder):
     """A new folder under a name of this process's own making. No other kind can be removed."""
@@ -61,6 +85,21 @@ class OwnFolder(Folder):
         """Create an empty file in the folder."""
         self._file_system.create(self._path.suffix(f"/{name}")).close()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file in the folder."""
+        with closing(self._file_system.create(self._path.suffix(f"/{name}"))) as stream:
+            stream.write(text.encode())
+
+    def move_out(self, name: str, path: str) -> OwnFile:
+        """Give one of the folder's files a path that is still free. Its checksum stays behind."""
+        files, target = self._file_system, self._to_path(path)
+        checksummed = "org.apache.hadoop.fs.ChecksumFileSystem"
+        if self._jvm.py4j.reflection.TypeUtil.isInstanceOf(checksummed, files):
+            files = files.getRawFileSystem()
+        if files.exists(target) or not files.rename(self._path.suffix(f"/{name}"), target):
+            raise OSError(f"could not move {self.path}/{name} to {path}")
+        return OwnFile(path, lambda: files.delete(target, False))
+
     def remove(self) -> None:
         """Remove the folder and all that it holds."""
         self._file_system.delete(self._path, True)

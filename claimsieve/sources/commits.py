@@ -7,21 +7,36 @@ at a time.
 """
 
 import functools
+import json
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimsieve.functions.names import named
 from claimsieve.sources.folders import Folder, OwnFolder
 from claimsieve.sources.workspace import concurrently
 
+
+@dataclass(frozen=True)
+class Partitioned:
+    """A table to store with a subfolder for each value of a column that has few."""
+
+    rows: DataFrame
+    by: str
+
+
 # Tables to store as Parquet under their names, or a function that writes into a given folder.
-Content = Mapping[str, DataFrame] | Callable[[str], None]
+Content = Mapping[str, DataFrame | Partitioned] | Callable[[str], None]
 
 _MARKER = "_COMMITTED"
+
+# The files alone would not give a partition column's type and place, nor an empty table's columns.
+_SCHEMA_FILE = "_schema.json"
+
 _COMMIT_NAME = r"(\d{10})-[0-9a-f]{32}"
 
 # The commits that this process has written, by path. Only these may be discarded.
@@ -39,7 +54,12 @@ class Commit:
 
     def read(self, table: str) -> DataFrame:
         """Read one of the commit's Parquet tables."""
-        return self.spark.read.parquet(f"{self.path}/{table}")
+        folder = Folder(self.spark, f"{self.path}/{table}")
+        if (written := folder.read_text(_SCHEMA_FILE)) is None:
+            return self.spark.read.parquet(folder.path)
+        schema = StructType.fromJson(json.loads(written))
+        rows = self.spark.read.schema(schema).parquet(folder.path)
+        return rows if rows.columns == schema.names else rows.select(*map(named, schema.names))
 
 
 class CommitFolder:
@@ -87,10 +107,7 @@ class CommitFolder:
         if callable(content):
             content(folder.path)
         else:
-            writes = [
-                functools.partial(rows.write.parquet, f"{folder.path}/{table}")
-                for table, rows in content.items()
-            ]
+            writes = [functools.partial(_write, folder, *table) for table in content.items()]
             concurrently(self._spark, *writes)
         folder.touch(_MARKER)
         _own_commits[folder.path] = folder
@@ -102,10 +119,10 @@ class CommitFolder:
         self.discard(before=commit.number - keep)
         return commit
 
-    def discard(self, before: int) -> None:
+    def discard(self, before: int, spared: Collection[Commit] = ()) -> None:
         """Remove the commits below a number that this process wrote. Earlier runs' are left."""
         for commit in self.commits(before):
-            if commit.path in _own_commits:
+            if commit.path in _own_commits and commit not in spared:
                 _own_commits.pop(commit.path).remove()
 
     def read_all(
@@ -121,3 +138,9 @@ def commit_number() -> Column:
     """On rows straight from `CommitFolder.read_all`: the number of the commit that holds them."""
     in_commit = f"/{_COMMIT_NAME}/[^/]+/[^/]+$"
     return F.regexp_extract("_metadata.file_path", in_commit, 1).cast("long")
+
+
+def _write(folder: OwnFolder, name: str, table: DataFrame | Partitioned) -> None:
+    rows, by = (table.rows, table.by) if isinstance(table, Partitioned) else (table, None)
+    rows.write.parquet(f"{folder.path}/{name}", partitionBy=by)
+    folder.write_text(f"{name}/{_SCHEMA_FILE}", rows.schema.json())

@@ -17,6 +17,7 @@ from claimsieve.jobs.screening import (
     screen_claim_files,
     screen_deliveries,
 )
+from claimsieve.jobs.trial import run_trial
 from claimsieve.plans.catalog import named_queries
 from claimsieve.reports.panels import reason_summary
 from claimsieve.reports.selection import single_filter
@@ -25,7 +26,7 @@ from claimsieve.rules.settings import Thresholds
 from claimsieve.session import build_session
 from claimsieve.sources.commits import CommitFolder
 from claimsieve.sources.exports import claim_files, read_claims_csv
-from claimsieve.sources.workspace import materialize
+from claimsieve.sources.publishing import publish_claims
 from claimsieve.streaming import (
     adaptive,
     audit_matches,
@@ -43,28 +44,28 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 def generate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write a labelled set of invented claims as CSV."""
-    employers = dimensions.make_employers(spark, args.employers)
-    return generate_labelled_claims(
-        args.claims,
-        dimensions.make_members(args.members, employers, seed=args.seed),
-        dimensions.make_providers(spark, args.providers),
-        dimensions.default_category_costs(spark),
-        args.output,
-        seed=args.seed,
-    )
+    scheme = _invented_scheme(spark, args)
+    return generate_labelled_claims(args.claims, *scheme, args.output, seed=args.seed)
 
 
-def screen(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Screen a folder of delivered CSV files; store the scored claims and the rejected lines."""
-    inbox = claim_files(spark, args.inbox)
-    stored = screen_deliveries(spark, inbox, args.output, _thresholds(args), by_header=True)
-    return reason_summary(stored.read("scored"))
+def trial(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Publish invented claims as CSV at a fixed path, screen them from there, and validate."""
+    scheme = _invented_scheme(spark, args)
+    options = {"thresholds": _thresholds(args), "seed": args.seed}
+    return run_trial(args.claims, *scheme, args.path, args.output, **options).validation
+
 
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a claims table as CSV files directly into a folder, for other tools to read."""
+    publish_claims(_claims(spark, args), args.path)
 
-def screen_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Screen ordinary CSV files by their own headers, keeping extra columns and line breaks."""
-    files = claim_files(spark, args.files)
-    stored = screen_claim_files(spark, files, args.output, _thresholds(args))
+
+def screen(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Screen CSV files by their own headers; store the scored claims and the broken records."""
+    job = screen_deliveries if args.fixed_layout else screen_claim_files
+    stored = job(spark, claim_files(spark, args.files), args.output, _thresholds(args))
+    if broken := stored.read("rejects").count():
+        print(f"{broken} records cannot be read; they are in the table 'rejects' of {args.output}")
     return reason_summary(stored.read("scored"))
 
 
@@ -202,9 +203,11 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--rows", type=int, default=20, help="how many result rows to print")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(command: Command, paths: str, *thresholds: str) -> argparse.ArgumentParser:
-        name = command.__name__.replace("_", "-")
-        sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+    def add(
+        command: Command, paths: str, *thresholds: str, aliases: Sequence[str] = ()
+    ) -> argparse.ArgumentParser:
+        name, summary = command.__name__.replace("_", "-"), command.__doc__
+        sub = commands.add_parser(name, aliases=aliases, help=summary, description=summary)
         sub.set_defaults(command=command)
         for path in paths.split():
             sub.add_argument(path)
@@ -214,23 +217,28 @@ def build_parser() -> argparse.ArgumentParser:
                 sub.add_argument(option, type=field.type, default=field.default, help="%(default)s")
         if "claims" in paths.split():
             sub.add_argument("--csv", action="store_true", help="the claims are CSV, not Parquet")
-            sub.add_argument("--multiline", action="store_true", help="fields hold line breaks")
         if name.startswith("stream-"):
             sub.add_argument("--every", help="keep running, with batches as often as '5 minutes'")
         return sub
 
     billing, bursts = ("z_threshold", "iqr_multiplier"), ("window_days", "min_claims")
 
-    sub = add(generate, "output")
     sizes = {"claims": 12_000, "members": 3_000, "providers": 40, "employers": 15, "seed": 42}
-    for option, default in sizes.items():
-        sub.add_argument(f"--{option}", type=int, default=default, help="%(default)s")
+    for sub in (add(generate, "output"), add(trial, "path output", *billing, *bursts)):
+        for option, default in sizes.items():
+            sub.add_argument(f"--{option}", type=int, default=default, help="%(default)s")
+
+    sub = add(screen, "files output", *billing, *bursts, aliases=["screen-files"])
+    sub.add_argument(
+        "--fixed-layout",
+        action="store_true",
+        help="ignore headers: every line has the columns of the claims table, in their order",
+    )
 
-    add(screen, "inbox output", *billing, *bursts)
-    add(screen_files, "files output", *billing, *bursts)
     add(clean, "claims tariff output", *billing, *bursts)
     add(snapshot, "claims output", *billing, *bursts)
     add(baseline, "claims output", "iqr_multiplier")
+    add(publish, "claims path")
     add(show, "folder table")
 
     for sub in (
@@ -268,11 +276,19 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _claims(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.csv:
-        # The rules read their input several times, and CSV is worth parsing only once.
-        return materialize(read_claims_csv(spark, args.claims, multiline=args.multiline))
+        return read_claims_csv(spark, claim_files(spark, args.claims))
     return spark.read.parquet(args.claims)
 
 
+def _invented_scheme(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
+    employers = dimensions.make_employers(spark, args.employers)
+    return [
+        dimensions.make_members(args.members, employers, seed=args.seed),
+        dimensions.make_providers(spark, args.providers),
+        dimensions.default_category_costs(spark),
+    ]
+
+
 def _filters(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.filters:
         return spark.read.parquet(args.filters)

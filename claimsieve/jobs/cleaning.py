@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from claimsieve.functions.measures import finite
 from claimsieve.functions.text import spelling_key
-from claimsieve.jobs.screening import snapshot_rows
+from claimsieve.jobs.screening import as_snapshot
 from claimsieve.operators.lookup import attach, attach_all, membership
-from claimsieve.rules.scoring import flag_claims
+from claimsieve.rules.scoring import flag_claims, score_claims
 from claimsieve.rules.settings import THRESHOLDS, Thresholds
 from claimsieve.schema import CLAIM_COLUMNS
 from claimsieve.sources.commits import Commit, CommitFolder
@@ -45,10 +45,11 @@ def clean_and_screen(
             one_copy(attach(raw, repairs, _CATEGORY)).withColumn("hold_reason", _hold_reason())
         )
         clean = sifted.where(F.isnull("hold_reason")).withColumn(_CATEGORY, F.col("tariff_name"))
-        scored = snapshot_rows(clean.drop("tariff_name", "hold_reason"), thresholds)
+        scored = score_claims(clean.drop("tariff_name", "hold_reason"), thresholds)
+        scored = scored.select(*scored.drop("flagged_before").columns, "flagged_before")
         return CommitFolder(spark, folder).replace(
             {
-                "scored": scored.select(*scored.drop("flagged_before").columns, "flagged_before"),
+                "scored": as_snapshot(scored),
                 "quarantine": sifted.where(F.isnotnull("hold_reason")).drop("tariff_name"),
                 "repairs": repairs.where(F.col(_CATEGORY) != F.col("tariff_name")),
             }

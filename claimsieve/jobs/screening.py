@@ -9,9 +9,9 @@ from claimsieve.rules.frequency import fit_burst_patients
 from claimsieve.rules.scoring import Baseline, FittedRules, score_claims
 from claimsieve.rules.settings import THRESHOLDS, Thresholds
 from claimsieve.schema import CLAIM_COLUMNS
-from claimsieve.sources.commits import Commit, CommitFolder
+from claimsieve.sources.commits import Commit, CommitFolder, Partitioned
 from claimsieve.sources.deliveries import accepted, parse_lines, read_lines, rejected
-from claimsieve.sources.headers import read_by_header
+from claimsieve.sources.headers import broken_records, read_by_header, readable_claims
 from claimsieve.sources.workspace import concurrently, materialize, scratch_scope
 
 
@@ -22,7 +22,8 @@ def refresh_snapshot(claims: DataFrame, folder: str, thresholds: Thresholds = TH
     """
     spark = claims.sparkSession
     with scratch_scope(spark):
-        return CommitFolder(spark, folder).replace({"scored": snapshot_rows(claims, thresholds)})
+        scored = as_snapshot(score_claims(claims, thresholds))
+        return CommitFolder(spark, folder).replace({"scored": scored})
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,38 +32,38 @@ def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def screen_deliveries(
-    spark: SparkSession,
-    inbox: str,
-    folder: str,
-    thresholds: Thresholds = THRESHOLDS,
-    *,
-    by_header: bool = False,
+    spark: SparkSession, inbox: str, folder: str, thresholds: Thresholds = THRESHOLDS
 ) -> Commit:
-    """Screen a folder of delivered CSV files from end to end.
+    """Screen a folder of CSV files in the agreed layout from end to end; see `parse_lines`.
 
     Publishes the accepted lines of all files, scored together, as the snapshot `scored`, and the
-    other lines with their file and reason as `rejects`. The files are parsed once; for `by_header`
-    see `parse_lines`. If no line is accepted, an earlier snapshot stays and that is an error.
+    other lines with their file and reason as `rejects`. The files are parsed once. If no line is
+    accepted, an earlier snapshot stays and that is an error.
     """
     with scratch_scope(spark):
-        parsed = materialize(parse_lines(read_lines(spark, inbox), by_header=by_header))
+        parsed = materialize(parse_lines(read_lines(spark, inbox)))
         claims = accepted(parsed).select(*CLAIM_COLUMNS)
         return _publish_screening(claims, rejected(parsed), inbox, folder, thresholds)
 
 
 def screen_claim_files(
-    spark: SparkSession, path: str, folder: str, thresholds: Thresholds = THRESHOLDS
+    spark: SparkSession,
+    path: str,
+    folder: str,
+    thresholds: Thresholds = THRESHOLDS,
+    *,
+    visit_times: bool | None = None,
 ) -> Commit:
     """Screen an ordinary CSV file, or a folder of them, each laid out as its own header says.
 
-    Publishes the records of all files, scored together and with any extra columns, as the snapshot
-    `scored`, and the unreadable ones as `rejects`; see `read_by_header`. If a header is refused or
-    no record can be read, an earlier snapshot stays and that is an error.
+    Publishes the records of all files, scored together and with any extra columns and visit times,
+    as the snapshot `scored`. The broken ones go to `rejects` and enter no statistic; see
+    `read_by_header`. If a header is refused or no record can be read, an earlier snapshot stays and
+    that is an error.
     """
     with scratch_scope(spark):
-        records = materialize(read_by_header(spark, path))
-        claims = records.where(F.isnull("reason")).select("claim.*")
-        rejects = records.where(F.isnotnull("reason")).drop("claim")
+        records = read_by_header(spark, path, visit_times=visit_times)
+        claims, rejects = readable_claims(records), broken_records(records)
         return _publish_screening(claims, rejects, path, folder, thresholds)
 
 
@@ -90,13 +91,15 @@ def screen_against_history(
     return rules.apply(claims.where(~is_history))
 
 
-def snapshot_rows(claims: DataFrame, thresholds: Thresholds) -> DataFrame:
-    """The scored claims, with each file sorted by what reports filter on.
+def as_snapshot(scored: DataFrame) -> Partitioned:
+    """Scored claims, laid out by what reports filter on. No claim is shuffled for that.
 
-    Parquet can then skip most of a file for such a filter. A folder per employer would need a
-    shuffle or leave many small files.
+    The flagged claims get a folder of their own, so worklists open no other file. Each file is
+    sorted by employer, so Parquet skips most of it for a list of employers; a folder per employer
+    would need a shuffle or leave many small files.
     """
-    return score_claims(claims, thresholds).sortWithinPartitions("is_flagged", "employer_id")
+    order = [name for name in ("is_flagged", "employer_id") if name in scored.columns]
+    return Partitioned(scored.sortWithinPartitions(*order), "is_flagged")
 
 
 def _publish_screening(
@@ -106,4 +109,5 @@ def _publish_screening(
     if results.commits() and claims.isEmpty():
         reasons = dict(rejects.groupBy("reason").count().collect())
         raise ValueError(f"no line in {source} is a claim, so {folder} is unchanged: {reasons}")
-    return results.replace({"scored": snapshot_rows(claims, thresholds), "rejects": rejects})
+    scored = as_snapshot(score_claims(claims, thresholds))
+    return results.replace({"scored": scored, "rejects": rejects})

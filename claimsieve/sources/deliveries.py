@@ -1,43 +1,27 @@
-"""Claim files as senders deliver them: CSV with one record per line, and some lines broken.
+"""Claim files in the agreed layout: one record per line, with the columns of the claims table.
 
 Lines are read as text and parsed one by one. A stray quote therefore spoils only its own line,
 files of any size can be split between tasks, and every rejected line gets a reason.
 """
 
-import dataclasses
-import math
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, StructField
 
-from claimsieve.operators.lookup import attach
-from claimsieve.rules.settings import COLUMNS
 from claimsieve.schema import CLAIM_COLUMNS, CLAIM_SCHEMA
+from claimsieve.sources.fields import NOTATIONS, computed_once, split_fields, typed_field, unquoted
 from claimsieve.sources.inbox import delivered_name, open_files
-from claimsieve.sources.workspace import materialize
 
 _HEADER_START = f"{CLAIM_COLUMNS[0]},"
 
-# How each type must be written. A cast alone would also take "2025-3", "1d" or "yes".
-_NOTATIONS = {
-    IntegerType(): r"[+-]?\d+",
-    DoubleType(): r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|NaN",
-    DateType(): r"\d{4}-\d{2}-\d{2}",
-    BooleanType(): r"(?i)true|false",
-}
-
-# A field and its comma: in double quotes, with inner quotes doubled, or else up to the next comma.
-_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
-
 
 def read_lines(spark: SparkSession, path: str, names: Collection[str] | None = None) -> DataFrame:
     """The lines of a file, a folder or `names` in it, as `file_name`, `split_start`, `raw_line`."""
     reader, paths = open_files(spark, path, names)
     ends_in_return = F.col("value").endswith("\r")
     return reader.text(paths, lineSep="\n").select(
-        delivered_name().alias("file_name"),
+        delivered_name(F.col("_metadata.file_path")).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.left("value", F.length("value") - ends_in_return.cast("int")).alias("raw_line"),
     )
@@ -48,37 +32,26 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return accepted(parse_lines(read_lines(spark, folder))).select("file_name", *CLAIM_COLUMNS)
 
 
-def parse_lines(lines: DataFrame, *, by_header: bool = False) -> DataFrame:
+def parse_lines(lines: DataFrame) -> DataFrame:
     """Append each line's typed claim columns. A rejected line keeps its text and gets a `reason`.
 
     `is_record` is false for empty lines and for headers, wherever they stand; these are neither
     accepted nor rejected. The reason is `field_count`, or else the first unreadable column. An
     empty field is null, which only `claim_id` may not be. Implausible values, such as a negative
     age, are for the quality report to find.
-
-    Fields stand in the order of the claims table. With `by_header`, a file whose first line names
-    the five columns that the rules read is laid out by that line instead: absent columns are null,
-    and unknown ones are left out.
     """
     line, own_columns = F.col("raw_line"), lines.columns
-    is_header, width = line.startswith(_HEADER_START), F.lit(len(CLAIM_COLUMNS))
-    places = {name: F.lit(place) for place, name in enumerate(CLAIM_COLUMNS)}
-    if by_header:
-        lines = attach(lines, _layouts(lines), "file_name")
-        is_header |= line.eqNullSafe(F.col("_header"))
-        width = F.coalesce("_width", width)
-        places = {name: F.coalesce(f"_at_{name}", place) for name, place in places.items()}
-    texts = {name: _unquoted(F.get("_fields", place)) for name, place in places.items()}
-    reason = F.when(F.size("_fields") != width, "field_count")
-    reason = reason.when(F.isnull("claim_id") & (places["claim_id"] >= 0), "claim_id")
+    texts = {name: unquoted(F.get("_fields", place)) for place, name in enumerate(CLAIM_COLUMNS)}
+    reason = F.when(F.size("_fields") != len(CLAIM_COLUMNS), "field_count")
+    reason = reason.when(F.isnull("claim_id"), "claim_id")
     for field in CLAIM_SCHEMA:
-        if field.dataType in _NOTATIONS:
+        if field.dataType in NOTATIONS:
             reason = reason.when(texts[field.name].isNotNull() & F.isnull(field.name), field.name)
     return (
-        lines.withColumn("is_record", (line != "") & ~is_header)
-        .withColumn("_fields", _computed_once(_split_fields(line)))
+        lines.withColumn("is_record", (line != "") & ~line.startswith(_HEADER_START))
+        .withColumn("_fields", computed_once(split_fields(line)))
         .withColumns({own.name: typed_field(texts[own.name], own) for own in CLAIM_SCHEMA})
-        .withColumn("reason", _computed_once(F.when(F.col("is_record"), reason)))
+        .withColumn("reason", computed_once(F.when(F.col("is_record"), reason)))
         .withColumn("raw_line", F.when(F.isnotnull("reason"), line))
         .select(*own_columns, "is_record", *CLAIM_COLUMNS, "reason")
     )
@@ -97,50 +70,3 @@ def accepted(parsed: DataFrame) -> DataFrame:
 def rejected(parsed: DataFrame) -> DataFrame:
     """The lines of `parse_lines` that do not fit the schema, unchanged, with their `reason`."""
     return parsed.where(F.isnotnull("reason")).drop("split_start", "is_record", *CLAIM_COLUMNS)
-
-
-def _layouts(lines: DataFrame) -> DataFrame:
-    """Store per file with a usable header: that line, its width, and each column's place or -1."""
-    numbered = lines.withColumn("_order", F.monotonically_increasing_id())
-    places = {name: F.array_position("_names", name).cast("int") - 1 for name in CLAIM_COLUMNS}
-    names = F.transform(_split_fields(F.col("_header")), lambda field: F.trim(_unquoted(field)))
-    return materialize(
-        numbered.where(F.col("split_start") == 0)
-        .groupBy("file_name")
-        .agg(F.min_by("raw_line", "_order").alias("_header"))
-        .withColumn("_names", names)
-        .where(F.least(*[places[name] for name in dataclasses.astuple(COLUMNS)]) >= 0)
-        .withColumns({"_width": F.size("_names"), **{f"_at_{n}": at for n, at in places.items()}})
-        .drop("_names")
-    )
-
-
-def _split_fields(line: Column) -> Column:
-    """A line's fields, still quoted.
-
-    `from_csv` is not safe on junk: it fails the job on a line of very many commas, and one U+FFFF
-    character makes it misread the lines that follow.
-    """
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
-
-
-def _computed_once(value: Column) -> Column:
-    """The value behind a generator, so that later filters use it instead of computing it again."""
-    return F.explode(F.array(value))
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.like('"%"'), inner).otherwise(field)
-
-
-def typed_field(text: Column, field: StructField) -> Column:
-    """The text as a value of the field's type; null unless it is written as one."""
-    if field.dataType not in _NOTATIONS:
-        return text
-    value = text.try_cast(field.dataType)
-    readable = text.rlike(rf"\A({_NOTATIONS[field.dataType]})\z")
-    if field.dataType == DoubleType():
-        readable &= F.abs(value) != math.inf
-    return F.when(readable, value)

@@ -1,15 +1,14 @@
-"""CSV exports that read back exactly, whatever the text holds, and other trusted CSV files."""
+"""CSV exports that read back exactly, whatever the text holds."""
 
-import dataclasses
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from claimsieve.rules.settings import COLUMNS
 from claimsieve.schema import CLAIM_SCHEMA
 from claimsieve.sources.commits import CommitFolder
-from claimsieve.sources.inbox import open_files
+from claimsieve.sources.headers import broken_records, read_by_header, readable_claims
 
 _DIALECT = {
     "header": "true",
@@ -21,8 +20,8 @@ _DIALECT = {
 }
 
 # Quotes inside a field are doubled. Without the second option, the reader drops NUL characters.
-QUOTE_ESCAPES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-_STRICT = {**QUOTE_ESCAPES, "mode": "FAILFAST", "enforceSchema": "false"}
+_QUOTE_ESCAPES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+_STRICT = {**_QUOTE_ESCAPES, "mode": "FAILFAST", "enforceSchema": "false"}
 
 # Quoted line breaks keep a file from being split between tasks, so files are kept moderate.
 _ROWS_PER_FILE = 2_000_000
@@ -40,23 +39,22 @@ def claim_files(spark: SparkSession, path: str) -> str:
     return f"{exports[-1].path}/claims" if exports else path
 
 
-def read_claims_csv(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
-    """Read the claims in a folder's current export, or in any trusted CSV file or folder.
+def read_claims_csv(spark: SparkSession, path: str, *, strict: bool = False) -> DataFrame:
+    """Read the claims in a folder's current export, or in any CSV file or folder.
 
-    Other files than exports are read by their header, which they must all share. It names at least
-    the five columns that the rules read, in any order; unknown columns are kept as text. Lines may
-    end in any usual way, and an unreadable record is an error. Large files are split between tasks,
-    unless `multiline` allows line breaks inside quotes.
+    Other files than exports give the claims that `read_by_header` finds in them. Records that it
+    cannot read are counted in a warning, or with `strict` in a ValueError. To have them stored for
+    repair, use `screen_claim_files`.
     """
     if (export := claim_files(spark, path)) != path:
         return read_csv(spark, export, CLAIM_SCHEMA)
-    reader, paths = open_files(spark, path)
-    dialect = {option: value for option, value in _DIALECT.items() if option != "lineSep"}
-    as_text = reader.options(**dialect | _STRICT, multiLine=multiline).csv(paths).schema
-    if missing := [name for name in dataclasses.astuple(COLUMNS) if name not in as_text.names]:
-        raise ValueError(f"the header in {path} lacks {', '.join(missing)}")
-    known = {field.name: field for field in CLAIM_SCHEMA}
-    return reader.schema(StructType([known.get(own.name, own) for own in as_text])).csv(paths)
+    records = read_by_header(spark, path)
+    if reasons := dict(broken_records(records).groupBy("reason").count().collect()):
+        complaint = f"{sum(reasons.values())} records in {path} cannot be read: {reasons}"
+        if strict:
+            raise ValueError(complaint)
+        warnings.warn(complaint, stacklevel=2)
+    return readable_claims(records)
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> None:

@@ -1,145 +1,140 @@
 """Ordinary CSV claim files, each read by its own header.
 
-A first pass over the plain lines finds each file's header and line ending, and whether a field
-holds a line break. Files that agree in these share one scan by Spark's CSV reader. Only a file with
-a line break inside a field is read by a single task; any other is split, whatever its size.
+This is the one reader behind every command that takes such files. The headers become a small table
+of column positions, so files of any number of layouts share a single scan.
 """
 
-import csv
 import dataclasses
 from collections import Counter
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField
 
+from claimsieve.operators.lookup import matching
 from claimsieve.rules.settings import COLUMNS
 from claimsieve.schema import CLAIM_SCHEMA
-from claimsieve.sources.deliveries import typed_field
-from claimsieve.sources.exports import QUOTE_ESCAPES
-from claimsieve.sources.inbox import delivered_name, open_files
+from claimsieve.sources.fields import (
+    computed_once,
+    date_and_time,
+    ends_inside_quotes,
+    split_fields,
+    typed_field,
+    unquoted,
+)
+from claimsieve.sources.records import CsvFiles
+from claimsieve.sources.workspace import materialize, materialize_step
 
 _REQUIRED = dataclasses.astuple(COLUMNS)
 
 
-@dataclasses.dataclass(frozen=True)
-class _Layout:
-    """Files that can be read together. `ending` is only set if their fields hold line breaks."""
-
-    files: Sequence[str]
-    names: Sequence[str]
-    ending: str | None
-
-
-def read_by_header(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of a UTF-8 file or a folder: `file_name`, `claim`, `reason`, `record`.
+def read_by_header(
+    spark: SparkSession, path: str, *, visit_times: bool | None = None, most_lines: int = 100_000
+) -> DataFrame:
+    """Store each record of a file or folder: `file_name`, `line_no`, `claim`, `reason`, `record`.
 
     `claim` is a struct of the typed claim columns and then, as text, every other column that any
     header names. Names are matched without regard to case and outer blanks, and a nameless column
     is called after its place, as in `column_1`. Absent columns, empty fields and NaN are null. All
-    other text is kept exactly.
+    other text is kept exactly, with the line breaks of a record of up to `most_lines` lines.
 
-    A record with the wrong number of fields, or an unreadable amount or visit date, has a `reason`
-    and its text in `record`. Any other unreadable value is null, so that a column which the rules
-    do not read never decides which claims they see.
+    Visits are timestamps if any readable record gives a time of day, and dates otherwise. Set
+    `visit_times` to have either type whatever the files hold.
+
+    A record that cannot be read has its text in `record`, and the `reason` `unclosed_quote`,
+    `field_count`, `claim_amount` or `visit_date`. It costs no other record. Any other unreadable
+    value is null, so that a column which the rules do not read never decides which claims they see.
 
     A header that lacks one of the five columns that the rules read, names a column twice or spans
-    several lines is a ValueError. Empty files are passed over.
+    several lines is a ValueError. Empty files, blank lines and repeats of a header are passed over.
     """
-    layouts = _layouts(spark, path)
+
+    def parse() -> DataFrame:
+        files = CsvFiles(spark, path)
+        layouts, fields = _layouts(files.headers())
+        records = matching(files.records(most_lines), layouts, "layout")
+        return _as_claims(records.where(F.col("record") != F.col("header")), fields)
+
+    records = materialize_step(spark, parse)
+    if visit_times is None:
+        visit_times = not records.where(F.col("has_time") & F.isnull("reason")).isEmpty()
+    visit = F.col("claim")[COLUMNS.visit].cast("timestamp_ntz" if visit_times else "date")
+    claim = F.col("claim").withField(COLUMNS.visit, visit)
+    return records.withColumn("claim", claim).drop("has_time")
+
+
+def readable_claims(records: DataFrame) -> DataFrame:
+    """The claims among the records of `read_by_header`."""
+    return records.where(F.isnull("reason")).select("claim.*")
+
+
+def broken_records(records: DataFrame) -> DataFrame:
+    """The other records of `read_by_header`, with their file, line and reason."""
+    return records.where(F.isnotnull("reason")).drop("claim")
+
+
+def _layouts(headers: DataFrame) -> tuple[DataFrame, list[StructField]]:
+    """All columns that are named, and per layout its `width` and their `places`, -1 if absent."""
+
+    def name(field: Column, place: Column) -> Column:
+        written = F.nullif(F.btrim(unquoted(field), F.lit(" \t")), F.lit(""))
+        return F.coalesce(written, F.format_string("column_%d", place + 1))
+
+    named = headers.select(
+        "*",
+        ends_inside_quotes(F.col("header")).alias("is_cut"),
+        F.transform(split_fields(F.col("header")), name).alias("names"),
+    ).withColumn("keys", F.transform("names", lambda own: F.lower(own)))
     fields = {field.name: field for field in CLAIM_SCHEMA}
-    for layout in layouts:
-        for name in layout.names:
-            fields.setdefault(name.lower(), StructField(name, StringType()))
-    schema = StructType(list(fields.values()))
-    if not layouts:
-        nothing = spark.range(0).select(F.lit("").alias("file_name"), F.lit("").alias("broken"))
-        return _as_claims(nothing, [], schema)
-    return _union([_as_claims(_scan(spark, path, own), own.names, schema) for own in layouts])
-
-
-def _layouts(spark: SparkSession, path: str) -> list[_Layout]:
-    """Only the distinct headers and the names of the files leave the executors."""
-    reader, paths = open_files(spark, path)
-    line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    has_break = (quotes % 2 == 1) | F.instr(line, "\r").between(1, F.length(line) - 1)
-    place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-    lines = reader.text(paths, lineSep="\n").select("_metadata", line, place.alias("place"))
-    # With a set among the aggregates, Spark hashes the lines by file instead of sorting them.
-    any_break = F.array_contains(F.collect_set(has_break), True).alias("has_break")
-    files = (
-        lines.where(F.btrim(line, F.lit(" \t\r")) != "")
-        .groupBy("_metadata.file_path", "_metadata.file_name")
-        .agg(F.min_by(line, "place").alias("first"), any_break)
-        .withColumn("_metadata", F.struct("file_path", "file_name"))
-        .withColumn("header", F.substring_index("first", "\r", 1))
-    )
-    after_header = F.length("first") - F.length("header")
-    ending = F.when(after_header == 0, "\n").when(after_header == 1, "\r\n").otherwise("\r")
-    alike = files.groupBy("header", F.when(F.col("has_break"), ending).alias("ending"))
-    found = alike.agg(F.sort_array(F.collect_list(delivered_name())).alias("files")).collect()
-    return [
-        _Layout(row.files, _column_names(row.header, row.files[0]), row.ending)
-        for row in sorted(found, key=lambda row: row.files[0])
-    ]
-
-
-def _column_names(header: str, file: str) -> list[str]:
-    try:
-        [written] = csv.reader([header], strict=True)
-    except csv.Error as error:
-        raise ValueError(f"the first line of {file} is no complete header: {error}") from error
-    names = [name.strip() or f"column_{place}" for place, name in enumerate(written, 1)]
-    counts = Counter(name.lower() for name in names)
+    # The schema is made of the distinct headers, so these are all that leaves the executors.
+    for layout in sorted(named.collect(), key=lambda layout: layout.file_name):
+        _check_header(layout)
+        for key, written in zip(layout["keys"], layout.names):
+            fields.setdefault(key, StructField(written, StringType()))
+    places = F.array(*[F.array_position("keys", key).cast("int") - 1 for key in fields])
+    layouts = named.select("layout", "header", F.size("keys").alias("width"), places.alias("places"))
+    return materialize(layouts), list(fields.values())
+
+
+def _check_header(layout: Row) -> None:
+    file, counts = layout.file_name, Counter(layout["keys"])
+    if layout.is_cut:
+        raise ValueError(f"the first line of {file} is no complete header: a quote is left open")
     if missing := [name for name in _REQUIRED if name not in counts]:
         raise ValueError(f"the header of {file} lacks {', '.join(missing)}")
     if repeated := [name for name, count in counts.items() if count > 1]:
         raise ValueError(f"the header of {file} repeats {', '.join(repeated)}")
-    return names
-
-
-def _scan(spark: SparkSession, path: str, layout: _Layout) -> DataFrame:
-    """The `file_name` and fields of each record, and its text if their number is `broken`."""
-    reader, paths = open_files(spark, path, layout.files)
-    if layout.ending:
-        reader.options(multiLine=True, lineSep=layout.ending)
-    names = [*[f"field_{place}" for place in range(len(layout.names))], "broken"]
-    reader.schema(StructType([StructField(name, StringType()) for name in names]))
-    reader.options(**QUOTE_ESCAPES, header=True)
-    # With pruning, the reader would not notice that a record has too many or too few fields.
-    reader.options(columnNameOfCorruptRecord="broken", columnPruning=False)
-    return reader.csv(paths).select(delivered_name().alias("file_name"), *names)
-
-
-def _as_claims(records: DataFrame, names: Sequence[str], schema: StructType) -> DataFrame:
-    texts = {name.lower(): F.col(f"field_{place}") for place, name in enumerate(names)}
-    values, reason = [], F.when(F.isnotnull("broken"), "field_count")
-    for field in schema:
-        text = texts.get(field.name.lower(), F.lit(None).cast("string"))
-        value = typed_field(text, field)
-        if field.name in (COLUMNS.amount, COLUMNS.visit):
-            reason = reason.when(text.isNotNull() & value.isNull(), field.name)
-        if field.name == COLUMNS.amount:
-            value = F.nanvl(value, F.lit(None))
-        values.append(value.alias(field.name))
-    record = F.coalesce("broken", F.concat_ws(",", *map(csv_field, texts.values())))
-    return records.select(
-        "file_name",
-        F.struct(*values).alias("claim"),
-        reason.alias("reason"),
-        F.when(reason.isNotNull(), record).alias("record"),
-    )
 
 
-def csv_field(text: Column) -> Column:
-    """A text as it stands in a CSV record: empty for null, and quoted where it has to be."""
-    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike('[",\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
+def _as_claims(records: DataFrame, fields: list[StructField]) -> DataFrame:
+    record = F.col("record")
+    numbers = {field.name: number for number, field in enumerate(fields)}
+    texts = {f"text_{n}": unquoted(F.get("fields", F.col("places")[n])) for n in numbers.values()}
+    values = {f"value_{n}": _value(F.col(f"text_{n}"), own) for n, own in enumerate(fields)}
+    reason = F.when(ends_inside_quotes(record), "unclosed_quote")
+    reason = reason.when(F.size("fields") != F.col("width"), "field_count")
+    for name in (COLUMNS.amount, COLUMNS.visit):
+        is_unreadable = F.isnotnull(f"text_{numbers[name]}") & F.isnull(f"value_{numbers[name]}")
+        reason = reason.when(is_unreadable, name)
+    claim = {name: F.col(f"value_{number}") for name, number in numbers.items()}
+    claim[COLUMNS.amount] = F.nanvl(claim[COLUMNS.amount], F.lit(None))
+    return (
+        records.withColumn("fields", computed_once(split_fields(record)))
+        .withColumns(texts)
+        .withColumns(values)
+        .withColumn("reason", reason)
+        .select(
+            "file_name",
+            "line_no",
+            F.struct(*[value.alias(name) for name, value in claim.items()]).alias("claim"),
+            "reason",
+            F.when(F.isnotnull("reason"), record).alias("record"),
+            F.col(f"text_{numbers[COLUMNS.visit]}").contains(":").alias("has_time"),
+        )
+    )
 
 
-def _union(frames: Sequence[DataFrame]) -> DataFrame:
-    """Halves are joined, as a chain of unions would be analysed again for every layout."""
-    half = len(frames) // 2
-    return _union(frames[:half]).union(_union(frames[half:])) if half else frames[0]
+def _value(text: Column, field: StructField) -> Column:
+    if field.dataType != DateType():
+        return typed_field(text, field)
+    return date_and_time(text) if field.name == COLUMNS.visit else date_and_time(text).cast("date")

@@ -1,8 +1,9 @@
 """Opening delivered files whatever their names.
 
-Spark's readers silently pass over names that start with `_` or `.`, even when asked for them. Such
-files are given a second name in a Hadoop view file system that exists only for the one read. No
-file is moved or copied, and executors read and split them like any other.
+Spark's readers silently pass over names that start with `_` or `.`, even when asked for them, and
+take a colon in a name for the end of a scheme. Such files are given a second name in a Hadoop view
+file system that exists only for the one read. No file is moved or copied, and executors read and
+split them like any other.
 """
 
 import re
@@ -20,11 +21,16 @@ _VIEW = "claimsieve-inbox-"
 _NOT_A_DELIVERY = re.compile(r"_SUCCESS|_COMMITTED|\..*\.crc|.*\._COPYING_", re.DOTALL)
 _HIDDEN_FROM_SPARK = re.compile(r"\..*|_[^=]*", re.DOTALL)
 
+# Hadoop's usual local file system fails on a colon in a name when it looks for the checksum file.
+_WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
-def delivered_files(spark: SparkSession, folder: str, pattern: str = "*") -> dict[str, int]:
-    """The files in a folder, or those that match a glob pattern, with their sizes."""
-    files = Folder(spark, folder).files(pattern)
-    return {name: size for name, size in files.items() if not _NOT_A_DELIVERY.fullmatch(name)}
+
+def delivered_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, without those that writers leave beside their files."""
+    return [name for name in Folder(spark, folder).names() if not _NOT_A_DELIVERY.fullmatch(name)]
 
 
 def open_files(
@@ -36,21 +42,26 @@ def open_files(
         parent, _, name = folder.qualified().rpartition("/")
         return open_files(spark, parent, [name])
     if names is None:
-        names, visible = delivered_files(spark, path, "[._]*"), [folder.path]
+        unusual = folder.files("{[._]*,*:*}")
+        names = [name for name in unusual if not _NOT_A_DELIVERY.fullmatch(name)]
+        linked, visible = set(filter(_is_hidden, names)), [folder.path]
     else:
-        visible = [f"{folder.path}/{name}" for name in names if not _is_hidden(name)]
+        linked = {name for name in names if _is_hidden(name) or ":" in name}
+        visible = [f"{folder.path}/{name}" for name in names if name not in linked]
     reader, paths, view = spark.read, list(map(literal_path, visible)), _VIEW + uuid.uuid4().hex
-    for name in filter(_is_hidden, names):
+    if any(":" in name for name in names):
+        reader.options(**_WITHOUT_CHECKSUMS)
+    for name in sorted(linked):
         link = f"/{name.encode().hex()}"
         reader.option(f"fs.viewfs.mounttable.{view}.link.{link}", folder.uri_of(name))
         paths.append(f"viewfs://{view}{link}")
     return reader, paths
 
 
-def delivered_name() -> Column:
-    """On rows straight from a reader of `open_files`: the name under which their file came."""
-    name = F.col("_metadata.file_name")
-    is_linked = F.col("_metadata.file_path").startswith(f"viewfs://{_VIEW}")
+def delivered_name(path: Column) -> Column:
+    """The name under which a file came, from its `_metadata.file_path` in `open_files`."""
+    name = F.substring_index(path, "/", -1)
+    is_linked = path.startswith(f"viewfs://{_VIEW}")
     # Spark reports the name as part of a URI, in which a plus sign stands for itself.
     decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return F.when(is_linked, F.unhex(name).cast("string")).otherwise(decoded)

@@ -1,6 +1,6 @@
 """Load delivered claim files as they arrive: each file once, and each claim once."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,8 @@ from claimsieve.operators.numbering import top_rows
 from claimsieve.schema import CLAIM_SCHEMA
 from claimsieve.sources.commits import CommitFolder
 from claimsieve.sources.deliveries import accepted, is_accepted, parse_lines, read_lines, rejected
-from claimsieve.sources.inbox import delivered_files
+from claimsieve.sources.folders import Folder
+from claimsieve.sources.inbox import delivered_names
 from claimsieve.sources.workspace import materialize, new_folder, scratch_scope
 from claimsieve.streaming.runner import start_batches
 
@@ -37,13 +38,13 @@ def load_new_files(
     A claim is stored from its first accepted line: the earliest load, then the smallest file name,
     then the earliest line. A file that is sent again under another name therefore adds nothing.
     A backlog is worked off by name, in loads of up to `load_files` files and about `load_bytes`.
-    A load's claims, rejected lines and ledger rows become visible together.
+    A load's claims, rejected lines and ledger rows become visible together. The ledger is compared
+    with the inbox by a join, and only the names for one load are fetched at a time.
     """
     loads = CommitFolder(spark, f"{folder}/loads")
-    waiting = delivered_files(spark, inbox)
-    for (loaded,) in read_ledger(spark, folder).select("file_name").toLocalIterator():
-        waiting.pop(loaded, None)
-    for names in _in_loads(waiting, load_bytes, load_files):
+    listed = _name_table(spark, delivered_names(spark, inbox))
+    waiting = listed.join(read_ledger(spark, folder), "file_name", "left_anti")
+    for names in _in_loads(waiting, inbox, load_bytes, load_files):
         with scratch_scope(spark):
             loads.commit(_load(spark, inbox, names, loads.read_all("claims", _LOADED_SCHEMA)))
 
@@ -73,16 +74,27 @@ def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return CommitFolder(spark, f"{folder}/loads").read_all("ledger", _LEDGER_SCHEMA)
 
 
-def _in_loads(sizes: Mapping[str, int], most_bytes: int, most_files: int) -> Iterator[list[str]]:
-    names, size = [], 0
-    for name in sorted(sizes):
-        names.append(name)
-        size += sizes[name]
-        if size >= most_bytes or len(names) >= most_files:
+def _name_table(spark: SparkSession, names: list[str]) -> DataFrame:
+    each_name = F.explode(F.array_remove(F.split(F.lit("/".join(names)), "/"), ""))
+    return spark.range(1, numPartitions=1).select(each_name.alias("file_name"))
+
+
+def _in_loads(
+    waiting: DataFrame, inbox: str, most_bytes: int, most_files: int
+) -> Iterator[list[str]]:
+    """The waiting files in order, a load at a time. Subfolders are passed over."""
+    last = ""
+    while entries := waiting.where(F.col("file_name") > last).orderBy("file_name").take(most_files):
+        names, size = [], 0
+        for (last,) in entries:
+            entry = Folder(waiting.sparkSession, f"{inbox}/{last}")
+            if entry.is_file():
+                names.append(last)
+                size += entry.size()
+            if size >= most_bytes:
+                break
+        if names:
             yield names
-            names, size = [], 0
-    if names:
-        yield names
 
 
 def _load(
@@ -96,8 +108,7 @@ def _load(
     # A semi-join from the stored side lets Spark broadcast a small delivery and only scan.
     known = stored.select("claim_id").join(offered, "claim_id", "left_semi")
     claims = offered.join(materialize(known), "claim_id", "left_anti")
-    each_name = F.explode(F.split(F.lit("/".join(names)), "/")).alias("file_name")
-    files = spark.range(1, numPartitions=1).select(each_name)
+    files = _name_table(spark, names)
     return {
         "claims": claims,
         "rejects": rejected(parsed).drop("line_order"),

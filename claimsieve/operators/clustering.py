@@ -1,8 +1,8 @@
-"""Laying out stored rows so that looking up a few keys reads few files.
+"""Laying out stored rows so that looking up some keys reads few files.
 
-Rows are sorted by a small integer, their `SLOT`. A lookup becomes a filter on ranges of slots, for
-which Parquet skips files, row groups and pages by their statistics. The more keys a lookup has, the
-more slots it touches, until it is a plain scan.
+Rows are sorted by an integer, their `SLOT`. A lookup becomes a filter on ranges of slots, for which
+Parquet skips files, row groups and pages by their statistics. Keys that were issued together have
+neighbouring slots, so even a large batch of recent keys reads a small part of a table.
 """
 
 import itertools
@@ -11,18 +11,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-SLOT = "_slot"
+from claimsieve.functions.names import working_names
+
+SLOT = "_range_slot"
 HASH_SLOTS = 1024
 
 # A filter has at most this many ranges; the narrowest gaps between more are read as well.
 _MOST_RANGES = 64
 
+# No more ranges than this leave the executors. Beyond that, neighbours are merged first.
+_MOST_COLLECTED = 8192
+
 
 def hash_slot(key: str) -> Column:
     """One of `HASH_SLOTS` slots, by a hash of the key."""
     return F.pmod(F.xxhash64(key), F.lit(HASH_SLOTS))
 
 
+def serial_slot(key: str) -> Column:
+    """The number that the key's last 18 digits spell, or a hash if it has no digit.
+
+    Unlike the order of texts, this keeps `CLM1000000` beside `CLM999999`.
+    """
+    digits = F.right(F.regexp_replace(F.col(key).cast("string"), "[^0-9]+", ""), F.lit(18))
+    return F.coalesce(F.nullif(digits, F.lit("")).cast("long"), F.xxhash64(key))
+
+
 def with_slot(schema: StructType | str) -> StructType:
     """The schema of rows after `clustered`."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -31,18 +45,29 @@ def with_slot(schema: StructType | str) -> StructType:
 
 def clustered(rows: DataFrame, slot: Column) -> DataFrame:
     """The rows with their slot and sorted by it, for writing. A crowded slot spans many files."""
-    slotted = rows.withColumns({SLOT: slot, "_origin": F.spark_partition_id()})
-    return slotted.repartitionByRange(SLOT, "_origin").drop("_origin").sortWithinPartitions(SLOT)
+    [origin] = working_names(rows, "origin")
+    slotted = rows.withColumns({SLOT: slot, origin: F.spark_partition_id()})
+    return slotted.repartitionByRange(SLOT, origin).drop(origin).sortWithinPartitions(SLOT)
 
 
 def in_slots_of(wanted: DataFrame, slot: Column) -> Column:
     """A filter for clustered rows that lets pass at least the slots of the `wanted` rows."""
-    slots = sorted(found for (found,) in wanted.select(slot).distinct().collect())
-    if not slots:
+    return in_ranges(wanted.select(slot.alias("low")).withColumn("high", F.col("low")))
+
+
+def in_ranges(wanted: DataFrame) -> Column:
+    """A filter for clustered rows that lets pass at least the slots from any `low` to its `high`."""
+    for ignored_bits in range(0, 64, 7):
+        near = wanted.groupBy(F.shiftright("low", ignored_bits)).agg(F.min("low"), F.max("high"))
+        if len(found := sorted(near.limit(_MOST_COLLECTED + 1).collect())) <= _MOST_COLLECTED:
+            break
+    if not found:
         return F.lit(False)
-    gaps = [(below, above) for below, above in itertools.pairwise(slots) if above - below > 1]
+    _, lows, highs = zip(*found)
+    reached = list(itertools.accumulate(highs, max))
+    gaps = [(below, above) for below, above in zip(reached, lows[1:]) if above - below > 1]
     widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1]
-    ends = [slots[0], *itertools.chain(*sorted(widest)), slots[-1]]
+    ends = [lows[0], *itertools.chain(*sorted(widest)), reached[-1]]
     ranges = [f"{SLOT} >= {low} AND {SLOT} <= {high}" for low, high in zip(ends[::2], ends[1::2])]
     # Rows that were stored without a slot are always read.
     return F.expr(" OR ".join([*ranges, f"{SLOT} IS NULL"]))

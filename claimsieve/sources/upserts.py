@@ -6,20 +6,29 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimsieve.operators.clustering import SLOT, clustered, hash_slot, in_slots_of, with_slot
-from claimsieve.sources.commits import CommitFolder, commit_number
+from claimsieve.operators.clustering import (
+    SLOT,
+    clustered,
+    in_ranges,
+    in_slots_of,
+    serial_slot,
+    with_slot,
+)
+from claimsieve.sources.commits import Commit, CommitFolder, commit_number
 from claimsieve.sources.workspace import materialize
 
 _WHOLE = "rows"
+_MERGED = "merged"
 _UPDATES = "updates"
 
 
 class UpsertTable:
     """One row per key. An update stores only the rows that change; reading lays them on top.
 
-    Every `rewrite_every`-th update stores the whole table instead, so that a read never has more
-    than that many commits to combine. Null is a key like any other. Rows are clustered by their
-    first key column. A row for which the SQL condition `live` does not hold deletes its key.
+    Every `merge_every`-th update is merged with those before it, so that a read never has more than
+    that many commits to combine. Only when the updates amount to `rewrite_share` of the table is it
+    written again as a whole. Null is a key like any other. Rows are clustered by `slot`, by default
+    the number in their first key. A row that fails the SQL condition `live` deletes its key.
     """
 
     def __init__(
@@ -28,15 +37,19 @@ class UpsertTable:
         folder: str,
         schema: StructType | str,
         keys: Sequence[str],
-        rewrite_every: int = 20,
+        *,
         live: str = "true",
+        slot: Column | None = None,
+        merge_every: int = 20,
+        rewrite_share: float = 0.1,
     ) -> None:
         self._folder = CommitFolder(spark, folder)
         self._schema = with_slot(schema)
         self._keys = keys
-        self._slot = hash_slot(keys[0])
-        self._rewrite_every = rewrite_every
         self._live = live
+        self._slot = serial_slot(keys[0]) if slot is None else slot
+        self._merge_every = merge_every
+        self._rewrite_share = rewrite_share
 
     def next_version(self) -> int:
         """The number that the next update gets; 0 for a new table."""
@@ -50,37 +63,58 @@ class UpsertTable:
         """Like `read`, but only the rows whose key, or its first columns, are in a stored table."""
         return self._join_keys(self._read(before, in_slots_of(keys, self._slot)), keys, "left_semi")
 
+    def rows_in(self, ranges: DataFrame, before: int | None = None) -> DataFrame:
+        """Like `read`, but few other rows than those with a slot from some `low` to its `high`."""
+        return self._read(before, in_ranges(ranges))
+
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace rows, one per key. A version that is already stored is left alone."""
         version = self.next_version() if version is None else version
-        if version % self._rewrite_every:
+        if version % self._merge_every:
             slotted = rows.withColumn(SLOT, self._slot).sortWithinPartitions(SLOT)
             self._folder.commit({_UPDATES: slotted}, version)
-            return
-        if version > 0:
-            rows = self._join_keys(self.read(before=version), rows, "left_anti").unionByName(rows)
-        whole = clustered(rows.where(self._live), self._slot)
-        self._folder.replace({_WHOLE: whole}, version, keep=self._rewrite_every)
+        elif version >= self.next_version():
+            part, rows = self._merged(rows, version) if version else (_WHOLE, rows)
+            # A deletion has to be remembered for as long as the deleted row is stored.
+            kept = rows.where(self._live) if part == _WHOLE else rows
+            self._folder.commit({part: clustered(kept, self._slot)}, version)
+            oldest = version - self._merge_every
+            self._folder.discard(oldest, spared=_layers(self._folder.commits(oldest + 1)))
+
+    def _merged(self, rows: DataFrame, version: int) -> tuple[str, DataFrame]:
+        """The rows on top of the earlier updates, or on top of the whole table if that is due."""
+        rows, (whole, changed) = materialize(rows), self._stored(version)
+        if changed.count() + rows.count() >= self._rewrite_share * whole.count():
+            part, earlier = _WHOLE, self.read(version)
+        else:
+            part, earlier = _MERGED, self._newest(changed)
+        return part, self._join_keys(earlier, rows, "left_anti").unionByName(rows)
 
     def _read(self, before: int | None, in_slots: Column) -> DataFrame:
-        commits = self._folder.commits(before)
-        if before and not commits and self._folder.commits():
+        whole, changed = self._stored(before)
+        rows = whole.where(in_slots).drop(SLOT)
+        if not changed.inputFiles():
+            return rows
+        changed = changed.where(in_slots)
+        newest = self._newest(changed).where(self._live)
+        return self._join_keys(rows, changed, "left_anti").unionByName(newest)
+
+    def _stored(self, before: int | None) -> tuple[DataFrame, DataFrame]:
+        """The table as it was last written whole, and the updates since, with their `_version`."""
+        commits = self._folder.commits()
+        last_merge = max((own.number for own in commits if _UPDATES not in own.parts), default=0)
+        if before and before <= last_merge - self._merge_every:
             raise FileNotFoundError(f"the versions before {before} are no longer stored")
-        last_rewrite = max((c.number for c in commits if _WHOLE in c.parts), default=0)
-        needed = [commit for commit in commits if commit.number >= last_rewrite]
-        rows = self._folder.read_all(_WHOLE, self._schema, needed).where(in_slots)
-        if not any(_UPDATES in commit.parts for commit in needed):
-            return rows.drop(SLOT)
-        changed = self._folder.read_all(_UPDATES, self._schema, needed).where(in_slots)
+        layers = _layers([own for own in commits if before is None or own.number < before])
+        parts = (_WHOLE, _MERGED, _UPDATES)
+        whole, *changed = [self._folder.read_all(part, self._schema, layers) for part in parts]
+        merged, updates = [rows.withColumn("_version", commit_number()) for rows in changed]
+        return whole, merged.union(updates)
+
+    def _newest(self, changed: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_version"))
-        newest = (
-            changed.withColumn("_version", commit_number())
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where(F.col("_age") == 1)
-            .where(self._live)
-            .drop("_version", "_age")
-        )
-        return self._join_keys(rows, changed, "left_anti").unionByName(newest).drop(SLOT)
+        aged = changed.withColumn("_age", F.row_number().over(newest_first))
+        return aged.where(F.col("_age") == 1).drop("_version", "_age", SLOT)
 
     def _join_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         shared = [key for key in self._keys if key in others.columns]
@@ -93,9 +127,15 @@ class SumTable(UpsertTable):
     """Running sums per key. A key is deleted when its `count` column is back at zero."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], count: str
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        count: str,
+        slot: Column | None = None,
     ) -> None:
-        super().__init__(spark, folder, schema, keys, live=f"{count} != 0")
+        super().__init__(spark, folder, schema, keys, live=f"{count} != 0", slot=slot)
 
     def add(self, increments: DataFrame, version: int) -> None:
         """Add rows, of either sign and any number per key. Only their keys are read and written."""
@@ -109,3 +149,15 @@ class SumTable(UpsertTable):
     def _summed(self, rows: DataFrame) -> DataFrame:
         figures = [name for name in self._schema.names if name not in (*self._keys, SLOT)]
         return rows.groupBy(*self._keys).agg(*[F.sum(name).alias(name) for name in figures])
+
+
+def _layers(commits: Sequence[Commit]) -> list[Commit]:
+    """The commits that make up the last version: a whole table, merged updates, and later ones."""
+    layers = []
+    for commit in commits:
+        if _WHOLE in commit.parts:
+            layers = []
+        elif _MERGED in commit.parts:
+            layers = [own for own in layers if _WHOLE in own.parts]
+        layers.append(commit)
+    return layers

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimsieve.operators.clustering import SLOT, clustered, hash_slot, in_slots_of, with_slot
+from claimsieve.operators.clustering import SLOT, clustered, in_slots_of, serial_slot, with_slot
 from claimsieve.operators.lookup import attach, distinct_keys, matching
 from claimsieve.sources.commits import CommitFolder
 from claimsieve.sources.upserts import UpsertTable
@@ -40,7 +40,7 @@ def start_audit_matching(
     batches, waiting = CommitFolder(spark, f"{folder}/batches"), _waiting_table(spark, folder)
     claims = claims.select("claim_id", "provider_id", "claim_amount", "report_date")
     audits = audits.select("audit_id", "claim_id", "verdict", F.to_date("audited_at").alias("day"))
-    slot = hash_slot("claim_id")
+    slot = serial_slot("claim_id")
 
     def match(arrived: DataFrame, batch_id: int) -> None:
         new_claims = arrived.where(F.isnull("audit_id")).select(*claims.columns)

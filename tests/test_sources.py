@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimsieve import score_claims
-from claimsieve.jobs.screening import read_snapshot, screen_deliveries
+from claimsieve.jobs.screening import read_snapshot, screen_claim_files, screen_deliveries
 from claimsieve.schema import CLAIM_COLUMNS, LABEL
 from claimsieve.sources import deliveries, workspace
 from claimsieve.sources.claim_store import ClaimStore
@@ -39,11 +39,13 @@ def test_files_are_read_whatever_their_names_and_markers_are_not(spark, tmp_path
     inbox = tmp_path / "in [box]"
     inbox.mkdir()
     names = ["a.csv", "_b.csv", ".c.csv", "_d=1.csv", "_metadata.csv", "_E [1] 5%+*.csv"]
+    names += ["claims 2025-01-01T10:00.csv", "_at 10:00.csv", "é 5%+.csv"]
     for name in [*names, "_SUCCESS", "f.csv._COPYING_"]:
         (inbox / name).write_text(RECORD)
     read = deliveries.read_deliveries(spark, str(inbox))
     assert values(read, "file_name", by="file_name") == sorted(names)
-    assert deliveries.read_deliveries(spark, str(inbox / "_b.csv")).count() == 1
+    for name in ("_b.csv", "claims 2025-01-01T10:00.csv"):
+        assert deliveries.read_deliveries(spark, str(inbox / name)).count() == 1
     screened = screen_deliveries(spark, str(inbox), f"{tmp_path}/out")
     assert screened.read("scored").count() == len(names)
 
@@ -69,7 +71,7 @@ def test_an_ordinary_file_is_read_by_its_header_in_many_tasks(spark, ordinary_fi
 def test_screening_goes_by_header_and_never_replaces_claims_by_none(spark, ordinary_file, tmp_path):
     folder = f"{tmp_path}/out"
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        stored = screen_deliveries(spark, ordinary_file, folder, by_header=True)
+        stored = screen_claim_files(spark, ordinary_file, folder)
     assert stored.read("rejects").isEmpty()
     with pytest.raises(ValueError, match="'field_count': 501"):
         screen_deliveries(spark, ordinary_file, folder)
@@ -196,7 +198,7 @@ def test_a_replayed_commit_is_stored_once(spark, tmp_path):
 
 
 def test_upserts_match_a_dictionary_across_rewrites(spark, tmp_path):
-    stored = UpsertTable(spark, str(tmp_path), "key string, value int", ["key"], rewrite_every=3)
+    stored = UpsertTable(spark, str(tmp_path), "key string, value int", ["key"], merge_every=3)
     versions = [{}]
     for value, keys in enumerate(["abc", ["a", None], ["d", None], "b", ["e", None]]):
         stored.upsert(literal_table(spark, [(key, value) for key in keys], "key", "value"))

@@ -4,9 +4,11 @@ Both jobs keep a `ClaimStore` in their folder. Its version 0 is the starting tab
 the feed makes version `n + 1`. A batch reads the claims that it changes and updates running counts.
 """
 
+import functools
+import operator
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -28,6 +30,9 @@ from claimsieve.streaming.running_rules import (
     stats_from_sums,
 )
 
+# More flipped keys than this are left to the join, and not written into the scan's filter.
+_MOST_LISTED = 1_000
+
 
 def start_provider_scores(
     changes: DataFrame,
@@ -126,6 +131,16 @@ def _follow(
 
 def _in_any(claims: DataFrame, key_tables: list[DataFrame]) -> DataFrame:
     """The claims that agree with a row of one of the stored tables in all of its columns."""
+    possible = claims.where(functools.reduce(operator.or_, map(_scan_filter, key_tables)))
     marks = [f"_in_{number}" for number in range(len(key_tables))]
     marked = [(t.withColumn(mark, F.lit(True)), t.columns) for t, mark in zip(key_tables, marks)]
-    return attach_all(claims, *marked).where(F.coalesce(*marks))
+    return attach_all(possible, *marked).where(F.coalesce(*marks))
+
+
+def _scan_filter(keys: DataFrame) -> Column:
+    """A filter that all the keys pass. If they are few, Parquet can skip row groups by it."""
+    listed = keys.take(_MOST_LISTED + 1)
+    if len(listed) > _MOST_LISTED:
+        return F.lit(True)
+    tests = [F.col(name).isin(list(set(own))) for name, own in zip(keys.columns, zip(*listed))]
+    return functools.reduce(operator.and_, tests)

@@ -1,16 +1,16 @@
 """The three rules, kept fitted while claims come and go.
 
-Each rule is fitted from counts that add up: per provider, per category and amount, and per patient
-and day. Changes arrive as signed claims, with `sign` 1 for a version that now counts and -1 for one
-that no longer does. They update their own counts, and no claim is read again.
+Each rule is fitted from counts that add up: per provider, per category and range of amounts, and
+per patient and day. Changes arrive as signed claims, with `sign` 1 for a version that now counts and
+-1 for one that no longer does. They update their own counts, and no claim is read again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsieve.functions.measures import clamp, finite, is_finite
-from claimsieve.operators.lookup import attach_all, distinct_keys
-from claimsieve.operators.quantiles import QUARTILES, exact_quantiles
+from claimsieve.operators.lookup import distinct_keys, matching
+from claimsieve.operators.quantiles import QUARTILES
 from claimsieve.rules.amount import fences, outside
 from claimsieve.rules.frequency import day_range
 from claimsieve.rules.provider import score_providers
@@ -19,13 +19,13 @@ from claimsieve.rules.settings import Thresholds
 from claimsieve.sources.commits import CommitFolder
 from claimsieve.sources.upserts import SumTable, UpsertTable
 from claimsieve.sources.workspace import concurrently, materialize
+from claimsieve.streaming.price_tree import PriceTree
 
 _CATEGORY, _PATIENT = "diagnosis_category", "patient_id"
 _PRICE, _VISIT = [_CATEGORY, "claim_amount"], [_PATIENT, "visit_date"]
 _SCHEMAS = {
     "sums": "provider_id string, unit double, claims long, amounts long, units decimal(38, 18)",
     "flagged": "provider_id string, provider_z_score double",
-    "prices": "diagnosis_category string, claim_amount double, claims long",
     "fences": "diagnosis_category string, upper_bound double, lower_bound double",
     "visits": "patient_id string, visit_date date, claims long",
     "bursts": "patient_id string, holds boolean",
@@ -78,7 +78,7 @@ class RunningRules:
         self._thresholds = thresholds
         self._sums = provider_sums(spark, f"{folder}/sums")
         self._flagged = CommitFolder(spark, f"{folder}/flagged")
-        self._prices = SumTable(*at("prices"), _PRICE, "claims")
+        self._prices = PriceTree(spark, f"{folder}/price_tree")
         self._fences = UpsertTable(*at("fences"), [_CATEGORY], live="upper_bound IS NOT NULL")
         self._visits = SumTable(*at("visits"), _VISIT, "claims")
         self._bursts = UpsertTable(*at("bursts"), [_PATIENT], live="holds")
@@ -126,21 +126,20 @@ class RunningRules:
         return _flips(before, after, "provider_id").drop("holds")
 
     def _update_fences(self, counted: DataFrame, version: int) -> DataFrame:
-        counted = counted.dropna(subset=_CATEGORY)
         self._prices.add(counted, version)
-        touched = distinct_keys(counted, _CATEGORY)
-        prices = materialize(self._prices.rows_for(touched, version + 1))
-        quartiles = exact_quantiles(prices, [_CATEGORY], "claim_amount", QUARTILES, weight="claims")
+        touched = distinct_keys(counted.dropna(subset=_CATEGORY), _CATEGORY)
         after = materialize(
-            touched.join(quartiles, _CATEGORY, "left")
+            touched.join(self._prices.quantiles(touched, QUARTILES, version + 1), _CATEGORY, "left")
             .withColumns(fences(self._thresholds.iqr_multiplier))
             .select(_CATEGORY, "upper_bound", "lower_bound")
         )
         before = self._fences.read(version).toDF(_CATEGORY, "upper_before", "lower_before")
         self._fences.upsert(after, version)
-        compared = attach_all(prices, (before, [_CATEGORY]), (after, [_CATEGORY]))
+        # A category without fences on either side has no claims but those of this batch.
+        both = materialize(after.where(F.isnotnull("upper_bound")).join(before, _CATEGORY))
+        passed = self._prices.prices_around(_passed_amounts(both), version + 1)
         moved = outside("claim_amount") != outside("claim_amount", "lower_before", "upper_before")
-        return materialize(compared.where(moved).select(*_PRICE))
+        return materialize(matching(passed, both, _CATEGORY).where(moved).select(*_PRICE))
 
     def _update_bursts(self, counted: DataFrame, version: int) -> DataFrame:
         self._visits.add(counted, version)
@@ -153,6 +152,15 @@ class RunningRules:
         return flips.drop("holds")
 
 
+def _passed_amounts(both: DataFrame) -> DataFrame:
+    """Per category and fence that has moved: the `low` and `high` end of its way."""
+    ways = [
+        F.struct(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+        for ends in (("lower_before", "lower_bound"), ("upper_before", "upper_bound"))
+    ]
+    return both.select(_CATEGORY, F.inline(F.array(*ways))).where(F.col("low") < F.col("high"))
+
+
 def _flips(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """Store the keys that only one side has; `holds` says whether that is the later one."""
     sides = before.select(key, F.lit(False).alias("holds")).union(after.select(key, F.lit(True)))

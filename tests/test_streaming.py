@@ -315,7 +315,10 @@ def test_a_one_row_batch_neither_scans_nor_rewrites_the_book(spark, changes, fol
     current_claims.start_worklist(changes.stream, stored, folder).awaitTermination()
     assert values(current_claims.read_worklist(spark, folder), "claim_id") == ["CLM000007"]
     written = set(Path(folder).rglob("*.parquet")) - before
-    assert sum(pq.read_metadata(file).num_rows for file in written) < 10
+    price_counts = {file for file in written if "price_tree" in file.parts}
+    assert sum(pq.read_metadata(file).num_rows for file in written - price_counts) < 8
+    # The old and the new amount are each counted on four levels.
+    assert sum(pq.read_metadata(file).num_rows for file in price_counts) == 2 * 4
 
 
 def test_claims_enter_and_leave_the_worklist_when_others_change(spark, changes, folder):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimsieve.evaluation.accuracy import precision_recall
 from claimsieve.jobs.screening import refresh_snapshot
 from claimsieve.reports import boxplots, panels
+from claimsieve.reports.selection import in_any_filter
 from claimsieve.reports.worklist import filtered_worklists
 from claimsieve.rules.settings import THRESHOLDS, Thresholds
 from claimsieve.schema import LABEL
@@ -60,13 +61,15 @@ def dashboard_overview(dashboard: Commit) -> DataFrame:
 
 
 def _write_panels(scored: DataFrame, filters: DataFrame, path: str) -> None:
+    selected = in_any_filter(scored, filters)
+
     def headline() -> None:
-        kpis = store(panels.portfolio_kpis(scored, filters), f"{path}/kpis")
+        kpis = store(panels.portfolio_kpis(selected, filters), f"{path}/kpis")
         store(panels.format_kpis(kpis), f"{path}/formatted_kpis")
 
     def box_plot() -> None:
-        stats = store(boxplots.box_stats(scored, filters), f"{path}/box_stats")
-        store(boxplots.filtered_box_points(scored, filters, stats), f"{path}/box_points")
+        stats = store(boxplots.box_stats(selected, filters), f"{path}/box_stats")
+        store(boxplots.filtered_box_points(selected, filters, stats), f"{path}/box_points")
 
     def validation() -> None:
         rates = store(precision_recall(scored), f"{path}/validation")
@@ -76,9 +79,9 @@ def _write_panels(scored: DataFrame, filters: DataFrame, path: str) -> None:
         box_plot,
         headline,
         lambda: store(panels.employer_options(scored), f"{path}/employer_options"),
-        lambda: store(panels.category_summary(scored, filters), f"{path}/category_summary"),
-        lambda: store(panels.top_providers(scored, filters), f"{path}/top_providers"),
-        lambda: store(filtered_worklists(scored, filters), f"{path}/worklist"),
+        lambda: store(panels.category_summary(selected, filters), f"{path}/category_summary"),
+        lambda: store(panels.top_providers(selected, filters), f"{path}/top_providers"),
+        lambda: store(filtered_worklists(selected, filters), f"{path}/worklist"),
     ]
     if LABEL in scored.columns:
         steps.append(validation)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.functions.measures import is_finite
+from claimsieve.functions.names import working_names
 from claimsieve.operators.lookup import matching
 from claimsieve.operators.quantiles import QUARTILES, exact_quantiles
 from claimsieve.reports.selection import per_saved_filter
@@ -61,7 +62,27 @@ def box_points(claims: DataFrame) -> DataFrame:
 
 def filtered_box_points(scored: DataFrame, saved_filters: DataFrame, stats: DataFrame) -> DataFrame:
     """Per saved filter: the claims beyond the whiskers of its stored `box_stats`."""
-    return _beyond_whiskers(_plotted(scored, saved_filters), stats, _FILTER_BOX)
+    candidates = possible_points(scored, stats)
+    return _beyond_whiskers(_plotted(candidates, saved_filters), stats, _FILTER_BOX)
+
+
+def possible_points(scored: DataFrame, stats: DataFrame) -> DataFrame:
+    """The claims beyond the narrowest whiskers that their box has under any filter.
+
+    Only these are worth a copy per filter. A whisker with no point beyond it does not count, or
+    else a filter with a single claim in a box would let all of the box pass.
+    """
+    low, high, amount = F.col("whisker_low"), F.col("whisker_high"), F.col("claim_amount")
+    inner_low, inner_high = working_names(scored, "inner_low", "inner_high")
+    narrowest = stats.groupBy(*_BOX).agg(
+        F.max(F.when(F.col("min_amount") < low, low)).alias(inner_low),
+        F.min(F.when(F.col("max_amount") > high, high)).alias(inner_high),
+    )
+    return (
+        matching(scored, narrowest, *_BOX)
+        .where((amount < F.col(inner_low)) | (amount > F.col(inner_high)))
+        .drop(inner_low, inner_high)
+    )
 
 
 def _plotted(scored: DataFrame, saved_filters: DataFrame) -> DataFrame:

@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 
 from claimsieve import score_claims
 from claimsieve.jobs.screening import refresh_snapshot
+from claimsieve.operators.clustering import SLOT
 from claimsieve.operators.lookup import attach, repeated_matching
 from claimsieve.operators.numbering import top_rows
 from claimsieve.operators.overlap import pair_owners
-from claimsieve.reports.selection import per_employer_list, select_claims
-from claimsieve.reports.worklist import flagged_worklist
+from claimsieve.reports.boxplots import box_stats, filtered_box_points
+from claimsieve.reports.panels import portfolio_kpis
+from claimsieve.reports.selection import (
+    in_any_filter,
+    per_employer_list,
+    select_claims,
+    single_filter,
+)
+from claimsieve.reports.worklist import flagged_claims, flagged_worklist
 from claimsieve.rules.frequency import burst_patients
 from claimsieve.rules.provider import provider_stats
 from claimsieve.sources.tables import read_claims, read_tables
@@ -19,27 +27,11 @@ from claimsieve.sources.upserts import UpsertTable
 from claimsieve.sources.workspace import materialize
 from tests.support.books import claim, day
 from tests.support.comparison import assert_same_table
+from tests.support.plans import UNAIDED, largest_share, metric_totals, plan_of
 from tests.support.session import settings
 
 ROWS = 90_000
 
-# Many partitions, no broadcasts, and no help from adaptive execution.
-UNAIDED = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.enabled": False,
-    "spark.sql.shuffle.partitions": 30,
-    "spark.sql.files.maxPartitionBytes": "1m",
-}
-
-
-def plan_of(rows, capsys):
-    rows.explain("formatted")
-    return capsys.readouterr().out
-
-
-def largest_share(rows, part):
-    return rows.groupBy(part).count().agg(F.max("count") / F.sum("count")).first()[0]
-
 
 @pytest.fixture(scope="module")
 def skewed_claims(spark):
@@ -83,10 +75,35 @@ def test_a_selection_reaches_the_scan_of_the_snapshot(spark, sample_dir, tmp_pat
     snapshot = refresh_snapshot(read_claims(spark, sample_dir), str(tmp_path)).read("scored")
     with settings(spark, {"spark.sql.maxMetadataStringLength": 500}):
         plan = plan_of(select_claims(snapshot, ["EMP001"], only_flagged=True), capsys)
-    assert "EqualTo(employer_id,EMP001)" in plan and "EqualTo(is_flagged,true)" in plan
+    assert "EqualTo(employer_id,EMP001)" in plan
+    assert re.search(r"PartitionFilters: .*, is_flagged#\d+\]", plan)
     assert "claims.parquet" not in plan
 
 
+def test_a_flagged_only_report_opens_only_the_flagged_files(spark, sample_dir, tmp_path):
+    snapshot = refresh_snapshot(read_claims(spark, sample_dir), str(tmp_path)).read("scored")
+    flagged_files = len(list(tmp_path.glob("*/scored/is_flagged=true/*.parquet")))
+    assert 0 < flagged_files < len(snapshot.inputFiles())
+    assert_same_table(snapshot, score_claims(read_claims(spark, sample_dir)))
+    filters = single_filter(spark, ["EMP001", "EMP002"], only_flagged=True)
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        kpis = portfolio_kpis(in_any_filter(snapshot, filters), filters)
+        for report in (flagged_claims(snapshot), kpis):
+            assert report.collect() and metric_totals(report, "numFiles") == flagged_files
+    assert_same_table(kpis, portfolio_kpis(snapshot, filters))
+
+
+def test_only_possible_outliers_are_copied_for_each_filter(spark, sample_dir):
+    claims, filters = read_tables(spark, sample_dir, "claims", "saved_filters")
+    scored = materialize(score_claims(claims))
+    stats = materialize(box_stats(scored, filters))
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        points = filtered_box_points(scored, filters, stats)
+        assert points.collect()
+    # Each claim that is handed to the filters is generated twice, once for either of its scopes.
+    assert metric_totals(points, "numOutputRows", "Generate") / 2 < 0.4 * claims.count()
+
+
 def test_top_rows_are_cut_before_the_shuffle(skewed_claims, capsys):
     plan = plan_of(top_rows(skewed_claims, 3, "provider_id", "claim_amount"), capsys)
     assert plan.index("row_number(), 3, Partial") < plan.index("hashpartitioning")
@@ -132,10 +149,11 @@ def test_looking_up_one_key_needs_one_file_of_a_keyed_table(spark, tmp_path, cap
     with settings(spark, {**UNAIDED, "spark.sql.maxMetadataStringLength": 500}):
         table.upsert(spark.range(ROWS, numPartitions=1))
         found = table.rows_for(spark.range(7, 8))
-        slot = re.search(r"PushedFilters.*GreaterThanOrEqual\(_slot,(\d+)", plan_of(found, capsys))
+        plan = plan_of(found, capsys)
+    slot = re.search(rf"PushedFilters.*GreaterThanOrEqual\({SLOT},(\d+)", plan)
     assert found.collect() == [(7,)]
     files = spark.read.parquet(*found.inputFiles()).groupBy("_metadata.file_path")
-    spans = files.agg(F.min("_slot"), F.max("_slot")).collect()
+    spans = files.agg(F.min(SLOT), F.max(SLOT)).collect()
     assert len(spans) == 30 and sum(low <= int(slot[1]) <= high for _, low, high in spans) == 1
 
 

@@ -21,6 +21,9 @@ from claimsieve.sources.workspace import concurrently, materialize
 _PROVIDERS_PER_TASK = 200_000
 _LEAST_TASKS = 4
 
+# Far more than a run needs to settle. One that gets this far is an error, not a result.
+_MOST_ITERATIONS = 1_000
+
 
 def cluster_providers(
     claims: DataFrame,
@@ -108,8 +111,11 @@ def _best_k_means(vectors: DataFrame, count: int, clusters: int, seeds: range) -
     # The seeding samples each partition in turn, so the layout must follow from the rows alone.
     tasks = max(math.ceil(count / _PROVIDERS_PER_TASK), _LEAST_TASKS)
     laid_out = vectors.repartition(tasks, "provider_id").sortWithinPartitions("provider_id")
-    runs = [KMeans(k=clusters, seed=seed, initSteps=4, predictionCol="cluster") for seed in seeds]
+    options = {"initSteps": 4, "maxIter": _MOST_ITERATIONS, "predictionCol": "cluster"}
+    runs = [KMeans(k=clusters, seed=seed, **options) for seed in seeds]
     models = concurrently(
         vectors.sparkSession, *[functools.partial(run.fit, laid_out) for run in runs]
     )
+    if any(model.summary.numIter >= _MOST_ITERATIONS for model in models):
+        raise ArithmeticError(f"k-means has not converged in {_MOST_ITERATIONS} iterations")
     return min(models, key=lambda model: round(model.summary.trainingCost / count, 9))

@@ -194,6 +194,15 @@ def test_a_tariff_of_five_thousand_categories_clusters(spark, tmp_path):
     assert len({(int(row.provider_id) % 4, row.cluster) for row in found}) == 4
 
 
+def test_k_means_that_has_not_converged_gives_no_peer_groups(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("claimsieve.models.peer_clusters._MOST_ITERATIONS", 1)
+    tables = [spark.read.parquet(f"{sample_dir}/{n}.parquet") for n in ("claims", "category_costs")]
+    with pytest.raises(ArithmeticError, match="converge"):
+        cluster_providers(*tables, str(tmp_path))
+
+
 def test_a_solver_that_has_not_converged_gives_no_model(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(scorecard, "_MOST_ITERATIONS", 1)
     monkeypatch.setattr(rule_weights, "_MOST_STEPS", 1)

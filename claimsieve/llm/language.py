@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsieve.llm.corpus import project, restore, set_aside, valid_text
@@ -27,6 +27,11 @@ UNDETERMINED = "und"
 # More than there are language codes. It bounds the model, which every executor holds.
 _MOST_LANGUAGES = 10_000
 
+_LETTER = r"\p{L}"
+
+# Up to this many letters, a text can score 0 in its own language by chance.
+_TELLING_LETTERS = 16
+
 # These bound a task's arrays. They also keep sums exact in single precision.
 _TEXTS_AT_ONCE = 64
 _CHARS_AT_ONCE = 2**19
@@ -83,7 +88,8 @@ class LanguageModel:
         """Learn from the whole `text` of every row that has one and a `lang`; repeats count.
 
         Tasks bundle their own rows, and only those sums are shuffled. They are whole numbers, so
-        the model does not depend on the partitioning.
+        the model does not depend on the partitioning. Without such rows it has no language. Over
+        10,000 values of `lang` are a ValueError, as every executor has to hold the model.
         """
         labelled = docs.where(F.isnotnull("lang") & F.isnotnull("text"))
         labelled = project(labelled, lang=F.col("lang").cast("string"), text=valid_text())
@@ -110,6 +116,8 @@ class LanguageModel:
 
         Only `text` is read, and all of it. A null text and one without a letter are `und` with the
         score 0, and so is every text if no language was learned. Ties go to the first name.
+        Repeated rows each get a result, and an empty table gives none. All columns are kept, but
+        the two results replace any of their names.
         """
         encoder, names = self.encoder, np.array([*self.languages, UNDETERMINED], object)
         prototypes = docs.sparkSession.sparkContext.broadcast(_unit_rows(self.prototypes))
@@ -125,14 +133,38 @@ class LanguageModel:
         return restore(rows, docs, lang_pred=F.col("found.lang_pred"), score=F.col("found.score"))
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.1) -> DataFrame:
-        """The rows whose text is in a learned language, unchanged.
+        """The rows, unchanged, but for those whose text is shown to be in no learned language.
 
-        Texts without letters go, and so do those with a `score` under `min_score`. The default is
-        six standard deviations of what an unrelated text scores by chance in 4,096 dimensions; a
-        text of a word or two can fall below it as well.
+        Texts without letters go. A long text goes if it scores under `min_score`, by default six
+        standard deviations of what an unrelated text scores by chance in 4,096 dimensions. A short
+        text is a small sample of its language, so its bar is lower by a margin that falls with the
+        root of its number of letters; a word or two never show a text to be foreign. A model that
+        has learned no language can show that of no text.
         """
-        rows = self.identify(set_aside(docs, text=F.col("text")))
-        return restore(rows.where((F.col("score") >= min_score) & (F.col("score") > 0)), docs)
+        has_letter = valid_text().rlike(_LETTER)
+        if not self.languages:
+            return docs.where(has_letter)
+        rows = self.identify(set_aside(docs.where(has_letter), text=F.col("text")))
+        letters = F.regexp_count(valid_text(), F.lit(_LETTER))
+        margin = min_score * F.sqrt(F.try_divide(F.lit(_TELLING_LETTERS), letters))
+        # The first test spares nearly all texts the count of their letters.
+        is_known = (F.col("score") >= min_score) | (F.col("score") >= min_score - margin)
+        return restore(rows.where(is_known), docs)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a model with at least one language to a new path, for use on other corpora."""
+        if not self.languages:
+            raise ValueError("the model has learned no language")
+        seeds = [self.encoder.seed] * len(self.languages)
+        rows = pa.table({"lang": self.languages, "seed": seeds, "sums": list(self.prototypes)})
+        spark.createDataFrame(rows).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """Read a model that `save` wrote."""
+        rows = spark.read.parquet(path).toArrow().sort_by("lang").to_pydict()
+        sums = np.array(rows["sums"])
+        return cls(ProfileEncoder(sums.shape[1], rows["seed"][0]), tuple(rows["lang"]), sums)
 
 
 def _pieces(texts: Iterable[tuple[int, str]]) -> Iterator[list[tuple[int, str]]]:

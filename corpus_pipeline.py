@@ -5,10 +5,12 @@ Each stage takes all that the one before it kept, and all but the last return th
 executor never sets the pipeline back by more than its own tasks.
 
 Null and empty texts go in the first stage. Null ids, languages and sources pass through, and so do
-extra columns. An empty table gives an empty result.
+extra columns. Texts of any length are processed whole. Of repeated rows one stays, and ties between
+equal lines or texts go to the smaller id. An empty table gives an empty result.
 """
 
 import argparse
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +23,23 @@ from claimsieve.llm.line_dedup import remove_repeated_lines
 from claimsieve.llm.mixing import Mix, cycled_weights
 from claimsieve.llm.packing import assemble_sequences, cut_documents, place_pieces
 from claimsieve.llm.simhash import drop_near_duplicates
+from claimsieve.sources.folders import Folder
+
+_SAVED_LANGUAGES = "language_model.parquet"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that `lang` names, and drop the documents that are in none of them."""
-    return LanguageModel.fit(docs).keep_identified(docs)
+    """Drop the documents that have no letters or are in no known language.
+
+    The languages are those of a `LanguageModel` saved in the folder as `language_model.parquet`, or
+    else those that `lang` names. Without either, no document is dropped for its language.
+    """
+    if _SAVED_LANGUAGES in Folder(spark, sf_dir).names():
+        return LanguageModel.load(spark, f"{sf_dir}/{_SAVED_LANGUAGES}").keep_identified(docs)
+    model = LanguageModel.fit(docs)
+    if not model.languages:
+        warnings.warn("no document has a lang, so none is dropped for its language", stacklevel=2)
+    return model.keep_identified(docs)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -66,7 +66,8 @@ class ToxicityModel:
         """Append `score`, from 0 to 1, and `predicted`: 1 from a score of 0.7 on, and else 0.
 
         Only `text` is read, and all of it, so repeated texts score alike. The score rises with the
-        density of hits. It is 0 without any, and so for null and empty texts.
+        density of hits. It is 0 without any, and so for null and empty texts. All columns are
+        kept, but the two results replace any of their names. An empty table gives no rows.
         """
         rows = set_aside(docs, density=self._density(docs, valid_text()))
         odds = F.col("density") / self.density * THRESHOLD
@@ -74,18 +75,15 @@ class ToxicityModel:
         return restore(rows, docs, score=score, predicted=(score >= THRESHOLD).cast("int"))
 
     def fit(
-        self,
-        docs: DataFrame,
-        labels: DataFrame,
-        max_examples: int = 50_000,
-        max_entries: int = 20_000,
+        self, docs: DataFrame, labels: DataFrame, max_examples: int = 50_000
     ) -> "ToxicityModel":
         """This model with the entries, exceptions and density that `labels.toxic` teaches.
 
         It learns from a sample of at most `max_examples` labelled documents, chosen by a hash of
-        `doc_id`, and adds at most `max_entries` entries and as many exceptions. Null labels and ids
-        are ignored, a document with several labels takes the highest, and copies of a text count
-        once. Without both toxic and clean examples there is nothing to learn.
+        `doc_id`, and adds every entry and exception that those support. Null labels and ids are
+        ignored, and so are other columns. A document with several labels takes the highest, and
+        copies of a text count once. Without both toxic and clean examples, as in an empty table,
+        there is nothing to learn.
         """
         with scratch_scope(docs.sparkSession):
             examples = materialize(_examples(docs, labels, max_examples))
@@ -97,10 +95,10 @@ class ToxicityModel:
                 .groupBy("term")
                 .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
             )
-            learned = _best_signs(examples, _candidates(terms, max_entries))
+            learned = _best_signs(examples, _candidates(terms))
             extended = ToxicityModel(
                 {**self.weights, **learned},
-                (*self.exceptions, *_innocent_words(terms, learned, max_entries)),
+                (*self.exceptions, *_innocent_words(terms, learned)),
                 self.density,
             )
             return extended._calibrated(examples)
@@ -170,7 +168,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield drained()
 
 
-def _candidates(terms: DataFrame, most: int) -> list[tuple[str, float]]:
+def _candidates(terms: DataFrame) -> list[tuple[str, float]]:
     """The terms that mark toxic examples beyond chance, with their weights, the strongest first.
 
     The evidence is a log likelihood ratio. Among `n` equally frequent terms, chance alone gives
@@ -192,7 +190,6 @@ def _candidates(terms: DataFrame, most: int) -> list[tuple[str, float]]:
         matching(terms.where(is_sure), rivals, "hits")
         .where(evidence > F.log(F.col("rivals") * _BEYOND_CHANCE))
         .orderBy(evidence.desc(), letters.desc(), "term")
-        .limit(most)
         .select("term", toxic / (clean + 1))
         .collect()
     )
@@ -219,10 +216,10 @@ def _best_signs(examples: DataFrame, candidates: list[tuple[str, float]]) -> dic
     return {term: weight for term, weight in candidates if votes.get(term, 0) >= _LEAST_EXAMPLES}
 
 
-def _innocent_words(terms: DataFrame, entries: Mapping[str, float], most: int) -> list[str]:
+def _innocent_words(terms: DataFrame, entries: Mapping[str, float]) -> list[str]:
     """The words that start with a learned stem, yet recur in clean examples only."""
     stems = [entry.removesuffix(STEM) for entry in entries if entry.endswith(STEM)]
     has_stem = F.array_max(F.array(*[F.left("term", F.lit(n)).isin(stems) for n in _STEM_LETTERS]))
     is_clean = (F.col("toxic") == 0) & (F.col("clean") >= _LEAST_EXAMPLES)
     innocent = terms.where(is_clean & ~F.col("term").endswith(STEM) & has_stem)
-    return [row.term for row in innocent.orderBy(F.desc("clean"), "term").limit(most).collect()]
+    return [row.term for row in innocent.orderBy(F.desc("clean"), "term").collect()]

@@ -3,6 +3,8 @@
 import random
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from claimsieve.llm.lexicon import Matcher, folded_words
 from claimsieve.llm.toxicity import ToxicityModel
@@ -41,6 +43,37 @@ def test_words_stems_phrases_and_exceptions(text, entries):
     assert [entry for _, entry in matcher.hits(folded_words(text))] == entries
 
 
+@given(st.lists(st.sampled_from("knee jerk jerky idiot idiom shut up the".split()), max_size=12))
+def test_the_automaton_finds_what_trying_every_entry_at_every_word_does(words):
+    weights = {"jerk": 0.5, "idio*": 1.0, "shut": 0.1, "shut up": 0.4, "up the jerk*": 0.2}
+    exceptions = ["knee jerk", "idiom"]
+
+    def spans(entry):
+        size, wanted = len(entry.split()), entry.rstrip("*")
+        for start in range(len(words)):
+            there = " ".join(words[start : start + size])
+            if there == wanted or (entry.endswith("*") and there.startswith(wanted)):
+                yield start, start + size
+
+    excused, heaviest = [span for phrase in exceptions for span in spans(phrase)], {}
+    for entry in sorted(weights, key=weights.get):
+        for start, end in spans(entry):
+            if not any(first <= start and end <= last for first, last in excused):
+                heaviest[start] = (weights[entry], entry)
+    assert Matcher(weights, exceptions).hits(words) == [heaviest[at] for at in sorted(heaviest)]
+
+
+def test_learning_takes_odd_rows_and_no_more_than_its_sample(spark):
+    rows = [(n, f"{prose(30, n)} {'zorblat' * (n % 4 == 0)}") for n in range(120)]
+    docs = with_clashing_columns(documents(spark, [*rows, (200, ""), (201, None)]))
+    labels = table(spark, [(n, int(n % 4 == 0)) for n in (*range(120), 200, 201)], LABELS)
+    labels = with_clashing_columns(labels)
+    assert "zorblat" in ToxicityModel().fit(docs, labels).weights
+    assert ToxicityModel().fit(docs, labels, max_examples=1) == ToxicityModel()
+    assert ToxicityModel().fit(documents(spark, []), labels) == ToxicityModel()
+    assert ToxicityModel().fit(docs.where("doc_id >= 200"), labels) == ToxicityModel()
+
+
 def test_scores_rise_with_hits_fall_with_length_and_reach_the_end_of_a_text(spark):
     texts = ["idiot moron", "idiot here", "idiot " + prose(300, 0), prose(200_000, 1) + " idiot"]
     rows = [*enumerate([*texts, prose(50, 2), "", None]), (None, texts[0])]

@@ -19,6 +19,10 @@ _DEFAULT_FILE = "byte_bpe_50k.json"
 _BYTES_AT_ONCE = 16 * 2**20
 _WORDS_PER_CALL = 256
 
+# Of each lot that is encoded by word, this many texts of up to this size are also encoded whole.
+_CHECKED_TEXTS = 4
+_CHECKED_BYTES = 2**14
+
 # The bytes with which no white space character starts in UTF-8.
 _STARTS_VISIBLE = np.array([byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
 
@@ -38,6 +42,7 @@ class BatchEncoder:
 
     A plain byte-level tokenizer never joins anything to the white space before a word, nor a letter
     to punctuation. With one of those, texts are cut there and each distinct word is encoded once.
+    A few texts of each lot are compared with the tokenizer's own ids, and a difference is an error.
     """
 
     def __init__(self, definition: str) -> None:
@@ -78,7 +83,13 @@ class BatchEncoder:
         words = _array(pa.large_string(), data, cuts).dictionary_encode()
         id_bytes, id_bounds = _buffers(self._encode_words(words.dictionary).take(words.indices))
         counts = np.diff(id_bounds[np.searchsorted(cuts, bounds)]) // ID_TYPE.itemsize
-        return id_bytes.view(ID_TYPE), counts
+        ids, ends = id_bytes.view(ID_TYPE), counts.cumsum()
+        modest = np.flatnonzero(np.diff(bounds) <= _CHECKED_BYTES)
+        for row in modest[:: len(modest) // _CHECKED_TEXTS + 1]:
+            expected, _ = self._encode_whole(texts[row : row + 1])
+            if not np.array_equal(ids[ends[row] - counts[row] : ends[row]], expected):
+                raise RuntimeError("this tokenizer gives other ids for a text than for its words")
+        return ids, counts
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Each word's ids as bytes. Words go to the tokenizer in strings of many where they can."""

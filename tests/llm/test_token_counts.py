@@ -41,6 +41,33 @@ def assert_encoded_alike(coders, texts):
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_words_that_the_tokenizer_would_split_otherwise_are_an_error(monkeypatch):
+    definition = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
+    monkeypatch.setattr(tokenizing, "_IS_PUNCTUATION", tokenizing._IS_LETTER)
+    with pytest.raises(RuntimeError, match="other ids"):
+        list(BatchEncoder(definition).encode(pa.array(["whole words"])))
+
+
+def test_totals_after_a_history_of_changes_equal_a_direct_count(spark, tmp_path):
+    def counts(rows):
+        return document_counts(documents(spark, rows), "v1", token_count(spark))
+
+    rows = [(n, prose(n % 9, n), ["en", None][n % 2], "abc"[n % 3]) for n in range(60)]
+    rewritten = [(n, prose(5, -n), "de", source) for n, _, _, source in rows[10:25]]
+    ledger = TokenLedger(spark, str(tmp_path), snapshot_every=2)
+    ledger.apply("load", inserted(counts(rows)))
+    ledger.apply("purge", deleted(counts(rows[:10])))
+    for _ in range(2):
+        ledger.apply("rewrite", revised(counts(rows[10:25]), counts(rewritten)))
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    sizes = {}
+    for _, text, lang, source in rewritten + rows[25:]:
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        sizes.setdefault(("v1", source, lang), []).append(len(ids))
+    expected = {(*group, len(own), sum(own)) for group, own in sizes.items()}
+    assert set(tuples(ledger.totals())) == expected
+
+
 def test_closing_white_space_does_not_depend_on_the_next_text(coders):
     assert_encoded_alike(coders, ["", "\n\n", "'", "one\n\n", "", "two \n", "3", " ", "four."])
 

@@ -48,7 +48,7 @@ def bigram_parity(text: Column) -> Column:
     return let(_wide(text), parity)
 
 
-def parities_allow(left: Column, right: Column, max_edits: int) -> Column:
+def parities_allow(left: Column, right: Column, max_edits: Column | int) -> Column:
     """Whether two texts may be that close: an edit flips at most four bits. Null allows all."""
     return F.coalesce(F.bit_count(left.bitwiseXOR(right)) <= 4 * max_edits, F.lit(True))
 

@@ -45,12 +45,13 @@ _TOLERATED_COST = 1.1
 _BLOCK_LINES = 256
 
 
-def with_segment_keys(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def with_segment_keys(lines: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
     """Add `keys`: the hashes of the `line`'s own `max_edits + 1` segments, then its other probes.
 
-    A line of fewer than `min_chars` characters gets null.
+    A line gets null if even a line one character longer would be allowed no edit.
     """
-    keys = F.when(F.col("chars") >= min_chars, _probes("line", max_edits, lambda key, *_: key))
+    can_match = F.col("chars") + 1 >= chars_per_edit
+    keys = F.when(can_match, _probes("line", max_edits, lambda key, *_: key))
     return _measured(lines, "line", max_edits).select(*lines.columns, keys.alias("keys"))
 
 
@@ -67,9 +68,10 @@ def shared_keys(keyed: DataFrame, identity: list[str], max_edits: int) -> DataFr
     return materialize(matching(entries, crowds, "key").groupBy(*identity).agg(meetings))
 
 
-def close_lines(lines: DataFrame, max_edits: int, how: str) -> DataFrame:
-    """Join each `line` with the lines of an earlier `place` that are within `max_edits` of it.
+def close_lines(lines: DataFrame, max_edits: int, chars_per_edit: int, how: str) -> DataFrame:
+    """Join each `line` with the lines of an earlier `place` that are close to it.
 
+    A pair is allowed an edit for every `chars_per_edit` of its longer line, up to `max_edits`.
     `lines` also has the `meetings` of `shared_keys`. With `how="left_semi"` the search for a line
     ends at its first match and no pairs are made; with `"inner"` the match is `earlier_line`.
     A result may come once for every key and block in which it is found.
@@ -90,15 +92,17 @@ def close_lines(lines: DataFrame, max_edits: int, how: str) -> DataFrame:
     index = index.toDF(*[f"earlier_{name}" for name in probes.columns])
 
     distance = banded_edit_distance(F.col("line"), F.col("earlier_line"), max_edits)
+    longer = F.greatest("chars", "earlier_chars")
+    allowed = F.least(quotient(longer, chars_per_edit), F.lit(max_edits))
     is_plausible = (
-        (F.abs(F.col("chars") - F.col("earlier_chars")) <= max_edits)
-        & parities_allow(F.col("parity"), F.col("earlier_parity"), max_edits)
+        (F.abs(F.col("chars") - F.col("earlier_chars")) <= allowed)
+        & parities_allow(F.col("parity"), F.col("earlier_parity"), allowed)
         & (F.col("earlier_place") < F.col("place"))
     )
     same_tile = [F.col(name) == F.col(f"earlier_{name}") for name in ("key", "row", "column")]
     # A broadcast would leave a crowd's verifications in the few tasks that read its lines.
     return probes.join(
-        index.hint("merge"), [*same_tile, F.when(is_plausible, distance <= max_edits)], how
+        index.hint("merge"), [*same_tile, F.when(is_plausible, distance <= allowed)], how
     )
 
 

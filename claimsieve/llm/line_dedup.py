@@ -15,21 +15,26 @@ _PLACE = [*KEY, "position"]
 _DIGEST_BYTES = 16
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 12) -> DataFrame:
-    """Cut from `text` every line that is within `max_edits` edits of an earlier line anywhere.
+def remove_repeated_lines(
+    docs: DataFrame, max_edits: int = 2, chars_per_edit: int = 6
+) -> DataFrame:
+    """Cut from `text` every line that is close to an earlier line anywhere.
 
-    Lines end at line feeds and are ordered by `doc_id` (null last) and their place in the text. The
-    earlier line counts whether or not it stays itself. A line of under `min_chars` characters, in
-    which a few edits change the meaning, matches only identical lines. Blank lines always stay.
+    Two lines are close if they differ by at most one edit for every `chars_per_edit` characters of
+    the longer one, and by at most `max_edits` in all. Lines end at line feeds and are ordered by
+    `doc_id` (null last) and their place in the text. The earlier line counts whether or not it
+    stays itself. Blank lines always stay.
 
     Every row is kept, and gets `exact_lines_removed` and `near_lines_removed`. A null text stays
     null, and a text that loses all its lines becomes empty. Lines of any length are compared whole.
-    Rows with the same id and text are one document, and get the same result.
+    Rows with the same id and text are one document, and get the same result. All columns are
+    kept, but the two counts replace any of their names. An empty table gives no rows.
     """
 
     def removals() -> DataFrame:
-        keyed = _keyed_lines(docs, max_edits, min_chars)
-        near = close_lines(_suspects(docs, keyed, max_edits), max_edits, "left_semi")
+        keyed = _keyed_lines(docs, max_edits, chars_per_edit)
+        suspects = _suspects(docs, keyed, max_edits)
+        near = close_lines(suspects, max_edits, chars_per_edit, "left_semi")
         near = near.select("place.*", F.lit(False).alias("is_repeat"))
         removed = keyed.where("is_repeat").select(*near.columns).unionByName(near)
         return removed.groupBy(*KEY).agg(
@@ -49,7 +54,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int =
     )
 
 
-def similar_line_pairs(docs: DataFrame, max_edits: int = 2, min_chars: int = 12) -> DataFrame:
+def similar_line_pairs(docs: DataFrame, max_edits: int = 2, chars_per_edit: int = 6) -> DataFrame:
     """Every pair of different lines that `remove_repeated_lines` matches: `earlier_line`, `line`.
 
     Each pair of texts is listed once, however often they occur. This is for looking into removals;
@@ -57,8 +62,9 @@ def similar_line_pairs(docs: DataFrame, max_edits: int = 2, min_chars: int = 12)
     """
 
     def pairs() -> DataFrame:
-        suspects = _suspects(docs, _keyed_lines(docs, max_edits, min_chars), max_edits)
-        return close_lines(suspects, max_edits, "inner").select("earlier_line", "line").distinct()
+        suspects = _suspects(docs, _keyed_lines(docs, max_edits, chars_per_edit), max_edits)
+        found = close_lines(suspects, max_edits, chars_per_edit, "inner")
+        return found.select("earlier_line", "line").distinct()
 
     return settle(docs.sparkSession, pairs)
 
@@ -69,14 +75,14 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.btrim("line", F.lit(" \t\r\v\f")) != "")
 
 
-def _keyed_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _keyed_lines(docs: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
     """Store per line its place, whether it `is_repeat` of an identical one, and else its `keys`."""
-    if not 0 <= max_edits <= MOST_EDITS:
-        raise ValueError(f"max_edits must be from 0 to {MOST_EDITS}")
+    if not 0 <= max_edits <= MOST_EDITS or chars_per_edit < 1:
+        raise ValueError(f"max_edits must be from 0 to {MOST_EDITS}, and chars_per_edit positive")
 
     def mark_repeats() -> DataFrame:
         digest = F.substring(F.unhex(F.sha2("line", 256)), 1, _DIGEST_BYTES).alias("digest")
-        lines = with_segment_keys(_lines(docs), max_edits, min_chars)
+        lines = with_segment_keys(_lines(docs), max_edits, chars_per_edit)
         lines = materialize(lines.select(*_PLACE, "keys", digest))
         repeated = materialize(
             lines.groupBy("digest")

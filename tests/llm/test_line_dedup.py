@@ -25,9 +25,9 @@ from tests.support.session import AS_IF_LARGE, settings
 RESULT = ("doc_id", "text", "exact_lines_removed", "near_lines_removed")
 
 
-def are_close(a, b, max_edits, min_chars):
-    in_reach = min(len(a), len(b)) >= min_chars and abs(len(a) - len(b)) <= max_edits
-    return in_reach and levenshtein(a, b) <= max_edits
+def are_close(a, b, max_edits, chars_per_edit):
+    allowed = min(max(len(a), len(b)) // chars_per_edit, max_edits)
+    return abs(len(a) - len(b)) <= allowed and levenshtein(a, b) <= allowed
 
 
 @pytest.mark.parametrize("max_edits", [0, 2, 5])
@@ -48,8 +48,8 @@ def test_banded_distance_equals_the_full_table_up_to_its_limit(spark, max_edits)
         assert is_allowed or whole > max_edits
 
 
-@pytest.mark.parametrize("max_edits", [1, 2, 3])
-def test_the_join_loses_no_pair_at_any_length(spark, max_edits):
+@pytest.mark.parametrize(("max_edits", "chars_per_edit"), [(1, 1), (2, 1), (3, 1), (2, 6)])
+def test_the_join_loses_no_pair_at_any_length(spark, max_edits, chars_per_edit):
     chance = random.Random(max_edits)
     families = []
     for length in range(1, 130):
@@ -60,10 +60,10 @@ def test_the_join_loses_no_pair_at_any_length(spark, max_edits):
         pair
         for lines in [short, *families]
         for pair in itertools.combinations(sorted(lines), 2)
-        if are_close(*pair, max_edits, 1)
+        if are_close(*pair, max_edits, chars_per_edit)
     }
     docs = documents(spark, list(enumerate(sorted(set().union(*families)))))
-    assert tuples(similar_line_pairs(docs, max_edits, min_chars=1)) == sorted(expected)
+    assert tuples(similar_line_pairs(docs, max_edits, chars_per_edit)) == sorted(expected)
 
 
 def test_removals_worked_by_hand(spark):

@@ -41,7 +41,7 @@ def format_conversations(
 
     Turns are ordered by `turn`, null last, and ties by role and text. Repeated rows are all kept.
     A null role or text is empty, rows with a null `conv_id` are one conversation, and other columns
-    are ignored. No rows give no rows.
+    are ignored. A text of any length is kept whole. No rows give no rows.
     """
     if segment_turns < 1:
         raise ValueError("segment_turns must be at least 1")

@@ -30,7 +30,8 @@ def exact_duplicate_groups(docs: DataFrame, *carried: Column, block_bytes: int =
 
     A group is all rows with the same whole text, unchanged; null counts as empty. Exactly one row
     of a group is `kept`, one with the largest id, which is the group's `keep_id`. Repeated rows
-    count in `group_size`. A null id stays only in a group that has no other.
+    count in `group_size`. A null id stays only in a group that has no other. Other columns are
+    ignored unless carried, and an empty table gives no rows.
     """
     return _judged(docs, F.struct("doc_id", *carried), block_bytes).select(
         "row.doc_id",

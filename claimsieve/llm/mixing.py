@@ -36,7 +36,8 @@ class Mix:
 
     Documents of size 0 get one copy. Rows that agree in id, source and size get the same number, so
     in the bound above they count as one document. The result depends on `seed` and on the rows,
-    not on their order or partitioning. No rows give no rows.
+    not on their order or partitioning. A document is taken whole or not at all, however long it is.
+    No rows give no rows.
     """
 
     def __init__(
@@ -61,7 +62,10 @@ class Mix:
         self._sources = settle(docs.sparkSession, lambda: self._fit(weights, budget))
 
     def decisions(self) -> DataFrame:
-        """The documents with their `size`, `source_size`, `target`, `rate` and `copies`."""
+        """The documents with their `size`, `source_size`, `target`, `rate` and `copies`.
+
+        All other columns are kept, but these five replace any of their names.
+        """
         results = ("size", "source_size", "target", "rate", "copies")
         return restore(self._decided(), self._docs, **{name: F.col(name) for name in results})
 

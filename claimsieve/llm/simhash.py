@@ -42,7 +42,8 @@ def near_duplicate_groups(
 
     Documents whose fingerprints differ in at most `max_distance` bits are linked, and a group is
     all that links connect. Whole texts count. Null, empty and blank texts share the fingerprint 0.
-    Repeated rows each get a row. `component_id` is null only if all ids of the group are.
+    Repeated rows each get a row. `component_id` is null only if all ids of the group are. Other
+    columns are ignored, and an empty table gives no rows.
     """
     component = F.when(F.col("first.has_id"), F.col("first._id")).alias("component_id")
     return _grouped(docs, shingle_words, max_distance).select("doc_id", "fingerprint", component)
@@ -51,7 +52,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """Keep exactly one row of each of the `near_duplicate_groups`: one with its smallest id."""
+    """Keep exactly one row of each of the `near_duplicate_groups`: one with its smallest id.
+
+    The row keeps all its columns, whatever their names.
+    """
     grouped = _grouped(docs, shingle_words, max_distance)
     is_first = F.struct(*KEY) == F.struct(*[f"first.{name}" for name in KEY])
     return one_row_each(docs, grouped.where(is_first).select(*KEY))

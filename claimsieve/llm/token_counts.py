@@ -39,7 +39,10 @@ def token_count(spark: SparkSession, tokenizer_file: str | None = None) -> Colum
 
 
 def document_counts(docs: DataFrame, tokenizer_version: str, tokens: Column) -> DataFrame:
-    """Per row: its `doc_id`, `tokenizer_version`, `source`, `lang` and number of `tokens`."""
+    """Per row: its `doc_id`, `tokenizer_version`, `source`, `lang` and number of `tokens`.
+
+    Other columns are ignored, whatever their names, and an empty table gives no rows.
+    """
     version = F.lit(tokenizer_version).alias("tokenizer_version")
     return docs.select("doc_id", version, "source", "lang", tokens.cast("long").alias("tokens"))
 

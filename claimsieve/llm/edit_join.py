@@ -9,10 +9,13 @@ Segment widths are rounded down and segments are measured from the nearer end of
 neighbouring lengths share an index and most lines need to probe only one.
 
 Lines made from one template all meet under the key of its fixed part. Such a crowd is partitioned
-again, on what is left of its lines without the parts that they share. A crowd that this does not
-thin out, because its lines really are alike, is verified block by block in many tasks.
+again, on what is left of its lines without the parts that they share. Where only a few characters
+are left, as of a serial number, their segments would be crowded too. Those lines meet under their
+deletion variants instead (Bocek, Hunt and Stiller, 2007). A crowd that none of this thins out,
+because its lines really are alike, is verified block by block in many tasks.
 """
 
+import itertools
 import math
 from collections.abc import Callable
 
@@ -27,6 +30,7 @@ from claimsieve.llm.edit_distance import (
     parities_allow,
 )
 from claimsieve.operators.lookup import matching
+from claimsieve.operators.salting import shuffle_partitions
 from claimsieve.sources.workspace import materialize
 
 # Segment widths keep this many leading bits.
@@ -41,6 +45,9 @@ _ENTRY_COST = 1024
 # A crowd is partitioned even at this multiple of its cost, as that shortens its lines.
 _TOLERATED_COST = 1.1
 
+# What is left of a line counts as short while it has no more deletion variants than this.
+_MOST_VARIANTS = 128
+
 # The lines under a key are cut into blocks of about this size, which meet in different tasks.
 _BLOCK_LINES = 256
 
@@ -119,15 +126,20 @@ def thin_out(entries: DataFrame, max_edits: int) -> DataFrame:
         return entries
     crowded = _cut_probes(crowded.withColumn("rest", F.col("line")), max_edits)
     crowded = materialize(crowded.where(F.col("probe") == F.col("key")).drop("probe"))
+    short, longest = crowded.limit(0), _longest_short_rest(max_edits)
     while not crowded.isEmpty():
-        unchanged, finer = _partition_again(crowded, max_edits)
+        cores = materialize(_without_shared_ends(crowded))
+        # The two ranges of lengths overlap, so that a close pair lies within one of them.
+        short = short.unionByName(cores.where(F.length("rest") <= longest))
+        long = cores.where(F.length("rest") > longest - max_edits)
+        unchanged, finer = _partition_again(long, max_edits)
         settled = settled.unionByName(unchanged.unionByName(finer.where(~is_crowded)).drop("rest"))
         crowded = finer.where(is_crowded)
-    return settled
+    return settled if short.isEmpty() else settled.unionByName(_under_variants(short, max_edits))
 
 
-def _partition_again(crowded: DataFrame, max_edits: int) -> tuple[DataFrame, DataFrame]:
-    """The entries of the keys for which it does not pay, and the finer entries of the others."""
+def _without_shared_ends(crowded: DataFrame) -> DataFrame:
+    """The entries, with the start and the end cut from `rest` that all under their key have."""
     rest, backwards = F.col("rest"), F.reverse("rest")
     shared = materialize(
         crowded.groupBy("key")
@@ -135,17 +147,22 @@ def _partition_again(crowded: DataFrame, max_edits: int) -> tuple[DataFrame, Dat
             common_start(F.min(rest), F.max(rest)).alias("head"),
             common_start(F.min(backwards), F.max(backwards)).alias("tail"),
             F.min(F.length(rest)).alias("shortest"),
-            _cost().alias("cost_now"),
         )
         .withColumn("tail", F.least("tail", F.col("shortest") - F.col("head")))
     )
     core = F.substring(rest, F.col("head") + 1, F.length(rest) - F.col("head") - F.col("tail"))
-    parts = _cut_probes(matching(crowded, shared, "key").withColumn("rest", core), max_edits)
-    crowds = materialize(_crowds(parts, "key", "cost_now", "probe"))
+    return matching(crowded, shared, "key").withColumn("rest", core).select(*crowded.columns)
+
+
+def _partition_again(crowded: DataFrame, max_edits: int) -> tuple[DataFrame, DataFrame]:
+    """The entries of the keys for which it does not pay, and the finer entries of the others."""
+    parts = _cut_probes(crowded, max_edits)
+    crowds = materialize(_crowds(parts, "key", "probe"))
     futile = materialize(
         crowds.groupBy("key")
-        .agg((F.sum("cost") > _TOLERATED_COST * F.max("cost_now")).alias("is_futile"))
-        .where("is_futile")
+        .agg(F.sum("cost").alias("cost"))
+        .join(crowded.groupBy("key").agg(_cost().alias("cost_now")), "key")
+        .where(F.col("cost") > _TOLERATED_COST * F.col("cost_now"))
         .select("key")
     )
     finer = matching(parts, materialize(crowds.join(futile, "key", "left_anti")), "key", "probe")
@@ -153,6 +170,42 @@ def _partition_again(crowded: DataFrame, max_edits: int) -> tuple[DataFrame, Dat
     return matching(crowded, futile, "key"), materialize(finer)
 
 
+def _longest_short_rest(max_edits: int) -> int:
+    def is_short(chars: int) -> bool:
+        return sum(math.comb(chars, lost) for lost in range(max_edits + 1)) <= _MOST_VARIANTS
+
+    return max(itertools.takewhile(is_short, range(_MOST_VARIANTS)))
+
+
+def _under_variants(short: DataFrame, max_edits: int) -> DataFrame:
+    """Entries under each text that their `rest` becomes by up to `max_edits` deletions.
+
+    Two close rests have such a text in common. Lines under one key have lost the same characters,
+    so those stand for the key, and a line that has reached one rest by several keys counts once.
+    """
+
+    def characters(text: str) -> Column:
+        each = F.array_remove(F.split(text, ""), "")
+        return F.aggregate(each, F.lit(0).cast("long"), lambda total, own: total + F.hash(own))
+
+    kept = [name for name in short.columns if name not in ("is_indexed", "crowd")]
+    variants = materialize(
+        short.withColumn("key", characters("line") - characters("rest"))
+        .repartition(shuffle_partitions(short), "key", "rest")
+        .groupBy(*kept)
+        .agg(F.max("is_indexed").alias("is_indexed"), F.lit(1).alias("earliest"))
+    )
+    rest, at = F.col("rest"), F.col("at")
+    # Deletions go from left to right, and take the first of equal neighbours or else nothing.
+    is_new = (at == F.col("earliest")) | (F.substring(rest, at, 1) != F.substring(rest, at - 1, 1))
+    for _ in range(max_edits):
+        variants = variants.withColumn("at", F.explode(F.sequence("earliest", F.length(rest) + 1)))
+        shortened = {"rest": F.overlay(rest, F.lit(""), at, 1), "earliest": at}
+        variants = variants.where(is_new).withColumns(shortened)
+    entries = variants.withColumn("key", F.xxhash64("key", rest)).drop("rest", "at", "earliest")
+    return matching(entries, materialize(_crowds(entries, "key").drop("cost")), "key")
+
+
 def _crowds(entries: DataFrame, *key: str) -> DataFrame:
     """The keys under which an indexed line meets another, with their `crowd` and `cost`."""
     counts = F.count("*").alias("crowd"), _cost().alias("cost"), F.max("is_indexed").alias("any")

@@ -27,7 +27,7 @@ RESULT = ("doc_id", "text", "exact_lines_removed", "near_lines_removed")
 
 def are_close(a, b, max_edits, chars_per_edit):
     allowed = min(max(len(a), len(b)) // chars_per_edit, max_edits)
-    return abs(len(a) - len(b)) <= allowed and levenshtein(a, b) <= allowed
+    return a and b and abs(len(a) - len(b)) <= allowed and levenshtein(a, b) <= allowed
 
 
 @pytest.mark.parametrize("max_edits", [0, 2, 5])
@@ -142,5 +142,31 @@ def test_the_lines_of_a_template_are_not_compared_with_each_other(spark):
     assert edit_join.thin_out(entries, 2).where("crowd > 10").isEmpty()
 
 
+def serial_numbers(spark, count, digits):
+    number = F.format_string(f"%0{digits}d", F.pmod(F.xxhash64("id"), F.lit(10**digits)))
+    line = F.concat(F.lit("Your tracking reference number is "), number)
+    return spark.range(count).select("id", line.alias("line"))
+
+
+def test_lines_that_differ_in_a_serial_number_meet_in_small_crowds(spark):
+    keyed = materialize(edit_join.with_segment_keys(serial_numbers(spark, 20_000, 9), 2, 6))
+    entries = keyed.join(edit_join.shared_keys(keyed, ["id"], 2), "id")
+    entries = materialize(entries.select("line", F.inline("meetings")))
+    assert edit_join.thin_out(entries, 2).where("crowd > 10").isEmpty()
+
+
+def test_deletion_variants_lose_no_pair_on_either_side_of_their_length(spark):
+    chance = random.Random(1)
+    codes = ["".join(chance.choices("0123", k=chance.randint(0, 18))) for _ in range(1_500)]
+    codes = sorted({*codes, *[edited(code, 2, chance, "01é") for code in codes]})
+    start = "A parcel is on its way to you, and its tracking number is "
+    docs = documents(spark, [(n, start + code) for n, code in enumerate(codes)])
+    short = table(spark, [(code,) for code in codes], "code string")
+    both = short.toDF("earlier").crossJoin(short).where("earlier < code")
+    expected = tuples(both.where("levenshtein(earlier, code, 2) >= 0"))
+    assert len(codes) > 2 * edit_join._ENTRY_COST
+    assert tuples(similar_line_pairs(docs)) == [(start + a, start + b) for a, b in expected]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()

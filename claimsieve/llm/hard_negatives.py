@@ -40,7 +40,7 @@ def mine_hard_negatives(
     percent_range: tuple[int, int] = (30, 90),
     tiling: Tiling = Tiling(),
 ) -> DataFrame:
-    """Triples `anchor_id`, `positive_id`, `negative_id`, with the negative's `rank` and both scores.
+    """Triples `anchor_id`, `positive_id`, `negative_id`, with the negative's `rank` and the scores.
 
     Both tables have a `vec_id`, a `label` of any plain type and an integer `vector`. A score is an
     inner product with the anchor; higher ones come first, and ties go to the smaller id. An
@@ -94,7 +94,9 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _stored(rows: DataFrame) -> DataFrame:
-    return materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
+    """With a `serial`, and a scope for `everyone`, which as a stored column stays a join key."""
+    added = {"serial": F.monotonically_increasing_id(), "everyone": F.lit("")}
+    return materialize(rows.withColumns(added))
 
 
 def _band(low: Column, high: Column) -> Column:
@@ -109,7 +111,7 @@ def _search(
     Rows meet within a scope, which is their label or else the whole table. A scope is cut by its
     own size, so a label with a third of the rows makes no larger tasks than any other.
     """
-    scope = F.col("label") if same_label else F.lit("")
+    scope = F.col("label" if same_label else "everyone")
     anchors, candidates = anchors.withColumn("scope", scope), candidates.withColumn("scope", scope)
     sides = anchors.select("scope", F.lit(True).alias("asks"))
     sides = sides.union(candidates.select("scope", F.lit(False)))

@@ -153,7 +153,7 @@ class _Shard:
             yield self._findings("pair", own, self._sources.take(others), sums[others])
 
     def leading_terms(self, most: int) -> pa.Table:
-        """Each source's `most` terms here that weigh furthest above their weight in the language."""
+        """Each source's `most` terms here that it weighs furthest above its language."""
         usual = self._language_weights[self._rows]
         values = _difference(self._weights, usual)
         cells = np.flatnonzero(self._weights > usual)
@@ -174,13 +174,13 @@ class _Shard:
         is_used[places, self._columns[cells]] = True
         return weights, is_used
 
-    def _findings(self, part: str, own: np.ndarray, items: pa.Array, values: np.ndarray) -> pa.Table:
+    def _findings(self, part: str, own: np.ndarray, items: pa.Array, sums: np.ndarray) -> pa.Table:
         return pa.table(
             {
                 "lang": pa.repeat(pa.scalar(self._language["lang"], items.type), len(own)),
                 "source": self._sources.take(own),
                 "part": pa.repeat(pa.scalar(part, items.type), len(own)),
                 "item": items,
-                "value": values,
+                "value": sums,
             }
         )

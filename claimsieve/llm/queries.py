@@ -81,7 +81,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_divergence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per language and source: how far each other source lies from it, and its ten telling terms."""
+    """Per language and source: how far each other source lies from it, and its telling terms."""
     return source_divergences(read_corpus_table(spark, data_dir))
 
 

@@ -43,7 +43,7 @@ def split_documents(
         for batch in batches:
             encoder, doc_ids = encoder or BatchEncoder(definition.value), batch["doc_id"]
             for ids, counts in encoder.encode(batch["text"]):
-                yield _pieces(doc_ids, np.insert(ids, counts.cumsum(), end_id), counts + 1, capacity)
+                yield _cut(doc_ids, np.insert(ids, counts.cumsum(), end_id), counts + 1, capacity)
                 doc_ids = doc_ids[len(counts) :]
 
     texts = project(docs, doc_id=F.col("doc_id").cast("long"), text=valid_text())
@@ -152,7 +152,7 @@ def _follow_moves(placed: DataFrame, level: DataFrame) -> DataFrame:
     )
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int) -> pa.RecordBatch:
+def _cut(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int) -> pa.RecordBatch:
     pieces = -(-counts // capacity)
     owner = np.repeat(np.arange(len(counts)), pieces)
     number = np.arange(len(owner)) - (pieces.cumsum() - pieces)[owner]

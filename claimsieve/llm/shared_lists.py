@@ -72,7 +72,7 @@ class Candidates:
         self._directions, self._norms = _directions(vectors)
 
     def shared_list(self, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows by falling bound, and the bounds: no score exceeds one times its anchor's norm."""
+        """The rows by falling bound, and their bounds on a score over its anchor's norm."""
         directions, _ = _directions(anchors)
         [centre], _ = _directions(directions.sum(axis=0, keepdims=True))
         radius = _angles(directions, centre).max()

@@ -27,12 +27,14 @@ _FOLDED = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in
 
 
 def grouped_texts(docs: DataFrame) -> DataFrame:
-    """Only `lang`, `source` and `text`: empty for null, with U+FFFD for bytes that are not UTF-8."""
+    """Only `lang`, `source` and `text`: empty for null, and with U+FFFD for invalid bytes."""
     names = ("lang", "source", "text")
     return project(docs, **{name: F.make_valid_utf8(or_empty(name)) for name in names})
 
 
-def term_stripes(docs: DataFrame, min_documents: int = 1, spill_cells: int = 1_000_000) -> DataFrame:
+def term_stripes(
+    docs: DataFrame, min_documents: int = 1, spill_cells: int = 1_000_000
+) -> DataFrame:
     """The stripe of each `lang` and `term` that is in at least `min_documents` of its documents.
 
     A term is a run of ASCII letters and characters beyond ASCII, with only A to Z in lower case.

@@ -34,7 +34,8 @@ def mine_by_hand(rows, every, positives=5, negatives=10):
 def around_centres(count, centres, spread, seed):
     chance = np.random.default_rng(seed)
     middles = chance.integers(-100, 100, (centres, 16))
-    return middles[chance.integers(centres, size=count)] + chance.integers(-spread, spread, (count, 16))
+    noise = chance.integers(-spread, spread, (count, 16))
+    return middles[chance.integers(centres, size=count)] + noise
 
 
 def mine(spark, rows, every, **options):
@@ -55,7 +56,8 @@ def test_ties_copies_and_odd_rows_equal_brute_force(spark):
     small = np.random.default_rng(2).integers(-3, 4, (500, 3)).tolist()
     rows = [(n, n % 4, [3, 2, 1] if n % 3 == 0 else vector) for n, vector in enumerate(small)]
     rows += [rows[5], rows[5], rows[7], (-5, 1, [0, 0, 0]), (505, 2, []), (510, 3, [9])]
-    rows += [(515, 0, [1, 1, 1, 50]), (520, 8, [1, 1, 1]), (525, 9, [2, 0, 0]), (526, 9, [-2, 0, 0])]
+    rows += [(515, 0, [1, 1, 1, 50]), (520, 8, [1, 1, 1])]
+    rows += [(525, 9, [2, 0, 0]), (526, 9, [-2, 0, 0])]
     rows += [(None, 1, [9, 9, 9]), (530, None, [9, 9, 9]), (535, 1, None), (540, 1, [9, None, 9])]
     options = {"positives": 3, "negatives": 4}
     assert mine(spark, rows, 5, **options) == mine_by_hand(rows, 5, **options)
@@ -77,7 +79,8 @@ def test_members_of_tight_clusters_stop_early_and_miss_nothing():
         members = np.flatnonzero(numbers == number)
         scores = vectors[members] @ vectors.T
         order, bounds = candidates.shared_list(vectors[members])
-        assert (scores[:, order] <= np.outer(np.linalg.norm(vectors[members], axis=1), bounds)).all()
+        norms = np.linalg.norm(vectors[members], axis=1)
+        assert (scores[:, order] <= np.outer(norms, bounds)).all()
         ends = [np.full((len(members), 1), end) for end in (LOWEST, HIGHEST)]
         hits = candidates.walk(Cluster(vectors[members], ids[members], *ends), 5)
         scores[np.arange(len(members)), members] = -(10**9)

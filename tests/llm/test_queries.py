@@ -1,14 +1,21 @@
 """The ready-made queries on the sample tables."""
 
+import os
+import re
 import zlib
+from collections import Counter
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
+from tokenizers import Tokenizer
 
 from claimsieve.llm import queries
 from claimsieve.llm.corpus import read_corpus_table
 from claimsieve.plans.definitions import definition
+from tests.llm.support import components, documents, tuples
 from tests.support.comparison import assert_same_table
 
 
@@ -37,3 +44,73 @@ def test_held_out_labels_do_not_reach_the_toxicity_scores(spark, sample_dir, tmp
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     scores = queries.toxicity_scores(spark, sample_dir)
     assert_same_table(queries.toxicity_scores(spark, str(tmp_path)), scores)
+
+
+def test_held_out_toxic_documents_are_caught(spark, sample_dir):
+    larger = os.path.join(os.path.dirname(sample_dir), "sf0.01")
+    scores = queries.toxicity_scores(spark, larger).where("held_out")
+    judged = scores.join(read_corpus_table(spark, larger, "labels"), "doc_id")
+    counts = Counter(tuples(judged, "toxic", "predicted"))
+    assert counts[1, 1] > 4 * counts[1, 0] and counts[1, 1] > 9 * counts[0, 1]
+
+
+@pytest.fixture(scope="module")
+def texts(spark, sample_dir):
+    return dict(tuples(read_corpus_table(spark, sample_dir), "doc_id", "text"))
+
+
+def test_fingerprints_are_hexadecimal_and_link_within_three_bits(spark, sample_dir, texts):
+    def fingerprint(text):
+        words = text.encode().lower().split()
+        shingles = [b" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, 1))]
+        hashes = [xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles if shingle]
+        bits = [bit for bit in range(64) if 2 * sum(own >> bit & 1 for own in hashes) > len(hashes)]
+        return sum(1 << bit for bit in bits)
+
+    prints = {doc_id: fingerprint(text) for doc_id, text in texts.items()}
+    links = [(a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= 3]
+    groups = components(prints, links)
+    expected = [(doc_id, f"{own:016x}", groups[doc_id]) for doc_id, own in prints.items()]
+    assert tuples(queries.simhash_components(spark, sample_dir)) == expected
+
+
+def test_every_line_is_kept_or_counted_and_none_stays_twice(spark, sample_dir, texts):
+    def lines(text):
+        return [line for line in text.split("\n") if re.search(r"[^ \t\r\v\f]", line)]
+
+    rows = queries.deduplicated_lines(spark, sample_dir).collect()
+    for doc_id, text, exact, near in rows:
+        assert len(lines(text)) + exact + near == len(lines(texts[doc_id]))
+    given = [line for text in texts.values() for line in lines(text)]
+    kept = [line for row in rows for line in lines(row.text)]
+    assert len(rows) == len(texts) and len(kept) == len(set(kept))
+    assert sum(row.exact_lines_removed for row in rows) == len(given) - len(set(given)) > 0
+
+
+def test_a_second_source_is_capped_after_the_excess_of_the_first_is_shared(spark, tmp_path):
+    counts = {"a": 1_000, "b": 140, "c": 60}
+    sources = [source for source, count in counts.items() for _ in range(count)]
+    rows = [(n, "made up\ttext", "en", source) for n, source in enumerate(sources)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    mixed = queries.source_mix(spark, str(tmp_path)).collect()
+    # Of 3,600 words, c would get 1,800 and b 1,200. With c at its 540, b would get 2,040.
+    targets = {"a": 1_800, "b": 1_260, "c": 540}
+    taken = Counter()
+    for row in mixed:
+        source = sources[row.doc_id]
+        assert (row.size, row.source_size) == (3, 3 * counts[source]) and row.taken in (0, 3, 6, 9)
+        assert row.target == pytest.approx(targets[source])
+        taken[source] += row.taken
+    assert taken == targets
+
+
+def test_packed_pieces_carry_the_checksums_of_their_ids(spark, sample_dir, texts):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    expected = []
+    for doc_id, text in texts.items():
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        for start in range(0, len(ids), 1024):
+            piece = ids[start : start + 1024]
+            expected.append((doc_id, start, len(piece), zlib.crc32(piece), len(ids)))
+    placed = queries.packed_pieces(spark, sample_dir)
+    assert tuples(placed, "doc_id", "start", "length", "ids_crc32", "doc_tokens") == expected

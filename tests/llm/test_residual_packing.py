@@ -64,7 +64,8 @@ def test_best_fit_equals_trying_every_bin(lengths):
 
 def test_only_long_documents_are_cut_and_their_first_piece_is_the_short_one(spark):
     rows = [(number, " a" * number) for number in (14, 15, 16, 31, 32)]
-    rows += [(1, None), (2, ""), (None, "é😀\n\n"), (3, "twice"), (3, "twice"), (4, prose(9_000, 4))]
+    rows += [(1, None), (2, ""), (None, "é😀\n\n"), (3, "twice"), (3, "twice")]
+    rows.append((4, prose(9_000, 4)))
     pieces = split_documents(with_clashing_columns(documents(spark, rows)), capacity=16)
     placed = pack_hierarchically(pieces, 16)
     assert tuples(placed, *pieces.columns) == in_order(pieces_by_hand(rows, 16))

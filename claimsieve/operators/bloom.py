@@ -57,5 +57,5 @@ class BloomFilter:
 
 
 def _bit(hashed: str, word: int) -> str:
-    """SQL for the place of a key's bit in a word, which is another six bits of its hash for each."""
+    """SQL for the place of a key's bit in a word; each word takes six other bits of the hash."""
     return f"int(shiftright({hashed}, {6 * word}) & 63)"

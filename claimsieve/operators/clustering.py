@@ -56,7 +56,7 @@ def in_slots_of(wanted: DataFrame, slot: Column) -> Column:
 
 
 def in_ranges(wanted: DataFrame) -> Column:
-    """A filter for clustered rows that lets pass at least the slots from any `low` to its `high`."""
+    """A filter for clustered rows that lets pass at least the slots from each `low` to `high`."""
     for ignored_bits in range(0, 64, 7):
         near = wanted.groupBy(F.shiftright("low", ignored_bits)).agg(F.min("low"), F.max("high"))
         if len(found := sorted(near.limit(_MOST_COLLECTED + 1).collect())) <= _MOST_COLLECTED:

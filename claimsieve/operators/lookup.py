@@ -45,7 +45,7 @@ def mark(rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
 def attach_all(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     """Like `attach`, for several tables in turn. Prefer this to a chain of calls.
 
-    Hot keys are then sought before any join, and rows are still told apart by their place in a file.
+    Hot keys are then sought before any join, while rows can be told apart by their place in a file.
     """
     return _join_all(rows, lookups, how)
 
@@ -53,10 +53,10 @@ def attach_all(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFram
 def attach_rare(rows: DataFrame, rare: Lookup, *, after: Sequence[Lookup] = ()) -> DataFrame:
     """Like `attach_all(rows, *after, rare)`, for wide rows of which few are in the `rare` table.
 
-    The rows are shuffled once at most. If the rare table is large, a Bloom filter of its keys clears
-    most rows where they lie, and only the rest are joined. If other tables are large, the distinct
-    combinations of keys are looked up first, and the rows are joined with that result. The filter
-    keeps those few, since a row that it clears needs no rare key. `rows` may be read several times.
+    The rows are shuffled once at most, but may be read several times. If the rare table is large, a
+    Bloom filter of its keys clears most rows where they lie, and only the rest are joined. If other
+    tables are large, the distinct combinations of keys are looked up first, and the rows are joined
+    with that result. The filter keeps those few, since a row that it clears needs no rare key.
     """
     lookups = [*after, rare]
     is_large = [not (rows.isStreaming or fits_broadcast(table)) for table, _ in lookups]

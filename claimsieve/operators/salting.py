@@ -32,9 +32,9 @@ def row_origin(rows: DataFrame) -> Column:
     """A number that scatters the rows, even those of one file, and is the same in a retried task.
 
     A random number or a counter would not do: after a lost executor, some rows would be sent to
-    other tasks than before, and so be dropped or doubled. Rows that come from Parquet are told apart
-    by their file and their place in it. Others are by their partition and by their values, except
-    those that can depend on the order in which they were summed or gathered.
+    other tasks than before, and so be dropped or doubled. Rows from Parquet are told apart by their
+    file and their place in it. Other rows are told apart by their partition and their values,
+    except those that can depend on the order in which they were summed or gathered.
     """
     try:
         file = rows.metadataColumn("_metadata")

@@ -92,8 +92,8 @@ def _layouts(headers: DataFrame) -> tuple[DataFrame, list[StructField]]:
         for key, written in zip(layout["keys"], layout.names):
             fields.setdefault(key, StructField(written, StringType()))
     places = F.array(*[F.array_position("keys", key).cast("int") - 1 for key in fields])
-    layouts = named.select("layout", "header", F.size("keys").alias("width"), places.alias("places"))
-    return materialize(layouts), list(fields.values())
+    positions = F.size("keys").alias("width"), places.alias("places")
+    return materialize(named.select("layout", "header", *positions)), list(fields.values())
 
 
 def _check_header(layout: Row) -> None:

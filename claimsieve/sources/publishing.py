@@ -12,8 +12,8 @@ _own_exports: dict[str, dict[str, OwnFile]] = {}
 def check_publishable(spark: SparkSession, path: str) -> None:
     """Raise FileExistsError unless the path is new, empty, or an export of this process.
 
-    The library removes no file that it did not write in the same run, and adding to such files would
-    show readers two sets of claims as one.
+    The library removes no file that it did not write in the same run, and adding to such files
+    would show readers two sets of claims as one.
     """
     folder = Folder(spark, path)
     if foreign := sorted(set(folder.names()) - set(_own_exports.get(folder.qualified(), ()))):

@@ -40,7 +40,7 @@ class CsvFiles:
         self._splits = materialize(_scan_splits(self._lines))
 
     def headers(self) -> DataFrame:
-        """Per `layout`: its `header`, a file's first line that is not blank, and one `file_name`."""
+        """Per `layout`: its `header`, a file's first line that is not blank, and a `file_name`."""
         return self._splits.groupBy("layout", "header").agg(F.min("file_name").alias("file_name"))
 
     def records(self, most_lines: int) -> DataFrame:
@@ -152,7 +152,8 @@ def _stretches(marks: DataFrame, most_lines: int) -> DataFrame:
     odd_so_far = F.count_if("is_odd").over(in_split.rowsBetween(Window.unboundedPreceding, 0))
 
     def part(earlier: int, separators: str) -> Column:
-        return F.struct((F.col("number") - earlier).alias("stretch"), F.col(separators).alias("own"))
+        stretch = F.col("number") - earlier
+        return F.struct(stretch.alias("stretch"), F.col(separators).alias("own"))
 
     ends_and_begins = F.array(part(1, "if_continuing"), part(0, "if_opening"))
     parts = F.when(F.col("is_odd"), ends_and_begins).otherwise(F.array(part(0, "if_continuing")))
@@ -172,7 +173,7 @@ def _stretches(marks: DataFrame, most_lines: int) -> DataFrame:
 
 
 def _every_second(stretches: DataFrame) -> DataFrame:
-    """The stretches at an odd distance before the next unsound one, which a file's last always is."""
+    """The stretches at an odd distance before the next unsound one. A file's last is unsound."""
     paged = stretches.withColumn("page", F.shiftright("stretch", _PAGE_BITS))
     unsound = F.min(F.when(~F.col("is_sound"), F.col("stretch")))
     later_pages = Window.partitionBy("file").orderBy(F.desc("page"))

@@ -1,8 +1,8 @@
 """The three rules, kept fitted while claims come and go.
 
 Each rule is fitted from counts that add up: per provider, per category and range of amounts, and
-per patient and day. Changes arrive as signed claims, with `sign` 1 for a version that now counts and
--1 for one that no longer does. They update their own counts, and no claim is read again.
+per patient and day. Changes arrive as signed claims, with `sign` 1 for a version that now counts
+and -1 for one that no longer does. They update their own counts, and no claim is read again.
 """
 
 from pyspark.sql import DataFrame, SparkSession

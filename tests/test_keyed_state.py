@@ -38,12 +38,13 @@ def test_quantiles_stay_exact_while_prices_come_and_go(spark, tmp_path, monkeypa
     categories = materialize(literal_table(spark, [[name] for name in [*draws, "gone"]], CATEGORY))
     for version in range(3):
         gone = [held.pop(chance.randrange(len(held))) for _ in range(len(held) // 2)]
-        added = [(name, draw()) for name, draw in draws.items() for _ in range(chance.randint(1, 60))]
+        added = [(name, draws[name]()) for name in draws for _ in range(chance.randint(1, 60))]
         held += added
         changes = [(*own, 1) for own in added] + [(*own, -1) for own in gone]
         changes += [("gone", 5.0, (2, -1, -1)[version]), (None, 1.0, 1), ("flat", np.nan, 1)]
         tree.add(counted(spark, changes), version)
-        found = {row[0]: row[1:] for row in tree.quantiles(categories, WANTED, version + 1).collect()}
+        quantiles = tree.quantiles(categories, WANTED, version + 1)
+        found = {row[0]: row[1:] for row in quantiles.collect()}
         assert found.pop("gone", None) == ((5.0,) * 5 if version < 2 else None)
         for name in draws:
             amounts = [amount for category, amount in held if category == name]

@@ -43,7 +43,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that are within two edits of an earlier one, and bring `n_chars` up to date."""
+    """Cut the lines that are close to an earlier one, and bring `n_chars` up to date."""
     cleaned = remove_repeated_lines(set_aside(docs, doc_id=F.col("doc_id"), text=F.col("text")))
     return restore(cleaned, docs, text=F.col("text"), n_chars=F.length("text").cast("long"))
 

@@ -1,11 +1,13 @@
 """Exact top-k search by inner product, with no-random-access aggregation.
 
-The candidates are cut into shards and the queries into blocks, and a task takes one of each. It
-keeps a sorted list per dimension and reads the lists only in sequence, inward from both ends,
-since a negative query component favours the low end. An unread component lies between the last
-two values read, which bounds every score from below and above (Fagin, Lotem and Naor, 2003).
-The search stops when no outsider's upper bound reaches the k-th lower bound. The winners' scores
-are then resolved, and Spark merges the shards' winners.
+The candidates are cut into shards, and each shard is sorted once into a stored list per dimension.
+Lists are read only in sequence, inward from both ends, since a negative query component favours the
+low end. An unread component lies between the last two values read, which bounds every score from
+below and above (Fagin, Lotem and Naor, 2003). A query is done with a shard when no outsider's upper
+bound reaches its k-th lower bound. The winners' scores are then resolved, and Spark merges them.
+
+Every query first searches one shard. Its k-th score there is a lower bound for all other shards. A
+task takes a block of queries through a few of those, and raises their bounds as it goes.
 """
 
 import math
@@ -13,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +23,16 @@ from claimsieve.llm.corpus import settle
 from claimsieve.operators.numbering import top_rows
 from claimsieve.sources.workspace import materialize
 
-_QUERIES_AT_ONCE = 128
+_QUERIES_AT_ONCE = 64
+_SHARDS_PER_TASK = 4
+
+# A reader keeps about 200 bytes for each component, so shards of wide vectors get fewer rows.
+_MOST_SHARD_CELLS = 2**20
+
+# A list has its rows in order, and each distinct value with its count. The ids are a list too.
+_LISTS = "shard int, dimension int, rows array<int>, values array<long>, counts array<int>"
+_HITS = ("serial", "query_id", "vec_id", "score")
+_LOWEST = -(2**63)
 
 
 def quantize(embedding: Column, scale: int = 256) -> Column:
@@ -36,7 +48,7 @@ def top_inner_products(
     k: int = 5,
     *,
     shard_rows: int = 4096,
-    block_rows: int = 1024,
+    block_rows: int = 16_384,
 ) -> DataFrame:
     """Each query's `k` best candidates, as `query_id`, `rank` (from 1), `vec_id` and `score`.
 
@@ -44,106 +56,114 @@ def top_inner_products(
     returned, and ties go to the smaller id. Rows with a null id, vector or component take no part.
     A short or empty vector counts as filled up with zeros. A repeated query is answered once, and
     each repeat of a candidate takes a rank of its own. Scores stop at the ends of the 64-bit range.
-    Without queries or candidates the result is empty.
+    Other columns are ignored, and without queries or candidates the result is empty.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
 
+    def winners(asked: DataFrame, lists: DataFrame, blocks: int, tasks: int) -> DataFrame:
+        asked = asked.withColumns({"block": _one_of(blocks), "task": _each_of(tasks)})
+        lists = lists.withColumns({"block": _each_of(blocks), "task": F.col("shard") % tasks})
+        tiles = asked.groupBy("block", "task").cogroup(lists.groupBy("block", "task"))
+        schema = ", ".join(f"{name} long" for name in _HITS)
+        return tiles.applyInArrow(lambda block, own: _search_shards(block, own, k), schema)
+
     def search() -> DataFrame:
         asked, offered = _stored(_usable(queries).distinct()), _stored(_usable(candidates))
         blocks = max(1, math.ceil(asked.count() / block_rows))
-        shards = max(1, math.ceil(offered.count() / shard_rows))
-        asked = asked.withColumns({"block": _one_of(blocks), "shard": _each_of(shards)})
-        offered = offered.withColumns({"block": _each_of(blocks), "shard": _one_of(shards)})
-        tiles = asked.groupBy("block", "shard").cogroup(offered.groupBy("block", "shard"))
-        winners = tiles.applyInArrow(
-            lambda block, shard: _search_tile(block, shard, k),
-            "serial long, query_id long, vec_id long, score long",
-        )
-        ranked = top_rows(winners, k, "serial", F.desc("score"), "vec_id")
+        rows, cells = offered.agg(F.count("*"), F.sum(F.size("vector"))).first()
+        shards = math.ceil(max(1, rows / shard_rows, (cells or 0) / _MOST_SHARD_CELLS))
+        by_shard = offered.withColumn("shard", _one_of(shards)).groupBy("shard")
+        lists = materialize(by_shard.applyInArrow(lambda rows: _sorted_lists(rows), _LISTS))
+        unbounded = asked.withColumn("floor", F.lit(_LOWEST))
+        found = materialize(winners(unbounded, lists.where(F.col("shard") == 0), blocks, 1))
+        if shards > 1:
+            kth = F.when(F.count("*") == k, F.min("score")).alias("floor")
+            bounded = asked.join(found.groupBy("serial").agg(kth), "serial", "left")
+            tasks = math.ceil(shards / _SHARDS_PER_TASK)
+            found = found.union(winners(bounded, lists.where(F.col("shard") > 0), blocks, tasks))
+        ranked = top_rows(found, k, "serial", F.desc("score"), "vec_id")
         rank = F.col("position").cast("int").alias("rank")
         return ranked.select("query_id", rank, "vec_id", "score")
 
     return settle(queries.sparkSession, search)
 
 
-class SortedLists:
-    """One shard's vectors as a list per dimension: its `values` ascending, and their `rows`."""
+class ListReader:
+    """Reads a shard's lists, a column each of `values` ascending and of their `rows`.
 
-    def __init__(self, vectors: np.ndarray) -> None:
-        self.rows = np.argsort(vectors, axis=0)
-        self.values = np.take_along_axis(vectors, self.rows, axis=0)
+    However many queries ask, each entry is read once. `depth` says how far that has gone.
+    """
+
+    def __init__(self, rows: np.ndarray, values: np.ndarray) -> None:
+        self._rows, self._values = rows, values
+        self._known, self._seen = np.zeros_like(values), np.zeros(values.shape, bool)
+        self._intervals: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        self.depth = 0
 
-    def contenders(self, queries: np.ndarray, allowed: np.ndarray, k: int) -> tuple:
-        """Read until no outsider can reach any query's top `k` among its `allowed` rows.
+    def contenders(
+        self, queries: np.ndarray, allowed: np.ndarray, floors: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Which of its `allowed` rows can be in each query's top `k`, and its depth at the stop.
 
-        Returns the rows still wanted, which query wants which, and the open `ListReader`.
+        `floors` are scores that the queries have reached `k` times elsewhere.
         """
-        reader = ListReader(self)
-        rows = np.arange(len(self.rows))
-        weights = queries.astype(np.float64)
+        allowed, floors, stops = allowed.copy(), floors.copy(), np.zeros(len(queries), np.int64)
         for depth in self._depths():
-            if allowed.sum(axis=1).max() <= k:
+            asking = np.flatnonzero(allowed.sum(axis=1) > k)
+            if not len(asking):
                 break
-            reader.advance(depth, rows)
-            lower, upper = reader.score_bounds(weights, rows)
-            kth_lower = np.partition(np.where(allowed, lower, -np.inf), -k, axis=1)[:, [-k]]
-            allowed = allowed & (upper >= kth_lower)
-            wanted = allowed.any(axis=0)
-            rows, allowed = rows[wanted], allowed[:, wanted]
-        return rows, allowed, reader
+            rows = np.flatnonzero(allowed[asking].any(axis=0))
+            lower, upper = self._score_bounds(queries[asking].astype(np.float64), rows, depth)
+            wanted = allowed[asking].take(rows, axis=1)
+            lower[~wanted] = -np.inf
+            rising = (lower > floors[asking, None]).sum(axis=1) >= k
+            floors[asking[rising]] = np.partition(lower[rising], -k, axis=1)[:, -k]
+            allowed[np.ix_(asking, rows)] = wanted & (upper >= floors[asking, None])
+            stops[asking] = depth
+        return allowed, stops
+
+    def exact_scores(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Resolve the scores of some rows by passing over the rest of the lists."""
+        self._advance((len(self._known) + 1) // 2)
+        vectors = self._known[rows].T
+        left, right = queries.astype(np.float64), vectors.astype(np.float64)
+        if (abs(left) @ abs(right)).max(initial=0) < 2**52:
+            return (left @ right).astype(np.int64)
+        unbounded = queries.astype(object) @ vectors.astype(object)
+        return unbounded.clip(_LOWEST, 2**63 - 1).astype(np.int64)
 
     def _depths(self) -> Iterator[int]:
         """How far to read before each check: a short look, then half of what is left each time."""
-        middle = (len(self.rows) + 1) // 2
+        middle = (len(self._rows) + 1) // 2
         depth = math.ceil(middle / 16)
         while depth < middle:
             yield depth
             depth += math.ceil((middle - depth) / 2)
         yield middle
 
-
-class ListReader:
-    """The components that sequential reading has revealed so far."""
-
-    def __init__(self, lists: SortedLists) -> None:
-        self._lists = lists
-        self._known = np.zeros_like(lists.values)
-        self._seen = np.zeros(lists.values.shape, bool)
-        self.depth = 0
-
-    def advance(self, depth: int, rows: np.ndarray) -> None:
-        """Read on to `depth` entries from both ends of every list, noting those of some rows."""
-        size = len(self._known)
-        wanted = np.zeros(size, bool)
-        wanted[rows] = True
-        for stretch in (slice(self.depth, depth), slice(size - depth, size - self.depth)):
-            owners, values = self._lists.rows[stretch], self._lists.values[stretch]
-            places, dimensions = np.nonzero(wanted[owners])
-            cells = owners[places, dimensions], dimensions
-            self._known[cells], self._seen[cells] = values[places, dimensions], True
-        self.depth = depth
-
-    def score_bounds(self, weights: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _advance(self, depth: int) -> None:
+        """Read on to `depth` entries from both ends, noting at each check where components lie."""
+        size, width = self._values.shape
+        for check in self._depths():
+            if self.depth < check <= depth:
+                for part in (slice(self.depth, check), slice(size - check, size - self.depth)):
+                    np.put_along_axis(self._known, self._rows[part], self._values[part], axis=0)
+                    np.put_along_axis(self._seen, self._rows[part], True, axis=0)
+                known = self._known.astype(np.float64)
+                low = np.where(self._seen, known, self._values[check - 1])
+                high = np.where(self._seen, known, self._values[-check])
+                rounding = (width + 4) * np.finfo(np.float64).eps * (abs(low) + abs(high))
+                self._intervals[check] = (low + high) / 2, (high - low) / 2 + rounding
+                self.depth = check
+
+    def _score_bounds(self, weights: np.ndarray, rows: np.ndarray, depth: int) -> tuple:
         """The least and the most that each query can score with each row, allowing for rounding."""
-        seen, known = self._seen[rows], self._known[rows].astype(np.float64)
-        low = np.where(seen, known, self._lists.values[self.depth - 1])
-        high = np.where(seen, known, self._lists.values[-self.depth])
-        rounding = (weights.shape[1] + 4) * np.finfo(np.float64).eps * (abs(low) + abs(high))
-        centre = weights @ ((low + high) / 2).T
-        radius = abs(weights) @ ((high - low) / 2 + rounding).T
+        self._advance(depth)
+        centres, radii = self._intervals[depth]
+        centre, radius = weights @ centres[rows].T, abs(weights) @ radii[rows].T
         return centre - radius, centre + radius
 
-    def exact_scores(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Resolve the scores of some rows by passing over the rest of the lists."""
-        self.advance((len(self._known) + 1) // 2, rows)
-        vectors = self._known[rows].T
-        left, right = queries.astype(np.float64), vectors.astype(np.float64)
-        if (abs(left) @ abs(right)).max(initial=0) < 2**52:
-            return (left @ right).astype(np.int64)
-        unbounded = queries.astype(object) @ vectors.astype(object)
-        return unbounded.clip(-(2**63), 2**63 - 1).astype(np.int64)
-
 
 def _usable(rows: DataFrame) -> DataFrame:
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
@@ -162,35 +182,66 @@ def _each_of(parts: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
 
-def _search_tile(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    found = [np.empty((4, 0), np.int64)]
-    if block.num_rows and shard.num_rows:
-        queries, vectors = _matrices(block["vector"], shard["vector"])
-        serials, query_ids = block["serial"].to_numpy(), block["vec_id"].to_numpy()
-        ids, lists = shard["vec_id"].to_numpy(), SortedLists(vectors)
+def _sorted_lists(shard: pa.Table) -> pa.Table:
+    columns = np.column_stack([shard["vec_id"].to_numpy(), _matrix(shard["vector"])]).T
+    values, counts = zip(*[np.unique(column, return_counts=True) for column in columns])
+    return pa.table(
+        {
+            "shard": pa.repeat(shard["shard"][0], len(columns)),
+            "dimension": np.arange(-1, len(columns) - 1, dtype=np.int32),
+            "rows": list(np.argsort(columns).astype(np.int32)),
+            "values": values,
+            "counts": [own.astype(np.int32) for own in counts],
+        }
+    )
+
+
+def _open_shard(lists: pa.Table, width: int) -> tuple[np.ndarray, ListReader]:
+    """A shard's ids, and a reader of its lists up to the `width` that the queries have."""
+    lists = lists.sort_by("dimension").slice(0, width + 1)
+    rows, values, counts = (pc.list_flatten(own).to_numpy() for own in lists.columns[2:5])
+    rows, values = (own.reshape(len(lists), -1).T for own in (rows, np.repeat(values, counts)))
+    ids = np.empty(len(rows), np.int64)
+    ids[rows[:, 0]] = values[:, 0]
+    return ids, ListReader(rows[:, 1:].copy(), values[:, 1:].copy())
+
+
+def _search_shards(block: pa.Table, lists: pa.Table, k: int) -> pa.Table:
+    best = np.empty((len(_HITS), 0), np.int64)
+    serials, query_ids = block["serial"].to_numpy(), block["vec_id"].to_numpy()
+    queries = _matrix(block["vector"])
+    kth_scores = block["floor"].fill_null(_LOWEST).to_numpy().copy()
+    for shard in lists["shard"].unique() if block.num_rows else ():
+        own = lists.filter(pc.equal(lists["shard"], shard))
+        ids, reader = _open_shard(own, queries.shape[1])
+        floors = np.where(kth_scores > _LOWEST, np.nextafter(kth_scores, -np.inf), -np.inf)
+        hits = [best]
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
             some = slice(start, start + _QUERIES_AT_ONCE)
-            rows, allowed, reader = lists.contenders(queries[some], query_ids[some, None] != ids, k)
-            scores = reader.exact_scores(queries[some], rows)[allowed]
-            asker, column = np.nonzero(allowed)
-            askers = serials[some][asker], query_ids[some][asker]
-            hits = np.stack([*askers, ids[rows[column]], scores])
-            best_first = np.lexsort((hits[2], ~scores, asker))
-            place = np.arange(len(asker)) - np.searchsorted(asker, asker)
-            found.append(hits[:, best_first[place < k]])
-    columns = [pa.array(column) for column in np.concatenate(found, axis=1)]
-    return pa.table(columns, names=["serial", "query_id", "vec_id", "score"])
-
-
-def _matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
-    """Each side's vectors as rows, filled up with zeros, in the dimensions that both sides use."""
-    lists = [side.combine_chunks() for side in sides]
-    lengths = [side.value_lengths().to_numpy() for side in lists]
-    width = min(sizes.max() for sizes in lengths)
-    matrices = []
-    for side, sizes in zip(lists, lengths):
-        dimension = np.arange(sizes.sum()) - np.repeat(sizes.cumsum() - sizes, sizes)
-        matrix = np.zeros((len(side), width), np.int64)
-        matrix[np.arange(width) < sizes[:, None]] = side.flatten().to_numpy()[dimension < width]
-        matrices.append(matrix)
-    return matrices
+            vectors = queries[some, : len(own) - 1]
+            allowed, _ = reader.contenders(vectors, query_ids[some, None] != ids, floors[some], k)
+            rows = np.flatnonzero(allowed.any(axis=0))
+            asker, column = np.nonzero(allowed[:, rows])
+            if len(rows):
+                scores = reader.exact_scores(vectors, rows)[asker, column]
+                found = np.stack([start + asker, query_ids[some][asker], ids[rows[column]], scores])
+                hits.append(_first_hits(found, k)[0])
+        best, kth = _first_hits(np.hstack(hits), k)
+        kth_scores[kth[0]] = np.maximum(kth_scores[kth[0]], kth[3])
+    best[0] = serials[best[0]]
+    return pa.table(dict(zip(_HITS, best)))
+
+
+def _first_hits(hits: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of hits in the rows of `_HITS`: each query's first `k`, and just its k-th."""
+    hits = hits[:, np.lexsort((hits[2], ~hits[3], hits[0]))]
+    places = np.arange(hits.shape[1]) - np.searchsorted(hits[0], hits[0])
+    return hits[:, places < k], hits[:, places == k - 1]
+
+
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """The vectors as rows, filled up with zeros."""
+    sizes = pc.list_value_length(vectors).to_numpy()
+    matrix = np.zeros((len(sizes), sizes.max(initial=0)), np.int64)
+    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = pc.list_flatten(vectors)
+    return matrix

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from claimsieve.llm.topk import SortedLists, quantize, top_inner_products
+from claimsieve.llm.topk import ListReader, quantize, top_inner_products
 from tests.llm.support import in_order, table, tuples, with_clashing_columns
 
 VECTORS = "vec_id long, vector array<long>"
@@ -47,6 +47,11 @@ def test_fewer_candidates_than_k_and_empty_tables(spark):
     assert top_inner_products(two, none).isEmpty() and top_inner_products(none, none).isEmpty()
 
 
+def test_empty_vectors_score_zero(spark):
+    empty = table(spark, [(n, []) for n in range(4)], VECTORS)
+    assert tuples(top_inner_products(empty.where("vec_id = 0"), empty, 1)) == [(0, 1, 1, 0)]
+
+
 def test_scores_beyond_64_bits_stop_at_the_end_of_the_range(spark):
     huge = table(spark, [(1, [2**62]), (2, [2**62]), (3, [-(2**62)])], VECTORS)
     found = top_inner_products(huge.where("vec_id = 1"), huge)
@@ -57,11 +62,22 @@ def test_reading_stops_early_when_the_winners_stand_out():
     vectors = np.random.default_rng(0).integers(-10, 10, (2000, 8))
     vectors[[5, 900, 1999]] += 100
     query = np.ones((1, 8), np.int64)
-    rows, _, reader = SortedLists(vectors).contenders(query, np.ones((1, 2000), bool), 3)
+    reader = ListReader(np.argsort(vectors, axis=0), np.sort(vectors, axis=0))
+    allowed, _ = reader.contenders(query, np.ones((1, 2000), bool), np.array([-np.inf]), 3)
+    rows = np.flatnonzero(allowed)
     assert rows.tolist() == [5, 900, 1999] and reader.depth < 100
     assert reader.exact_scores(query, rows).tolist() == [vectors[rows].sum(axis=1).tolist()]
 
 
+def test_a_bound_from_another_shard_retires_its_query_alone():
+    vectors = np.random.default_rng(0).integers(-10, 10, (2000, 8))
+    reader = ListReader(np.argsort(vectors, axis=0), np.sort(vectors, axis=0))
+    queries, floors = np.ones((2, 8), np.int64), np.array([500.0, -np.inf])
+    allowed, stops = reader.contenders(queries, np.ones((2, 2000), bool), floors, 3)
+    assert not allowed[0].any() and stops[0] < 100 < stops[1]
+    assert allowed[1, np.argsort(-vectors.sum(axis=1))[:3]].all()
+
+
 @pytest.mark.parametrize(
     "embedding, expected",
     [([0.5, -0.001], [128, -1]), ([], []), ([math.nan], None), ([-math.inf], None), ([None], None)],

@@ -21,11 +21,15 @@ from pyspark.sql import functions as F
 from claimsieve.llm.corpus import settle
 from claimsieve.llm.stripes import grouped_texts, term_stripes
 from claimsieve.operators.lookup import attach, matching
+from claimsieve.operators.salting import shuffle_partitions
 from claimsieve.sources.workspace import materialize
 
 _FINDINGS = "lang string, source string, part string, item string, value long"
 _CELLS_AT_ONCE = 2**18
 
+# A language is spread over all partitions, unless that would leave a shard fewer counts than this.
+_LEAST_SHARD_CELLS = 2**13
+
 
 def source_divergences(
     docs: DataFrame,
@@ -59,7 +63,9 @@ def source_divergences(
 
     def audit() -> DataFrame:
         stripes = materialize(term_stripes(docs, min_documents, task_cells))
-        shards = F.ceil(F.sum(F.size("sources")) / task_cells).alias("shards")
+        cells = F.sum(F.size("sources"))
+        busy = F.least(F.ceil(cells / _LEAST_SHARD_CELLS), F.lit(shuffle_partitions(docs)))
+        shards = F.greatest(F.ceil(cells / task_cells), busy).alias("shards")
         languages = materialize(stripes.groupBy("lang").agg(F.count("*").alias("terms"), shards))
         own_shard = F.pmod(F.xxhash64("term"), "shards")
         every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))

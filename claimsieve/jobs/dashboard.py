@@ -46,15 +46,16 @@ def publish_dashboard(scored: DataFrame, saved_filters: DataFrame, folder: str)
 
 def dashboard_overview(dashboard: Commit) -> DataFrame:
     """Per saved filter, from the stored panels alone: the headline figures and each top entry."""
-    kpis = dashboard.read("kpis")
-    overview = kpis.select("filter_id", "claim_count", "flagged_count", "total_amount")
+    names = list(dashboard.parts & {"kpis", "validation", *[panel for panel, _, _ in _LEADERS]})
+    reads = [functools.partial(dashboard.read, name) for name in names]
+    stored = dict(zip(names, concurrently(dashboard.spark, *reads)))
+    overview = stored["kpis"].select("filter_id", "claim_count", "flagged_count", "total_amount")
     for panel, entry, name in _LEADERS:
-        first = dashboard.read(panel).where(F.col("position") == 1)
+        first = stored[panel].where(F.col("position") == 1)
         leaders = first.select("filter_id", F.col(entry).alias(name))
         overview = overview.join(leaders, "filter_id", "left")
-    if "validation" not in dashboard.parts:
+    if (validation := stored.get("validation")) is None:
         return overview
-    validation = dashboard.read("validation")
     return overview.withColumns(
         {rate: validation.select(rate).scalar() for rate in ("precision", "recall")}
     )

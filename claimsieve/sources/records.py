@@ -10,6 +10,9 @@ the header. In an intact file every second stretch is a record. A record that wa
 quotes would shift that count for the rest of the file, so it starts anew at each unsound stretch.
 It runs backwards, since a cut record looks like the beginning of a record and not like an end. All
 other lines are records by themselves, and a broken one therefore costs no other.
+
+Damage that leaves valid CSV cannot be seen: a quote left open in a record's last field, and a stray
+one at the end of a later line, make one record of everything between them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -41,7 +44,8 @@ class CsvFiles:
 
     def headers(self) -> DataFrame:
         """Per `layout`: its `header`, a file's first line that is not blank, and a `file_name`."""
-        return self._splits.groupBy("layout", "header").agg(F.min("file_name").alias("file_name"))
+        layouts = self._splits.where(F.isnotnull("header")).groupBy("layout", "header")
+        return layouts.agg(F.min("file_name").alias("file_name"))
 
     def records(self, most_lines: int) -> DataFrame:
         """Each `record` without its line ending, with its `file_name`, `line_no` and `layout`.

@@ -46,6 +46,7 @@ def test_files_of_any_name_and_layout_are_scored_together(spark, inbox, tmp_path
     )
     (inbox / ".c").write_text(f'{HEADER},is_injected_fraud\n3,p,v,7,2025-01-03,"E\nye",perhaps\n')
     (inbox / "empty").touch()
+    (inbox / "blank").write_text("\n \n")
     main(["screen-files", str(inbox), f"{tmp_path}/out", "--min-claims", "3"])
     scored = read_snapshot(spark, f"{tmp_path}/out")
     assert values(scored, "claim_amount", "reason", "`a.b`", "column_1", "flagged_frequency") == [

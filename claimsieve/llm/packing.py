@@ -60,7 +60,8 @@ def place_pieces(pieces: DataFrame, window: int = 1024) -> DataFrame:
 
     Pieces have a `length` from 1 to `window`; any other is an error. Those of equal length are
     placed in the order of a hash of `doc_id` and `start`, so reruns agree and neighbours in the
-    corpus are scattered. No pieces give no rows.
+    corpus are scattered. All columns are kept, but the two results replace any of their names. No
+    pieces give no rows.
     """
     spark = pieces.sparkSession
     working = {

@@ -160,6 +160,17 @@ def stream_providers(spark: SparkSession, args: argparse.Namespace) -> None:
     ).awaitTermination()
 
 
+def stream_fences(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep each category's exact quartiles and fences current while claims change."""
+    current_claims.start_category_fences(
+        read_feed(spark, args.changes, "claim_changes"),
+        _claims(spark, args),
+        args.output,
+        iqr_multiplier=args.iqr_multiplier,
+        every=args.every,
+    ).awaitTermination()
+
+
 def stream_worklist(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the list of flagged claims current while claims change."""
     current_claims.start_worklist(
@@ -259,6 +270,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(stream_verdicts, "changes baseline output", "z_threshold")
     add(stream_adaptive, "changes claims output", *billing)
     add(stream_providers, "changes claims output", "z_threshold")
+    add(stream_fences, "changes claims output", "iqr_multiplier")
     add(stream_worklist, "changes claims output", *billing, *bursts)
     add(stream_intake, "changes output")
     add(stream_bursts, "claim_feed output", *bursts)

@@ -1,6 +1,6 @@
 """Results that follow the current version of every claim while claims are amended and voided.
 
-Both jobs keep a `ClaimStore` in their folder. Its version 0 is the starting table, so batch `n` of
+Each job keeps a `ClaimStore` in its folder. Its version 0 is the starting table, so batch `n` of
 the feed makes version `n + 1`. A batch reads the claims that it changes and updates running counts.
 """
 
@@ -22,14 +22,21 @@ from claimsieve.sources.claim_store import ClaimStore
 from claimsieve.sources.commits import CommitFolder
 from claimsieve.sources.upserts import UpsertTable
 from claimsieve.sources.workspace import materialize, scratch_scope
+from claimsieve.streaming.price_tree import PriceTree
 from claimsieve.streaming.runner import start_batches
 from claimsieve.streaming.running_rules import (
     RunningRules,
     provider_increments,
     provider_sums,
+    refit_fences,
     stats_from_sums,
 )
 
+_FENCE_SCHEMA = (
+    "diagnosis_category string, amount_count bigint, q1 double, q3 double, lower_bound double, "
+    "upper_bound double"
+)
+
 # More flipped keys than this are left to the join, and not written into the scan's filter.
 _MOST_LISTED = 1_000
 
@@ -63,6 +70,32 @@ def read_provider_scores(spark: SparkSession, folder: str) -> DataFrame:
     return CommitFolder(spark, f"{folder}/providers").latest().read("scores")
 
 
+def start_category_fences(
+    changes: DataFrame,
+    starting_claims: DataFrame,
+    folder: str,
+    *,
+    iqr_multiplier: float = THRESHOLDS.iqr_multiplier,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Keep every category's exact quartiles and fences current, without rereading its prices."""
+    spark = changes.sparkSession
+    store = ClaimStore(spark, f"{folder}/claims")
+    prices, published = PriceTree(spark, f"{folder}/price_tree"), _fence_table(spark, folder)
+
+    def publish(signed: DataFrame, version: int) -> None:
+        published.upsert(refit_fences(prices, signed, iqr_multiplier, version), version)
+
+    if not published.next_version():
+        _begin(store, starting_claims, publish)
+    return _follow(store, changes, ["diagnosis_category", "claim_amount"], publish, folder, every)
+
+
+def read_category_fences(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category with current amounts: their number, both quartiles and both fences."""
+    return _fence_table(spark, folder).read()
+
+
 def start_worklist(
     changes: DataFrame,
     starting_claims: DataFrame,
@@ -102,6 +135,11 @@ def read_worklist(spark: SparkSession, folder: str) -> DataFrame:
     return _worklist_table(spark, folder).read()
 
 
+def _fence_table(spark: SparkSession, folder: str) -> UpsertTable:
+    key, has_amounts = ["diagnosis_category"], "amount_count IS NOT NULL"
+    return UpsertTable(spark, f"{folder}/fences", _FENCE_SCHEMA, key, live=has_amounts)
+
+
 def _worklist_table(spark: SparkSession, folder: str) -> UpsertTable:
     schema = StructType([CLAIM_SCHEMA[name] for name in LISTED_COLUMNS])
     schema.add("flag_reasons", "string")

@@ -63,7 +63,7 @@ class PriceTree:
     def quantiles(
         self, categories: DataFrame, wanted: Mapping[str, float], before: int
     ) -> DataFrame:
-        """The named quantiles, as in `exact_quantiles`, of those stored categories with prices."""
+        """What `exact_quantiles` gives, for those of a stored table of categories with prices."""
         everything = {"start": F.lit(0), "below": F.lit(0), "total": F.lit(None).cast("long")}
         cells, bits, level = categories.withColumns(everything), _PLACE_BITS, 0
         while True:
@@ -73,7 +73,8 @@ class PriceTree:
                 break
             level = _PRICES if cells.where(F.col("claims") > _FEW_CLAIMS).isEmpty() else level + 1
         found = [_interpolated(probability).alias(name) for name, probability in wanted.items()]
-        return cells.groupBy(_CATEGORY, "total").agg(*found).drop("total")
+        by_category = cells.groupBy(_CATEGORY, "total").agg(*found)
+        return by_category.withColumnRenamed("total", "value_count")
 
     def prices_around(self, ranges: DataFrame, before: int) -> DataFrame:
         """At least the prices that lie from a row's `low` to its `high` amount in its category."""

@@ -67,6 +67,21 @@ def stats_from_sums(sums: DataFrame, *within: str) -> DataFrame:
     )
 
 
+def refit_fences(
+    prices: PriceTree, signed: DataFrame, iqr_multiplier: float, version: int
+) -> DataFrame:
+    """Count signed claims into the prices, and store the `category_fences` that they touch.
+
+    A category that has lost its last amount has nulls.
+    """
+    counted = signed.where(is_finite("claim_amount")).dropna(subset=_CATEGORY)
+    prices.add(counted.withColumn("claims", F.col("sign")), version)
+    touched = distinct_keys(counted, _CATEGORY)
+    quartiles = touched.join(prices.quantiles(touched, QUARTILES, version + 1), _CATEGORY, "left")
+    fitted = quartiles.withColumnRenamed("value_count", "amount_count")
+    return materialize(fitted.withColumns(fences(iqr_multiplier)))
+
+
 class RunningRules:
     """The rules' counts and fitted tables in a folder. Any version may be applied a second time."""
 
@@ -93,7 +108,7 @@ class RunningRules:
         return concurrently(
             self._spark,
             lambda: self._update_providers(signed, version),
-            lambda: self._update_fences(counted.where(is_finite("claim_amount")), version),
+            lambda: self._update_fences(signed, version),
             lambda: self._update_bursts(counted.dropna(subset=_VISIT), version),
         )
 
@@ -125,14 +140,9 @@ class RunningRules:
         before, after = self._flagged_providers(version), self._flagged_providers(version + 1)
         return _flips(before, after, "provider_id").drop("holds")
 
-    def _update_fences(self, counted: DataFrame, version: int) -> DataFrame:
-        self._prices.add(counted, version)
-        touched = distinct_keys(counted.dropna(subset=_CATEGORY), _CATEGORY)
-        after = materialize(
-            touched.join(self._prices.quantiles(touched, QUARTILES, version + 1), _CATEGORY, "left")
-            .withColumns(fences(self._thresholds.iqr_multiplier))
-            .select(_CATEGORY, "upper_bound", "lower_bound")
-        )
+    def _update_fences(self, signed: DataFrame, version: int) -> DataFrame:
+        refitted = refit_fences(self._prices, signed, self._thresholds.iqr_multiplier, version)
+        after = refitted.select(_CATEGORY, "upper_bound", "lower_bound")
         before = self._fences.read(version).toDF(_CATEGORY, "upper_before", "lower_before")
         self._fences.upsert(after, version)
         # A category without fences on either side has no claims but those of this batch.

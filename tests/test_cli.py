@@ -58,6 +58,7 @@ def test_a_query_stores_its_result(spark, sample_dir, tmp_path):
         (["baseline claims fit", "stream-verdicts changes fit out"], scoring.read_verdicts, 1),
         (["stream-adaptive changes claims out"], scoring.read_verdicts, 1),
         (["stream-providers changes claims out"], current_claims.read_provider_scores, 1),
+        (["stream-fences changes claims out"], current_claims.read_category_fences, 1),
         (["stream-worklist changes claims out"], current_claims.read_worklist, 4),
         (["stream-intake changes out"], intake.read_intake_windows, 7),
         (["stream-bursts claims out"], burst_alerts.read_burst_alerts, 1),

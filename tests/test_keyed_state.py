@@ -44,7 +44,7 @@ def test_quantiles_stay_exact_while_prices_come_and_go(spark, tmp_path, monkeypa
         changes += [("gone", 5.0, (2, -1, -1)[version]), (None, 1.0, 1), ("flat", np.nan, 1)]
         tree.add(counted(spark, changes), version)
         quantiles = tree.quantiles(categories, WANTED, version + 1)
-        found = {row[0]: row[1:] for row in quantiles.collect()}
+        found = {row[0]: row[2:] for row in quantiles.collect()}
         assert found.pop("gone", None) == ((5.0,) * 5 if version < 2 else None)
         for name in draws:
             amounts = [amount for category, amount in held if category == name]
@@ -66,7 +66,8 @@ def test_a_one_row_batch_does_not_reread_the_prices_of_its_category(spark, tmp_p
 
     monkeypatch.setattr(SumTable, "rows_in", noting)
     category = materialize(prices.select(CATEGORY).distinct())
-    assert tree.quantiles(category, {"q1": 0.25, "q3": 0.75}, 2).collect() == [("a", 15e4, 25e4)]
+    quartiles = tree.quantiles(category, {"q1": 0.25, "q3": 0.75}, 2)
+    assert quartiles.collect() == [("a", 200_001, 15e4, 25e4)]
     assert sum(rows.count() for rows in reads) < 2 * 4096 + 100
     way = category.withColumns({"low": F.lit(2e5), "high": F.lit(2e5 + 2)})
     assert sorted(tree.prices_around(way, 2).collect()) == [("a", 2e5 + n) for n in range(3)]

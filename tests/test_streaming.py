@@ -297,6 +297,23 @@ def test_superseded_claims_leave_no_trace_in_provider_scores(spark, changes, fol
     assert sorted(row[:3] for row in scores) == [("a", 0.1, 1), ("c", 7.0, 1), ("d", None, 0)]
 
 
+def test_fences_follow_amendments_and_a_category_goes_with_its_last_amount(spark, changes, folder):
+    stored = claims_with(spark, diagnosis_category="aaaab", claim_amount=[1, 2, 3, 1e18, 7])
+
+    def start():
+        return current_claims.start_category_fences(changes.stream, stored, folder)
+
+    start().awaitTermination()
+    changes.deliver(
+        change(1, 0, "amend", 4, diagnosis_category="a", claim_amount=4),
+        change(2, 0, "void", 5),
+        change(3, 0, "new", 6, diagnosis_category="c", claim_amount=math.nan),
+    )
+    run_with_stops(start)
+    found = current_claims.read_category_fences(spark, folder)
+    assert found.collect() == [("a", 4, 1.75, 3.25, -0.5, 5.5)]
+
+
 def test_the_worklist_equals_batch_scoring_after_every_delivery(spark, changes, folder):
     stored, deliveries = random_history(spark)
     for delivery in deliveries:

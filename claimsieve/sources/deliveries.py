@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsieve.schema import CLAIM_COLUMNS, CLAIM_SCHEMA
-from claimsieve.sources.fields import NOTATIONS, computed_once, split_fields, typed_field, unquoted
+from claimsieve.sources.fields import NOTATIONS, computed_once, field_texts, text_at, typed_field
 from claimsieve.sources.inbox import delivered_name, open_files
 
 _HEADER_START = f"{CLAIM_COLUMNS[0]},"
@@ -41,7 +41,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     age, are for the quality report to find.
     """
     line, own_columns = F.col("raw_line"), lines.columns
-    texts = {name: unquoted(F.get("_fields", place)) for place, name in enumerate(CLAIM_COLUMNS)}
+    texts = {name: text_at("_fields", place) for place, name in enumerate(CLAIM_COLUMNS)}
     reason = F.when(F.size("_fields") != len(CLAIM_COLUMNS), "field_count")
     reason = reason.when(F.isnull("claim_id"), "claim_id")
     for field in CLAIM_SCHEMA:
@@ -49,7 +49,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             reason = reason.when(texts[field.name].isNotNull() & F.isnull(field.name), field.name)
     return (
         lines.withColumn("is_record", (line != "") & ~line.startswith(_HEADER_START))
-        .withColumn("_fields", computed_once(split_fields(line)))
+        .withColumn("_fields", field_texts(line))
         .withColumns({own.name: typed_field(texts[own.name], own) for own in CLAIM_SCHEMA})
         .withColumn("reason", computed_once(F.when(F.col("is_record"), reason)))
         .withColumn("raw_line", F.when(F.isnotnull("reason"), line))

@@ -54,6 +54,22 @@ def unquoted(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.like('"%"'), inner).otherwise(field)
 
 
+def field_texts(record: Column) -> Column:
+    """The texts that a record's fields stand for, computed once, for `text_at` to pick from.
+
+    Quotes are removed in one loop here. Doing it for each column would make the generated code for
+    a record longer than the JVM compiles, and every record would then be parsed by its interpreter.
+    """
+    without_quotes = F.transform(split_fields(record), unquoted)
+    texts = F.when(record.contains('"'), without_quotes).otherwise(F.split(record, ","))
+    return computed_once(texts)
+
+
+def text_at(texts: str, place: Column | int) -> Column:
+    """One of the `field_texts` in a column, counted from 0; null if it is empty or absent."""
+    return F.nullif(F.get(texts, place), F.lit(""))
+
+
 def csv_field(text: Column) -> Column:
     """A text as it stands in a CSV record: empty for null, and quoted where it has to be."""
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))

@@ -15,10 +15,11 @@ from claimsieve.operators.lookup import matching
 from claimsieve.rules.settings import COLUMNS
 from claimsieve.schema import CLAIM_SCHEMA
 from claimsieve.sources.fields import (
-    computed_once,
     date_and_time,
     ends_inside_quotes,
+    field_texts,
     split_fields,
+    text_at,
     typed_field,
     unquoted,
 )
@@ -109,7 +110,7 @@ def _check_header(layout: Row) -> None:
 def _as_claims(records: DataFrame, fields: list[StructField]) -> DataFrame:
     record = F.col("record")
     numbers = {field.name: number for number, field in enumerate(fields)}
-    texts = {f"text_{n}": unquoted(F.get("fields", F.col("places")[n])) for n in numbers.values()}
+    texts = {f"text_{n}": text_at("fields", F.get("places", n)) for n in numbers.values()}
     values = {f"value_{n}": _value(F.col(f"text_{n}"), own) for n, own in enumerate(fields)}
     reason = F.when(ends_inside_quotes(record), "unclosed_quote")
     reason = reason.when(F.size("fields") != F.col("width"), "field_count")
@@ -119,7 +120,7 @@ def _as_claims(records: DataFrame, fields: list[StructField]) -> DataFrame:
     claim = {name: F.col(f"value_{number}") for name, number in numbers.items()}
     claim[COLUMNS.amount] = F.nanvl(claim[COLUMNS.amount], F.lit(None))
     return (
-        records.withColumn("fields", computed_once(split_fields(record)))
+        records.withColumn("fields", field_texts(record))
         .withColumns(texts)
         .withColumns(values)
         .withColumn("reason", reason)

@@ -1,5 +1,7 @@
 """Looking at how Spark plans and runs a query."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,12 @@ def plan_of(rows: DataFrame, capsys: pytest.CaptureFixture) -> str:
     return capsys.readouterr().out
 
 
+def longest_method(rows: DataFrame, capsys: pytest.CaptureFixture) -> int:
+    """The bytes of the longest generated method, for rows planned without adaptive execution."""
+    rows.explain("codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)))
+
+
 def largest_share(rows: DataFrame, part: str) -> float:
     """The share of the rows that have the most common value of a column."""
     return rows.groupBy(part).count().agg(F.max("count") / F.sum("count")).first()[0]

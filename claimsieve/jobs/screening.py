@@ -12,18 +12,19 @@ from claimsieve.schema import CLAIM_COLUMNS
 from claimsieve.sources.commits import Commit, CommitFolder, Partitioned
 from claimsieve.sources.deliveries import accepted, parse_lines, read_lines, rejected
 from claimsieve.sources.headers import broken_records, read_by_header, readable_claims
-from claimsieve.sources.workspace import concurrently, materialize, scratch_scope
+from claimsieve.sources.workspace import concurrently, materialize, on_all_cores, scratch_scope
 
 
 def refresh_snapshot(claims: DataFrame, folder: str, thresholds: Thresholds = THRESHOLDS) -> Commit:
     """Score all claims and publish them as the table `scored`, in place of the earlier snapshot.
 
-    Until the new snapshot is complete, readers keep getting the earlier one.
+    Until the new snapshot is complete, readers keep getting the earlier one. A table of too few
+    splits to occupy the cores is dealt out first, as sorting and encoding take most of the time.
     """
     spark = claims.sparkSession
     with scratch_scope(spark):
-        scored = as_snapshot(score_claims(claims, thresholds))
-        return CommitFolder(spark, folder).replace({"scored": scored})
+        scored = FittedRules.fit(claims, thresholds).apply(on_all_cores(claims))
+        return CommitFolder(spark, folder).replace({"scored": as_snapshot(scored)})
 
 
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from claimsieve.reports.quality import enrich_claims, quality_report
 from claimsieve.sources.claim_store import ClaimStore
 from claimsieve.sources.exports import export_claims, read_claims_csv
 from claimsieve.sources.tables import read_claims, read_table, read_tables
-from claimsieve.sources.workspace import new_folder
+from claimsieve.sources.workspace import new_folder, on_all_cores
 
 
 def csv_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -21,7 +21,7 @@ def csv_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -
 def csv_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the claims as CSV, and give what reading the files back yields."""
     output = output or new_folder(spark, "export")
-    export_claims(read_claims(spark, data_dir), output)
+    export_claims(on_all_cores(read_claims(spark, data_dir)), output)
     return read_claims_csv(spark, output)
 
 

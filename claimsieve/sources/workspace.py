@@ -3,6 +3,7 @@
 import contextvars
 import functools
 import itertools
+import math
 import re
 import tempfile
 import threading
@@ -21,6 +22,9 @@ from claimsieve.sources.folders import Folder, OwnFolder
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SCRATCH_PREFIX = "claimsieve-scratch"
 
+# With less of a compressed table than this, a task costs more than it takes off the others.
+_LEAST_TASK_BYTES = 2**19
+
 _scope: contextvars.ContextVar[OwnFolder | None] = contextvars.ContextVar("scope", default=None)
 _setup_lock = threading.RLock()
 
@@ -80,15 +84,30 @@ def fits_broadcast(table: DataFrame) -> bool:
 
     A frame without files is judged by Spark's estimate, which is huge where the size is unknown.
     """
-    spark = table.sparkSession
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()
-    number, unit = re.fullmatch(r"\s*(-?\d+)([kmgtp]?)b?\s*", setting).groups()
-    limit = int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-    files = table.inputFiles()
+    spark, files = table.sparkSession, table.inputFiles()
+    limit = _byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
     if not files:
         return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-    sizes = (Folder(spark, unquote(file)).size() for file in files)
-    return all(total <= limit for total in itertools.accumulate(sizes))
+    return all(total <= limit for total in itertools.accumulate(_sizes(spark, files)))
+
+
+def on_all_cores(table: DataFrame) -> DataFrame:
+    """Deal out the rows of a stored table that would leave most cores idle during a costly write.
+
+    A Parquet file is split only between its row groups, which are about as large as a split. A
+    table with enough of those, one too small to gain, and any frame but a plain scan are returned
+    as they are, so at most half a split per core is ever shuffled. The rows' order is not kept.
+    """
+    spark, files = table.sparkSession, table.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    is_scan = table._jdf.queryExecution().analyzed().children().isEmpty()
+    if not is_scan or 2 * len(files) > cores:
+        return table
+    sizes = list(_sizes(spark, files))
+    split_bytes = _byte_setting(spark, "spark.sql.files.maxPartitionBytes")
+    busy = sum(math.ceil(size / split_bytes) for size in sizes)
+    tasks = min(cores, sum(sizes) // _LEAST_TASK_BYTES)
+    return table.repartition(tasks) if 0 < 2 * busy <= tasks else table
 
 
 @contextmanager
@@ -118,6 +137,16 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [step.result() for step in running]
 
 
+def _byte_setting(spark: SparkSession, name: str) -> int:
+    setting = spark.conf.get(name).lower()
+    number, unit = re.fullmatch(r"\s*(-?\d+)([kmgtp]?)b?\s*", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
+def _sizes(spark: SparkSession, files: list[str]) -> Iterator[int]:
+    return (Folder(spark, unquote(file)).size() for file in files)
+
+
 def _scratch_path(spark: SparkSession) -> str:
     with _setup_lock:
         scratch = _scope.get() or _application_scratch(spark, shared_folder(spark))

@@ -24,7 +24,7 @@ from claimsieve.rules.frequency import burst_patients
 from claimsieve.rules.provider import provider_stats
 from claimsieve.sources.tables import read_claims, read_tables
 from claimsieve.sources.upserts import UpsertTable
-from claimsieve.sources.workspace import materialize
+from claimsieve.sources.workspace import materialize, on_all_cores
 from tests.support.books import claim, day
 from tests.support.comparison import assert_same_table
 from tests.support.plans import UNAIDED, largest_share, metric_totals, plan_of
@@ -93,6 +93,20 @@ def test_a_flagged_only_report_opens_only_the_flagged_files(spark, sample_dir, t
     assert_same_table(kpis, portfolio_kpis(snapshot, filters))
 
 
+def test_only_a_table_that_would_leave_most_cores_idle_is_dealt_out(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(cores * 80_000, numPartitions=cores).select(F.xxhash64("id").alias("noise"))
+    one_file = materialize(rows.coalesce(1))
+    dealt = materialize(on_all_cores(one_file))
+    assert len(dealt.inputFiles()) == cores
+    assert dealt.count() == rows.count() and dealt.exceptAll(rows).isEmpty()
+    grown = spark.range(10**12).join(one_file, F.col("id") == F.col("noise"), "left")
+    for table in (rows, grown, *map(materialize, [rows, rows.limit(9), rows.limit(0)])):
+        assert on_all_cores(table) is table
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "512k"}):
+        assert on_all_cores(one_file) is one_file
+
+
 def test_only_possible_outliers_are_copied_for_each_filter(spark, sample_dir):
     claims, filters = read_tables(spark, sample_dir, "claims", "saved_filters")
     scored = materialize(score_claims(claims))

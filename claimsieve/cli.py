@@ -2,6 +2,7 @@
 
 import argparse
 import dataclasses
+import functools
 import inspect
 from collections.abc import Callable, Sequence
 
@@ -41,6 +42,13 @@ from claimsieve.synthetic import dimensions
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
+_DATE_FORMAT = {
+    "action": "append",
+    "default": [],
+    "metavar": "PATTERN",
+    "help": "how CSV files write dates that do not begin with the year, as 'd/M/yyyy'; repeatable",
+}
+
 
 def generate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write a labelled set of invented claims as CSV."""
@@ -62,7 +70,8 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def screen(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Screen CSV files by their own headers; store the scored claims and the broken records."""
-    job = screen_deliveries if args.fixed_layout else screen_claim_files
+    by_header = functools.partial(screen_claim_files, date_formats=args.date_format)
+    job = screen_deliveries if args.fixed_layout else by_header
     stored = job(spark, claim_files(spark, args.files), args.output, _thresholds(args))
     if broken := stored.read("rejects").count():
         print(f"{broken} records cannot be read; they are in the table 'rejects' of {args.output}")
@@ -228,6 +237,7 @@ def build_parser() -> argparse.ArgumentParser:
                 sub.add_argument(option, type=field.type, default=field.default, help="%(default)s")
         if "claims" in paths.split():
             sub.add_argument("--csv", action="store_true", help="the claims are CSV, not Parquet")
+            sub.add_argument("--date-format", **_DATE_FORMAT)
         if name.startswith("stream-"):
             sub.add_argument("--every", help="keep running, with batches as often as '5 minutes'")
         return sub
@@ -240,7 +250,9 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{option}", type=int, default=default, help="%(default)s")
 
     sub = add(screen, "files output", *billing, *bursts, aliases=["screen-files"])
-    sub.add_argument(
+    layout = sub.add_mutually_exclusive_group()
+    layout.add_argument("--date-format", **_DATE_FORMAT)
+    layout.add_argument(
         "--fixed-layout",
         action="store_true",
         help="ignore headers: every line has the columns of the claims table, in their order",
@@ -288,7 +300,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _claims(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.csv:
-        return read_claims_csv(spark, claim_files(spark, args.claims))
+        files = claim_files(spark, args.claims)
+        return read_claims_csv(spark, files, date_formats=args.date_format)
     return spark.read.parquet(args.claims)
 
 

@@ -1,5 +1,6 @@
 """Scoring claims and keeping the result as a snapshot that all reports share."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,7 @@ def screen_claim_files(
     thresholds: Thresholds = THRESHOLDS,
     *,
     visit_times: bool | None = None,
+    date_formats: Sequence[str] = (),
 ) -> Commit:
     """Screen an ordinary CSV file, or a folder of them, each laid out as its own header says.
 
@@ -63,7 +65,7 @@ def screen_claim_files(
     that is an error.
     """
     with scratch_scope(spark):
-        records = read_by_header(spark, path, visit_times=visit_times)
+        records = read_by_header(spark, path, visit_times=visit_times, date_formats=date_formats)
         claims, rejects = readable_claims(records), broken_records(records)
         return _publish_screening(claims, rejects, path, folder, thresholds)
 

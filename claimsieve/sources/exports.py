@@ -1,6 +1,7 @@
 """CSV exports that read back exactly, whatever the text holds."""
 
 import warnings
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,9 @@ def claim_files(spark: SparkSession, path: str) -> str:
     return f"{exports[-1].path}/claims" if exports else path
 
 
-def read_claims_csv(spark: SparkSession, path: str, *, strict: bool = False) -> DataFrame:
+def read_claims_csv(
+    spark: SparkSession, path: str, *, strict: bool = False, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Read the claims in a folder's current export, or in any CSV file or folder.
 
     Other files than exports give the claims that `read_by_header` finds in them. Records that it
@@ -48,7 +51,7 @@ def read_claims_csv(spark: SparkSession, path: str, *, strict: bool = False) ->
     """
     if (export := claim_files(spark, path)) != path:
         return read_csv(spark, export, CLAIM_SCHEMA)
-    records = read_by_header(spark, path)
+    records = read_by_header(spark, path, date_formats=date_formats)
     if reasons := dict(broken_records(records).groupBy("reason").count().collect()):
         complaint = f"{sum(reasons.values())} records in {path} cannot be read: {reasons}"
         if strict:

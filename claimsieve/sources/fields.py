@@ -1,6 +1,7 @@
 """The fields of CSV records as column expressions: splitting, quoting, and reading their types."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -87,11 +88,13 @@ def typed_field(text: Column, field: StructField) -> Column:
     return F.when(readable, value)
 
 
-def date_and_time(text: Column) -> Column:
+def date_and_time(text: Column, formats: Sequence[str] = ()) -> Column:
     """A date, with or without a time of day, as a timestamp without a zone; null if unreadable.
 
     A bare date means midnight. A time with an offset is moved to UTC, so that spans between such
-    times are elapsed time. Dates that do not begin with the year are ambiguous, and are not read.
+    times are elapsed time. Dates that do not begin with the year are ambiguous, so they are read
+    only by `formats`: datetime patterns of Spark, such as `d/M/yyyy[ H:mm]`. Those are tried first,
+    in their order.
     """
 
     def local(written: Column) -> Column:
@@ -101,9 +104,21 @@ def date_and_time(text: Column) -> Column:
     clock, offset = (F.regexp_extract(text, zoned, group) for group in (1, 2))
     in_utc = F.convert_timezone(offset, F.lit("UTC"), local(clock))
     plain = rf"\A{_DAY}(?:{_TIME})?\z"
-    return F.when(text.rlike(plain), local(text)).when(text.rlike(zoned), in_utc)
+    year_first = F.when(text.rlike(plain), local(text)).when(text.rlike(zoned), in_utc)
+    return F.coalesce(*[_in_format(text, pattern) for pattern in formats], year_first)
 
 
 def computed_once(value: Column) -> Column:
     """The value behind a generator, so that later filters use it instead of computing it again."""
     return F.explode(F.array(value))
+
+
+def _in_format(text: Column, pattern: str) -> Column:
+    """Read by a pattern, without the session's zone, which may skip an hour for summer time.
+
+    The text is given the offset of UTC. If it fails only for that, it has another one of its own.
+    """
+    as_utc = F.try_to_timestamp(F.concat(text, F.lit("|Z")), F.lit(f"{pattern}|X"))
+    instant = F.coalesce(as_utc, F.try_to_timestamp(text, F.lit(pattern)))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)

@@ -6,6 +6,7 @@ of column positions, so files of any number of layouts share a single scan.
 
 import dataclasses
 from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,12 @@ _REQUIRED = dataclasses.astuple(COLUMNS)
 
 
 def read_by_header(
-    spark: SparkSession, path: str, *, visit_times: bool | None = None, most_lines: int = 100_000
+    spark: SparkSession,
+    path: str,
+    *,
+    visit_times: bool | None = None,
+    date_formats: Sequence[str] = (),
+    most_lines: int = 100_000,
 ) -> DataFrame:
     """Store each record of a file or folder: `file_name`, `line_no`, `claim`, `reason`, `record`.
 
@@ -40,7 +46,8 @@ def read_by_header(
     other text is kept exactly, with the line breaks of a record of up to `most_lines` lines.
 
     Visits are timestamps if any readable record gives a time of day, and dates otherwise. Set
-    `visit_times` to have either type whatever the files hold.
+    `visit_times` to have either type whatever the files hold. Dates begin with the year, or else
+    follow one of the `date_formats`; see `date_and_time`.
 
     A record that cannot be read has its text in `record`, and the `reason` `unclosed_quote`,
     `field_count`, `claim_amount` or `visit_date`. It costs no other record. Any other unreadable
@@ -54,7 +61,7 @@ def read_by_header(
         files = CsvFiles(spark, path)
         layouts, fields = _layouts(files.headers())
         records = matching(files.records(most_lines), layouts, "layout")
-        return _as_claims(records.where(F.col("record") != F.col("header")), fields)
+        return _as_claims(records.where(F.col("record") != F.col("header")), fields, date_formats)
 
     records = materialize_step(spark, parse)
     if visit_times is None:
@@ -107,11 +114,11 @@ def _check_header(layout: Row) -> None:
         raise ValueError(f"the header of {file} repeats {', '.join(repeated)}")
 
 
-def _as_claims(records: DataFrame, fields: list[StructField]) -> DataFrame:
+def _as_claims(records: DataFrame, fields: list[StructField], formats: Sequence[str]) -> DataFrame:
     record = F.col("record")
     numbers = {field.name: number for number, field in enumerate(fields)}
     texts = {f"text_{n}": text_at("fields", F.get("places", n)) for n in numbers.values()}
-    values = {f"value_{n}": _value(F.col(f"text_{n}"), own) for n, own in enumerate(fields)}
+    values = {f"value_{n}": _value(f"text_{n}", own, formats) for n, own in enumerate(fields)}
     reason = F.when(ends_inside_quotes(record), "unclosed_quote")
     reason = reason.when(F.size("fields") != F.col("width"), "field_count")
     for name in (COLUMNS.amount, COLUMNS.visit):
@@ -119,6 +126,7 @@ def _as_claims(records: DataFrame, fields: list[StructField]) -> DataFrame:
         reason = reason.when(is_unreadable, name)
     claim = {name: F.col(f"value_{number}") for name, number in numbers.items()}
     claim[COLUMNS.amount] = F.nanvl(claim[COLUMNS.amount], F.lit(None))
+    visit, written = claim[COLUMNS.visit], F.col(f"text_{numbers[COLUMNS.visit]}")
     return (
         records.withColumn("fields", field_texts(record))
         .withColumns(texts)
@@ -130,12 +138,13 @@ def _as_claims(records: DataFrame, fields: list[StructField]) -> DataFrame:
             F.struct(*[value.alias(name) for name, value in claim.items()]).alias("claim"),
             "reason",
             F.when(F.isnotnull("reason"), record).alias("record"),
-            F.col(f"text_{numbers[COLUMNS.visit]}").contains(":").alias("has_time"),
+            (written.contains(":") | (visit != visit.cast("date"))).alias("has_time"),
         )
     )
 
 
-def _value(text: Column, field: StructField) -> Column:
+def _value(text: str, field: StructField, formats: Sequence[str]) -> Column:
     if field.dataType != DateType():
-        return typed_field(text, field)
-    return date_and_time(text) if field.name == COLUMNS.visit else date_and_time(text).cast("date")
+        return typed_field(F.col(text), field)
+    moment = date_and_time(F.col(text), formats)
+    return moment if field.name == COLUMNS.visit else moment.cast("date")

@@ -89,11 +89,14 @@ def settle(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
     """Store what a step returns in the shared folder, and free the disk that it used on the way.
 
     Everything that a step computes ends in a stored table, so its shuffle files are released after
-    each write instead of whenever the next garbage collection finds them.
+    each write instead of whenever the next garbage collection finds them. Spark offers that only
+    for a whole session, so other threads' finished queries release theirs too while a step runs. A
+    session that has `_RELEASE_SHUFFLES` set, to either value, is left as it is.
     """
-    earlier = spark.conf.get(_RELEASE_SHUFFLES, "false")
+    if spark.conf.get(_RELEASE_SHUFFLES, None) is not None:
+        return materialize_step(spark, step)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         return materialize_step(spark, step)
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, earlier)
+        spark.conf.unset(_RELEASE_SHUFFLES)

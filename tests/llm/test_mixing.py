@@ -1,4 +1,4 @@
-"""Targets worked by hand, rates against their optimality conditions, and the rounding's error."""
+"""Targets and rates by hand, by bisection and by their optimality, and the rounding's error."""
 
 import random
 
@@ -60,6 +60,36 @@ def test_rates_are_one_exponential_tilt_that_meets_the_target(sources, name):
     assert own.rate.to_numpy() == pytest.approx(np.exp(np.minimum(tilt * own["size"], np.log(3))))
 
 
+def bisected(rising, wanted, low, high):
+    for _ in range(200):
+        middle = (low + high) / 2
+        low, high = (middle, high) if rising(middle).sum() < wanted else (low, middle)
+    return rising(high)
+
+
+def bisected_tokens(sizes, target):
+    most = np.log(3)
+    return bisected(lambda tilt: sizes * np.exp(np.minimum(tilt * sizes, most)), target, -9, 9)
+
+
+def test_targets_and_rates_equal_those_found_by_bisection(spark):
+    chance = np.random.default_rng(0)
+    sizes = [chance.integers(1, 400, count) for count in (300, 1, 2, 9, 25, 60, 14)]
+    shares, totals = np.array([1, 2, 3, 1, 2, 3, 1.0]), np.array([own.sum() for own in sizes])
+    targets = bisected(lambda level: np.minimum(level * shares, 3 * totals), totals.sum(), 0, 1e9)
+    at_once = shares / shares.sum() * totals.sum() >= 3 * totals
+    assert 0 < at_once.sum() < (targets == 3 * totals).sum()
+    expected = [
+        (str(source), int(size), targets[source], tokens / size)
+        for source, own in enumerate(sizes)
+        for size, tokens in zip(own, bisected_tokens(own, targets[source]))
+    ]
+    docs = table(spark, [(n, *row[:2]) for n, row in enumerate(expected)], SIZED)
+    weights = table(spark, [(str(n), share) for n, share in enumerate(shares.tolist())], WEIGHTS)
+    found = tuples(Mix(docs, F.col("tokens"), weights).decisions(), "doc_id", "target", "rate")
+    assert np.array(found)[:, 1:] == pytest.approx(np.array([row[2:] for row in expected]), 1e-3)
+
+
 def test_copies_round_the_rates_and_end_near_the_target(sources):
     for own in sources.values():
         assert own.copies.between(np.floor(own.rate), np.ceil(own.rate)).all()

@@ -1,5 +1,6 @@
 """Folding, matching and learning. The insults and their disguises are made up for the tests."""
 
+import itertools
 import random
 
 import pytest
@@ -100,6 +101,16 @@ def test_unknown_insults_are_learned_with_their_unseen_forms(spark):
     assert tuples(held_out, "doc_id", "predicted") == [(n, n % 5 == 0) for n in range(300, 450)]
 
 
+def test_every_entry_that_the_examples_support_is_learned(spark):
+    insults = list(map("".join, itertools.product("bcdfghjkmnpqr", repeat=4)))[:21_000]
+    texts = [" ".join(insults[n::4_200]) + "." * dots for n in range(4_200) for dots in range(8)]
+    clean = [" ".join(str(10**9 + n) for n in range(1_000)) + "." * dots for dots in range(300)]
+    docs = documents(spark, list(enumerate(texts + clean)))
+    labels = docs.select("doc_id", (docs.doc_id < len(texts)).alias("toxic"))
+    model = ToxicityModel({}, ()).fit(docs, labels)
+    assert {entry.rstrip("*") for entry in model.weights} >= set(insults)
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1)]])
 def test_without_both_kinds_of_example_the_model_stays_as_it_is(spark, labels):
     docs = documents(spark, [(1, "some words")])

@@ -48,6 +48,11 @@ _DATE_FORMAT = {
     "metavar": "PATTERN",
     "help": "how CSV files write dates that do not begin with the year, as 'd/M/yyyy'; repeatable",
 }
+_NO_QUOTED_RECORDS = {
+    "dest": "quoted_records",
+    "action": "store_false",
+    "help": "a line with all fields is a record of its own, even between two quotes",
+}
 
 
 def generate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -70,7 +75,7 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def screen(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Screen CSV files by their own headers; store the scored claims and the broken records."""
-    by_header = functools.partial(screen_claim_files, date_formats=args.date_format)
+    by_header = functools.partial(screen_claim_files, **_csv_options(args))
     job = screen_deliveries if args.fixed_layout else by_header
     stored = job(spark, claim_files(spark, args.files), args.output, _thresholds(args))
     if broken := stored.read("rejects").count():
@@ -238,6 +243,7 @@ def build_parser() -> argparse.ArgumentParser:
         if "claims" in paths.split():
             sub.add_argument("--csv", action="store_true", help="the claims are CSV, not Parquet")
             sub.add_argument("--date-format", **_DATE_FORMAT)
+            sub.add_argument("--no-quoted-records", **_NO_QUOTED_RECORDS)
         if name.startswith("stream-"):
             sub.add_argument("--every", help="keep running, with batches as often as '5 minutes'")
         return sub
@@ -250,6 +256,7 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{option}", type=int, default=default, help="%(default)s")
 
     sub = add(screen, "files output", *billing, *bursts, aliases=["screen-files"])
+    sub.add_argument("--no-quoted-records", **_NO_QUOTED_RECORDS)
     layout = sub.add_mutually_exclusive_group()
     layout.add_argument("--date-format", **_DATE_FORMAT)
     layout.add_argument(
@@ -300,11 +307,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _claims(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.csv:
-        files = claim_files(spark, args.claims)
-        return read_claims_csv(spark, files, date_formats=args.date_format)
+        return read_claims_csv(spark, claim_files(spark, args.claims), **_csv_options(args))
     return spark.read.parquet(args.claims)
 
 
+def _csv_options(args: argparse.Namespace) -> dict[str, object]:
+    return {"date_formats": args.date_format, "quoted_records": args.quoted_records}
+
+
 def _invented_scheme(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
     employers = dimensions.make_employers(spark, args.employers)
     return [

@@ -56,6 +56,7 @@ def screen_claim_files(
     *,
     visit_times: bool | None = None,
     date_formats: Sequence[str] = (),
+    quoted_records: bool = True,
 ) -> Commit:
     """Screen an ordinary CSV file, or a folder of them, each laid out as its own header says.
 
@@ -65,7 +66,13 @@ def screen_claim_files(
     that is an error.
     """
     with scratch_scope(spark):
-        records = read_by_header(spark, path, visit_times=visit_times, date_formats=date_formats)
+        records = read_by_header(
+            spark,
+            path,
+            visit_times=visit_times,
+            date_formats=date_formats,
+            quoted_records=quoted_records,
+        )
         claims, rejects = readable_claims(records), broken_records(records)
         return _publish_screening(claims, rejects, path, folder, thresholds)
 

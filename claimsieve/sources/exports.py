@@ -41,7 +41,12 @@ def claim_files(spark: SparkSession, path: str) -> str:
 
 
 def read_claims_csv(
-    spark: SparkSession, path: str, *, strict: bool = False, date_formats: Sequence[str] = ()
+    spark: SparkSession,
+    path: str,
+    *,
+    strict: bool = False,
+    date_formats: Sequence[str] = (),
+    quoted_records: bool = True,
 ) -> DataFrame:
     """Read the claims in a folder's current export, or in any CSV file or folder.
 
@@ -51,7 +56,7 @@ def read_claims_csv(
     """
     if (export := claim_files(spark, path)) != path:
         return read_csv(spark, export, CLAIM_SCHEMA)
-    records = read_by_header(spark, path, date_formats=date_formats)
+    records = read_by_header(spark, path, date_formats=date_formats, quoted_records=quoted_records)
     if reasons := dict(broken_records(records).groupBy("reason").count().collect()):
         complaint = f"{sum(reasons.values())} records in {path} cannot be read: {reasons}"
         if strict:

@@ -5,6 +5,7 @@ of column positions, so files of any number of layouts share a single scan.
 """
 
 import dataclasses
+import warnings
 from collections import Counter
 from collections.abc import Sequence
 
@@ -37,6 +38,7 @@ def read_by_header(
     visit_times: bool | None = None,
     date_formats: Sequence[str] = (),
     most_lines: int = 100_000,
+    quoted_records: bool = True,
 ) -> DataFrame:
     """Store each record of a file or folder: `file_name`, `line_no`, `claim`, `reason`, `record`.
 
@@ -53,6 +55,12 @@ def read_by_header(
     `field_count`, `claim_amount` or `visit_date`. It costs no other record. Any other unreadable
     value is null, so that a column which the rules do not read never decides which claims they see.
 
+    An unclosed quote that a later stray quote happens to close is valid CSV, and makes the records
+    between them part of a text. So `enclosed` counts a record's inner lines that have as many
+    fields as the header, and a warning names the first record with any. If no text in the files
+    quotes whole records, turn `quoted_records` off to have those lines read as records. Texts with
+    other line breaks stay whole either way.
+
     A header that lacks one of the five columns that the rules read, names a column twice or spans
     several lines is a ValueError. Empty files, blank lines and repeats of a header are passed over.
     """
@@ -60,10 +68,11 @@ def read_by_header(
     def parse() -> DataFrame:
         files = CsvFiles(spark, path)
         layouts, fields = _layouts(files.headers())
-        records = matching(files.records(most_lines), layouts, "layout")
+        records = matching(files.records(most_lines, quoted_records), layouts, "layout")
         return _as_claims(records.where(F.col("record") != F.col("header")), fields, date_formats)
 
     records = materialize_step(spark, parse)
+    _warn_of_enclosed(records)
     if visit_times is None:
         visit_times = not records.where(F.col("has_time") & F.isnull("reason")).isEmpty()
     visit = F.col("claim")[COLUMNS.visit].cast("timestamp_ntz" if visit_times else "date")
@@ -78,7 +87,19 @@ def readable_claims(records: DataFrame) -> DataFrame:
 
 def broken_records(records: DataFrame) -> DataFrame:
     """The other records of `read_by_header`, with their file, line and reason."""
-    return records.where(F.isnotnull("reason")).drop("claim")
+    return records.where(F.isnotnull("reason")).drop("claim", "enclosed")
+
+
+def _warn_of_enclosed(records: DataFrame) -> None:
+    enclosing = records.where(F.col("enclosed") > 0)
+    lines, first = enclosing.agg(F.sum("enclosed"), F.min(F.struct("file_name", "line_no"))).first()
+    if lines:
+        warnings.warn(
+            f"{lines} lines that could be records were read as quoted text, first in the record at "
+            f"line {first.line_no} of {first.file_name}. If a quote was left open there, read the "
+            "files with quoted_records=False or --no-quoted-records.",
+            stacklevel=3,
+        )
 
 
 def _layouts(headers: DataFrame) -> tuple[DataFrame, list[StructField]]:
@@ -138,6 +159,7 @@ def _as_claims(records: DataFrame, fields: list[StructField], formats: Sequence[
             F.struct(*[value.alias(name) for name, value in claim.items()]).alias("claim"),
             "reason",
             F.when(F.isnotnull("reason"), record).alias("record"),
+            "enclosed",
             (written.contains(":") | (visit != visit.cast("date"))).alias("has_time"),
         )
     )

@@ -11,8 +11,10 @@ quotes would shift that count for the rest of the file, so it starts anew at eac
 It runs backwards, since a cut record looks like the beginning of a record and not like an end. All
 other lines are records by themselves, and a broken one therefore costs no other.
 
-Damage that leaves valid CSV cannot be seen: a quote left open in a record's last field, and a stray
-one at the end of a later line, make one record of everything between them.
+Two faults can leave valid CSV: a quote left open in one record, and a stray one at the end of the
+same field of a later record, make one text of everything between them. Its sign is that the text
+encloses lines with as many fields as the header. These are counted, and if the caller knows that no
+text quotes whole records, they make their stretch unsound.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -47,37 +49,53 @@ class CsvFiles:
         layouts = self._splits.where(F.isnotnull("header")).groupBy("layout", "header")
         return layouts.agg(F.min("file_name").alias("file_name"))
 
-    def records(self, most_lines: int) -> DataFrame:
+    def records(self, most_lines: int, quoted_records: bool = True) -> DataFrame:
         """Each `record` without its line ending, with its `file_name`, `line_no` and `layout`.
 
         Headers are among them, and blank lines are not. A quote that stays open for more than
         `most_lines` lines counts as never closed, so no record can grow to the size of its file.
+
+        `enclosed` counts the lines between a record's first and last that could be records too.
+        Without `quoted_records` they are taken for such, and the quote before them as never closed.
         """
-        spans = self._spans(most_lines)
-        lines = self._numbered(self._lines, self._splits, "file_name", "layout")
-        shared = ("file_name", "line_no", "layout")
+        spans = self._spans(most_lines, quoted_records)
+        lines = self._numbered(self._lines, self._splits, "file_name", "layout", "separators")
         if spans is None:
-            return lines.where(~_is_blank()).select(*shared, F.col("text").alias("record"))
+            return _one_per_line(lines)
         members = spans.withColumn("line_no", F.explode(F.sequence("first", "last")))
         lines = attach_rare(lines, (materialize(members), _LINE))
         inner_ending = F.when(F.col("line_no") < F.col("last"), F.col("ending"))
         part = F.struct("line_no", F.concat_ws("", "text", inner_ending).alias("text"))
+        record = F.array_join(F.sort_array(F.collect_list(part))["text"], "")
+        is_inner = F.col("line_no").between(F.col("first") + 1, F.col("last") - 1)
         joined = (
             lines.where(F.isnotnull("first"))
             .groupBy("file", "file_name", "first", "layout")
-            .agg(F.array_join(F.sort_array(F.collect_list(part))["text"], ""))
+            .agg(record, F.count_if(is_inner & _has_all_fields()))
         )
-        single = lines.where(F.isnull("first") & ~_is_blank())
-        return single.select(*shared, F.col("text").alias("record")).union(joined.drop("file"))
+        return _one_per_line(lines.where(F.isnull("first"))).union(joined.drop("file"))
 
-    def _spans(self, most_lines: int) -> DataFrame | None:
+    def _spans(self, most_lines: int, quoted_records: bool) -> DataFrame | None:
         """The `first` and `last` line of each record that has several; None if none can have."""
         splits = self._splits.where("file_has_odd")
         if splits.isEmpty():
             return None
         telling = self._lines.where(F.col("is_odd") | ~F.col("if_continuing").eqNullSafe(0))
         marks = self._numbered(telling, splits, "odd_before", "separators")
-        return _every_second(materialize(_stretches(marks, most_lines)))
+        stretches = materialize(_stretches(marks, most_lines))
+        return _every_second(stretches if quoted_records else self._distrust_enclosing(stretches))
+
+    def _distrust_enclosing(self, stretches: DataFrame) -> DataFrame:
+        """The stretches, of which those around a line with all fields now count as unsound."""
+        second, last_but_one = F.col("first") + 1, F.col("last") - 1
+        inner = stretches.where(F.col("is_sound") & (second <= last_but_one)).select(
+            "file", "stretch", F.explode(F.sequence(second, last_but_one)).alias("line_no")
+        )
+        whole = self._numbered(self._lines, self._splits, "separators").where(_has_all_fields())
+        enclosed = matching(whole, materialize(inner), *_LINE)
+        enclosing = materialize(enclosed.groupBy("file", "stretch").count())
+        is_sound = F.col("is_sound") & F.isnull("count")
+        return attach(stretches, enclosing, "file", "stretch").withColumn("is_sound", is_sound)
 
     @staticmethod
     def _numbered(lines: DataFrame, splits: DataFrame, *facts: str) -> DataFrame:
@@ -89,6 +107,15 @@ def _is_blank() -> Column:
     return (F.col("text") < "!") & (F.btrim("text", F.lit(" \t")) == "")
 
 
+def _has_all_fields() -> Column:
+    return F.size(split_fields(F.col("text"))) == F.col("separators") + 1
+
+
+def _one_per_line(lines: DataFrame) -> DataFrame:
+    record, enclosed = F.col("text").alias("record"), F.lit(0).cast("long").alias("enclosed")
+    return lines.where(~_is_blank()).select("file_name", "line_no", "layout", record, enclosed)
+
+
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each line's `text` and `ending`, and a `serial` that counts on by one within its split."""
     reader, paths = open_files(spark, path)

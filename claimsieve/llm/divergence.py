@@ -7,9 +7,11 @@ depend on the order of summing.
 
 A term's stripe holds its counts in all sources, so its share of every divergence follows from it
 and the sources' totals, with no join between sources. A language's stripes are cut into shards of
-bounded size, and each shard emits only its sums and its leading terms.
+bounded size, and each shard emits only its sums and its leading terms. It does so source by source,
+so no task holds all pairs of sources, however many there are.
 """
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,14 +22,15 @@ from pyspark.sql import functions as F
 
 from claimsieve.llm.corpus import settle
 from claimsieve.llm.stripes import grouped_texts, term_stripes
-from claimsieve.operators.lookup import attach, matching
+from claimsieve.operators.lookup import matching
 from claimsieve.operators.salting import shuffle_partitions
 from claimsieve.sources.workspace import materialize
 
 _FINDINGS = "lang string, source string, part string, item string, value long"
+_SHARD = ("lang", "shard")
 _CELLS_AT_ONCE = 2**18
 
-# A language is spread over all partitions, unless that would leave a shard fewer counts than this.
+# A language is spread over all partitions, unless that would leave a shard less work than this.
 _LEAST_SHARD_CELLS = 2**13
 
 
@@ -57,22 +60,24 @@ def source_divergences(
     if smoothing < 1 or top_terms < 0:
         raise ValueError("smoothing must be at least 1, and top_terms at least 0")
 
-    def emit(stripes: pa.Table, groups: pa.Table) -> pa.Table:
-        shard = _Shard(stripes, groups, smoothing)
-        return pa.concat_tables([*shard.pair_sums(), shard.leading_terms(top_terms)])
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        is_stripe = rows["term"].is_valid()
+        shard = _Shard(rows.filter(is_stripe), rows.filter(pc.invert(is_stripe)), smoothing)
+        for findings in itertools.chain(shard.pair_sums(), [shard.leading_terms(top_terms)]):
+            yield from findings.to_batches()
 
     def audit() -> DataFrame:
         stripes = materialize(term_stripes(docs, min_documents, task_cells))
-        cells = F.sum(F.size("sources"))
-        busy = F.least(F.ceil(cells / _LEAST_SHARD_CELLS), F.lit(shuffle_partitions(docs)))
-        shards = F.greatest(F.ceil(cells / task_cells), busy).alias("shards")
-        languages = materialize(stripes.groupBy("lang").agg(F.count("*").alias("terms"), shards))
+        totals = materialize(_group_totals(docs, stripes))
+        languages = materialize(_languages(stripes, totals, task_cells))
         own_shard = F.pmod(F.xxhash64("term"), "shards")
         every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
         sharded = matching(stripes, languages, "lang").withColumn("shard", own_shard)
-        groups = attach(materialize(_group_totals(docs, stripes)), languages, "lang")
-        groups = groups.fillna({"terms": 0, "shards": 1}).withColumn("shard", every_shard)
-        tasks = sharded.groupBy("lang", "shard").cogroup(groups.groupBy("lang", "shard"))
+        groups = matching(totals, languages, "lang").withColumn("shard", every_shard)
+        rows = sharded.unionByName(groups, allowMissingColumns=True)
+        # A shard's work grows with its sources, so small shards must not be merged into one task.
+        tasks = rows.repartition(shuffle_partitions(docs), *_SHARD).groupBy(*_SHARD)
         return _ranked(tasks.applyInArrow(emit, _FINDINGS), top_terms)
 
     return settle(docs.sparkSession, audit)
@@ -94,6 +99,17 @@ def _group_totals(docs: DataFrame, stripes: DataFrame) -> DataFrame:
     return listed.union(counted).groupBy("lang", "source").agg(F.sum("count").alias("total"))
 
 
+def _languages(stripes: DataFrame, totals: DataFrame, task_cells: int) -> DataFrame:
+    """Per language: its kept `terms`, and enough `shards` for its counts and its pairs."""
+    rows = stripes.select("lang", F.size("sources").alias("cells"))
+    rows = rows.unionByName(totals.select("lang", "source"), allowMissingColumns=True)
+    cells = F.coalesce(F.sum("cells"), F.lit(0))
+    work = F.greatest(cells, F.count("source") * F.count("source"))
+    busy = F.least(F.ceil(work / _LEAST_SHARD_CELLS), F.lit(shuffle_partitions(stripes)))
+    shards = F.greatest(F.ceil(cells / task_cells), busy)
+    return rows.groupBy("lang").agg(F.count("cells").alias("terms"), shards.alias("shards"))
+
+
 def _ranked(findings: DataFrame, top_terms: int) -> DataFrame:
     """Sum the shards' findings. A sum for a pair of sources counts for both of them."""
     is_pair = F.col("part") == "pair"
@@ -118,7 +134,7 @@ class _Shard:
     """Some stripes of a language as a sparse matrix of weights: terms by all of its sources."""
 
     def __init__(self, stripes: pa.Table, groups: pa.Table, smoothing: int) -> None:
-        stripes = stripes.sort_by("term")
+        stripes, groups = stripes.sort_by("term"), groups.sort_by("source")
         self._language = groups.slice(0, 1).to_pylist()[0]
         self._terms, self._sources = stripes["term"], groups["source"].combine_chunks()
         self._widths = pc.list_value_length(stripes["sources"]).to_numpy().astype(np.int64)
@@ -138,23 +154,24 @@ class _Shard:
     def pair_sums(self) -> Iterator[pa.Table]:
         """Parts of the divergences, each under one of its pair's two sources.
 
-        The first shard gives what a pair would have if neither source used any term. Each term that
-        one of them does use then corrects that, under the first source that uses it.
+        The shards take turns to give what a source's pairs would have if nobody used any term. Each
+        term that one of a pair does use then corrects that, under the first source that uses it.
         """
         everyone = np.arange(len(self._sources))
         by_source = np.argsort(self._columns, kind="stable")
         ends = np.searchsorted(self._columns[by_source], everyone[1:])
         step = max(1, _CELLS_AT_ONCE // len(everyone))
-        terms = self._language["terms"] if self._language["shard"] == 0 else 0
+        has_turn = everyone % self._language["shards"] == self._language["shard"]
         for source, cells in enumerate(np.split(by_source, ends)):
             unused = _difference(self._unused_weights[source], self._unused_weights)
             is_later = everyone > source
-            sums = terms * unused * is_later
+            is_opened = is_later & has_turn[source]
+            sums = self._language["terms"] * unused * is_opened
             for start in range(0, len(cells), step):
                 weights, is_used = self._dense(self._rows[cells[start : start + step]])
                 corrections = _difference(weights[:, [source]], weights) - unused
                 sums += corrections.sum(axis=0, where=is_later | ~is_used)
-            others = np.flatnonzero((sums != 0) | (is_later & (self._language["shard"] == 0)))
+            others = np.flatnonzero((sums != 0) | is_opened)
             own = np.full(len(others), source)
             yield self._findings("pair", own, self._sources.take(others), sums[others])
 

@@ -82,6 +82,16 @@ def test_spills_shards_and_batches_change_nothing(spark, rows):
     assert tuples(found) == audit_by_hand(rows[:-1], 2, 3)
 
 
+def test_many_sources_are_shared_out_even_where_shards_have_no_stripe(spark):
+    texts = {"en": ["a b", "a a c", "b", ""], "fr": ["1 + 2"]}
+    rows = [
+        (number, own[number % len(own)], lang, f"host {number % 130}")
+        for lang, own in texts.items()
+        for number in range(300)
+    ]
+    assert tuples(source_divergences(documents(spark, rows))) == audit_by_hand(rows, 10, 10)
+
+
 def test_a_stripe_counts_documents_once_and_uses_by_source(spark):
     docs = documents(spark, [(1, "A a,b", "en", "x"), (1, "A a,b", "en", "x"), (2, "a", "en", "y")])
     stripes = {

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from claimsieve.llm.corpus import read_corpus_table
+from claimsieve.llm.packing import assemble_sequences
 from claimsieve.llm.queries import best_fit_pieces
 from claimsieve.llm.residual_packing import best_fit, pack_hierarchically, split_documents
 from tests.llm.support import documents, in_order, prose, table, tuples, with_clashing_columns
@@ -72,6 +73,18 @@ def test_only_long_documents_are_cut_and_their_first_piece_is_the_short_one(spar
     fills_of(placed, 16)
 
 
+def test_every_document_can_be_read_back_from_the_assembled_sequences(spark):
+    rows = [(number, prose(number % 23, number)) for number in range(80)]
+    pieces = split_documents(documents(spark, rows), capacity=32)
+    placed = pack_hierarchically(pieces, 32, task_items=16, fan_in=4)
+    found = [
+        (own.doc_id, own.start, bytes(sequence.ids[4 * own.offset :][: 4 * own.length]))
+        for sequence in assemble_sequences(placed, 32, pad_id=2).collect()
+        for own in sequence.pieces
+    ]
+    assert sorted(found) == [piece[::2] for piece in pieces_by_hand(rows, 32)]
+
+
 def test_a_tree_of_small_tasks_packs_almost_as_tightly_as_one_task(spark):
     chance = random.Random(2)
     lengths = sorted(min(100, math.ceil(chance.lognormvariate(3, 1))) for _ in range(3_000))

@@ -31,13 +31,14 @@ def box_stats(scored: DataFrame, saved_filters: DataFrame) -> DataFrame:
         .groupBy(*_FILTER_BOX, "claim_amount")
         .agg(F.sum("count").alias("claims"))
     )
+    [largest_box] = amounts.groupBy(*_FILTER_BOX).count().agg(F.max("count")).first()
     quantiles = exact_quantiles(
         amounts,
         _FILTER_BOX,
         "claim_amount",
         {**QUARTILES, "median": 0.5},
         weight="claims",
-        known_rows=amounts.count(),
+        known_rows=largest_box or 0,
     )
     within_reach = F.when(~outside("claim_amount", **fences(WHISKER_REACH)), F.col("claim_amount"))
     return (

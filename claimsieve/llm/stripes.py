@@ -20,7 +20,7 @@ from claimsieve.llm.corpus import or_empty, project
 _STRIPES = "lang string, term string, documents long, sources array<string>, counts array<long>"
 _KEY = ["lang", "term"]
 
-_BYTES_AT_ONCE = 8 * 2**20
+_BYTES_AT_ONCE = 2 * 2**20
 
 # Per byte of UTF-8: A to Z in lower case, a space for the rest of ASCII, and any other unchanged.
 _FOLDED = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256)).lower()
@@ -49,14 +49,18 @@ def term_stripes(
 
 
 def _fold(batches: Iterator[pa.RecordBatch], spill_cells: int) -> Iterator[pa.RecordBatch]:
-    held = None
+    """Lots are small, and are added several at a time, since that goes through all held cells."""
+    held, waiting = [], []
     for lot in itertools.chain.from_iterable(map(_lots, batches)):
-        held = _cells_of_documents(lot) if held is None else _added(held, _cells_of_documents(lot))
-        if held.num_rows >= spill_cells:
-            yield from _batches(_stripes(held))
-            held = None
-    if held is not None:
-        yield from _batches(_stripes(held))
+        waiting.append(_cells_of_documents(lot))
+        if sum(map(len, waiting)) >= spill_cells // 4:
+            held, waiting = [_added(*held, *waiting)], []
+            if len(held[0]) >= spill_cells:
+                yield from _batches(_stripes(held.pop()))
+    if held or waiting:
+        yield from _batches(_stripes(_added(*held, *waiting)))
+    del held, waiting
+    _release_memory()
 
 
 def _merge(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iterator[pa.RecordBatch]:
@@ -74,6 +78,7 @@ def _merge(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iterator[pa
         yield from finished(cells.filter(pc.invert(is_last)))
     for cells in waiting:
         yield from finished(cells)
+    _release_memory()
 
 
 def _lots(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -97,19 +102,15 @@ def _cells_of_documents(lot: pa.RecordBatch) -> pa.Table:
     firsts: dict[tuple[str, str], int] = {}
     groups = zip(lot["lang"].to_pylist(), lot["source"].to_pylist())
     first_of = np.array([firsts.setdefault(group, row) for row, group in enumerate(groups)])
-    sums = _aggregate(
-        pa.table({"term": term, "group": first_of[owner], "count": counts}),
-        ["term", "group"],
-        documents=("count", "count"),
-        count=("count", "sum"),
-    )
+    order, starts = _runs(term * len(lot) + first_of[owner])
+    term, owner = term[order[starts]], owner[order[starts]]
     cells = pa.table(
         {
-            "lang": lot["lang"].take(sums["group"]),
-            "term": terms.dictionary.take(sums["term"]),
-            "source": lot["source"].take(sums["group"]),
-            "documents": sums["documents"],
-            "count": sums["count"],
+            "lang": lot["lang"].take(owner),
+            "term": terms.dictionary.take(term),
+            "source": lot["source"].take(owner),
+            "documents": np.diff(starts, append=len(order)),
+            "count": np.add.reduceat(counts[order], starts),
         }
     )
     return cells.filter(pc.not_equal(cells["term"], ""))
@@ -129,20 +130,50 @@ def _cells_of_stripes(stripes: pa.RecordBatch) -> pa.Table:
     )
 
 
-def _added(*cells: pa.Table) -> pa.Table:
-    sums = {name: (name, "sum") for name in ("documents", "count")}
-    return _aggregate(pa.concat_tables(cells), [*_KEY, "source"], **sums)
+def _added(*parts: pa.Table) -> pa.Table:
+    """One cell per language, term and source, with those of a stripe side by side."""
+    cells, names = pa.concat_tables(parts), [*_KEY, "source"]
+    numbers, sizes = zip(*[_hashed(cells[name]) for name in names])
+    _release_memory()
+    order, starts = _runs(np.ravel_multi_index(numbers, sizes))
+    added = cells.select(names).take(order[starts])
+    for name in ("documents", "count"):
+        added = added.append_column(name, [np.add.reduceat(cells[name].to_numpy()[order], starts)])
+    return added
 
 
 def _stripes(cells: pa.Table) -> pa.Table:
-    lists = {"sources": ("source", "list"), "counts": ("count", "list")}
-    return _aggregate(cells, _KEY, documents=("documents", "sum"), **lists)
+    """The stripes of cells that have been `_added`."""
+    is_first = np.arange(len(cells)) == 0
+    for name in _KEY:
+        is_first[1:] |= pc.not_equal(cells[name][1:], cells[name][:-1]).to_numpy()
+    starts = np.flatnonzero(is_first)
+    bounds = pa.array(np.append(starts, len(cells)), pa.int32())
+    return pa.table(
+        {
+            **{name: cells[name].take(starts) for name in _KEY},
+            "documents": np.add.reduceat(cells["documents"].to_numpy(), starts),
+            "sources": pa.ListArray.from_arrays(bounds, cells["source"].combine_chunks()),
+            "counts": pa.ListArray.from_arrays(bounds, cells["count"].combine_chunks()),
+        }
+    )
+
+
+def _hashed(texts: pa.ChunkedArray) -> tuple[np.ndarray, int]:
+    """Each text's number in a hash table of them all, and a bound on those numbers."""
+    encoded = texts.combine_chunks().dictionary_encode()
+    return encoded.indices.to_numpy(), len(encoded.dictionary) + 1
+
+
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order in which equal keys lie side by side, and where each key starts in it."""
+    order = np.argsort(keys)
+    return order, np.flatnonzero(np.diff(keys[order], prepend=-1))
 
 
-def _aggregate(rows: pa.Table, keys: list[str], **results: tuple[str, str]) -> pa.Table:
-    """A hash aggregation; each result is given as a column and a function."""
-    found = rows.group_by(keys, use_threads=False).aggregate(list(results.values()))
-    return found.select([*keys, *map("_".join, results.values())]).rename_columns([*keys, *results])
+def _release_memory() -> None:
+    """Arrow keeps what was freed, so a reused worker would stay at its largest size."""
+    pa.default_memory_pool().release_unused()
 
 
 def _batches(rows: pa.Table) -> list[pa.RecordBatch]:

@@ -106,5 +106,9 @@ def test_shares_stay_exact_in_a_corpus_of_trillions_of_terms():
     assert billionths(np.array(parts), whole).tolist() == [10**9 * part // whole for part in parts]
 
 
+def test_a_task_that_meets_no_term_gives_no_stripe(spark):
+    assert term_stripes(documents(spark, [(1, None), (2, ""), (3, "1 + 2")])).collect() == []
+
+
 def test_no_documents_give_no_findings(spark):
     assert source_divergences(documents(spark, [])).collect() == []

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.llm.corpus import or_empty, project
+from claimsieve.llm.memory import release_memory
 
 _STRIPES = "lang string, term string, documents long, sources array<string>, counts array<long>"
 _KEY = ["lang", "term"]
@@ -60,7 +61,7 @@ def _fold(batches: Iterator[pa.RecordBatch], spill_cells: int) -> Iterator[pa.Re
     if held or waiting:
         yield from _batches(_stripes(_added(*held, *waiting)))
     del held, waiting
-    _release_memory()
+    release_memory()
 
 
 def _merge(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iterator[pa.RecordBatch]:
@@ -78,7 +79,7 @@ def _merge(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iterator[pa
         yield from finished(cells.filter(pc.invert(is_last)))
     for cells in waiting:
         yield from finished(cells)
-    _release_memory()
+    release_memory()
 
 
 def _lots(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -134,7 +135,7 @@ def _added(*parts: pa.Table) -> pa.Table:
     """One cell per language, term and source, with those of a stripe side by side."""
     cells, names = pa.concat_tables(parts), [*_KEY, "source"]
     numbers, sizes = zip(*[_hashed(cells[name]) for name in names])
-    _release_memory()
+    release_memory()
     order, starts = _runs(np.ravel_multi_index(numbers, sizes))
     added = cells.select(names).take(order[starts])
     for name in ("documents", "count"):
@@ -171,10 +172,5 @@ def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(np.diff(keys[order], prepend=-1))
 
 
-def _release_memory() -> None:
-    """Arrow keeps what was freed, so a reused worker would stay at its largest size."""
-    pa.default_memory_pool().release_unused()
-
-
 def _batches(rows: pa.Table) -> list[pa.RecordBatch]:
     return rows.to_batches(max_chunksize=2**16)

@@ -12,6 +12,8 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from claimsieve.llm.memory import release_memory
+
 # Ids travel as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
@@ -63,6 +65,7 @@ class BatchEncoder:
         encode = self._encode_whole if self._token_bytes is None else self._encode_by_word
         for start, stop in itertools.pairwise([*lots, len(texts)]):
             yield encode(texts[start:stop])
+        release_memory()
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encode = self._tokenizer.encode_batch_fast

@@ -37,9 +37,15 @@ def matching(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     return attach_all(rows, (table, keys), how="inner")
 
 
-def mark(rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
-    """Append `flag`: whether the row's key is in `members`, which lists each key once."""
-    return attach_all(rows, membership(members, key, flag)).withColumn(flag, holds(flag))
+def mark(
+    rows: DataFrame, members: DataFrame, key: str, flag: str, *, is_rare: bool = False
+) -> DataFrame:
+    """Append `flag`: whether the row's key is in `members`, which lists each key once.
+
+    If that `is_rare`, the other rows are not shuffled; see `attach_rare`.
+    """
+    look_up = attach_rare if is_rare else attach_all
+    return look_up(rows, membership(members, key, flag)).withColumn(flag, holds(flag))
 
 
 def attach_all(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:

@@ -10,6 +10,7 @@ import functools
 import json
 import re
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from claimsieve.functions.names import named
 from claimsieve.sources.folders import Folder, OwnFolder
-from claimsieve.sources.workspace import concurrently
+from claimsieve.sources.workspace import PARQUET_OPTIONS, concurrently, small_splits
 
 
 @dataclass(frozen=True)
@@ -142,5 +143,7 @@ def commit_number() -> Column:
 
 def _write(folder: OwnFolder, name: str, table: DataFrame | Partitioned) -> None:
     rows, by = (table.rows, table.by) if isinstance(table, Partitioned) else (table, None)
-    rows.write.parquet(f"{folder.path}/{name}", partitionBy=by)
+    # A task sorts all its rows to write them into subfolders.
+    with small_splits(rows.sparkSession) if by else nullcontext():
+        rows.write.options(**PARQUET_OPTIONS).parquet(f"{folder.path}/{name}", partitionBy=by)
     folder.write_text(f"{name}/{_SCHEMA_FILE}", rows.schema.json())

@@ -25,6 +25,15 @@ _SCRATCH_PREFIX = "claimsieve-scratch"
 # With less of a compressed table than this, a task costs more than it takes off the others.
 _LEAST_TASK_BYTES = 2**19
 
+# A row takes some twenty times more in a sort or a hash table than in Parquet, so a split of this
+# size still fits a task's memory. Files are split between row groups, which are kept to half of it.
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+_SMALL_SPLIT_BYTES = 2**24
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": _SMALL_SPLIT_BYTES // 2}
+
+# Per session, for each open `small_splits` block: the setting that it found.
+_found_splits: dict[SparkSession, list[str | None]] = {}
+
 _scope: contextvars.ContextVar[OwnFolder | None] = contextvars.ContextVar("scope", default=None)
 _setup_lock = threading.RLock()
 
@@ -75,7 +84,7 @@ def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> Data
 
 def store(frame: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
     """Write a frame as Parquet to a new path, and return a scan of it."""
-    frame.write.parquet(path)
+    frame.write.options(**PARQUET_OPTIONS).parquet(path)
     return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
 
 
@@ -91,6 +100,13 @@ def fits_broadcast(table: DataFrame) -> bool:
     return all(total <= limit for total in itertools.accumulate(_sizes(spark, files)))
 
 
+def is_large_scan(rows: DataFrame) -> bool:
+    """Whether a frame reads a single stored table, which is too large to broadcast."""
+    if rows.isStreaming or not rows.inputFiles() or fits_broadcast(rows):
+        return False
+    return rows._jdf.queryExecution().analyzed().collectLeaves().size() == 1
+
+
 def on_all_cores(table: DataFrame) -> DataFrame:
     """Deal out the rows of a stored table that would leave most cores idle during a costly write.
 
@@ -125,6 +141,30 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         scratch.remove()
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Read files in small splits, for steps whose tasks sort or group all the rows that they read.
+
+    Such tasks would otherwise spill their whole input. Spark sizes splits per session, so jobs that
+    run meanwhile get small ones too. The setting is put back when the last open block ends.
+    """
+    with _setup_lock:
+        size = min(_byte_setting(spark, _SPLIT_SETTING), _SMALL_SPLIT_BYTES)
+        found = _found_splits.setdefault(spark, [])
+        found.append(spark.conf.get(_SPLIT_SETTING, None))
+        spark.conf.set(_SPLIT_SETTING, size)
+    try:
+        yield
+    finally:
+        with _setup_lock:
+            if (earlier := found.pop()) is None:
+                spark.conf.unset(_SPLIT_SETTING)
+            else:
+                spark.conf.set(_SPLIT_SETTING, earlier)
+            if not found:
+                del _found_splits[spark]
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps' Spark jobs at the same time, and return their results in order."""
     if len(steps) <= 1:

@@ -62,7 +62,8 @@ def inject_spikes(
         return F.bround(population * F.lit(Decimal(str(share))))
 
     drawn = exact_sample(claims.select("claim_id"), ["claim_id"], size, seed=seed, name="spiked")
-    marked = mark(claims, materialize(drawn.select("claim_id")), "claim_id", "spiked")
+    chosen = materialize(drawn.select("claim_id"))
+    marked = mark(claims, chosen, "claim_id", "spiked", is_rare=True)
     return _inflate(marked, "spiked", Draws(seed, "claim_id").uniform("spike", *factors))
 
 

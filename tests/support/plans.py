@@ -1,9 +1,12 @@
 """Looking at how Spark plans and runs a query."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Many partitions, no broadcasts, and no help from adaptive execution.
@@ -41,3 +44,19 @@ def metric_totals(rows: DataFrame, metric: str, operator: str = "") -> int:
             total += node.metrics().apply(metric).value()
         nodes += [node.children().apply(child) for child in range(node.children().size())]
     return total
+
+
+@contextmanager
+def stage_metric(spark: SparkSession, metric: str) -> Iterator[list[int]]:
+    """Give a list that, after the block, holds a metric of each stage that ran inside it."""
+    context, tag, found = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield found
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = core.statusTracker().getJobIdsForTag(tag)
+    for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        found.append(getattr(core.statusStore().lastStageAttempt(stage), metric)())

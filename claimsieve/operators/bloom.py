@@ -52,6 +52,12 @@ class BloomFilter:
             .drop(*names.given)
         )
 
+    def split(self, rows: DataFrame, key_hash: Column) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key may be in the table, and those whose key certainly is not."""
+        passes = WorkingNames(rows).new("passes")
+        probed = self.probe(rows, key_hash, passes)
+        return probed.where(F.col(passes)).drop(passes), probed.where(~F.col(passes)).drop(passes)
+
     def _block(self, hashed: str) -> Column:
         return F.pmod(F.xxhash64(hashed), F.lit(self.blocks))
 

@@ -10,7 +10,7 @@ from claimsieve.operators.numbering import top_rows
 from claimsieve.schema import CLAIM_COLUMNS, CLAIM_SCHEMA, LABEL
 from claimsieve.sources.tables import one_copy
 from claimsieve.sources.upserts import UpsertTable
-from claimsieve.sources.workspace import materialize
+from claimsieve.sources.workspace import materialize, scratch_scope
 
 _STORED_SCHEMA = (
     StructType(list(CLAIM_SCHEMA))
@@ -33,10 +33,13 @@ class ClaimStore:
 
     def initialize(self, claims: DataFrame) -> None:
         """Store one copy of each claim as version 0, unless an earlier run has done so."""
+        if self._table.next_version():
+            return
         if LABEL not in claims.columns:
             claims = claims.withColumn(LABEL, F.lit(None).cast("boolean"))
-        untouched = one_copy(claims.select(*CLAIM_COLUMNS)).withColumn("voided", F.lit(False))
-        self._table.upsert(untouched.to(_STORED_SCHEMA), version=0)
+        with scratch_scope(claims.sparkSession):
+            untouched = one_copy(claims.select(*CLAIM_COLUMNS)).withColumn("voided", F.lit(False))
+            self._table.upsert(untouched.to(_STORED_SCHEMA), version=0)
 
     def merge(
         self, changes: DataFrame, version: int | None = None, reported: Sequence[str] = ()

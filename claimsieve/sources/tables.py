@@ -6,7 +6,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsieve.functions.names import named
+from claimsieve.operators.repeats import split_repeats
 from claimsieve.schema import TABLE_SCHEMAS
+from claimsieve.sources.workspace import is_large_scan
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,8 +32,17 @@ def one_copy(claims: DataFrame, *columns: str) -> DataFrame:
 
     Rows that share a claim id are copies, so comparing whole rows is enough. That runs as a hash
     aggregate which merges copies before the shuffle, however many there are.
+
+    In a large stored table, the repeated ids are sought first, when this function is called, and
+    only their rows are compared. The table is then read three times but not shuffled.
     """
-    return (claims.select("claim_id", *columns) if columns else claims).distinct()
+    rows = claims.select("claim_id", *columns) if columns else claims
+    if not is_large_scan(rows):
+        return rows.distinct()
+    repeated, single = split_repeats(rows, "claim_id")
+    # `distinct` turns -0.0 into 0.0, and so does adding zero.
+    plain_zeros = {name: named(name) + 0.0 for name, kind in rows.dtypes if kind == "double"}
+    return single.withColumns(plain_zeros).union(repeated.distinct())
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], *columns: str) -> DataFrame:

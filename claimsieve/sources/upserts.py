@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimsieve.operators.bloom import BloomFilter
 from claimsieve.operators.clustering import (
     SLOT,
     clustered,
@@ -15,7 +16,7 @@ from claimsieve.operators.clustering import (
     with_slot,
 )
 from claimsieve.sources.commits import Commit, CommitFolder, commit_number
-from claimsieve.sources.workspace import materialize
+from claimsieve.sources.workspace import fits_broadcast, materialize
 
 _WHOLE = "rows"
 _MERGED = "merged"
@@ -29,6 +30,9 @@ class UpsertTable:
     that many commits to combine. Only when the updates amount to `rewrite_share` of the table is it
     written again as a whole. Null is a key like any other. Rows are clustered by `slot`, by default
     the number in their first key. A row that fails the SQL condition `live` deletes its key.
+
+    Where the changed or wanted keys are too many to broadcast, a Bloom filter of them keeps the
+    other rows out of the join. Such a read is good until the end of the enclosing `scratch_scope`.
     """
 
     def __init__(
@@ -57,7 +61,13 @@ class UpsertTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a version was stored."""
-        return self._read(before, F.lit(True))
+        whole, changed = self._stored(before)
+        rows = whole.drop(SLOT)
+        if not changed.inputFiles() or fits_broadcast(changed) or fits_broadcast(whole):
+            return self._overlaid(rows, changed)
+        key_hash = self._key_hash(changed)
+        touched, untouched = BloomFilter(changed, key_hash).split(rows, key_hash)
+        return untouched.unionByName(self._overlaid(touched, changed))
 
     def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """Like `read`, but only the rows whose key, or its first columns, are in a stored table."""
@@ -92,10 +102,11 @@ class UpsertTable:
 
     def _read(self, before: int | None, in_slots: Column) -> DataFrame:
         whole, changed = self._stored(before)
-        rows = whole.where(in_slots).drop(SLOT)
+        return self._overlaid(whole.where(in_slots).drop(SLOT), changed.where(in_slots))
+
+    def _overlaid(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
         if not changed.inputFiles():
             return rows
-        changed = changed.where(in_slots)
         newest = self._newest(changed).where(self._live)
         return self._join_keys(rows, changed, "left_anti").unionByName(newest)
 
@@ -116,6 +127,11 @@ class UpsertTable:
         aged = changed.withColumn("_age", F.row_number().over(newest_first))
         return aged.where(F.col("_age") == 1).drop("_version", "_age", SLOT)
 
+    def _key_hash(self, others: DataFrame) -> Column:
+        """A hash of the key columns that `others` has, in the types in which they are stored."""
+        shared = [self._schema[key] for key in self._keys if key in others.columns]
+        return F.xxhash64(*[F.col(key.name).try_cast(key.dataType) for key in shared])
+
     def _join_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         shared = [key for key in self._keys if key in others.columns]
         keys = others.select(*[F.col(key).alias(f"_other_{key}") for key in shared])

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 
 from claimsieve.jobs.screening import as_snapshot
 from claimsieve.sources.commits import CommitFolder
+from claimsieve.sources.tables import one_copy
+from claimsieve.sources.upserts import UpsertTable
 from claimsieve.sources.workspace import materialize, small_splits
 from claimsieve.synthetic.planting import inject_spikes
-from tests.support.books import claim, day
+from tests.support.books import claim, claims_with, day
 from tests.support.comparison import assert_same_table
 from tests.support.plans import stage_metric
 from tests.support.session import AS_IF_LARGE, settings
@@ -75,3 +77,40 @@ def test_planting_spikes_leaves_the_other_claims_where_they_are(spark, claims):
         spiked = inject_spikes(distinct).toArrow()
     assert sum(shuffled) < 0.4 * WHOLE_TABLE
     assert_same_table(spiked, inject_spikes(distinct))
+
+
+def test_only_repeated_claims_are_shuffled_to_keep_one_copy(spark, claims):
+    with settings(spark, AS_IF_LARGE), stage_metric(spark, "shuffleWriteBytes") as shuffled:
+        distinct = one_copy(claims).toArrow()
+    assert sum(shuffled) < 0.2 * WHOLE_TABLE
+    assert_same_table(distinct, claims.distinct())
+
+
+def test_one_copy_of_a_large_table_treats_odd_rows_as_distinct_does(spark):
+    ids = [None, None, None, "a", "a", "b", "b", "c"]
+    amounts = [1.0, 1.0, None, 0.0, -0.0, float("nan"), float("nan"), -0.0]
+    odd = materialize(claims_with(spark, claim_id=ids, claim_amount=amounts))
+    with settings(spark, AS_IF_LARGE):
+        kept = one_copy(odd, "claim_amount").collect()
+    expected = odd.select("claim_id", "claim_amount").distinct().collect()
+    assert sorted(map(repr, kept)) == sorted(map(repr, expected))
+
+
+@pytest.fixture(scope="module")
+def amended(spark, claims, tmp_path_factory):
+    """A keyed table after one provider's claims were amended and another's deleted; its rows."""
+    folder, provider = str(tmp_path_factory.mktemp("amended")), F.col("provider_id")
+    stored = UpsertTable(spark, folder, claims.schema, ["claim_id"], live="age > 0")
+    age = F.when(provider == "1", 41).when(provider == "2", 0).otherwise(F.col("age"))
+    after = claims.distinct().withColumn("age", age)
+    stored.upsert(claims.distinct())
+    stored.upsert(after.where(provider.isin("1", "2")))
+    return stored, after.where("age > 0")
+
+
+def test_laying_updates_on_a_table_shuffles_no_untouched_row(spark, amended):
+    stored, expected = amended
+    with settings(spark, AS_IF_LARGE), stage_metric(spark, "shuffleWriteBytes") as shuffled:
+        current = stored.read().toArrow()
+    assert sum(shuffled) < 0.3 * WHOLE_TABLE
+    assert_same_table(current, expected)

@@ -35,7 +35,9 @@ def classify_later_claims(claims: DataFrame, train_before: date, folder: str) ->
     as `quality`, how well the model and the rules rank the later claims.
     """
     spark = claims.sparkSession
-    signals = _distinct_with_signals(score_claims(claims), LABEL, *RULE_FLAGS.values())
+    distinct = one_copy(claims, *_SIGNAL_INPUTS, LABEL)
+    scored = score_claims(claims, judged=distinct)
+    signals = with_signals(materialize(scored.select(*distinct.columns, *RULE_FLAGS.values())))
     top_levels = {**TOP_LEVELS, **dict.fromkeys(RULE_FLAGS.values(), 1)}
     levels = [F.col(signal).cast("int") for signal in top_levels]
     features = materialize(signals.select("claim_id", "visit_date", LABEL, *levels))
@@ -112,8 +114,8 @@ def ranking_quality(rows: DataFrame, *scores: str) -> DataFrame:
     )
 
 
-def _distinct_with_signals(claims: DataFrame, *extra_columns: str) -> DataFrame:
-    return with_signals(materialize(one_copy(claims, *_SIGNAL_INPUTS, *extra_columns)))
+def _distinct_with_signals(claims: DataFrame) -> DataFrame:
+    return with_signals(materialize(one_copy(claims, *_SIGNAL_INPUTS)))
 
 
 def _fit_and_reload(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimsieve.functions.measures import clamp, holds, is_positive
 from claimsieve.functions.periods import quarter_of
 from claimsieve.investigation.amounts import SAME_VISIT
-from claimsieve.operators.lookup import attach, attach_all
+from claimsieve.operators.lookup import attach, attach_sparse
 from claimsieve.operators.quantiles import exact_quantiles
 from claimsieve.rules.frequency import daily_claims, day_range
 from claimsieve.sources.workspace import concurrently, materialize
@@ -45,20 +45,27 @@ def with_signals(claims: DataFrame) -> DataFrame:
     priced = _with_price(claims).withColumn("visit_quarter", quarter)
     provider_prices, surges, first_reports = concurrently(
         claims.sparkSession,
-        lambda: materialize(_provider_prices(priced)),
-        lambda: materialize(_visit_surges(claims)),
+        lambda: materialize(_remarkable(_provider_prices(priced))),
+        lambda: materialize(_remarkable(_visit_surges(claims))),
         lambda: materialize(_first_reports(claims)),
     )
-    measured = attach_all(
-        priced,
-        (provider_prices, ["provider_id", "visit_quarter"]),
-        (surges, ["patient_id", "visit_date"]),
+    measured = attach_sparse(
+        priced.withColumn("price", _level("price")),
         (first_reports, SAME_VISIT),
+        (surges, ["patient_id", "visit_date"]),
+        (provider_prices, ["provider_id", "visit_quarter"]),
     )
     measured = measured.withColumn(
         "rebilled", (F.col("report_date") > F.col("first_report")).cast("int")
-    )
-    return measured.select(*claims.columns, *[_level(signal) for signal in SIGNAL_STEPS])
+    ).withColumn("rebilled", _level("rebilled"))
+    levels = [F.coalesce(signal, F.lit(0)).alias(signal) for signal in SIGNAL_STEPS]
+    return measured.select(*claims.columns, *levels)
+
+
+def _remarkable(measures: DataFrame) -> DataFrame:
+    """The rows with a signal above level 0, with the levels in place of the measures."""
+    levels = {signal: _level(signal) for signal in SIGNAL_STEPS if signal in measures.columns}
+    return measures.withColumns(levels).where(sum(map(F.col, levels)) > 0)
 
 
 def _level(signal: str) -> Column:

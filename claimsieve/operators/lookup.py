@@ -6,6 +6,7 @@ columns are named against the schemas at hand, so the rows may have columns of a
 """
 
 import functools
+import itertools
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -91,6 +92,37 @@ def attach_rare(rows: DataFrame, rare: Lookup, *, after: Sequence[Lookup] = ())
     return attach_all(joined, *small).select(*kept, *map(named, appended))
 
 
+def attach_sparse(rows: DataFrame, *lookups: Lookup) -> DataFrame:
+    """Like `attach_all`, for tables in each of which most rows find nothing; the rarest first.
+
+    A row enters the chain of joins at the first large table whose Bloom filter it passes, and is
+    not shuffled at all if it passes none. The rows are read once more for each large table.
+    """
+    is_large = [not fits_broadcast(table) for table, _ in lookups]
+    small = [lookup for lookup, large in zip(lookups, is_large) if not large]
+    if not any(is_large):
+        return attach_all(rows, *lookups)
+    names, appended = WorkingNames(rows, *[table for table, _ in lookups]), _appended(lookups)
+    origin = names.new("origin")
+    waiting = _join_all(rows.withColumn(origin, row_origin(rows)), small, "left", origin)
+
+    large = list(itertools.compress(lookups, is_large))
+    hashes = [_key_hash(rows, *lookup) for lookup in large]
+    prepared = concurrently(
+        rows.sparkSession,
+        *[functools.partial(BloomFilter, table, own) for (table, _), own in zip(large, hashes)],
+        *[functools.partial(HotKeys.find, rows, own) for own in hashes],
+    )
+    waiting, joined = waiting.drop(*_appended(large)), None
+    for lookup, key_hash, known, hot in zip(large, hashes, prepared, prepared[len(large) :]):
+        entering, waiting = known.split(waiting, key_hash)
+        if joined is not None:
+            entering = joined.unionByName(entering, allowMissingColumns=True)
+        joined = _join_one(entering, lookup, hot, origin, "left")
+    joined = joined.unionByName(waiting, allowMissingColumns=True)
+    return joined.select(*own_columns(rows.drop(*appended)), *map(named, appended))
+
+
 @contextmanager
 def repeated_matching(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give a function that does `matching(rows, table, key)`, for a loop over many tables.
@@ -138,16 +170,24 @@ def _join_all(
         origin = names.new("origin")
         joined = rows.withColumn(origin, row_origin(rows))
     joined = joined.drop(*_appended(lookups))
-    for (table, keys), hot in zip(lookups, hot_keys):
-        if hot:
-            keys = [*keys, salt := names.new("salt")]
-            joined, table = hot.one_salt(joined, origin, salt), hot.every_salt(table, salt)
-        aliases = {key: names.new("lookup_key") for key in keys}
-        same_key = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
-        joined = joined.join(table.withColumnsRenamed(aliases), same_key, how)
+    for lookup, hot in zip(lookups, hot_keys):
+        joined = _join_one(joined, lookup, hot, origin, how)
     return joined.drop(*names.given)
 
 
+def _join_one(
+    rows: DataFrame, lookup: Lookup, hot: HotKeys | None, origin: str | None, how: str
+) -> DataFrame:
+    table, keys = lookup
+    names = WorkingNames(rows, table)
+    if hot:
+        keys = [*keys, salt := names.new("salt")]
+        rows, table = hot.one_salt(rows, origin, salt), hot.every_salt(table, salt)
+    aliases = {key: names.new("lookup_key") for key in keys}
+    same_key = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
+    return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*names.given)
+
+
 def _join_combinations(
     rows: DataFrame, lookups: Sequence[Lookup], origin: str, combination: str
 ) -> DataFrame:

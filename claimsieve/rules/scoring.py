@@ -115,6 +115,7 @@ def score_claims(
     *,
     columns: Columns = COLUMNS,
     labels: Mapping[str, str] = REASON_LABELS,
+    judged: DataFrame | None = None,
 ) -> DataFrame:
     """Screen every claim with all three rules.
 
@@ -123,9 +124,11 @@ def score_claims(
     `flag_reasons` and `is_flagged`. Flags are never null. Scoring a scored table replaces them.
 
     The rules are fitted when this function is called. They read `claims` several times, so store
-    an input that is costly to compute.
+    an input that is costly to compute. With `judged`, such as one copy of each claim, those rows
+    are scored by the rules fitted on `claims`.
     """
-    return FittedRules.fit(claims, thresholds, columns=columns).apply(claims, labels)
+    rules = FittedRules.fit(claims, thresholds, columns=columns)
+    return rules.apply(claims if judged is None else judged, labels)
 
 
 def flag_claims(claims: DataFrame, thresholds: Thresholds = THRESHOLDS) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimsieve.jobs.screening import as_snapshot
+from claimsieve.models.signals import SIGNAL_STEPS, with_signals
 from claimsieve.sources.commits import CommitFolder
 from claimsieve.sources.tables import one_copy
 from claimsieve.sources.upserts import UpsertTable
@@ -114,3 +115,21 @@ def test_laying_updates_on_a_table_shuffles_no_untouched_row(spark, amended):
         current = stored.read().toArrow()
     assert sum(shuffled) < 0.3 * WHOLE_TABLE
     assert_same_table(current, expected)
+
+
+# A table with one row per category is still broadcast, and no other.
+ONLY_TINY_BROADCASTS = AS_IF_LARGE | {"spark.sql.autoBroadcastJoinThreshold": "3k"}
+ONLY_TINY_BROADCASTS["spark.sql.adaptive.autoBroadcastJoinThreshold"] = -1
+
+
+def test_unremarkable_claims_get_their_signals_without_a_shuffle(spark, claims):
+    distinct = materialize(claims.distinct())
+    with (
+        settings(spark, ONLY_TINY_BROADCASTS),
+        stage_metric(spark, "shuffleWriteBytes") as shuffled,
+    ):
+        signals = materialize(with_signals(distinct))
+    assert sum(shuffled) < 0.5 * WHOLE_TABLE
+    assert_same_table(signals, with_signals(distinct))
+    raised = signals.agg(*[F.count_if(F.col(signal) > 0) for signal in SIGNAL_STEPS]).first()
+    assert raised == (120, 120, 120, 100, 50)

@@ -10,6 +10,7 @@ from claimsieve.evaluation.audits import audit_outcomes
 from claimsieve.functions.measures import tally
 from claimsieve.models.scorecard import Scorecard
 from claimsieve.models.signals import TOP_LEVELS, with_signals
+from claimsieve.operators.lookup import attach_rare
 from claimsieve.rules.scoring import score_claims
 from claimsieve.rules.settings import RULE_FLAGS
 from claimsieve.schema import LABEL
@@ -64,8 +65,8 @@ def audit_priorities(claims: DataFrame, audits: DataFrame, folder: str) -> DataF
         lambda: _distinct_with_signals(claims),
         lambda: materialize(audit_outcomes(audits)),
     )
-    signals = signals.select("claim_id", *TOP_LEVELS)
-    features = materialize(signals.join(outcomes, "claim_id", "left"))
+    signals = materialize(signals.select("claim_id", *TOP_LEVELS))
+    features = attach_rare(signals, (outcomes, ["claim_id"]))
     is_audited = F.isnotnull("found_fraud")
     model = _fit_and_reload(features.where(is_audited), TOP_LEVELS, "found_fraud", folder)
     return features.where(~is_audited).select("claim_id", model.probability().alias("priority"))

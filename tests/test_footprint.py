@@ -5,13 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimsieve.jobs.screening import as_snapshot
+from claimsieve.models.fraud import audit_priorities
 from claimsieve.models.signals import SIGNAL_STEPS, with_signals
 from claimsieve.sources.commits import CommitFolder
 from claimsieve.sources.tables import one_copy
 from claimsieve.sources.upserts import UpsertTable
 from claimsieve.sources.workspace import materialize, small_splits
 from claimsieve.synthetic.planting import inject_spikes
-from tests.support.books import claim, claims_with, day
+from tests.support.books import audit, claim, claims_with, day, table
 from tests.support.comparison import assert_same_table
 from tests.support.plans import stage_metric
 from tests.support.session import AS_IF_LARGE, settings
@@ -133,3 +134,16 @@ def test_unremarkable_claims_get_their_signals_without_a_shuffle(spark, claims):
     assert_same_table(signals, with_signals(distinct))
     raised = signals.agg(*[F.count_if(F.col(signal) > 0) for signal in SIGNAL_STEPS]).first()
     assert raised == (120, 120, 120, 100, 50)
+
+
+def test_unaudited_claims_are_not_shuffled_to_meet_the_audits(spark, claims, tmp_path):
+    verdict = audit(1, 1, 0) | {"claim_id": claims.first().claim_id, "verdict": "clean"}
+    audits = table(spark, "claim_audits", [verdict])
+    with (
+        settings(spark, ONLY_TINY_BROADCASTS),
+        stage_metric(spark, "shuffleWriteBytes") as shuffled,
+    ):
+        priorities = audit_priorities(claims, audits, str(tmp_path)).toArrow()
+    assert max(shuffled) < 0.2 * WHOLE_TABLE
+    assert priorities.num_rows == ROWS - 1
+    assert verdict["claim_id"] not in priorities["claim_id"].to_pylist()

@@ -8,8 +8,9 @@ from claimsieve.functions.periods import quarter_of
 from claimsieve.investigation.amounts import SAME_VISIT
 from claimsieve.operators.lookup import attach, attach_sparse
 from claimsieve.operators.quantiles import exact_quantiles
+from claimsieve.operators.repeats import split_repeats
 from claimsieve.rules.frequency import daily_claims, day_range
-from claimsieve.sources.workspace import concurrently, materialize
+from claimsieve.sources.workspace import concurrently, is_large_scan, materialize
 
 # Each signal is cut into levels at these values; level 0 is unremarkable. The first three are
 # natural logarithms of a price ratio.
@@ -121,9 +122,11 @@ def _visit_surges(claims: DataFrame) -> DataFrame:
 
 
 def _first_reports(claims: DataFrame) -> DataFrame:
+    visits = claims.dropna(subset=list(SAME_VISIT))
+    if is_large_scan(visits):
+        visits, _ = split_repeats(visits, *SAME_VISIT)
     return (
-        claims.dropna(subset=list(SAME_VISIT))
-        .groupBy(*SAME_VISIT)
+        visits.groupBy(*SAME_VISIT)
         .agg(F.min("report_date").alias("first_report"), F.max("report_date").alias("last_report"))
         .where(F.col("first_report") < F.col("last_report"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from claimsieve.jobs.screening import as_snapshot
 from claimsieve.models.fraud import audit_priorities
-from claimsieve.models.signals import SIGNAL_STEPS, with_signals
+from claimsieve.models.signals import SIGNAL_STEPS, _first_reports, with_signals
 from claimsieve.sources.commits import CommitFolder
 from claimsieve.sources.tables import one_copy
 from claimsieve.sources.upserts import UpsertTable
@@ -147,3 +147,12 @@ def test_unaudited_claims_are_not_shuffled_to_meet_the_audits(spark, claims, tmp
     assert max(shuffled) < 0.2 * WHOLE_TABLE
     assert priorities.num_rows == ROWS - 1
     assert verdict["claim_id"] not in priorities["claim_id"].to_pylist()
+
+
+def test_visits_billed_once_are_not_shuffled_to_find_rebilled_ones(spark, claims):
+    long_keys = materialize(claims.distinct().withColumn("provider_id", F.col("employer_id")))
+    again = long_keys.orderBy("claim_id").limit(7).withColumn("report_date", F.lit(day(99)))
+    bills = materialize(long_keys.union(again))
+    with settings(spark, AS_IF_LARGE), stage_metric(spark, "shuffleWriteBytes") as shuffled:
+        assert len(_first_reports(bills).collect()) == 7
+    assert sum(shuffled) < 0.2 * WHOLE_TABLE

@@ -71,11 +71,19 @@ class UpsertTable:
 
     def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """Like `read`, but only the rows whose key, or its first columns, are in a stored table."""
-        return self._join_keys(self._read(before, in_slots_of(keys, self._slot)), keys, "left_semi")
+        whole, changed = self._stored(before)
+        is_large = not (fits_broadcast(whole) or fits_broadcast(keys))
+        in_slots = in_slots_of(keys, self._slot)
+        rows, changed = whole.where(in_slots).drop(SLOT), changed.where(in_slots)
+        if is_large:
+            key_hash = self._key_hash(keys)
+            rows, _ = BloomFilter(keys, key_hash).split(rows, key_hash)
+        return self._join_keys(self._overlaid(rows, changed), keys, "left_semi")
 
     def rows_in(self, ranges: DataFrame, before: int | None = None) -> DataFrame:
         """Like `read`, but few other rows than those with a slot from some `low` to its `high`."""
-        return self._read(before, in_ranges(ranges))
+        (whole, changed), in_slots = self._stored(before), in_ranges(ranges)
+        return self._overlaid(whole.where(in_slots).drop(SLOT), changed.where(in_slots))
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace rows, one per key. A version that is already stored is left alone."""
@@ -100,10 +108,6 @@ class UpsertTable:
             part, earlier = _MERGED, self._newest(changed)
         return part, self._join_keys(earlier, rows, "left_anti").unionByName(rows)
 
-    def _read(self, before: int | None, in_slots: Column) -> DataFrame:
-        whole, changed = self._stored(before)
-        return self._overlaid(whole.where(in_slots).drop(SLOT), changed.where(in_slots))
-
     def _overlaid(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
         if not changed.inputFiles():
             return rows

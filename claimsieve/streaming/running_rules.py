@@ -153,11 +153,20 @@ class RunningRules:
 
     def _update_bursts(self, counted: DataFrame, version: int) -> DataFrame:
         self._visits.add(counted, version)
-        touched = distinct_keys(counted, _PATIENT)
+        if version:
+            touched = distinct_keys(counted, _PATIENT)
+            visits, before = concurrently(
+                self._spark,
+                lambda: self._visits.rows_for(touched, version + 1),
+                lambda: self._bursts.rows_for(touched, version),
+            )
+        else:
+            # The first version touches every patient, so there is nothing to select.
+            visits, before = self._visits.read(1), self._bursts.read(0)
         ahead = F.sum("claims").over(day_range(_PATIENT, 0, self._thresholds.window_days))
-        windows = self._visits.rows_for(touched, version + 1).withColumn("ahead", ahead)
+        windows = visits.withColumn("ahead", ahead)
         after = windows.where(F.col("ahead") >= self._thresholds.min_claims)
-        flips = _flips(self._bursts.rows_for(touched, version), after, _PATIENT)
+        flips = _flips(before, after, _PATIENT)
         self._bursts.upsert(flips, version)
         return flips.drop("holds")
 

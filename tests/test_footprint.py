@@ -156,3 +156,24 @@ def test_visits_billed_once_are_not_shuffled_to_find_rebilled_ones(spark, claims
     with settings(spark, AS_IF_LARGE), stage_metric(spark, "shuffleWriteBytes") as shuffled:
         assert len(_first_reports(bills).collect()) == 7
     assert sum(shuffled) < 0.2 * WHOLE_TABLE
+
+
+def test_looking_up_scattered_keys_shuffles_no_other_row(spark, claims, amended):
+    (stored, expected), is_wanted = amended, F.col("provider_id").isin("1", "2", "3")
+    keys = materialize(claims.where(is_wanted).select("claim_id"))
+    with settings(spark, AS_IF_LARGE), stage_metric(spark, "shuffleWriteBytes") as shuffled:
+        found = stored.rows_for(keys).toArrow()
+    assert max(shuffled) < 0.15 * WHOLE_TABLE
+    assert_same_table(found, expected.where(is_wanted))
+
+
+def test_null_and_narrower_keys_are_found_in_a_large_table(spark, tmp_path):
+    schema = "id long, own string"
+    stored = UpsertTable(spark, str(tmp_path), schema, ["id"])
+    for own, ids in (("old", "NULL, 1L, 2L"), ("new", "NULL, 3L")):
+        stored.upsert(spark.sql(f"SELECT explode(array({ids})) AS id, '{own}' AS own"))
+    with settings(spark, AS_IF_LARGE):
+        found = stored.rows_for(spark.sql("SELECT explode(array(NULL, 1, 3)) AS id")).collect()
+        current = stored.read().collect()
+    assert len(found) == 3 and dict(found) == {None: "new", 1: "old", 3: "new"}
+    assert len(current) == 4 and dict(current) == dict(found) | {2: "old"}

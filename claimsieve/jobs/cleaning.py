@@ -34,16 +34,16 @@ def clean_and_screen(
     """
     spark = claims.sparkSession
     columns = [name for name in CLAIM_COLUMNS if name in claims.columns]
+    sent = claims.select(*columns)
     with scratch_scope(spark):
         raw, repairs = concurrently(
             spark,
-            lambda: flag_claims(claims.select(*columns), thresholds),
+            lambda: flag_claims(sent, thresholds, judged=one_copy(sent)),
             lambda: category_repairs(claims, tariff),
         )
         raw = raw.select(*columns, F.col("is_flagged").alias("flagged_before"))
-        sifted = materialize(
-            one_copy(attach(raw, repairs, _CATEGORY)).withColumn("hold_reason", _hold_reason())
-        )
+        matched = attach(raw, repairs, _CATEGORY)
+        sifted = materialize(matched.withColumn("hold_reason", _hold_reason()))
         clean = sifted.where(F.isnull("hold_reason")).withColumn(_CATEGORY, F.col("tariff_name"))
         scored = score_claims(clean.drop("tariff_name", "hold_reason"), thresholds)
         scored = scored.select(*scored.drop("flagged_before").columns, "flagged_before")

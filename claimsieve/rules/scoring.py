@@ -131,10 +131,13 @@ def score_claims(
     return rules.apply(claims if judged is None else judged, labels)
 
 
-def flag_claims(claims: DataFrame, thresholds: Thresholds = THRESHOLDS) -> DataFrame:
+def flag_claims(
+    claims: DataFrame, thresholds: Thresholds = THRESHOLDS, *, judged: DataFrame | None = None
+) -> DataFrame:
     """Like `score_claims` without `provider_z_score`, for the many reports that need only flags.
 
     Only the flagged providers are looked up. They can be broadcast long after all providers cannot.
+    The rules are fitted on `claims`, and applied to `judged` in their place if that is given.
     """
     providers, fences, patients = concurrently(
         claims.sparkSession,
@@ -143,7 +146,7 @@ def flag_claims(claims: DataFrame, thresholds: Thresholds = THRESHOLDS) -> DataF
         lambda: fit_burst_patients(claims, thresholds),
     )
     rules = FittedRules(Baseline(providers, fences), patients, thresholds.z_threshold)
-    return rules.apply(claims).drop("provider_z_score")
+    return rules.apply(claims if judged is None else judged).drop("provider_z_score")
 
 
 def flag_reasons(labels: Mapping[str, str] = REASON_LABELS) -> Column:

@@ -4,6 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from claimsieve import score_claims
+from claimsieve.jobs.cleaning import clean_and_screen
 from claimsieve.jobs.screening import as_snapshot
 from claimsieve.models.fraud import audit_priorities
 from claimsieve.models.signals import SIGNAL_STEPS, _first_reports, with_signals
@@ -177,3 +179,13 @@ def test_null_and_narrower_keys_are_found_in_a_large_table(spark, tmp_path):
         current = stored.read().collect()
     assert len(found) == 3 and dict(found) == {None: "new", 1: "old", 3: "new"}
     assert len(current) == 4 and dict(current) == dict(found) | {2: "old"}
+
+
+def test_cleaning_collapses_copies_without_shuffling_the_other_claims(spark, claims, tmp_path):
+    tariff = table(spark, "category_costs", [{"diagnosis_category": "Dental"}])
+    small_lookups = {"spark.sql.autoBroadcastJoinThreshold": "100k"}
+    with settings(spark, small_lookups), stage_metric(spark, "shuffleWriteBytes") as shuffled:
+        scored = clean_and_screen(claims, tariff, str(tmp_path)).read("scored")
+    assert sum(shuffled) < 0.4 * WHOLE_TABLE
+    raw = score_claims(claims).select("claim_id", F.col("is_flagged").alias("flagged_before"))
+    assert_same_table(scored.select(*raw.columns), raw.distinct())

@@ -13,7 +13,13 @@ from claimsieve.schema import CLAIM_COLUMNS
 from claimsieve.sources.commits import Commit, CommitFolder, Partitioned
 from claimsieve.sources.deliveries import accepted, parse_lines, read_lines, rejected
 from claimsieve.sources.headers import broken_records, read_by_header, readable_claims
-from claimsieve.sources.workspace import concurrently, materialize, on_all_cores, scratch_scope
+from claimsieve.sources.workspace import (
+    concurrently,
+    materialize,
+    on_all_cores,
+    scratch_scope,
+    small_splits,
+)
 
 
 def refresh_snapshot(claims: DataFrame, folder: str, thresholds: Thresholds = THRESHOLDS) -> Commit:
@@ -119,5 +125,7 @@ def _publish_screening(
     if results.commits() and claims.isEmpty():
         reasons = dict(rejects.groupBy("reason").count().collect())
         raise ValueError(f"no line in {source} is a claim, so {folder} is unchanged: {reasons}")
-    scored = as_snapshot(score_claims(claims, thresholds))
+    # Finding bursts, a task sorts or groups all the visits that it reads.
+    with small_splits(claims.sparkSession):
+        scored = as_snapshot(score_claims(claims, thresholds))
     return results.replace({"scored": scored, "rejects": rejects})

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from claimsieve import score_claims
 from claimsieve.jobs.cleaning import clean_and_screen
-from claimsieve.jobs.screening import as_snapshot
+from claimsieve.jobs.screening import _publish_screening, as_snapshot
 from claimsieve.models.fraud import audit_priorities
 from claimsieve.models.signals import SIGNAL_STEPS, _first_reports, with_signals
+from claimsieve.rules.settings import THRESHOLDS
 from claimsieve.sources.commits import CommitFolder
 from claimsieve.sources.tables import one_copy
 from claimsieve.sources.upserts import UpsertTable
@@ -189,3 +190,15 @@ def test_cleaning_collapses_copies_without_shuffling_the_other_claims(spark, cla
     assert sum(shuffled) < 0.4 * WHOLE_TABLE
     raw = score_claims(claims).select("claim_id", F.col("is_flagged").alias("flagged_before"))
     assert_same_table(scored.select(*raw.columns), raw.distinct())
+
+
+def test_no_task_sorts_all_the_timed_visits_of_a_delivery(spark, claims, tmp_path):
+    timed = claims.withColumn("visit_date", F.col("visit_date").cast("timestamp_ntz"))
+    with (
+        settings(spark, {"spark.sql.files.minPartitionNum": 1}),
+        stage_metric(spark, "inputRecords") as read,
+        stage_metric(spark, "numTasks") as tasks,
+    ):
+        stored = _publish_screening(timed, timed.limit(0), "inbox", str(tmp_path), THRESHOLDS)
+    assert min(own for rows, own in zip(read, tasks) if rows >= ROWS) > 1
+    assert_same_table(stored.read("scored"), score_claims(timed))

@@ -9,6 +9,7 @@ from claimsieve.jobs.cleaning import clean_and_screen
 from claimsieve.jobs.screening import _publish_screening, as_snapshot
 from claimsieve.models.fraud import audit_priorities
 from claimsieve.models.signals import SIGNAL_STEPS, _first_reports, with_signals
+from claimsieve.operators.sampling import seeded_shuffle
 from claimsieve.rules.settings import THRESHOLDS
 from claimsieve.sources.commits import CommitFolder
 from claimsieve.sources.tables import one_copy
@@ -202,3 +203,14 @@ def test_no_task_sorts_all_the_timed_visits_of_a_delivery(spark, claims, tmp_pat
         stored = _publish_screening(timed, timed.limit(0), "inbox", str(tmp_path), THRESHOLDS)
     assert min(own for rows, own in zip(read, tasks) if rows >= ROWS) > 1
     assert_same_table(stored.read("scored"), score_claims(timed))
+
+
+def test_no_task_groups_all_the_rows_of_a_seeded_shuffle(spark, claims):
+    with (
+        settings(spark, {"spark.sql.files.minPartitionNum": 1}),
+        stage_metric(spark, "shuffleWriteBytes") as shuffled,
+        stage_metric(spark, "numTasks") as tasks,
+    ):
+        ordered = seeded_shuffle(claims, "claim_id", seed=3)
+    assert min(own for size, own in zip(shuffled, tasks) if size > 0.5 * WHOLE_TABLE) > 1
+    assert_same_table(ordered, seeded_shuffle(claims.repartition(3), "claim_id", seed=3))

@@ -82,7 +82,7 @@ def propagate_risk(
 
         def spread(risks: DataFrame) -> DataFrame:
             treated = by_provider(risks.select("provider_id", "risk"))
-            patient_risks = materialize(_mean_risk(treated, "patient_id"))
+            patient_risks = _mean_risk(treated, "patient_id")
             company = _mean_risk(by_patient(patient_risks), "provider_id")
             return providers.join(company, "provider_id").withColumn("risk", blended)
 

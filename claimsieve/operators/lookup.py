@@ -127,26 +127,35 @@ def attach_sparse(rows: DataFrame, *lookups: Lookup) -> DataFrame:
 def repeated_matching(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give a function that does `matching(rows, table, key)`, for a loop over many tables.
 
-    The stored rows are salted, partitioned and sorted once, so only the tables are shuffled. What a
-    lost executor held is rebuilt from the stored rows. The key has the same type on both sides.
+    The stored rows are partitioned and sorted once, so only the tables are shuffled, and not even
+    those if they were just grouped by the key. Rows of hot keys are spread evenly, and get their
+    few entries by broadcast, for which a table is read twice. What a lost executor held is rebuilt
+    from the stored rows. The key has the same type on both sides.
     """
     if fits_broadcast(rows):
         yield lambda table: matching(rows, table, key)
         return
-    (origin, salt), keys = working_names(rows, "origin", "salt"), [key]
+    partitions, layouts = shuffle_partitions(rows), []
     if hot := HotKeys.find(rows, F.xxhash64(key)):
-        rows = hot.one_salt(rows.withColumn(origin, row_origin(rows)), origin, salt).drop(origin)
-        keys.append(salt)
-    laid_out = rows.repartition(shuffle_partitions(rows), *keys).sortWithinPartitions(*keys)
+        [origin] = working_names(rows, "origin")
+        crowd = hot.rows_of(rows.withColumn(origin, row_origin(rows)))
+        layouts.append(spread := crowd.repartition(partitions, origin).drop(origin))
+        rows = hot.other_rows(rows)
+    layouts.append(laid_out := rows.repartition(partitions, key).sortWithinPartitions(key))
 
     def match(table: DataFrame) -> DataFrame:
-        return laid_out.join(hot.every_salt(table, salt) if hot else table, keys).drop(*keys[1:])
+        matched = laid_out.join(table, key)
+        if not hot:
+            return matched
+        return matched.unionByName(spread.join(F.broadcast(hot.rows_of(table)), key))
 
-    laid_out.persist(StorageLevel.DISK_ONLY)
+    for layout in layouts:
+        layout.persist(StorageLevel.DISK_ONLY)
     try:
         yield match
     finally:
-        laid_out.unpersist()
+        for layout in layouts:
+            layout.unpersist()
 
 
 def membership(members: DataFrame, key: str, flag: str) -> Lookup:

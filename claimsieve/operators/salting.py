@@ -84,6 +84,19 @@ class HotKeys:
         salts = F.explode(F.sequence(F.lit(0), F.col(pieces) - 1))
         return known.withColumn(salt, salts).drop(pieces)
 
+    def rows_of(self, side: DataFrame) -> DataFrame:
+        """The rows that have a hot key."""
+        return self._join_hashes(side, "inner")
+
+    def other_rows(self, side: DataFrame) -> DataFrame:
+        """The rows that have no hot key."""
+        return self._join_hashes(side, "left_anti")
+
+    def _join_hashes(self, side: DataFrame, how: str) -> DataFrame:
+        [hashed] = working_names(side, "key_hash")
+        hot = F.broadcast(self.pieces.select(F.col("key_hash").alias(hashed)))
+        return side.join(hot, self.key_hash == F.col(hashed), how).drop(hashed)
+
     def _with_pieces(self, side: DataFrame) -> tuple[DataFrame, str]:
         hashed, pieces = working_names(side, "key_hash", "pieces")
         # There are fewer hot keys than pieces, and each takes two numbers, whatever the data.

@@ -9,6 +9,7 @@ from claimsieve.jobs.cleaning import clean_and_screen
 from claimsieve.jobs.screening import _publish_screening, as_snapshot
 from claimsieve.models.fraud import audit_priorities
 from claimsieve.models.signals import SIGNAL_STEPS, _first_reports, with_signals
+from claimsieve.operators.lookup import repeated_matching
 from claimsieve.operators.sampling import seeded_shuffle
 from claimsieve.rules.settings import THRESHOLDS
 from claimsieve.sources.commits import CommitFolder
@@ -214,3 +215,14 @@ def test_no_task_groups_all_the_rows_of_a_seeded_shuffle(spark, claims):
         ordered = seeded_shuffle(claims, "claim_id", seed=3)
     assert min(own for size, own in zip(shuffled, tasks) if size > 0.5 * WHOLE_TABLE) > 1
     assert_same_table(ordered, seeded_shuffle(claims.repartition(3), "claim_id", seed=3))
+
+
+def test_a_table_just_grouped_by_the_key_is_matched_without_another_shuffle(spark):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    rows = materialize(spark.range(30_000).select(key))
+    with settings(spark, AS_IF_LARGE), repeated_matching(rows, "key") as match:
+        assert match(materialize(rows.distinct())).count() == 30_000
+        with stage_metric(spark, "shuffleWriteRecords") as shuffled:
+            matched = materialize(match(rows.groupBy("key").count()))
+    assert sum(shuffled) < 21_000
+    assert matched.agg(F.count("*"), F.sum("count")).first() == (30_000, 20_000 + 10_000**2)

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimsieve.functions.measures import clamp, is_finite
 from claimsieve.functions.periods import month_of, months_apart
+from claimsieve.operators.salting import shuffle_partitions
 from claimsieve.operators.standardize import standardize
 from claimsieve.rules.amount import fences
 from claimsieve.rules.scoring import Baseline
@@ -73,7 +74,7 @@ def start_adaptive_scoring(
         )
 
     def fit(signed: DataFrame, steps: range, days: list[date], version: int) -> Baseline:
-        sums = _at_steps(providers.read(version), provider_increments(signed, "step"), steps)
+        sums = _provider_sums_at(providers.read(version), signed, steps)
         cells = _at_steps(prices.read(version), _price_increments(signed, "step"), steps)
         today = F.get(F.lit(list(itertools.accumulate(days, max))), F.col("step") - 1).cast("date")
         half_lives = months_apart("visit_month", today) / half_life_months
@@ -166,9 +167,23 @@ def _price_increments(signed: DataFrame, *kept: str) -> DataFrame:
     ).dropna()
 
 
-def _at_steps(sums: DataFrame, increments: DataFrame, steps: range) -> DataFrame:
-    """For each of the steps: the stored sums, and the increments of the steps before it."""
+def _provider_sums_at(sums: DataFrame, signed: DataFrame, steps: range) -> DataFrame:
+    """The providers' sums at each step. Summing per step first bounds a provider's rows."""
+    per_step = provider_increments(signed, "step").groupBy("step", "provider_id", "unit")
+    increments = per_step.agg(*[F.sum(own).alias(own) for own in ("claims", "amounts", "units")])
+    return _at_steps(sums, increments, steps, by="provider_id")
+
+
+def _at_steps(
+    sums: DataFrame, increments: DataFrame, steps: range, by: str | None = None
+) -> DataFrame:
+    """For each of the steps: the stored sums, and the increments of the steps before it.
+
+    Rows are partitioned `by` a key before they are repeated, so grouping by it shuffles no repeat.
+    """
     rows = sums.withColumn("step", F.lit(steps[0] - 1)).unionByName(increments)
+    if by:
+        rows = rows.repartition(shuffle_partitions(rows), by)
     return rows.withColumn("step", F.explode(F.sequence(F.col("step") + 1, F.lit(steps[-1]))))
 
 

@@ -16,6 +16,8 @@ from claimsieve.sources.commits import CommitFolder
 from claimsieve.sources.tables import one_copy
 from claimsieve.sources.upserts import UpsertTable
 from claimsieve.sources.workspace import materialize, small_splits
+from claimsieve.streaming.adaptive import _provider_sums_at
+from claimsieve.streaming.running_rules import provider_increments, stats_from_sums
 from claimsieve.synthetic.planting import inject_spikes
 from tests.support.books import audit, claim, claims_with, day, table
 from tests.support.comparison import assert_same_table
@@ -226,3 +228,12 @@ def test_a_table_just_grouped_by_the_key_is_matched_without_another_shuffle(spar
             matched = materialize(match(rows.groupBy("key").count()))
     assert sum(shuffled) < 21_000
     assert matched.agg(F.count("*"), F.sum("count")).first() == (30_000, 20_000 + 10_000**2)
+
+
+def test_provider_sums_are_not_shuffled_once_for_every_day(spark, claims):
+    bills = materialize(claims.distinct().withColumns({"sign": F.lit(1), "step": F.lit(9)}))
+    stored = materialize(provider_increments(bills).distinct())
+    with stage_metric(spark, "shuffleWriteRecords") as shuffled:
+        stats = stats_from_sums(_provider_sums_at(stored, bills, range(30)), "step").collect()
+    assert sum(shuffled) < len(stats) == 30 * 50
+    assert {(row.step > 9, row.claim_count) for row in stats} == {(False, 1), (True, 121)}

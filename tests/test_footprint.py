@@ -12,6 +12,7 @@ from claimsieve.models.signals import SIGNAL_STEPS, _first_reports, with_signals
 from claimsieve.operators.lookup import repeated_matching
 from claimsieve.operators.sampling import seeded_shuffle
 from claimsieve.rules.settings import THRESHOLDS
+from claimsieve.sources.claim_store import ClaimStore
 from claimsieve.sources.commits import CommitFolder
 from claimsieve.sources.tables import one_copy
 from claimsieve.sources.upserts import UpsertTable
@@ -237,3 +238,11 @@ def test_provider_sums_are_not_shuffled_once_for_every_day(spark, claims):
         stats = stats_from_sums(_provider_sums_at(stored, bills, range(30)), "step").collect()
     assert sum(shuffled) < len(stats) == 30 * 50
     assert {(row.step > 9, row.claim_count) for row in stats} == {(False, 1), (True, 121)}
+
+
+def test_filling_a_claim_store_shuffles_the_claims_once(spark, claims, tmp_path):
+    store = ClaimStore(spark, str(tmp_path))
+    with settings(spark, AS_IF_LARGE), stage_metric(spark, "shuffleWriteBytes") as shuffled:
+        store.initialize(claims)
+    assert sum(size > 0.5 * WHOLE_TABLE for size in shuffled) == 1
+    assert_same_table(store.claims().drop("last_change_id"), claims.distinct())

@@ -11,6 +11,7 @@ from claimsieve.models.fraud import audit_priorities
 from claimsieve.models.signals import SIGNAL_STEPS, _first_reports, with_signals
 from claimsieve.operators.lookup import repeated_matching
 from claimsieve.operators.sampling import seeded_shuffle
+from claimsieve.plans import generating
 from claimsieve.rules.settings import THRESHOLDS
 from claimsieve.sources.claim_store import ClaimStore
 from claimsieve.sources.commits import CommitFolder
@@ -246,3 +247,12 @@ def test_filling_a_claim_store_shuffles_the_claims_once(spark, claims, tmp_path)
         store.initialize(claims)
     assert sum(size > 0.5 * WHOLE_TABLE for size in shuffled) == 1
     assert_same_table(store.claims().drop("last_change_id"), claims.distinct())
+
+
+def test_no_task_groups_whole_claims_before_spikes_are_planted(spark, claims, tmp_path):
+    claims.write.parquet(f"{tmp_path}/claims.parquet")
+    small_lookups = {"spark.sql.autoBroadcastJoinThreshold": "100k"}
+    with settings(spark, small_lookups), stage_metric(spark, "shuffleWriteBytes") as shuffled:
+        spiked = generating.inject_spikes(spark, str(tmp_path)).toArrow()["spiked"].to_pylist()
+    assert sum(shuffled) < 0.2 * WHOLE_TABLE
+    assert (len(spiked), sum(spiked)) == (ROWS, 90)

@@ -55,6 +55,11 @@ def in_slots_of(wanted: DataFrame, slot: Column) -> Column:
     return in_ranges(wanted.select(slot.alias("low")).withColumn("high", F.col("low")))
 
 
+def has_range_for_each(wanted: DataFrame) -> bool:
+    """Whether the rows are so few that `in_slots_of` lets no other slot pass."""
+    return wanted.limit(_MOST_RANGES + 1).count() <= _MOST_RANGES
+
+
 def in_ranges(wanted: DataFrame) -> Column:
     """A filter for clustered rows that lets pass at least the slots from each `low` to `high`."""
     for ignored_bits in range(0, 64, 7):

@@ -10,6 +10,7 @@ from claimsieve.operators.bloom import BloomFilter
 from claimsieve.operators.clustering import (
     SLOT,
     clustered,
+    has_range_for_each,
     in_ranges,
     in_slots_of,
     serial_slot,
@@ -75,7 +76,7 @@ class UpsertTable:
         is_large = not (fits_broadcast(whole) or fits_broadcast(keys))
         in_slots = in_slots_of(keys, self._slot)
         rows, changed = whole.where(in_slots).drop(SLOT), changed.where(in_slots)
-        if is_large:
+        if is_large and not has_range_for_each(keys):
             key_hash = self._key_hash(keys)
             rows, _ = BloomFilter(keys, key_hash).split(rows, key_hash)
         return self._join_keys(self._overlaid(rows, changed), keys, "left_semi")

@@ -182,7 +182,8 @@ def test_null_and_narrower_keys_are_found_in_a_large_table(spark, tmp_path):
     for own, ids in (("old", "NULL, 1L, 2L"), ("new", "NULL, 3L")):
         stored.upsert(spark.sql(f"SELECT explode(array({ids})) AS id, '{own}' AS own"))
     with settings(spark, AS_IF_LARGE):
-        found = stored.rows_for(spark.sql("SELECT explode(array(NULL, 1, 3)) AS id")).collect()
+        wanted = spark.sql("SELECT explode(concat(array(NULL, 1), sequence(3, 99))) AS id")
+        found = stored.rows_for(wanted).collect()
         current = stored.read().collect()
     assert len(found) == 3 and dict(found) == {None: "new", 1: "old", 3: "new"}
     assert len(current) == 4 and dict(current) == dict(found) | {2: "old"}

@@ -6,6 +6,7 @@ neighbouring slots, so even a large batch of recent keys reads a small part of a
 """
 
 import itertools
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,10 @@ HASH_SLOTS = 1024
 # A filter has at most this many ranges; the narrowest gaps between more are read as well.
 _MOST_RANGES = 64
 
+# So is a gap this many times narrower than all that is read anyway. It would skip next to nothing,
+# and many gaps make a filter too long for the JVM to compile.
+_NEGLIGIBLE_GAP = 4 * _MOST_RANGES
+
 # No more ranges than this leave the executors. Beyond that, neighbours are merged first.
 _MOST_COLLECTED = 8192
 
@@ -72,7 +77,19 @@ def in_ranges(wanted: DataFrame) -> Column:
     reached = list(itertools.accumulate(highs, max))
     gaps = [(below, above) for below, above in zip(reached, lows[1:]) if above - below > 1]
     widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1]
-    ends = [lows[0], *itertools.chain(*sorted(widest)), reached[-1]]
-    ranges = [f"{SLOT} >= {low} AND {SLOT} <= {high}" for low, high in zip(ends[::2], ends[1::2])]
+    read = reached[-1] - lows[0] + 1 - sum(above - below - 1 for below, above in widest)
+    skipped = sorted(gap for gap in widest if (gap[1] - gap[0]) * _NEGLIGIBLE_GAP > read)
+    within = _outside(skipped, f"{SLOT} >= {lows[0]} AND {SLOT} <= {reached[-1]}")
     # Rows that were stored without a slot are always read.
-    return F.expr(" OR ".join([*ranges, f"{SLOT} IS NULL"]))
+    return F.expr(f"{within} OR {SLOT} IS NULL")
+
+
+def _outside(gaps: Sequence[tuple[int, int]], bound: str) -> str:
+    """SQL for the slots within a bound and in none of the sorted gaps, as a binary search."""
+    if not gaps:
+        return bound
+    middle = len(gaps) // 2
+    below, above = gaps[middle]
+    lower = _outside(gaps[:middle], f"{SLOT} <= {below}")
+    upper = _outside(gaps[middle + 1 :], f"{SLOT} >= {above}")
+    return f"{bound} AND ({lower} OR {upper})"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsieve.operators.bloom import BloomFilter
-from claimsieve.sources.workspace import materialize, small_splits
+from claimsieve.sources.workspace import materialize, small_tasks
 
 # A shorter fingerprint is cheaper to shuffle. Keys that share one are only compared in vain.
 _FINGERPRINT_BITS = 40
@@ -17,6 +17,6 @@ def split_repeats(rows: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
     """
     fingerprint = F.shiftrightunsigned(F.xxhash64(*keys), 64 - _FINGERPRINT_BITS)
     counts = rows.groupBy(fingerprint.alias("fingerprint")).count()
-    with small_splits(rows.sparkSession):
+    with small_tasks(rows):
         repeated = materialize(counts.where(F.col("count") > 1).drop("count"))
     return BloomFilter(repeated, F.xxhash64("fingerprint")).split(rows, F.xxhash64(fingerprint))

@@ -31,8 +31,14 @@ _SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 _SMALL_SPLIT_BYTES = 2**24
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": _SMALL_SPLIT_BYTES // 2}
 
-# Per session, for each open `small_splits` block: the setting that it found.
-_found_splits: dict[SparkSession, list[str | None]] = {}
+# A shuffle gets a partition for this many rows. Small ones are merged up to this many bytes.
+_TASK_ROWS = 500_000
+_SMALL_PARTITION_BYTES = 2**23
+_PARTITION_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+# Per session and setting, for each open block that changed it: the value that it found.
+_found_settings: dict[tuple[SparkSession, str], list[str | None]] = {}
 
 _scope: contextvars.ContextVar[OwnFolder | None] = contextvars.ContextVar("scope", default=None)
 _setup_lock = threading.RLock()
@@ -148,21 +154,36 @@ def small_splits(spark: SparkSession) -> Iterator[None]:
     Such tasks would otherwise spill their whole input. Spark sizes splits per session, so jobs that
     run meanwhile get small ones too. The setting is put back when the last open block ends.
     """
-    with _setup_lock:
-        size = min(_byte_setting(spark, _SPLIT_SETTING), _SMALL_SPLIT_BYTES)
-        found = _found_splits.setdefault(spark, [])
-        found.append(spark.conf.get(_SPLIT_SETTING, None))
-        spark.conf.set(_SPLIT_SETTING, size)
-    try:
+    size = min(_byte_setting(spark, _SPLIT_SETTING), _SMALL_SPLIT_BYTES)
+    with _setting(spark, _SPLIT_SETTING, size):
         yield
-    finally:
-        with _setup_lock:
-            if (earlier := found.pop()) is None:
-                spark.conf.unset(_SPLIT_SETTING)
-            else:
-                spark.conf.set(_SPLIT_SETTING, earlier)
-            if not found:
-                del _found_splits[spark]
+
+
+@contextmanager
+def small_tasks(rows: DataFrame) -> Iterator[None]:
+    """Bound what a task gets of a large stored table, before a shuffle and after it.
+
+    Besides `small_splits`, adaptive execution then starts from a number of partitions that grows
+    with the table, and merges only the really small ones. That too holds for the whole session
+    meanwhile. For any other frame, nothing changes.
+    """
+    if not is_large_scan(rows):
+        yield
+        return
+    spark = rows.sparkSession
+    usual = spark.conf.get(_PARTITIONS_SETTING, spark.conf.get("spark.sql.shuffle.partitions"))
+    size = min(_byte_setting(spark, _PARTITION_BYTES_SETTING), _SMALL_PARTITION_BYTES)
+    with (
+        _setting(spark, _PARTITIONS_SETTING, max(int(usual), tasks_for(rows))),
+        _setting(spark, _PARTITION_BYTES_SETTING, size),
+        small_splits(spark),
+    ):
+        yield
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks must share a stored table for each to sort or group its part in memory."""
+    return max(1, math.ceil(rows.count() / _TASK_ROWS))
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -177,6 +198,25 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [step.result() for step in running]
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    """Change a setting. Blocks may overlap; the last one to end puts back what the first found."""
+    with _setup_lock:
+        found = _found_settings.setdefault((spark, name), [])
+        found.append(spark.conf.get(name, None))
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _setup_lock:
+            if (earlier := found.pop()) is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, earlier)
+            if not found:
+                del _found_settings[spark, name]
+
+
 def _byte_setting(spark: SparkSession, name: str) -> int:
     setting = spark.conf.get(name).lower()
     number, unit = re.fullmatch(r"\s*(-?\d+)([kmgtp]?)b?\s*", setting).groups()

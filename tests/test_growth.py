@@ -4,6 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimsieve.operators.clustering import SLOT, in_slots_of
+from claimsieve.sources import workspace
+from claimsieve.sources.tables import one_copy
+from claimsieve.sources.workspace import materialize
+from tests.support.books import claim, day
+from tests.support.plans import stage_metric
+from tests.support.session import settings
 
 
 def test_scattered_keys_get_a_short_filter_that_still_skips_the_wide_gap(spark):
@@ -20,3 +26,50 @@ def test_a_few_keys_let_no_other_slot_pass(spark, keys):
     stored = spark.range(-99, 9_000).union(spark.sql("SELECT NULL")).toDF(SLOT)
     passed = {slot for (slot,) in stored.where(in_slots).collect()}
     assert passed == {None} | {key * key * 2 - 50 for key in range(keys)}
+
+
+ROWS = 12_000
+
+# The claims are too large for a broadcast, and for the session's number of partitions.
+OUTGROWN = {
+    "spark.sql.autoBroadcastJoinThreshold": "20k",
+    "spark.sql.shuffle.partitions": 2,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+}
+
+
+@pytest.fixture(scope="module")
+def claims(spark):
+    """Made-up claims, of which one patient has a third, and so has one provider."""
+    varying = {
+        "claim_id": "md5(string(id))",
+        "patient_id": "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 97 > 0 THEN string(id % 1500) END",
+        "provider_id": "CASE WHEN id % 9 < 3 THEN 'hot' WHEN id % 89 > 0 THEN string(id % 400) END",
+        "employer_id": "string(id % 2)",
+        "claim_amount": "CASE WHEN id % 31 = 0 THEN double('NaN') WHEN id % 7 > 0 THEN id % 50 END",
+    }
+    columns = {name: F.lit(value) for name, value in claim(0).items()}
+    columns |= {name: F.expr(value) for name, value in varying.items()}
+    visit = F.date_add(F.lit(day(0)), F.pmod(F.hash("id"), F.lit(120)))
+    columns["visit_date"] = F.when(F.col("id") % 83 > 0, visit)
+    return materialize(spark.range(ROWS, numPartitions=2).withColumns(columns).drop("id"))
+
+
+@pytest.fixture
+def tiny_tasks(monkeypatch):
+    """Makes the claims a load for twelve tasks."""
+    monkeypatch.setattr(workspace, "_TASK_ROWS", ROWS // 12, raising=False)
+
+
+def test_the_tasks_that_count_claim_ids_grow_in_number_with_the_table(spark, claims, tiny_tasks):
+    with (
+        settings(spark, OUTGROWN),
+        stage_metric(spark, "shuffleReadRecords") as read,
+        stage_metric(spark, "numTasks") as tasks,
+    ):
+        found = spark.conf.getAll
+        distinct = one_copy(claims)
+        assert spark.conf.getAll == found
+    assert [own for rows, own in zip(read, tasks) if rows > ROWS / 2] == [12]
+    assert distinct.count() == ROWS

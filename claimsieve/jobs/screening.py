@@ -19,6 +19,7 @@ from claimsieve.sources.workspace import (
     on_all_cores,
     scratch_scope,
     small_splits,
+    small_tasks,
 )
 
 
@@ -29,7 +30,7 @@ def refresh_snapshot(claims: DataFrame, folder: str, thresholds: Thresholds = TH
     splits to occupy the cores is dealt out first, as sorting and encoding take most of the time.
     """
     spark = claims.sparkSession
-    with scratch_scope(spark):
+    with scratch_scope(spark), small_tasks(claims):
         scored = FittedRules.fit(claims, thresholds).apply(on_all_cores(claims))
         return CommitFolder(spark, folder).replace({"scored": as_snapshot(scored)})
 
@@ -126,6 +127,6 @@ def _publish_screening(
         reasons = dict(rejects.groupBy("reason").count().collect())
         raise ValueError(f"no line in {source} is a claim, so {folder} is unchanged: {reasons}")
     # Finding bursts, a task sorts or groups all the visits that it reads.
-    with small_splits(claims.sparkSession):
+    with small_splits(claims.sparkSession), small_tasks(claims):
         scored = as_snapshot(score_claims(claims, thresholds))
-    return results.replace({"scored": scored, "rejects": rejects})
+        return results.replace({"scored": scored, "rejects": rejects})

@@ -18,11 +18,16 @@ from claimsieve.functions.measures import holds
 from claimsieve.functions.names import WorkingNames, named, own_columns, working_names
 from claimsieve.operators.bloom import BloomFilter
 from claimsieve.operators.salting import HotKeys, row_origin, shuffle_partitions
-from claimsieve.sources.workspace import concurrently, fits_broadcast, materialize
+from claimsieve.sources.workspace import broadcast_share, concurrently, fits_broadcast, materialize
 
 # A stored table with one row per key, and the columns that make up the key.
 Lookup = tuple[DataFrame, Sequence[str]]
 
+# The most used keys of a table are sought in this share of the rows, if a broadcast can hold at
+# least that share of the table. They fill only most of it, since a part compresses less well.
+_USES_SHARE = 0.05
+_BROADCAST_FILL = 0.8
+
 
 def attach(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     """Append the other columns of `table`, a stored table with one row per key; else nulls.
@@ -64,13 +69,17 @@ def attach_rare(rows: DataFrame, rare: Lookup, *, after: Sequence[Lookup] = ())
     Bloom filter of its keys clears most rows where they lie, and only the rest are joined. If other
     tables are large, the distinct combinations of keys are looked up first, and the rows are joined
     with that result. The filter keeps those few, since a row that it clears needs no rare key.
+
+    Of a single large table in `after`, the most used part is still broadcast. So the share of the
+    rows that is shuffled rises slowly as that table outgrows the limit, and does not jump to all.
     """
     lookups = [*after, rare]
     is_large = [not (rows.isStreaming or fits_broadcast(table)) for table, _ in lookups]
-    if not is_large[-1] and sum(is_large) <= 1:
-        return attach_all(rows, *lookups)
     small = [lookup for lookup, large in zip(lookups, is_large) if not large]
     large = [lookup for lookup, large in zip(after, is_large) if large]
+    common = _most_used(rows, *large[0]) if len(large) == 1 else None
+    if common is None and not is_large[-1] and len(large) <= 1:
+        return attach_all(rows, *lookups)
 
     names, appended = WorkingNames(rows, *[table for table, _ in lookups]), _appended(lookups)
     origin, may_match = names.new("origin"), names.new("may_match")
@@ -79,15 +88,24 @@ def attach_rare(rows: DataFrame, rare: Lookup, *, after: Sequence[Lookup] = ())
     if is_large[-1]:
         key_hash = _key_hash(rows, table, keys)
         joined = BloomFilter(table, key_hash).probe(joined, key_hash, may_match)
+    if common is not None:
+        is_common = names.new("is_common")
+        marked = attach(joined, common.withColumn(is_common, F.lit(True)), *large[0][1])
+        stays = holds(is_common) & ~F.col(may_match) if is_large[-1] else holds(is_common)
+        settled, joined = marked.where(stays), marked.where(~stays).drop(*appended)
     if is_large[-1] and large:
         needed = {key: names.new("rare_key") for key in keys}
         joined = joined.withColumns({needed[k]: F.when(F.col(may_match), F.col(k)) for k in keys})
         large.append((table.withColumnsRenamed(needed), list(needed.values())))
-    if large:
+    if len(large) > 1:
         joined = _join_combinations(joined, large, origin, names.new("combination"))
+    elif large:
+        joined = _join_all(joined, large, "left", origin)
     else:
         found = _join_all(joined.where(may_match), [rare], "left", origin)
         joined = found.unionByName(joined.where(~F.col(may_match)), allowMissingColumns=True)
+    if common is not None:
+        joined = joined.unionByName(settled, allowMissingColumns=True)
     kept = own_columns(rows.drop(*appended))
     return attach_all(joined, *small).select(*kept, *map(named, appended))
 
@@ -208,6 +226,27 @@ def _join_combinations(
     return _join_all(rows, [(table, [combination])], "left", origin)
 
 
+def _most_used(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """Store as many of a table's most used entries as can be broadcast, if that is worth it.
+
+    They are judged by a sample of the rows. Which ones are chosen changes no result.
+    """
+    if (share := broadcast_share(table)) < _USES_SHARE:
+        return None
+    key_hash, [hashed] = _key_hash(rows, table, keys), working_names(table, "key_hash")
+    probe = rows.select(key_hash.alias(hashed)).sample(_USES_SHARE, seed=0)
+    uses = materialize(probe.groupBy(hashed).agg(F.count("*").alias("uses")))
+    # A sample of n rows has no more than about the square root of 2n different numbers of uses.
+    tallies = sorted(uses.groupBy("uses").count().collect(), reverse=True)
+    taken = itertools.accumulate(entries for _, entries in tallies)
+    room = _BROADCAST_FILL * share * table.count()
+    if not (fitting := [own for (own, _), entries in zip(tallies, taken) if entries <= room]):
+        return None
+    chosen = uses.where(F.col("uses") >= min(fitting)).select(hashed)
+    common = materialize(table.join(chosen, key_hash == F.col(hashed), "left_semi").repartition(1))
+    return common if fits_broadcast(common) else None
+
+
 def _appended(lookups: Sequence[Lookup]) -> list[str]:
     return [name for table, keys in lookups for name in table.columns if name not in keys]
 

@@ -1,16 +1,17 @@
 """The frequency rule: a patient has, at any time, a burst of claims in a few days.
 
-Claims are merged per patient and day before any window runs over a patient. The window's length
-is therefore bounded by the calendar, even for a patient id that holds most of the table.
+A patient's claims are merged per day before any window runs over them, unless they are few. The
+window's length is therefore bounded by the calendar for a patient id that holds most of the table.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
+from claimsieve.operators.salting import HotKeys
 from claimsieve.rules.rule import Rule, apply_rules, under_usual_names
 from claimsieve.rules.settings import COLUMNS, THRESHOLDS, Columns, Thresholds
-from claimsieve.sources.workspace import materialize
+from claimsieve.sources.workspace import is_large_scan, materialize
 
 
 def daily_claims(claims: DataFrame, *measures: Column, columns: Columns = COLUMNS) -> DataFrame:
@@ -33,7 +34,7 @@ def burst_patients(
     """Per patient with a burst: the date that begins the first one, and the fullest window."""
     ahead = day_range(columns.patient, 0, thresholds.window_days, columns.visit)
     return (
-        daily_claims(claims, columns=columns)
+        _counted_visits(claims, columns)
         .withColumn("window_claims", F.sum("claims").over(ahead))
         .where(F.col("window_claims") >= thresholds.min_claims)
         .groupBy(columns.patient)
@@ -81,6 +82,21 @@ def flag_frequency_outliers(
     return apply_rules(claims, frequency_rule(patients, columns))
 
 
+def _counted_visits(claims: DataFrame, columns: Columns) -> DataFrame:
+    """Like `daily_claims`, but a day's `claims` may be spread over several rows.
+
+    Merging costs a shuffle and hardly shortens an ordinary history. So in a large stored table it
+    is done only for the patients who would crowd a task, who are sought when this is called.
+    """
+    if not is_large_scan(claims):
+        return daily_claims(claims, columns=columns)
+    visits = _dated(claims, columns).select(columns.patient, columns.visit)
+    single = visits.withColumn("claims", F.lit(1).cast("long"))
+    if hot := HotKeys.find(visits, F.xxhash64(columns.patient)):
+        return hot.other_rows(single).union(daily_claims(hot.rows_of(visits), columns=columns))
+    return single
+
+
 def _timed_burst_patients(visits: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Find bursts among timestamps, where a span counts in whole elapsed days.
 

@@ -106,6 +106,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return all(total <= limit for total in itertools.accumulate(_sizes(spark, files)))
 
 
+def broadcast_share(table: DataFrame) -> float:
+    """The share of a frame's files that the limit for broadcasts covers; 0 without files."""
+    spark = table.sparkSession
+    limit = _byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+    size = sum(_sizes(spark, table.inputFiles()))
+    return min(1.0, limit / size) if size and limit > 0 else 0.0
+
+
 def is_large_scan(rows: DataFrame) -> bool:
     """Whether a frame reads a single stored table, which is too large to broadcast."""
     if rows.isStreaming or not rows.inputFiles() or fits_broadcast(rows):

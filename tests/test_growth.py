@@ -4,10 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimsieve.operators.clustering import SLOT, in_slots_of
+from claimsieve.operators.lookup import attach_all, attach_rare
+from claimsieve.rules.frequency import burst_patients
 from claimsieve.sources import workspace
 from claimsieve.sources.tables import one_copy
 from claimsieve.sources.workspace import materialize
 from tests.support.books import claim, day
+from tests.support.comparison import assert_same_table
 from tests.support.plans import stage_metric
 from tests.support.session import settings
 
@@ -73,3 +76,27 @@ def test_the_tasks_that_count_claim_ids_grow_in_number_with_the_table(spark, cla
         assert spark.conf.getAll == found
     assert [own for rows, own in zip(read, tasks) if rows > ROWS / 2] == [12]
     assert distinct.count() == ROWS
+
+
+def test_visits_are_shuffled_once_to_find_bursts_and_a_crowd_is_merged_first(spark, claims):
+    with settings(spark, OUTGROWN), stage_metric(spark, "shuffleWriteRecords") as shuffled:
+        bursts = burst_patients(claims).toArrow()
+    assert sum(shuffled) < 0.8 * ROWS
+    assert "hot" in bursts["patient_id"].to_pylist() and 100 < bursts.num_rows < 1_000
+    assert_same_table(bursts, burst_patients(claims))
+
+
+@pytest.mark.parametrize("rare_keys", [10, 1_500])
+def test_rows_of_busy_keys_stay_in_place_when_their_table_outgrows_a_broadcast(spark, rare_keys):
+    key = "CASE WHEN id % 10 > 0 THEN id % 50 WHEN id % 70 > 0 THEN id DIV 10 END AS key"
+    rows = materialize(spark.range(40_000).selectExpr("id", key))
+    scores = materialize(spark.range(0, 3_000, 1, 1).selectExpr("id AS key", "md5(hex(id)) AS z"))
+    few = spark.range(0, 7 * rare_keys, 7, 1).selectExpr("id", "md5(hex(id)) AS note")
+    rare = materialize(few), ["id"]
+    with (
+        settings(spark, OUTGROWN | {"spark.sql.adaptive.autoBroadcastJoinThreshold": -1}),
+        stage_metric(spark, "shuffleWriteRecords") as shuffled,
+    ):
+        found = attach_rare(rows, rare, after=[(scores, ["key"])]).toArrow()
+    assert max(shuffled) < 10_000
+    assert_same_table(found, attach_all(rows, (scores, ["key"]), rare))

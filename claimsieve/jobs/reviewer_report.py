@@ -8,7 +8,7 @@ from claimsieve.reports.panels import validation_lines
 from claimsieve.reports.worklist import filtered_worklists
 from claimsieve.schema import LABEL
 from claimsieve.sources.commits import Commit, CommitFolder
-from claimsieve.sources.workspace import scratch_scope
+from claimsieve.sources.workspace import scratch_scope, small_tasks
 
 
 def publish_reviewer_report(scored: DataFrame, saved_filters: DataFrame, folder: str) -> Commit:
@@ -20,8 +20,8 @@ def publish_reviewer_report(scored: DataFrame, saved_filters: DataFrame, folder:
     spark = scored.sparkSession
     if LABEL not in scored.columns:
         scored = scored.withColumn(LABEL, F.lit(None).cast("boolean"))
-    with scratch_scope(spark):
-        worklist = filtered_worklists(scored, saved_filters).orderBy("filter_id", "position")
+    with scratch_scope(spark), small_tasks(scored):
+        worklist = filtered_worklists(scored, saved_filters)
         validation = validation_lines(precision_recall(scored))
         return CommitFolder(spark, folder).replace({"worklist": worklist, "validation": validation})
 

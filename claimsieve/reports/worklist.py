@@ -1,12 +1,14 @@
 """The list of flagged claims that claim handlers work through, largest amount first."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsieve.functions.measures import finite
 from claimsieve.functions.text import rupiah_text
-from claimsieve.operators.numbering import number_report
+from claimsieve.operators.lookup import matching
+from claimsieve.operators.numbering import number_report, rows_before
 from claimsieve.reports.selection import per_saved_filter
+from claimsieve.sources.workspace import materialize
 
 # What the worklist shows of a claim.
 LISTED_COLUMNS = (
@@ -20,6 +22,9 @@ LISTED_COLUMNS = (
 )
 WORKLIST_COLUMNS = (*LISTED_COLUMNS, "flag_reasons")
 
+# Worklists are numbered page by page. A page is what a filter keeps of this many flagged claims.
+_PAGE_CLAIMS = 2**14
+
 
 def largest_first() -> list[Column]:
     """The worklist's order: amount descending, missing amounts last, ties by claim id."""
@@ -38,10 +43,24 @@ def flagged_worklist(scored: DataFrame) -> DataFrame:
 
 
 def filtered_worklists(scored: DataFrame, saved_filters: DataFrame) -> DataFrame:
-    """A worklist for each saved filter, each numbered from 1, with its amounts also as text."""
-    listed = per_saved_filter(scored.where("is_flagged"), saved_filters)
-    numbered = number_report(
-        listed.select("filter_id", *WORKLIST_COLUMNS), *largest_first(), within=["filter_id"]
-    )
+    """A worklist for each saved filter, each numbered from 1, with its amounts also as text.
+
+    The rows are in order of filter and position. A claim is ranked once, however many filters list
+    it, so the lists themselves are shuffled only to bring them into that order.
+    """
+    ranked = materialize(flagged_worklist(scored).withColumnRenamed("position", "rank"))
+    page = F.struct("filter_id", F.floor(F.col("rank") / _PAGE_CLAIMS).alias("number"))
+    listed = per_saved_filter(ranked.withColumn("is_flagged", F.lit(True)), saved_filters)
+    sizes = listed.groupBy(page.alias("page")).count()
+    earlier = rows_before("count", "page.number", ["page.filter_id"]).alias("earlier")
+    pages = materialize(sizes.select("page", earlier))
+    in_page = F.row_number().over(Window.partitionBy("filter_id", "earlier").orderBy("rank"))
+    position = (F.col("earlier") + in_page).alias("position")
     amount_text = rupiah_text(finite("claim_amount")).alias("amount_text")
-    return numbered.select("filter_id", "position", *WORKLIST_COLUMNS, amount_text)
+    return (
+        matching(listed.withColumn("page", page), pages, "page")
+        .repartitionByRange("filter_id", "earlier")
+        .sortWithinPartitions("filter_id", "earlier", "rank")
+        .select("filter_id", position, *WORKLIST_COLUMNS)
+        .select("*", amount_text)
+    )

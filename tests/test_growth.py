@@ -1,8 +1,10 @@
 """That larger tables mean more tasks, and not larger tasks or more passes over their rows."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from claimsieve.jobs.reviewer_report import publish_reviewer_report
 from claimsieve.operators.clustering import SLOT, in_slots_of
 from claimsieve.operators.lookup import attach_all, attach_rare
 from claimsieve.rules.frequency import burst_patients
@@ -100,3 +102,24 @@ def test_rows_of_busy_keys_stay_in_place_when_their_table_outgrows_a_broadcast(s
         found = attach_rare(rows, rare, after=[(scores, ["key"])]).toArrow()
     assert max(shuffled) < 10_000
     assert_same_table(found, attach_all(rows, (scores, ["key"]), rare))
+
+
+def test_worklists_are_shuffled_once_and_stored_in_order(spark, claims, tmp_path, monkeypatch):
+    monkeypatch.setattr("claimsieve.reports.worklist._PAGE_CLAIMS", 700, raising=False)
+    scored = claims.withColumns({"is_flagged": F.lit(True), "flag_reasons": F.lit("by hand")})
+    lists = [None, ["0"], [], ["1", "0"], ["1"], ["unknown"]]
+    schema = "filter_id long, employer_ids array<string>, only_flagged boolean"
+    filters = spark.createDataFrame([(*own, False) for own in enumerate(lists)], schema)
+    filters = materialize(filters.coalesce(1))
+    with settings(spark, OUTGROWN), stage_metric(spark, "shuffleWriteRecords") as shuffled:
+        publish_reviewer_report(scored, filters, str(tmp_path))
+    assert [rows for rows in shuffled if rows > ROWS] == [4 * ROWS]
+
+    ranked = claims.orderBy(F.nanvl("claim_amount", F.lit(None)).desc(), "claim_id").collect()
+    expected = []
+    for filter_id, employers in enumerate(lists):
+        kept = [row.claim_id for row in ranked if not employers or row.employer_id in employers]
+        expected += [(filter_id, *own) for own in enumerate(kept, 1)]
+    files = sorted(tmp_path.glob("*/worklist/*.parquet"))
+    stored = [row for file in files for row in pq.read_table(file).to_pylist()]
+    assert [(row["filter_id"], row["position"], row["claim_id"]) for row in stored] == expected

@@ -10,13 +10,13 @@ from claimsieve.rules.scoring import fired_rules, score_claims
 from claimsieve.rules.settings import THRESHOLDS, Thresholds
 from claimsieve.schema import CLAIM_COLUMNS
 from claimsieve.sources.claim_store import ClaimStore
-from claimsieve.sources.workspace import concurrently, materialize, scratch_scope
+from claimsieve.sources.workspace import concurrently, materialize, scratch_scope, small_tasks
 
 
 def merge_changes(store: ClaimStore, changes: DataFrame, batches: int = 1) -> None:
     """Merge a backlog of changes in order of arrival. A stop loses at most one batch of work."""
     for batch in split_by_range(changes, "change_id", batches):
-        with scratch_scope(changes.sparkSession):
+        with scratch_scope(changes.sparkSession), small_tasks(batch):
             store.merge(batch)
 
 

@@ -10,7 +10,7 @@ from claimsieve.operators.numbering import top_rows
 from claimsieve.schema import CLAIM_COLUMNS, CLAIM_SCHEMA, LABEL
 from claimsieve.sources.tables import one_copy
 from claimsieve.sources.upserts import UpsertTable
-from claimsieve.sources.workspace import materialize, scratch_scope
+from claimsieve.sources.workspace import materialize, scratch_scope, small_tasks
 
 _STORED_SCHEMA = (
     StructType(list(CLAIM_SCHEMA))
@@ -37,7 +37,7 @@ class ClaimStore:
             return
         if LABEL not in claims.columns:
             claims = claims.withColumn(LABEL, F.lit(None).cast("boolean"))
-        with scratch_scope(claims.sparkSession):
+        with scratch_scope(claims.sparkSession), small_tasks(claims):
             untouched = one_copy(claims.select(*CLAIM_COLUMNS)).withColumn("voided", F.lit(False))
             self._table.upsert(untouched.to(_STORED_SCHEMA), version=0)
 

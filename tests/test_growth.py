@@ -9,6 +9,7 @@ from claimsieve.operators.clustering import SLOT, in_slots_of
 from claimsieve.operators.lookup import attach_all, attach_rare
 from claimsieve.rules.frequency import burst_patients
 from claimsieve.sources import workspace
+from claimsieve.sources.claim_store import ClaimStore
 from claimsieve.sources.tables import one_copy
 from claimsieve.sources.workspace import materialize
 from tests.support.books import claim, day
@@ -123,3 +124,12 @@ def test_worklists_are_shuffled_once_and_stored_in_order(spark, claims, tmp_path
     files = sorted(tmp_path.glob("*/worklist/*.parquet"))
     stored = [row for file in files for row in pq.read_table(file).to_pylist()]
     assert [(row["filter_id"], row["position"], row["claim_id"]) for row in stored] == expected
+
+
+def test_the_tasks_that_sort_a_claim_store_grow_in_number(spark, claims, tmp_path, tiny_tasks):
+    store = ClaimStore(spark, str(tmp_path))
+    with settings(spark, OUTGROWN):
+        store.initialize(claims)
+    sorted_rows = [pq.read_metadata(file).num_rows for file in tmp_path.glob("*/rows/*.parquet")]
+    assert max(sorted_rows) < ROWS / 6
+    assert_same_table(store.claims().drop("last_change_id"), claims)

@@ -1,17 +1,20 @@
 """Patients' visit histories: the evidence behind frequency flags.
 
-As in the frequency rule, windows only ever run over one row per key and day.
+As in the frequency rule, a key with many claims has them merged per day before a window runs.
 """
 
+import functools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsieve.functions.measures import total
-from claimsieve.operators.lookup import attach_all, matching
+from claimsieve.functions.measures import finite, total
+from claimsieve.operators.lookup import Lookup, attach_all, matching
+from claimsieve.operators.salting import HotKeys
 from claimsieve.rules.frequency import daily_claims, day_range
 from claimsieve.rules.settings import THRESHOLDS, Thresholds
 from claimsieve.sources.tables import one_copy
-from claimsieve.sources.workspace import concurrently, materialize
+from claimsieve.sources.workspace import concurrently, materialize, small_tasks, tasks_for
 
 
 def burst_claims(claims: DataFrame, thresholds: Thresholds = THRESHOLDS) -> DataFrame:
@@ -110,36 +113,65 @@ def claim_velocity(claims: DataFrame, window_days: int = 30) -> DataFrame:
 
     The window includes the claim's own day. `days_since_previous` is the time since the patient's
     last earlier visit date, however long ago.
-    """
-    distinct = materialize(
-        one_copy(claims, "patient_id", "provider_id", "visit_date", "claim_amount")
-    )
 
-    def recent_activity(party: str) -> DataFrame:
-        key = f"{party}_id"
-        recent = day_range(key, -window_days, 0)
-        return (
-            distinct.dropna(subset=[key, "visit_date"])
-            .groupBy(key, "visit_date")
-            .agg(F.count("*").alias("claims"), total("claim_amount").alias("amount"))
-            .select(
-                key,
-                "visit_date",
-                F.sum("claims").over(recent).alias(f"{party}_claims"),
-                F.sum("amount").over(recent).alias(f"{party}_amount"),
-            )
+    The claims are shuffled once by patient and once by provider. Those who would crowd a task are
+    summed per day beforehand, and their claims look the figures up.
+    """
+    spark, parties = claims.sparkSession, ("patient", "provider")
+    distinct = one_copy(claims, "patient_id", "provider_id", "visit_date", "claim_amount")
+    day = F.unix_date("visit_date").alias("day")
+    amount = F.coalesce(finite("claim_amount"), F.lit(0.0)).alias("amount")
+    visits = materialize(distinct.select("claim_id", "patient_id", "provider_id", day, amount))
+    with small_tasks(visits):
+        days = concurrently(
+            spark, *[functools.partial(_crowded_days, visits, own, window_days) for own in parties]
         )
-
-    history = Window.partitionBy("patient_id").orderBy(F.unix_date("visit_date"))
-    gap = F.datediff("visit_date", F.lag("visit_date").over(history))
-    patient_days, provider_days = concurrently(
-        claims.sparkSession,
-        lambda: materialize(recent_activity("patient").withColumn("days_since_previous", gap)),
-        lambda: materialize(recent_activity("provider")),
-    )
-    measured = attach_all(
-        distinct,
-        (patient_days, ["patient_id", "visit_date"]),
-        (provider_days, ["provider_id", "visit_date"]),
+    measured = attach_all(visits, *filter(None, days))
+    tasks = max(tasks_for(visits), spark.sparkContext.defaultParallelism)
+    for party in reversed(parties):
+        measured = _with_activity(measured, party, window_days, tasks)
+    patient = ("patient_claims", "patient_amount", "days_since_previous")
+    return measured.select("claim_id", *patient, "provider_claims", "provider_amount")
+
+
+def _activity(party: str, claims: Column, window_days: int, *within: str) -> dict[str, Column]:
+    """A party's figures by name, on rows that each stand for some `claims` of one day."""
+    history = Window.partitionBy(f"{party}_id", *within).orderBy("day")
+    recent = history.rangeBetween(-window_days, 0)
+    figures = {
+        f"{party}_claims": F.sum(claims).over(recent),
+        f"{party}_amount": F.sum("amount").over(recent),
+    }
+    if party == "patient":
+        previous = F.max("day").over(history.rangeBetween(Window.unboundedPreceding, -1))
+        figures["days_since_previous"] = F.col("day") - previous
+    return figures
+
+
+def _crowded_days(claims: DataFrame, party: str, window_days: int) -> Lookup | None:
+    """The figures per day of the patients or providers with very many claims, if there are any."""
+    keys = [f"{party}_id", "day"]
+    if not (hot := HotKeys.find(claims, F.xxhash64(keys[0]))):
+        return None
+    sums = F.count("*").alias("claims"), F.sum("amount").alias("amount")
+    days = hot.rows_of(claims).dropna(subset=keys).groupBy(*keys).agg(*sums)
+    figures = _activity(party, F.col("claims"), window_days)
+    return materialize(days.withColumns(figures).select(*keys, *figures)), keys
+
+
+def _with_activity(claims: DataFrame, party: str, window_days: int, tasks: int) -> DataFrame:
+    """Give a party's figures to the claims that have not found them among the `_crowded_days`."""
+    key, is_looked_up = f"{party}_id", f"{party}_claims" in claims.columns
+    is_open = F.isnotnull(key) & F.isnotnull("day")
+    if is_looked_up:
+        is_open &= F.isnull(f"{party}_claims")
+    # The other claims need no neighbours, so they are scattered.
+    scatter = F.when(~is_open, F.hash("claim_id", "day"))
+    placed = claims.withColumn("scatter", scatter).repartition(tasks, key, "scatter")
+    figures = _activity(party, F.lit(1), window_days, "scatter")
+    return placed.withColumns(
+        {
+            name: F.when(is_open, figure).otherwise(F.col(name) if is_looked_up else None)
+            for name, figure in figures.items()
+        }
     )
-    return measured.drop("patient_id", "provider_id", "visit_date", "claim_amount")

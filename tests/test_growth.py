@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from claimsieve.investigation.patients import claim_velocity
 from claimsieve.jobs.reviewer_report import publish_reviewer_report
 from claimsieve.operators.clustering import SLOT, in_slots_of
 from claimsieve.operators.lookup import attach_all, attach_rare
@@ -133,3 +134,26 @@ def test_the_tasks_that_sort_a_claim_store_grow_in_number(spark, claims, tmp_pat
     sorted_rows = [pq.read_metadata(file).num_rows for file in tmp_path.glob("*/rows/*.parquet")]
     assert max(sorted_rows) < ROWS / 6
     assert_same_table(store.claims().drop("last_change_id"), claims)
+
+
+def test_velocity_shuffles_the_claims_once_for_each_party(spark, claims):
+    with settings(spark, OUTGROWN), stage_metric(spark, "shuffleWriteRecords") as shuffled:
+        found = {row[0]: row[1:] for row in claim_velocity(claims).collect()}
+    assert sum(shuffled) < 3.2 * ROWS
+
+    rows = claims.collect()
+    visits = [(row.asDict(), row.visit_date) for row in rows if row.visit_date]
+
+    def activity(row, key):
+        party, date = row[key], row.visit_date
+        if party is None or date is None:
+            return None, None, None
+        aged = [((date - on).days, own["claim_amount"]) for own, on in visits if own[key] == party]
+        amounts = [amount or 0 for age, amount in aged if 0 <= age <= 30]
+        gap = min((age for age, _ in aged if age > 0), default=None)
+        return len(amounts), sum(amount for amount in amounts if amount > 0), gap
+
+    assert len(found) == ROWS
+    for row in rows[::17]:
+        expected = activity(row, "patient_id") + activity(row, "provider_id")[:2]
+        assert found[row.claim_id] == expected

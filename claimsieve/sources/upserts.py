@@ -79,6 +79,8 @@ class UpsertTable:
         if is_large and not has_range_for_each(keys):
             key_hash = self._key_hash(keys)
             rows, _ = BloomFilter(keys, key_hash).split(rows, key_hash)
+            # Spark underrates the keys of a wide table, and would have every task hold them all.
+            keys, changed = keys.hint("merge"), changed.hint("merge")
         return self._join_keys(self._overlaid(rows, changed), keys, "left_semi")
 
     def rows_in(self, ranges: DataFrame, before: int | None = None) -> DataFrame:

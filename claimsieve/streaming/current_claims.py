@@ -21,7 +21,7 @@ from claimsieve.schema import CLAIM_SCHEMA
 from claimsieve.sources.claim_store import ClaimStore
 from claimsieve.sources.commits import CommitFolder
 from claimsieve.sources.upserts import UpsertTable
-from claimsieve.sources.workspace import materialize, scratch_scope
+from claimsieve.sources.workspace import materialize, scratch_scope, small_tasks
 from claimsieve.streaming.price_tree import PriceTree
 from claimsieve.streaming.runner import start_batches
 from claimsieve.streaming.running_rules import (
@@ -150,7 +150,9 @@ def _worklist_table(spark: SparkSession, folder: str) -> UpsertTable:
 def _begin(store: ClaimStore, claims: DataFrame, publish: Callable[[DataFrame, int], None]) -> None:
     with scratch_scope(claims.sparkSession):
         store.initialize(claims)
-        publish(store.claims(before=1).withColumn("sign", F.lit(1)), 0)
+        stored = store.claims(before=1)
+        with small_tasks(stored):
+            publish(stored.withColumn("sign", F.lit(1)), 0)
 
 
 def _follow(
@@ -162,7 +164,8 @@ def _follow(
     every: str | None,
 ) -> StreamingQuery:
     def update(batch: DataFrame, batch_id: int) -> None:
-        publish(materialize(store.merge(batch, batch_id + 1, columns)), batch_id + 1)
+        with small_tasks(batch):
+            publish(materialize(store.merge(batch, batch_id + 1, columns)), batch_id + 1)
 
     return start_batches(changes, folder, update, every=every)
 

@@ -59,4 +59,8 @@ def stage_metric(spark: SparkSession, metric: str) -> Iterator[list[int]]:
     core.listenerBus().waitUntilEmpty()
     jobs = core.statusTracker().getJobIdsForTag(tag)
     for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
-        found.append(getattr(core.statusStore().lastStageAttempt(stage), metric)())
+        # In a long session Spark forgets skipped stages first, however recent. They did no work.
+        if tracker.getStageInfo(stage) is None:
+            found.append(0)
+        else:
+            found.append(getattr(core.statusStore().lastStageAttempt(stage), metric)())

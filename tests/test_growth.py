@@ -12,10 +12,13 @@ from claimsieve.rules.frequency import burst_patients
 from claimsieve.sources import workspace
 from claimsieve.sources.claim_store import ClaimStore
 from claimsieve.sources.tables import one_copy
+from claimsieve.sources.upserts import UpsertTable
 from claimsieve.sources.workspace import materialize
+from claimsieve.streaming.current_claims import read_provider_scores, start_provider_scores
+from claimsieve.streaming.runner import read_feed
 from tests.support.books import claim, day
 from tests.support.comparison import assert_same_table
-from tests.support.plans import stage_metric
+from tests.support.plans import plan_of, stage_metric
 from tests.support.session import settings
 
 
@@ -157,3 +160,25 @@ def test_velocity_shuffles_the_claims_once_for_each_party(spark, claims):
     for row in rows[::17]:
         expected = activity(row, "patient_id") + activity(row, "provider_id")[:2]
         assert found[row.claim_id] == expected
+
+
+def test_the_tasks_that_hold_provider_sums_grow_in_number(spark, claims, tmp_path, tiny_tasks):
+    (tmp_path / "feed").mkdir()
+    feed, folder = read_feed(spark, f"{tmp_path}/feed", "claim_changes"), f"{tmp_path}/job"
+    with settings(spark, OUTGROWN):
+        start_provider_scores(feed, claims, folder).awaitTermination()
+    sums = [pq.read_metadata(file).num_rows for file in tmp_path.glob("job/sums/*/rows/*.parquet")]
+    assert max(sums) < sum(sums) / 6
+    providers = claims.select("provider_id").dropna().distinct()
+    assert_same_table(read_provider_scores(spark, folder).select("provider_id"), providers)
+
+
+def test_the_keys_of_a_large_batch_are_not_broadcast(spark, claims, tmp_path, capsys):
+    table = UpsertTable(spark, str(tmp_path), claims.schema, ["claim_id"])
+    table.upsert(claims)
+    table.upsert(claims)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "150k"}):
+        found = table.rows_for(claims)
+        plan = plan_of(found, capsys)
+        assert "HashJoin LeftSemi" not in plan and "HashJoin LeftAnti" not in plan
+        assert_same_table(found, claims)
